@@ -12,10 +12,10 @@ ENDINGS = {CRAWL: "newused.csv", INVENTORY: ".txt"}
 
 def is_days_file(file_name: Column, kind: str, code: Column, day: Column) -> Column:
     """Whether the name is that of a file of this kind for this store or site code and day."""
-    ending = ENDINGS[kind]
-    start = F.concat(F.lower(code), F.lit(f"_{kind}_"), F.replace(day.cast("string"), F.lit("-")))
-    roomy = F.length(file_name) > F.length(start) + len(ending)
-    return file_name.startswith(start) & file_name.endswith(ending) & roomy
+    ending, infix = ENDINGS[kind], f"_{kind}_"
+    stamp = F.lpad((F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)).cast("string"), 8, "0")
+    roomy = F.octet_length(file_name) > F.octet_length(F.lower(code)) + len(f"{infix}YYYYMMDD{ending}")
+    return file_name.endswith(ending) & roomy & file_name.startswith(F.concat(F.lower(code), F.lit(infix), stamp))
 
 
 def name_date(file_name: Column) -> Column:

@@ -21,14 +21,9 @@ def round_to_cents(amount: Column) -> Column:
     """Round a double's exact binary value to cents, true ties to even; null if it overflows money.
 
     ``round`` and ``bround`` go by the shortest decimal spelling and so see ties that are not there.
-    Scaling by 100 can create such a tie too. The error of that product, found exactly by splitting
-    the double into two halves (Dekker, 1971), tells on which side the true value lies.
+    Number formatting does not.
     """
-    scaled = amount * 100
-    upper_half = amount.cast("float").cast("double")
-    error = (upper_half * 100 - scaled) + (amount - upper_half) * 100
-    nudge = F.when(F.abs(scaled - F.rint(scaled)) == 0.5, F.signum(error) / 4).otherwise(0.0)
-    return (F.rint(scaled + nudge).try_cast("bigint").try_cast("decimal(12,0)") * CENT).cast(MONEY)
+    return F.call_function("format_number", amount, F.lit("0.00")).try_cast(MONEY)
 
 
 def sale_price(cost: Column, rate: Column, margin: Column) -> Column:
@@ -43,11 +38,14 @@ def compare_at_price(price: Column, variant_id: Column) -> Column:
     return (price * LIST_PRICE_FACTOR + extra * CENT).try_cast(MONEY)
 
 
-def parse_cost(text: Column) -> Column:
-    """A crawled cost as money: 0 when the crawler found no seller, null when the text is unreadable."""
-    bare = F.trim(F.coalesce(text, F.lit("")))
-    readable = bare.rlike(r"\A-?[0-9]{1,8}(\.[0-9]{1,2})?\z")
-    return F.when(bare.isin("", "None"), F.lit(0).cast(MONEY)).when(readable, bare.try_cast(MONEY))
+def is_cost(text: Column) -> Column:
+    """Whether a crawled text is a plain amount or one of the crawler's ways to say that nobody sells the book."""
+    return text.isNull() | text.rlike(r"\A *+(?:None|-?[0-9]{1,8}(?:\.[0-9]{1,2})?)? *\z")
+
+
+def read_cost(text: Column) -> Column:
+    """A text that ``is_cost`` as money; 0 if nobody sells the book."""
+    return F.coalesce(F.when(text != "None", text.try_cast(MONEY)), F.lit(0).cast(MONEY))
 
 
 def money_total(amount: Column) -> Column:

@@ -30,3 +30,8 @@ def update_tier(cost: Column, sort_value: Column, quantity: Column) -> Column:
         .when(sort_value > 0, cost_tier(cost))
         .when((sort_value == 0) & (quantity == 0), RESTOCK)
     )
+
+
+def six_tier_number(tier: Column) -> Column:
+    """A tier as logs from before the restock tier number it: never crawled is 0, and restocks have none."""
+    return F.when(tier == NEVER_CRAWLED, 0).when(tier != RESTOCK, tier)

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from shelfmark.operators.catalog import flat_variants
 from shelfmark.operators.joins import skew_join
 from shelfmark.operators.stores import with_settings
+from shelfmark.operators.table_edits import update_rows
 from shelfmark.schemas import PRODUCT_KEY, VARIANT_KEY
 
+_REQUEST_ORDER = ["requested_at", "edit_id"]
+
 
 def of_kind(requests: DataFrame, kind: str) -> DataFrame:
     """The maintenance requests of one kind."""
@@ -58,25 +61,16 @@ def unusable_placeholder_requests(requests: DataFrame, catalog: DataFrame, profi
     return bare.selectExpr("*", "'placeholder' AS reject_reason").union(lost.selectExpr("*", "'product'"))
 
 
-def requested_values(catalog: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every variant's ``price`` and ``quantity`` after the requests, and when it was last ``updated_at``.
+def set_prices_and_stock(variants: DataFrame, requests: DataFrame) -> DataFrame:
+    """Flat variants with their ``price`` and ``quantity`` after the requests, and when they were ``updated_at``.
 
     Each column takes its latest requested value on its own, since a request may set just one.
     """
-
-    def latest(column: str):
-        return F.expr(f"max_by({column}, if({column} IS NULL, NULL, struct(requested_at, edit_id))) AS new_{column}")
-
-    key = VARIANT_KEY[::-1]
-    edits = (
-        requests.where("price IS NOT NULL OR quantity IS NOT NULL")
-        .groupBy(*key)
-        .agg(latest("price"), latest("quantity"), F.max("requested_at").alias("updated_at"))
-    )
-    variants = flat_variants(catalog, "price", quantity="inventory_quantity").join(edits, key, "left")
-    return variants.selectExpr(
-        *VARIANT_KEY, "coalesce(new_price, price) AS price", "coalesce(new_quantity, quantity) AS quantity", "updated_at"
+    changes = requests.where("price IS NOT NULL OR quantity IS NOT NULL").selectExpr(
+        *VARIANT_KEY, "price", "quantity", "requested_at AS updated_at", *_REQUEST_ORDER
     )
+    unstamped = variants.withColumn("updated_at", F.lit(None).cast("timestamp"))
+    return update_rows(unstamped, changes, VARIANT_KEY, _REQUEST_ORDER)
 
 
 def _targets(requests: DataFrame) -> DataFrame:

@@ -27,6 +27,9 @@ from shelfmark.functions.errors import (
 )
 from shelfmark.operators.numbering import close_gaps
 from shelfmark.schemas import MONEY
+from shelfmark.workspace import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 Transport = Callable[[Mapping[str, Any]], str]
 Saver = Callable[[Mapping[str, Any]], None]
@@ -64,20 +67,14 @@ def send_requests(requests: DataFrame, transport: Transport, senders: int) -> Da
 
     The transport returns the response text or raises. A failure is recorded and stops no other call.
     """
-    schema = StructType.fromDDL(RESULT_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
-
-    def attempt(request: dict) -> dict:
-        try:
-            return {**request, "delivered": True, "response_body": transport(request), "error_text": None}
-        except Exception as error:
-            return {**request, "delivered": False, "response_body": None, "error_text": str(error) if error.args else None}
+    arrow_schema = to_arrow_schema(StructType.fromDDL(RESULT_SCHEMA))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([attempt(request) for request in batch.to_pylist()], arrow_schema)
+            results = [request | _call(transport, request) for request in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
-    return requests.repartition(senders, "call_id").mapInArrow(send, schema)
+    return requests.repartition(senders, "call_id").mapInArrow(send, RESULT_SCHEMA)
 
 
 def save_changes(changes: DataFrame, save: Saver, limits: SaveLimits, clock: Clock = time) -> DataFrame:
@@ -91,31 +88,57 @@ def save_changes(changes: DataFrame, save: Saver, limits: SaveLimits, clock: Clo
     queued = close_gaps(due, ["store"], "work_no", "call_no").selectExpr(
         "*", "'deferred' AS status", "0 AS attempts", "CAST(NULL AS string) AS error_text"
     )
-    interval, allowed_seconds = 1 / limits.calls_per_second, limits.deadline.total_seconds()
 
     def save_store(table: pa.Table) -> pa.Table:
-        rows = table.sort_by("call_no").to_pylist()
-        next_call = clock.monotonic()
-        deadline = next_call + allowed_seconds
-        for row in rows:
-            while row["status"] == "deferred" and max(next_call, clock.monotonic()) < deadline:
-                clock.sleep(max(0.0, next_call - clock.monotonic()))
-                next_call = clock.monotonic() + interval
-                row["attempts"] += 1
-                try:
-                    save(dict(row))
-                    row.update(status="saved", error_text=None)
-                except Exception as error:
-                    row["error_text"] = text = str(error)
-                    if RATE_LIMIT_TEXT in text and row["attempts"] == 1:
-                        asked = re.search(RETRY_AFTER_PATTERN, text)
-                        next_call = clock.monotonic() + (float(asked[1]) if asked else DEFAULT_RETRY_AFTER) + RETRY_MARGIN
-                    elif DAILY_LIMIT_TEXT in text:
-                        deadline = clock.monotonic()
-                    else:
-                        row["status"] = "failed"
-        return pa.Table.from_pylist(rows, table.schema)
+        storefront = _PacedStorefront(save, limits, clock)
+        results = [change | storefront.save(change) for change in table.sort_by("call_no").to_pylist()]
+        return pa.Table.from_pylist(results, table.schema)
 
     reachable = queued.where(f"call_no < {limits.max_calls}")
     beyond = queued.where(f"call_no >= {limits.max_calls}")
     return reachable.groupBy("store").applyInArrow(save_store, SAVE_SCHEMA).union(beyond)
+
+
+def _call(transport: Transport, request: dict) -> dict:
+    try:
+        return {"delivered": True, "response_body": transport(request), "error_text": None}
+    except Exception as error:
+        return {"delivered": False, "response_body": None, "error_text": str(error) if error.args else None}
+
+
+class _PacedStorefront:
+    """One store's client, held to its call rate until the deadline or the store's daily limit."""
+
+    def __init__(self, client: Saver, limits: SaveLimits, clock: Clock):
+        self._client, self._clock = client, clock
+        self._interval = 1 / limits.calls_per_second
+        self._next_call = clock.monotonic()
+        self._closes = self._next_call + limits.deadline.total_seconds()
+
+    def save(self, change: dict) -> dict:
+        result = {"status": "deferred", "attempts": 0, "error_text": None}
+        while self._wait_for_turn():
+            result["attempts"] += 1
+            try:
+                self._client(change)
+                return result | {"status": "saved", "error_text": None}
+            except Exception as error:
+                result["error_text"] = text = str(error)
+            if RATE_LIMIT_TEXT in text and result["attempts"] == 1:
+                asked = re.search(RETRY_AFTER_PATTERN, text)
+                pause = (float(asked[1]) if asked else DEFAULT_RETRY_AFTER) + RETRY_MARGIN
+                self._next_call = max(self._next_call, self._clock.monotonic() + pause)
+            elif DAILY_LIMIT_TEXT in text:
+                self._closes = self._clock.monotonic()
+            else:
+                return result | {"status": "failed"}
+        return result
+
+    def _wait_for_turn(self) -> bool:
+        now = self._clock.monotonic()
+        turn = max(now, self._next_call)
+        if turn >= self._closes:
+            return False
+        self._clock.sleep(turn - now)
+        self._next_call = turn + self._interval
+        return True

@@ -22,7 +22,7 @@ def group_editions(catalog: DataFrame) -> DataFrame:
     roots = connected_components(products.where("size(books) > 1").selectExpr("books[0] AS a", "explode(books) AS b"))
 
     anchored = products.selectExpr("store", "product_id", "get(books, 0) AS node")
-    members = skew_join(anchored, roots, ["node"], "left").selectExpr("store", "product_id", "coalesce(root, node) AS root")
+    members = skew_join(anchored, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
     per_store = members.where("root IS NOT NULL").groupBy("root", "store").agg(
         F.expr("count(*) AS same_store"), F.expr("min(product_id) AS lowest")
     )

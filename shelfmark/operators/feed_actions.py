@@ -88,7 +88,8 @@ def _product_offers(steps: DataFrame, catalog: DataFrame, profiles: DataFrame) -
         """CASE WHEN steps = 1 THEN struct(pick.id, pick.price, pick.inventory_quantity != 0 AS in_stock)
                 WHEN steps = 2 THEN struct(better.id, better.price, better.in_stock) END"""
     )
-    better = F.expr("if(earliest.in_stock AND (NOT latest.in_stock OR earliest.price <= latest.price), earliest, latest)")
+    first_wins = "earliest.in_stock AND (NOT latest.in_stock OR earliest.price <= latest.price)"
+    better = F.expr(f"if({first_wins}, earliest, latest)")
     offers = per_tier.withColumns(standing).withColumns({"pick": pick, "better": better}).withColumn("chosen", chosen)
     return offers.selectExpr(*_PRODUCT, "tier", "latest.work_no", "inline(array(chosen))").where("id IS NOT NULL")
 

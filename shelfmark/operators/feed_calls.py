@@ -20,7 +20,8 @@ _REQUEST = f"""entries: array<struct<batchId: int, productId: string, product: s
     inventory: struct<{_VALUES}>>>"""
 _RESPONSE = "kind: string, entries: array<struct<batchId: bigint, errors: struct<message: string>>>"
 _RESOURCES = {
-    "offer_list": "struct<id: string, title: string, brand: string, gtin: string, link: string, price: struct<value: string>>",
+    "offer_list": """struct<id: string, title: string, brand: string, gtin: string, link: string,
+        price: struct<value: string>>""",
     "offer_status": "string",
     "account_status": """struct<accountId: string, dataQualityIssues: array<struct<id: string, severity: string,
         numItems: bigint, exampleItems: array<struct<itemId: string, title: string>>>>>""",
@@ -44,10 +45,12 @@ def match_answers(calls: DataFrame) -> DataFrame:
     The outcome is 'failed_batch', 'unanswered', 'ok', 'missing' or 'error'. A request and its response
     share a row, so they are matched within that row and not by a join.
     """
-    parsed = calls_to(calls, *BATCH_ENDPOINTS).withColumn("response", feed.parse_whole_json(F.col("response_body"), _RESPONSE))
+    response = feed.parse_whole_json(F.col("response_body"), _RESPONSE)
+    expected_kind = f"if(endpoint = 'inventory', '{INVENTORY_RESPONSE_KIND}', '{PRODUCTS_RESPONSE_KIND}')"
+    parsed = calls_to(calls, *BATCH_ENDPOINTS).withColumn("response", response)
     parsed = parsed.selectExpr(
         "*",
-        f"response.kind <=> if(endpoint = 'inventory', '{INVENTORY_RESPONSE_KIND}', '{PRODUCTS_RESPONSE_KIND}') AS sound",
+        f"response.kind <=> {expected_kind} AS sound",
         "response.entries.batchId AS answered_ids",
         "response.entries.errors AS answered_errors",
     )

@@ -68,8 +68,8 @@ def snapshot_differences(inventory: DataFrame) -> DataFrame:
     days = days.withColumns({"prev": F.lag("run_date").over(calendar), "next": F.lead("run_date").over(calendar)})
 
     # Each row is the 'after' of one comparison and the 'before' of the next, which saves a self-join.
-    roles = inventory.join(broadcast_if_small(days), STORE_DAY).withColumn("state", nulls_last(["old_price", "quantity"]))
-    roles = roles.selectExpr(
+    states = inventory.withColumn("state", nulls_last(["old_price", "quantity"]))
+    roles = states.join(broadcast_if_small(days), STORE_DAY).selectExpr(
         "store",
         "variant_id",
         "stack(2, prev, run_date, NULL, state, run_date, next, state, NULL) AS (prev_date, run_date, was, now)",

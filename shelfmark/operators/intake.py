@@ -2,61 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions import file_names
-from shelfmark.functions.money import parse_cost
+from shelfmark.functions.money import is_cost, read_cost
 from shelfmark.functions.part_numbers import last_segment
 from shelfmark.functions.text import is_filled
 from shelfmark.operators.stores import site_stores
+from shelfmark.schemas import BOOK
 
 
 def check_quotes(lines: DataFrame) -> DataFrame:
-    """One row per crawl line: a cost quote, or a ``reject_reason``. ``raw`` keeps the line as it landed."""
+    """Each crawl line read as a cost quote, with any ``reject_reason``. ``raw`` keeps it as it landed."""
     condition_flag = F.substring(last_segment(F.col("sku")), 2, 1)
-    cost = parse_cost(F.col("price"))
     reason = (
         F.when(~_is_days_file(file_names.CRAWL, "store"), "file")
         .when(~is_filled(F.col("asin")), "asin")
         .when(~is_filled(condition_flag), "sku")
-        .when(F.col("cost").isNull(), "price")
+        .when(~is_cost(F.col("price")), "price")
     )
-    checked = lines.withColumn("cost", cost).withColumns(
-        {"reject_reason": reason, "condition": F.when(condition_flag == "0", "used").otherwise("new")}
-    )
-    return checked.selectExpr(
+    return lines.select(
         "store",
         "run_date",
         "crawl_time",
-        "if(reject_reason IS NULL, asin, NULL) AS isbn10",
-        "if(reject_reason IS NULL, condition, NULL) AS item_condition",
-        "if(reject_reason IS NULL, cost, NULL) AS basic_price",
-        "reject_reason",
-        "struct(file_name, asin, price, sku, crawl_time) AS raw",
+        F.col("asin").alias("isbn10"),
+        F.when(condition_flag == "0", "used").otherwise("new").alias("item_condition"),
+        read_cost(F.col("price")).alias("basic_price"),
+        reason.alias("reject_reason"),
+        F.expr("struct(file_name, asin, price, sku, crawl_time) AS raw"),
     )
 
 
 def check_inventory(lines: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per inventory line: a stocked variant, or a ``reject_reason``. ``raw`` keeps the line."""
-    key = F.split("asin_condition", "_")
-    sited = lines.join(site_stores(profiles), "site", "left")
-    sited = sited.withColumns({"book": F.get(key, 0), "condition": F.get(key, 1)})
+    """Each inventory line read as a stocked variant, with any ``reject_reason``. ``raw`` keeps it as it landed."""
     reason = (
         F.when(~_is_days_file(file_names.INVENTORY, "site"), "file")
         .when(F.expr("store IS NULL"), "site")
         .when(F.expr("productid IS NULL OR variantid IS NULL"), "id")
-        .when(~is_filled(F.col("book")) | ~is_filled(F.col("condition")), "isbn")
+        .when(F.expr("asin_condition IS NULL OR asin_condition NOT RLIKE '^[^_]+_[^_]'"), "isbn")
     )
-    return sited.withColumn("reject_reason", reason).selectExpr(
+    checked = lines.join(site_stores(profiles), "site", "left").withColumn("reject_reason", reason)
+    return checked.selectExpr(
         "store",
         "run_date",
         "productid AS product_id",
         "variantid AS variant_id",
         "price AS old_price",
         "quantity",
-        "if(reject_reason IS NULL, book, NULL) AS isbn10",
-        "if(reject_reason IS NULL, condition, NULL) AS item_condition",
+        "substring_index(asin_condition, '_', 1) AS isbn10",
+        "substring_index(substring_index(asin_condition, '_', 2), '_', -1) AS item_condition",
         "reject_reason",
         "struct(file_name, site, productid, variantid, price, quantity, asin_condition) AS raw",
     )
@@ -72,6 +67,13 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reject_reason IS NOT NULL").selectExpr("store", "run_date", "reject_reason", "raw.*")
 
 
+def all_lines(checked: DataFrame) -> DataFrame:
+    """Every checked line, with null for the values that were read out of a rejected one."""
+    read = [column for column in (*BOOK, "basic_price") if column in checked.columns]
+    blanked = {column: F.expr(f"if(reject_reason IS NULL, {column}, NULL)") for column in read}
+    return checked.withColumns(blanked).drop("raw")
+
+
 def landed_files(crawl_lines: DataFrame, inventory_lines: DataFrame) -> DataFrame:
     """One row per landed file, with its size and whether its name makes it part of its day's run."""
 
@@ -87,5 +89,5 @@ def landed_files(crawl_lines: DataFrame, inventory_lines: DataFrame) -> DataFram
     return files(crawl_lines, file_names.CRAWL, "store").union(files(inventory_lines, file_names.INVENTORY, "site"))
 
 
-def _is_days_file(kind: str, code: str):
+def _is_days_file(kind: str, code: str) -> Column:
     return file_names.is_days_file(F.col("file_name"), kind, F.col(code), F.col("run_date"))

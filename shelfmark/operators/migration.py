@@ -67,9 +67,8 @@ def _rewrite(products: DataFrame, metafields: DataFrame) -> DataFrame:
     drafts = (
         with_enriched_titles(products, metafields, new_title=draw("dated title", F.col("id"), 2) == 1)
         .withColumn("bodies", F.transform("variants.barcode", isbn.isbn_body))
-        .withColumns(
-            {"new_handle": text.strip_handle(F.col("handle")), "new_variants": F.zip_with("variants", "bodies", recoded)}
-        )
+        .withColumn("new_variants", F.zip_with("variants", "bodies", recoded))
+        .withColumn("new_handle", text.strip_handle(F.col("handle")))
         .withColumn("migration_error", error)
         .withColumn("migrated", F.expr("migration_error IS NULL"))
     )

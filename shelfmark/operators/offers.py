@@ -26,8 +26,8 @@ def choose_variants(catalog: DataFrame, profiles: DataFrame) -> DataFrame:
     """For each product of a store with one offer per product, the variant to show or a ``reject_reason``."""
     products = with_settings(catalog, profiles.where("NOT variant_grain"), "sku_check", "sku_prefix")
     variants = F.col("variants")
-    chosen = products.withColumns({"reject_reason": offer_choice.rejection(variants), "pick": offer_choice.pick(variants)})
-    return chosen.selectExpr(
+    choice = {"reject_reason": offer_choice.rejection(variants), "pick": offer_choice.pick(variants)}
+    return products.withColumns(choice).selectExpr(
         "store",
         "id AS product_id",
         "reject_reason",
@@ -119,6 +119,12 @@ def resolve_requests(requests: DataFrame, products: DataFrame, profiles: DataFra
     return found.withColumns({"pinned": pinned, "variant": variant, "reject_reason": reason})
 
 
+def rejected_requests(resolved: DataFrame) -> DataFrame:
+    """The resolved requests that found no variant."""
+    failed = resolved.where("reject_reason IS NOT NULL")
+    return failed.selectExpr("store", "id AS product_id", "pinned_id AS variant_id", "reject_reason")
+
+
 def requested_offers(resolved: DataFrame) -> DataFrame:
     """The full offer for each resolved request. Its title never names the variant."""
     return _describe(resolved.where("reject_reason IS NULL"), name_variant=F.lit(False))

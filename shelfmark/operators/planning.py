@@ -105,7 +105,8 @@ def select_by_gap(prices: DataFrame, alternatives: Sequence[PlanRules]) -> DataF
         for rules in alternatives
     ]
     selected = prices.select("*", F.inline(F.array(*verdicts))).where("reason IS NOT NULL")
-    return selected.withColumn("sort_value", _sort_value()).selectExpr("gap_mode", *STORE_DAY, *UPDATE_COLUMNS, "reason")
+    selected = selected.withColumn("sort_value", _sort_value())
+    return selected.selectExpr("gap_mode", *STORE_DAY, *UPDATE_COLUMNS, "reason")
 
 
 def where_predicate(prices: DataFrame, predicate: str) -> DataFrame:

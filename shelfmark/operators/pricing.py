@@ -42,10 +42,9 @@ def distinct_costs(inventory: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def attach_current_prices(price_list: DataFrame, current: DataFrame) -> DataFrame:
-    """Distinct ``PRICE_COLUMNS`` from a list of costs and a separate list of current prices and stock."""
-    variant = ["variant_id", "product_id", *STORE_DAY]
-    joined = fan_out_left_join(price_list.distinct(), current.distinct(), variant)
-    return joined.selectExpr(*PRICE_COLUMNS).distinct()
+    """Distinct ``PRICE_COLUMNS`` from a list of costs and a list of current prices, which may be undated."""
+    variant = [column for column in current.columns if column in price_list.columns]
+    return skew_join(price_list.distinct(), current.distinct(), variant, "left").selectExpr(*PRICE_COLUMNS).distinct()
 
 
 def mark_up(costs: DataFrame, profiles: DataFrame) -> DataFrame:

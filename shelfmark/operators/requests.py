@@ -26,7 +26,7 @@ _LISTED = """feed_id merchant_id product_id variant_id price availability item_c
 def pack_actions(actions: DataFrame, profiles: DataFrame, size: int = feed.REQUEST_SIZE) -> DataFrame:
     """Cut each store and tier's updates, or deletes, into requests of ``size`` in work order."""
     queue = [*STORE_TIER, "action"]
-    numbered = close_gaps(actions.selectExpr(*queue, "work_no", "feed_id", "price", "availability"), queue, "work_no", "n")
+    numbered = close_gaps(actions, queue, "work_no", "n")
     requests = numbered.groupBy(*queue, F.expr(f"n div {size} AS request_no")).agg(
         F.expr("sort_array(collect_list(struct(n, feed_id, price, availability))) AS entries"),
         F.count_if(F.col("availability") == feed.IN_STOCK).cast("int").alias("in_stock"),

@@ -20,15 +20,18 @@ def with_settings(rows: DataFrame, profiles: DataFrame, *settings: str, how: str
 def site_stores(profiles: DataFrame) -> DataFrame:
     """The store that each site code means; the lowest code if several claim it."""
     sites = profiles.selectExpr("store", "explode(sites) AS site")
-    return sites.groupBy("site").agg(F.min("store").alias("store"))
+    return broadcast_if_small(sites.groupBy("site").agg(F.min("store").alias("store")))
 
 
-def with_fallback(profiles: DataFrame, rows: DataFrame, fallback_store: str) -> DataFrame:
-    """The profiles, plus a copy of ``fallback_store``'s for every store in ``rows`` that has none."""
+def with_fallback(profiles: DataFrame, rows: DataFrame, fallback_store: str | None) -> DataFrame:
+    """The profiles, plus a copy of ``fallback_store``'s, if given, for every store in ``rows`` that has none."""
+    if fallback_store is None:
+        return profiles
     strangers = rows.select("store").distinct().join(profiles, "store", "left_anti")
-    template = profiles.withColumnRenamed("store", "_template")
-    copies = strangers.withColumn("_template", F.lit(fallback_store)).join(template, "_template")
-    return broadcast_if_small(profiles.unionByName(copies.withColumn("sites", F.array("store")).drop("_template")))
+    template = profiles.where(F.col("store") == fallback_store).select(F.struct("*")).scalar()
+    copies = strangers.select(template.withField("store", F.col("store")).alias("profile"))
+    copies = copies.where("profile IS NOT NULL").select("profile.*").withColumn("sites", F.array("store"))
+    return broadcast_if_small(profiles.unionByName(copies))
 
 
 def only(rows: DataFrame, stores: Sequence[str] | None = None, day: date | None = None) -> DataFrame:

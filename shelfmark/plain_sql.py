@@ -12,6 +12,11 @@ from importlib.resources import files
 _FOLDERS = [files("shelfmark") / package / "sql" for package in ("plans", "streaming")]
 
 
+def names() -> set[str]:
+    """The names of all statements: those of jobs, and of the steps that they share."""
+    return {file.name.removesuffix(".sql") for folder in _FOLDERS for file in folder.iterdir()}
+
+
 def statement(name: str) -> str:
     """The self-contained SQL of one job."""
     return expand(_read(name))

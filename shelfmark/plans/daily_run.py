@@ -78,7 +78,9 @@ def _plan(intake: Intake, days: DataFrame, rules: PlanRules, outputs: Outputs, s
     unplanned = broadcast_if_small(days.join(planned_days(outputs), STORE_DAY, "left_anti"))
     if not unplanned.isEmpty():
         todays = intake.on_days(unplanned)
-        concurrently(outputs.spark, lambda: store_plans(todays.prices(), rules, outputs), lambda: todays.quarantine(outputs))
+        concurrently(
+            outputs.spark, lambda: store_plans(todays.prices(), rules, outputs), lambda: todays.quarantine(outputs)
+        )
     summaries = broadcast_if_small(on_days(planned_days(outputs), days))
 
     idle = stores.select("store").join(summaries, "store", "left").where("coalesce(plan_rows, 0) = 0")

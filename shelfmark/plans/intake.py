@@ -93,7 +93,7 @@ def parse_crawl_quotes(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Turn every crawl line into a typed quote or a reject reason. Stores ``rejected_quotes``."""
     checked = intake.check_quotes(Inputs(spark, data_dir).table("crawl_quotes"))
     Outputs(spark, out_dir).write("rejected_quotes", intake.rejected(checked))
-    return checked.drop("raw")
+    return intake.all_lines(checked)
 
 
 def parse_inventory(
@@ -103,7 +103,7 @@ def parse_inventory(
     inputs = Inputs(spark, data_dir)
     checked = only(intake.check_inventory(inputs.table("inventory_rows"), inputs.profiles), stores)
     Outputs(spark, out_dir).write("rejected_inventory", intake.rejected(checked))
-    return checked.drop("raw")
+    return intake.all_lines(checked)
 
 
 def check_inventory_constraints(

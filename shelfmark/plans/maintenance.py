@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import catalog_edits
-from shelfmark.operators.catalog import merge_variants
+from shelfmark.operators.catalog import flat_variants, merge_variants
 from shelfmark.schemas import VARIANT_KEY
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
@@ -42,9 +42,11 @@ def update_variants(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Stores the next ``catalog`` and the ``rejected_requests``.
     """
     catalog, requests = _catalog_and_requests(Inputs(spark, data_dir), "set_variant")
-    variants = materialize(catalog_edits.requested_values(catalog, requests))
+    shelved = flat_variants(catalog, "price", quantity="inventory_quantity")
+    variants = materialize(catalog_edits.set_prices_and_stock(shelved, requests))
     edits = variants.where("updated_at IS NOT NULL").selectExpr(*VARIANT_KEY, "price", "quantity AS inventory_quantity")
-    _store_edit(Outputs(spark, out_dir), merge_variants(catalog, edits), catalog_edits.unknown_variants(requests, catalog))
+    rejected = catalog_edits.unknown_variants(requests, catalog)
+    _store_edit(Outputs(spark, out_dir), merge_variants(catalog, edits), rejected)
     return variants
 
 

@@ -47,9 +47,10 @@ def product_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     profiles = inputs.profiles.where("NOT variant_grain")
     catalog = with_settings(inputs.table("catalog_products"), profiles, how="left_semi")
     screened = offers.screen_products(catalog, inputs.table("product_metafields"), profiles)
+    built = offers.build_offers(screened).selectExpr(*offers.OFFER_COLUMNS)
     return concurrently(
         spark,
-        lambda: outputs.write("product_offers", offers.build_offers(screened).selectExpr(*offers.OFFER_COLUMNS), ["store"]),
+        lambda: outputs.write("product_offers", built, ["store"]),
         lambda: outputs.write("rejected_products", offers.rejected_products(screened)),
     )[0]
 
@@ -77,10 +78,7 @@ def lookup_offers_by_ids(spark: SparkSession, data_dir: str, out_dir: str | None
     products = materialize(listed_products(inputs.table("catalog_products"), requests))
     migrated = migrate(products, inputs.table("product_metafields"), inputs.profiles)
     resolved = offers.resolve_requests(requests, migrated, inputs.profiles)
-    rejected = resolved.where("reject_reason IS NOT NULL")
-    Outputs(spark, out_dir).write(
-        "rejected_requests", rejected.selectExpr("store", "id AS product_id", "pinned_id AS variant_id", "reject_reason")
-    )
+    Outputs(spark, out_dir).write("rejected_requests", offers.rejected_requests(resolved))
     return offers.requested_offers(resolved).selectExpr(*VARIANT_KEY, *_LOOKUP_COLUMNS)
 
 

@@ -15,8 +15,9 @@ from shelfmark.operators.budget import Budget
 from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.operators.planning import PlanRules
 from shelfmark.operators.pricing import distinct_costs
-from shelfmark.operators.stores import on_days
+from shelfmark.operators.stores import on_days, only
 from shelfmark.plans.intake import Intake
+from shelfmark.plans.pricing import stored_prices
 from shelfmark.schemas import MONEY, STORE_DAY
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
@@ -66,14 +67,19 @@ def plan_repricing(
     stores: Sequence[str] | None = None,
     day: date | None = None,
     landing_dir: str | None = None,
+    lists_dir: str | None = None,
 ) -> DataFrame:
     """Choose each store's price changes for each day under its budget.
 
     Stores ``plan`` as tab-separated files per store and day, and ``plan_summaries`` with the counts of
-    null, zero and known costs.
+    null, zero and known costs. The prices come from the input tables, from the files in ``landing_dir``,
+    or from the lists that ``prepare_prices`` stored in ``lists_dir``.
     """
     outputs = Outputs(spark, out_dir)
-    prices = Intake.of(Inputs(spark, data_dir), stores, day, landing_dir).prices()
+    if lists_dir:
+        prices = only(stored_prices(spark, data_dir, lists_dir), stores, day)
+    else:
+        prices = Intake.of(Inputs(spark, data_dir), stores, day, landing_dir).prices()
     return stored_plans(outputs, store_plans(prices, rules, outputs))
 
 

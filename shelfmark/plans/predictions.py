@@ -28,10 +28,9 @@ def predict_missing_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     latest = F.expr("max_by(basic_price, struct(run_date, -basic_price)) AS known_cost")
     costs = accepted_quotes(inputs).where("basic_price > 0").groupBy(*STORE_BOOK).agg(latest)
-    variants = (
-        inputs.table("catalog_products")
-        .selectExpr("store", "id AS product_id", "product_type", "explode(variants) AS v")
-        .selectExpr("store", "product_id", "v.id AS variant_id", "product_type", "v.title", "v.barcode", "v.grams", "v.weight")
+    catalog = inputs.table("catalog_products")
+    variants = catalog.selectExpr("store", "id AS product_id", "product_type", "explode(variants) AS v").selectExpr(
+        "store", "product_id", "v.id AS variant_id", "product_type", "v.title", "v.barcode", "v.grams", "v.weight"
     )
     books = with_isbns(variants).where("converted").withColumn("item_condition", mentioned_condition(F.col("title")))
     subset = models.subset(F.col("known_cost"), F.expr("right(isbn13, 1) IN ('0', '5')"))
@@ -53,6 +52,6 @@ def predict_disapproval(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_product_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a product type for every product, to fill in the feed's where the catalog has none."""
     catalog = Inputs(spark, data_dir).table("catalog_products")
-    products = catalog.selectExpr("store", "id AS product_id", "nullif(product_type, '') AS product_type", "title", "tags")
+    products = catalog.withColumns({"product_id": F.col("id"), "product_type": F.expr("nullif(product_type, '')")})
     labelled = products.withColumn("subset", models.subset(F.col("product_type"), F.expr("product_id % 5 = 0")))
     return models.suggest_types(labelled).selectExpr("store", "product_id", "subset", "product_type", "suggested_type")

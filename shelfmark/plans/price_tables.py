@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators import history
+from shelfmark.operators.catalog_edits import of_kind, set_prices_and_stock
 from shelfmark.operators.constraints import require_columns
+from shelfmark.operators.stores import latest_days, on_days
+from shelfmark.operators.table_edits import delete_rows
 from shelfmark.plans.intake import accepted_inventory, accepted_quotes
-from shelfmark.schemas import MONEY
+from shelfmark.schemas import MONEY, PRODUCT_KEY
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.named_tables import NamedTable, table_names
 from shelfmark.sources.outputs import Outputs
@@ -53,7 +56,9 @@ def query_price_tables(
     return spark.sql(statement, {"quantity": 0} if parameters is None else dict(parameters))
 
 
-def look_up(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ("*",), **equals: Any) -> DataFrame:
+def look_up(
+    spark: SparkSession, data_dir: str, table: str, columns: Sequence[str] = ("*",), **equals: Any
+) -> DataFrame:
     """The ``columns`` of an input table's rows that have the given values; of all rows if none is given."""
     rows = Inputs(spark, data_dir).table(table)
     for column, value in equals.items():
@@ -81,6 +86,18 @@ def evolve_price_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table.read()
 
 
+def edit_price_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring each store's latest inventory up to date with the 'set_variant' and 'delete_product' requests.
+
+    That gives current prices before the next inventory file lands. Stores them as ``price_table``.
+    """
+    inputs = Inputs(spark, data_dir)
+    inventory, requests = accepted_inventory(inputs), inputs.table("edit_requests")
+    table = on_days(inventory, latest_days(inventory)).withColumnRenamed("old_price", "price")
+    kept = delete_rows(table, of_kind(requests, "delete_product").select(*PRODUCT_KEY))
+    return Outputs(spark, out_dir).write("price_table", set_prices_and_stock(kept, of_kind(requests, "set_variant")))
+
+
 def register_variants(outputs: Outputs, entries: DataFrame) -> None:
     """Append the entries whose store and variant ``variant_registry`` lacks. Other columns are refused."""
     registry = outputs.history("variant_registry", REGISTRY_SCHEMA)

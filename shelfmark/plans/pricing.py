@@ -12,7 +12,7 @@ from shelfmark.operators.catalog import flat_variants
 from shelfmark.operators.joins import merge_outer
 from shelfmark.operators.stores import latest_days, on_days
 from shelfmark.plans.intake import Intake, accepted_inventory
-from shelfmark.schemas import STORE_DAY, VARIANT_KEY
+from shelfmark.schemas import MONEY, STORE_DAY, VARIANT_KEY
 from shelfmark.sources import sqlite_files
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
@@ -73,12 +73,35 @@ def merge_price_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where each store's latest inventory file and its storefront agree on price and stock."""
     inputs = Inputs(spark, data_dir)
     inventory = accepted_inventory(inputs)
-    filed = on_days(inventory, latest_days(inventory)).selectExpr(*VARIANT_KEY, "old_price AS price", "quantity", "isbn10")
+    latest = on_days(inventory, latest_days(inventory))
+    filed = latest.selectExpr(*VARIANT_KEY, "old_price AS price", "quantity", "isbn10")
     shown = flat_variants(inputs.table("catalog_products"), "price", "sku", quantity="inventory_quantity")
     merged = merge_outer(filed, shown, ("inventory", "catalog"))
     return merged.selectExpr(*VARIANT_KEY, "price", "quantity", "isbn10", "sku", "side")
 
 
+def storefront_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark up each store's latest costs against the prices that its storefront really shows.
+
+    ``sale_prices`` trusts the inventory file instead, which may be a day behind.
+    """
+    inputs = Inputs(spark, data_dir)
+    intake = Intake.of(inputs)
+    latest = intake.on_days(latest_days(intake.inventory))
+    price_list = pricing.distinct_costs(latest.inventory, latest.quotes).drop("old_price", "quantity")
+    shown = flat_variants(inputs.table("catalog_products"), old_price="price", quantity="inventory_quantity")
+    return pricing.mark_up(pricing.attach_current_prices(price_list, shown), inputs.profiles)
+
+
+def stored_prices(spark: SparkSession, data_dir: str, lists_dir: str) -> DataFrame:
+    """Marked-up prices from the two lists that ``prepare_prices`` stored, which may have been edited since."""
+    lists = Outputs(spark, lists_dir)
+    variant = "store string, run_date date, product_id bigint, variant_id bigint"
+    price_list = lists.read("price_list", f"{variant}, basic_price {MONEY}", as_tsv=True)
+    current = lists.read("current_prices", f"{variant}, old_price {MONEY}, quantity int", as_tsv=True)
+    return pricing.mark_up(pricing.attach_current_prices(price_list, current), Inputs(spark, data_dir).profiles)
+
+
 def merge_price_files(spark: SparkSession, data_dir: str, files_dir: str, out_dir: str | None = None) -> DataFrame:
     """Put the costs from the SQLite files in ``files_dir`` on the inventory. Stores ``skipped_files``."""
     lines = materialize(sqlite_files.read_price_files(spark, files_dir))

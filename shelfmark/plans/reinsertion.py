@@ -24,10 +24,9 @@ def rebuild_offers(missing: DataFrame, catalog: DataFrame, inputs: Inputs, outpu
     it are stored as ``migrated_products``.
     """
     product_id = product_id_in(F.col("feed_id"), F.col("variant_grain"), F.col("offer_prefix"))
-    wanted = with_settings(missing, inputs.profiles, "variant_grain", "offer_prefix").withColumn("product_id", product_id)
-    screened = offers.screen_products(
-        materialize(listed_products(catalog, wanted)), inputs.table("product_metafields"), inputs.profiles
-    )
+    wanted = with_settings(missing, inputs.profiles, "variant_grain", "offer_prefix")
+    products = materialize(listed_products(catalog, wanted.withColumn("product_id", product_id)))
+    screened = offers.screen_products(products, inputs.table("product_metafields"), inputs.profiles)
     rebuilt = offers.build_offers(screened).join(missing, OFFER_KEY, "left_semi")
     return concurrently(
         inputs.spark,

@@ -7,17 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.tiers import six_tier_number
 from shelfmark.operators import repricing, run_logs, work_order
 from shelfmark.operators.feed_actions import DELETE_TIERS, derive_actions
 from shelfmark.operators.flushes import FLUSH_SIZE, plan_flushes
 from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.operators.requests import pack_actions
+from shelfmark.operators.stores import with_fallback
 from shelfmark.schemas import STORE_TIER, TABLES
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
 from shelfmark.workspace import concurrently, materialize
 
 
+def assign_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the tier of every line of the pending list, also as the older six-tier scheme numbers it."""
+    tiered = work_order.with_tiers(Inputs(spark, data_dir).table("pending_updates"))
+    return tiered.withColumn("six_tier", six_tier_number(F.col("tier")))
+
+
 def order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the pending updates into tiers and number each store's work without gaps."""
     return work_order.with_product_ranks(work_order.order_work(Inputs(spark, data_dir).table("pending_updates")))
@@ -28,14 +36,18 @@ def tier_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_order.size_tiers(Inputs(spark, data_dir).table("pending_updates"))
 
 
-def apply_repricing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def apply_repricing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, fallback_store: str | None = None
+) -> DataFrame:
     """Apply the pending updates to the catalog in work order and return what each one did.
 
     Stores ``changes``, the next ``catalog`` and the ``rejected_updates`` that have no tier or no variant.
+    A store without a profile is left alone, unless it may borrow the markup of ``fallback_store``.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     updates, catalog = inputs.table("pending_updates"), inputs.table("catalog_products")
-    changes = outputs.write("changes", repricing.apply_updates(work_order.order_work(updates), catalog, inputs.profiles))
+    profiles = with_fallback(inputs.profiles, updates, fallback_store)
+    changes = outputs.write("changes", repricing.apply_updates(work_order.order_work(updates), catalog, profiles))
     unknown = changes.where("outcome = 'unknown'").selectExpr(
         "store", "product_id", "variant_id", "basic_price", "tier", "'variant' AS reject_reason"
     )
@@ -102,7 +114,8 @@ def resume_repricing(spark: SparkSession, data_dir: str, out_dir: str | None = N
         log = outputs.continue_log("price_log", inputs.table("price_log"))
         return log, broadcast_if_small(run_logs.work_restarts(run_logs.latest_runs(log)))
 
-    (log, restarts), work = concurrently(spark, read_log, lambda: work_order.order_work(inputs.table("pending_updates")))
+    updates = inputs.table("pending_updates")
+    (log, restarts), work = concurrently(spark, read_log, lambda: work_order.order_work(updates))
     left = materialize(
         work_order.with_product_ranks(work)
         .join(restarts, "store", "left")

@@ -1,14 +1,7 @@
 -- The distinct updates by tier, product and urgency.
+-- uses: assign_tiers
 WITH tiered AS (
-    SELECT DISTINCT *,
-           CASE WHEN sort_value < 0 THEN 5
-                WHEN sort_value = 0 AND quantity = 0 THEN 0
-                WHEN sort_value > 0 THEN CASE WHEN basic_price IS NULL THEN -1 WHEN basic_price < 0 THEN NULL
-                                              WHEN basic_price = 0 THEN 1 WHEN basic_price <= 100 THEN 2
-                                              WHEN basic_price <= 200 THEN 3 ELSE 4 END
-           END AS tier
-    FROM pending_updates
-    WHERE product_id IS NOT NULL AND variant_id IS NOT NULL AND tier IS NOT NULL
+    SELECT DISTINCT * FROM assign_tiers WHERE product_id IS NOT NULL AND variant_id IS NOT NULL AND tier IS NOT NULL
 ), ranked AS (
     SELECT *, dense_rank() OVER (PARTITION BY store, tier ORDER BY urgency DESC, product_id) - 1 AS product_rank
     FROM (SELECT *, max(sort_value) OVER (PARTITION BY store, tier, product_id) AS urgency FROM tiered)

@@ -13,7 +13,7 @@ SELECT after_migration, variant_grain, variant_no, variant_title, store,
        if(stock > 0, 'in stock', 'out of stock') AS availability, stock AS quantity, plain AS title,
        if(coalesce(body_html, '') = '', plain, regexp_replace(body_html, '[^[:ascii:]]', '', 'g')) AS description,
        [image.src FOR image IN pictures IF image.src != ''] AS images, grams,
-       coalesce(round(grams * 0.00220462262185, 2)::DOUBLE, weight) AS weight_lb,
+       coalesce(round(grams::DECIMAL(20,0) * 0.00220462262185, 2)::DOUBLE, weight) AS weight_lb,
        link_prefix || slug || '?variant=' || variant_id AS link, vendor, product_type, tags, brand
 FROM (SELECT v.* EXCLUDE (sku, title), v.title AS variant_title, s.* EXCLUDE (store), isbn10, isbn13, verdict,
              body_html, images AS pictures, vendor, product_type, tags,

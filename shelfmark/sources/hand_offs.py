@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -27,7 +27,7 @@ INVENTORY_FIELDS = [
     Field("asin_condition", "string"),
 ]
 UPDATE_FIELDS = [
-    Field("store", "string"),
+    Field("store", "string", required=False),
     Field("product_id", "bigint", aliases=("productid",)),
     Field("variant_id", "bigint", aliases=("variantid",)),
     Field("basic_price", MONEY, aliases=("price",)),
@@ -35,6 +35,16 @@ UPDATE_FIELDS = [
     Field("quantity", "int", required=False),
 ]
 
+# The headers of the per-store log files, with the log table's name for each.
+STORE_LOG_HEADERS = {
+    "page_log": dict(
+        num="product_count", page="page", end="end_page", size="page_count", note="note", time="logged_at"
+    ),
+    "price_log": dict(group="tier", id="last_id", index="done_count", size="tier_size", note="note", time="logged_at"),
+}
+
+_ANY_DAY = "[0-9]" * 8
+
 
 def read_crawl_files(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
     """Landed crawl files as ``crawl_quotes`` lines. Store and day come from each file's name."""
@@ -47,8 +57,13 @@ def read_inventory_files(spark: SparkSession, folder: str, day: date | None = No
 
 
 def read_update_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Update lists in any of their header spellings, as one typed table."""
-    return read_by_header(spark, folder, UPDATE_FIELDS).drop("file_name")
+    """Update lists in any of their header spellings, as one typed table.
+
+    A file named ``<store>_update_price_list_*`` needs no store column.
+    """
+    named_store = F.nullif(F.upper(F.regexp_extract("file_name", r"\A(.*?)_update_price_list_", 1)), F.lit(""))
+    updates = read_by_header(spark, folder, UPDATE_FIELDS)
+    return updates.withColumn("store", F.coalesce("store", named_store)).drop("file_name")
 
 
 def read_log_files(spark: SparkSession, folder: str, table: str = "page_log") -> DataFrame:
@@ -57,6 +72,20 @@ def read_log_files(spark: SparkSession, folder: str, table: str = "page_log") ->
     return read_tsv(spark, folder, schema, line_breaks=True).selectExpr(*StructType.fromDDL(schema).names)
 
 
+def read_store_logs(spark: SparkSession, folder: str, table: str = "page_log") -> DataFrame:
+    """A run log from files named ``<store>_log_<YYYYMMDD>.txt`` that hold one run each, in line order.
+
+    The day is the run's id, and ``seq`` follows the lines, as each file is read by one task.
+    """
+    schema, headers = StructType.fromDDL(TABLES[table]), STORE_LOG_HEADERS[table]
+    layout = ", ".join(f"`{header}` {schema[column].dataType.simpleString()}" for header, column in headers.items())
+    lines = read_tsv(spark, folder, layout, line_breaks=True, pattern=f"*_log_{_ANY_DAY}.txt")
+    store, day = _code_and_day(F.col("_metadata.file_name"), "log")
+    run = {"store": store, "run_date": day, "run_id": F.date_format(day, "yyyyMMdd").cast("bigint")}
+    rows = lines.withColumns({**run, "seq": F.monotonically_increasing_id()})
+    return rows.withColumnsRenamed(headers).selectExpr(*schema.names)
+
+
 def read_catalog_export(spark: SparkSession, folder: str) -> DataFrame:
     """The products of a storefront export with one JSON page, ``{"products": [...]}``, per line.
 
@@ -69,8 +98,12 @@ def read_catalog_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def _read_landed(spark: SparkSession, folder: str, kind: str, fields: Sequence[Field], day: date | None) -> DataFrame:
     """Read the files of one kind. Those of other kinds, endings and days are never opened."""
-    stamp = f"{day:%Y%m%d}" if day else "[0-9]" * 8
+    stamp = f"{day:%Y%m%d}" if day else _ANY_DAY
     lines = read_by_header(spark, folder, fields, f"*_{kind}_{stamp}?*{ENDINGS[kind]}")
-    parts = [F.regexp_extract("file_name", rf"\A(.*?)_{kind}_([0-9]{{8}})", group) for group in (1, 2)]
-    named = lines.withColumns({"code": F.upper(parts[0]), "run_date": F.try_to_date(parts[1], "yyyyMMdd")})
-    return named.where("run_date IS NOT NULL")
+    code, run_date = _code_and_day(F.col("file_name"), kind)
+    return lines.withColumns({"code": code, "run_date": run_date}).where("run_date IS NOT NULL")
+
+
+def _code_and_day(file_name: Column, kind: str) -> tuple[Column, Column]:
+    code, stamp = (F.regexp_extract(file_name, rf"\A(.*?)_{kind}_({_ANY_DAY})", group) for group in (1, 2))
+    return F.upper(code), F.try_to_date(stamp, "yyyyMMdd")

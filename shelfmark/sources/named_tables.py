@@ -26,9 +26,9 @@ class NamedTable:
 
     def create(self, schema: StructType | str, location: str) -> None:
         """Register the table, unless it is already there."""
-        if not self.spark.catalog.tableExists(self.name):
-            self.spark.createDataFrame([], schema).limit(0).write.mode("ignore").parquet(location)
-            self.spark.catalog.createTable(self.name, location, "parquet", self.spark.createDataFrame([], schema).schema)
+        columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+        statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet LOCATION :location"
+        self.spark.sql(statement, {"name": self.name, "location": location})
 
     def drop(self) -> None:
         """Forget the table, if it is there."""

@@ -10,7 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.money import parse_cost
+from shelfmark.functions.money import is_cost, read_cost
+from shelfmark.workspace import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _COLUMNS = ["file_name", "table_name", "isbn10", "cost", "skip_reason"]
 _NAME_PATTERN = r"\A(.*?)_([0-9]{8})"
@@ -22,50 +25,55 @@ def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
 
     A usable file holds exactly one table, whose first two columns are the ISBN and the cost.
     """
-    arrow_schema = pa.schema([(column, pa.string()) for column in _COLUMNS])
-
-    def file_lines(content: bytes) -> Iterator[list[tuple]]:
-        with closing(sqlite3.connect(":memory:")) as database:
-            try:
-                if content:
-                    database.deserialize(content)
-                listing = "SELECT name FROM sqlite_master WHERE type = 'table' AND name NOT GLOB 'sqlite_*'"
-                tables = [name for (name,) in database.execute(listing)]
-                if len(tables) != 1:
-                    raise sqlite3.DataError(f"holds {len(tables)} tables")
-                quoted = tables[0].replace('"', '""')
-                cursor = database.execute(f'SELECT * FROM "{quoted}"')
-                if len(cursor.description) < 2:
-                    raise sqlite3.DataError("has no cost column")
-            except sqlite3.DatabaseError as error:
-                yield [(None, None, None, str(error))]
-                return
-            while rows := cursor.fetchmany(_FETCH_ROWS):
-                yield [(tables[0], row[0], row[1], None) for row in rows]
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
-                for rows in file_lines(content.as_py()):
-                    columns = [[None if cell is None else str(cell) for cell in cells] for cells in zip(*rows, strict=True)]
-                    yield pa.record_batch([[name] * len(rows), *columns], schema=arrow_schema)
-
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.db", recursiveFileLookup=True)
     schema = ", ".join(f"{column} string" for column in _COLUMNS)
-    return files.select("_metadata.file_name", "content").mapInArrow(read_files, schema)
+    return files.select("_metadata.file_name", "content").mapInArrow(_read_files, schema)
 
 
 def file_quotes(lines: DataFrame) -> DataFrame:
     """Typed quotes from ``read_price_files``. The condition is the second '_' part of the table's name."""
-    return lines.where("skip_reason IS NULL").select(
+    return lines.where("skip_reason IS NULL").where(is_cost(F.col("cost"))).select(
         F.regexp_extract("file_name", _NAME_PATTERN, 1).alias("store"),
         F.try_to_date(F.regexp_extract("file_name", _NAME_PATTERN, 2), "yyyyMMdd").alias("run_date"),
         "isbn10",
         F.get(F.split("table_name", "_"), 1).alias("item_condition"),
-        parse_cost(F.col("cost")).alias("basic_price"),
+        read_cost(F.col("cost")).alias("basic_price"),
     )
 
 
 def skipped_files(lines: DataFrame) -> DataFrame:
     """The files that ``read_price_files`` could not use, and why."""
     return lines.where("skip_reason IS NOT NULL").select("file_name", "skip_reason")
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema([(column, pa.string()) for column in _COLUMNS])
+    for batch in batches:
+        for name, content in zip(batch["file_name"].to_pylist(), batch["content"], strict=True):
+            for lines in _file_lines(content.as_py()):
+                yield pa.record_batch([[name] * len(lines), *zip(*lines, strict=True)], schema=schema)
+
+
+def _file_lines(content: bytes) -> Iterator[list[tuple]]:
+    with closing(sqlite3.connect(":memory:")) as database:
+        try:
+            cursor = _select_lines(database, content)
+        except sqlite3.DatabaseError as error:
+            yield [(None, None, None, str(error))]
+            return
+        while lines := cursor.fetchmany(_FETCH_ROWS):
+            yield lines
+
+
+def _select_lines(database: sqlite3.Connection, content: bytes) -> sqlite3.Cursor:
+    if content:
+        database.deserialize(content)
+    tables = database.execute("SELECT name FROM sqlite_master WHERE type = 'table' AND name NOT GLOB 'sqlite_*'")
+    tables = [name for (name,) in tables]
+    if len(tables) != 1:
+        raise sqlite3.DataError(f"holds {len(tables)} tables")
+    columns = [name for (name,) in database.execute("SELECT name FROM pragma_table_info(?)", tables)]
+    if len(columns) < 2:
+        raise sqlite3.DataError("has no cost column")
+    table, isbn, cost = ('"' + name.replace('"', '""') + '"' for name in (*tables, *columns[:2]))
+    return database.execute(f"SELECT ?, CAST({isbn} AS TEXT), CAST({cost} AS TEXT), NULL FROM {table}", tables)

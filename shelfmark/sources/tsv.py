@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.joins import broadcast_if_small
@@ -35,13 +35,16 @@ class Field:
         return (self.name, *self.aliases)
 
 
-def read_tsv(spark: SparkSession, path: str, schema: str, *, line_breaks: bool = False) -> DataFrame:
+def read_tsv(
+    spark: SparkSession, path: str, schema: str, *, line_breaks: bool = False, pattern: str | None = None
+) -> DataFrame:
     """Read files of one layout, whatever their ending. A header that contradicts ``schema`` is an error.
 
-    With ``line_breaks`` a quoted field may span lines; each file is then read by a single task.
+    With ``line_breaks`` a quoted field may span lines; each file is then read by a single task. With a
+    ``pattern``, files of that name are looked for in all subfolders.
     """
     reader = spark.read.schema(schema).options(**DIALECT, multiLine=line_breaks, enforceSchema=False)
-    return reader.csv(path)
+    return reader.csv(path, pathGlobFilter=pattern, recursiveFileLookup=pattern is not None)
 
 
 def read_by_header(spark: SparkSession, path: str, fields: Sequence[Field], pattern: str = "*") -> DataFrame:
@@ -72,11 +75,11 @@ def _headers(lines: DataFrame) -> DataFrame:
     numbered = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''").select(
         "value", "_metadata.file_path", F.monotonically_increasing_id().alias("line")
     )
-    header = F.translate(F.min_by("value", "line"), '"﻿', "")
+    header = F.translate(F.min_by("value", "line"), '"\N{BYTE ORDER MARK}', "")
     return numbered.groupBy("file_path").agg(F.split(header, "\t").alias("names"))
 
 
-def _position(field: Field):
+def _position(field: Field) -> Column:
     found = [F.nullif(F.array_position("names", spelling), F.lit(0)) for spelling in field.spellings]
     return (F.coalesce(*found) - 1).cast("int")
 

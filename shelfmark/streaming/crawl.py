@@ -60,7 +60,8 @@ def hourly_health(lines: DataFrame) -> DataFrame:
         "max(if(basic_price > 0, basic_price, NULL)) AS high_cost",
     ]
     hour = F.expr("timestamp_seconds(unix_seconds(crawl_time) - pmod(unix_seconds(crawl_time), 3600)) AS hour_start")
-    return intake.check_quotes(lines).where("crawl_time IS NOT NULL").groupBy("store", hour).agg(*map(F.expr, figures))
+    timed = intake.all_lines(intake.check_quotes(lines)).where("crawl_time IS NOT NULL")
+    return timed.groupBy("store", hour).agg(*map(F.expr, figures))
 
 
 def stream_crawl_health(

@@ -45,7 +45,8 @@ class KeyedTable:
     def before(self, batch: int, touched: DataFrame) -> DataFrame:
         """The state of the keys in ``touched`` as ``batch`` finds it, also when it is replayed."""
         keys = touched.select(*self.key).distinct()
-        return self._newest(skew_join(self._all().where(F.col("batch") < batch), keys, self.key, "left_semi", nulls_match=True))
+        earlier = self._all().where(F.col("batch") < batch)
+        return self._newest(skew_join(earlier, keys, self.key, "left_semi", nulls_match=True))
 
     def current(self) -> DataFrame:
         """The state of all keys."""

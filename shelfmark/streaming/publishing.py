@@ -26,10 +26,11 @@ def publish_stream(products: DataFrame, inputs: Inputs, outputs: Outputs) -> Dat
     def publish_batch(catalog: DataFrame, batch: int) -> None:
         publication = Publication(inputs, catalog, None, PAGE_SIZE)
         screened = publication.screened
+        migrated = screened.where("migrated").select(*catalog.columns)
         concurrently(
             inputs.spark,
             lambda: append_batch(outputs, "insert_requests", publication.requests(), batch, ["store"]),
-            lambda: append_batch(outputs, "migrated_products", screened.where("migrated").select(*catalog.columns), batch),
+            lambda: append_batch(outputs, "migrated_products", migrated, batch),
             lambda: append_batch(outputs, "rejected_products", offers.rejected_products(screened), batch),
             lambda: append_batch(outputs, "outcomes", offers.summarize_products(screened), batch),
         )
