@@ -34,8 +34,6 @@ ship_with_tasks(__name__)
 Transport = Callable[[Mapping[str, Any]], str]
 Saver = Callable[[Mapping[str, Any]], None]
 
-RESULT_SCHEMA = """call_id bigint, store string, endpoint string, entry_count int, delivered boolean,
-    response_body string, error_text string"""
 SAVE_SCHEMA = f"""store string, work_no bigint, product_id bigint, variant_id bigint, new_price {MONEY},
     compare_at_price {MONEY}, new_quantity int, call_no bigint, status string, attempts int, error_text string"""
 
@@ -62,19 +60,26 @@ class SaveLimits:
         return int(self.calls_per_second * self.deadline.total_seconds())
 
 
+def result_schema(requests: DataFrame) -> StructType:
+    """The columns of ``send_requests``. A ``call_id`` may be a number or a text."""
+    call = requests.select("call_id", "store", "endpoint", "entry_count").schema.toNullable()
+    return call.add("delivered", "boolean").add("response_body", "string").add("error_text", "string")
+
+
 def send_requests(requests: DataFrame, transport: Transport, senders: int) -> DataFrame:
     """Give each request row to ``transport``, ``senders`` at a time, and return one result per call.
 
     The transport returns the response text or raises. A failure is recorded and stops no other call.
     """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(RESULT_SCHEMA))
+    schema = result_schema(requests)
+    arrow_schema = to_arrow_schema(schema)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results = [request | _call(transport, request) for request in batch.to_pylist()]
             yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
-    return requests.repartition(senders, "call_id").mapInArrow(send, RESULT_SCHEMA)
+    return requests.repartition(senders, "call_id").mapInArrow(send, schema)
 
 
 def save_changes(changes: DataFrame, save: Saver, limits: SaveLimits, clock: Clock = time) -> DataFrame:

@@ -45,19 +45,14 @@ def carry_costs_forward(inventory: DataFrame, quotes: DataFrame) -> DataFrame:
     """For inventory without a quote on its day, the latest earlier positive cost and its age."""
     known = daily_costs(quotes).groupBy(*STORE_BOOK).agg(F.expr("collect_list(struct(run_date, basic_price)) AS costs"))
     variant_day = [*STORE_DAY, "variant_id", *BOOK]
-    missed = skew_join(inventory.select(*variant_day), known, STORE_BOOK, "left").where(
-        "array_contains(costs.run_date, run_date) IS NOT TRUE"
-    )
+    stocked = skew_join(inventory.select(*variant_day).distinct(), known, STORE_BOOK, "left")
+    missed = stocked.where("array_contains(costs.run_date, run_date) IS NOT TRUE")
     latest = F.expr("array_max(filter(costs, it -> it.run_date < run_date AND it.basic_price > 0))")
-    return (
-        missed.withColumn("latest", latest)
-        .selectExpr(
-            *variant_day,
-            "latest.run_date AS cost_date",
-            "latest.basic_price AS last_cost",
-            "datediff(run_date, latest.run_date) AS age_days",
-        )
-        .distinct()
+    return missed.withColumn("latest", latest).selectExpr(
+        *variant_day,
+        "latest.run_date AS cost_date",
+        "latest.basic_price AS last_cost",
+        "datediff(run_date, latest.run_date) AS age_days",
     )
 
 

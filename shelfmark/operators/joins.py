@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.workspace import materialize
+
 BROADCAST_ROWS = 200_000
+ROWS_PER_SALT = 50_000
+
+_PROBES_PER_SALT = 50
 
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a narrow table now and mark it for broadcast if it has at most ``max_rows`` rows.
 
-    A larger one is returned as it is, whole, and gets a shuffle join. Deciding beforehand matters:
+    A larger one is stored, whole, and gets a shuffle join. Deciding beforehand matters:
     left to itself, adaptive execution has shuffled the large side by the time it sees the small one.
     """
     head = summary.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
-        return summary
+        return materialize(summary)
     if head.num_rows == 0:
         return summary.where(F.lit(False))
     return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
@@ -47,9 +52,40 @@ def unmatched(left: DataFrame, right: DataFrame, keys: Sequence[str], *, nulls_m
     return skew_join(left, right.select(*keys).distinct(), keys, "left_anti", nulls_match=nulls_match)
 
 
-def fan_out_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join for a ``right`` side with hot keys, which Spark can only split in an inner join."""
-    return skew_join(left, right, keys).unionByName(unmatched(left, right, keys), allowMissingColumns=True)
+def crowded_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """The keys of ``prepare(rows)`` that have too many rows for one task, and the ``salts`` to give each.
+
+    The sizes are estimated from a probe, taken before ``prepare`` to keep it cheap. They only steer how a
+    ``salted_join`` spreads its work, never what it returns.
+    """
+    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probe = prepare(rows.sample(_PROBES_PER_SALT / rows_per_salt, seed=0))
+    salts = F.expr(f"CAST(least(count(*) div {_PROBES_PER_SALT}, {most_salts}) AS int) AS salts")
+    return broadcast_if_small(probe.groupBy(*keys).agg(salts).where("salts > 1"))
+
+
+def salted_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], crowded: DataFrame, spread: Column, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join in which the ``crowded`` keys of ``right`` are dealt out over many tasks.
+
+    Adaptive execution cannot split the right side of a left join. Here a right row's salt comes from
+    ``spread``, which must not change when a task is retried, and left rows are copied to every salt of
+    their key. A crowded key is known to have a match, so its copies that find none are left out.
+    """
+    if crowded.isEmpty():
+        return skew_join(left, right, keys, how)
+    salts = F.expr("coalesce(salts, 1)")
+    copies = left.join(crowded, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    dealt = right.withColumn("_spread", F.hash(spread)).join(crowded, keys, "left")
+    dealt = dealt.withColumn("_salt", F.pmod("_spread", salts)).drop("salts")
+    joined = skew_join(copies, dealt, [*keys, "_salt"], how).where("salts IS NULL OR _spread IS NOT NULL")
+    return joined.selectExpr(*dict.fromkeys([*left.columns, *right.columns]))
 
 
 def merge_outer(left: DataFrame, right: DataFrame, names: tuple[str, str] = ("left", "right")) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.isbn import is_isbn10
 from shelfmark.functions.money import sale_price
-from shelfmark.operators.joins import broadcast_if_small, fan_out_left_join, skew_join
+from shelfmark.operators.joins import broadcast_if_small, salted_join, skew_join
 from shelfmark.operators.stores import with_settings
 from shelfmark.schemas import BOOK, MONEY, STORE_DAY
 
@@ -19,26 +19,31 @@ QUOTE_KEY = [*BOOK, *STORE_DAY]
 PRICE_COLUMNS = [*STORE_DAY, "product_id", "variant_id", "basic_price", "old_price", "quantity"]
 
 
-def attach_costs(inventory: DataFrame, quotes: DataFrame) -> DataFrame:
-    """One row per inventory row and quote for its book, or one with a null cost. Repeats multiply."""
-    return fan_out_left_join(inventory, quotes.select(*QUOTE_KEY, "basic_price"), QUOTE_KEY)
+def attach_costs(inventory: DataFrame, quotes: DataFrame, crowded: DataFrame, how: str = "left") -> DataFrame:
+    """One row per inventory row and quote for its book, or one with a null cost. Repeats multiply.
+
+    ``crowded`` are the ``crowded_keys`` of the quotes. Copies differ only in their position, so the quotes
+    must come straight from files, where that is the same on every read.
+    """
+    return salted_join(inventory, quotes, QUOTE_KEY, crowded, F.monotonically_increasing_id(), how)
 
 
-def attach_costs_or_zero(inventory: DataFrame, quotes: DataFrame) -> DataFrame:
+def attach_costs_or_zero(inventory: DataFrame, quotes: DataFrame, crowded: DataFrame) -> DataFrame:
     """``attach_costs`` for complete price lists, where a book that is not listed is unavailable."""
-    costs = attach_costs(inventory, quotes)
+    costs = attach_costs(inventory, quotes, crowded)
     cost = f"coalesce(basic_price, CAST(0 AS {MONEY})) AS basic_price"
     return costs.selectExpr(*STORE_DAY, "product_id", "variant_id", *BOOK, cost, "old_price", "quantity")
 
 
-def distinct_costs(inventory: DataFrame, quotes: DataFrame) -> DataFrame:
+def distinct_costs(inventory: DataFrame, quotes: DataFrame, crowded: DataFrame) -> DataFrame:
     """The distinct ``PRICE_COLUMNS`` of ``attach_costs``.
 
     Repeats are removed before the join as well as after it, so copies never multiply and a book that is
     crawled all day brings only its different prices to the join.
     """
     costs = quotes.select(*QUOTE_KEY, "basic_price").distinct()
-    return skew_join(inventory.distinct(), costs, QUOTE_KEY, "left").selectExpr(*PRICE_COLUMNS).distinct()
+    joined = salted_join(inventory.distinct(), costs, QUOTE_KEY, crowded, F.col("basic_price"), "left")
+    return joined.selectExpr(*PRICE_COLUMNS).distinct()
 
 
 def attach_current_prices(price_list: DataFrame, current: DataFrame) -> DataFrame:
@@ -54,9 +59,9 @@ def mark_up(costs: DataFrame, profiles: DataFrame) -> DataFrame:
     return priced.selectExpr(*costs.columns, "new_price", f"try_cast(new_price - old_price AS {MONEY}) AS gap")
 
 
-def price_candidates(quotes: DataFrame, inventory: DataFrame, profiles: DataFrame) -> DataFrame:
+def price_candidates(inventory: DataFrame, quotes: DataFrame, crowded: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every pair of a quote and a stocked variant of its book, marked up."""
-    pairs = skew_join(quotes, inventory, QUOTE_KEY).selectExpr(
+    pairs = attach_costs(inventory, quotes, crowded, "inner").selectExpr(
         *STORE_DAY, "product_id", "variant_id", "crawl_time", "basic_price", "old_price", "quantity"
     )
     return mark_up(pairs, profiles)
@@ -67,16 +72,19 @@ def count_cost_states(inventory: DataFrame, quotes: DataFrame) -> DataFrame:
     per_book = quotes.groupBy(*QUOTE_KEY).agg(
         F.expr("count(*) AS quotes"), F.expr("count_if(basic_price = 0) AS zeros")
     )
+    per_variant = inventory.groupBy(*QUOTE_KEY, "variant_id").agg(
+        F.expr("count(*) AS lines"), F.expr("count_if(old_price IS NULL) AS unpriced")
+    )
     figures = [
-        "count(*) AS inventory_count",
-        "sum(coalesce(quotes, 1)) AS price_rows",
-        "count_if(quotes IS NULL) AS null_costs",
-        "sum(coalesce(zeros, 0)) AS zero_costs",
-        "sum(coalesce(quotes, 0)) AS priced_rows",
-        "sum(if(old_price IS NULL, coalesce(quotes, 1), 0)) AS missing_old_prices",
+        "sum(lines) AS inventory_count",
+        "sum(lines * coalesce(quotes, 1)) AS price_rows",
+        "sum(if(quotes IS NULL, lines, 0)) AS null_costs",
+        "sum(lines * coalesce(zeros, 0)) AS zero_costs",
+        "sum(lines * coalesce(quotes, 0)) AS priced_rows",
+        "sum(unpriced * coalesce(quotes, 1)) AS missing_old_prices",
         "count(DISTINCT if(quotes IS NULL, variant_id, NULL)) AS unquoted_variants",
     ]
-    return skew_join(inventory, per_book, QUOTE_KEY, "left").groupBy(*STORE_DAY).agg(*map(F.expr, figures))
+    return skew_join(per_variant, per_book, QUOTE_KEY, "left").groupBy(*STORE_DAY).agg(*map(F.expr, figures))
 
 
 def explain_unquoted(inventory: DataFrame, quotes: DataFrame) -> DataFrame:

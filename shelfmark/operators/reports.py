@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import mentioned_condition
@@ -12,9 +12,13 @@ from shelfmark.operators.catalog import flat_variants
 from shelfmark.operators.identifiers import with_isbns
 from shelfmark.operators.joins import broadcast_if_small, skew_join
 from shelfmark.schemas import BOOK, MONEY, MONEY_TOTAL, PRODUCT_KEY, STORE_DAY
+from shelfmark.workspace import materialize
 
 ALL = "(all)"
 
+# A band of this many dollars holds at most 10,000 different costs.
+COST_BAND = 100
+
 # 2^14 registers give a standard error of about 0.8%; the quantile sketch is off by at most 0.1% in rank.
 DISTINCT_SKETCH_BITS = 14
 QUANTILE_ACCURACY = 1_000
@@ -67,15 +71,32 @@ def compare_stores(catalog: DataFrame) -> DataFrame:
 def outlying_quotes(quotes: DataFrame, factor: int, min_quotes: int) -> DataFrame:
     """The distinct quotes more than ``factor`` times above or below their book's exact median cost.
 
-    The median is read off a histogram of costs, so a much-crawled book weighs no more than its number of
-    different prices.
+    No task sees all quotes of a book. Counts per band of cost tell which band holds the median, and only
+    that band is sorted. Books whose costs lie too close together to have an outlier stop after the counts.
     """
-    seen = quotes.where("basic_price > 0").groupBy(*BOOK, "basic_price", *STORE_DAY).count()
-    by_cost = Window.partitionBy(*BOOK).orderBy("basic_price")
-    whole_book = by_cost.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    seen = seen.withColumns({"up_to": F.sum("count").over(by_cost), "quote_count": F.sum("count").over(whole_book)})
-    median = F.min(F.expr("if(2 * up_to >= quote_count, basic_price, NULL)")).over(whole_book)
-    judged = seen.withColumn("median_cost", median).selectExpr(
+    seen = materialize(quotes.where("basic_price > 0").groupBy(*BOOK, "basic_price", *STORE_DAY).count())
+    banded = seen.withColumn("band", F.expr(f"basic_price div {COST_BAND}"))
+    band, book = [*BOOK, "band"], f"PARTITION BY {', '.join(BOOK)}"
+    median_bands = (
+        banded.groupBy(*band)
+        .agg(F.expr("sum(count) AS size"), F.expr("min(basic_price) AS low"), F.expr("max(basic_price) AS high"))
+        .selectExpr(
+            *band,
+            "size",
+            f"sum(size) OVER ({book} ORDER BY band) - size AS below",
+            f"sum(size) OVER ({book}) AS quote_count",
+            f"max(high) OVER ({book}) > {factor} * min(low) OVER ({book}) AS wide",
+        )
+        .where(f"wide AND quote_count >= {min_quotes} AND (quote_count + 1) div 2 BETWEEN below + 1 AND below + size")
+    )
+    medians = (
+        banded.join(broadcast_if_small(median_bands), band)
+        .withColumn("reached", F.expr(f"below + sum(count) OVER ({book}, band ORDER BY basic_price)"))
+        .where("2 * reached >= quote_count")
+        .groupBy(*band, "quote_count")
+        .agg(F.min("basic_price").alias("median_cost"))
+    )
+    judged = skew_join(seen, broadcast_if_small(medians), BOOK).selectExpr(
         *STORE_DAY,
         *BOOK,
         "basic_price",
@@ -84,7 +105,7 @@ def outlying_quotes(quotes: DataFrame, factor: int, min_quotes: int) -> DataFram
         f"""CASE WHEN basic_price > {factor} * median_cost THEN 'high'
                  WHEN {factor} * basic_price < median_cost THEN 'low' END AS direction""",
     )
-    return judged.where(f"quote_count >= {min_quotes} AND direction IS NOT NULL")
+    return judged.where("direction IS NOT NULL")
 
 
 def estimate_coverage(lines: DataFrame) -> DataFrame:

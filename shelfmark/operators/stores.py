@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.joins import broadcast_if_small
@@ -49,3 +49,15 @@ def latest_days(rows: DataFrame) -> DataFrame:
 def on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
     """The rows whose store and ``run_date`` are listed in ``days``."""
     return rows.join(days.select(*STORE_DAY), STORE_DAY, "left_semi")
+
+
+def spanning(days: DataFrame) -> Column:
+    """A condition for the range of dates in ``days``. Unlike a join, it lets a scan skip other days' files."""
+    first, last = days.agg(F.min("run_date"), F.max("run_date")).first()
+    return F.col("run_date").between(first, last)
+
+
+def on_latest_days(rows: DataFrame) -> DataFrame:
+    """Each store's rows of its last ``run_date``."""
+    days = latest_days(rows)
+    return on_days(rows.where(spanning(days)), days)

@@ -75,12 +75,16 @@ def daily_repricing_run(
 
 def _plan(intake: Intake, days: DataFrame, rules: PlanRules, outputs: Outputs, stores: DataFrame) -> DataFrame:
     """The plans of ``days``, made only where none is stored yet. Stores without any update are reported."""
-    unplanned = broadcast_if_small(days.join(planned_days(outputs), STORE_DAY, "left_anti"))
-    if not unplanned.isEmpty():
-        todays = intake.on_days(unplanned)
-        concurrently(
-            outputs.spark, lambda: store_plans(todays.prices(), rules, outputs), lambda: todays.quarantine(outputs)
-        )
+
+    def plan_missing_days() -> None:
+        unplanned = broadcast_if_small(days.join(planned_days(outputs), STORE_DAY, "left_anti"))
+        if not unplanned.isEmpty():
+            store_plans(intake.on_days(unplanned).prices(), rules, outputs)
+
+    def quarantine() -> None:
+        intake.quarantine(outputs, since=days.agg(F.min("run_date")).first()[0])
+
+    concurrently(outputs.spark, plan_missing_days, quarantine)
     summaries = broadcast_if_small(on_days(planned_days(outputs), days))
 
     idle = stores.select("store").join(summaries, "store", "left").where("coalesce(plan_rows, 0) = 0")

@@ -14,6 +14,28 @@ from shelfmark.sources.outputs import Outputs
 
 DEFAULT_LIMITS = SaveLimits()
 
+_REQUEST_KEY = ["store", "run_date", "batch", "tier", "page", "request_no"]
+
+
+def as_calls(requests: DataFrame) -> DataFrame:
+    """Stored insert, update or delete requests as calls for ``deliver_requests``.
+
+    A call's id is a hash of its request's key and body, so the same request always gets the same one.
+    """
+    if "action" in requests.columns:
+        endpoint = F.expr("if(action = 'delete', 'delete', 'inventory')")
+    elif "feed_ids" in requests.columns:
+        endpoint = F.lit("inventory" if "in_stock" in requests.columns else "delete")
+    else:
+        endpoint = F.lit("insert")
+    key = [column for column in _REQUEST_KEY if column in requests.columns]
+    return requests.select(
+        F.sha2(F.concat_ws("\t", *key, "body"), 256).alias("call_id"),
+        "store",
+        endpoint.alias("endpoint"),
+        F.col("body").alias("request_body"),
+    )
+
 
 def deliver_requests(
     requests: DataFrame, transport: Transport, out_dir: str | None = None, *, senders: int | None = None
@@ -30,7 +52,7 @@ def deliver_requests(
     requests = requests.dropDuplicates(["call_id"]).withColumn("entry_count", entry_count)
     outputs.write("outbox", requests.join(outputs.history("outbox", requests.schema), "call_id", "left_anti"))
 
-    answered = outputs.history("responses", delivery.RESULT_SCHEMA).where("delivered")
+    answered = outputs.history("responses", delivery.result_schema(requests)).where("delivered")
     waiting = outputs.history("outbox", requests.schema).join(answered, "call_id", "left_anti")
     results = delivery.send_requests(waiting, transport, senders or spark.sparkContext.defaultParallelism)
     return answered.union(outputs.write("responses", results))

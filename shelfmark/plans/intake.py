@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmark.operators import intake, pricing
 from shelfmark.operators.constraints import Constraints, find_violations
-from shelfmark.operators.stores import on_days, only
+from shelfmark.operators.joins import crowded_keys
+from shelfmark.operators.stores import on_days, only, spanning
 from shelfmark.sources.hand_offs import read_crawl_files, read_inventory_files
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
@@ -56,20 +58,31 @@ class Intake:
         """The accepted inventory rows."""
         return intake.accepted(self.checked_inventory)
 
+    def crowded_books(self) -> DataFrame:
+        """The books that a store crawled so often in one day that their quotes must be spread over tasks."""
+        return crowded_keys(self.checked_quotes, pricing.QUOTE_KEY, intake.accepted)
+
+    def distinct_costs(self) -> DataFrame:
+        """The distinct costs of all stocked variants."""
+        return pricing.distinct_costs(self.inventory, self.quotes, self.crowded_books())
+
     def prices(self) -> DataFrame:
-        """The distinct costs of all stocked variants, marked up."""
-        return pricing.mark_up(pricing.distinct_costs(self.inventory, self.quotes), self.profiles)
+        """``distinct_costs``, marked up."""
+        return pricing.mark_up(self.distinct_costs(), self.profiles)
 
     def on_days(self, days: DataFrame) -> Intake:
         """Only the lines of the listed stores and days."""
-        return Intake(self.profiles, on_days(self.checked_quotes, days), on_days(self.checked_inventory, days))
+        span = spanning(days)
+        lines = (on_days(checked.where(span), days) for checked in (self.checked_quotes, self.checked_inventory))
+        return Intake(self.profiles, *lines)
 
-    def quarantine(self, outputs: Outputs) -> None:
-        """Store the rejected lines as ``rejected_quotes`` and ``rejected_inventory``."""
+    def quarantine(self, outputs: Outputs, since: date | None = None) -> None:
+        """Store the rejected lines, from the day ``since`` on, as ``rejected_quotes`` and ``rejected_inventory``."""
+        recent = F.col("run_date") >= since if since else F.lit(True)
         concurrently(
             outputs.spark,
-            lambda: outputs.write("rejected_quotes", intake.rejected(self.checked_quotes)),
-            lambda: outputs.write("rejected_inventory", intake.rejected(self.checked_inventory)),
+            lambda: outputs.write("rejected_quotes", intake.rejected(self.checked_quotes.where(recent))),
+            lambda: outputs.write("rejected_inventory", intake.rejected(self.checked_inventory.where(recent))),
         )
 
 

@@ -14,7 +14,6 @@ from shelfmark.operators import planning
 from shelfmark.operators.budget import Budget
 from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.operators.planning import PlanRules
-from shelfmark.operators.pricing import distinct_costs
 from shelfmark.operators.stores import on_days, only
 from shelfmark.plans.intake import Intake
 from shelfmark.plans.pricing import stored_prices
@@ -32,19 +31,19 @@ PLAN_SCHEMA = f"""store string, run_date date, product_id bigint, variant_id big
 
 
 def store_plans(prices: DataFrame, rules: PlanRules, outputs: Outputs) -> DataFrame:
-    """Plan each store and day in ``prices``, store the plans, and return their summaries.
+    """Plan each store and day in ``prices``, store the plans, and return their rows.
 
     The summary is written last. It marks a plan as complete, also one that has no rows and so no file.
     """
     prices = materialize(prices)
-    plan = planning.plan_updates(prices, rules)
+    plan = materialize(planning.plan_updates(prices, rules))
     summaries, _ = concurrently(
         outputs.spark,
         lambda: broadcast_if_small(planning.summarize_plan(prices, plan)),
         lambda: outputs.replace("plan", plan, STORE_DAY, as_tsv=True),
     )
     outputs.write("plan_summaries", summaries.coalesce(1))
-    return summaries
+    return plan
 
 
 def planned_days(outputs: Outputs) -> DataFrame:
@@ -80,7 +79,7 @@ def plan_repricing(
         prices = only(stored_prices(spark, data_dir, lists_dir), stores, day)
     else:
         prices = Intake.of(Inputs(spark, data_dir), stores, day, landing_dir).prices()
-    return stored_plans(outputs, store_plans(prices, rules, outputs))
+    return store_plans(prices, rules, outputs)
 
 
 def plan_by_gap_mode(
@@ -103,8 +102,7 @@ def plan_by_predicate(spark: SparkSession, data_dir: str, *, predicate: str = TH
 
 def admit_missing_old_price(spark: SparkSession, data_dir: str, *, budget: Budget = Fraction(98, 100)) -> DataFrame:
     """Fill what priced variants leave of the budget with the cheapest variants that have no price yet."""
-    intake = Intake.of(Inputs(spark, data_dir))
-    return planning.rank_missing_old_prices(materialize(distinct_costs(intake.inventory, intake.quotes)), budget)
+    return planning.rank_missing_old_prices(materialize(Intake.of(Inputs(spark, data_dir)).distinct_costs()), budget)
 
 
 def admit_price_drops(

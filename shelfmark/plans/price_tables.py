@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators import history
 from shelfmark.operators.catalog_edits import of_kind, set_prices_and_stock
 from shelfmark.operators.constraints import require_columns
-from shelfmark.operators.stores import latest_days, on_days
+from shelfmark.operators.stores import on_latest_days
 from shelfmark.operators.table_edits import delete_rows
 from shelfmark.plans.intake import accepted_inventory, accepted_quotes
 from shelfmark.schemas import MONEY, PRODUCT_KEY
@@ -92,8 +92,8 @@ def edit_price_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
     That gives current prices before the next inventory file lands. Stores them as ``price_table``.
     """
     inputs = Inputs(spark, data_dir)
-    inventory, requests = accepted_inventory(inputs), inputs.table("edit_requests")
-    table = on_days(inventory, latest_days(inventory)).withColumnRenamed("old_price", "price")
+    requests = inputs.table("edit_requests")
+    table = on_latest_days(accepted_inventory(inputs)).withColumnRenamed("old_price", "price")
     kept = delete_rows(table, of_kind(requests, "delete_product").select(*PRODUCT_KEY))
     return Outputs(spark, out_dir).write("price_table", set_prices_and_stock(kept, of_kind(requests, "set_variant")))
 

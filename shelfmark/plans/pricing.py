@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import pricing
 from shelfmark.operators.catalog import flat_variants
-from shelfmark.operators.joins import merge_outer
-from shelfmark.operators.stores import latest_days, on_days
+from shelfmark.operators.joins import crowded_keys, merge_outer
+from shelfmark.operators.stores import latest_days, on_latest_days
 from shelfmark.plans.intake import Intake, accepted_inventory
 from shelfmark.schemas import MONEY, STORE_DAY, VARIANT_KEY
 from shelfmark.sources import sqlite_files
@@ -38,7 +38,8 @@ def prepare_prices(
     current = intake.inventory.select(*STORE_DAY, "product_id", "variant_id", "old_price", "quantity")
 
     def store_costs() -> DataFrame:
-        costs = materialize(pricing.attach_costs(intake.inventory, intake.quotes).select(*pricing.PRICE_COLUMNS))
+        joined = pricing.attach_costs(intake.inventory, intake.quotes, intake.crowded_books())
+        costs = materialize(joined.select(*pricing.PRICE_COLUMNS))
         outputs.replace("price_list", costs.drop("old_price", "quantity"), STORE_DAY, as_tsv=True)
         return costs
 
@@ -72,9 +73,8 @@ def unquoted_inventory(spark: SparkSession, data_dir: str, out_dir: str | None =
 def merge_price_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where each store's latest inventory file and its storefront agree on price and stock."""
     inputs = Inputs(spark, data_dir)
-    inventory = accepted_inventory(inputs)
-    latest = on_days(inventory, latest_days(inventory))
-    filed = latest.selectExpr(*VARIANT_KEY, "old_price AS price", "quantity", "isbn10")
+    latest = on_latest_days(accepted_inventory(inputs))
+    filed = materialize(latest.selectExpr(*VARIANT_KEY, "old_price AS price", "quantity", "isbn10"))
     shown = flat_variants(inputs.table("catalog_products"), "price", "sku", quantity="inventory_quantity")
     merged = merge_outer(filed, shown, ("inventory", "catalog"))
     return merged.selectExpr(*VARIANT_KEY, "price", "quantity", "isbn10", "sku", "side")
@@ -88,7 +88,7 @@ def storefront_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     intake = Intake.of(inputs)
     latest = intake.on_days(latest_days(intake.inventory))
-    price_list = pricing.distinct_costs(latest.inventory, latest.quotes).drop("old_price", "quantity")
+    price_list = latest.distinct_costs().drop("old_price", "quantity")
     shown = flat_variants(inputs.table("catalog_products"), old_price="price", quantity="inventory_quantity")
     return pricing.mark_up(pricing.attach_current_prices(price_list, shown), inputs.profiles)
 
@@ -106,4 +106,6 @@ def merge_price_files(spark: SparkSession, data_dir: str, files_dir: str, out_di
     """Put the costs from the SQLite files in ``files_dir`` on the inventory. Stores ``skipped_files``."""
     lines = materialize(sqlite_files.read_price_files(spark, files_dir))
     Outputs(spark, out_dir).write("skipped_files", sqlite_files.skipped_files(lines))
-    return pricing.attach_costs_or_zero(accepted_inventory(Inputs(spark, data_dir)), sqlite_files.file_quotes(lines))
+    inventory = accepted_inventory(Inputs(spark, data_dir))
+    crowded = crowded_keys(lines, pricing.QUOTE_KEY, sqlite_files.file_quotes)
+    return pricing.attach_costs_or_zero(inventory, sqlite_files.file_quotes(lines), crowded)

@@ -34,7 +34,7 @@ def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
-    return path
+    return system.makeQualified(location).toString()
 
 
 def glob_literal(text: str) -> str:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,9 @@ from shelfmark.workspace import scratch_folder
 
 _VERSION = "version="
 
+# A request body can run to megabytes. Small row groups keep writers and batch readers within memory.
+_WIDE_ROW_OPTIONS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
+
 
 class Outputs:
     """The tables under one folder; under scratch space if ``out_dir`` is None."""
@@ -33,8 +36,8 @@ class Outputs:
     def write(self, name: str, frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Store ``frame`` as the table's next version, in subfolders ``by`` columns, and read it back."""
         folder = self._version_path(name, max(self._versions(name), default=0) + 1)
-        writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*by).parquet(folder)
+        writer = _parquet_writer(frame).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*by).save(folder)
         return self._load([folder], frame.schema)
 
     def latest(self, name: str, schema: StructType | str) -> DataFrame:
@@ -57,8 +60,10 @@ class Outputs:
 
     def replace(self, name: str, frame: DataFrame, by: Sequence[str], *, as_tsv: bool = False) -> None:
         """Replace the partitions for which ``frame`` has rows and leave all others alone."""
-        writer = frame.hint("rebalance", *by).write if as_tsv else frame.write
-        writer = writer.format("csv").options(**tsv.WRITE_OPTIONS) if as_tsv else writer.format("parquet")
+        if as_tsv:
+            writer = frame.hint("rebalance", *by).write.format("csv").options(**tsv.WRITE_OPTIONS)
+        else:
+            writer = _parquet_writer(frame)
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*by).save(self.path(name))
 
@@ -85,7 +90,11 @@ class Outputs:
             return self.spark.range(0).select(*nulls).where(F.lit(False))
         rows = self.spark.read.load(paths, kind, schema, **options).selectExpr(*schema.names)
         # Spark files an empty store code under the folder for null, and a store code is never null.
-        return rows.withColumn("store", F.expr("coalesce(store, '')")) if self._by_store(paths[0]) else rows
+        if filesystem.exists(self.spark, f"{paths[0]}/store=__HIVE_DEFAULT_PARTITION__"):
+            return rows.fillna("", ["store"])
+        return rows
+
 
-    def _by_store(self, path: str) -> bool:
-        return filesystem.exists(self.spark, f"{path}/store=__HIVE_DEFAULT_PARTITION__")
+def _parquet_writer(frame: DataFrame) -> DataFrameWriter:
+    wide = any(column.endswith("body") for column in frame.columns)
+    return frame.write.format("parquet").options(**(_WIDE_ROW_OPTIONS if wide else {}))

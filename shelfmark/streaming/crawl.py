@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from shelfmark.operators import intake
 from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.operators.pricing import price_candidates
-from shelfmark.operators.stores import on_days
-from shelfmark.plans.intake import accepted_inventory
+from shelfmark.plans.intake import Intake
 from shelfmark.schemas import MONEY, STORE_DAY
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
-from shelfmark.streaming.micro_batches import append_batch, drain
+from shelfmark.streaming.micro_batches import append_batch, drain, few_state_partitions
 from shelfmark.workspace import concurrently
 
 CANDIDATE_SCHEMA = f"""store string, run_date date, product_id bigint, variant_id bigint, crawl_time timestamp,
@@ -31,11 +30,12 @@ def stream_crawl_candidates(
     crawl, so choosing among the candidates stays a batch job.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    inventory = accepted_inventory(inputs)
+    checked_inventory = intake.check_inventory(inputs.table("inventory_rows"), inputs.profiles)
 
     def price_batch(checked: DataFrame, batch: int) -> None:
         days = broadcast_if_small(checked.select(*STORE_DAY).distinct())
-        candidates = price_candidates(intake.accepted(checked), on_days(inventory, days), inputs.profiles)
+        lines = Intake(inputs.profiles, checked, checked_inventory).on_days(days)
+        candidates = price_candidates(lines.inventory, lines.quotes, lines.crowded_books(), inputs.profiles)
         concurrently(
             spark,
             lambda: append_batch(outputs, "candidates", candidates.hint("rebalance", *STORE_DAY), batch, STORE_DAY),
@@ -70,5 +70,6 @@ def stream_crawl_health(
     """Keep the hourly figures of the crawl current in ``crawl_health``, and return them."""
     outputs = Outputs(spark, out_dir)
     figures = hourly_health(Inputs(spark, data_dir).stream("crawl_quotes", files_per_step))
-    drain(figures, outputs, "crawl_health", lambda hours, _: outputs.write("crawl_health", hours), mode="complete")
+    with few_state_partitions(spark):
+        drain(figures, outputs, "crawl_health", lambda hours, _: outputs.write("crawl_health", hours), mode="complete")
     return outputs.latest("crawl_health", HEALTH_SCHEMA)

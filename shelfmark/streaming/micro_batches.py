@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.joins import skew_join
 from shelfmark.sources.outputs import Outputs
 
+SMALL_STATE_PARTITIONS = 8
+
 
 def drain(
     stream: DataFrame, outputs: Outputs, name: str, handle: Callable[[DataFrame, int], object], mode: str = "append"
@@ -20,6 +23,18 @@ def drain(
     writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
 
 
+@contextmanager
+def few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Start streams whose state is small on few partitions, since each commits its own files in every batch."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), SMALL_STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def append_batch(outputs: Outputs, name: str, rows: DataFrame, batch: int, by: Sequence[str] = ()) -> None:
     """Add a micro-batch's rows to a table, under folders of their own that a replay overwrites."""
     outputs.replace(name, rows.withColumn("batch", F.lit(batch)), [*by, "batch"])

@@ -7,11 +7,24 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfmark import plain_sql
 from shelfmark.operators.components import connected_components
-from shelfmark.operators.joins import broadcast_if_small, fan_out_left_join, merge_outer, skew_join
+from shelfmark.operators.joins import broadcast_if_small, crowded_keys, merge_outer, salted_join, skew_join
 from shelfmark.operators.numbering import close_gaps, number_rows
 from shelfmark.plans import cleanup, offers, pricing, run_logs
-from tests.support import AS_IF_LARGE, bag, executed_plan, settings
+from shelfmark.plans.intake import Intake
+from shelfmark.sources.inputs import Inputs
+from tests.support import (
+    AS_IF_LARGE,
+    assert_same_rows,
+    bag,
+    executed_plan,
+    quote,
+    run_sql,
+    settings,
+    stock,
+    write_tables,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -49,10 +62,23 @@ def test_a_hot_key_is_split_when_joined_back_to_its_own_aggregate(skewed):
     assert bag(joined, "count") == {(20_000,): 20_000, (1,): 20_000}
 
 
-def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, skewed):
-    joined = fan_out_left_join(spark.sql("SELECT explode(array(0L, 1L, 2L, NULL)) AS key"), skewed, ["key"])
-    assert "skew=true" in executed_plan(joined)
-    assert bag(joined, "key") == {(0,): 20_000, (1,): 1, (2,): 1, (None,): 1}
+@pytest.mark.parametrize(("spread", "most_per_task"), [("text", 8_000), ("key", 20_003)])
+def test_salting_spreads_a_hot_key_and_never_changes_the_rows(spark, skewed, spread, most_per_task):
+    crowded = crowded_keys(skewed, ["key"], rows_per_salt=500)
+    assert set(bag(crowded, "key")) == {(0,)}
+    left = spark.sql("SELECT explode(array(0L, 1L, 3L, -1L, NULL)) AS key")
+    joined = salted_join(left, skewed, ["key"], crowded, F.col(spread), "left")
+    assert bag(joined) == bag(left.join(skewed, "key", "left"))
+    assert max(bag(joined.select(F.spark_partition_id())).values()) <= most_per_task
+
+
+def test_a_book_crawled_all_day_is_priced_like_any_other(spark, tmp_path):
+    quotes = [quote("book1", str(number % 7)) for number in range(150_000)] + [quote("book2", "5")]
+    inventory = [stock(1, 20, 3), stock(4, 21, 3, asin_condition="book1_new"), stock(2, 20, 3), stock(3, 20, 3)]
+    data_dir = write_tables(tmp_path, crawl_quotes=quotes, inventory_rows=inventory)
+    assert not Intake.of(Inputs(spark, data_dir)).crowded_books().isEmpty()
+    for job in (pricing.prepare_prices, pricing.sale_prices):
+        assert_same_rows(job(spark, data_dir), run_sql(plain_sql.statement(job.__name__), data_dir))
 
 
 def test_an_outer_merge_matches_nulls_and_multiplies_repeats(spark):
