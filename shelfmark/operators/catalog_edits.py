@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.catalog import flat_variants
-from shelfmark.operators.joins import skew_join
+from shelfmark.operators.joins import broadcast_if_small, skew_join
 from shelfmark.operators.stores import with_settings
 from shelfmark.operators.table_edits import update_rows
 from shelfmark.schemas import PRODUCT_KEY, VARIANT_KEY
@@ -74,4 +74,5 @@ def set_prices_and_stock(variants: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _targets(requests: DataFrame) -> DataFrame:
-    return requests.selectExpr("product_id AS id", "store").distinct()
+    """The requested products. They are usually few, and then the wide catalog is not shuffled at all."""
+    return broadcast_if_small(requests.selectExpr("product_id AS id", "store").distinct())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions import feed, offer_choice
@@ -55,6 +55,23 @@ def _product_offers(steps: DataFrame, catalog: DataFrame, profiles: DataFrame) -
     With two changes it is the better of the two. With one, the product is judged afresh as it stands at
     the end of that tier. More changes give nothing.
     """
+    first_wins = "earliest.in_stock AND (NOT latest.in_stock OR earliest.price <= latest.price)"
+    candidates = {
+        "better": F.expr(f"if({first_wins}, earliest, latest)"),
+        "pick": F.when(F.col("eligible"), offer_choice.cheaper(_standing(0), _standing(1))),
+    }
+    chosen = """CASE WHEN steps = 1 THEN struct(pick.id, pick.price, pick.inventory_quantity != 0 AS in_stock)
+                     WHEN steps = 2 THEN struct(better.id, better.price, better.in_stock) END"""
+    tiers = _product_tiers(steps, catalog, profiles).withColumns(candidates)
+    return tiers.selectExpr(*_PRODUCT, "tier", "latest.work_no", f"inline(array({chosen}))").where("id IS NOT NULL")
+
+
+def _product_tiers(steps: DataFrame, catalog: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per product and tier: its number of ``steps`` and the ``earliest`` and ``latest`` of them.
+
+    For the product's first two variants, ``shelved_N`` is the catalog's state and ``changed_N`` the tier's
+    last step. Steps are summed up per variant before the join, so a much-updated product stays small.
+    """
     per_variant = steps.groupBy(*_PRODUCT, "tier", "variant_id").agg(
         F.expr("count(*) AS steps"), F.expr("min(step) AS earliest"), F.expr("max(step) AS latest")
     )
@@ -62,38 +79,25 @@ def _product_offers(steps: DataFrame, catalog: DataFrame, profiles: DataFrame) -
         F.expr("id AS product_id"),
         "store",
         offer_choice.ineligibility(F.col("variants.sku")).isNull().alias("eligible"),
-        *(F.expr(f"{_state(at)} AS shelved_{at}") for at in (0, 1)),
+        *(_shelved(position) for position in (0, 1)),
     )
     figures = [
         "sum(steps) AS steps",
         "min(earliest) AS earliest",
         "max(latest) AS latest",
-        *(f"max(if(variant_id = shelved_{at}.id, latest, NULL)) AS changed_{at}" for at in (0, 1)),
+        "max(if(variant_id = shelved_0.id, latest, NULL)) AS changed_0",
+        "max(if(variant_id = shelved_1.id, latest, NULL)) AS changed_1",
     ]
-    per_tier = (
-        per_variant.join(products, _PRODUCT)
-        .groupBy(*_PRODUCT, "tier", "eligible", "shelved_0", "shelved_1")
-        .agg(*map(F.expr, figures))
-    )
+    joined = per_variant.join(products, _PRODUCT)
+    return joined.groupBy(*_PRODUCT, "tier", "eligible", "shelved_0", "shelved_1").agg(*map(F.expr, figures))
 
-    so_far = Window.partitionBy(*_PRODUCT).orderBy("tier")
-    standing = {
-        f"standing_{at}": F.coalesce(
-            F.max(f"changed_{at}").over(so_far).dropFields("work_no", "in_stock"), f"shelved_{at}"
-        )
-        for at in (0, 1)
-    }
-    pick = F.when(F.col("eligible"), offer_choice.cheaper(F.col("standing_0"), F.col("standing_1")))
-    chosen = F.expr(
-        """CASE WHEN steps = 1 THEN struct(pick.id, pick.price, pick.inventory_quantity != 0 AS in_stock)
-                WHEN steps = 2 THEN struct(better.id, better.price, better.in_stock) END"""
-    )
-    first_wins = "earliest.in_stock AND (NOT latest.in_stock OR earliest.price <= latest.price)"
-    better = F.expr(f"if({first_wins}, earliest, latest)")
-    offers = per_tier.withColumns(standing).withColumns({"pick": pick, "better": better}).withColumn("chosen", chosen)
-    return offers.selectExpr(*_PRODUCT, "tier", "latest.work_no", "inline(array(chosen))").where("id IS NOT NULL")
+
+def _shelved(position: int) -> Column:
+    fields = [F.get(f"variants.{field}", position).alias(field) for field in ("id", "price", "inventory_quantity")]
+    return F.struct(*fields).alias(f"shelved_{position}")
 
 
-def _state(position: int) -> str:
-    fields = [f"get(variants.{field}, {position}) AS {field}" for field in ("id", "price", "inventory_quantity")]
-    return f"struct({', '.join(fields)})"
+def _standing(position: int) -> Column:
+    """A variant at the end of a tier: as its latest step so far left it, or else as the catalog has it."""
+    latest_step = F.max(f"changed_{position}").over(Window.partitionBy(*_PRODUCT).orderBy("tier"))
+    return F.coalesce(latest_step.dropFields("work_no", "in_stock"), f"shelved_{position}")

@@ -62,6 +62,11 @@ def accepted(checked: DataFrame) -> DataFrame:
     return checked.where("reject_reason IS NULL").drop("reject_reason", "raw")
 
 
+def usable_quotes(lines: DataFrame) -> DataFrame:
+    """The quotes in the crawl lines that pass."""
+    return accepted(check_quotes(lines))
+
+
 def rejected(checked: DataFrame) -> DataFrame:
     """The checked lines that failed, with their reason and raw values."""
     return checked.where("reject_reason IS NOT NULL").selectExpr("store", "run_date", "reject_reason", "raw.*")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.workspace import materialize
@@ -18,15 +18,17 @@ _PROBES_PER_SALT = 50
 def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a narrow table now and mark it for broadcast if it has at most ``max_rows`` rows.
 
-    A larger one is stored, whole, and gets a shuffle join. Deciding beforehand matters:
-    left to itself, adaptive execution has shuffled the large side by the time it sees the small one.
+    A larger one is stored, whole, and gets a shuffle join. Deciding beforehand matters: left to itself,
+    adaptive execution has shuffled the large side by the time it sees the small one.
     """
-    head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return materialize(summary)
-    if head.num_rows == 0:
-        return summary.where(F.lit(False))
-    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+    small = _as_broadcast(summary, max_rows)
+    return materialize(summary) if small is None else small
+
+
+def prefilter(rows: DataFrame, keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Ahead of a join with ``keys``, leave out the rows that it would not match, if that takes no shuffle."""
+    small = _as_broadcast(keys, max_rows)
+    return rows if small is None else rows.join(small, keys.columns, "left_semi")
 
 
 def skew_join(
@@ -70,19 +72,19 @@ def crowded_keys(
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], crowded: DataFrame, spread: Column, how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], crowded: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which the ``crowded`` keys of ``right`` are dealt out over many tasks.
+    """An inner or left join in which the distinct ``right`` rows of ``crowded`` keys go to many tasks.
 
-    Adaptive execution cannot split the right side of a left join. Here a right row's salt comes from
-    ``spread``, which must not change when a task is retried, and left rows are copied to every salt of
-    their key. A crowded key is known to have a match, so its copies that find none are left out.
+    Adaptive execution cannot split the right side of a left join. Here a right row's salt comes from its
+    values, so a retried task deals it out the same way, and left rows are copied to every salt of their
+    key. A crowded key is known to have a match, so its copies that find none are left out.
     """
     if crowded.isEmpty():
         return skew_join(left, right, keys, how)
     salts = F.expr("coalesce(salts, 1)")
     copies = left.join(crowded, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    dealt = right.withColumn("_spread", F.hash(spread)).join(crowded, keys, "left")
+    dealt = right.withColumn("_spread", F.hash(*right.columns)).join(crowded, keys, "left")
     dealt = dealt.withColumn("_salt", F.pmod("_spread", salts)).drop("salts")
     joined = skew_join(copies, dealt, [*keys, "_salt"], how).where("salts IS NULL OR _spread IS NOT NULL")
     return joined.selectExpr(*dict.fromkeys([*left.columns, *right.columns]))
@@ -100,3 +102,13 @@ def merge_outer(left: DataFrame, right: DataFrame, names: tuple[str, str] = ("le
         alone = unmatched(rows, others, shared, nulls_match=True).withColumn("side", F.lit(name))
         merged = merged.unionByName(alone, allowMissingColumns=True)
     return merged
+
+
+def _as_broadcast(table: DataFrame, max_rows: int) -> DataFrame | None:
+    """The whole table held for broadcast; None if one row more than ``max_rows`` turns up."""
+    head = table.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return None
+    if head.num_rows == 0:
+        return table.where(F.lit(False))
+    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions import isbn, part_numbers, text
 from shelfmark.functions.draws import draw
 from shelfmark.operators.identifiers import needs_migration
+from shelfmark.operators.joins import prefilter
 from shelfmark.operators.listings import with_enriched_titles
 from shelfmark.operators.stores import with_settings
 from shelfmark.workspace import materialize
@@ -26,7 +27,8 @@ def migrate(catalog: DataFrame, metafields: DataFrame, profiles: DataFrame) -> D
     flagged = with_settings(catalog, profiles, "sku_check", "sku_prefix", how="left").withColumn(
         "stale", F.col("sku_check").isNotNull() & needs_migration()
     )
-    rewritten = materialize(_rewrite(flagged.where("stale").selectExpr(*catalog.columns), metafields))
+    stale = flagged.where("stale").selectExpr(*catalog.columns)
+    rewritten = materialize(_rewrite(stale, prefilter(metafields, stale.selectExpr("id AS product_id"))))
     untouched = flagged.where("NOT stale").selectExpr(*catalog.columns, "false AS migrated")
     return untouched.unionByName(rewritten, allowMissingColumns=True)
 

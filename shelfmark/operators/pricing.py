@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.isbn import is_isbn10
 from shelfmark.functions.money import sale_price
-from shelfmark.operators.joins import broadcast_if_small, salted_join, skew_join
+from shelfmark.operators.joins import ROWS_PER_SALT, broadcast_if_small, salted_join, skew_join
 from shelfmark.operators.stores import with_settings
 from shelfmark.schemas import BOOK, MONEY, STORE_DAY
 
@@ -22,10 +22,16 @@ PRICE_COLUMNS = [*STORE_DAY, "product_id", "variant_id", "basic_price", "old_pri
 def attach_costs(inventory: DataFrame, quotes: DataFrame, crowded: DataFrame, how: str = "left") -> DataFrame:
     """One row per inventory row and quote for its book, or one with a null cost. Repeats multiply.
 
-    ``crowded`` are the ``crowded_keys`` of the quotes. Copies differ only in their position, so the quotes
-    must come straight from files, where that is the same on every read.
+    ``crowded`` are the ``crowded_keys`` of the quotes. If there are any, equal quotes go through the join
+    as one row with a count, in bundles small enough for one task to unfold again.
     """
-    return salted_join(inventory, quotes, QUOTE_KEY, crowded, F.monotonically_increasing_id(), how)
+    if crowded.isEmpty():
+        return skew_join(inventory, quotes, QUOTE_KEY, how)
+    counted = quotes.groupBy(*quotes.columns).count()
+    bundles = counted.selectExpr("*", f"explode(sequence(0L, count - 1, {ROWS_PER_SALT}L)) AS earlier")
+    joined = salted_join(inventory, bundles, QUOTE_KEY, crowded, how)
+    size = f"CAST(least(coalesce(count - earlier, 1), {ROWS_PER_SALT}) AS int)"
+    return joined.selectExpr("*", f"explode(array_repeat(0, {size})) AS copy").drop("count", "earlier", "copy")
 
 
 def attach_costs_or_zero(inventory: DataFrame, quotes: DataFrame, crowded: DataFrame) -> DataFrame:
@@ -42,7 +48,7 @@ def distinct_costs(inventory: DataFrame, quotes: DataFrame, crowded: DataFrame)
     crawled all day brings only its different prices to the join.
     """
     costs = quotes.select(*QUOTE_KEY, "basic_price").distinct()
-    joined = salted_join(inventory.distinct(), costs, QUOTE_KEY, crowded, F.col("basic_price"), "left")
+    joined = salted_join(inventory.distinct(), costs, QUOTE_KEY, crowded, "left")
     return joined.selectExpr(*PRICE_COLUMNS).distinct()
 
 

@@ -48,8 +48,8 @@ def daily_repricing_run(
     was held back by ``last_tier``, is finished by calling again with the same ``out_dir``: stored plans
     are reused and tiers that ``price_log`` has as 'Done' are not written again.
 
-    Stores the rejected lines, ``plan``, ``empty_plans``, ``changes`` and
-    ``feed_requests`` per store, day and tier, and, once no tier is left, the next ``catalog`` and
+    Stores the rejected lines, the ``plan``, the stores with ``empty_plans``, and ``changes`` and
+    ``feed_requests`` per store, day and tier. Once no tier is left, it stores the next ``catalog``, and
     ``insert_requests`` for updated offers that the feed lacks.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)

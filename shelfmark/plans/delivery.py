@@ -38,13 +38,14 @@ def as_calls(requests: DataFrame) -> DataFrame:
 
 
 def deliver_requests(
-    requests: DataFrame, transport: Transport, out_dir: str | None = None, *, senders: int | None = None
+    requests: DataFrame, transport: Transport, out_dir: str | None = None, *, senders: int | None = None, steps: int = 1
 ) -> DataFrame:
     """Send batch requests and return one stored result per call in the outbox.
 
     ``requests`` has ``call_id``, ``store``, ``endpoint`` and ``request_body``; the transport gets each
     whole row. New calls are stored in ``outbox`` before anything is sent, and results in ``responses``.
-    Calling again sends only the calls that have no stored answer.
+    Calling again sends only the calls that have no stored answer. The calls go out in ``steps`` that are
+    stored one by one, which limits how many are sent again if the application dies.
     """
     spark = requests.sparkSession
     outputs = Outputs(spark, out_dir)
@@ -54,8 +55,12 @@ def deliver_requests(
 
     answered = outputs.history("responses", delivery.result_schema(requests)).where("delivered")
     waiting = outputs.history("outbox", requests.schema).join(answered, "call_id", "left_anti")
-    results = delivery.send_requests(waiting, transport, senders or spark.sparkContext.defaultParallelism)
-    return answered.union(outputs.write("responses", results))
+    results = answered
+    for step in range(steps):
+        calls = waiting.where(F.pmod(F.xxhash64("call_id"), steps) == step)
+        sent = delivery.send_requests(calls, transport, senders or spark.sparkContext.defaultParallelism)
+        results = results.union(outputs.write("responses", sent))
+    return results
 
 
 def save_to_storefronts(

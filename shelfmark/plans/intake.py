@@ -25,10 +25,10 @@ INVENTORY_CONSTRAINTS = Constraints(
 
 @dataclass(frozen=True)
 class Intake:
-    """Checked crawl and inventory lines, with the store settings."""
+    """The crawl and inventory lines that a job works on, with the store settings."""
 
     profiles: DataFrame
-    checked_quotes: DataFrame
+    crawl_lines: DataFrame
     checked_inventory: DataFrame
 
     @classmethod
@@ -45,13 +45,13 @@ class Intake:
             stock = read_inventory_files(inputs.spark, landing_dir, day)
         else:
             crawl, stock = inputs.table("crawl_quotes"), inputs.table("inventory_rows")
-        quotes, inventory = intake.check_quotes(crawl), intake.check_inventory(stock, inputs.profiles)
-        return cls(inputs.profiles, only(quotes, stores, day), only(inventory, stores, day))
+        inventory = intake.check_inventory(stock, inputs.profiles)
+        return cls(inputs.profiles, only(crawl, stores, day), only(inventory, stores, day))
 
     @property
     def quotes(self) -> DataFrame:
         """The accepted quotes."""
-        return intake.accepted(self.checked_quotes)
+        return intake.usable_quotes(self.crawl_lines)
 
     @property
     def inventory(self) -> DataFrame:
@@ -60,7 +60,7 @@ class Intake:
 
     def crowded_books(self) -> DataFrame:
         """The books that a store crawled so often in one day that their quotes must be spread over tasks."""
-        return crowded_keys(self.checked_quotes, pricing.QUOTE_KEY, intake.accepted)
+        return crowded_keys(self.crawl_lines, pricing.QUOTE_KEY, intake.usable_quotes)
 
     def distinct_costs(self) -> DataFrame:
         """The distinct costs of all stocked variants."""
@@ -73,22 +73,23 @@ class Intake:
     def on_days(self, days: DataFrame) -> Intake:
         """Only the lines of the listed stores and days."""
         span = spanning(days)
-        lines = (on_days(checked.where(span), days) for checked in (self.checked_quotes, self.checked_inventory))
+        lines = (on_days(rows.where(span), days) for rows in (self.crawl_lines, self.checked_inventory))
         return Intake(self.profiles, *lines)
 
     def quarantine(self, outputs: Outputs, since: date | None = None) -> None:
         """Store the rejected lines, from the day ``since`` on, as ``rejected_quotes`` and ``rejected_inventory``."""
         recent = F.col("run_date") >= since if since else F.lit(True)
+        quotes, inventory = intake.check_quotes(self.crawl_lines.where(recent)), self.checked_inventory.where(recent)
         concurrently(
             outputs.spark,
-            lambda: outputs.write("rejected_quotes", intake.rejected(self.checked_quotes.where(recent))),
-            lambda: outputs.write("rejected_inventory", intake.rejected(self.checked_inventory.where(recent))),
+            lambda: outputs.write("rejected_quotes", intake.rejected(quotes)),
+            lambda: outputs.write("rejected_inventory", intake.rejected(inventory)),
         )
 
 
 def accepted_quotes(inputs: Inputs) -> DataFrame:
     """The accepted quotes, for jobs that need no inventory."""
-    return intake.accepted(intake.check_quotes(inputs.table("crawl_quotes")))
+    return intake.usable_quotes(inputs.table("crawl_quotes"))
 
 
 def accepted_inventory(inputs: Inputs) -> DataFrame:

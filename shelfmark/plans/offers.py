@@ -86,4 +86,5 @@ def lookup_prices_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build price and availability updates for the products of 'sync_price' requests."""
     inputs = Inputs(spark, data_dir)
     requests = of_kind(inputs.table("edit_requests"), "sync_price")
-    return offers.requested_prices(offers.resolve_requests(requests, inputs.table("catalog_products"), inputs.profiles))
+    products = listed_products(inputs.table("catalog_products"), requests)
+    return offers.requested_prices(offers.resolve_requests(requests, products, inputs.profiles))

@@ -28,13 +28,19 @@ LATEST_QUOTE_SCHEMA = f"""store string, isbn10 string, item_condition string, ba
     crawl_time timestamp, first_date date"""
 
 CRAWLED_STOCK_STATEMENT = """
-    SELECT site, stock.run_date, count(*) AS row_count, count(DISTINCT variantid) AS variant_count,
-           max(price) AS top_price, count(asin) AS crawled_rows
-    FROM inventory_rows AS stock
-    LEFT JOIN (SELECT DISTINCT run_date, asin FROM crawl_quotes) AS crawled
-           ON asin = substring_index(asin_condition, '_', 1) AND crawled.run_date = stock.run_date
-    WHERE quantity = :quantity
-    GROUP BY site, stock.run_date
+    WITH stock AS (
+        SELECT *, substring_index(asin_condition, '_', 1) AS asin FROM inventory_rows WHERE quantity = :quantity
+    ), totals AS (
+        SELECT site, run_date, count(*) AS row_count, count(DISTINCT variantid) AS variant_count,
+               max(price) AS top_price
+        FROM stock GROUP BY site, run_date
+    ), crawled AS (
+        SELECT site, run_date, sum(lines) AS lines
+        FROM (SELECT site, run_date, asin, count(*) AS lines FROM stock GROUP BY site, run_date, asin)
+        JOIN (SELECT DISTINCT run_date, asin FROM crawl_quotes) USING (run_date, asin)
+        GROUP BY site, run_date
+    )
+    SELECT totals.*, coalesce(lines, 0) AS crawled_rows FROM totals LEFT JOIN crawled USING (site, run_date)
 """
 
 

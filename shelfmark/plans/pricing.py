@@ -38,7 +38,7 @@ def prepare_prices(
     current = intake.inventory.select(*STORE_DAY, "product_id", "variant_id", "old_price", "quantity")
 
     def store_costs() -> DataFrame:
-        joined = pricing.attach_costs(intake.inventory, intake.quotes, intake.crowded_books())
+        joined = pricing.attach_costs(intake.inventory, intake.quotes.drop("crawl_time"), intake.crowded_books())
         costs = materialize(joined.select(*pricing.PRICE_COLUMNS))
         outputs.replace("price_list", costs.drop("old_price", "quantity"), STORE_DAY, as_tsv=True)
         return costs

@@ -105,7 +105,8 @@ def publish_catalog(
         catalog = outputs.latest("catalog", catalog.schema)
     publication = Publication(inputs, catalog, stores, page_size)
 
-    last_page = end_page or publication.sizes.agg(F.max("page_count")).first()[0] or 0
+    longest = publication.sizes.agg(F.max("page_count")).first()[0] or 0
+    last_page = min(end_page or longest, longest)
     in_range = F.col("page").between(start_page, last_page)
     done = outputs.history("page_log", TABLES["page_log"]).where(is_done(F.col("note")))
     due = publication.all_pages().where(in_range).join(done, STORE_PAGE, "left_anti")

@@ -32,17 +32,17 @@ def stream_crawl_candidates(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     checked_inventory = intake.check_inventory(inputs.table("inventory_rows"), inputs.profiles)
 
-    def price_batch(checked: DataFrame, batch: int) -> None:
-        days = broadcast_if_small(checked.select(*STORE_DAY).distinct())
-        lines = Intake(inputs.profiles, checked, checked_inventory).on_days(days)
-        candidates = price_candidates(lines.inventory, lines.quotes, lines.crowded_books(), inputs.profiles)
-        concurrently(
-            spark,
-            lambda: append_batch(outputs, "candidates", candidates.hint("rebalance", *STORE_DAY), batch, STORE_DAY),
-            lambda: append_batch(outputs, "rejected_lines", intake.rejected(checked), batch),
-        )
+    def price_batch(lines: DataFrame, batch: int) -> None:
+        def store_candidates() -> None:
+            days = broadcast_if_small(lines.select(*STORE_DAY).distinct())
+            landed = Intake(inputs.profiles, lines, checked_inventory).on_days(days)
+            candidates = price_candidates(landed.inventory, landed.quotes, landed.crowded_books(), inputs.profiles)
+            append_batch(outputs, "candidates", candidates.hint("rebalance", *STORE_DAY), batch, STORE_DAY)
 
-    drain(intake.check_quotes(inputs.stream("crawl_quotes", files_per_step)), outputs, "candidates", price_batch)
+        rejected = intake.rejected(intake.check_quotes(lines))
+        concurrently(spark, store_candidates, lambda: append_batch(outputs, "rejected_lines", rejected, batch))
+
+    drain(inputs.stream("crawl_quotes", files_per_step), outputs, "candidates", price_batch)
     return outputs.read("candidates", CANDIDATE_SCHEMA)
 
 

@@ -52,7 +52,7 @@ def test_a_restart_sends_only_the_calls_without_an_answer(spark, tmp_path, out_d
 
         return send
 
-    first = deliver_requests(requests(3), transport({1}), out_dir, senders=2)
+    first = deliver_requests(requests(3), transport({1}), out_dir, senders=2, steps=3)
     assert bag(first, "call_id", "entry_count", "delivered", "response_body", "error_text") == {
         (0, 1, True, "answer 0", None): 1,
         (1, 1, False, None, "busy"): 1,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmark import plain_sql
 from shelfmark.operators.components import connected_components
-from shelfmark.operators.joins import broadcast_if_small, crowded_keys, merge_outer, salted_join, skew_join
+from shelfmark.operators.joins import broadcast_if_small, crowded_keys, merge_outer, prefilter, salted_join, skew_join
 from shelfmark.operators.numbering import close_gaps, number_rows
 from shelfmark.plans import cleanup, offers, pricing, run_logs
 from shelfmark.plans.intake import Intake
@@ -62,18 +62,21 @@ def test_a_hot_key_is_split_when_joined_back_to_its_own_aggregate(skewed):
     assert bag(joined, "count") == {(20_000,): 20_000, (1,): 20_000}
 
 
-@pytest.mark.parametrize(("spread", "most_per_task"), [("text", 8_000), ("key", 20_003)])
-def test_salting_spreads_a_hot_key_and_never_changes_the_rows(spark, skewed, spread, most_per_task):
+def test_salting_spreads_a_hot_key_and_never_changes_the_rows(spark, skewed):
     crowded = crowded_keys(skewed, ["key"], rows_per_salt=500)
     assert set(bag(crowded, "key")) == {(0,)}
     left = spark.sql("SELECT explode(array(0L, 1L, 3L, -1L, NULL)) AS key")
-    joined = salted_join(left, skewed, ["key"], crowded, F.col(spread), "left")
+    joined = salted_join(left, skewed, ["key"], crowded, "left")
     assert bag(joined) == bag(left.join(skewed, "key", "left"))
-    assert max(bag(joined.select(F.spark_partition_id())).values()) <= most_per_task
+    assert max(bag(joined.select(F.spark_partition_id())).values()) <= 8_000
+
+    # One row fills only one of the key's salts; the others must not come back as unmatched.
+    single = spark.sql("SELECT 0L AS key, 'only' AS text")
+    assert bag(salted_join(left, single, ["key"], crowded, "left")) == bag(left.join(single, "key", "left"))
 
 
 def test_a_book_crawled_all_day_is_priced_like_any_other(spark, tmp_path):
-    quotes = [quote("book1", str(number % 7)) for number in range(150_000)] + [quote("book2", "5")]
+    quotes = [quote("book1", str(min(number, 7))) for number in range(150_000)] + [quote("book2", "5")]
     inventory = [stock(1, 20, 3), stock(4, 21, 3, asin_condition="book1_new"), stock(2, 20, 3), stock(3, 20, 3)]
     data_dir = write_tables(tmp_path, crawl_quotes=quotes, inventory_rows=inventory)
     assert not Intake.of(Inputs(spark, data_dir)).crowded_books().isEmpty()
@@ -97,6 +100,11 @@ def test_only_a_table_of_checked_size_is_broadcast_and_none_is_cut(spark, max_ro
     assert joined.count() == 10
 
 
+@pytest.mark.parametrize(("max_rows", "kept"), [(10, 10), (9, 100)])
+def test_a_prefilter_is_skipped_when_its_keys_are_many(spark, max_rows, kept):
+    assert prefilter(spark.range(100), spark.range(10), max_rows).count() == kept
+
+
 def test_components_of_long_chains_and_a_hub(spark):
     nodes = Random(5).sample(range(10_000), 700)
     chain, ring, star = nodes[:300], nodes[300:400], nodes[400:]
