@@ -18,8 +18,9 @@ from shelfmark.workspace import materialize
 
 # Model sizes. They bound what is sent to every task, whatever the size of the catalog.
 COST_TRAITS = 512
+PRODUCT_TYPES = 4_096
 WORD_BUCKETS = 1 << 16
-PRODUCT_TYPES = 256
+WORD_WEIGHTS = 1 << 23
 
 TYPICAL_GRAMS = 450
 GRAMS_PER_POUND = 453.59237
@@ -108,7 +109,8 @@ def suggest_types(products: DataFrame) -> DataFrame:
         return products.withColumn("suggested_type", F.lit(types[0] if types else None).cast("string"))
 
     words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "tags")), F.lit(r"\p{L}+"), 0)
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
+    buckets = min(WORD_BUCKETS, WORD_WEIGHTS // len(types))
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
     features = hasher.transform(products.withColumn("words", words))
     training = features.withColumn("label", F.array_position(F.lit(types), F.col("product_type")) - 1)
     model = NaiveBayes(smoothing=0.1).fit(training.where("subset = 'train' AND label >= 0"))

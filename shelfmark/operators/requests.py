@@ -9,7 +9,7 @@ from shelfmark.functions import feed
 from shelfmark.functions.money import money_total
 from shelfmark.operators.documents import Taxes, with_documents
 from shelfmark.operators.numbering import close_gaps
-from shelfmark.operators.paging import STORE_PAGE, paginate
+from shelfmark.operators.paging import STORE_PAGE
 from shelfmark.operators.stores import with_settings
 from shelfmark.schemas import MONEY, MONEY_TOTAL, STORE_TIER
 
@@ -57,24 +57,8 @@ def pack_pages(offers: DataFrame, taxes: Taxes, size: int = feed.REQUEST_SIZE) -
     Beside its ``body``, a request lists its ``offers``, so that what was sent can be queried without
     parsing JSON.
     """
-    return _pack_documents(with_documents(offers), taxes, size)
-
-
-def pack_offers(offers: DataFrame, taxes: Taxes, size: int = feed.REQUEST_SIZE) -> DataFrame:
-    """``pack_pages`` for offers that belong to no page: each store's fill as few requests as possible."""
-    documents = with_documents(offers).selectExpr("store", "variant_no", *_LISTED, "document")
-    return _pack_documents(paginate(documents, "feed_id", size), taxes, size)
-
-
-def packed_offers(requests: DataFrame) -> DataFrame:
-    """One row per offer in insert requests, with its place in them."""
-    offers = requests.selectExpr(*STORE_PAGE, "request_no", "inline(offers)")
-    return offers.selectExpr("store", "feed_id", "page", "request_no", "batch_id", *_LISTED[1:])
-
-
-def _pack_documents(documents: DataFrame, taxes: Taxes, size: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*STORE_PAGE).orderBy("product_id", "variant_no")) - 1
-    placed = documents.withColumn("place", place).selectExpr(
+    placed = with_documents(offers).withColumn("place", place).selectExpr(
         *STORE_PAGE,
         f"CAST(place div {size} AS int) AS request_no",
         f"struct(place % {size} AS batch_id, {', '.join(_LISTED)}) AS offer",
@@ -98,3 +82,9 @@ def _pack_documents(documents: DataFrame, taxes: Taxes, size: int) -> DataFrame:
         "body",
         "entries.offer AS offers",
     )
+
+
+def packed_offers(requests: DataFrame) -> DataFrame:
+    """One row per offer in insert requests, with its place in them."""
+    offers = requests.selectExpr(*STORE_PAGE, "request_no", "inline(offers)")
+    return offers.selectExpr("store", "feed_id", "page", "request_no", "batch_id", *_LISTED[1:])

@@ -23,7 +23,7 @@ from shelfmark.plans.reinsertion import rebuild_offers
 from shelfmark.schemas import OFFER_KEY, STORE_DAY, TABLES
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
-from shelfmark.workspace import concurrently, materialize
+from shelfmark.workspace import concurrently, materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -64,7 +64,8 @@ def daily_repricing_run(
     due = open_tiers.where(F.col("tier") <= last_tier)
     if not due.isEmpty():
         finishing = open_tiers.where(F.col("tier") > last_tier).isEmpty()
-        _work_off(inputs, outputs, work, days, due, delete_tiers, finishing)
+        with scratch_scope():
+            _work_off(inputs, outputs, work, days, due, delete_tiers, finishing)
         checkpoints = due.withColumn("run_id", F.date_format("run_date", "yyyyMMdd").cast("bigint"))
         outputs.write("price_log", run_logs.as_log_rows(checkpoints, log, DAY_TIER))
 

@@ -21,10 +21,9 @@ from shelfmark.workspace import concurrently
 
 
 class Publication:
-    """A catalog cut into pages and screened for offers."""
+    """A catalog screened for offers and cut into pages, for the stores in ``profiles``."""
 
-    def __init__(self, inputs: Inputs, catalog: DataFrame, stores: Sequence[str] | None, page_size: int):
-        profiles = only(inputs.profiles, stores)
+    def __init__(self, inputs: Inputs, catalog: DataFrame, profiles: DataFrame, page_size: int = PAGE_SIZE):
         self.screened, self.pages, self.sizes, self.taxes = concurrently(
             inputs.spark,
             lambda: offers.screen_products(catalog, inputs.table("product_metafields"), profiles),
@@ -78,7 +77,7 @@ def catalog_pages(spark: SparkSession, data_dir: str, *, page_size: int = PAGE_S
 def insert_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pack a full publication into insert requests, without a log. Stores ``insert_batches`` per store."""
     inputs = Inputs(spark, data_dir)
-    requests = Publication(inputs, inputs.table("catalog_products"), None, PAGE_SIZE).requests()
+    requests = Publication(inputs, inputs.table("catalog_products"), inputs.profiles).requests()
     return Outputs(spark, out_dir).write("insert_batches", requests.drop("offers"), ["store"])
 
 
@@ -103,7 +102,7 @@ def publish_catalog(
     catalog = inputs.table("catalog_products")
     if outputs.has("catalog"):
         catalog = outputs.latest("catalog", catalog.schema)
-    publication = Publication(inputs, catalog, stores, page_size)
+    publication = Publication(inputs, catalog, only(inputs.profiles, stores), page_size)
 
     longest = publication.sizes.agg(F.max("page_count")).first()[0] or 0
     last_page = min(end_page or longest, longest)
@@ -143,7 +142,7 @@ def resume_publishing(
         return broadcast_if_small(restarts.selectExpr("store", "run_id", "run_date", "next_page", asked_end))
 
     publication, restarts = concurrently(
-        spark, lambda: Publication(inputs, inputs.table("catalog_products"), None, page_size), find_restarts
+        spark, lambda: Publication(inputs, inputs.table("catalog_products"), inputs.profiles, page_size), find_restarts
     )
     due = (
         publication.all_pages()

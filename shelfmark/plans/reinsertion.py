@@ -9,7 +9,8 @@ from shelfmark.functions.feed import product_id_in
 from shelfmark.operators import feed_calls, offers
 from shelfmark.operators.catalog_edits import listed_products
 from shelfmark.operators.documents import Taxes
-from shelfmark.operators.requests import pack_offers, packed_offers
+from shelfmark.operators.paging import paginate
+from shelfmark.operators.requests import pack_pages, packed_offers
 from shelfmark.operators.stores import with_settings
 from shelfmark.schemas import OFFER_KEY
 from shelfmark.sources.inputs import Inputs
@@ -23,16 +24,21 @@ def rebuild_offers(missing: DataFrame, catalog: DataFrame, inputs: Inputs, outpu
     A feed id names its product, so only those products are built. The ones that had to be migrated for
     it are stored as ``migrated_products``.
     """
-    product_id = product_id_in(F.col("feed_id"), F.col("variant_grain"), F.col("offer_prefix"))
-    wanted = with_settings(missing, inputs.profiles, "variant_grain", "offer_prefix")
-    products = materialize(listed_products(catalog, wanted.withColumn("product_id", product_id)))
-    screened = offers.screen_products(products, inputs.table("product_metafields"), inputs.profiles)
-    rebuilt = offers.build_offers(screened).join(missing, OFFER_KEY, "left_semi")
-    return concurrently(
+
+    def screen_their_products() -> DataFrame:
+        product_id = product_id_in(F.col("feed_id"), F.col("variant_grain"), F.col("offer_prefix"))
+        wanted = with_settings(missing, inputs.profiles, "variant_grain", "offer_prefix")
+        products = materialize(listed_products(catalog, wanted.withColumn("product_id", product_id)))
+        return offers.screen_products(products, inputs.table("product_metafields"), inputs.profiles)
+
+    screened, pages, taxes = concurrently(
         inputs.spark,
-        lambda: pack_offers(rebuilt, Taxes.of(inputs.table("tax_rates"))),
-        lambda: outputs.write("migrated_products", screened.where("migrated").select(*catalog.columns)),
-    )[0]
+        screen_their_products,
+        lambda: paginate(missing.select(*OFFER_KEY), "feed_id"),
+        lambda: Taxes.of(inputs.table("tax_rates")),
+    )
+    outputs.write("migrated_products", screened.where("migrated").select(*catalog.columns))
+    return pack_pages(offers.build_offers(screened).join(pages, OFFER_KEY), taxes)
 
 
 def reinsert_missing_offers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

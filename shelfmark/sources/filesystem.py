@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -18,23 +19,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The names directly inside a folder; none if it is absent."""
+def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The ascending numbers of a folder's entries named ``<prefix><number>``; none if it is absent."""
     system, location = _resolve(spark, path)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    names = [status.getPath().getName() for status in system.listStatus(location)]
+    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a new folder that is removed when the application ends. An existing one is refused."""
-    path = f"{parent.rstrip('/')}/{name}"
-    system, location = _resolve(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+class TemporaryFolder:
+    """A newly made folder with a random name, removed when the application ends if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._system, self._location = _resolve(spark, f"{parent.rstrip('/')}/shelfmark-{uuid4().hex}")
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+        self.path = self._system.makeQualified(self._location).toString()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def glob_literal(text: str) -> str:

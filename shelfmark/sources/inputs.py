@@ -25,7 +25,8 @@ class Inputs:
 
     def stream(self, name: str, files_per_step: int | None = None) -> DataFrame:
         """One table as a stream of its files, at most ``files_per_step`` to a micro-batch."""
-        reader = self.spark.readStream.schema(TABLES[name])
+        # By default the file source ignores a file that is a week older than the newest one it has seen.
+        reader = self.spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
         if files_per_step:
             reader = reader.option("maxFilesPerTrigger", files_per_step)
         # A plain path must be a folder for the file source; a glob may match a single file too.

@@ -8,6 +8,7 @@ store and day are *replaced* partition by partition instead, so that a rerun tou
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ class Outputs:
 
     def latest(self, name: str, schema: StructType | str) -> DataFrame:
         """The newest complete version of a table; no rows if it has none."""
-        return self._load(self._complete_versions(name)[-1:], schema)
+        return self._load(self._complete_versions(name, most=1), schema)
 
     def history(self, name: str, schema: StructType | str) -> DataFrame:
         """The rows of all complete versions. A ``version int`` column in ``schema`` tells them apart."""
@@ -56,7 +57,7 @@ class Outputs:
 
     def has(self, name: str) -> bool:
         """Whether a versioned table has a complete version."""
-        return bool(self._complete_versions(name))
+        return bool(self._complete_versions(name, most=1))
 
     def replace(self, name: str, frame: DataFrame, by: Sequence[str], *, as_tsv: bool = False) -> None:
         """Replace the partitions for which ``frame`` has rows and leave all others alone."""
@@ -76,12 +77,12 @@ class Outputs:
         return f"{self.path(name)}/{_VERSION}{version}"
 
     def _versions(self, name: str) -> list[int]:
-        folders = filesystem.children(self.spark, self.path(name))
-        return sorted(int(folder.removeprefix(_VERSION)) for folder in folders if folder.startswith(_VERSION))
+        return filesystem.numbered_children(self.spark, self.path(name), _VERSION)
 
-    def _complete_versions(self, name: str) -> list[str]:
-        folders = [self._version_path(name, version) for version in self._versions(name)]
-        return [folder for folder in folders if filesystem.exists(self.spark, f"{folder}/_SUCCESS")]
+    def _complete_versions(self, name: str, most: int | None = None) -> list[str]:
+        """The folders of the versions whose write was committed, newest first."""
+        folders = (self._version_path(name, version) for version in reversed(self._versions(name)))
+        return list(islice((path for path in folders if filesystem.exists(self.spark, f"{path}/_SUCCESS")), most))
 
     def _load(self, paths: list[str], schema: StructType | str, kind: str = "parquet", **options) -> DataFrame:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

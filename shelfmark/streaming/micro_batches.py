@@ -9,8 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators.joins import skew_join
+from shelfmark.operators.joins import broadcast_if_small, skew_join, unmatched
+from shelfmark.sources import filesystem
 from shelfmark.sources.outputs import Outputs
+from shelfmark.workspace import scratch_scope
 
 SMALL_STATE_PARTITIONS = 8
 
@@ -18,9 +20,12 @@ SMALL_STATE_PARTITIONS = 8
 def drain(
     stream: DataFrame, outputs: Outputs, name: str, handle: Callable[[DataFrame, int], object], mode: str = "append"
 ) -> None:
-    """Hand everything that arrived since the checkpoint ``name`` to ``handle``, batch by batch."""
+    """Hand everything that arrived since the checkpoint ``name`` to ``handle``, batch by batch.
+
+    A batch's scratch tables are removed after it.
+    """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", outputs.path(f"checkpoints/{name}"))
-    writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
+    writer.foreachBatch(scratch_scope()(handle)).trigger(availableNow=True).start().awaitTermination()
 
 
 @contextmanager
@@ -45,30 +50,35 @@ class KeyedTable:
     """Streaming state kept as table rows, for state that can grow without limit for a single key.
 
     A batch writes all rows of just the keys that it touches, and those supersede the keys' earlier rows.
+    Every ``full_every`` batches it writes all keys, so that no read has to go back further than that.
     """
 
     outputs: Outputs
     name: str
     schema: str
     key: Sequence[str]
+    full_every: int = 32
 
     def put(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Make ``rows`` the state of their keys, and return them as stored."""
+        """Make ``rows`` the state of their keys, and return what was written for that."""
+        if batch > 0 and batch % self.full_every == 0:
+            rows = rows.unionByName(unmatched(self._newest(self._through(batch - 1)), rows, self.key, nulls_match=True))
         append_batch(self.outputs, self.name, rows, batch)
-        return self._all().where(F.col("batch") == batch).drop("batch")
+        return self._through(batch).where(F.col("batch") == batch).drop("batch")
 
     def before(self, batch: int, touched: DataFrame) -> DataFrame:
         """The state of the keys in ``touched`` as ``batch`` finds it, also when it is replayed."""
-        keys = touched.select(*self.key).distinct()
-        earlier = self._all().where(F.col("batch") < batch)
-        return self._newest(skew_join(earlier, keys, self.key, "left_semi", nulls_match=True))
+        keys = broadcast_if_small(touched.select(*self.key).distinct())
+        return self._newest(skew_join(self._through(batch - 1), keys, self.key, "left_semi", nulls_match=True))
 
     def current(self) -> DataFrame:
         """The state of all keys."""
-        return self._newest(self._all())
+        batches = filesystem.numbered_children(self.outputs.spark, self.outputs.path(self.name), "batch=")
+        return self._newest(self._through(max(batches, default=0)))
 
-    def _all(self) -> DataFrame:
-        return self.outputs.read(self.name, f"{self.schema}, batch bigint")
+    def _through(self, batch: int) -> DataFrame:
+        rows = self.outputs.read(self.name, f"{self.schema}, batch bigint")
+        return rows.where(F.col("batch").between(batch - batch % self.full_every, batch))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = rows.groupBy(*self.key).agg(F.max("batch").alias("batch"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import offers
-from shelfmark.operators.paging import PAGE_SIZE
 from shelfmark.plans.publishing import Publication
 from shelfmark.schemas import MONEY
 from shelfmark.sources.inputs import Inputs
@@ -22,9 +21,10 @@ def publish_stream(products: DataFrame, inputs: Inputs, outputs: Outputs) -> Dat
 
     Appends to ``insert_requests`` per store, ``migrated_products``, ``rejected_products`` and ``outcomes``.
     """
+    profiles = inputs.profiles
 
     def publish_batch(catalog: DataFrame, batch: int) -> None:
-        publication = Publication(inputs, catalog, None, PAGE_SIZE)
+        publication = Publication(inputs, catalog, profiles)
         screened = publication.screened
         migrated = screened.where("migrated").select(*catalog.columns)
         concurrently(

@@ -33,7 +33,7 @@ def stream_retry_queue(
     def update_queue(calls: DataFrame, batch: int) -> None:
         entries = materialize(match_answers(calls).drop("message", "price", "availability"))
         recent = state.put(feed_state.since_last_success(entries.unionByName(state.before(batch, entries))), batch)
-        untouched = unmatched(outputs.latest("retry_queue", QUEUE_SCHEMA), entries, OFFER_KEY, nulls_match=True)
+        untouched = unmatched(outputs.latest("retry_queue", QUEUE_SCHEMA), recent, OFFER_KEY, nulls_match=True)
         outputs.write("retry_queue", untouched.unionByName(feed_state.failing_offers(recent)))
 
     drain(Inputs(spark, data_dir).stream("feed_calls", files_per_step), outputs, "retry_queue", update_queue)

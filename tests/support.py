@@ -114,11 +114,12 @@ def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, arrow_schema(table)))
 
 
-def add_file(folder, table: str, rows: list[dict]) -> None:
+def add_file(folder, table: str, rows: list[dict]) -> Path:
     """Land one more file in a table."""
-    path = Path(folder) / f"{table}.parquet"
-    path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, arrow_schema(table)), path / f"part-{uuid4().hex}.parquet")
+    path = Path(folder, f"{table}.parquet", f"part-{uuid4().hex}.parquet")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, arrow_schema(table)), path)
+    return path
 
 
 def write_tables(folder, **tables: list[dict]) -> str:

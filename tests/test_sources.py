@@ -14,7 +14,7 @@ from shelfmark import workspace
 from shelfmark.operators.catalog import list_variants
 from shelfmark.operators.run_logs import page_restarts, work_restarts
 from shelfmark.plans import pricing
-from shelfmark.sources import hand_offs, tsv
+from shelfmark.sources import filesystem, hand_offs, tsv
 from shelfmark.sources.outputs import Outputs
 from tests.awkward_data import NOTES
 from tests.support import DAY, assert_same_rows, bag, frame, money, page_row, settings, stock, write_tables
@@ -143,6 +143,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark, tmp_path):
     assert all(str(tmp_path) in file for file in stored.inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    outside = workspace.scratch_folder(spark)
+    with workspace.scratch_scope():
+        inside = [workspace.scratch_folder(spark), *workspace.concurrently(spark, lambda: Outputs(spark).root)]
+    assert [filesystem.exists(spark, folder) for folder in (outside, *inside)] == [True, False, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

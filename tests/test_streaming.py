@@ -1,11 +1,13 @@
 """Streams end like their batch statements, however the rows arrive and however often they restart."""
 
 import json
+import os
 from random import Random
 
 import pytest
 
 from shelfmark import plain_sql
+from shelfmark.sources.outputs import Outputs
 from shelfmark.streaming import crawl, micro_batches, publishing, retries, sessions
 from tests.awkward_data import awkward_tables
 from tests.support import add_file, assert_same_rows, bag, page_row, run_sql, write_tables
@@ -37,14 +39,24 @@ def test_late_files_and_a_replayed_batch_lose_and_double_nothing(spark, tmp_path
     job = getattr(module, name)
 
     job(spark, data_dir, out_dir)
-    add_file(data_dir, table, rows[1::3])
+    os.utime(add_file(data_dir, table, rows[1::3]), (0, 0))
     add_file(data_dir, table, rows[2::3])
     with monkeypatch.context() as patch, pytest.raises(Exception, match="machine lost"):
         patch.setattr(module, "drain", drain_and_die)
         job(spark, data_dir, out_dir, files_per_step=1)
-    job(spark, data_dir, out_dir, files_per_step=1)
 
-    assert_same_rows(job(spark, data_dir, out_dir), run_sql(plain_sql.statement(name), data_dir))
+    expected = run_sql(plain_sql.statement(name), data_dir)
+    assert_same_rows(job(spark, data_dir, out_dir, files_per_step=1), expected)
+    assert_same_rows(job(spark, data_dir, out_dir), expected)
+
+
+def test_keyed_state_needs_no_batches_from_before_its_last_full_one(spark, out_dir):
+    state = micro_batches.KeyedTable(Outputs(spark, out_dir), "state", "key int, value int", ["key"], full_every=2)
+    for batch, values in enumerate(["(1, 0), (2, 0), (2, 1)", "(2, 5)", "(3, 6)", "(1, 7), (1, 8)"]):
+        state.put(spark.sql(f"VALUES {values} AS rows(key, value)"), batch)
+    assert sorted(bag(spark.read.parquet(f"{out_dir}/state/batch=2")).elements()) == [(1, 0), (2, 5), (3, 6)]
+    assert sorted(bag(state.current()).elements()) == [(1, 7), (1, 8), (2, 5), (3, 6)]
+    assert list(bag(state.before(3, spark.sql("SELECT 1 AS key")))) == [(1, 0)]
 
 
 def test_a_late_row_joins_two_sessions(spark, tmp_path, out_dir):
