@@ -44,7 +44,7 @@ def with_placeholders(catalog: DataFrame, requests: DataFrame, profiles: DataFra
 
     ``old_image_count`` and ``replaced`` are added.
     """
-    targets = with_settings(_targets(requests), profiles, "placeholder_image")
+    targets = _targets(with_settings(requests, profiles, "placeholder_image"), "placeholder_image")
     changes = {
         "images": F.expr("if(placeholder_image IS NULL, images, array(struct(placeholder_image AS src)))"),
         "old_image_count": F.size("images"),
@@ -73,6 +73,6 @@ def set_prices_and_stock(variants: DataFrame, requests: DataFrame) -> DataFrame:
     return update_rows(unstamped, changes, VARIANT_KEY, _REQUEST_ORDER)
 
 
-def _targets(requests: DataFrame) -> DataFrame:
+def _targets(requests: DataFrame, *columns: str) -> DataFrame:
     """The requested products. They are usually few, and then the wide catalog is not shuffled at all."""
-    return broadcast_if_small(requests.selectExpr("product_id AS id", "store").distinct())
+    return broadcast_if_small(requests.selectExpr("product_id AS id", "store", *columns).distinct())

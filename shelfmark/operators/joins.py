@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfmark.workspace import materialize
 
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 << 20
 ROWS_PER_SALT = 50_000
 
 _PROBES_PER_SALT = 50
@@ -105,9 +106,9 @@ def merge_outer(left: DataFrame, right: DataFrame, names: tuple[str, str] = ("le
 
 
 def _as_broadcast(table: DataFrame, max_rows: int) -> DataFrame | None:
-    """The whole table held for broadcast; None if one row more than ``max_rows`` turns up."""
+    """The whole table held for broadcast; None if it turns out to have too many rows or bytes."""
     head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
+    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
         return None
     if head.num_rows == 0:
         return table.where(F.lit(False))
