@@ -48,9 +48,9 @@ def order_work(updates: DataFrame) -> DataFrame:
 
 
 def rank_products(work: DataFrame) -> DataFrame:
-    """One row per tier and product of ordered work, with its ``product_rank`` in the tier from 0."""
-    starts = work.groupBy(*TIER_PRODUCT).agg(F.min("work_no").alias("start"))
-    return close_gaps(starts, STORE_TIER, "start", "product_rank").drop("start")
+    """One row per tier and product of ordered work: its ``first_work_no`` and its ``product_rank`` from 0."""
+    starts = work.groupBy(*TIER_PRODUCT).agg(F.min("work_no").alias("first_work_no"))
+    return close_gaps(starts, STORE_TIER, "first_work_no", "product_rank")
 
 
 def with_product_ranks(work: DataFrame) -> DataFrame:
@@ -59,6 +59,19 @@ def with_product_ranks(work: DataFrame) -> DataFrame:
     return ranked.selectExpr("store", "work_no", "tier", "product_rank", *UPDATE_COLUMNS)
 
 
+def gather_variants(work: DataFrame, part_size: int) -> DataFrame:
+    """Each product's variants and costs within a tier, as lists in work order.
+
+    A product with more than ``part_size`` updates goes on in further rows, counted by ``part`` from 0.
+    """
+    ranked = skew_join(work, rank_products(work), TIER_PRODUCT)
+    key = [*STORE_TIER, "product_rank", "product_id"]
+    parts = ranked.groupBy(*key, F.expr(f"(work_no - first_work_no) div {part_size} AS part")).agg(
+        F.expr("sort_array(collect_list(struct(work_no, variant_id, basic_price))) AS updates")
+    )
+    return parts.selectExpr(*key, "part", "updates.variant_id AS variant_ids", "updates.basic_price AS costs")
+
+
 def size_tiers(updates: DataFrame) -> DataFrame:
     """Rows, variants and products per store and tier, empty tiers included."""
     work = with_tiers(updates).where(_WORKABLE).distinct()

@@ -17,22 +17,17 @@ DEFAULT_LIMITS = SaveLimits()
 _REQUEST_KEY = ["store", "run_date", "batch", "tier", "page", "request_no"]
 
 
-def as_calls(requests: DataFrame) -> DataFrame:
-    """Stored insert, update or delete requests as calls for ``deliver_requests``.
+def as_calls(requests: DataFrame, endpoint: str | None = None) -> DataFrame:
+    """Stored requests as calls for ``deliver_requests``. Without an ``endpoint``, their ``action`` tells it.
 
     A call's id is a hash of its request's key and body, so the same request always gets the same one.
     """
-    if "action" in requests.columns:
-        endpoint = F.expr("if(action = 'delete', 'delete', 'inventory')")
-    elif "feed_ids" in requests.columns:
-        endpoint = F.lit("inventory" if "in_stock" in requests.columns else "delete")
-    else:
-        endpoint = F.lit("insert")
+    target = F.lit(endpoint) if endpoint else F.expr("if(action = 'update', 'inventory', action)")
     key = [column for column in _REQUEST_KEY if column in requests.columns]
     return requests.select(
         F.sha2(F.concat_ws("\t", *key, "body"), 256).alias("call_id"),
         "store",
-        endpoint.alias("endpoint"),
+        target.alias("endpoint"),
         F.col("body").alias("request_body"),
     )
 

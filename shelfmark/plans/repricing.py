@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.tiers import six_tier_number
+from shelfmark.functions.tiers import TIERS, six_tier_number
 from shelfmark.operators import repricing, run_logs, work_order
 from shelfmark.operators.feed_actions import DELETE_TIERS, derive_actions
 from shelfmark.operators.flushes import FLUSH_SIZE, plan_flushes
@@ -31,6 +31,12 @@ def order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_order.with_product_ranks(work_order.order_work(Inputs(spark, data_dir).table("pending_updates")))
 
 
+def group_variants(spark: SparkSession, data_dir: str, *, part_size: int = 250) -> DataFrame:
+    """List the pending work product by product, for clients that save a product's variants in one call."""
+    work = work_order.order_work(Inputs(spark, data_dir).table("pending_updates"))
+    return work_order.gather_variants(work, part_size)
+
+
 def tier_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size each store's pending work by tier."""
     return work_order.size_tiers(Inputs(spark, data_dir).table("pending_updates"))
@@ -79,13 +85,13 @@ def repricing_feed_actions(
 
 def inventory_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pack the pending list's feed updates into ordered requests. Stores ``update_requests`` per store."""
-    requests = _requests(Inputs(spark, data_dir), "update")
+    requests = _requests(Inputs(spark, data_dir), "update", max(TIERS))
     return Outputs(spark, out_dir).write("update_requests", requests, ["store"])
 
 
 def delete_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pack the pending list's feed deletes into ordered requests. Stores ``delete_requests`` per store."""
-    requests = _requests(Inputs(spark, data_dir), "delete").drop("in_stock", "price_total")
+    requests = _requests(Inputs(spark, data_dir), "delete", max(DELETE_TIERS)).drop("in_stock", "price_total")
     return Outputs(spark, out_dir).write("delete_requests", requests, ["store"])
 
 
@@ -131,13 +137,17 @@ def resume_repricing(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
-def _work_and_actions(inputs: Inputs, delete_tiers: Sequence[int] = DELETE_TIERS) -> tuple[DataFrame, DataFrame]:
+def _work_and_actions(
+    inputs: Inputs, delete_tiers: Sequence[int] = DELETE_TIERS, last_tier: int = TIERS[-1]
+) -> tuple[DataFrame, DataFrame]:
+    """The ordered work through ``last_tier`` and its feed actions, which no later tier can affect."""
     catalog = inputs.table("catalog_products")
-    work = work_order.order_work(inputs.table("pending_updates"))
+    updates = work_order.with_tiers(inputs.table("pending_updates")).where(F.col("tier") <= last_tier)
+    work = work_order.order_work(updates)
     changes = repricing.applied(repricing.apply_updates(work, catalog, inputs.profiles)).drop("compare_at_price")
     return work, derive_actions(materialize(changes), catalog, inputs.profiles, delete_tiers)
 
 
-def _requests(inputs: Inputs, action: str) -> DataFrame:
-    _, actions = _work_and_actions(inputs)
+def _requests(inputs: Inputs, action: str, last_tier: int) -> DataFrame:
+    _, actions = _work_and_actions(inputs, last_tier=last_tier)
     return pack_actions(materialize(actions.where(F.col("action") == action)), inputs.profiles).drop("action")

@@ -10,12 +10,14 @@ WITH parts AS (
               ['- ' || b || ' ' || d || ' ' || a, '- ' || b || ' ' || d, '- ' || b || ' By ' || a, '- ' || b],
               ['(' || b || ' - ' || d || ' - ' || a || ')', '(' || b || ' - ' || d || ')',
                '(' || b || ' By ' || a || ')', '(' || b || ')']) AS suffixes,
-           [if(length(t) <= 190, suffixes[1], NULL), if(a IS NULL, suffixes[2], NULL), suffixes[3], suffixes[4]] AS usable
+           [if(length(t) <= 190, suffixes[1], NULL), if(a IS NULL, suffixes[2], NULL), suffixes[3], suffixes[4]]
+               AS usable
     FROM parts
 ), titled AS (
     SELECT *, CASE WHEN regexp_matches(string_split(t, '(')[-1], 'Paperback|Hardcover') THEN t
                    WHEN coalesce(b, '') = '' OR stripped = '' THEN stripped
-                   ELSE coalesce(t || ' ' || list_filter(usable, lambda s: length(s) + length(t) < 255)[1], t) END AS title
+                   ELSE coalesce(t || ' ' || list_filter(usable, lambda s: length(s) + length(t) < 255)[1], t) END
+                       AS title
     FROM suffixed
 )
 SELECT store, product_id, max(title) FILTER (NOT dated) AS plain_title, max(title) FILTER (dated) AS dated_title

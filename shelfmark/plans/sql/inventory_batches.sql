@@ -5,7 +5,8 @@ SELECT store, tier, n // 250 AS request_no, count(*)::INT AS entry_count, list(f
        '{"entries":[' || string_agg(
            printf('{"batchId":%d,"merchantId":%d,"storeCode":"online","productId":%s,'
                   || '"inventory":{"availability":"%s","price":{%s"currency":"USD"}}}',
-                  n % 250, merchant_id, to_json(feed_id)::VARCHAR, availability, coalesce('"value":' || price || ',', '')),
+                  n % 250, merchant_id, to_json(feed_id)::VARCHAR, availability,
+                  coalesce('"value":' || price || ',', '')),
            ',' ORDER BY n) || ']}' AS body
 FROM (SELECT *, row_number() OVER (PARTITION BY store, tier ORDER BY work_no) - 1 AS n
       FROM repricing_feed_actions JOIN store_profiles USING (store) WHERE action = 'update')

@@ -7,11 +7,13 @@ WITH answers AS (
     GROUP BY 1, 2
 )
 SELECT call_id, e.batch_id, store, endpoint, called_at, feed_id,
-       CASE WHEN kind IS DISTINCT FROM ('content#' || if(endpoint = 'inventory', 'inventory', 'products') || 'CustomBatchResponse')
+       CASE WHEN kind IS DISTINCT
+           FROM ('content#' || if(endpoint = 'inventory', 'inventory', 'products') || 'CustomBatchResponse')
                 THEN 'failed_batch'
             WHEN answer IS NULL THEN 'unanswered'
             WHEN (answer ->> 'errors') IS NULL THEN 'ok'
-            WHEN endpoint = 'inventory' AND (answer ->> '$.errors.message') = 'cannot update inventory of non-existing product'
+            WHEN endpoint = 'inventory'
+                AND (answer ->> '$.errors.message') = 'cannot update inventory of non-existing product'
                 THEN 'missing'
             ELSE 'error' END AS outcome,
        if(outcome IN ('missing', 'error'), answer ->> '$.errors.message', NULL) AS message

@@ -4,7 +4,8 @@ SELECT s.store, product_id, variant_id, migrated, if(migrated, h.new_handle, p.h
        CASE WHEN NOT migrated THEN p.title
             WHEN ('0x' || md5('dated title:' || product_id)[:8])::BIGINT % 2 = 1 THEN dated_title
             ELSE plain_title END AS new_title,
-       if(migrated, coalesce(array_to_string([part || '-' FOR part IN parts[:least(3, len(parts) - 1)]], ''), ''), NULL) AS sku_stem,
+       if(migrated, coalesce(array_to_string([part || '-' FOR part IN parts[:least(3, len(parts) - 1)]], ''), ''), NULL)
+           AS sku_stem,
        if(migrated, sku_stem || mpn, sku) AS new_sku
 FROM (SELECT s.*, mpn, string_split(s.sku, '-') AS parts,
              count(*) OVER product = 2

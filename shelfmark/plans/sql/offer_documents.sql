@@ -5,7 +5,8 @@ SELECT store, offer_id, images[1] AS image_link, if(len(images) > 1, images[2:10
        nullif(o.product_type, '') AS product_type, (SELECT count(*) FROM tax_rates)::INT AS tax_count,
        concat('{"offerId":', to_json(offer_id), ',"title":', to_json(title), ',"brand":', to_json(o.brand),
               ',"description":', to_json(description), ',"link":', to_json(link),
-              ',"availability":', to_json(availability), ',"mpn":' || to_json(mpn), ',"condition":', to_json(item_condition),
+              ',"availability":', to_json(availability), ',"mpn":' || to_json(mpn), ',"condition":',
+              to_json(item_condition),
               ',"contentLanguage":"en","targetCountry":"US","channel":"online"',
               ',"price":{', '"value":' || price || ',', '"currency":"USD"}',
               ',"shippingWeight":{', '"value":' || grams || ',', '"unit":"grams"}',

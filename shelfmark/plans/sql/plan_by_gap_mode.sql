@@ -6,5 +6,6 @@ FROM (SELECT *, '<' AS gap_mode, 'match' AS reason FROM sale_prices WHERE gap <
       UNION ALL SELECT *, '==', 'match' FROM sale_prices WHERE gap = 2
       UNION ALL SELECT *, '>', 'match' FROM sale_prices WHERE gap > 2
       UNION ALL SELECT *, '>', 'drop' FROM sale_prices WHERE gap < -8
-      UNION ALL SELECT *, '>', 'restock' FROM sale_prices WHERE gap BETWEEN -8 AND 2 AND basic_price > 0 AND quantity = 0)
+      UNION ALL SELECT *, '>', 'restock' FROM sale_prices WHERE gap BETWEEN -8 AND 2 AND basic_price > 0
+          AND quantity = 0)
 WHERE basic_price <= 100

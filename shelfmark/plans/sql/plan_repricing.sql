@@ -19,7 +19,8 @@ WITH unpriced AS (
 FROM required
 UNION
 SELECT store, run_date, product_id, variant_id, basic_price, gap, quantity, 'drop'
-FROM sale_prices LEFT JOIN (SELECT store, run_date, count(*) AS spent FROM required GROUP BY ALL) USING (store, run_date)
+FROM sale_prices LEFT JOIN (SELECT store, run_date, count(*) AS spent FROM required GROUP BY ALL)
+    USING (store, run_date)
 WHERE gap < -8
 QUALIFY row_number() OVER (PARTITION BY store, run_date
                            ORDER BY basic_price DESC, product_id, variant_id, old_price, quantity)

@@ -8,7 +8,8 @@ SELECT after_migration, variant_grain, variant_no, variant_title, store,
             WHEN len(parts) = 3 THEN if(migrated OR verdict = 'match', mpn_prefix || parts[-1], sku)
             ELSE parts[-1] END AS mpn,
        isbn10, isbn13, price,
-       if(variant_grain AND regexp_full_match(lower(string_split(variant_title, '/')[-1]), '[[:space:]]*used[[:space:]]*'),
+       if(variant_grain AND regexp_full_match(lower(string_split(variant_title, '/')[-1]),
+           '[[:space:]]*used[[:space:]]*'),
           'used', 'new') AS item_condition,
        if(stock > 0, 'in stock', 'out of stock') AS availability, stock AS quantity, plain AS title,
        if(coalesce(body_html, '') = '', plain, regexp_replace(body_html, '[^[:ascii:]]', '', 'g')) AS description,

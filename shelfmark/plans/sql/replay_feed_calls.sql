@@ -4,7 +4,8 @@ SELECT store, feed_id, state.price, state.availability, state.call_id AS last_ca
 FROM (SELECT store, feed_id, list_reduce(
                  [{'endpoint': if(p.store IS NULL, 'delete', 'insert'), 'price': price.amount,
                    'availability': availability, 'call_id': NULL::BIGINT}] || coalesce(steps, []),
-                 lambda state, step: if(step.endpoint = 'inventory' AND state.endpoint = 'delete', state, step)) AS state
+                 lambda state, step: if(step.endpoint = 'inventory' AND state.endpoint = 'delete', state, step))
+                     AS state
       FROM published p
       FULL JOIN (SELECT e.store, e.feed_id,
                         list({'endpoint': e.endpoint, 'price': (sent ->> '$.price.value')::DECIMAL(12,2),

@@ -3,7 +3,8 @@
 WITH asked AS (
     SELECT w.*, v.price, v.inventory_quantity, v.variant_id IS NOT NULL AND rate IS NOT NULL AS known,
            if(basic_price = 0, NULL,
-              printf('%.2f', greatest(rate * basic_price::DOUBLE, basic_price::DOUBLE + margin)))::DECIMAL(12,2) AS asked
+              printf('%.2f', greatest(rate * basic_price::DOUBLE, basic_price::DOUBLE + margin)))::DECIMAL(12,2)
+                  AS asked
     FROM work w LEFT JOIN store_profiles USING (store) LEFT JOIN variants v USING (store, product_id, variant_id)
 ), folded AS (
     SELECT *, list_reduce(

@@ -21,14 +21,17 @@ WITH applied AS (
     SELECT store, max(work_no) OVER pair, tier, product_id, variant_id, new_price, outcome != 'sold_out'
     FROM applied WHERE NOT variant_grain AND n = 2
     WINDOW pair AS (PARTITION BY store, tier, product_id)
-    QUALIFY row_number() OVER (pair ORDER BY if(outcome = 'sold_out', work_no, NULL) DESC NULLS FIRST, new_price, work_no) = 1
+    QUALIFY row_number() OVER (pair ORDER BY if(outcome = 'sold_out', work_no, NULL) DESC NULLS FIRST, new_price,
+        work_no) = 1
     UNION ALL
     SELECT store, work_no, tier, product_id, variant_id, price, coalesce(stock, 0) != 0
     FROM standing
     WINDOW pair AS (PARTITION BY store, work_no)
-    QUALIFY count(price) OVER pair = 2 AND price != 0 AND row_number() OVER (pair ORDER BY price = 0, price, variant_no) = 1
+    QUALIFY count(price) OVER pair = 2 AND price != 0
+        AND row_number() OVER (pair ORDER BY price = 0, price, variant_no) = 1
 )
 SELECT store, work_no, tier, product_id, variant_id,
-       'online:en:US:' || if(variant_grain, offer_prefix || product_id || '_' || variant_id, product_id::VARCHAR) AS feed_id,
+       'online:en:US:' || if(variant_grain, offer_prefix || product_id || '_' || variant_id, product_id::VARCHAR)
+           AS feed_id,
        if(tier IN (0, 1), 'delete', 'update') AS action, price, if(in_stock, 'in stock', 'out of stock') AS availability
 FROM offered JOIN store_profiles USING (store)

@@ -2,7 +2,8 @@
 -- uses: quotes, inventory
 SELECT DISTINCT i.*,
        CASE WHEN NOT regexp_full_match(isbn10, '[0-9]{9}[0-9X]')
-              OR isbn10[10] != '0123456789X'[1 + list_sum([n * try_cast(isbn10[n] AS INT) FOR n IN range(1, 10)])::INT % 11]
+              OR isbn10[10] != '0123456789X'[1 + list_sum([n * try_cast(isbn10[n] AS INT) FOR n IN range(1,
+                  10)])::INT % 11]
                 THEN 'bad_isbn'
             WHEN item_condition NOT IN ('new', 'used') THEN 'bad_condition'
             WHEN NOT EXISTS (FROM quotes q WHERE q.store = i.store AND q.run_date = i.run_date) THEN 'no_crawl'

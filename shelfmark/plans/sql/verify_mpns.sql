@@ -11,4 +11,5 @@ FROM (SELECT *, if(starts_with(code, '0'),
                          '978' || translate(array_to_string([code[3 + n] FOR n IN [1, 3, 2, 5, 4, 7, 6, 9, 8, 10]], ''),
                                             '0123456789ABCDEFG', '5678901234XXXXXXX'),
                          NULL) AS plain
-            FROM (SELECT n.*, string_split(sku, '-')[-1] AS code FROM normalize_isbns n JOIN variants USING (variant_id))))
+            FROM (SELECT n.*, string_split(sku, '-')[-1] AS code FROM normalize_isbns n JOIN variants
+                USING (variant_id))))

@@ -86,13 +86,13 @@ def read_store_logs(spark: SparkSession, folder: str, table: str = "page_log") -
     return rows.withColumnsRenamed(headers).selectExpr(*schema.names)
 
 
-def read_catalog_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The products of a storefront export with one JSON page, ``{"products": [...]}``, per line.
+def read_catalog_export(spark: SparkSession, folder: str, *, page_per_file: bool = False) -> DataFrame:
+    """The products of a storefront export with one JSON page, ``{"products": [...]}``, per line or per file.
 
     A malformed page fails the read, since skipping it would look like deleting its products.
     """
     page = StructType().add("products", ArrayType(StructType.fromDDL(TABLES["catalog_products"])))
-    pages = spark.read.schema(page).json(folder, mode="FAILFAST", recursiveFileLookup=True)
+    pages = spark.read.schema(page).json(folder, mode="FAILFAST", multiLine=page_per_file, recursiveFileLookup=True)
     return pages.selectExpr("inline(products)")
 
 

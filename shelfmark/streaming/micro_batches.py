@@ -68,8 +68,11 @@ class KeyedTable:
 
     def before(self, batch: int, touched: DataFrame) -> DataFrame:
         """The state of the keys in ``touched`` as ``batch`` finds it, also when it is replayed."""
+        earlier = self._through(batch - 1)
+        if batch == 0:
+            return earlier.drop("batch")
         keys = broadcast_if_small(touched.select(*self.key).distinct())
-        return self._newest(skew_join(self._through(batch - 1), keys, self.key, "left_semi", nulls_match=True))
+        return self._newest(skew_join(earlier, keys, self.key, "left_semi", nulls_match=True))
 
     def current(self) -> DataFrame:
         """The state of all keys."""

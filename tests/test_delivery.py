@@ -5,13 +5,10 @@ from datetime import timedelta
 from pathlib import Path
 from uuid import uuid4
 
-import pytest
-
 from shelfmark.functions.errors import DAILY_LIMIT_TEXT, RATE_LIMIT_TEXT
 from shelfmark.operators.delivery import SaveLimits
 from shelfmark.plans.delivery import as_calls, deliver_requests, save_to_storefronts
 from shelfmark.plans.publishing import insert_batches
-from shelfmark.plans.repricing import delete_batches, inventory_batches
 from shelfmark.workspace import ship_with_tasks
 from tests.support import bag
 
@@ -64,14 +61,17 @@ def test_a_restart_sends_only_the_calls_without_an_answer(spark, tmp_path, out_d
     assert spark.read.parquet(f"{out_dir}/outbox").count() == 4
 
 
-@pytest.mark.parametrize(
-    ("job", "endpoint"), [(insert_batches, "insert"), (inventory_batches, "inventory"), (delete_batches, "delete")]
-)
-def test_the_requests_that_jobs_store_can_be_delivered(spark, awkward_dir, job, endpoint):
-    requests = job(spark, awkward_dir)
-    results = deliver_requests(as_calls(requests), lambda call: call["endpoint"], senders=2)
+def test_stored_insert_requests_can_be_delivered(spark, awkward_dir):
+    requests = insert_batches(spark, awkward_dir)
+    results = deliver_requests(as_calls(requests, "insert"), lambda call: call["endpoint"], senders=2)
     assert bag(results, "store", "entry_count") == bag(requests, "store", "entry_count")
-    assert set(bag(results, "response_body")) == {(endpoint,)}
+    assert set(bag(results, "response_body")) == {("insert",)}
+
+
+def test_equal_bodies_of_different_tiers_are_different_calls(spark):
+    rows = "VALUES ('AA', 1, 'delete', '{}'), ('AA', 2, 'update', '{}') AS requests(store, tier, action, body)"
+    calls = dict(bag(as_calls(spark.sql(rows)), "call_id", "endpoint").elements())
+    assert sorted(calls.values()) == ["delete", "inventory"]
 
 
 def test_saves_are_paced_and_a_throttled_one_is_retried_once(spark, tmp_path):

@@ -60,6 +60,15 @@ def test_later_updates_see_earlier_effects(spark, shop_dir, out_dir):
     assert money(41.8) <= first.compare_at_price <= money(45.8)
 
 
+def test_a_products_updates_go_on_in_further_parts(spark, shop_dir):
+    def lists(part_size):
+        parts = repricing.group_variants(spark, shop_dir, part_size=part_size).where("product_id = 1 AND tier = 2")
+        return sorted(bag(parts, "part", "variant_ids", "costs"))
+
+    assert lists(2) == [(0, (11, 12), (20, 19))]
+    assert lists(1) == [(0, (11,), (20,)), (1, (12,), (19,))]
+
+
 def test_a_store_without_a_profile_can_borrow_one(spark, shop_dir):
     changes = repricing.apply_repricing(spark, shop_dir, fallback_store="AA").where("store = 'ZZ'")
     assert list(bag(changes, "outcome", "new_price")) == [("repriced", 24)]

@@ -42,6 +42,16 @@ def test_landed_files_are_chosen_by_name_and_read_by_header(spark, tmp_path, out
     assert list(bag(spark.read.parquet(f"{out_dir}/rejected_inventory"), "reject_reason")) == [("id",)]
 
 
+def test_a_day_without_crawl_files_has_only_unknown_costs(spark, tmp_path):
+    landing = tmp_path / "landing"
+    header = ["productid", "variantid", "price", "quantity", "asin_condition"]
+    write_lines(landing / "aa_reference_20240301_1.txt", header, [1, 1, 9, 3, "a_new"], quoting=csv.QUOTE_ALL)
+    write_lines(landing / "aa_reference_20240301_2.txt", header)
+    write_lines(landing / "aa_reference_20240301_3.txt")
+    prices = pricing.prepare_prices(spark, write_tables(tmp_path / "data"), landing_dir=str(landing))
+    assert list(bag(prices).elements()) == [("AA", DAY, 1, 1, None, 9, 3)]
+
+
 def test_update_files_of_different_layouts_read_as_one_table(spark, tmp_path):
     many = [[number, "AA", number, "9.99", "1.5", -2] for number in range(3, 500)]
     write_lines(tmp_path / "a.tsv", ["variant_id", "store", "product_id", "price", "basic_price", "sort_value"], *many)
@@ -90,6 +100,8 @@ def test_a_catalog_export_keeps_its_values_and_a_broken_page_fails(spark, tmp_pa
         (1, 0, 2**53 + 1, money(19.9), "0012", ""),
         (0, 1, None, None, None, None),
     }
+    (tmp_path / "page2.json").write_text(json.dumps({"products": [{"id": 3}]}, indent=2))
+    assert len(bag(hand_offs.read_catalog_export(spark, str(tmp_path), page_per_file=True))) == 3
     (tmp_path / "page2.json").write_text('{"products": [{"id": 3}')
     with pytest.raises(Exception, match="page2.json"):
         hand_offs.read_catalog_export(spark, str(tmp_path)).collect()
