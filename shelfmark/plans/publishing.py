@@ -19,6 +19,9 @@ from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
 from shelfmark.workspace import concurrently
 
+# Starts the note of a failed write. No page is to blame for that, so it never makes a restart give one up.
+WRITE_FAILED = "Write failed: "
+
 
 class Publication:
     """A catalog screened for offers and cut into pages, for the stores in ``profiles``."""
@@ -60,7 +63,7 @@ class Publication:
         try:
             outputs.replace("insert_requests", self.requests(due).join(folders, "store"), folders.columns)
         except Exception as error:
-            append_to_log(due.join(firsts, STORE_PAGE, "left_semi"), f"{type(error).__name__}: {error}")
+            append_to_log(due.join(firsts, STORE_PAGE, "left_semi"), f"{WRITE_FAILED}{error}")
             raise
         append_to_log(due, DONE)
         return _stored_requests(outputs).join(folders, folders.columns, "left_semi")
@@ -137,7 +140,8 @@ def resume_publishing(
 
     def find_restarts() -> DataFrame:
         log = outputs.continue_log("page_log", inputs.table("page_log"))
-        restarts = run_logs.page_restarts(run_logs.latest_runs(log))
+        attempts = log.where(F.isnull("note") | ~F.col("note").startswith(WRITE_FAILED))
+        restarts = run_logs.page_restarts(run_logs.latest_runs(attempts))
         asked_end = "if(end_page < page_count, end_page, NULL) AS asked_end"
         return broadcast_if_small(restarts.selectExpr("store", "run_id", "run_date", "next_page", asked_end))
 

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a single file is there."""
+    system, location = _resolve(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """The ascending numbers of a folder's entries named ``<prefix><number>``; none if it is absent."""
     system, location = _resolve(spark, path)

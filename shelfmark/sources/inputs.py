@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.schemas import TABLES
-from shelfmark.sources.filesystem import glob_literal
+from shelfmark.sources.filesystem import glob_literal, is_file
 
 
 @dataclass
@@ -21,7 +21,7 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         """One whole table."""
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.data_dir}/{name}.parquet")
+        return self.spark.read.schema(TABLES[name]).parquet(self._path(name))
 
     def stream(self, name: str, files_per_step: int | None = None) -> DataFrame:
         """One table as a stream of its files, at most ``files_per_step`` to a micro-batch."""
@@ -29,10 +29,15 @@ class Inputs:
         reader = self.spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
         if files_per_step:
             reader = reader.option("maxFilesPerTrigger", files_per_step)
-        # A plain path must be a folder for the file source; a glob may match a single file too.
-        return reader.parquet(f"{glob_literal(str(self.data_dir))}/{{{name}.parquet}}")
+        if is_file(self.spark, self._path(name)):
+            # The file source wants a folder, unless it is given a glob.
+            return reader.parquet(f"{glob_literal(str(self.data_dir))}/{{{name}.parquet}}")
+        return reader.parquet(self._path(name))
 
     @cached_property
     def profiles(self) -> DataFrame:
         """The store settings, ready to be joined without a shuffle."""
         return broadcast_if_small(self.table("store_profiles"))
+
+    def _path(self, name: str) -> str:
+        return f"{self.data_dir}/{name}.parquet"

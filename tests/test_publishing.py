@@ -142,7 +142,7 @@ def test_a_publication_that_stops_and_fails_stores_each_offer_once(spark, awkwar
     log = spark.read.parquet(f"{out_dir}/page_log")
     all_pages = publishing.catalog_pages(spark, awkward_dir, page_size=10)
     assert bag(log.where("note = 'Done'"), "store", "page") == bag(all_pages, "store", "page")
-    assert set(bag(log.where("note != 'Done'"), "page", "note")) == {(2, "OSError: disk lost")}
+    assert set(bag(log.where("note != 'Done'"), "page", "note")) == {(2, "Write failed: disk lost")}
     assert max(bag(log, "seq").values()) == 1
 
 
@@ -160,3 +160,12 @@ def test_resuming_publishes_the_pages_left_and_then_nothing(spark, tmp_path, out
     assert bag(publishing.resume_publishing(spark, data_dir, out_dir, page_size=2), "page") == {(n,): 2 for n in pages}
     assert publishing.resume_publishing(spark, data_dir, out_dir, page_size=2).isEmpty()
     assert bag(spark.read.parquet(f"{out_dir}/insert_requests"), "page") == {(n,): 1 for n in pages}
+
+
+def test_repeated_write_failures_cost_no_page(spark, tmp_path, out_dir, monkeypatch):
+    data_dir = write_tables(tmp_path / "data", catalog_products=[product(1, variant(1), variant(2))])
+    for _ in range(2):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="disk lost"):
+            patch.setattr(publishing.Publication, "requests", fail)
+            publishing.resume_publishing(spark, data_dir, out_dir)
+    assert bag(publishing.resume_publishing(spark, data_dir, out_dir), "page") == {(1,): 1}

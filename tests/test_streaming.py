@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from shelfmark import plain_sql
+from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
 from shelfmark.streaming import crawl, micro_batches, publishing, retries, sessions
 from tests.awkward_data import awkward_tables
@@ -67,6 +68,13 @@ def test_a_late_row_joins_two_sessions(spark, tmp_path, out_dir):
     assert set(bag(merged, "attempts", "failures", "high_page")) == {(3, 1, 2), (1, 0, 1)}
 
 
+def test_a_table_partitioned_by_store_and_day_can_be_streamed(spark, awkward_dir, tmp_path):
+    lines = Inputs(spark, awkward_dir).table("crawl_quotes")
+    lines.write.partitionBy("store", "run_date").parquet(str(tmp_path / "crawl_quotes.parquet"))
+    expected = run_sql(plain_sql.statement("stream_crawl_health"), awkward_dir)
+    assert_same_rows(crawl.stream_crawl_health(spark, str(tmp_path)), expected)
+
+
 def test_streamed_products_end_in_a_request_or_among_the_rejected(spark, awkward_dir, out_dir):
     outcomes = publishing.publish_arriving_products(spark, awkward_dir, out_dir)
     sent = [
