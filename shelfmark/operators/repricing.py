@@ -24,6 +24,15 @@ CHANGE_SCHEMA = f"""store string, work_no bigint, tier int, product_id bigint, v
     basic_price {MONEY}, outcome string, old_price {MONEY}, old_quantity int, new_price {MONEY},
     new_quantity int, compare_at_price {MONEY}"""
 
+_OUTCOME = """CASE WHEN basic_price IS NULL THEN 'skipped'
+                   WHEN known IS NULL THEN 'unknown'
+                   WHEN basic_price = 0 THEN 'sold_out'
+                   WHEN asked IS NULL THEN 'skipped'
+                   WHEN asked = old_price THEN 'unchanged'
+                   ELSE 'repriced' END"""
+
+# The updates of an ordinary variant are all in one stretch with this number.
+_UNCUT = -1
 _STRETCH = ["variant_id", "product_id", "store", "stretch"]
 
 
@@ -32,43 +41,43 @@ def apply_updates(
     catalog: DataFrame,
     profiles: DataFrame,
     *,
+    restock_unchanged: bool = False,
     keep: Sequence[str] = (),
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """One change per row of ordered work: its ``outcome`` and the variant's state before and after.
 
     The outcome is 'skipped' (no cost), 'unknown' (no such variant or store), 'sold_out', 'unchanged' or
-    'repriced'. A variant with more than ``block_rows`` updates is cut into stretches that are replayed in
-    parallel, each from the state that the earlier ones leave. ``keep`` names further columns to carry along.
+    'repriced'.
+
+    Args:
+        restock_unchanged: put a variant back on sale even if its price stays the same.
+        keep: further columns of ``work`` to carry along.
+        block_rows: a variant with more updates than this is cut into stretches that are replayed in
+            parallel, each from the state that the earlier ones leave.
     """
     crowded = work.groupBy(*VARIANT_KEY).count().where(F.col("count") > block_rows)
     steps = (
         _with_asked_price(work, profiles)
         .join(broadcast_if_small(crowded), VARIANT_KEY, "left")
-        .withColumn("stretch", F.expr(f"if(count IS NULL, -1, work_no div {block_rows})"))
+        .withColumn("stretch", F.expr(f"if(count IS NULL, {_UNCUT}, work_no div {block_rows})"))
     )
     shelf = _shelf(catalog, profiles)
-    openings = shelf.withColumn("stretch", F.lit(-1)).unionByName(_stretch_openings(steps.where("count > 0"), shelf))
+    carried = _stretch_openings(steps.where("count IS NOT NULL"), shelf, restock_unchanged)
+    openings = shelf.withColumn("stretch", F.lit(_UNCUT)).unionByName(carried).withColumn("known", F.lit(True))
 
     before = _earlier(_STRETCH, "work_no")
-    outcome = F.expr(
-        """CASE WHEN basic_price IS NULL THEN 'skipped'
-                WHEN known IS NULL THEN 'unknown'
-                WHEN basic_price = 0 THEN 'sold_out'
-                WHEN asked IS NULL THEN 'skipped'
-                WHEN asked = old_price THEN 'unchanged'
-                ELSE 'repriced' END"""
-    )
+    restocks = F.col("outcome").isin("repriced", *(["unchanged"] if restock_unchanged else []))
     stock = _stock(
         sold_at=F.max(F.expr("if(outcome = 'sold_out', work_no, NULL)")).over(before),
-        repriced_at=F.max(F.expr("if(outcome = 'repriced', work_no, NULL)")).over(before),
+        restocked_at=F.max(F.when(restocks, F.col("work_no"))).over(before),
     )
+    list_price = compare_at_price(F.col("asked"), F.col("variant_id"))
     replayed = (
-        steps.join(openings.withColumn("known", F.lit(True)), _STRETCH, "left")
+        steps.join(openings, _STRETCH, "left")
         .withColumn("old_price", F.coalesce(F.last("asked", ignorenulls=True).over(before), "price"))
-        .withColumn("outcome", outcome)
-        .withColumns({"old_quantity": stock, "applied": _is_applied()})
-        .withColumn("list_price", compare_at_price(F.col("asked"), F.col("variant_id")))
+        .withColumn("outcome", F.expr(_OUTCOME))
+        .withColumns({"old_quantity": stock, "applied": _is_applied(), "restocks": restocks, "list_price": list_price})
     )
     return replayed.selectExpr(
         "store",
@@ -81,10 +90,9 @@ def apply_updates(
         "if(applied, old_price, NULL) AS old_price",
         "if(applied, old_quantity, NULL) AS old_quantity",
         "if(applied, coalesce(asked, old_price), NULL) AS new_price",
-        f"""CASE outcome WHEN 'sold_out' THEN 0
-                         WHEN 'unchanged' THEN old_quantity
-                         WHEN 'repriced' THEN if(old_quantity != 0, old_quantity, {DEFAULT_STOCK})
-            END AS new_quantity""",
+        f"""CASE WHEN outcome = 'sold_out' THEN 0
+                 WHEN restocks AND coalesce(old_quantity, 0) = 0 THEN {DEFAULT_STOCK}
+                 WHEN applied THEN old_quantity END AS new_quantity""",
         "if(outcome = 'repriced', list_price, NULL) AS compare_at_price",
         *keep,
     )
@@ -132,7 +140,7 @@ def apply_costs(costs: DataFrame, catalog: DataFrame, profiles: DataFrame) -> Da
         F.expr("price AS old_price"),
         F.expr("stock AS old_quantity"),
         F.expr("coalesce(asked, price) AS new_price"),
-        _stock(sold_at=F.when(F.col("sold"), 0), repriced_at=F.when(repriced, 1)).alias("new_quantity"),
+        _stock(sold_at=F.when(F.col("sold"), 0), restocked_at=F.when(repriced, 1)).alias("new_quantity"),
         F.when(repriced, compare_at_price(F.col("asked"), F.col("variant_id"))).alias("compare_at_price"),
     )
 
@@ -163,17 +171,17 @@ def _earlier(group: list[str], order: str) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _stock(sold_at: Column, repriced_at: Column) -> Column:
-    """What became of ``stock``, given the positions of the latest sell-out and the latest repricing."""
+def _stock(sold_at: Column, restocked_at: Column) -> Column:
+    """What became of ``stock``, given the positions of the latest updates that sell out and that restock."""
     emptied = sold_at.isNotNull() | F.expr("coalesce(stock, 0) = 0")
     return (
-        F.when(sold_at > F.coalesce(repriced_at, F.lit(-1)), 0)
-        .when(repriced_at.isNotNull() & emptied, DEFAULT_STOCK)
+        F.when(sold_at > F.coalesce(restocked_at, F.lit(-1)), 0)
+        .when(restocked_at.isNotNull() & emptied, DEFAULT_STOCK)
         .otherwise(F.col("stock"))
     )
 
 
-def _stretch_openings(steps: DataFrame, shelf: DataFrame) -> DataFrame:
+def _stretch_openings(steps: DataFrame, shelf: DataFrame, restock_unchanged: bool) -> DataFrame:
     """The ``price`` and ``stock`` in which each stretch of updates finds its variant.
 
     Within a stretch, only the outcome of the first asked price depends on what came before. So each
@@ -185,7 +193,7 @@ def _stretch_openings(steps: DataFrame, shelf: DataFrame) -> DataFrame:
         "min(asked_at) AS first_at",
         "min_by(asked, asked_at) AS first_asked",
         "max_by(asked, asked_at) AS last_asked",
-        "max(if(asked != previous, work_no, NULL)) AS repriced_at",
+        f"max(if({restock_unchanged} OR asked != previous, asked_at, NULL)) AS restocked_at",
         "max(if(basic_price = 0, work_no, NULL)) AS sold_at",
     ]
     before = _earlier(VARIANT_KEY, "stretch")
@@ -194,7 +202,7 @@ def _stretch_openings(steps: DataFrame, shelf: DataFrame) -> DataFrame:
         .agg(*map(F.expr, figures))
         .join(shelf, VARIANT_KEY)
         .withColumn("price", F.coalesce(F.last("last_asked", ignorenulls=True).over(before), "price"))
-        .withColumn("repriced_at", F.expr("greatest(repriced_at, if(first_asked <=> price, NULL, first_at))"))
+        .withColumn("restocked_at", F.expr("greatest(restocked_at, if(first_asked <=> price, NULL, first_at))"))
     )
-    stock = _stock(F.max("sold_at").over(before), F.max("repriced_at").over(before))
+    stock = _stock(F.max("sold_at").over(before), F.max("restocked_at").over(before))
     return stretches.select(*_STRETCH, "price", stock.alias("stock"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,11 @@ from shelfmark.operators.feed_actions import DELETE_TIERS, derive_actions
 from shelfmark.operators.joins import broadcast_if_small, unmatched
 from shelfmark.operators.planning import PlanRules
 from shelfmark.operators.requests import pack_actions
-from shelfmark.operators.stores import latest_days, on_days, only
+from shelfmark.operators.stores import latest_days, on_days, only, spanning
 from shelfmark.plans.intake import Intake
 from shelfmark.plans.planning import DEFAULT_RULES, planned_days, store_plans, stored_plans
 from shelfmark.plans.reinsertion import rebuild_offers
-from shelfmark.schemas import OFFER_KEY, STORE_DAY, TABLES
+from shelfmark.schemas import OFFER_KEY, STORE_DAY, STORE_TIER, TABLES
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
 from shelfmark.workspace import concurrently, materialize, scratch_scope
@@ -40,6 +41,7 @@ def daily_repricing_run(
     rules: PlanRules = DEFAULT_RULES,
     landing_dir: str | None = None,
     delete_tiers: Sequence[int] = DELETE_TIERS,
+    restock_unchanged: bool = False,
     last_tier: int = TIERS[-1],
 ) -> DataFrame:
     """Plan and apply each store's price changes for ``day``, or for its latest day with inventory.
@@ -55,82 +57,83 @@ def daily_repricing_run(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     intake = Intake.of(inputs, stores, day, landing_dir)
     days = latest_days(intake.inventory)
-    plan = _plan(intake, days, rules, outputs, only(inputs.profiles, stores))
+    summaries = _plan_missing_days(intake, days, rules, outputs)
+    work, _ = concurrently(
+        spark,
+        lambda: work_order.order_work(stored_plans(outputs, summaries)),
+        lambda: _report_empty_plans(only(inputs.profiles, stores), summaries, outputs),
+    )
 
     log = outputs.history("price_log", TABLES["price_log"])
-    work = work_order.order_work(plan).join(days, "store")
-    tiers = run_logs.finished_tiers(work, ["run_date"], tier_size=F.count_distinct("product_id"))
+    tiers = run_logs.finished_tiers(work.join(days, "store"), ["run_date"], F.count_distinct("product_id"))
     open_tiers = broadcast_if_small(tiers.join(log.where(is_done(F.col("note"))), DAY_TIER, "left_anti"))
-    due = open_tiers.where(F.col("tier") <= last_tier)
+    due, held_back = open_tiers.where(F.col("tier") <= last_tier), open_tiers.where(F.col("tier") > last_tier)
     if not due.isEmpty():
-        finishing = open_tiers.where(F.col("tier") > last_tier).isEmpty()
         with scratch_scope():
-            _work_off(inputs, outputs, work, days, due, delete_tiers, finishing)
+            # All tiers are replayed, since later ones build on earlier ones, but only the due ones are stored.
+            catalog = inputs.table("catalog_products")
+            replayed = repricing.apply_updates(work, catalog, inputs.profiles, restock_unchanged=restock_unchanged)
+            _Effects(inputs, outputs, days, materialize(replayed)).store(due, delete_tiers, held_back.isEmpty())
         checkpoints = due.withColumn("run_id", F.date_format("run_date", "yyyyMMdd").cast("bigint"))
         outputs.write("price_log", run_logs.as_log_rows(checkpoints, log, DAY_TIER))
 
-    changes = on_days(outputs.read("changes", f"{repricing.CHANGE_SCHEMA}, run_date date"), days)
-    net = repricing.net_changes(changes).drop("compare_at_price")
-    return days.join(net, "store")
+    changes = on_days(outputs.read("changes", f"{repricing.CHANGE_SCHEMA}, run_date date").where(spanning(days)), days)
+    return days.join(repricing.net_changes(changes).drop("compare_at_price"), "store")
 
 
-def _plan(intake: Intake, days: DataFrame, rules: PlanRules, outputs: Outputs, stores: DataFrame) -> DataFrame:
-    """The plans of ``days``, made only where none is stored yet. Stores without any update are reported."""
+def _plan_missing_days(intake: Intake, days: DataFrame, rules: PlanRules, outputs: Outputs) -> DataFrame:
+    """Set the bad lines aside, plan the ``days`` that have no stored plan, and return all their summaries."""
 
-    def plan_missing_days() -> None:
+    def plan() -> None:
         unplanned = broadcast_if_small(days.join(planned_days(outputs), STORE_DAY, "left_anti"))
         if not unplanned.isEmpty():
             store_plans(intake.on_days(unplanned).prices(), rules, outputs)
 
-    def quarantine() -> None:
-        intake.quarantine(outputs, since=days.agg(F.min("run_date")).first()[0])
+    with scratch_scope():
+        concurrently(outputs.spark, plan, lambda: intake.quarantine(outputs, days.agg(F.min("run_date")).first()[0]))
+    return broadcast_if_small(on_days(planned_days(outputs), days))
 
-    concurrently(outputs.spark, plan_missing_days, quarantine)
-    summaries = broadcast_if_small(on_days(planned_days(outputs), days))
 
+def _report_empty_plans(stores: DataFrame, summaries: DataFrame, outputs: Outputs) -> None:
+    """An empty plan usually means that a store's files are missing or carry a wrong site code."""
     idle = stores.select("store").join(summaries, "store", "left").where("coalesce(plan_rows, 0) = 0")
-    idle = outputs.write("empty_plans", idle.select(*STORE_DAY).coalesce(1))
-    if count := idle.count():
+    if count := outputs.write("empty_plans", idle.select(*STORE_DAY).coalesce(1)).count():
         logger.warning("%d store(s) have nothing to update; see %s", count, outputs.path("empty_plans"))
-    return stored_plans(outputs, summaries)
-
-
-def _work_off(
-    inputs: Inputs,
-    outputs: Outputs,
-    work: DataFrame,
-    days: DataFrame,
-    due: DataFrame,
-    delete_tiers: Sequence[int],
-    finishing: bool,
-) -> None:
-    """Store what the ``due`` tiers cause.
-
-    All tiers are replayed, since later ones build on earlier ones, but only the due ones are written.
-    """
-    catalog, profiles = inputs.table("catalog_products"), inputs.profiles
-    changes = materialize(repricing.apply_updates(work, catalog, profiles))
-
-    def store_due(name: str, rows: DataFrame) -> None:
-        outputs.replace(name, rows.join(due.select(*DAY_TIER), ["store", "tier"]), DAY_TIER)
-
-    def store_catalog() -> DataFrame | None:
-        if finishing:
-            return outputs.write("catalog", repricing.next_catalog(catalog, repricing.net_changes(changes)))
-        return None
-
-    repriced_catalog, actions, _ = concurrently(
-        outputs.spark,
-        store_catalog,
-        lambda: materialize(derive_actions(changes, catalog, profiles, delete_tiers)),
-        lambda: store_due("changes", changes),
-    )
 
-    def store_inserts() -> None:
-        if finishing:
-            updated = actions.where("action = 'update'").select(*OFFER_KEY)
-            missing = materialize(unmatched(updated, inputs.table("feed_offers"), OFFER_KEY).distinct())
-            requests = rebuild_offers(missing, repriced_catalog, inputs, outputs)
-            outputs.replace("insert_requests", requests.join(days, "store"), STORE_DAY)
 
-    concurrently(outputs.spark, store_inserts, lambda: store_due("feed_requests", pack_actions(actions, profiles)))
+@dataclass(frozen=True)
+class _Effects:
+    """Everything that follows from the ``changes`` of the stores' ``days``."""
+
+    inputs: Inputs
+    outputs: Outputs
+    days: DataFrame
+    changes: DataFrame
+
+    def store(self, due: DataFrame, delete_tiers: Sequence[int], finishing: bool) -> None:
+        """Store the changes and requests of the ``due`` tiers and, if ``finishing``, the day's end state."""
+        spark, profiles = self.inputs.spark, self.inputs.profiles
+        catalog = self.inputs.table("catalog_products")
+        actions, repriced, _ = concurrently(
+            spark,
+            lambda: materialize(derive_actions(self.changes, catalog, profiles, delete_tiers)),
+            lambda: self._store_catalog(catalog) if finishing else None,
+            lambda: self._store_tiers("changes", self.changes, due),
+        )
+        concurrently(
+            spark,
+            lambda: self._store_tiers("feed_requests", pack_actions(actions, profiles), due),
+            lambda: self._store_inserts(actions, repriced) if finishing else None,
+        )
+
+    def _store_tiers(self, name: str, rows: DataFrame, due: DataFrame) -> None:
+        self.outputs.replace(name, rows.join(due.select(*DAY_TIER), STORE_TIER), DAY_TIER)
+
+    def _store_catalog(self, catalog: DataFrame) -> DataFrame:
+        return self.outputs.write("catalog", repricing.next_catalog(catalog, repricing.net_changes(self.changes)))
+
+    def _store_inserts(self, actions: DataFrame, catalog: DataFrame) -> None:
+        updated = actions.where("action = 'update'").select(*OFFER_KEY).distinct()
+        missing = materialize(unmatched(updated, self.inputs.table("feed_offers"), OFFER_KEY))
+        requests = rebuild_offers(missing, catalog, self.inputs, self.outputs)
+        self.outputs.replace("insert_requests", requests.join(self.days, "store"), STORE_DAY)

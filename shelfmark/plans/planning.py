@@ -14,7 +14,7 @@ from shelfmark.operators import planning
 from shelfmark.operators.budget import Budget
 from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.operators.planning import PlanRules
-from shelfmark.operators.stores import on_days, only
+from shelfmark.operators.stores import on_days, only, spanning
 from shelfmark.plans.intake import Intake
 from shelfmark.plans.pricing import stored_prices
 from shelfmark.schemas import MONEY, STORE_DAY
@@ -54,7 +54,8 @@ def planned_days(outputs: Outputs) -> DataFrame:
 
 def stored_plans(outputs: Outputs, summaries: DataFrame) -> DataFrame:
     """The stored plan rows of the summarized stores and days."""
-    return on_days(outputs.read("plan", PLAN_SCHEMA, as_tsv=True), summaries.where("plan_rows > 0"))
+    plans = outputs.read("plan", PLAN_SCHEMA, as_tsv=True).where(spanning(summaries))
+    return on_days(plans, summaries.where("plan_rows > 0"))
 
 
 def plan_repricing(

@@ -43,7 +43,12 @@ def tier_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_repricing(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, fallback_store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    fallback_store: str | None = None,
+    restock_unchanged: bool = False,
 ) -> DataFrame:
     """Apply the pending updates to the catalog in work order and return what each one did.
 
@@ -53,7 +58,9 @@ def apply_repricing(
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     updates, catalog = inputs.table("pending_updates"), inputs.table("catalog_products")
     profiles = with_fallback(inputs.profiles, updates, fallback_store)
-    changes = outputs.write("changes", repricing.apply_updates(work_order.order_work(updates), catalog, profiles))
+    work = work_order.order_work(updates)
+    changes = repricing.apply_updates(work, catalog, profiles, restock_unchanged=restock_unchanged)
+    changes = outputs.write("changes", changes)
     unknown = changes.where("outcome = 'unknown'").selectExpr(
         "store", "product_id", "variant_id", "basic_price", "tier", "'variant' AS reject_reason"
     )

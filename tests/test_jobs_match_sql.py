@@ -4,7 +4,7 @@ import pytest
 
 from shelfmark import plain_sql
 from shelfmark.jobs import all_jobs
-from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, settings, write_tables
 
 JOBS = all_jobs()
 STATED = sorted(JOBS.keys() & plain_sql.names())
@@ -23,6 +23,23 @@ def test_on_awkward_rows_spread_over_partitions_in_another_time_zone(spark, awkw
         assert_same_rows(JOBS[name](spark, awkward_dir), expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_repricing_run",
+        "publish_catalog",
+        "flush_checkpoints",
+        "edition_groups",
+        "upsert_latest_quotes",
+        "predict_missing_costs",
+        "predict_disapproval",
+        "suggest_product_types",
+    ],
+)
+def test_a_job_that_looks_at_its_data_first_copes_with_none(spark, tmp_path, name):
+    assert JOBS[name](spark, write_tables(tmp_path)).collect() == []
+
+
 def test_only_estimates_lack_a_statement():
     unstated = JOBS.keys() - set(STATED)
     assert all(name.startswith(("approx_", "predict_", "suggest_")) for name in unstated), unstated

@@ -82,6 +82,17 @@ def test_a_crowded_variant_replayed_in_stretches_ends_the_same(spark, awkward_di
     assert_same_rows(changes.drop("old_quantity"), run_sql(plain_sql.statement("apply_repricing"), awkward_dir))
 
 
+def test_an_unchanged_price_can_restock_too(spark, shop_dir, awkward_dir):
+    changes = repricing.apply_repricing(spark, shop_dir, restock_unchanged=True)
+    assert list(bag(changes.where("variant_id = 21"), "outcome", "new_quantity")) == [("unchanged", 3)]
+
+    inputs = Inputs(spark, awkward_dir)
+    tables = order_work(inputs.table("pending_updates")), inputs.table("catalog_products"), inputs.profiles
+    whole = apply_updates(*tables, restock_unchanged=True)
+    assert whole.where("outcome = 'unchanged' AND coalesce(new_quantity, 0) = 0").isEmpty()
+    assert_same_rows(apply_updates(*tables, restock_unchanged=True, block_rows=2), whole)
+
+
 def test_long_stretches_of_one_variant_end_the_same(spark, tmp_path):
     random = Random(3)
     costs = random.choices([None, 0, 10, 11], weights=[2, 1, 8, 1], k=600)
