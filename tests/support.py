@@ -143,15 +143,17 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def bag(result: DataFrame | pa.Table, *columns: str) -> Counter:
     """A result's rows as a multiset of tuples."""
     result = result.select(list(columns)) if columns else result
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _arrow(result)
     values = [[_frozen(value, name) for value in table[name].to_pylist()] for name in table.column_names]
     return Counter(zip(*values, strict=True))
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
-    assert actual.columns == (expected.columns if isinstance(expected, DataFrame) else expected.column_names)
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """Assert equal columns and equal rows in any order. A failure shows a few extra and missing rows."""
+    actual, expected = _arrow(actual), _arrow(expected)
+    assert actual.column_names == expected.column_names
     got, wanted = bag(actual), bag(expected)
-    assert (list(got - wanted)[:3], list(wanted - got)[:3]) == ([], [])
+    assert got == wanted, f"extra: {list(got - wanted)[:3]}, missing: {list(wanted - got)[:3]}"
 
 
 def executed_plan(result: DataFrame) -> str:
@@ -176,6 +178,10 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def _arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _frozen(value, column: str):
     if column == "status_json":
         return json.dumps(json.loads(value), sort_keys=True)

@@ -1,5 +1,7 @@
 """Every job that has a plain SQL statement returns exactly what that statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfmark import plain_sql
@@ -10,17 +12,40 @@ JOBS = all_jobs()
 STATED = sorted(JOBS.keys() & plain_sql.names())
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_same_rows(JOBS[name](spark, sample_dir), run_sql(plain_sql.statement(name), sample_dir))
+class ComparedWithSql:
+    """On small tables a job mostly waits, so the selected jobs of a class run side by side."""
+
+    spark_settings: dict[str, str] = {}
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, data_dir):
+        selected = [item.callspec.params["name"] for item in request.session.items if item.cls is cls]
+        with settings(spark, cls.spark_settings), ThreadPoolExecutor(4) as pool:
+            yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in selected}
+            pool.shutdown(cancel_futures=True)
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_job(self, results, data_dir, name):
+        expected = run_sql(plain_sql.statement(name), data_dir)
+        assert expected.num_rows > 0
+        assert_same_rows(results[name].result(), expected)
+
+
+class TestOnTheSampleTables(ComparedWithSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, sample_dir):
+        return sample_dir
+
 
+class TestOnAwkwardRowsSpreadOutInAnotherTimeZone(ComparedWithSql):
+    spark_settings = AS_IF_LARGE | {"spark.sql.session.timeZone": "Asia/Kathmandu"}
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_spread_over_partitions_in_another_time_zone(spark, awkward_dir, name):
-    expected = run_sql(plain_sql.statement(name), awkward_dir)
-    assert expected.num_rows > 0
-    with settings(spark, AS_IF_LARGE | {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert_same_rows(JOBS[name](spark, awkward_dir), expected)
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, awkward_dir):
+        return awkward_dir
 
 
 @pytest.mark.parametrize(
