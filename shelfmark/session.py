@@ -13,8 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when that costs one more shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Join by hashing instead of sorting wherever every partition of one side turns out to be small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One job runs hundreds of stages, many of them with the same generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation makes large plans slow to build.

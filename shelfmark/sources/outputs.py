@@ -19,9 +19,6 @@ from shelfmark.workspace import scratch_folder
 
 _VERSION = "version="
 
-# A request body can run to megabytes. Small row groups keep writers and batch readers within memory.
-_WIDE_ROW_OPTIONS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
-
 
 class Outputs:
     """The tables under one folder; under scratch space if ``out_dir`` is None."""
@@ -97,5 +94,20 @@ class Outputs:
 
 
 def _parquet_writer(frame: DataFrame) -> DataFrameWriter:
-    wide = any(column.endswith("body") for column in frame.columns)
-    return frame.write.format("parquet").options(**(_WIDE_ROW_OPTIONS if wide else {}))
+    """A writer that copes with request bodies, which can run to megabytes of mostly repeated text.
+
+    Small row groups keep batch readers within memory. Statistics would make the writer hold two whole
+    bodies per row group until it closes the file.
+    """
+    writer = frame.write.format("parquet")
+    for column in frame.columns:
+        if column.endswith("body"):
+            options = {
+                "compression": "zstd",
+                "parquet.block.size": 1 << 20,
+                "parquet.page.size.row.check.min": 1,
+                f"parquet.enable.dictionary#{column}": False,
+                f"parquet.column.statistics.enabled#{column}": False,
+            }
+            writer = writer.options(**options)
+    return writer

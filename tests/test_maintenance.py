@@ -42,6 +42,16 @@ def test_edited_variants_keep_their_order_and_other_fields(spark, awkward_dir, o
     assert_same_rows(after.select(*kept), Inputs(spark, awkward_dir).table("catalog_products").select(*kept))
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_of_simultaneous_requests_the_last_id_wins_column_by_column(spark, tmp_path, step):
+    target = {"store": "AA", "edit_kind": "set_variant", "requested_at": NOON, "product_id": 1, "variant_id": 1}
+    values = [{"price": 5, "quantity": 5}, {"price": 6, "quantity": 6}, {"price": 7}]
+    requests = [target | {"edit_id": number} | value for number, value in enumerate(values)]
+    requests.append(target | {"edit_id": 9, "requested_at": NOON + timedelta(days=1)})
+    data_dir = write_tables(tmp_path, catalog_products=[product(1, variant(1))], edit_requests=requests[::step])
+    assert list(bag(maintenance.update_variants(spark, data_dir), "price", "quantity", "updated_at")) == [(7, 6, NOON)]
+
+
 def test_every_listed_product_is_deleted_and_misses_are_reported(spark, tmp_path, out_dir):
     targets = [("AA", 1), ("AA", 2), ("BB", 3), ("AA", None)]
     requests = [

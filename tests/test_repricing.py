@@ -114,6 +114,17 @@ def test_a_bare_cost_list_reaches_the_snapshot(spark, shop_dir, out_dir):
     assert states == {(11, 34, 3), (12, 33, 3), (21, 24, 0), (22, 40, 1), (31, 24, 1), (32, 50, 1), (41, 10, 1)}
 
 
+def test_costs_that_end_at_the_current_price_restock_only_if_they_moved_it(spark, tmp_path):
+    costs = {1: [10], 2: [5, 10], 3: [0, 10], 4: [0, 5, 10], 5: [-1, None]}
+    data_dir = write_tables(
+        tmp_path,
+        catalog_products=[product(1, *(variant(key, 24, 0 if key < 3 else 7) for key in costs))],
+        pending_updates=[update(1, key, cost) for key, amounts in costs.items() for cost in amounts],
+    )
+    final = bag(repricing.apply_cost_list(spark, data_dir), "variant_id", "new_price", "new_quantity")
+    assert sorted(final) == [(1, 24, 0), (2, 24, 3), (3, 24, 0), (4, 24, 3)]
+
+
 @pytest.mark.parametrize(("delete_tiers", "sell_out"), [((0, 1), "delete"), ((), "update")])
 def test_each_product_gives_one_feed_action_per_tier(spark, shop_dir, out_dir, delete_tiers, sell_out):
     actions = repricing.repricing_feed_actions(spark, shop_dir, out_dir, delete_tiers=delete_tiers)
