@@ -52,7 +52,8 @@ def daily_repricing_run(
 
     Stores the rejected lines, the ``plan``, the stores with ``empty_plans``, and ``changes`` and
     ``feed_requests`` per store, day and tier. Once no tier is left, it stores the next ``catalog``, and
-    ``insert_requests`` for updated offers that the feed lacks.
+    ``insert_requests`` for updated offers that the feed lacks. That catalog holds the changes of this call's
+    ``stores`` only, so runs over different stores should not share an ``out_dir``.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     intake = Intake.of(inputs, stores, day, landing_dir)

@@ -44,15 +44,14 @@ class Publication:
         pages = self.pages if chosen is None else self.pages.join(chosen, STORE_PAGE, "left_semi")
         return pack_pages(offers.build_offers(self.screened.join(pages.drop("store"), "id")), self.taxes)
 
-    def publish(self, due: DataFrame, outputs: Outputs) -> DataFrame:
+    def publish(self, due: DataFrame, progress: DataFrame, outputs: Outputs) -> DataFrame:
         """Store the requests of the ``due`` pages, log the pages as done, and return the stored requests.
 
-        A store's requests go to a folder named after the number of pages that it has done so far. If a run
-        dies before logging, the next one writes to that same folder, so no offer is ever stored twice.
-        A failure is logged against each store's first due page.
+        A store's requests go to a folder named after its ``pages_before`` in ``progress``, which must move
+        on only when stored pages are logged. If a run dies before logging, the next one then writes to that
+        same folder, so no offer is stored twice. A failure is logged against each store's first due page.
         """
-        log = outputs.history("page_log", TABLES["page_log"])
-        progress = log.groupBy("store").agg(F.count_if(is_done(F.col("note"))).alias("pages_before"))
+        log = _page_log(outputs)
         firsts = due.groupBy("store").agg(F.min("page").alias("page"))
         firsts = broadcast_if_small(firsts.join(progress, "store", "left").fillna(0, ["pages_before"]))
         folders = firsts.drop("page")
@@ -110,8 +109,7 @@ def publish_catalog(
     longest = publication.sizes.agg(F.max("page_count")).first()[0] or 0
     last_page = min(end_page or longest, longest)
     in_range = F.col("page").between(start_page, last_page)
-    done = outputs.history("page_log", TABLES["page_log"]).where(is_done(F.col("note")))
-    due = publication.all_pages().where(in_range).join(done, STORE_PAGE, "left_anti")
+    due = publication.all_pages().where(in_range).join(_done_pages(outputs), STORE_PAGE, "left_anti")
     due = broadcast_if_small(due.selectExpr("*", f"least(page_count, {last_page}) AS end_page", "1 AS run_id"))
 
     if not due.isEmpty():
@@ -124,7 +122,8 @@ def publish_catalog(
         for first in range(start_page, last_page + 1, step):
             pages = due.where(F.col("page").between(first, first + step - 1))
             if not pages.isEmpty():
-                publication.publish(pages, outputs)
+                settled = _done_pages(outputs).join(_stored_requests(outputs), STORE_PAGE, "left_semi")
+                publication.publish(pages, settled.groupBy("store").agg(F.count("*").alias("pages_before")), outputs)
     return packed_offers(only(_stored_requests(outputs), stores).where(in_range)).drop("product_id")
 
 
@@ -154,9 +153,18 @@ def resume_publishing(
         .withColumn("end_page", F.least("page_count", "asked_end"))
         .where("page BETWEEN coalesce(next_page, 1) AND end_page")
     )
-    published = packed_offers(publication.publish(broadcast_if_small(due), outputs))
+    progress = restarts.selectExpr("store", "next_page - 1 AS pages_before")
+    published = packed_offers(publication.publish(broadcast_if_small(due), progress, outputs))
     return published.selectExpr("store", "feed_id", "page", "request_no", "batch_id", "price", "availability", "link")
 
 
+def _page_log(outputs: Outputs) -> DataFrame:
+    return outputs.history("page_log", TABLES["page_log"])
+
+
+def _done_pages(outputs: Outputs) -> DataFrame:
+    return _page_log(outputs).where(is_done(F.col("note")))
+
+
 def _stored_requests(outputs: Outputs) -> DataFrame:
     return outputs.read("insert_requests", f"{INSERT_REQUEST_SCHEMA}, pages_before bigint")

@@ -118,8 +118,8 @@ def flush_checkpoints(
 def resume_repricing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Finish each store's stopped run over the pending list from where its log says it stopped.
 
-    The input log is copied to ``price_log`` on the first call. Stores the remaining ``changes`` and then
-    appends a 'Done' checkpoint per tier to that copy, so another call finds nothing left.
+    The input log is copied to ``price_log`` on the first call. Stores the remaining ``changes`` per store
+    and then appends a 'Done' checkpoint per tier to that copy, so another call finds nothing left.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
 
@@ -136,10 +136,13 @@ def resume_repricing(spark: SparkSession, data_dir: str, out_dir: str | None = N
         .where("tier > next_tier OR (tier = next_tier AND product_rank >= next_index)")
     )
     changes = repricing.apply_updates(left, inputs.table("catalog_products"), inputs.profiles, keep=["product_rank"])
-    changes = outputs.write("changes", changes)
-    finished = run_logs.finished_tiers(left, ["run_id", "run_date"], tier_size=F.max("product_rank") + 1)
+    tiers = run_logs.finished_tiers(left, ["run_id", "run_date"], tier_size=F.max("product_rank") + 1)
+    finished, _ = concurrently(
+        spark, lambda: broadcast_if_small(tiers), lambda: outputs.replace("changes", changes, ["store"])
+    )
     outputs.write("price_log", run_logs.as_log_rows(finished, log, STORE_TIER))
-    return changes.selectExpr(
+    stored = outputs.read("changes", changes.schema).join(finished, "store", "left_semi")
+    return stored.selectExpr(
         "store", "work_no", "tier", "product_rank", "product_id", "variant_id", "outcome", "new_price", "new_quantity"
     )
 

@@ -36,6 +36,11 @@ AS_IF_LARGE = {
 }
 
 
+def fail(*_):
+    """Stands in for a step at which a job dies."""
+    raise OSError("disk lost")
+
+
 def money(amount) -> Decimal | None:
     return None if amount is None else Decimal(str(amount)).quantize(Decimal("0.01"))
 

@@ -10,13 +10,10 @@ from shelfmark.plans import daily_run
 from shelfmark.plans.daily_run import daily_repricing_run
 from shelfmark.schemas import TABLES
 from shelfmark.sources.outputs import Outputs
-from tests.support import DAY, assert_same_rows, bag, product, profile, quote, stock, variant, write_tables
+from tests.support import DAY, assert_same_rows, bag, fail, product, profile, quote, stock, variant, write_tables
 
 
 def test_a_run_that_stops_and_fails_ends_like_an_unbroken_one(spark, awkward_dir, tmp_path, monkeypatch):
-    def fail(*_):
-        raise OSError("disk lost")
-
     unbroken, broken = str(tmp_path / "unbroken"), str(tmp_path / "broken")
     expected = daily_repricing_run(spark, awkward_dir, unbroken)
 

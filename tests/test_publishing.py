@@ -10,11 +10,7 @@ from shelfmark.operators.migration import OUTCOME_COLUMNS, migrate
 from shelfmark.plans import cleanup, offers, publishing
 from shelfmark.plans.reinsertion import reinsert_missing_offers
 from shelfmark.sources.inputs import Inputs
-from tests.support import ISBN13, assert_same_rows, bag, page_row, product, profile, variant, write_tables
-
-
-def fail(*_):
-    raise OSError("disk lost")
+from tests.support import ISBN13, assert_same_rows, bag, fail, page_row, product, profile, variant, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -169,3 +165,23 @@ def test_repeated_write_failures_cost_no_page(spark, tmp_path, out_dir, monkeypa
             patch.setattr(publishing.Publication, "requests", fail)
             publishing.resume_publishing(spark, data_dir, out_dir)
     assert bag(publishing.resume_publishing(spark, data_dir, out_dir), "page") == {(1,): 1}
+
+
+def test_unlogged_requests_are_replaced_even_after_a_step_without_offers(spark, tmp_path, out_dir, monkeypatch):
+    data_dir = write_tables(tmp_path / "data", catalog_products=[product(1, variant(1), variant(2)), product(2)])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk lost"):
+        patch.setattr(run_logs, "as_log_rows", fail)
+        publishing.publish_catalog(spark, data_dir, out_dir, page_size=1)
+    publishing.publish_catalog(spark, data_dir, out_dir, page_size=1, start_page=2)
+    assert bag(publishing.publish_catalog(spark, data_dir, out_dir, page_size=1), "page") == {(1,): 1}
+
+
+def test_a_resumed_run_that_dies_before_logging_stores_each_page_once(spark, tmp_path, out_dir, monkeypatch):
+    log = [page_row(1, 1, "Done"), page_row(2, 2, "Done"), page_row(3, 1, "Done", run_id=2)]
+    catalog = [product(n, variant(n), variant(100 + n)) for n in range(3)]
+    data_dir = write_tables(tmp_path / "data", catalog_products=catalog, page_log=log)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk lost"):
+        patch.setattr(run_logs, "as_log_rows", fail)
+        publishing.resume_publishing(spark, data_dir, out_dir, page_size=1)
+    publishing.resume_publishing(spark, data_dir, out_dir, page_size=1)
+    assert bag(spark.read.parquet(f"{out_dir}/insert_requests"), "page") == {(2,): 1, (3,): 1}

@@ -7,13 +7,14 @@ from random import Random
 import pytest
 
 from shelfmark import plain_sql
+from shelfmark.operators import run_logs
 from shelfmark.operators.catalog import flat_variants
 from shelfmark.operators.flushes import plan_flushes
 from shelfmark.operators.repricing import apply_updates
 from shelfmark.operators.work_order import order_work
 from shelfmark.plans import repricing
 from shelfmark.sources.inputs import Inputs
-from tests.support import assert_same_rows, bag, money, product, run_sql, update, variant, write_tables
+from tests.support import assert_same_rows, bag, fail, money, product, run_sql, update, variant, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -178,8 +179,12 @@ def test_checkpoints_are_appended_as_a_new_run(spark, shop_dir, out_dir):
     assert [tuple(row) for row in log.collect()] == [(run_id, *row) for run_id in (1, 2) for row in run]
 
 
-def test_a_second_restart_finds_nothing_left(spark, awkward_dir, out_dir):
+def test_a_restart_stores_its_changes_once_and_the_next_finds_nothing_left(spark, awkward_dir, out_dir, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk lost"):
+        patch.setattr(run_logs, "as_log_rows", fail)
+        repricing.resume_repricing(spark, awkward_dir, out_dir)
     left = repricing.resume_repricing(spark, awkward_dir, out_dir)
+    assert_same_rows(spark.read.parquet(f"{out_dir}/changes").select(*left.columns), left)
     original = Inputs(spark, awkward_dir).table("price_log")
     appended = spark.read.parquet(f"{out_dir}/price_log").join(original, "seq", "left_anti")
     assert bag(appended, "store", "tier", "note") == {(*tier, "Done"): 1 for tier in bag(left, "store", "tier")}
