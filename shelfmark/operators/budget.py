@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.joins import broadcast_if_small
+from shelfmark.operators.joins import broadcast_summary
 from shelfmark.operators.numbering import number_rows
 from shelfmark.schemas import STORE_DAY
 
@@ -39,7 +39,7 @@ def fill_budget(rows: DataFrame, optional: Column, order: Sequence[Column], budg
     Only days on which the budget cuts through the optional rows need a ranking. On the others all of
     them fit, or none.
     """
-    rooms = broadcast_if_small(
+    rooms = broadcast_summary(
         rows.groupBy(*STORE_DAY).agg(
             room_left(budget, F.count_if(~optional)).alias("room"), F.count_if(optional).alias("wanted")
         )

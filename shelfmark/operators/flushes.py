@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.errors import DONE, PROCESSING
-from shelfmark.operators.joins import broadcast_if_small
+from shelfmark.operators.joins import broadcast_summary
 from shelfmark.operators.work_order import TIER_PRODUCT
 from shelfmark.schemas import STORE_TIER
 from shelfmark.workspace import materialize
@@ -34,7 +34,7 @@ def plan_flushes(actions: DataFrame, ranks: DataFrame, size: int = FLUSH_SIZE, f
     """
     counts = actions.groupBy(*TIER_PRODUCT).agg(F.count("*").alias("actions"))
     products = materialize(ranks.join(counts, TIER_PRODUCT, "left"))
-    tiers = broadcast_if_small(
+    tiers = broadcast_summary(
         products.groupBy(*STORE_TIER).agg(
             F.expr("count(*) AS tier_size"), F.expr("max(if(actions > 0, product_rank, NULL)) AS last_rank")
         )

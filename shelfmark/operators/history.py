@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.ordering import nulls_last
-from shelfmark.operators.joins import broadcast_if_small, skew_join
+from shelfmark.operators.joins import broadcast_summary, skew_join
 from shelfmark.schemas import BOOK, STORE_DAY
 
 STORE_BOOK = [*BOOK, "store"]
@@ -64,7 +64,7 @@ def snapshot_differences(inventory: DataFrame) -> DataFrame:
 
     # Each row is the 'after' of one comparison and the 'before' of the next, which saves a self-join.
     states = inventory.withColumn("state", nulls_last(["old_price", "quantity"]))
-    roles = states.join(broadcast_if_small(days), STORE_DAY).selectExpr(
+    roles = states.join(broadcast_summary(days), STORE_DAY).selectExpr(
         "store",
         "variant_id",
         "stack(2, prev, run_date, NULL, state, run_date, next, state, NULL) AS (prev_date, run_date, was, now)",

@@ -4,32 +4,50 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfmark.workspace import materialize
 
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 << 20
+SUMMARY_ROWS = 16_000
 ROWS_PER_SALT = 50_000
 
 _PROBES_PER_SALT = 50
 
 
-def broadcast_if_small(summary: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow table now and mark it for broadcast if it has at most ``max_rows`` rows.
+def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Store a table and mark it for broadcast if it has at most ``max_rows`` rows and ``BROADCAST_BYTES``.
 
-    A larger one is stored, whole, and gets a shuffle join. Deciding beforehand matters: left to itself,
-    adaptive execution has shuffled the large side by the time it sees the small one.
+    It is computed once and measured while it is written; a larger one gets a shuffle join. Deciding
+    beforehand matters: left to itself, adaptive execution has shuffled the large side by the time it sees
+    the small one.
     """
-    small = _as_broadcast(summary, max_rows)
-    return materialize(summary) if small is None else small
+    stored, is_small = _store_and_weigh(table, max_rows)
+    return F.broadcast(stored) if is_small else stored
+
+
+def broadcast_summary(summary: DataFrame, max_rows: int = SUMMARY_ROWS) -> DataFrame:
+    """``broadcast_if_small`` without the write, for a table of a few short rows per store, day or task.
+
+    At most ``BROADCAST_BYTES`` are collected, since a row wider than its share of them comes as a mere null.
+    A table that turns out to be no such summary is handed to ``broadcast_if_small``.
+    """
+    fitting_row = F.when(_row_bytes(summary) <= BROADCAST_BYTES // (max_rows + 1), F.struct("*"))
+    rows = summary.select(fitting_row).limit(max_rows + 1).toArrow().column(0)
+    if len(rows) > max_rows or rows.null_count:
+        return broadcast_if_small(summary)
+    if len(rows) == 0:
+        return summary.where(F.lit(False))
+    return F.broadcast(summary.sparkSession.createDataFrame(pa.Table.from_struct_array(rows), summary.schema))
 
 
 def prefilter(rows: DataFrame, keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Ahead of a join with ``keys``, leave out the rows that it would not match, if that takes no shuffle."""
-    small = _as_broadcast(keys, max_rows)
-    return rows if small is None else rows.join(small, keys.columns, "left_semi")
+    stored, is_small = _store_and_weigh(keys, max_rows)
+    return rows.join(F.broadcast(stored), keys.columns, "left_semi") if is_small else rows
 
 
 def skew_join(
@@ -67,9 +85,9 @@ def crowded_keys(
     ``salted_join`` spreads its work, never what it returns.
     """
     most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probe = prepare(rows.sample(_PROBES_PER_SALT / rows_per_salt, seed=0))
+    probe = prepare(rows.sample(fraction=_PROBES_PER_SALT / rows_per_salt, seed=0))
     salts = F.expr(f"CAST(least(count(*) div {_PROBES_PER_SALT}, {most_salts}) AS int) AS salts")
-    return broadcast_if_small(probe.groupBy(*keys).agg(salts).where("salts > 1"))
+    return broadcast_summary(probe.groupBy(*keys).agg(salts).where("salts > 1"))
 
 
 def salted_join(
@@ -105,11 +123,20 @@ def merge_outer(left: DataFrame, right: DataFrame, names: tuple[str, str] = ("le
     return merged
 
 
-def _as_broadcast(table: DataFrame, max_rows: int) -> DataFrame | None:
-    """The whole table held for broadcast; None if it turns out to have too many rows or bytes."""
-    head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
-        return None
-    if head.num_rows == 0:
-        return table.where(F.lit(False))
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+def _store_and_weigh(table: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
+    """The stored table, and whether it is small enough to broadcast."""
+    weighing = Observation()
+    stored = materialize(table.observe(weighing, F.count("*").alias("rows"), F.sum(_row_bytes(table)).alias("bytes")))
+    size = weighing.get
+    if not size["rows"]:
+        return stored.where(F.lit(False)), True
+    return stored, size["rows"] <= max_rows and size["bytes"] <= BROADCAST_BYTES
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """About what a row takes in memory: a word per column, plus its text and nested values."""
+    sizes = [f"{8 * len(table.columns)}L"]
+    for name, kind in table.dtypes:
+        if kind.startswith(("string", "binary", "array", "map", "struct")):
+            sizes.append(f"coalesce(octet_length(CAST(`{name}` AS string)), 0)")
+    return F.expr(" + ".join(sizes))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.operators.joins import broadcast_if_small
+from shelfmark.operators.joins import broadcast_summary
 from shelfmark.workspace import materialize
 
 BLOCK_ROWS = 16_384
@@ -29,7 +29,7 @@ def number_rows(rows: DataFrame, within: Sequence[str], order: Sequence[Column |
     )
     pieces = stored.groupBy(*within, "_piece").agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
     shifts = pieces.select(*within, "_piece", (_rows_before(within) - F.col("_first") + 1).alias("_shift"))
-    numbered = stored.join(broadcast_if_small(shifts), [*within, "_piece"])
+    numbered = stored.join(broadcast_summary(shifts), [*within, "_piece"])
     return numbered.selectExpr(*rows.columns, f"_serial + _shift AS {name}")
 
 

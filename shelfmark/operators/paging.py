@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.joins import broadcast_if_small
+from shelfmark.operators.joins import broadcast_summary
 from shelfmark.operators.numbering import number_rows
 from shelfmark.operators.stores import with_settings
 
@@ -29,7 +29,7 @@ def store_sizes(catalog: DataFrame, profiles: DataFrame, page_size: int = PAGE_S
     stores = profiles.selectExpr("store", "0L AS products")
     products = with_settings(catalog, profiles, how="left_semi").selectExpr("store", "1L")
     counts = stores.union(products).groupBy("store").agg(F.sum("products").alias("product_count"))
-    return broadcast_if_small(counts.selectExpr("*", f"CAST(product_count div {page_size} + 1 AS int) AS page_count"))
+    return broadcast_summary(counts.selectExpr("*", f"CAST(product_count div {page_size} + 1 AS int) AS page_count"))
 
 
 def lay_out_pages(pages: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.money import money_total
 from shelfmark.functions.tiers import DEFAULT_STOCK
 from shelfmark.operators.budget import Budget, fill_budget, rank_with_room, room_left
-from shelfmark.operators.joins import broadcast_if_small
+from shelfmark.operators.joins import broadcast_summary
 from shelfmark.operators.pricing import PRICE_COLUMNS
 from shelfmark.schemas import MONEY, STORE_DAY
 
@@ -125,7 +125,7 @@ def where_predicate(prices: DataFrame, predicate: str) -> DataFrame:
 
 def rank_missing_old_prices(costs: DataFrame, budget: Budget) -> DataFrame:
     """Every row with a current price, and the cheapest without one that fit, with their ``fill_rank``."""
-    rooms = broadcast_if_small(costs.groupBy(*STORE_DAY).agg(room_left(budget, F.count("old_price")).alias("room")))
+    rooms = broadcast_summary(costs.groupBy(*STORE_DAY).agg(room_left(budget, F.count("old_price")).alias("room")))
     costs = costs.selectExpr(*PRICE_COLUMNS)
     ranked = rank_with_room(costs.where("old_price IS NULL"), rooms.where("room > 0"), _cheapest_first(), "fill_rank")
     filled = ranked.where("fill_rank <= room").drop("room").withColumn("quantity", F.expr(_ASSUMED_STOCK))
@@ -136,7 +136,7 @@ def rank_price_drops(prices: DataFrame, rules: PlanRules, budget: Budget) -> Dat
     """Every price drop in the order of admission, with the day's ``room`` and whether it is ``admitted``."""
     reasoned = prices.withColumn("reason", gap_reason(rules))
     spent = F.expr(f"count_if(reason != 'drop') + count_if({_UNPRICED} AND quantity > 0)")
-    rooms = broadcast_if_small(reasoned.groupBy(*STORE_DAY).agg(room_left(budget, spent).alias("room")))
+    rooms = broadcast_summary(reasoned.groupBy(*STORE_DAY).agg(room_left(budget, spent).alias("room")))
     ranked = rank_with_room(reasoned.where("reason = 'drop'"), rooms, _dearest_first(), "drop_rank")
     return ranked.selectExpr(*STORE_DAY, "drop_rank", *PREDICATE_COLUMNS, "room", "drop_rank <= room AS admitted")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.isbn import is_isbn10
 from shelfmark.functions.money import sale_price
-from shelfmark.operators.joins import ROWS_PER_SALT, broadcast_if_small, salted_join, skew_join
+from shelfmark.operators.joins import ROWS_PER_SALT, broadcast_summary, salted_join, skew_join
 from shelfmark.operators.stores import with_settings
 from shelfmark.schemas import BOOK, MONEY, STORE_DAY
 
@@ -99,7 +99,7 @@ def explain_unquoted(inventory: DataFrame, quotes: DataFrame) -> DataFrame:
     quoted = quotes.groupBy(*book_day).agg(
         F.expr("bool_or(item_condition = 'new') AS has_new"), F.expr("bool_or(item_condition = 'used') AS has_used")
     )
-    crawled_days = broadcast_if_small(quotes.selectExpr(*STORE_DAY, "true AS crawled").distinct())
+    crawled_days = broadcast_summary(quotes.selectExpr(*STORE_DAY, "true AS crawled").distinct())
     missed = skew_join(inventory, quoted, book_day, "left").where(
         "CASE item_condition WHEN 'new' THEN has_new WHEN 'used' THEN has_used END IS NOT TRUE"
     )

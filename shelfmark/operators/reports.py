@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.text import mentioned_condition
 from shelfmark.operators.catalog import flat_variants
 from shelfmark.operators.identifiers import with_isbns
-from shelfmark.operators.joins import broadcast_if_small, skew_join
+from shelfmark.operators.joins import broadcast_if_small, broadcast_summary, skew_join
 from shelfmark.schemas import BOOK, MONEY, MONEY_TOTAL, PRODUCT_KEY, STORE_DAY
 from shelfmark.workspace import materialize
 
@@ -136,7 +136,7 @@ def estimate_gap_quantiles(prices: DataFrame, percents: Sequence[int]) -> DataFr
 def frequent_books(lines: DataFrame, percent: float) -> DataFrame:
     """The books with at least ``percent`` of a store's crawl lines. Counts are exact."""
     named = lines.where("asin != ''")
-    totals = broadcast_if_small(named.groupBy("store").agg(F.count("*").alias("store_lines")))
+    totals = broadcast_summary(named.groupBy("store").agg(F.count("*").alias("store_lines")))
     counts = named.groupBy("store", "asin").agg(F.count("*").alias("est_lines"))
     frequent = counts.join(totals, "store").where(F.col("est_lines") * 100 >= F.col("store_lines") * percent)
     return frequent.selectExpr("store", "asin", "store_lines", "est_lines")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.money import compare_at_price, sale_price
 from shelfmark.functions.tiers import DEFAULT_STOCK, cost_tier
 from shelfmark.operators.catalog import flat_variants, merge_variants
-from shelfmark.operators.joins import broadcast_if_small
+from shelfmark.operators.joins import broadcast_summary
 from shelfmark.operators.numbering import BLOCK_ROWS
 from shelfmark.operators.stores import with_settings
 from shelfmark.schemas import MONEY, VARIANT_KEY
@@ -59,7 +59,7 @@ def apply_updates(
     crowded = work.groupBy(*VARIANT_KEY).count().where(F.col("count") > block_rows)
     steps = (
         _with_asked_price(work, profiles)
-        .join(broadcast_if_small(crowded), VARIANT_KEY, "left")
+        .join(broadcast_summary(crowded), VARIANT_KEY, "left")
         .withColumn("stretch", F.expr(f"if(count IS NULL, {_UNCUT}, work_no div {block_rows})"))
     )
     shelf = _shelf(catalog, profiles)

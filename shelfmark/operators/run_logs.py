@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.errors import DONE, PROCESSING, error_class, is_done, retry_seconds
-from shelfmark.operators.joins import broadcast_if_small
+from shelfmark.operators.joins import broadcast_summary
 from shelfmark.schemas import RUN_KEY, STORE_TIER
 
 
 def latest_runs(log: DataFrame) -> DataFrame:
     """The rows of each store's run with the greatest id."""
-    newest = broadcast_if_small(log.groupBy("store").agg(F.max("run_id").alias("run_id")))
+    newest = broadcast_summary(log.groupBy("store").agg(F.max("run_id").alias("run_id")))
     return log.join(newest, RUN_KEY, "left_semi")
 
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.joins import broadcast_if_small
+from shelfmark.operators.joins import broadcast_summary
 from shelfmark.schemas import STORE_DAY
 
 
@@ -20,7 +20,7 @@ def with_settings(rows: DataFrame, profiles: DataFrame, *settings: str, how: str
 def site_stores(profiles: DataFrame) -> DataFrame:
     """The store that each site code means; the lowest code if several claim it."""
     sites = profiles.selectExpr("store", "explode(sites) AS site")
-    return broadcast_if_small(sites.groupBy("site").agg(F.min("store").alias("store")))
+    return broadcast_summary(sites.groupBy("site").agg(F.min("store").alias("store")))
 
 
 def with_fallback(profiles: DataFrame, rows: DataFrame, fallback_store: str | None) -> DataFrame:
@@ -31,7 +31,7 @@ def with_fallback(profiles: DataFrame, rows: DataFrame, fallback_store: str | No
     template = profiles.where(F.col("store") == fallback_store).select(F.struct("*")).scalar()
     copies = strangers.select(template.withField("store", F.col("store")).alias("profile"))
     copies = copies.where("profile IS NOT NULL").select("profile.*").withColumn("sites", F.array("store"))
-    return broadcast_if_small(profiles.unionByName(copies))
+    return broadcast_summary(profiles.unionByName(copies))
 
 
 def only(rows: DataFrame, stores: Sequence[str] | None = None, day: date | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def only(rows: DataFrame, stores: Sequence[str] | None = None, day: date | None
 
 def latest_days(rows: DataFrame) -> DataFrame:
     """Each store with the last ``run_date`` on which it has rows."""
-    return broadcast_if_small(rows.groupBy("store").agg(F.max("run_date").alias("run_date")))
+    return broadcast_summary(rows.groupBy("store").agg(F.max("run_date").alias("run_date")))
 
 
 def on_days(rows: DataFrame, days: DataFrame) -> DataFrame:

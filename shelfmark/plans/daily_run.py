@@ -14,7 +14,7 @@ from shelfmark.functions.errors import is_done
 from shelfmark.functions.tiers import TIERS
 from shelfmark.operators import repricing, run_logs, work_order
 from shelfmark.operators.feed_actions import DELETE_TIERS, derive_actions
-from shelfmark.operators.joins import broadcast_if_small, unmatched
+from shelfmark.operators.joins import broadcast_summary, unmatched
 from shelfmark.operators.planning import PlanRules
 from shelfmark.operators.requests import pack_actions
 from shelfmark.operators.stores import latest_days, on_days, only, spanning
@@ -67,7 +67,7 @@ def daily_repricing_run(
 
     log = outputs.history("price_log", TABLES["price_log"])
     tiers = run_logs.finished_tiers(work.join(days, "store"), ["run_date"], F.count_distinct("product_id"))
-    open_tiers = broadcast_if_small(tiers.join(log.where(is_done(F.col("note"))), DAY_TIER, "left_anti"))
+    open_tiers = broadcast_summary(tiers.join(log.where(is_done(F.col("note"))), DAY_TIER, "left_anti"))
     due, held_back = open_tiers.where(F.col("tier") <= last_tier), open_tiers.where(F.col("tier") > last_tier)
     if not due.isEmpty():
         with scratch_scope():
@@ -86,13 +86,13 @@ def _plan_missing_days(intake: Intake, days: DataFrame, rules: PlanRules, output
     """Set the bad lines aside, plan the ``days`` that have no stored plan, and return all their summaries."""
 
     def plan() -> None:
-        unplanned = broadcast_if_small(days.join(planned_days(outputs), STORE_DAY, "left_anti"))
+        unplanned = broadcast_summary(days.join(planned_days(outputs), STORE_DAY, "left_anti"))
         if not unplanned.isEmpty():
             store_plans(intake.on_days(unplanned).prices(), rules, outputs)
 
     with scratch_scope():
         concurrently(outputs.spark, plan, lambda: intake.quarantine(outputs, days.agg(F.min("run_date")).first()[0]))
-    return broadcast_if_small(on_days(planned_days(outputs), days))
+    return broadcast_summary(on_days(planned_days(outputs), days))
 
 
 def _report_empty_plans(stores: DataFrame, summaries: DataFrame, outputs: Outputs) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators import planning
 from shelfmark.operators.budget import Budget
-from shelfmark.operators.joins import broadcast_if_small
+from shelfmark.operators.joins import broadcast_summary
 from shelfmark.operators.planning import PlanRules
 from shelfmark.operators.stores import on_days, only, spanning
 from shelfmark.plans.intake import Intake
@@ -39,7 +39,7 @@ def store_plans(prices: DataFrame, rules: PlanRules, outputs: Outputs) -> DataFr
     plan = materialize(planning.plan_updates(prices, rules))
     summaries, _ = concurrently(
         outputs.spark,
-        lambda: broadcast_if_small(planning.summarize_plan(prices, plan)),
+        lambda: broadcast_summary(planning.summarize_plan(prices, plan)),
         lambda: outputs.replace("plan", plan, STORE_DAY, as_tsv=True),
     )
     outputs.write("plan_summaries", summaries.coalesce(1))

@@ -11,7 +11,7 @@ from shelfmark.functions.tiers import TIERS, six_tier_number
 from shelfmark.operators import repricing, run_logs, work_order
 from shelfmark.operators.feed_actions import DELETE_TIERS, derive_actions
 from shelfmark.operators.flushes import FLUSH_SIZE, plan_flushes
-from shelfmark.operators.joins import broadcast_if_small
+from shelfmark.operators.joins import broadcast_summary
 from shelfmark.operators.requests import pack_actions
 from shelfmark.operators.stores import with_fallback
 from shelfmark.schemas import STORE_TIER, TABLES
@@ -125,7 +125,7 @@ def resume_repricing(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     def read_log() -> tuple[DataFrame, DataFrame]:
         log = outputs.continue_log("price_log", inputs.table("price_log"))
-        return log, broadcast_if_small(run_logs.work_restarts(run_logs.latest_runs(log)))
+        return log, broadcast_summary(run_logs.work_restarts(run_logs.latest_runs(log)))
 
     updates = inputs.table("pending_updates")
     (log, restarts), work = concurrently(spark, read_log, lambda: work_order.order_work(updates))
@@ -138,7 +138,7 @@ def resume_repricing(spark: SparkSession, data_dir: str, out_dir: str | None = N
     changes = repricing.apply_updates(left, inputs.table("catalog_products"), inputs.profiles, keep=["product_rank"])
     tiers = run_logs.finished_tiers(left, ["run_id", "run_date"], tier_size=F.max("product_rank") + 1)
     finished, _ = concurrently(
-        spark, lambda: broadcast_if_small(tiers), lambda: outputs.replace("changes", changes, ["store"])
+        spark, lambda: broadcast_summary(tiers), lambda: outputs.replace("changes", changes, ["store"])
     )
     outputs.write("price_log", run_logs.as_log_rows(finished, log, STORE_TIER))
     stored = outputs.read("changes", changes.schema).join(finished, "store", "left_semi")

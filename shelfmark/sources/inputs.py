@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.operators.joins import broadcast_if_small
+from shelfmark.operators.joins import broadcast_summary
 from shelfmark.schemas import TABLES
 from shelfmark.sources.filesystem import glob_literal, is_file
 
@@ -37,7 +37,7 @@ class Inputs:
     @cached_property
     def profiles(self) -> DataFrame:
         """The store settings, ready to be joined without a shuffle."""
-        return broadcast_if_small(self.table("store_profiles"))
+        return broadcast_summary(self.table("store_profiles"))
 
     def _path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators.joins import broadcast_if_small
+from shelfmark.operators.joins import broadcast_summary
 
 # Fields with tabs, quotes or line breaks are quoted, inner quotes are doubled and nothing is trimmed.
 DIALECT = {
@@ -57,7 +57,7 @@ def read_by_header(spark: SparkSession, path: str, fields: Sequence[Field], patt
         ValueError: a file has no spelling of a required field.
     """
     options = {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
-    headers = broadcast_if_small(_headers(spark.read.options(**options).text(path)))
+    headers = broadcast_summary(_headers(spark.read.options(**options).text(path)))
     width = _checked_width(headers, fields)
 
     cells = [f"cell_{number}" for number in range(width)]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators import intake
-from shelfmark.operators.joins import broadcast_if_small
+from shelfmark.operators.joins import broadcast_summary
 from shelfmark.operators.pricing import price_candidates
 from shelfmark.plans.intake import Intake
 from shelfmark.schemas import MONEY, STORE_DAY
@@ -34,7 +34,7 @@ def stream_crawl_candidates(
 
     def price_batch(lines: DataFrame, batch: int) -> None:
         def store_candidates() -> None:
-            days = broadcast_if_small(lines.select(*STORE_DAY).distinct())
+            days = broadcast_summary(lines.select(*STORE_DAY).distinct())
             landed = Intake(inputs.profiles, lines, checked_inventory).on_days(days)
             candidates = price_candidates(landed.inventory, landed.quotes, landed.crowded_books(), inputs.profiles)
             append_batch(outputs, "candidates", candidates.hint("rebalance", *STORE_DAY), batch, STORE_DAY)

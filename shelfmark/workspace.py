@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,14 +20,15 @@ _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders"
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder; where it names none, a hidden folder in its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfmark-"))
-    return context.getCheckpointDir()
+    return f"{warehouse}/_scratch"
 
 
 def scratch_folder(spark: SparkSession) -> str:
