@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.workspace import materialize
@@ -21,12 +21,16 @@ _PROBES_PER_SALT = 50
 def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Store a table and mark it for broadcast if it has at most ``max_rows`` rows and ``BROADCAST_BYTES``.
 
-    It is computed once and measured while it is written; a larger one gets a shuffle join. Deciding
+    It is computed once, and measured on an executor; a larger one gets a shuffle join. Deciding
     beforehand matters: left to itself, adaptive execution has shuffled the large side by the time it sees
     the small one.
     """
-    stored, is_small = _store_and_weigh(table, max_rows)
-    return F.broadcast(stored) if is_small else stored
+    stored = materialize(table)
+    sizes = stored.select(_row_bytes(stored).alias("bytes")).coalesce(1).limit(max_rows + 1)
+    rows, size = sizes.agg(F.count("*"), F.sum("bytes")).first()
+    if rows == 0:
+        return stored.where(F.lit(False))
+    return F.broadcast(stored) if rows <= max_rows and size <= BROADCAST_BYTES else stored
 
 
 def broadcast_summary(summary: DataFrame, max_rows: int = SUMMARY_ROWS) -> DataFrame:
@@ -45,9 +49,8 @@ def broadcast_summary(summary: DataFrame, max_rows: int = SUMMARY_ROWS) -> DataF
 
 
 def prefilter(rows: DataFrame, keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Ahead of a join with ``keys``, leave out the rows that it would not match, if that takes no shuffle."""
-    stored, is_small = _store_and_weigh(keys, max_rows)
-    return rows.join(F.broadcast(stored), keys.columns, "left_semi") if is_small else rows
+    """Ahead of a join with stored integer ``keys``, leave out the rows that cannot match, if that takes no shuffle."""
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if keys.count() <= max_rows else rows
 
 
 def skew_join(
@@ -123,16 +126,6 @@ def merge_outer(left: DataFrame, right: DataFrame, names: tuple[str, str] = ("le
     return merged
 
 
-def _store_and_weigh(table: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """The stored table, and whether it is small enough to broadcast."""
-    weighing = Observation()
-    stored = materialize(table.observe(weighing, F.count("*").alias("rows"), F.sum(_row_bytes(table)).alias("bytes")))
-    size = weighing.get
-    if not size["rows"]:
-        return stored.where(F.lit(False)), True
-    return stored, size["rows"] <= max_rows and size["bytes"] <= BROADCAST_BYTES
-
-
 def _row_bytes(table: DataFrame) -> Column:
     """About what a row takes in memory: a word per column, plus its text and nested values."""
     sizes = [f"{8 * len(table.columns)}L"]

@@ -1,47 +1,29 @@
 """Small models that fill gaps in the catalog and the feed.
 
 Each takes rows whose ``subset`` column says 'train' where it may learn from them, and scores all rows.
-Missing attributes are features like any other, so no row is dropped.
+Missing attributes are features like any other, so no row is dropped. What is learned per word or product
+type stays in tables and is joined back, so there is no limit on how many of those there are.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.operators.joins import broadcast_if_small, skew_join
 from shelfmark.workspace import materialize
 
-# Model sizes. They bound what is sent to every task, whatever the size of the catalog.
-COST_TRAITS = 512
-PRODUCT_TYPES = 4_096
-WORD_BUCKETS = 1 << 16
-WORD_WEIGHTS = 1 << 23
-
 TYPICAL_GRAMS = 450
 GRAMS_PER_POUND = 453.59237
 
-# What the feed is known to check in an offer.
-OFFER_FAULTS = [
-    "coalesce(trim(brand), '') = ''",
-    "coalesce(trim(gtin), '') != ''",
-    "coalesce(trim(mpn), '') = ''",
-    "coalesce(trim(image_link), '') = ''",
-    "coalesce(trim(title), '') = ''",
-    "coalesce(trim(description), '') = ''",
-    "length(title) >= 60",
-    "link IS NULL",
-    "link NOT LIKE '%?variant=%'",
-    "link NOT RLIKE '^[^?]*[?]variant=[0-9]+$'",
-    "coalesce(price.amount, 0) <= 0",
-    "price.amount > 100",
-    "coalesce(shipping_weight.amount, 0) <= 0",
-    "availability != 'in stock'",
-]
+# Made-up observations that pull what was seen only a few times towards the average.
+TRAIT_SMOOTHING = 1
+WORD_SMOOTHING = 0.1
+
+_OFFER_TEXTS = "title description brand link mpn gtin image_link product_type shipping_label".split()
 
 
 def subset(label: Column, held_out: Column) -> Column:
@@ -50,69 +32,88 @@ def subset(label: Column, held_out: Column) -> Column:
 
 
 def estimate_costs(variants: DataFrame) -> DataFrame:
-    """Add ``predicted_cost``, from a regression of the log of ``known_cost`` on type, format and weight.
+    """Add ``predicted_cost``, from a regression of the log of ``known_cost`` on weight and three effects.
 
-    The rows need ``product_type``, ``title``, ``item_condition``, ``grams`` and ``weight``. With nothing
-    to learn from, every estimate is 1.
+    An effect is how far the log cost lies from its mean for the variant's type, for its condition, and on average
+    for the words of its title. The rows need a unique ``variant_id``, and ``product_type``, ``title``,
+    ``item_condition``, ``grams`` and ``weight``. With nothing to learn from, every estimate is 1.
     """
-    grams = f"CASE WHEN grams > 0 THEN grams WHEN weight BETWEEN 0.01 AND 1000 THEN weight * {GRAMS_PER_POUND}D END"
-    features = variants.selectExpr(
-        "*",
-        """array_union(
-               array('type ' || coalesce(product_type, ''), 'condition ' || item_condition),
-               regexp_extract_all(lower(coalesce(title, '')), '[a-z]+', 0)) AS traits""",
-        f"coalesce(ln({grams} / {TYPICAL_GRAMS}), 0) AS log_weight",
-        "ln(known_cost) AS label",
-    )
-    training = features.where("subset = 'train'")
-    low, high = training.agg(F.min("label"), F.max("label")).first()
+    labelled = variants.withColumn("label", F.expr("if(subset = 'train', ln(known_cost), NULL)"))
+    low, mean, high = labelled.agg(F.min("label"), F.avg("label"), F.max("label")).first()
     if low == high:
         return variants.withColumn("predicted_cost", F.exp(F.lit(low or 0.0)))
-    stages = [
-        CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=COST_TRAITS),
-        VectorAssembler(inputCols=["trait_flags", "log_weight"], outputCol="features"),
-        LinearRegression(solver="normal", regParam=0.001),
-    ]
-    scored = Pipeline(stages=stages).fit(training).transform(features)
+
+    words = r"regexp_extract_all(lower(coalesce(title, '')), '\\p{L}+', 0)"
+    traits = labelled.selectExpr(
+        "variant_id", "label", f"posexplode(concat(array(product_type, item_condition), {words})) AS (place, trait)"
+    ).selectExpr("variant_id", "label", "least(place, 2) AS family", "coalesce(trait, '') AS trait")
+    effect = F.sum(F.col("label") - mean) / (F.count("*") + TRAIT_SMOOTHING)
+    learned = traits.where("label IS NOT NULL").groupBy("family", "trait").agg(effect.alias("effect"))
+    by_family = (F.expr(f"coalesce(avg(if(family = {family}, effect, NULL)), 0)") for family in range(3))
+    effects = skew_join(traits, broadcast_if_small(learned), ["family", "trait"], "left")
+    effects = effects.groupBy("variant_id").agg(F.array(*by_family).alias("effects"))
+
+    grams = f"CASE WHEN grams > 0 THEN grams WHEN weight BETWEEN 0.01 AND 1000 THEN weight * {GRAMS_PER_POUND}D END"
+    numbers = F.array_append("effects", F.expr(f"coalesce(ln({grams} / {TYPICAL_GRAMS}), 0)"))
+    features = materialize(labelled.join(effects, "variant_id")).withColumn("features", array_to_vector(numbers))
+    model = LinearRegression(solver="normal", regParam=0.001).fit(features.where("label IS NOT NULL"))
     cost = F.exp(F.greatest(F.lit(low), F.least(F.lit(high), F.col("prediction"))))
-    return scored.select(*variants.columns, F.round(cost, 4).alias("predicted_cost"))
+    return model.transform(features).select(*variants.columns, F.round(cost, 4).alias("predicted_cost"))
 
 
 def estimate_disapproval(offers: DataFrame) -> DataFrame:
-    """Add ``risk``, from a logistic regression of ``disapproved`` on the offers' ``faults``.
+    """Add ``risk``, from a random forest of ``disapproved`` on the offers' ``measures``.
 
-    Offers with the same faults and verdict are counted first, so the iterations run over a small table.
+    The forest learns from the training rows which measures matter, and beyond which values.
     """
-    patterns = materialize(offers.where("subset = 'train'").groupBy("faults", "disapproved").count())
-    if patterns.select("disapproved").distinct().count() < 2:
+    features = offers.withColumn("features", array_to_vector(F.col("measures")))
+    training = features.where("subset = 'train'").withColumn("label", F.col("disapproved").cast("double"))
+    if training.select("label").distinct().count() < 2:
         return offers.withColumn("risk", F.lit(0.5))
-    features = array_to_vector(F.col("faults"))
-    training = patterns.withColumns({"features": features, "label": F.col("disapproved").cast("double")})
-    model = LogisticRegression(weightCol="count", regParam=0.01, maxIter=25, tol=1e-4).fit(training)
-    scored = model.transform(offers.withColumn("features", features))
+    forest = RandomForestClassifier(maxDepth=7, minInstancesPerNode=10, featureSubsetStrategy="0.5", seed=0)
+    scored = forest.fit(training).transform(features)
     return scored.select(*offers.columns, F.round(vector_to_array("probability")[1], 6).alias("risk"))
 
 
-def offer_faults() -> Column:
-    """For a published offer, 1 or 0 for each of ``OFFER_FAULTS``."""
-    return F.expr(f"array({', '.join(f'if({fault}, 1D, 0D)' for fault in OFFER_FAULTS)})")
+def offer_measures() -> Column:
+    """A published offer as numbers: the length of each text, its amounts, and a few flags. Missing counts as 0."""
+    measures = [
+        *(f"length(trim({text}))" for text in _OFFER_TEXTS),
+        "price.amount",
+        "shipping_weight.amount",
+        "array_size(additional_image_links)",
+        "availability = 'in stock'",
+        "item_condition = 'new'",
+        "link RLIKE '^[^?]*[?]variant=[0-9]+$'",
+    ]
+    return F.array(*(F.expr(f"coalesce(double({measure}), 0)") for measure in measures))
 
 
 def suggest_types(products: DataFrame) -> DataFrame:
     """Add ``suggested_type``, from a naive Bayes model of ``product_type`` on the words of title and tags.
 
-    Suggestions come from the ``PRODUCT_TYPES`` most common types, and are null with nothing to learn from.
+    Each of a product's words proposes the type that it was seen with most, and the proposals are scored on all its
+    words. So a word that occurs with every type costs no more than a rare one. A product without a known word gets
+    the most common type, or null with nothing to learn from. The rows need a unique ``product_id``.
     """
-    training_types = products.where("subset = 'train'").groupBy("product_type").count()
-    types = [row.product_type for row in training_types.orderBy(F.desc("count"), "product_type").take(PRODUCT_TYPES)]
-    if len(types) < 2:
-        return products.withColumn("suggested_type", F.lit(types[0] if types else None).cast("string"))
-
-    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "tags")), F.lit(r"\p{L}+"), 0)
-    buckets = min(WORD_BUCKETS, WORD_WEIGHTS // len(types))
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
-    features = hasher.transform(products.withColumn("words", words))
-    training = features.withColumn("label", F.array_position(F.lit(types), F.col("product_type")) - 1)
-    model = NaiveBayes(smoothing=0.1).fit(training.where("subset = 'train' AND label >= 0"))
-    suggestion = F.get(F.lit(types), F.col("prediction").cast("int"))
-    return model.transform(features).select(*products.columns, suggestion.alias("suggested_type"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "tags")), F.lit(r"[\p{L}\d]+"), 0))
+    learnable = F.expr("if(subset = 'train', product_type, NULL) AS kind")
+    texts = materialize(products.select("product_id", learnable, words.alias("words")))
+    training = texts.where("kind IS NOT NULL")
+    pairs = materialize(training.selectExpr("kind", "explode(words) AS word").groupBy("word", "kind").count())
+    favourites = broadcast_if_small(pairs.groupBy("word").agg(F.expr("max_by(kind, struct(count, kind)) AS kind")))
+    sizes = F.count("*").alias("products"), F.sum(F.size("words")).alias("length")
+    kinds = broadcast_if_small(training.groupBy("kind").agg(*sizes))
+
+    mentions = texts.selectExpr("product_id", "words", "explode(words) AS word")
+    proposals = skew_join(mentions, favourites, ["word"]).drop("word").distinct()
+    trials = proposals.selectExpr("product_id", "kind", "explode(words) AS word")
+    evidence = skew_join(trials, pairs, ["word", "kind"], "left")
+    likelihood = F.expr(f"(nvl(count, 0) + {WORD_SMOOTHING}D) / (length + {WORD_SMOOTHING * favourites.count()}D)")
+    scores = skew_join(evidence, kinds, ["kind"]).groupBy("product_id", "kind", "products")
+    scores = scores.agg((F.log("products") + F.sum(F.log(likelihood).cast("decimal(18,9)"))).alias("score"))
+    best = scores.groupBy("product_id").agg(F.expr("max_by(kind, struct(score, kind)) AS best"))
+
+    most_common = F.lit(kinds.agg(F.expr("max_by(kind, struct(products, kind))")).first()[0])
+    suggested = products.join(best, "product_id", "left")
+    return suggested.select(*products.columns, F.coalesce("best", most_common).alias("suggested_type"))

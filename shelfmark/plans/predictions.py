@@ -43,7 +43,7 @@ def predict_disapproval(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     statuses = feed_calls.latest_statuses(feed_calls.read_pages(inputs.table("feed_calls"), "offer_status"))
     verdict = "CASE approval_status WHEN 'disapproved' THEN true WHEN 'approved' THEN false END AS disapproved"
-    offers = inputs.table("feed_offers").select(*OFFER_KEY, models.offer_faults().alias("faults")).distinct()
+    offers = inputs.table("feed_offers").select(*OFFER_KEY, models.offer_measures().alias("measures")).distinct()
     subset = models.subset(F.col("disapproved"), F.expr("right(feed_id, 1) IN ('0', '5')"))
     labelled = offers.join(statuses.selectExpr(*OFFER_KEY, verdict), OFFER_KEY, "left").withColumn("subset", subset)
     return models.estimate_disapproval(materialize(labelled)).selectExpr(*OFFER_KEY, "subset", "disapproved", "risk")

@@ -85,9 +85,44 @@ def test_suggested_types_are_mostly_right(spark, sample_dir, large_dir):
         assert {row.suggested_type for row in rows} <= {row.product_type for row in rows if row.subset == "train"}
 
 
+def test_thousands_of_types_are_all_learned(spark):
+    products = spark.range(15_000).selectExpr(
+        "id AS product_id",
+        "'type ' || id % 5000 AS product_type",
+        "'a book on ' || translate(string(id % 5000), '0123456789', 'klmnopqrst') AS title",
+        "'book, paper' AS tags",
+        "if(id < 10000, 'train', 'test') AS subset",
+    )
+    assert models.suggest_types(products).where("subset = 'test' AND suggested_type = product_type").count() >= 4_990
+
+
+def test_the_costs_of_thousands_of_types_are_all_learned(spark):
+    variants = spark.range(12_000).selectExpr(
+        "id AS variant_id",
+        "'type ' || id % 3000 AS product_type",
+        "CAST(exp(1 + pmod(xxhash64(id % 3000), 100) / 25) AS decimal(12,2)) AS known_cost",
+        "if(id < 9000, 'train', 'test') AS subset",
+        *("'New' AS title", "'new' AS item_condition", "450 AS grams", "1D AS weight"),
+    )
+    tested = models.estimate_costs(variants).where("subset = 'test'").collect()
+    typical = median(float(row.known_cost) for row in tested)
+    error = median(abs(log(row.predicted_cost / float(row.known_cost))) for row in tested)
+    assert error <= 0.05 * median(abs(log(typical / float(row.known_cost))) for row in tested)
+
+
+def test_the_cut_off_for_disapproval_comes_from_the_training_rows(spark):
+    offers = spark.range(2_000).selectExpr(
+        "array(double(id % 1000)) AS measures",
+        "if(id < 1000, 'train', 'test') AS subset",
+        "if(id < 1000, id > 700, id < 1300) AS disapproved",
+    )
+    risks = dict(bag(models.estimate_disapproval(offers), "measures", "risk").elements())
+    assert risks[650.0,] < 0.1 and risks[750.0,] > 0.9 and risks[100.0,] < 0.1
+
+
 def test_held_out_types_are_never_learned(spark):
     products = spark.sql(
-        """SELECT *, CAST(NULL AS string) AS tags
+        """SELECT *, CAST(NULL AS string) AS tags, xxhash64(title) AS product_id
            FROM VALUES ('oils', 'Art', false), ('torts', 'Law', false), ('soups', 'Food', true), (NULL, NULL, false)
                 AS products(title, product_type, held_out)"""
     )
