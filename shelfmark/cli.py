@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     reprice.add_argument("--drop-limit", type=Decimal, default=rules.drop_limit, help="gap worth a price drop")
     reprice.add_argument("--predicate", help="Spark SQL condition that replaces the gap rules")
     reprice.add_argument("--budget", type=int, default=rules.budget, help="updates per store and day")
+    reprice.add_argument("--budget-share", type=Fraction, help="lower the budget to this share of a day's rows")
     reprice.add_argument("--last-tier", type=int, default=TIERS[-1], help="stop after this tier")
     reprice.set_defaults(start=_reprice)
 

@@ -1,7 +1,7 @@
 """Spending a store's daily budget of updates.
 
 The budget is soft: required rows always go through, and optional rows fill the room that they leave.
-A budget is a number of rows, or a ``Fraction`` of the rows that the store has that day.
+A budget is a number of rows, a ``Fraction`` of the rows that the store has that day, or an aggregate over them.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from shelfmark.operators.joins import broadcast_summary
 from shelfmark.operators.numbering import number_rows
 from shelfmark.schemas import STORE_DAY
 
-Budget = int | Fraction
+Budget = int | Fraction | Column
 
 
 def room_left(budget: Budget, spent: Column) -> Column:

@@ -39,6 +39,12 @@ def without_products(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     return catalog.join(_targets(requests), ["id", "store"], "left_anti")
 
 
+def with_products(catalog: DataFrame, products: DataFrame) -> DataFrame:
+    """The catalog with ``products`` in place of those that have their ids."""
+    others = without_products(catalog, products.withColumnRenamed("id", "product_id"))
+    return others.select(catalog.columns).union(products.select(catalog.columns))
+
+
 def with_placeholders(catalog: DataFrame, requests: DataFrame, profiles: DataFrame) -> DataFrame:
     """The next snapshot, in which listed products show only their store's placeholder image.
 

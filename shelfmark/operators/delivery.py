@@ -2,19 +2,21 @@
 
 A task that is lost runs again, so delivery is at least once; every call carries a stable key by which
 the receiver can tell a repeat. Evaluating a result makes the calls: store it, and read the stored copy.
+Each operator here takes one step of the work, with a bounded number of rows per sender.
 """
 
 from __future__ import annotations
 
+import math
 import re
-import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 from typing import Any, Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,8 +27,9 @@ from shelfmark.functions.errors import (
     RETRY_AFTER_PATTERN,
     RETRY_MARGIN,
 )
-from shelfmark.operators.numbering import close_gaps
-from shelfmark.schemas import MONEY
+from shelfmark.operators.joins import broadcast_summary
+from shelfmark.operators.repricing import applied
+from shelfmark.schemas import MONEY, VARIANT_KEY
 from shelfmark.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,10 +37,9 @@ ship_with_tasks(__name__)
 Transport = Callable[[Mapping[str, Any]], str]
 Saver = Callable[[Mapping[str, Any]], None]
 
-SAVE_SCHEMA = f"""store string, work_no bigint, product_id bigint, variant_id bigint, new_price {MONEY},
-    compare_at_price {MONEY}, new_quantity int, call_no bigint, status string, attempts int, error_text string"""
-
-_SAVED_COLUMNS = ["store", "work_no", "product_id", "variant_id", "new_price", "compare_at_price", "new_quantity"]
+SAVE_SCHEMA = f"""store string, run_id bigint, work_no bigint, product_id bigint, variant_id bigint,
+    new_price {MONEY}, compare_at_price {MONEY}, new_quantity int, status string, attempts int, error_text string,
+    seconds_used double"""
 
 
 class Clock(Protocol):
@@ -50,14 +52,15 @@ class Clock(Protocol):
 
 @dataclass(frozen=True)
 class SaveLimits:
-    """What a storefront allows one run."""
+    """What a storefront allows one run. Its daily limit fails one save or, if ``stop_at_daily_limit``, ends the run."""
 
     calls_per_second: float = 2.0
     deadline: timedelta = timedelta(hours=20)
+    stop_at_daily_limit: bool = False
 
     @property
     def max_calls(self) -> int:
-        return int(self.calls_per_second * self.deadline.total_seconds())
+        return math.ceil(self.calls_per_second * self.deadline.total_seconds())
 
 
 def result_schema(requests: DataFrame) -> StructType:
@@ -66,42 +69,61 @@ def result_schema(requests: DataFrame) -> StructType:
     return call.add("delivered", "boolean").add("response_body", "string").add("error_text", "string")
 
 
-def send_requests(requests: DataFrame, transport: Transport, senders: int) -> DataFrame:
-    """Give each request row to ``transport``, ``senders`` at a time, and return one result per call.
+def send_requests(requests: DataFrame, transport: Transport, senders: int, halt_on_failure: bool) -> DataFrame:
+    """Give each request row to ``transport``, those of one ``lane`` by their ``turn``, and return the results.
 
-    The transport returns the response text or raises. A failure is recorded and stops no other call.
+    The transport returns the response text or raises. A failure is recorded and stops no other call, unless
+    ``halt_on_failure`` leaves the rest of its lane unsent.
     """
     schema = result_schema(requests)
     arrow_schema = to_arrow_schema(schema)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        halted = set()
         for batch in batches:
-            results = [request | _call(transport, request) for request in batch.to_pylist()]
+            results = []
+            for request in batch.to_pylist():
+                if request["lane"] not in halted:
+                    results.append(request | _call(transport, request))
+                    halted.update([request["lane"]] if halt_on_failure and not results[-1]["delivered"] else [])
             yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
-    return requests.repartition(senders, "call_id").mapInArrow(send, schema)
+    return requests.repartitionById(senders, "lane").sortWithinPartitions("turn", "lane").mapInArrow(send, schema)
 
 
-def save_changes(changes: DataFrame, save: Saver, limits: SaveLimits, clock: Clock = time) -> DataFrame:
-    """Give each change that alters a variant to ``save``, in work order and within each store's limits.
+def save_changes(changes: DataFrame, save: Saver, limits: SaveLimits, clock: Clock, lanes: int) -> DataFrame:
+    """Give each change to ``save``, within its store's limits, and return a ``status`` of 'saved' or 'failed'.
 
-    ``status`` is 'saved', 'failed', or 'deferred' for changes left for another run by the deadline or the
-    store's daily limit. A throttled call is retried once. The rate limit makes a store's calls serial, but
-    its task only ever receives the ``limits.max_calls`` changes that can fit before the deadline.
+    Each store has a ``lane`` below ``lanes`` to itself, and has had ``seconds_used`` of its run. Its changes go by
+    their ``turn``, and a throttled one is retried once. Those that the run's end leaves over get no row.
     """
-    due = changes.where("outcome IN ('repriced', 'sold_out')").selectExpr(*_SAVED_COLUMNS)
-    queued = close_gaps(due, ["store"], "work_no", "call_no").selectExpr(
-        "*", "'deferred' AS status", "0 AS attempts", "CAST(NULL AS string) AS error_text"
-    )
+    arrow_schema = to_arrow_schema(StructType.fromDDL(SAVE_SCHEMA))
+
+    def save_store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if waiting := [change for batch in batches for change in batch.to_pylist()]:
+            storefront = _PacedStorefront(save, limits, clock, waiting[0]["seconds_used"])
+            results = [change | result for change in waiting if (result := storefront.save(change))]
+            yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
-    def save_store(table: pa.Table) -> pa.Table:
-        storefront = _PacedStorefront(save, limits, clock)
-        results = [change | storefront.save(change) for change in table.sort_by("call_no").to_pylist()]
-        return pa.Table.from_pylist(results, table.schema)
+    return changes.repartitionById(lanes, "lane").sortWithinPartitions("turn").mapInArrow(save_store, SAVE_SCHEMA)
 
-    reachable = queued.where(f"call_no < {limits.max_calls}")
-    beyond = queued.where(f"call_no >= {limits.max_calls}")
-    return reachable.groupBy("store").applyInArrow(save_store, SAVE_SCHEMA).union(beyond)
+
+def with_doubts(changes: DataFrame, saves: DataFrame) -> DataFrame:
+    """One list's applied changes, with a ``doubt`` about each that the storefront cannot be trusted to show.
+
+    A change that alters its variant is in doubt if its save 'failed' or was 'deferred'. An unchanged one is if it comes
+    'after_deferred' saves of its store, or right 'after_failed' one of its variant.
+    """
+    stops = saves.where("status = 'deferred'").groupBy("store").agg(F.min("work_no").alias("stopped_at"))
+    settled = saves.where("status != 'deferred'").select("store", "work_no", "status")
+    marked = applied(changes).join(broadcast_summary(stops), "store", "left")
+    unreached = marked.where("work_no >= stopped_at").selectExpr(
+        *changes.columns, "if(outcome = 'unchanged', 'after_deferred', 'deferred') AS doubt"
+    )
+    latest = F.last("status", ignorenulls=True).over(Window.partitionBy(*VARIANT_KEY).orderBy("work_no"))
+    reached = marked.where("stopped_at IS NULL OR work_no < stopped_at").join(settled, ["work_no", "store"], "left")
+    doubt = F.when(latest == "failed", F.expr("if(outcome = 'unchanged', 'after_failed', 'failed')"))
+    return reached.select(*changes.columns, doubt.alias("doubt")).union(unreached)
 
 
 def _call(transport: Transport, request: dict) -> dict:
@@ -112,38 +134,38 @@ def _call(transport: Transport, request: dict) -> dict:
 
 
 class _PacedStorefront:
-    """One store's client, held to its call rate until the deadline or the store's daily limit."""
-
-    def __init__(self, client: Saver, limits: SaveLimits, clock: Clock):
-        self._client, self._clock = client, clock
-        self._interval = 1 / limits.calls_per_second
-        self._next_call = clock.monotonic()
-        self._closes = self._next_call + limits.deadline.total_seconds()
-
-    def save(self, change: dict) -> dict:
-        result = {"status": "deferred", "attempts": 0, "error_text": None}
-        while self._wait_for_turn():
-            result["attempts"] += 1
-            try:
-                self._client(change)
-                return result | {"status": "saved", "error_text": None}
-            except Exception as error:
-                result["error_text"] = text = str(error)
-            if RATE_LIMIT_TEXT in text and result["attempts"] == 1:
-                asked = re.search(RETRY_AFTER_PATTERN, text)
-                pause = (float(asked[1]) if asked else DEFAULT_RETRY_AFTER) + RETRY_MARGIN
-                self._next_call = max(self._next_call, self._clock.monotonic() + pause)
-            elif DAILY_LIMIT_TEXT in text:
-                self._closes = self._clock.monotonic()
-            else:
-                return result | {"status": "failed"}
-        return result
-
-    def _wait_for_turn(self) -> bool:
-        now = self._clock.monotonic()
-        turn = max(now, self._next_call)
-        if turn >= self._closes:
-            return False
-        self._clock.sleep(turn - now)
-        self._next_call = turn + self._interval
-        return True
+    """One store's client, held to its call rate until its run ends."""
+
+    def __init__(self, client: Saver, limits: SaveLimits, clock: Clock, seconds_used: float):
+        self._client, self._limits, self._clock = client, limits, clock
+        self._opened = clock.monotonic() - seconds_used
+        self._closes = self._opened + limits.deadline.total_seconds()
+
+    def save(self, change: dict) -> dict | None:
+        """The result of saving a change; None if the run ends first."""
+        for attempt in (1, 2):
+            if (called := self._clock.monotonic()) >= self._closes:
+                return None
+            error = self._error_of(change | {"attempt": attempt})
+            is_retried = attempt == 1 and RATE_LIMIT_TEXT in (error or "")
+            pause = called + 1 / self._limits.calls_per_second - self._clock.monotonic()
+            self._clock.sleep(max(pause, _retry_pause(error) if is_retried else 0))
+            if not is_retried:
+                break
+        if self._limits.stop_at_daily_limit and DAILY_LIMIT_TEXT in (error or ""):
+            self._closes = called
+            return None
+        result = {"status": "saved" if error is None else "failed", "attempts": attempt, "error_text": error}
+        return result | {"seconds_used": self._clock.monotonic() - self._opened}
+
+    def _error_of(self, change: dict) -> str | None:
+        try:
+            self._client(change)
+        except Exception as error:
+            return str(error)
+        return None
+
+
+def _retry_pause(error: str) -> float:
+    asked = re.search(RETRY_AFTER_PATTERN, error)
+    return (float(asked[1]) if asked else DEFAULT_RETRY_AFTER) + RETRY_MARGIN

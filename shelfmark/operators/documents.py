@@ -64,3 +64,26 @@ def with_documents(offers: DataFrame) -> DataFrame:
         productType=F.col("product_type"),
     )
     return offers.withColumn("document", document)
+
+
+def published_document() -> Column:
+    """The document, still without taxes, of an offer as the feed's snapshot has it."""
+    return feed.json_object(
+        offerId=feed.offer_id_in(F.col("feed_id")),
+        **{name: F.col(name) for name in ("title", "brand", "description", "link", "availability", "mpn", "gtin")},
+        condition=F.col("item_condition"),
+        contentLanguage=feed.LANGUAGE,
+        targetCountry=feed.COUNTRY,
+        channel=feed.CHANNEL,
+        price=_amount_as_value(F.col("price")),
+        shippingWeight=_amount_as_value(F.col("shipping_weight")),
+        shippingLabel=F.col("shipping_label"),
+        imageLink=F.col("image_link"),
+        additionalImageLinks=F.col("additional_image_links"),
+        productType=F.col("product_type"),
+        expirationDate=F.col("expiration_date"),
+    )
+
+
+def _amount_as_value(measure: Column) -> Column:
+    return measure.withField("value", measure.amount).dropFields("amount")

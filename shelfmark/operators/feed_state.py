@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions import feed
 from shelfmark.functions.text import is_filled
 from shelfmark.operators.joins import skew_join, unmatched
+from shelfmark.operators.stores import with_settings
 from shelfmark.schemas import OFFER_KEY
 
 OFFER_LIFETIME = timedelta(days=60)
@@ -42,6 +43,13 @@ def unknown_offers(requests: DataFrame, offers: DataFrame) -> DataFrame:
     return unmatched(requests, offers, OFFER_KEY).distinct()
 
 
+def unsendable_requests(requests: DataFrame, offers: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The distinct requests that the feed cannot be told of, with the ``reject_reason`` 'store' or 'offer'."""
+    strangers = with_settings(requests, profiles, how="left_anti").distinct()
+    lost = unknown_offers(with_settings(requests, profiles, how="left_semi"), offers)
+    return strangers.selectExpr("*", "'store' AS reject_reason").union(lost.selectExpr("*", "'offer'"))
+
+
 def drifted_links(offers: DataFrame, requests: DataFrame) -> DataFrame:
     """The offers whose link selects another variant than the one last requested, with the right link."""
     wanted = _latest_request(requests, "variant_id", "variant_id")

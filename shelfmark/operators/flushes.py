@@ -27,7 +27,25 @@ Advance = Callable[[Column, Column], Column]
 
 
 def plan_flushes(actions: DataFrame, ranks: DataFrame, size: int = FLUSH_SIZE, fan_in: int = 256) -> DataFrame:
-    """One checkpoint per flush of each store and tier.
+    """One checkpoint per flush of each store and tier."""
+    return checkpoints_of(fill_buffers(actions, ranks, size, fan_in))
+
+
+def checkpoints_of(buffered: DataFrame) -> DataFrame:
+    """From ``fill_buffers``, the checkpoint of each flush."""
+    return buffered.where("is_full OR is_last").selectExpr(
+        *STORE_TIER,
+        "flush_no",
+        "fill AS action_count",
+        "product_id AS last_product_id",
+        "if(is_last, tier_size, product_rank + 1) AS done_count",
+        "tier_size",
+        f"if(is_last, '{DONE}', '{PROCESSING}') AS note",
+    )
+
+
+def fill_buffers(actions: DataFrame, ranks: DataFrame, size: int = FLUSH_SIZE, fan_in: int = 256) -> DataFrame:
+    """Each tier's products that have actions, with their ``flush_no`` and the buffer's ``fill`` after them.
 
     ``ranks`` lists all products of the ordered work, also those without actions. No task holds more than
     ``fan_in`` products or runs of one tier at a time.
@@ -48,14 +66,15 @@ def plan_flushes(actions: DataFrame, ranks: DataFrame, size: int = FLUSH_SIZE, f
         *STORE_TIER, "product_rank AS position", "struct(actions, product_id) AS item"
     )
     entered = _with_entry_slots(items, add_product, longest, size, fan_in).join(tiers, STORE_TIER)
-    return entered.where(f"slot % {size} + item.actions >= {size} OR position = last_rank").selectExpr(
+    return entered.selectExpr(
         *STORE_TIER,
-        f"slot div {size} AS flush_no",
-        f"slot % {size} + item.actions AS action_count",
-        "item.product_id AS last_product_id",
-        "if(position = last_rank, tier_size, position + 1) AS done_count",
+        "item.product_id",
+        "position AS product_rank",
         "tier_size",
-        f"if(position = last_rank, '{DONE}', '{PROCESSING}') AS note",
+        f"slot div {size} AS flush_no",
+        f"slot % {size} + item.actions AS fill",
+        f"slot % {size} + item.actions >= {size} AS is_full",
+        "position = last_rank AS is_last",
     )
 
 

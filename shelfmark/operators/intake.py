@@ -18,6 +18,7 @@ def check_quotes(lines: DataFrame) -> DataFrame:
     condition_flag = F.substring(last_segment(F.col("sku")), 2, 1)
     reason = (
         F.when(~_is_days_file(file_names.CRAWL, "store"), "file")
+        .when(_fault(lines).isNotNull(), _fault(lines))
         .when(~is_filled(F.col("asin")), "asin")
         .when(~is_filled(condition_flag), "sku")
         .when(~is_cost(F.col("price")), "price")
@@ -30,7 +31,7 @@ def check_quotes(lines: DataFrame) -> DataFrame:
         F.when(condition_flag == "0", "used").otherwise("new").alias("item_condition"),
         read_cost(F.col("price")).alias("basic_price"),
         reason.alias("reject_reason"),
-        F.expr("struct(file_name, asin, price, sku, crawl_time) AS raw"),
+        F.expr(_raw(lines, "file_name, asin, price, sku, crawl_time")),
     )
 
 
@@ -39,6 +40,8 @@ def check_inventory(lines: DataFrame, profiles: DataFrame) -> DataFrame:
     reason = (
         F.when(~_is_days_file(file_names.INVENTORY, "site"), "file")
         .when(F.expr("store IS NULL"), "site")
+        .when(_fault(lines).isin("productid", "variantid"), "id")
+        .when(_fault(lines).isNotNull(), _fault(lines))
         .when(F.expr("productid IS NULL OR variantid IS NULL"), "id")
         .when(F.expr("asin_condition IS NULL OR asin_condition NOT RLIKE '^[^_]+_[^_]'"), "isbn")
     )
@@ -53,10 +56,15 @@ def check_inventory(lines: DataFrame, profiles: DataFrame) -> DataFrame:
         "substring_index(asin_condition, '_', 1) AS isbn10",
         "substring_index(substring_index(asin_condition, '_', 2), '_', -1) AS item_condition",
         "reject_reason",
-        "struct(file_name, site, productid, variantid, price, quantity, asin_condition) AS raw",
+        _raw(lines, "file_name, site, productid, variantid, price, quantity, asin_condition"),
     )
 
 
+def without_accepted_raw(checked: DataFrame) -> DataFrame:
+    """Checked lines in a form worth storing: only the rejected ones keep their ``raw`` values."""
+    return checked.withColumn("raw", F.expr("if(reject_reason IS NULL, NULL, raw)"))
+
+
 def accepted(checked: DataFrame) -> DataFrame:
     """The checked lines that passed."""
     return checked.where("reject_reason IS NULL").drop("reject_reason", "raw")
@@ -94,5 +102,14 @@ def landed_files(crawl_lines: DataFrame, inventory_lines: DataFrame) -> DataFram
     return files(crawl_lines, file_names.CRAWL, "store").union(files(inventory_lines, file_names.INVENTORY, "site"))
 
 
+def _fault(lines: DataFrame) -> Column:
+    """What made a line of a landed file unreadable. Rows of a typed table have no such fault."""
+    return F.col("fault") if "fault" in lines.columns else F.lit(None).cast("string")
+
+
+def _raw(lines: DataFrame, columns: str) -> str:
+    return "raw" if "raw" in lines.columns else f"struct({columns}) AS raw"
+
+
 def _is_days_file(kind: str, code: str) -> Column:
     return file_names.is_days_file(F.col("file_name"), kind, F.col(code), F.col("run_date"))

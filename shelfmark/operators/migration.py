@@ -17,17 +17,18 @@ OUTCOME_COLUMNS = ["migrated", "migration_error"]
 PART_NUMBER_LENGTH = 13
 
 
-def migrate(catalog: DataFrame, metafields: DataFrame, profiles: DataFrame) -> DataFrame:
+def migrate(catalog: DataFrame, metafields: DataFrame, profiles: DataFrame, among: Column | bool = True) -> DataFrame:
     """The whole catalog after migration, plus ``migrated`` and ``migration_error``.
 
-    Only products of the stores in ``profiles`` that have an old-style SKU are touched, and only those are
-    shuffled. A product changes wholly or not at all; if not, the error is 'variant_count', 'sku', 'title',
-    'barcode' or 'decode'. The rewritten products are stored, so reading the result again is cheap.
+    Only products of the stores in ``profiles`` that meet the condition ``among`` and have an old-style SKU are
+    touched, and only those are shuffled. A product changes wholly or not at all; if not, the error is
+    'variant_count', 'sku', 'title', 'barcode' or 'decode'. The rewritten products are stored, so reading the result
+    again is cheap.
     """
     flagged = with_settings(catalog, profiles, "sku_check", "sku_prefix", how="left").withColumn(
-        "stale", F.col("sku_check").isNotNull() & needs_migration()
+        "stale", F.lit(among) & F.col("sku_check").isNotNull() & needs_migration()
     )
-    stale = flagged.where("stale").selectExpr(*catalog.columns)
+    stale = materialize(flagged.where("stale").selectExpr(*catalog.columns))
     rewritten = materialize(_rewrite(stale, prefilter(metafields, stale.selectExpr("id AS product_id"))))
     untouched = flagged.where("NOT stale").selectExpr(*catalog.columns, "false AS migrated")
     return untouched.unionByName(rewritten, allowMissingColumns=True)

@@ -37,12 +37,15 @@ def choose_variants(catalog: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def screen_products(catalog: DataFrame, metafields: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Every product ready for publication, with its store's settings and a ``reject_reason`` if it has no offer.
+def screen_products(
+    catalog: DataFrame, metafields: DataFrame, profiles: DataFrame, among: Column | bool = True
+) -> DataFrame:
+    """``screen_migrated``, after the stores with one offer per product have migrated their products ``among`` all."""
+    return screen_migrated(migrate(catalog, metafields, profiles.where("NOT variant_grain"), among), profiles)
 
-    Stores with one offer per product migrate their old-style SKUs first.
-    """
-    products = migrate(catalog, metafields, profiles.where("NOT variant_grain"))
+
+def screen_migrated(products: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every product ready for publication, with its store's settings and a ``reject_reason`` if it has no offer."""
     reason = (
         F.when(F.expr("variant_grain IS NULL"), "store")
         .when(F.col("variant_grain"), F.expr("if(size(variants.id) = 0, 'variant_count', NULL)"))

@@ -24,6 +24,11 @@ def product_pages(catalog: DataFrame, profiles: DataFrame, page_size: int = PAGE
     return paginate(with_settings(catalog.select("store", "id"), profiles, how="left_semi"), "id", page_size)
 
 
+def within_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The rows from their store's ``first_page`` through its ``last_page``, if it has one, joined to those ranges."""
+    return rows.join(ranges, "store").where("page BETWEEN first_page AND coalesce(last_page, page)")
+
+
 def store_sizes(catalog: DataFrame, profiles: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each profiled store's ``product_count`` and ``page_count``. A full last page is followed by an empty one."""
     stores = profiles.selectExpr("store", "0L AS products")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,7 @@ class PlanRules:
         drop_limit: a price is lowered only if the gap is below this.
         predicate: Spark SQL over ``PREDICATE_COLUMNS`` that replaces the four rules above.
         budget: updates per store and day.
+        budget_share: lowers a day's budget to this share of its priced and unpriced rows, zero costs being both.
     """
 
     gap_threshold: Decimal | int = 2
@@ -45,6 +47,7 @@ class PlanRules:
     drop_limit: Decimal | int = -8
     predicate: str | None = None
     budget: int = 50_000
+    budget_share: Fraction | None = None
 
 
 def gap_reason(rules: PlanRules, rise: str = "rise") -> Column:
@@ -69,33 +72,41 @@ def plan_updates(prices: DataFrame, rules: PlanRules) -> DataFrame:
     Stock on sale without a usable cost, rises and restocks are always planned. Drops cost money, so they
     only fill what is left of the budget, dearest books first. ``prices`` is read several times.
     """
-    admitted = _admit_without_old_price(prices.where(_UNPRICED), rules.budget)
+    budget = rules.budget
+    if rules.budget_share is not None:
+        budgets = broadcast_summary(prices.groupBy(*STORE_DAY).agg(_day_budget(rules).alias("budget")))
+        prices, budget = prices.join(budgets, STORE_DAY), F.max("budget")
+    admitted = _admit_without_old_price(prices.where(_UNPRICED), budget)
     unpriced = admitted.where(f"{_ASSUMED_STOCK} > 0").withColumn("reason", F.lit("unpriced"))
     if rules.predicate:
-        priced = _admit_without_old_price(prices.where("basic_price IS NOT NULL"), rules.budget, after=admitted)
+        priced = _admit_without_old_price(prices.where("basic_price IS NOT NULL"), budget, after=admitted)
         chosen = where_predicate(priced.withColumn("quantity", F.expr(_ASSUMED_STOCK)), rules.predicate)
         planned = unpriced.unionByName(chosen.withColumn("reason", F.lit("match")))
     else:
         chosen = prices.withColumn("reason", gap_reason(rules)).where("reason IS NOT NULL")
-        planned = fill_budget(unpriced.unionByName(chosen), F.expr("reason = 'drop'"), _dearest_first(), rules.budget)
+        planned = fill_budget(unpriced.unionByName(chosen), F.expr("reason = 'drop'"), _dearest_first(), budget)
     planned = planned.withColumns(
         {"sort_value": _sort_value(), "quantity": F.expr("if(reason = 'unpriced', NULL, quantity)")}
     )
     return planned.selectExpr(*STORE_DAY, *UPDATE_COLUMNS, "reason").distinct()
 
 
-def summarize_plan(prices: DataFrame, plan: DataFrame) -> DataFrame:
-    """Per store and day, how many costs are null, zero and known, and how many updates are planned."""
-    rows = prices.selectExpr(*STORE_DAY, "basic_price", "false AS planned").union(
-        plan.selectExpr(*STORE_DAY, "NULL", "true")
+def summarize_plan(prices: DataFrame, plan: DataFrame, rules: PlanRules) -> DataFrame:
+    """Per store and day, the null, zero and known costs, the known ones that the budget admits, and the updates."""
+
+    def admitted(rows: str, room: Column) -> Column:
+        required = F.expr(f"count_if({rows} AND old_price IS NOT NULL)")
+        return F.greatest(required, F.least(F.expr(f"count_if({rows})"), room))
+
+    budget = _day_budget(rules)
+    costs = prices.groupBy(*STORE_DAY).agg(
+        F.expr("count_if(basic_price IS NULL) AS null_costs"),
+        F.expr("count_if(basic_price = 0) AS zero_costs"),
+        F.expr("count(basic_price) AS priced_rows"),
+        admitted("basic_price IS NOT NULL", budget - admitted(_UNPRICED, budget)).alias("admitted_priced_rows"),
     )
-    figures = [
-        "count_if(NOT planned AND basic_price IS NULL) AS null_costs",
-        "count_if(basic_price = 0) AS zero_costs",
-        "count(basic_price) AS priced_rows",
-        "count_if(planned) AS plan_rows",
-    ]
-    return rows.groupBy(*STORE_DAY).agg(*map(F.expr, figures))
+    updates = plan.groupBy(*STORE_DAY).agg(F.count("*").alias("plan_rows"))
+    return costs.join(updates.hint("merge"), STORE_DAY, "left").fillna(0, ["plan_rows"])
 
 
 def select_by_gap(prices: DataFrame, alternatives: Sequence[PlanRules]) -> DataFrame:
@@ -158,7 +169,7 @@ def sweep_thresholds(prices: DataFrame, thresholds: Sequence[int], drop_limits:
     return swept.selectExpr(*STORE_DAY, "inline_outer(outcomes)")
 
 
-def _admit_without_old_price(rows: DataFrame, budget: int, after: DataFrame | None = None) -> DataFrame:
+def _admit_without_old_price(rows: DataFrame, budget: Budget, after: DataFrame | None = None) -> DataFrame:
     """Rows with a current price, and the cheapest others that fit once ``after`` has had its share."""
     claims = rows.withColumn("_earlier", F.lit(False))
     if after is not None:
@@ -167,6 +178,14 @@ def _admit_without_old_price(rows: DataFrame, budget: int, after: DataFrame | No
     return admitted.where("NOT _earlier").drop("_earlier")
 
 
+def _day_budget(rules: PlanRules) -> Column:
+    """The aggregate for the budget of a store and day's prices."""
+    if (share := rules.budget_share) is None:
+        return F.lit(rules.budget)
+    rows = f"count(basic_price) + count_if({_UNPRICED})"
+    return F.expr(f"least({rules.budget}, (({rows}) * {share.numerator}) div {share.denominator})")
+
+
 def _sort_value() -> Column:
     return F.expr(f"CASE reason WHEN 'unpriced' THEN old_price WHEN 'restock' THEN 0 ELSE gap END::{MONEY}")
 

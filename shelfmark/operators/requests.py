@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +25,14 @@ _LISTED = """feed_id merchant_id product_id variant_id price availability item_c
     shipping_label""".split()
 
 
-def pack_actions(actions: DataFrame, profiles: DataFrame, size: int = feed.REQUEST_SIZE) -> DataFrame:
-    """Cut each store and tier's updates, or deletes, into requests of ``size`` in work order."""
-    queue = [*STORE_TIER, "action"]
+def pack_actions(
+    actions: DataFrame, profiles: DataFrame, size: int = feed.REQUEST_SIZE, within: Sequence[str] = ()
+) -> DataFrame:
+    """Cut each store and tier's updates, or deletes, into requests of ``size`` in work order.
+
+    A request holds only actions that are equal in the columns ``within``.
+    """
+    queue = [*STORE_TIER, *within, "action"]
     numbered = close_gaps(actions, queue, "work_no", "n")
     requests = numbered.groupBy(*queue, F.expr(f"n div {size} AS request_no")).agg(
         F.expr("sort_array(collect_list(struct(n, feed_id, price, availability))) AS entries"),
@@ -84,6 +91,18 @@ def pack_pages(offers: DataFrame, taxes: Taxes, size: int = feed.REQUEST_SIZE) -
     )
 
 
+def pack_documents(entries: DataFrame, taxes: Taxes) -> DataFrame:
+    """Insert requests from entries with ``store``, ``request_no``, ``batch_id``, ``merchant_id`` and ``document``."""
+    requests = entries.groupBy("store", "request_no").agg(
+        F.expr("sort_array(collect_list(struct(batch_id, merchant_id, document))) AS entries")
+    )
+
+    def entry(packed: Column) -> Column:
+        return feed.insert_entry(packed.batch_id, packed.merchant_id, taxes.added_to(packed.document))
+
+    return requests.select("store", "request_no", feed.request_body(F.transform("entries", entry)).alias("body"))
+
+
 def packed_offers(requests: DataFrame) -> DataFrame:
     """One row per offer in insert requests, with its place in them."""
     offers = requests.selectExpr(*STORE_PAGE, "request_no", "inline(offers)")

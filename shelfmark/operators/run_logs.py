@@ -132,10 +132,11 @@ def finished_tiers(work: DataFrame, run: Sequence[str], tier_size: Column) -> Da
     return tiers.selectExpr("*", "tier_size AS done_count", f"'{DONE}' AS note")
 
 
-def as_log_rows(rows: DataFrame, log: DataFrame, order: Sequence[str]) -> DataFrame:
+def as_log_rows(rows: DataFrame, log: DataFrame, order: Sequence[str], *, few: bool = False) -> DataFrame:
     """Stamp rows for appending to ``log``: its columns and types, the time, and a ``seq`` after all of its own.
 
-    Rows without a ``run_id`` and ``run_date`` open a new run today.
+    Rows without a ``run_id`` and ``run_date`` open a new run today. If they are a ``few`` per store, they are
+    sorted without a shuffle.
     """
     last_seq, last_run = log.agg(F.max("seq"), F.max("run_id")).first()
     stamps = {
@@ -145,7 +146,8 @@ def as_log_rows(rows: DataFrame, log: DataFrame, order: Sequence[str]) -> DataFr
         "logged_at": F.current_timestamp(),
     }
     rows = rows.withColumns({column: F.lit(None) for column in ("run_id", "run_date") if column not in rows.columns})
-    stamped = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(stamps)
+    ranges = rows.coalesce(1) if few else rows.repartitionByRange(*order)
+    stamped = ranges.sortWithinPartitions(*order).withColumns(stamps)
     return stamped.select(*(F.col(field.name).cast(field.dataType) for field in log.schema))
 
 

@@ -52,9 +52,8 @@ def on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def spanning(days: DataFrame) -> Column:
-    """A condition for the range of dates in ``days``. Unlike a join, it lets a scan skip other days' files."""
-    first, last = days.agg(F.min("run_date"), F.max("run_date")).first()
-    return F.col("run_date").between(first, last)
+    """A condition for the dates in the summary ``days``. Unlike a join, it lets a scan skip other days' files."""
+    return F.col("run_date").isin(days.coalesce(1).agg(F.collect_set("run_date")).first()[0])
 
 
 def on_latest_days(rows: DataFrame) -> DataFrame:

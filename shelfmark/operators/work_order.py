@@ -22,6 +22,11 @@ def with_tiers(updates: DataFrame) -> DataFrame:
     return updates.selectExpr("store", *UPDATE_COLUMNS).withColumn("tier", tier)
 
 
+def workable(updates: DataFrame) -> DataFrame:
+    """The updates that have both ids and a ``tier``."""
+    return with_tiers(updates).where(_WORKABLE)
+
+
 def unworkable(updates: DataFrame) -> DataFrame:
     """The updates that cannot be ordered, with the ``reject_reason`` 'id' or 'tier'."""
     reason = F.expr("if(product_id IS NULL OR variant_id IS NULL, 'id', 'tier')")
@@ -34,7 +39,7 @@ def order_work(updates: DataFrame) -> DataFrame:
     Tiers come in order. Within one, products come by their most urgent update, and a product's rows stay
     together so that its feed offer is decided once.
     """
-    work = with_tiers(updates).where(_WORKABLE)
+    work = workable(updates)
     urgency = work.groupBy(*TIER_PRODUCT).agg(F.max("sort_value").alias("urgency"))
     order = [
         "tier",
@@ -59,6 +64,18 @@ def with_product_ranks(work: DataFrame) -> DataFrame:
     return ranked.selectExpr("store", "work_no", "tier", "product_rank", *UPDATE_COLUMNS)
 
 
+def account_for_lines(updates: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each distinct line of an update list with its ``line_count``, and what its change did or why it has none.
+
+    ``changes`` must carry the ``sort_value`` and ``quantity`` of their updates.
+    """
+    line = ["store", *UPDATE_COLUMNS]
+    effects = changes.select(*line, "work_no", "tier", "outcome", "old_price", "new_price", "new_quantity")
+    counted = updates.groupBy(*line).agg(F.count("*").alias("line_count"))
+    outcome = F.expr("coalesce(outcome, if(product_id IS NULL OR variant_id IS NULL, 'no_id', 'no_tier'))")
+    return skew_join(counted, effects, line, "left", nulls_match=True).withColumn("outcome", outcome)
+
+
 def gather_variants(work: DataFrame, part_size: int) -> DataFrame:
     """Each product's variants and costs within a tier, as lists in work order.
 
@@ -74,7 +91,7 @@ def gather_variants(work: DataFrame, part_size: int) -> DataFrame:
 
 def size_tiers(updates: DataFrame) -> DataFrame:
     """Rows, variants and products per store and tier, empty tiers included."""
-    work = with_tiers(updates).where(_WORKABLE).distinct()
+    work = workable(updates).distinct()
     products = work.groupBy(*TIER_PRODUCT).count().selectExpr(*STORE_TIER, "count AS product_rows")
     variants = work.select(*STORE_TIER, "variant_id").distinct()
     every_tier = updates.select("store").distinct().withColumn("tier", F.explode(F.lit(list(TIERS))))

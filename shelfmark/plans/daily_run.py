@@ -4,32 +4,29 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfmark.functions.errors import is_done
 from shelfmark.functions.tiers import TIERS
-from shelfmark.operators import repricing, run_logs, work_order
+from shelfmark.operators import repricing
+from shelfmark.operators.catalog_edits import with_products
 from shelfmark.operators.feed_actions import DELETE_TIERS, derive_actions
 from shelfmark.operators.joins import broadcast_summary, unmatched
 from shelfmark.operators.planning import PlanRules
 from shelfmark.operators.requests import pack_actions
-from shelfmark.operators.stores import latest_days, on_days, only, spanning
+from shelfmark.operators.stores import on_days, only
+from shelfmark.plans.day_work import DayWork
 from shelfmark.plans.intake import Intake
 from shelfmark.plans.planning import DEFAULT_RULES, planned_days, store_plans, stored_plans
 from shelfmark.plans.reinsertion import rebuild_offers
-from shelfmark.schemas import OFFER_KEY, STORE_DAY, STORE_TIER, TABLES
+from shelfmark.schemas import OFFER_KEY, STORE_DAY
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
 from shelfmark.workspace import concurrently, materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
-DAY_TIER = [*STORE_DAY, "tier"]
-
 
 def daily_repricing_run(
     spark: SparkSession,
@@ -47,52 +44,37 @@ def daily_repricing_run(
     """Plan and apply each store's price changes for ``day``, or for its latest day with inventory.
 
     Returns one row per variant that was reached, with its state before and after. A run that failed, or
-    was held back by ``last_tier``, is finished by calling again with the same ``out_dir``: stored plans
-    are reused and tiers that ``price_log`` has as 'Done' are not written again.
+    was held back by ``last_tier``, is finished by calling again with the same ``out_dir``: stored plans and
+    changes are reused, and tiers that ``price_log`` has as 'Done' are not written again.
 
-    Stores the rejected lines, the ``plan``, the stores with ``empty_plans``, and ``changes`` and
-    ``feed_requests`` per store, day and tier. Once no tier is left, it stores the next ``catalog``, and
-    ``insert_requests`` for updated offers that the feed lacks. That catalog holds the changes of this call's
-    ``stores`` only, so runs over different stores should not share an ``out_dir``.
+    Stores the rejected lines, the ``plan``, the stores with ``empty_plans``, and ``changes`` and ``feed_requests`` per
+    store, day and tier. For each store that has no tier left, it stores ``insert_requests`` for updated offers that the
+    feed lacks, and replaces that store's products in the ``catalog`` snapshot, with the migrations behind the inserts.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    intake = Intake.of(inputs, stores, day, landing_dir)
-    days = latest_days(intake.inventory)
-    summaries = _plan_missing_days(intake, days, rules, outputs)
-    work, _ = concurrently(
+    with scratch_scope():
+        intake, days = Intake.of(inputs, stores, day, landing_dir).latest()
+        concurrently(
+            spark, lambda: _plan_missing_days(intake, days, rules, outputs), lambda: intake.quarantine(outputs)
+        )
+    summaries = broadcast_summary(on_days(planned_days(outputs), days))
+    work = DayWork(inputs, outputs, days, stored_plans(outputs, summaries), last_tier)
+    concurrently(
         spark,
-        lambda: work_order.order_work(stored_plans(outputs, summaries)),
+        lambda: work.store_changes(restock_unchanged),
         lambda: _report_empty_plans(only(inputs.profiles, stores), summaries, outputs),
     )
-
-    log = outputs.history("price_log", TABLES["price_log"])
-    tiers = run_logs.finished_tiers(work.join(days, "store"), ["run_date"], F.count_distinct("product_id"))
-    open_tiers = broadcast_summary(tiers.join(log.where(is_done(F.col("note"))), DAY_TIER, "left_anti"))
-    due, held_back = open_tiers.where(F.col("tier") <= last_tier), open_tiers.where(F.col("tier") > last_tier)
-    if not due.isEmpty():
+    if not work.due.isEmpty():
         with scratch_scope():
-            # All tiers are replayed, since later ones build on earlier ones, but only the due ones are stored.
-            catalog = inputs.table("catalog_products")
-            replayed = repricing.apply_updates(work, catalog, inputs.profiles, restock_unchanged=restock_unchanged)
-            _Effects(inputs, outputs, days, materialize(replayed)).store(due, delete_tiers, held_back.isEmpty())
-        checkpoints = due.withColumn("run_id", F.date_format("run_date", "yyyyMMdd").cast("bigint"))
-        outputs.write("price_log", run_logs.as_log_rows(checkpoints, log, DAY_TIER))
-
-    changes = on_days(outputs.read("changes", f"{repricing.CHANGE_SCHEMA}, run_date date").where(spanning(days)), days)
-    return days.join(repricing.net_changes(changes).drop("compare_at_price"), "store")
+            _store_effects(work, delete_tiers)
+    work.finish()
+    return days.join(repricing.net_changes(work.changes()).drop("compare_at_price"), "store")
 
 
-def _plan_missing_days(intake: Intake, days: DataFrame, rules: PlanRules, outputs: Outputs) -> DataFrame:
-    """Set the bad lines aside, plan the ``days`` that have no stored plan, and return all their summaries."""
-
-    def plan() -> None:
-        unplanned = broadcast_summary(days.join(planned_days(outputs), STORE_DAY, "left_anti"))
-        if not unplanned.isEmpty():
-            store_plans(intake.on_days(unplanned).prices(), rules, outputs)
-
-    with scratch_scope():
-        concurrently(outputs.spark, plan, lambda: intake.quarantine(outputs, days.agg(F.min("run_date")).first()[0]))
-    return broadcast_summary(on_days(planned_days(outputs), days))
+def _plan_missing_days(intake: Intake, days: DataFrame, rules: PlanRules, outputs: Outputs) -> None:
+    unplanned = broadcast_summary(days.join(planned_days(outputs), STORE_DAY, "left_anti"))
+    if not unplanned.isEmpty():
+        store_plans(materialize(intake.on_days(unplanned).prices()), rules, outputs, unplanned)
 
 
 def _report_empty_plans(stores: DataFrame, summaries: DataFrame, outputs: Outputs) -> None:
@@ -102,39 +84,24 @@ def _report_empty_plans(stores: DataFrame, summaries: DataFrame, outputs: Output
         logger.warning("%d store(s) have nothing to update; see %s", count, outputs.path("empty_plans"))
 
 
-@dataclass(frozen=True)
-class _Effects:
-    """Everything that follows from the ``changes`` of the stores' ``days``."""
-
-    inputs: Inputs
-    outputs: Outputs
-    days: DataFrame
-    changes: DataFrame
-
-    def store(self, due: DataFrame, delete_tiers: Sequence[int], finishing: bool) -> None:
-        """Store the changes and requests of the ``due`` tiers and, if ``finishing``, the day's end state."""
-        spark, profiles = self.inputs.spark, self.inputs.profiles
-        catalog = self.inputs.table("catalog_products")
-        actions, repriced, _ = concurrently(
-            spark,
-            lambda: materialize(derive_actions(self.changes, catalog, profiles, delete_tiers)),
-            lambda: self._store_catalog(catalog) if finishing else None,
-            lambda: self._store_tiers("changes", self.changes, due),
-        )
-        concurrently(
-            spark,
-            lambda: self._store_tiers("feed_requests", pack_actions(actions, profiles), due),
-            lambda: self._store_inserts(actions, repriced) if finishing else None,
-        )
-
-    def _store_tiers(self, name: str, rows: DataFrame, due: DataFrame) -> None:
-        self.outputs.replace(name, rows.join(due.select(*DAY_TIER), STORE_TIER), DAY_TIER)
+def _store_effects(work: DayWork, delete_tiers: Sequence[int]) -> None:
+    """Store the feed requests of the due tiers, and the end state of the stores that finish their day."""
+    inputs, changes = work.inputs, work.changes().join(work.due, "store", "left_semi")
+    actions = materialize(derive_actions(changes, inputs.table("catalog_products"), inputs.profiles, delete_tiers))
+    concurrently(
+        inputs.spark,
+        lambda: work.store_due_tiers("feed_requests", pack_actions(actions, inputs.profiles)),
+        lambda: work.finishing.isEmpty() or _store_end_state(work, actions.join(work.finishing, "store")),
+    )
 
-    def _store_catalog(self, catalog: DataFrame) -> DataFrame:
-        return self.outputs.write("catalog", repricing.next_catalog(catalog, repricing.net_changes(self.changes)))
 
-    def _store_inserts(self, actions: DataFrame, catalog: DataFrame) -> None:
-        updated = actions.where("action = 'update'").select(*OFFER_KEY).distinct()
-        missing = materialize(unmatched(updated, self.inputs.table("feed_offers"), OFFER_KEY))
-        requests = rebuild_offers(missing, catalog, self.inputs, self.outputs)
-        self.outputs.replace("insert_requests", requests.join(self.days, "store"), STORE_DAY)
+def _store_end_state(work: DayWork, actions: DataFrame) -> None:
+    inputs, repriced = work.inputs, work.repriced_catalog()
+    updated = actions.where("action = 'update'").select(*OFFER_KEY).distinct()
+    missing = materialize(unmatched(updated, inputs.table("feed_offers"), OFFER_KEY))
+    requests, migrated = rebuild_offers(missing, repriced, inputs)
+    concurrently(
+        inputs.spark,
+        lambda: work.outputs.replace("insert_requests", requests.join(work.days, "store"), STORE_DAY),
+        lambda: work.store_catalog(with_products(repriced, migrated)),
+    )

@@ -1,61 +1,102 @@
-"""Jobs that talk to the feed and the storefronts through a client that the caller supplies."""
+"""Jobs that talk to the feed and the storefronts through a client that the caller supplies.
+
+The calls go out in steps whose results are stored one by one, so a lost task or application repeats at most one step.
+"""
 
 from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.operators import delivery
-from shelfmark.operators.delivery import Clock, SaveLimits, Saver, Transport
+from shelfmark.operators.delivery import SAVE_SCHEMA, Clock, SaveLimits, Saver, Transport
 from shelfmark.operators.feed_calls import request_entries
+from shelfmark.operators.joins import broadcast_summary
+from shelfmark.operators.numbering import number_rows
 from shelfmark.sources.outputs import Outputs
+from shelfmark.workspace import materialize_in_steps, scratch_scope
 
 DEFAULT_LIMITS = SaveLimits()
+CALLS_PER_STEP = 200
+SAVES_PER_STEP = 1_000
 
-_REQUEST_KEY = ["store", "run_date", "batch", "tier", "page", "request_no"]
+_REQUEST_ORDER = ["run_date", "batch", "tier", "flush_no", "page", "request_no"]
+_SAVE_KEY = ["work_no", "run_id", "store"]
 
 
 def as_calls(requests: DataFrame, endpoint: str | None = None) -> DataFrame:
     """Stored requests as calls for ``deliver_requests``. Without an ``endpoint``, their ``action`` tells it.
 
-    A call's id is a hash of its request's key and body, so the same request always gets the same one.
+    A call's ``position`` is its request's day, tier, page and number, as far as it has those. Its id is a hash of
+    that and the body, so the same request always gets the same one.
     """
     target = F.lit(endpoint) if endpoint else F.expr("if(action = 'update', 'inventory', action)")
-    key = [column for column in _REQUEST_KEY if column in requests.columns]
+    present = {column: F.col(column) for column in requests.columns}
+    types = dict.fromkeys(_REQUEST_ORDER, "bigint") | {"run_date": "date"}
+    position = [present.get(column, F.lit(None)).cast(kind).alias(column) for column, kind in types.items()]
     return requests.select(
-        F.sha2(F.concat_ws("\t", *key, "body"), 256).alias("call_id"),
+        F.sha2(F.concat_ws("\t", "store", *position, "body"), 256).alias("call_id"),
         "store",
+        F.struct(*position).alias("position"),
         target.alias("endpoint"),
         F.col("body").alias("request_body"),
     )
 
 
-def deliver_requests(
-    requests: DataFrame, transport: Transport, out_dir: str | None = None, *, senders: int | None = None, steps: int = 1
-) -> DataFrame:
-    """Send batch requests and return one stored result per call in the outbox.
+def deliver_requests(calls: DataFrame, transport: Transport, out_dir: str | None = None, **options) -> DataFrame:
+    """``queue_calls`` and then ``send_outbox``, which takes the ``options``."""
+    outputs = Outputs(calls.sparkSession, out_dir)
+    queue_calls(calls, outputs)
+    return send_outbox(outputs.spark, outputs.root, transport, **options)
+
 
-    ``requests`` has ``call_id``, ``store``, ``endpoint`` and ``request_body``; the transport gets each
-    whole row. New calls are stored in ``outbox`` before anything is sent, and results in ``responses``.
-    Calling again sends only the calls that have no stored answer. The calls go out in ``steps`` that are
-    stored one by one, which limits how many are sent again if the application dies.
+def queue_calls(calls: DataFrame, outputs: Outputs) -> None:
+    """Add the calls that it lacks to the ``outbox``.
+
+    They have ``call_id``, ``store``, ``endpoint`` and ``request_body``, perhaps a ``position``, and whatever else the
+    transport should see.
     """
-    spark = requests.sparkSession
-    outputs = Outputs(spark, out_dir)
     entry_count = F.coalesce(F.array_size(request_entries(F.col("request_body"))), F.lit(0))
-    requests = requests.dropDuplicates(["call_id"]).withColumn("entry_count", entry_count)
-    outputs.write("outbox", requests.join(outputs.history("outbox", requests.schema), "call_id", "left_anti"))
+    calls = calls.dropDuplicates(["call_id"]).withColumn("entry_count", entry_count)
+    outputs.write("outbox", calls.join(outputs.history("outbox", calls.schema), "call_id", "left_anti"))
+
 
-    answered = outputs.history("responses", delivery.result_schema(requests)).where("delivered")
-    waiting = outputs.history("outbox", requests.schema).join(answered, "call_id", "left_anti")
-    results = answered
-    for step in range(steps):
-        calls = waiting.where(F.pmod(F.xxhash64("call_id"), steps) == step)
-        sent = delivery.send_requests(calls, transport, senders or spark.sparkContext.defaultParallelism)
-        results = results.union(outputs.write("responses", sent))
-    return results
+def send_outbox(
+    spark: SparkSession,
+    out_dir: str,
+    transport: Transport,
+    *,
+    senders: int | None = None,
+    calls_per_step: int = CALLS_PER_STEP,
+    in_order: bool = True,
+    halt_on_failure: bool = False,
+) -> DataFrame:
+    """Send the calls in ``outbox`` that have no stored answer, and return the current result of every call.
+
+    Each step's results are appended to ``attempts``; ``responses`` keeps the latest one per call. A store's calls go
+    out one after another by ``position``, or else by id. Without ``in_order`` they are spread over all ``senders``,
+    which suits inserts. A step has at most ``calls_per_step`` calls per store or sender.
+
+    A failed call is sent again by the next run, and so after calls that came later. Where that could let an older price
+    land last, ``halt_on_failure`` holds back the rest of the store's calls as well.
+    """
+    outputs, senders = Outputs(spark, out_dir), senders or spark.sparkContext.defaultParallelism
+    outbox = outputs.history("outbox", outputs.schema("outbox"))
+    results = delivery.result_schema(outbox)
+    waiting = outbox.join(outputs.history("attempts", results).where("delivered"), "call_id", "left_anti")
+    with scratch_scope():
+        halted = F.lit(False)
+        for calls in _in_steps(_with_turns(waiting, senders, in_order), calls_per_step):
+            sending = delivery.send_requests(calls.where(~halted), transport, senders, halt_on_failure)
+            failures = outputs.write("attempts", sending).where("NOT delivered")
+            if halt_on_failure:
+                halted |= F.col("store").isin(failures.agg(F.collect_set("store")).first()[0])
+    attempts = outputs.history("attempts", f"{results.toDDL()}, version int")
+    latest = attempts.groupBy("call_id").agg(F.max_by(F.struct(*results.names), "version").alias("result"))
+    outputs.replace("responses", latest.select("result.*"), ["store"])
+    return outputs.read("responses", results)
 
 
 def save_to_storefronts(
@@ -64,14 +105,74 @@ def save_to_storefronts(
     out_dir: str | None = None,
     *,
     limits: SaveLimits = DEFAULT_LIMITS,
+    saves_per_step: int = SAVES_PER_STEP,
+    retry_deferred: bool = True,
     clock: Clock = time,
 ) -> DataFrame:
-    """Save one run's stored changes to the storefronts, and return the ``status`` of each.
+    """Give every stored change that alters a variant to ``save``, in work order, and return the ``status`` of each.
 
-    Results are stored in ``saves``. Calling again takes up the deferred changes. Failed ones are not
-    repeated, since a later change to the same variant may have been saved since.
+    ``save`` gets the change's whole row and the ``attempt``, and raises unless the storefront took it. A status is
+    'saved', 'failed', or 'deferred' if the store's run ended first. Results are appended to ``saves``, under a
+    ``run_id`` that tells lists apart: the ``run_date`` if the changes have one, and else a hash of the store's list.
+
+    After a crash, calling again goes on with the time that was left. After a finished run, it starts a new one over
+    the deferred changes if ``retry_deferred``. Failed ones are not repeated, since a later change to the variant may
+    have been saved since.
     """
-    outputs = Outputs(changes.sparkSession, out_dir)
-    settled = outputs.history("saves", delivery.SAVE_SCHEMA).where("status != 'deferred'")
-    waiting = changes.join(settled, ["work_no", "store"], "left_anti")
-    return settled.union(outputs.write("saves", delivery.save_changes(waiting, save, limits, clock)))
+    outputs, started = Outputs(changes.sparkSession, out_dir), clock.monotonic()
+    due = _with_run_ids(changes.where("outcome IN ('repriced', 'sold_out')"))
+    is_final = F.expr("status != 'deferred'") if retry_deferred else F.lit(True)
+
+    def saves() -> DataFrame:
+        return outputs.history("saves", f"{SAVE_SCHEMA}, version int").join(due, _SAVE_KEY, "left_semi")
+
+    def unsettled() -> DataFrame:
+        return due.join(outputs.history("saves", SAVE_SCHEMA).where(is_final), _SAVE_KEY, "left_anti")
+
+    with scratch_scope():
+        queued = number_rows(unsettled(), ["store"], ["run_id", "work_no"], "turn")
+        lanes = _lanes(queued)
+        used = saves().groupBy("store").agg(F.expr("max(struct(version, seconds_used)).seconds_used AS used"))
+        running, lane_count = broadcast_summary(lanes.join(used, "store", "left")), lanes.count()
+        for step in _in_steps(queued.where(F.col("turn") <= limits.max_calls), saves_per_step):
+            seconds_used = F.greatest("used", F.lit(clock.monotonic() - started))
+            batch = step.join(running, "store").withColumn("seconds_used", seconds_used)
+            stored = outputs.write("saves", delivery.save_changes(batch, save, limits, clock, lane_count))
+            progress = stored.groupBy("store").agg(F.count("*").alias("saves"), F.max("seconds_used").alias("used"))
+            running = broadcast_summary(lanes.join(progress.where(f"saves = {saves_per_step}").drop("saves"), "store"))
+            if running.isEmpty():
+                break
+
+    names = outputs.history("saves", SAVE_SCHEMA).columns
+    settled = saves().where(is_final).select(names)
+    deferred = unsettled().selectExpr(
+        "*", "'deferred' AS status", "0 AS attempts", "string(NULL) AS error_text", "0D AS seconds_used"
+    )
+    return settled.union(outputs.write("saves", deferred.select(names)))
+
+
+def _with_run_ids(changes: DataFrame) -> DataFrame:
+    if "run_date" in changes.columns:
+        return changes.withColumn("run_id", F.date_format("run_date", "yyyyMMdd").cast("bigint"))
+    fingerprint = F.bit_xor(F.xxhash64("work_no", "variant_id", "new_price", "new_quantity")).alias("run_id")
+    return changes.join(broadcast_summary(changes.groupBy("store").agg(fingerprint)), "store")
+
+
+def _lanes(rows: DataFrame) -> DataFrame:
+    """A ``lane`` from 0 for each store."""
+    lane = F.row_number().over(Window.orderBy("store")) - 1
+    return broadcast_summary(rows.select("store").distinct().withColumn("lane", lane))
+
+
+def _with_turns(calls: DataFrame, senders: int, in_order: bool) -> DataFrame:
+    """Add the ``lane`` of each call, and its ``turn`` there from 1."""
+    if in_order:
+        order = [column for column in ("position", "call_id") if column in calls.columns]
+        numbered = number_rows(calls, ["store"], order, "turn")
+        return numbered.join(_lanes(numbered), "store")
+    dealt = calls.withColumn("lane", F.pmod(F.hash("call_id"), senders))
+    return number_rows(dealt, ["lane"], ["call_id"], "turn")
+
+
+def _in_steps(rows: DataFrame, turns_per_step: int) -> list[DataFrame]:
+    return list(materialize_in_steps(rows, F.expr(f"(turn - 1) div {turns_per_step}")).values())

@@ -5,15 +5,22 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfmark.functions.feed import REQUEST_SIZE
 from shelfmark.operators import feed_calls, feed_state
 from shelfmark.operators.catalog_edits import of_kind
+from shelfmark.operators.documents import Taxes, published_document
+from shelfmark.operators.numbering import number_rows
 from shelfmark.operators.offers import build_offers
+from shelfmark.operators.requests import pack_documents
+from shelfmark.operators.stores import with_settings
+from shelfmark.plans.delivery import as_calls, queue_calls
 from shelfmark.plans.offers import screened_catalog
 from shelfmark.schemas import OFFER_KEY
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
-from shelfmark.workspace import concurrently
+from shelfmark.workspace import concurrently, materialize
 
 # No job reads the clock for its results. Pass the real time; this one only keeps trial runs repeatable.
 TRIAL_TIME = datetime(2024, 3, 2, 6, 30, tzinfo=UTC)
@@ -77,6 +84,34 @@ def patch_feed_images(spark: SparkSession, data_dir: str, out_dir: str | None =
     return patched.selectExpr(*OFFER_KEY, "image_link", "additional_image_links", "patched")
 
 
+def resubmit_edited_offers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, now: datetime = TRIAL_TIME
+) -> DataFrame:
+    """Insert each offer again, whole, that 'extend' or 'set_image' requests edit, and return the entries.
+
+    Queues the requests in ``outbox``, ready for ``delivery.send_outbox``. Stores the next ``feed_offers`` with both
+    edits, and the ``rejected_requests`` whose 'offer' or 'store' is unknown.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    offers, taxes = inputs.table("feed_offers"), Taxes.of(inputs.table("tax_rates"))
+    extensions, images = (of_kind(inputs.table("edit_requests"), kind) for kind in ("extend", "set_image"))
+    edited = feed_state.patch_images(feed_state.extend_lifetimes(offers, extensions, now), images)
+    due = with_settings(edited.where("was_extended OR patched"), inputs.profiles, "merchant_id")
+    details = ["merchant_id", "was_extended", "expiration_date", "patched", "image_link", "document"]
+    due = due.withColumn("document", published_document()).select(*OFFER_KEY, *details)
+    entries = number_rows(materialize(due), ["store"], ["feed_id"], "n").selectExpr(
+        *OFFER_KEY, f"(n - 1) div {REQUEST_SIZE} AS request_no", f"int((n - 1) % {REQUEST_SIZE}) AS batch_id", *details
+    )
+    rejected = feed_state.unsendable_requests(extensions.union(images), offers, inputs.profiles)
+    concurrently(
+        spark,
+        lambda: queue_calls(as_calls(pack_documents(entries, taxes), "insert"), outputs),
+        lambda: outputs.write("feed_offers", edited.selectExpr(*offers.columns)),
+        lambda: outputs.write("rejected_requests", rejected),
+    )
+    return entries.withColumn("document", taxes.added_to(F.col("document")))
+
+
 def reconcile_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the inserts, updates and deletes that bring the feed in line. Stores ``feed_corrections``."""
     inputs = Inputs(spark, data_dir)

@@ -5,18 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators import intake, pricing
 from shelfmark.operators.constraints import Constraints, find_violations
-from shelfmark.operators.joins import crowded_keys
-from shelfmark.operators.stores import on_days, only, spanning
+from shelfmark.operators.joins import broadcast_summary, crowded_keys
+from shelfmark.operators.stores import latest_days, on_days, only, spanning
+from shelfmark.schemas import STORE_DAY
 from shelfmark.sources.hand_offs import read_crawl_files, read_inventory_files
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
-from shelfmark.workspace import concurrently
+from shelfmark.workspace import concurrently, materialize
 
 INVENTORY_CONSTRAINTS = Constraints(
     primary_key=["variantid"], unique=["asin_condition"], not_null=["productid", "variantid", "price"]
@@ -25,10 +27,10 @@ INVENTORY_CONSTRAINTS = Constraints(
 
 @dataclass(frozen=True)
 class Intake:
-    """The crawl and inventory lines that a job works on, with the store settings."""
+    """The checked crawl and inventory lines that a job works on, with the store settings."""
 
     profiles: DataFrame
-    crawl_lines: DataFrame
+    checked_quotes: DataFrame
     checked_inventory: DataFrame
 
     @classmethod
@@ -45,22 +47,49 @@ class Intake:
             stock = read_inventory_files(inputs.spark, landing_dir, day)
         else:
             crawl, stock = inputs.table("crawl_quotes"), inputs.table("inventory_rows")
-        inventory = intake.check_inventory(stock, inputs.profiles)
-        return cls(inputs.profiles, only(crawl, stores, day), only(inventory, stores, day))
+        quotes, inventory = intake.check_quotes(crawl), intake.check_inventory(stock, inputs.profiles)
+        return cls(inputs.profiles, only(quotes, stores, day), only(inventory, stores, day))
 
     @property
     def quotes(self) -> DataFrame:
         """The accepted quotes."""
-        return intake.usable_quotes(self.crawl_lines)
+        return intake.accepted(self.checked_quotes)
 
     @property
     def inventory(self) -> DataFrame:
         """The accepted inventory rows."""
         return intake.accepted(self.checked_inventory)
 
+    def validated(self) -> Intake:
+        """The same lines, read and checked once and then stored, for a job that needs them several times."""
+        checks = (partial(materialize, intake.without_accepted_raw(lines)) for lines in self._lines)
+        return Intake(self.profiles, *concurrently(self.profiles.sparkSession, *checks))
+
+    def covered_days(self, stores: Sequence[str] | None = None, day: date | None = None) -> DataFrame:
+        """The stores and days that a run answers for: those with inventory lines, or ``day`` for all its ``stores``."""
+        if day:
+            return only(self.profiles, stores).select("store", F.lit(day).alias("run_date"))
+        return broadcast_summary(self.checked_inventory.select(*STORE_DAY).dropna().distinct())
+
+    def latest(self) -> tuple[Intake, DataFrame]:
+        """The ``validated`` lines of the dates that are some store's last with accepted inventory, and those days.
+
+        Each store's newest date is tried first. An older one is read only if all of the store's newer lines are
+        rejected.
+        """
+        untried, span = self.covered_days(), F.lit(False)
+        while True:
+            span |= spanning(untried.coalesce(1).groupBy("store").agg(F.max("run_date").alias("run_date")))
+            lines = self._where(span).validated()
+            days = latest_days(lines.inventory)
+            newer = untried.where(~span).coalesce(1).join(days.toDF("store", "found"), "store", "left")
+            untried = broadcast_summary(newer.where("found IS NULL OR run_date > found").drop("found"))
+            if untried.isEmpty():
+                return lines, days
+
     def crowded_books(self) -> DataFrame:
         """The books that a store crawled so often in one day that their quotes must be spread over tasks."""
-        return crowded_keys(self.crawl_lines, pricing.QUOTE_KEY, intake.usable_quotes)
+        return crowded_keys(self.checked_quotes, pricing.QUOTE_KEY, intake.accepted)
 
     def distinct_costs(self) -> DataFrame:
         """The distinct costs of all stocked variants."""
@@ -72,20 +101,23 @@ class Intake:
 
     def on_days(self, days: DataFrame) -> Intake:
         """Only the lines of the listed stores and days."""
-        span = spanning(days)
-        lines = (on_days(rows.where(span), days) for rows in (self.crawl_lines, self.checked_inventory))
-        return Intake(self.profiles, *lines)
-
-    def quarantine(self, outputs: Outputs, since: date | None = None) -> None:
-        """Store the rejected lines, from the day ``since`` on, as ``rejected_quotes`` and ``rejected_inventory``."""
-        recent = F.col("run_date") >= since if since else F.lit(True)
-        quotes, inventory = intake.check_quotes(self.crawl_lines.where(recent)), self.checked_inventory.where(recent)
+        return Intake(self.profiles, *(on_days(lines, days) for lines in self._where(spanning(days))._lines))
+
+    def quarantine(self, outputs: Outputs) -> None:
+        """Store the rejected lines as ``rejected_quotes`` and ``rejected_inventory``."""
         concurrently(
             outputs.spark,
-            lambda: outputs.write("rejected_quotes", intake.rejected(quotes)),
-            lambda: outputs.write("rejected_inventory", intake.rejected(inventory)),
+            lambda: outputs.write("rejected_quotes", intake.rejected(self.checked_quotes)),
+            lambda: outputs.write("rejected_inventory", intake.rejected(self.checked_inventory)),
         )
 
+    @property
+    def _lines(self) -> tuple[DataFrame, DataFrame]:
+        return self.checked_quotes, self.checked_inventory
+
+    def _where(self, condition: Column) -> Intake:
+        return Intake(self.profiles, *(lines.where(condition) for lines in self._lines))
+
 
 def accepted_quotes(inputs: Inputs) -> DataFrame:
     """The accepted quotes, for jobs that need no inventory."""

@@ -72,13 +72,20 @@ def offer_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_offers_by_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build fresh offers for the products of 'republish' requests. Stores ``rejected_requests``."""
-    inputs = Inputs(spark, data_dir)
+    """Build fresh offers for the products of 'republish' requests.
+
+    Stores the ``migrated_products`` behind them and the ``rejected_requests``.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     requests = of_kind(inputs.table("edit_requests"), "republish")
     products = materialize(listed_products(inputs.table("catalog_products"), requests))
     migrated = migrate(products, inputs.table("product_metafields"), inputs.profiles)
     resolved = offers.resolve_requests(requests, migrated, inputs.profiles)
-    Outputs(spark, out_dir).write("rejected_requests", offers.rejected_requests(resolved))
+    concurrently(
+        spark,
+        lambda: outputs.write("migrated_products", migrated.where("migrated").select(products.columns)),
+        lambda: outputs.write("rejected_requests", offers.rejected_requests(resolved)),
+    )
     return offers.requested_offers(resolved).selectExpr(*VARIANT_KEY, *_LOOKUP_COLUMNS)
 
 

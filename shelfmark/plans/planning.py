@@ -25,22 +25,23 @@ from shelfmark.workspace import concurrently, materialize
 DEFAULT_RULES = PlanRules()
 CHEAP_BOOK_RULES = PlanRules(cost_ceiling=100)
 THIN_MARGIN_PREDICATE = "basic_price BETWEEN 5 AND 150 AND (gap * 10 > basic_price OR quantity = 0)"
+UNDERPRICED_OR_NEW_PREDICATE = "basic_price > 0 AND (gap * 10 > basic_price OR (gap IS NULL AND quantity > 0))"
 
 PLAN_SCHEMA = f"""store string, run_date date, product_id bigint, variant_id bigint, basic_price {MONEY},
     sort_value {MONEY}, quantity int, reason string"""
 
 
-def store_plans(prices: DataFrame, rules: PlanRules, outputs: Outputs) -> DataFrame:
-    """Plan each store and day in ``prices``, store the plans, and return their rows.
+def store_plans(prices: DataFrame, rules: PlanRules, outputs: Outputs, days: DataFrame) -> DataFrame:
+    """Plan each store and day in the stored ``prices``, store the plans, and return their rows.
 
-    The summary is written last. It marks a plan as complete, also one that has no rows and so no file.
+    The files of all ``days`` are replaced, also where a plan is empty. The summary is written last, and marks a plan as
+    complete.
     """
-    prices = materialize(prices)
     plan = materialize(planning.plan_updates(prices, rules))
     summaries, _ = concurrently(
         outputs.spark,
-        lambda: broadcast_summary(planning.summarize_plan(prices, plan)),
-        lambda: outputs.replace("plan", plan, STORE_DAY, as_tsv=True),
+        lambda: broadcast_summary(planning.summarize_plan(prices, plan, rules)),
+        lambda: outputs.replace_days("plan", plan, days),
     )
     outputs.write("plan_summaries", summaries.coalesce(1))
     return plan
@@ -73,14 +74,38 @@ def plan_repricing(
 
     Stores ``plan`` as tab-separated files per store and day, and ``plan_summaries`` with the counts of
     null, zero and known costs. The prices come from the input tables, from the files in ``landing_dir``,
-    or from the lists that ``prepare_prices`` stored in ``lists_dir``.
+    whose rejected lines are stored too, or from the lists that ``prepare_prices`` stored in ``lists_dir``.
     """
-    outputs = Outputs(spark, out_dir)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     if lists_dir:
-        prices = only(stored_prices(spark, data_dir, lists_dir), stores, day)
-    else:
-        prices = Intake.of(Inputs(spark, data_dir), stores, day, landing_dir).prices()
-    return store_plans(prices, rules, outputs)
+        prices = materialize(only(stored_prices(spark, data_dir, lists_dir), stores, day))
+        days = only(Outputs(spark, lists_dir).filed_days("price_list"), stores, day)
+        return store_plans(prices, rules, outputs, days)
+    intake = Intake.of(inputs, stores, day, landing_dir)
+    if landing_dir:
+        intake = intake.validated()
+        intake.quarantine(outputs)
+    prices, days = concurrently(spark, lambda: materialize(intake.prices()), lambda: intake.covered_days(stores, day))
+    return store_plans(prices, rules, outputs, days)
+
+
+def plan_with_predicate_budget(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    predicate: str = UNDERPRICED_OR_NEW_PREDICATE,
+    budget: int = DEFAULT_RULES.budget,
+    budget_share: Fraction | None = Fraction(98, 100),
+    stores: Sequence[str] | None = None,
+    day: date | None = None,
+) -> DataFrame:
+    """Make the whole plan with a SQL predicate in place of the gap rules, and store it as ``plan_repricing`` does.
+
+    Variants that have a cost but no price yet fill what the others leave of the budget, and can then be selected.
+    """
+    rules = PlanRules(predicate=predicate, budget=budget, budget_share=budget_share)
+    return plan_repricing(spark, data_dir, out_dir, rules=rules, stores=stores, day=day)
 
 
 def plan_by_gap_mode(

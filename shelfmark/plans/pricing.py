@@ -34,19 +34,20 @@ def prepare_prices(
     rejected lines.
     """
     outputs = Outputs(spark, out_dir)
-    intake = Intake.of(Inputs(spark, data_dir), stores, day, landing_dir)
+    intake = Intake.of(Inputs(spark, data_dir), stores, day, landing_dir).validated()
+    days, crowded = concurrently(spark, lambda: intake.covered_days(stores, day), intake.crowded_books)
     current = intake.inventory.select(*STORE_DAY, "product_id", "variant_id", "old_price", "quantity")
 
     def store_costs() -> DataFrame:
-        joined = pricing.attach_costs(intake.inventory, intake.quotes.drop("crawl_time"), intake.crowded_books())
+        joined = pricing.attach_costs(intake.inventory, intake.quotes.drop("crawl_time"), crowded)
         costs = materialize(joined.select(*pricing.PRICE_COLUMNS))
-        outputs.replace("price_list", costs.drop("old_price", "quantity"), STORE_DAY, as_tsv=True)
+        outputs.replace_days("price_list", costs.drop("old_price", "quantity"), days)
         return costs
 
     return concurrently(
         spark,
         store_costs,
-        lambda: outputs.replace("current_prices", current, STORE_DAY, as_tsv=True),
+        lambda: outputs.replace_days("current_prices", current, days),
         lambda: intake.quarantine(outputs),
     )[0]
 
@@ -66,7 +67,7 @@ def unquoted_inventory(spark: SparkSession, data_dir: str, out_dir: str | None =
     """List the inventory that the crawl missed and why. Stores ``unquoted`` per store and day, tab-separated."""
     intake = Intake.of(Inputs(spark, data_dir))
     missed = materialize(pricing.explain_unquoted(intake.inventory, intake.quotes))
-    Outputs(spark, out_dir).replace("unquoted", missed, STORE_DAY, as_tsv=True)
+    Outputs(spark, out_dir).replace_days("unquoted", missed, intake.covered_days())
     return missed
 
 

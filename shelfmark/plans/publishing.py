@@ -2,78 +2,128 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.errors import DONE, is_done
 from shelfmark.operators import offers, paging, run_logs
 from shelfmark.operators.documents import Taxes
-from shelfmark.operators.joins import broadcast_if_small
+from shelfmark.operators.joins import broadcast_if_small, broadcast_summary
 from shelfmark.operators.paging import PAGE_SIZE, STORE_PAGE
 from shelfmark.operators.requests import INSERT_REQUEST_SCHEMA, pack_pages, packed_offers
 from shelfmark.operators.stores import only
+from shelfmark.plans.snapshots import current_catalog
 from shelfmark.schemas import TABLES
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
-from shelfmark.workspace import concurrently
+from shelfmark.workspace import concurrently, materialize_in_steps
+
+# By default a publication is stored in at most this many steps, each long enough to be worth a job of its own.
+MAX_STEPS = 16
+MIN_STEP_PAGES = 32
 
 # Starts the note of a failed write. No page is to blame for that, so it never makes a restart give one up.
 WRITE_FAILED = "Write failed: "
 
 
 class Publication:
-    """A catalog screened for offers and cut into pages, for the stores in ``profiles``."""
+    """A catalog cut into pages, for the stores in ``profiles``, with the products on those pages screened for offers.
+
+    With ``ranges``, which has each store's ``first_page`` and ``last_page``, no product on another page is migrated.
+    """
 
-    def __init__(self, inputs: Inputs, catalog: DataFrame, profiles: DataFrame, page_size: int = PAGE_SIZE):
-        self.screened, self.pages, self.sizes, self.taxes = concurrently(
+    def __init__(
+        self,
+        inputs: Inputs,
+        catalog: DataFrame,
+        profiles: DataFrame,
+        page_size: int = PAGE_SIZE,
+        ranges: DataFrame | None = None,
+    ):
+        def screen(among: Column | bool = True) -> DataFrame:
+            return offers.screen_products(catalog, inputs.table("product_metafields"), profiles, among)
+
+        def paginate() -> tuple[DataFrame, DataFrame]:
+            pages = paging.product_pages(catalog, profiles, page_size)
+            layout = paging.lay_out_pages(pages, paging.store_sizes(pages, profiles, page_size))
+            return pages, layout if ranges is None else paging.within_ranges(layout, ranges)
+
+        screened, (self._pages, self.layout), self._taxes = concurrently(
             inputs.spark,
-            lambda: offers.screen_products(catalog, inputs.table("product_metafields"), profiles),
-            lambda: paging.product_pages(catalog, profiles, page_size),
-            lambda: paging.store_sizes(catalog, profiles, page_size),
+            lambda: screen() if ranges is None else None,
+            paginate,
             lambda: Taxes.of(inputs.table("tax_rates")),
         )
-
-    def all_pages(self) -> DataFrame:
-        """Every store's pages with its ``product_count`` and ``page_count``, an empty last page included."""
-        return paging.lay_out_pages(self.pages, self.sizes).select(*STORE_PAGE, "product_count", "page_count")
-
-    def requests(self, chosen: DataFrame | None = None) -> DataFrame:
-        """The insert requests of the ``chosen`` pages, or of all."""
-        pages = self.pages if chosen is None else self.pages.join(chosen, STORE_PAGE, "left_semi")
-        return pack_pages(offers.build_offers(self.screened.join(pages.drop("store"), "id")), self.taxes)
-
-    def publish(self, due: DataFrame, progress: DataFrame, outputs: Outputs) -> DataFrame:
-        """Store the requests of the ``due`` pages, log the pages as done, and return the stored requests.
-
-        A store's requests go to a folder named after its ``pages_before`` in ``progress``, which must move
-        on only when stored pages are logged. If a run dies before logging, the next one then writes to that
-        same folder, so no offer is stored twice. A failure is logged against each store's first due page.
+        on_pages = F.lit(True) if ranges is None else _has_id_on(self.layout)
+        screened = screened if ranges is None else screen(on_pages)
+        self.catalog, self.screened = screened.select(catalog.columns), screened.where(on_pages)
+
+    def requests(self, products: DataFrame | None = None) -> DataFrame:
+        """The insert requests of some screened products with their ``page``, or of all."""
+        products = self.screened.join(self._pages.drop("store"), "id") if products is None else products
+        return pack_pages(offers.build_offers(products), self._taxes)
+
+    def publish(
+        self,
+        due: DataFrame,
+        progress: Callable[[DataFrame], DataFrame],
+        outputs: Outputs,
+        stores: Sequence[str] | None = None,
+        pages_per_step: int | None = None,
+    ) -> None:
+        """Store the migrated ``catalog``, the ``stores``' ``rejected_products``, and step by step the ``due`` pages.
+
+        A step's requests go to a folder per store, named after the ``pages_before`` that ``progress`` adds to the
+        store's first ``page`` of the step. That number must move on only when stored pages are logged. If a run dies
+        before logging, the next one then writes to that same folder, so no offer is stored twice.
         """
-        log = _page_log(outputs)
-        firsts = due.groupBy("store").agg(F.min("page").alias("page"))
-        firsts = broadcast_if_small(firsts.join(progress, "store", "left").fillna(0, ["pages_before"]))
-        folders = firsts.drop("page")
-
-        def append_to_log(pages: DataFrame, note: str) -> None:
-            outputs.write("page_log", run_logs.as_log_rows(pages.withColumn("note", F.lit(note)), log, STORE_PAGE))
+        first, last = due.agg(F.min("page"), F.max("page")).first()
+        if first is None:
+            return
+        concurrently(
+            outputs.spark,
+            lambda: outputs.write("catalog", self.catalog),
+            lambda: outputs.write("rejected_products", only(offers.rejected_products(self.screened), stores)),
+        )
+        size = pages_per_step or max(MIN_STEP_PAGES, math.ceil((last - first + 1) / MAX_STEPS))
+        step = F.expr(f"(page - {first}) div {size}")
+        pages = self._pages.join(due, STORE_PAGE, "left_semi").drop("store")
+        products = only(self.screened, stores).join(pages, "id")
+        steps = {0: products} if last - first < size else materialize_in_steps(products, step)
+        for number in range((last - first) // size + 1):
+            self._publish_step(due.where(step == number), steps.get(number, products.limit(0)), progress, outputs)
+
+    def _publish_step(
+        self, pages: DataFrame, products: DataFrame, progress: Callable[[DataFrame], DataFrame], outputs: Outputs
+    ) -> None:
+        """Store one step's requests and log its pages. A failure is logged against each store's first page."""
+        firsts = broadcast_summary(progress(pages.groupBy("store").agg(F.min("page").alias("page"))))
+        if firsts.isEmpty():
+            return
+
+        def append_to_log(rows: DataFrame, note: str) -> None:
+            noted = rows.withColumn("note", F.lit(note))
+            outputs.write("page_log", run_logs.as_log_rows(noted, _page_log(outputs), STORE_PAGE))
 
+        folders = firsts.drop("page")
         try:
-            outputs.replace("insert_requests", self.requests(due).join(folders, "store"), folders.columns)
+            outputs.replace("insert_requests", self.requests(products).join(folders, "store"), folders.columns)
         except Exception as error:
-            append_to_log(due.join(firsts, STORE_PAGE, "left_semi"), f"{WRITE_FAILED}{error}")
+            append_to_log(pages.join(firsts, STORE_PAGE, "left_semi"), f"{WRITE_FAILED}{error}")
             raise
-        append_to_log(due, DONE)
-        return _stored_requests(outputs).join(folders, folders.columns, "left_semi")
+        append_to_log(pages, DONE)
 
 
 def catalog_pages(spark: SparkSession, data_dir: str, *, page_size: int = PAGE_SIZE) -> DataFrame:
     """Lay out the pages that a publication of each profiled store walks through."""
     inputs = Inputs(spark, data_dir)
-    catalog, profiles = inputs.table("catalog_products"), inputs.profiles
-    pages = paging.product_pages(catalog, profiles, page_size)
-    return paging.lay_out_pages(pages, paging.store_sizes(catalog, profiles, page_size))
+    pages = paging.product_pages(inputs.table("catalog_products"), inputs.profiles, page_size)
+    return paging.lay_out_pages(pages, paging.store_sizes(pages, inputs.profiles, page_size))
 
 
 def insert_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,33 +147,24 @@ def publish_catalog(
     """Publish the stores' catalogs from ``start_page`` through ``end_page`` and return their offers.
 
     ``out_dir`` holds one publication. Calling again with it continues from its ``catalog`` snapshot and
-    skips the pages that its ``page_log`` has as done. ``pages_per_step`` limits how much work a failure can
-    undo. Also stores the ``insert_requests`` per store and the ``rejected_products``.
+    skips the pages that its ``page_log`` has as done. A failure undoes at most one step of ``pages_per_step``, by
+    default a ``MAX_STEPS``-th of the work. Also stores the ``insert_requests`` per store and the ``rejected_products``.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    catalog = inputs.table("catalog_products")
-    if outputs.has("catalog"):
-        catalog = outputs.latest("catalog", catalog.schema)
-    publication = Publication(inputs, catalog, only(inputs.profiles, stores), page_size)
-
-    longest = publication.sizes.agg(F.max("page_count")).first()[0] or 0
-    last_page = min(end_page or longest, longest)
-    in_range = F.col("page").between(start_page, last_page)
-    due = publication.all_pages().where(in_range).join(_done_pages(outputs), STORE_PAGE, "left_anti")
-    due = broadcast_if_small(due.selectExpr("*", f"least(page_count, {last_page}) AS end_page", "1 AS run_id"))
-
-    if not due.isEmpty():
-        concurrently(
-            spark,
-            lambda: outputs.write("catalog", publication.screened.selectExpr(*catalog.columns)),
-            lambda: outputs.write("rejected_products", only(offers.rejected_products(publication.screened), stores)),
-        )
-        step = pages_per_step or last_page
-        for first in range(start_page, last_page + 1, step):
-            pages = due.where(F.col("page").between(first, first + step - 1))
-            if not pages.isEmpty():
-                settled = _done_pages(outputs).join(_stored_requests(outputs), STORE_PAGE, "left_semi")
-                publication.publish(pages, settled.groupBy("store").agg(F.count("*").alias("pages_before")), outputs)
+    profiles, last_page = only(inputs.profiles, stores), F.lit(end_page).cast("int")
+    ranges = profiles.select("store", F.lit(start_page).alias("first_page"), last_page.alias("last_page"))
+    ranges = ranges if start_page > 1 or end_page is not None else None
+    publication = Publication(inputs, current_catalog(inputs, outputs), profiles, page_size, ranges)
+    due = publication.layout.join(_done_pages(outputs), STORE_PAGE, "left_anti")
+    due = broadcast_if_small(due.withColumns({"end_page": F.least("page_count", last_page), "run_id": F.lit(1)}))
+
+    def with_settled_pages(firsts: DataFrame) -> DataFrame:
+        settled = _done_pages(outputs).join(_stored_requests(outputs), STORE_PAGE, "left_semi")
+        counts = settled.groupBy("store").agg(F.count("*").alias("pages_before"))
+        return firsts.join(counts, "store", "left").fillna(0, ["pages_before"])
+
+    publication.publish(due, with_settled_pages, outputs, stores, pages_per_step)
+    in_range = F.col("page").between(start_page, F.coalesce(last_page, "page"))
     return packed_offers(only(_stored_requests(outputs), stores).where(in_range)).drop("product_id")
 
 
@@ -133,31 +174,39 @@ def resume_publishing(
     """Finish each store's latest logged publication and return the offers that were still to go.
 
     A run that was asked to stop short of its catalog's end still does. The input log is copied to
-    ``page_log`` on the first call and continued there, so another call publishes nothing.
+    ``page_log`` on the first call and continued there, so another call publishes nothing. The other tables are those
+    of ``publish_catalog``.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-
-    def find_restarts() -> DataFrame:
-        log = outputs.continue_log("page_log", inputs.table("page_log"))
-        attempts = log.where(F.isnull("note") | ~F.col("note").startswith(WRITE_FAILED))
-        restarts = run_logs.page_restarts(run_logs.latest_runs(attempts))
-        asked_end = "if(end_page < page_count, end_page, NULL) AS asked_end"
-        return broadcast_if_small(restarts.selectExpr("store", "run_id", "run_date", "next_page", asked_end))
-
-    publication, restarts = concurrently(
-        spark, lambda: Publication(inputs, inputs.table("catalog_products"), inputs.profiles, page_size), find_restarts
-    )
-    due = (
-        publication.all_pages()
-        .join(restarts, "store", "left")
-        .withColumn("end_page", F.least("page_count", "asked_end"))
-        .where("page BETWEEN coalesce(next_page, 1) AND end_page")
-    )
-    progress = restarts.selectExpr("store", "next_page - 1 AS pages_before")
-    published = packed_offers(publication.publish(broadcast_if_small(due), progress, outputs))
+    ranges = remaining_ranges(outputs.continue_log("page_log", inputs.table("page_log")), inputs.profiles)
+    _, published = publish_ranges(inputs, outputs, ranges, page_size)
     return published.selectExpr("store", "feed_id", "page", "request_no", "batch_id", "price", "availability", "link")
 
 
+def remaining_ranges(page_log: DataFrame, stores: DataFrame) -> DataFrame:
+    """For each of ``stores``, its latest run and the ``first_page`` and ``last_page``, if any, that it left."""
+    attempts = page_log.where(F.isnull("note") | ~F.col("note").startswith(WRITE_FAILED))
+    restarts = stores.select("store").join(run_logs.page_restarts(run_logs.latest_runs(attempts)), "store", "left")
+    pages = "coalesce(next_page, 1) AS first_page", "if(end_page < page_count, end_page, NULL) AS last_page"
+    return broadcast_summary(restarts.selectExpr("store", "run_id", "run_date", *pages))
+
+
+def publish_ranges(inputs: Inputs, outputs: Outputs, ranges: DataFrame, page_size: int) -> tuple[DataFrame, DataFrame]:
+    """Publish ``remaining_ranges``, and return their pages and their offers."""
+    profiles = inputs.profiles.join(ranges, "store", "left_semi")
+    publication = Publication(inputs, current_catalog(inputs, outputs), broadcast_summary(profiles), page_size, ranges)
+    due = broadcast_if_small(publication.layout.withColumn("end_page", F.least("page_count", "last_page")))
+    publication.publish(due, lambda firsts: firsts.selectExpr("*", "page - 1 AS pages_before"), outputs)
+    return due, packed_offers(_stored_requests(outputs).join(due, STORE_PAGE, "left_semi"))
+
+
+def _has_id_on(layout: DataFrame) -> Column:
+    """Whether a product is on one of each store's consecutive pages, as a condition that a scan can skip files by."""
+    spans = layout.groupBy("store").agg(F.min("first_id"), F.max("last_id")).dropna().collect()
+    conditions = ((F.col("store") == store) & F.col("id").between(first, last) for store, first, last in spans)
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
 def _page_log(outputs: Outputs) -> DataFrame:
     return outputs.history("page_log", TABLES["page_log"])
 

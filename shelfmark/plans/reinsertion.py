@@ -18,17 +18,26 @@ from shelfmark.sources.outputs import Outputs
 from shelfmark.workspace import concurrently, materialize
 
 
-def rebuild_offers(missing: DataFrame, catalog: DataFrame, inputs: Inputs, outputs: Outputs) -> DataFrame:
-    """Insert requests for those of the distinct ``missing`` offers that the catalog still gives.
+def with_product_ids(feed_offers: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The offers of profiled stores, with the ``product_id`` that each feed id names."""
+    product_id = product_id_in(F.col("feed_id"), F.col("variant_grain"), F.col("offer_prefix"))
+    known = with_settings(feed_offers, profiles, "variant_grain", "offer_prefix")
+    return known.select(*feed_offers.columns, product_id.alias("product_id"))
 
-    A feed id names its product, so only those products are built. The ones that had to be migrated for
-    it are stored as ``migrated_products``.
+
+def refused_offers(inputs: Inputs) -> DataFrame:
+    """The offers for which the feed refused an update because it does not hold them."""
+    return materialize(feed_calls.refused_as_missing(feed_calls.match_answers(inputs.table("feed_calls"))))
+
+
+def rebuild_offers(missing: DataFrame, catalog: DataFrame, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    """Insert requests for the distinct ``missing`` offers that the catalog gives, and the products migrated for them.
+
+    A feed id names its product, so only those products are built.
     """
 
     def screen_their_products() -> DataFrame:
-        product_id = product_id_in(F.col("feed_id"), F.col("variant_grain"), F.col("offer_prefix"))
-        wanted = with_settings(missing, inputs.profiles, "variant_grain", "offer_prefix")
-        products = materialize(listed_products(catalog, wanted.withColumn("product_id", product_id)))
+        products = materialize(listed_products(catalog, with_product_ids(missing, inputs.profiles)))
         return offers.screen_products(products, inputs.table("product_metafields"), inputs.profiles)
 
     screened, pages, taxes = concurrently(
@@ -37,18 +46,20 @@ def rebuild_offers(missing: DataFrame, catalog: DataFrame, inputs: Inputs, outpu
         lambda: paginate(missing.select(*OFFER_KEY), "feed_id"),
         lambda: Taxes.of(inputs.table("tax_rates")),
     )
-    outputs.write("migrated_products", screened.where("migrated").select(*catalog.columns))
-    return pack_pages(offers.build_offers(screened).join(pages, OFFER_KEY), taxes)
+    migrated = screened.where("migrated AND reject_reason IS NULL").select(*catalog.columns)
+    return pack_pages(offers.build_offers(screened).join(pages, OFFER_KEY), taxes), migrated
 
 
 def reinsert_missing_offers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the offers for which the feed refused an update because it does not hold them.
 
-    Stores ``insert_requests`` per store, and as ``lost_offers`` the refusals that the catalog cannot answer.
+    Stores ``insert_requests`` per store, the ``migrated_products`` behind them, and as ``lost_offers`` the refusals
+    that the catalog cannot answer.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    refused = materialize(feed_calls.refused_as_missing(feed_calls.match_answers(inputs.table("feed_calls"))))
-    requests = rebuild_offers(refused, inputs.table("catalog_products"), inputs, outputs)
+    refused = refused_offers(inputs)
+    requests, migrated = rebuild_offers(refused, inputs.table("catalog_products"), inputs)
+    outputs.write("migrated_products", migrated)
     rebuilt = packed_offers(outputs.write("insert_requests", requests, ["store"]))
     outputs.write("lost_offers", refused.join(rebuilt, OFFER_KEY, "left_anti"))
     return refused.join(rebuilt, OFFER_KEY, "left").selectExpr(

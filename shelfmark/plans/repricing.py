@@ -122,29 +122,38 @@ def resume_repricing(spark: SparkSession, data_dir: str, out_dir: str | None = N
     and then appends a 'Done' checkpoint per tier to that copy, so another call finds nothing left.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    log = outputs.continue_log("price_log", inputs.table("price_log"))
+    restarts = run_logs.work_restarts(run_logs.latest_runs(log))
+    _, changes = finish_work(inputs, outputs, inputs.table("pending_updates"), restarts)
+    return changes.selectExpr(
+        "store", "work_no", "tier", "product_rank", "product_id", "variant_id", "outcome", "new_price", "new_quantity"
+    )
 
-    def read_log() -> tuple[DataFrame, DataFrame]:
-        log = outputs.continue_log("price_log", inputs.table("price_log"))
-        return log, broadcast_summary(run_logs.work_restarts(run_logs.latest_runs(log)))
 
-    updates = inputs.table("pending_updates")
-    (log, restarts), work = concurrently(spark, read_log, lambda: work_order.order_work(updates))
+def finish_work(
+    inputs: Inputs, outputs: Outputs, updates: DataFrame, restarts: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Apply each store's updates from its point in ``restarts`` on, or all if it has none.
+
+    Stores the ``changes`` and then logs their tiers in ``price_log``. Returns those checkpoints and the changes.
+    """
+    points, work = concurrently(
+        inputs.spark, lambda: broadcast_summary(restarts), lambda: work_order.order_work(updates)
+    )
     left = materialize(
         work_order.with_product_ranks(work)
-        .join(restarts, "store", "left")
+        .join(points, "store", "left")
         .fillna(0, ["next_tier", "next_index"])
         .where("tier > next_tier OR (tier = next_tier AND product_rank >= next_index)")
     )
     changes = repricing.apply_updates(left, inputs.table("catalog_products"), inputs.profiles, keep=["product_rank"])
     tiers = run_logs.finished_tiers(left, ["run_id", "run_date"], tier_size=F.max("product_rank") + 1)
     finished, _ = concurrently(
-        spark, lambda: broadcast_summary(tiers), lambda: outputs.replace("changes", changes, ["store"])
-    )
-    outputs.write("price_log", run_logs.as_log_rows(finished, log, STORE_TIER))
-    stored = outputs.read("changes", changes.schema).join(finished, "store", "left_semi")
-    return stored.selectExpr(
-        "store", "work_no", "tier", "product_rank", "product_id", "variant_id", "outcome", "new_price", "new_quantity"
+        inputs.spark, lambda: broadcast_summary(tiers), lambda: outputs.replace("changes", changes, ["store"])
     )
+    log = outputs.history("price_log", TABLES["price_log"])
+    outputs.write("price_log", run_logs.as_log_rows(finished, log, STORE_TIER, few=True))
+    return finished, outputs.read("changes", changes.schema).join(finished, "store", "left_semi")
 
 
 def _work_and_actions(

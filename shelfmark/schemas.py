@@ -35,6 +35,8 @@ TABLES = {
     "edit_requests": f"""edit_id bigint, store string, edit_kind string, requested_at timestamp,
         product_id bigint, variant_id bigint, feed_id string, price {MONEY}, quantity int,
         images array<string>""",
+    "storefront_replies": """reply_id bigint, store string, variant_id bigint, attempt int, accepted boolean,
+        error_text string, took_ms int""",
 }
 
 STORE_DAY = ["store", "run_date"]

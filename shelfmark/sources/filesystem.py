@@ -34,15 +34,29 @@ def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
     return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
+    system, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
 class TemporaryFolder:
     """A newly made folder with a random name, removed when the application ends if not before."""
 
     def __init__(self, spark: SparkSession, parent: str):
+        self._spark = spark
         self._system, self._location = _resolve(spark, f"{parent.rstrip('/')}/shelfmark-{uuid4().hex}")
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
         self.path = self._system.makeQualified(self._location).toString()
 
+    def move_out(self, file: str, target: str) -> None:
+        """Give a file in this folder its lasting name, which must be free and on the same file system."""
+        (_, source), (_, location) = _resolve(self._spark, file), _resolve(self._spark, target)
+        self._system.mkdirs(location.getParent())
+        if self._system.exists(location) or not self._system.rename(source, location):
+            raise FileExistsError(target)
+
     def remove(self) -> None:
         """Remove the folder now."""
         self._system.delete(self._location, True)

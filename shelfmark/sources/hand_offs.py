@@ -11,7 +11,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 from shelfmark.functions.file_names import CRAWL, ENDINGS, INVENTORY
 from shelfmark.schemas import MONEY, TABLES
-from shelfmark.sources.tsv import Field, read_by_header, read_tsv
+from shelfmark.sources.filesystem import TemporaryFolder, glob_literal, matching
+from shelfmark.sources.tsv import WRITE_OPTIONS, Field, read_by_header, read_tsv
 
 CRAWL_FIELDS = [
     Field("asin", "string"),
@@ -44,6 +45,8 @@ STORE_LOG_HEADERS = {
 }
 
 _ANY_DAY = "[0-9]" * 8
+_LOG_FILES = f"*_log_{_ANY_DAY}.txt"
+_UPDATE_LIST = "_update_price_list_"
 
 
 def read_crawl_files(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
@@ -56,14 +59,35 @@ def read_inventory_files(spark: SparkSession, folder: str, day: date | None = No
     return _read_landed(spark, folder, INVENTORY, INVENTORY_FIELDS, day).withColumnRenamed("code", "site")
 
 
-def read_update_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Update lists in any of their header spellings, as one typed table.
+def read_update_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Update lists in any of their header spellings, as one typed table with each line's ``fault`` and ``raw`` text.
 
-    A file named ``<store>_update_price_list_*`` needs no store column.
+    A file in a ``store=<store>`` folder, or named ``<store>_update_price_list_*``, needs no store column.
     """
-    named_store = F.nullif(F.upper(F.regexp_extract("file_name", r"\A(.*?)_update_price_list_", 1)), F.lit(""))
-    updates = read_by_header(spark, folder, UPDATE_FIELDS)
-    return updates.withColumn("store", F.coalesce("store", named_store)).drop("file_name")
+    folder = F.regexp_extract("file_path", r".*/store=([^/]*)/", 1)
+    # The path is a URI, and within it Spark has escaped the folder's value in the same way.
+    for _ in range(2):
+        folder = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    named = F.upper(F.regexp_extract("file_name", rf"\A(.*?){_UPDATE_LIST}", 1))
+    store = F.coalesce("store", F.nullif(folder, F.lit("")), F.nullif(named, F.lit("")))
+    return read_by_header(spark, paths, UPDATE_FIELDS).withColumn("store", store).drop("file_path", "file_name")
+
+
+def find_update_files(spark: SparkSession, folder: str, day: date) -> list[str]:
+    """A day's update lists: ``store=<store>/run_date=<day>`` folders, and files with the day in their names."""
+    patterns = [f"store=*/run_date={day}", f"*{_UPDATE_LIST}{day:%Y%m%d}.csv", f"*/*{_UPDATE_LIST}{day:%Y%m%d}.csv"]
+    found = (path for pattern in patterns for path in matching(spark, f"{glob_literal(str(folder))}/{pattern}"))
+    return [glob_literal(path) for path in found]
+
+
+def readable(lines: DataFrame) -> DataFrame:
+    """The lines of update files that have no fault."""
+    return lines.where("fault IS NULL").drop("fault", "raw")
+
+
+def unreadable(lines: DataFrame) -> DataFrame:
+    """The other lines, with their fault and raw text."""
+    return lines.where("fault IS NOT NULL").select("store", "raw.file_name", "fault", "raw.line")
 
 
 def read_log_files(spark: SparkSession, folder: str, table: str = "page_log") -> DataFrame:
@@ -79,13 +103,30 @@ def read_store_logs(spark: SparkSession, folder: str, table: str = "page_log") -
     """
     schema, headers = StructType.fromDDL(TABLES[table]), STORE_LOG_HEADERS[table]
     layout = ", ".join(f"`{header}` {schema[column].dataType.simpleString()}" for header, column in headers.items())
-    lines = read_tsv(spark, folder, layout, line_breaks=True, pattern=f"*_log_{_ANY_DAY}.txt")
-    store, day = _code_and_day(F.col("_metadata.file_name"), "log")
-    run = {"store": store, "run_date": day, "run_id": F.date_format(day, "yyyyMMdd").cast("bigint")}
-    rows = lines.withColumns({**run, "seq": F.monotonically_increasing_id()})
+    lines = read_tsv(spark, folder, layout, line_breaks=True, pattern=_LOG_FILES)
+    rows = lines.withColumns({**_run_of_log_file(), "seq": F.monotonically_increasing_id()})
     return rows.withColumnsRenamed(headers).selectExpr(*schema.names)
 
 
+def list_store_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``store``, ``run_date`` and ``run_id`` of each file of ``read_store_logs``, also of one without records."""
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=_LOG_FILES, recursiveFileLookup=True)
+    return files.select(*(value.alias(name) for name, value in _run_of_log_file().items())).dropna().distinct()
+
+
+def write_store_logs(log: DataFrame, folder: str, table: str = "page_log") -> None:
+    """Write a run log as the files of ``read_store_logs``, in a subfolder per day. No file may be there yet."""
+    spark, day = log.sparkSession, F.date_format("run_date", "yyyyMMdd")
+    filed = log.withColumn("file", F.hex(F.format_string("%s/%s_log_%s.txt", day, F.lower("store"), day)))
+    records = filed.repartition("file").sortWithinPartitions("file", "run_id", "seq")
+    columns = (F.col(column).alias(header) for header, column in STORE_LOG_HEADERS[table].items())
+    drafts = TemporaryFolder(spark, folder)
+    records.select("file", *columns).write.options(**WRITE_OPTIONS).partitionBy("file").csv(f"{drafts.path}/logs")
+    for draft in matching(spark, f"{glob_literal(drafts.path)}/logs/file=*/part-*"):
+        drafts.move_out(draft, f"{folder}/{bytes.fromhex(draft.split('/')[-2].removeprefix('file=')).decode()}")
+    drafts.remove()
+
+
 def read_catalog_export(spark: SparkSession, folder: str, *, page_per_file: bool = False) -> DataFrame:
     """The products of a storefront export with one JSON page, ``{"products": [...]}``, per line or per file.
 
@@ -104,6 +145,11 @@ def _read_landed(spark: SparkSession, folder: str, kind: str, fields: Sequence[F
     return lines.withColumns({"code": code, "run_date": run_date}).where("run_date IS NOT NULL")
 
 
+def _run_of_log_file() -> dict[str, Column]:
+    store, day = _code_and_day(F.col("_metadata.file_name"), "log")
+    return {"store": store, "run_date": day, "run_id": F.date_format(day, "yyyyMMdd").cast("bigint")}
+
+
 def _code_and_day(file_name: Column, kind: str) -> tuple[Column, Column]:
     code, stamp = (F.regexp_extract(file_name, rf"\A(.*?)_{kind}_({_ANY_DAY})", group) for group in (1, 2))
     return F.upper(code), F.try_to_date(stamp, "yyyyMMdd")

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfmark.operators.joins import broadcast_summary
+from shelfmark.schemas import STORE_DAY
 from shelfmark.sources import filesystem, tsv
-from shelfmark.workspace import scratch_folder
+from shelfmark.workspace import concurrently, scratch_folder
 
 _VERSION = "version="
 
@@ -33,7 +35,7 @@ class Outputs:
 
     def write(self, name: str, frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Store ``frame`` as the table's next version, in subfolders ``by`` columns, and read it back."""
-        folder = self._version_path(name, max(self._versions(name), default=0) + 1)
+        folder = self.new_version(name)
         writer = _parquet_writer(frame).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*by).save(folder)
         return self._load([folder], frame.schema)
@@ -56,20 +58,50 @@ class Outputs:
         """Whether a versioned table has a complete version."""
         return bool(self._complete_versions(name, most=1))
 
+    def schema(self, name: str) -> StructType:
+        """The columns of a versioned table, as its newest complete version has them."""
+        return self.spark.read.parquet(*self._complete_versions(name, most=1) or [self.path(name)]).schema
+
     def replace(self, name: str, frame: DataFrame, by: Sequence[str], *, as_tsv: bool = False) -> None:
         """Replace the partitions for which ``frame`` has rows and leave all others alone."""
         if as_tsv:
             writer = frame.hint("rebalance", *by).write.format("csv").options(**tsv.WRITE_OPTIONS)
         else:
             writer = _parquet_writer(frame)
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*by).save(self.path(name))
+        self._overwrite_partitions(name, writer, by)
+
+    def replace_days(self, name: str, frame: DataFrame, days: DataFrame) -> None:
+        """Replace a table's tab-separated files for each store and day that is in ``frame`` or in ``days``.
+
+        A day without rows is left with a file that holds just the header, so that its old rows are gone too.
+        """
+        marks = frame.selectExpr(*STORE_DAY, "true AS filled").union(days.selectExpr(*STORE_DAY, "false"))
+        unfilled = marks.groupBy(*STORE_DAY).agg(F.bool_or("filled").alias("filled")).where("NOT filled")
+        empty, _ = concurrently(
+            self.spark, lambda: broadcast_summary(unfilled), lambda: self.replace(name, frame, STORE_DAY, as_tsv=True)
+        )
+        if not empty.isEmpty():
+            header = [F.lit(column).alias(column) for column in frame.drop(*STORE_DAY).columns]
+            writer = empty.select(*STORE_DAY, *header).write.format("csv").options(sep=tsv.DIALECT["sep"])
+            self._overwrite_partitions(name, writer, STORE_DAY)
 
     def read(self, name: str, schema: StructType | str, *, as_tsv: bool = False) -> DataFrame:
         """All partitions of a table written with ``replace``; no rows if it is absent."""
         paths = [self.path(name)] if filesystem.exists(self.spark, self.path(name)) else []
         return self._load(paths, schema, "csv", **tsv.DIALECT) if as_tsv else self._load(paths, schema)
 
+    def filed_days(self, name: str) -> DataFrame:
+        """The stores and days that ``replace_days`` has written for a table, once per file."""
+        paths = [self.path(name)] if filesystem.exists(self.spark, self.path(name)) else []
+        return self._load(paths, "path string, store string, run_date date", "binaryFile").select(*STORE_DAY)
+
+    def new_version(self, name: str) -> str:
+        """The folder for a table's next version."""
+        return self._version_path(name, max(self._versions(name), default=0) + 1)
+
+    def _overwrite_partitions(self, name: str, writer: DataFrameWriter, by: Sequence[str]) -> None:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).save(self.path(name))
+
     def _version_path(self, name: str, version: int) -> str:
         return f"{self.path(name)}/{_VERSION}{version}"
 

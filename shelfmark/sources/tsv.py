@@ -20,6 +20,8 @@ DIALECT = {
 }
 WRITE_OPTIONS = {**DIALECT, "emptyValue": "", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+_CELL = r'"(?:[^"]++|"")*+"|[^"\t][^\t]*+|'
+
 
 @dataclass(frozen=True)
 class Field:
@@ -47,36 +49,62 @@ def read_tsv(
     return reader.csv(path, pathGlobFilter=pattern, recursiveFileLookup=pattern is not None)
 
 
-def read_by_header(spark: SparkSession, path: str, fields: Sequence[Field], pattern: str = "*") -> DataFrame:
-    """Read files whose headers differ in spelling and order as one typed table, plus ``file_name``.
+def read_by_header(
+    spark: SparkSession, paths: str | Sequence[str], fields: Sequence[Field], pattern: str = "*"
+) -> DataFrame:
+    """Read files whose headers differ in spelling and order as one typed table, plus ``file_path`` and ``file_name``.
+
+    Each line is joined to the column positions of its own file, so any mix of layouts is one scan. An empty cell is
+    null, and an amount is rounded to cents. Blank lines and repeats of the header are skipped.
 
-    Each line is joined to the column positions of its own file, so any mix of layouts is one scan.
-    A value that does not fit its type becomes null.
+    No other value changes unnoticed. ``raw`` keeps the fields' cells and the whole ``line`` as text, and ``fault`` is
+    'quote' for an unclosed quote, 'cells' if there are more or fewer than in the header, or else the name of the first
+    field whose cell does not fit its type. A quoted line break counts as a fault, which keeps the files splittable.
 
     Raises:
         ValueError: a file has no spelling of a required field.
     """
-    options = {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
-    headers = broadcast_summary(_headers(spark.read.options(**options).text(path)))
-    width = _checked_width(headers, fields)
-
-    cells = [f"cell_{number}" for number in range(width)]
-    reader = spark.read.options(**options, **DIALECT).schema(", ".join(f"{cell} string" for cell in cells))
-    lines = reader.csv(path).select(
-        F.array(*cells).alias("cells"), "_metadata.file_path", "_metadata.file_name"
+    text = spark.read.text(paths, pathGlobFilter=pattern, recursiveFileLookup=True).where("trim(value) != ''")
+    headers = broadcast_summary(_headers(text))
+    _check_headers(headers, fields)
+    positions = (_position(field).alias(field.name) for field in fields)
+    layouts = headers.select("file_path", "header", F.size("names").alias("width"), *positions)
+    lines = text.select("value", "_metadata.file_path", "_metadata.file_name").join(layouts, "file_path")
+    lines = lines.where("value != header").withColumn("cells", _cells(F.col("value")))
+
+    raw = {field.name: F.nullif(F.get("cells", field.name), F.lit("")) for field in fields}
+    values = {field.name: raw[field.name].try_cast(field.data_type) for field in fields}
+    fault = F.when(F.isnull("cells"), "quote").when(F.size("cells") != F.col("width"), "cells")
+    for name in values:
+        fault = fault.when(raw[name].isNotNull() & values[name].isNull(), name)
+    return lines.select(
+        *(value.alias(name) for name, value in values.items()),
+        "file_path",
+        "file_name",
+        fault.alias("fault"),
+        F.struct("file_name", *(cell.alias(name) for name, cell in raw.items()), F.expr("value AS line")).alias("raw"),
     )
-    positions = headers.select("file_path", *(_position(field).alias(field.name) for field in fields))
-    values = [F.get("cells", field.name).try_cast(field.data_type).alias(field.name) for field in fields]
-    return lines.join(positions, "file_path").select(*values, "file_name")
+
+
+def _cells(line: Column) -> Column:
+    """A line's cells without their quoting; null if a quote is not closed at the end of its cell."""
+
+    def unquoted(cell: Column) -> Column:
+        inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), inner).otherwise(cell)
+
+    quoted = F.regexp_extract_all(F.concat(line, F.lit("\t")), F.lit(rf"\G({_CELL})\t"), 1)
+    is_well_formed = line.rlike(rf"\A(?:{_CELL})(?:\t(?:{_CELL}))*+\z")
+    return F.when(~line.contains('"'), F.split(line, "\t")).when(is_well_formed, F.transform(quoted, unquoted))
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    """The column names in the first non-blank line of each file."""
-    numbered = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''").select(
+    """The first line of each file, and the column names in it."""
+    numbered = lines.where("_metadata.file_block_start = 0").select(
         "value", "_metadata.file_path", F.monotonically_increasing_id().alias("line")
     )
-    header = F.translate(F.min_by("value", "line"), '"\N{BYTE ORDER MARK}', "")
-    return numbered.groupBy("file_path").agg(F.split(header, "\t").alias("names"))
+    headers = numbered.groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
+    return headers.withColumn("names", F.split(F.translate("header", '"\N{BYTE ORDER MARK}', ""), "\t"))
 
 
 def _position(field: Field) -> Column:
@@ -84,11 +112,9 @@ def _position(field: Field) -> Column:
     return (F.coalesce(*found) - 1).cast("int")
 
 
-def _checked_width(headers: DataFrame, fields: Sequence[Field]) -> int:
+def _check_headers(headers: DataFrame, fields: Sequence[Field]) -> None:
     required = [field for field in fields if field.required]
     culprits = [F.min(F.when(_position(field).isNull(), F.col("file_path"))) for field in required]
-    width, *files = headers.agg(F.max(F.size("names")), *culprits).first()
-    for field, file in zip(required, files, strict=True):
+    for field, file in zip(required, headers.agg(*culprits).first(), strict=True):
         if file:
             raise ValueError(f"{file} has no column {' or '.join(field.spellings)}")
-    return width or 1

@@ -12,8 +12,8 @@ from shelfmark.plans.intake import Intake
 from shelfmark.schemas import MONEY, STORE_DAY
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
-from shelfmark.streaming.micro_batches import append_batch, drain, few_state_partitions
-from shelfmark.workspace import concurrently
+from shelfmark.streaming.micro_batches import KeyedTable, append_batch, drain, session_for_small_state
+from shelfmark.workspace import concurrently, materialize
 
 CANDIDATE_SCHEMA = f"""store string, run_date date, product_id bigint, variant_id bigint, crawl_time timestamp,
     basic_price {MONEY}, old_price {MONEY}, quantity int, new_price {MONEY}, gap {MONEY}"""
@@ -35,7 +35,7 @@ def stream_crawl_candidates(
     def price_batch(lines: DataFrame, batch: int) -> None:
         def store_candidates() -> None:
             days = broadcast_summary(lines.select(*STORE_DAY).distinct())
-            landed = Intake(inputs.profiles, lines, checked_inventory).on_days(days)
+            landed = Intake(inputs.profiles, intake.check_quotes(lines), checked_inventory).on_days(days)
             candidates = price_candidates(landed.inventory, landed.quotes, landed.crowded_books(), inputs.profiles)
             append_batch(outputs, "candidates", candidates.hint("rebalance", *STORE_DAY), batch, STORE_DAY)
 
@@ -64,12 +64,20 @@ def hourly_health(lines: DataFrame) -> DataFrame:
     return timed.groupBy("store", hour).agg(*map(F.expr, figures))
 
 
+def crawl_health_table(outputs: Outputs) -> KeyedTable:
+    """The stored hourly figures; ``current`` reads them."""
+    return KeyedTable(outputs, "crawl_health", HEALTH_SCHEMA, ["store", "hour_start"], buckets=1)
+
+
 def stream_crawl_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_step: int | None = None
 ) -> DataFrame:
-    """Keep the hourly figures of the crawl current in ``crawl_health``, and return them."""
+    """Keep the hourly figures of the crawl current in ``crawl_health``, and return them.
+
+    A micro-batch writes only the hours that it changes.
+    """
     outputs = Outputs(spark, out_dir)
-    figures = hourly_health(Inputs(spark, data_dir).stream("crawl_quotes", files_per_step))
-    with few_state_partitions(spark):
-        drain(figures, outputs, "crawl_health", lambda hours, _: outputs.write("crawl_health", hours), mode="complete")
-    return outputs.latest("crawl_health", HEALTH_SCHEMA)
+    table = crawl_health_table(outputs)
+    figures = hourly_health(Inputs(session_for_small_state(spark), data_dir).stream("crawl_quotes", files_per_step))
+    drain(figures, outputs, "crawl_health", lambda hours, batch: table.put(materialize(hours), batch), mode="update")
+    return table.current()

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.joins import broadcast_if_small, skew_join, unmatched
@@ -28,16 +27,14 @@ def drain(
     writer.foreachBatch(scratch_scope()(handle)).trigger(availableNow=True).start().awaitTermination()
 
 
-@contextmanager
-def few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Start streams whose state is small on few partitions, since each commits its own files in every batch."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), SMALL_STATE_PARTITIONS))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+def session_for_small_state(spark: SparkSession) -> SparkSession:
+    """A copy of the session with few shuffle partitions, since each commits its own state files in every batch."""
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set(setting, min(int(spark.conf.get(setting)), SMALL_STATE_PARTITIONS))
+    return session
 
 
 def append_batch(outputs: Outputs, name: str, rows: DataFrame, batch: int, by: Sequence[str] = ()) -> None:
@@ -47,31 +44,39 @@ def append_batch(outputs: Outputs, name: str, rows: DataFrame, batch: int, by: S
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Streaming state kept as table rows, for state that can grow without limit for a single key.
+    """A table that a stream updates key by key, and whose keys may have any number of rows.
 
-    A batch writes all rows of just the keys that it touches, and those supersede the keys' earlier rows.
-    Every ``full_every`` batches it writes all keys, so that no read has to go back further than that.
+    A batch writes all rows of just the keys that it touches, and those supersede the keys' earlier rows. Keys are filed
+    in ``buckets`` by hash, so looking some up reads only their buckets. Every ``full_every`` batches all keys are
+    written, so that no read has to go back further than that.
     """
 
     outputs: Outputs
     name: str
     schema: str
     key: Sequence[str]
+    buckets: int = 16
     full_every: int = 32
 
-    def put(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Make ``rows`` the state of their keys, and return what was written for that."""
+    def put(self, rows: DataFrame, batch: int, touched: DataFrame | None = None) -> DataFrame:
+        """Make ``rows`` the state of their keys, remove the other keys in ``touched``, and return the stored rows."""
+        rows = rows.withColumn("change", F.lit("put"))
+        if touched is not None:
+            removed = unmatched(touched.select(*self.key).distinct(), rows, self.key, nulls_match=True)
+            rows = rows.unionByName(removed.withColumn("change", F.lit("remove")), allowMissingColumns=True)
         if batch > 0 and batch % self.full_every == 0:
-            rows = rows.unionByName(unmatched(self._newest(self._through(batch - 1)), rows, self.key, nulls_match=True))
-        append_batch(self.outputs, self.name, rows, batch)
-        return self._through(batch).where(F.col("batch") == batch).drop("batch")
+            others = unmatched(self._newest(self._through(batch - 1)), rows, self.key, nulls_match=True)
+            rows = rows.unionByName(others.withColumn("change", F.lit("carry")))
+        filed = rows.withColumns({"batch": F.lit(batch), "bucket": self._bucket}).hint("rebalance", "bucket")
+        self.outputs.replace(self.name, filed, ["batch", "bucket"])
+        return self._through(batch).where(f"batch = {batch} AND change = 'put'").drop("change", "batch", "bucket")
 
     def before(self, batch: int, touched: DataFrame) -> DataFrame:
         """The state of the keys in ``touched`` as ``batch`` finds it, also when it is replayed."""
-        earlier = self._through(batch - 1)
         if batch == 0:
-            return earlier.drop("batch")
+            return self._newest(self._through(batch).limit(0))
         keys = broadcast_if_small(touched.select(*self.key).distinct())
+        earlier = self._through(batch - 1).where(F.col("bucket").isin(keys.agg(F.collect_set(self._bucket)).first()[0]))
         return self._newest(skew_join(earlier, keys, self.key, "left_semi", nulls_match=True))
 
     def current(self) -> DataFrame:
@@ -79,10 +84,15 @@ class KeyedTable:
         batches = filesystem.numbered_children(self.outputs.spark, self.outputs.path(self.name), "batch=")
         return self._newest(self._through(max(batches, default=0)))
 
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.key), self.buckets)
+
     def _through(self, batch: int) -> DataFrame:
-        rows = self.outputs.read(self.name, f"{self.schema}, batch bigint")
+        rows = self.outputs.read(self.name, f"{self.schema}, change string, batch bigint, bucket int")
         return rows.where(F.col("batch").between(batch - batch % self.full_every, batch))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = rows.groupBy(*self.key).agg(F.max("batch").alias("batch"))
-        return skew_join(rows, newest, [*self.key, "batch"], "left_semi", nulls_match=True).drop("batch")
+        kept = skew_join(rows.where("change != 'remove'"), newest, [*self.key, "batch"], "left_semi", nulls_match=True)
+        return kept.drop("change", "batch", "bucket")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import feed_state
 from shelfmark.operators.feed_calls import match_answers
-from shelfmark.operators.joins import unmatched
 from shelfmark.schemas import OFFER_KEY
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
@@ -19,22 +18,27 @@ QUEUE_SCHEMA = """store string, feed_id string, endpoint string, outcome string,
     failures bigint, failing_since timestamp"""
 
 
+def retry_queue_table(outputs: Outputs) -> KeyedTable:
+    """The stored queue; ``current`` reads it."""
+    return KeyedTable(outputs, "retry_queue", QUEUE_SCHEMA, OFFER_KEY)
+
+
 def stream_retry_queue(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_step: int | None = None
 ) -> DataFrame:
     """Keep ``retry_queue`` current as feed calls are archived, in any order, and return it.
 
     A late success can land between two failures, so counts alone would not do as state. ``recent_entries``
-    keeps each offer's entries since its last success, which also makes a repeated call count once.
+    keeps each offer's entries since its last success, which also makes a repeated call count once. A
+    micro-batch writes only the offers that its calls name, in both tables.
     """
     outputs = Outputs(spark, out_dir)
-    state = KeyedTable(outputs, "recent_entries", ENTRY_SCHEMA, OFFER_KEY)
+    state, queue = KeyedTable(outputs, "recent_entries", ENTRY_SCHEMA, OFFER_KEY), retry_queue_table(outputs)
 
     def update_queue(calls: DataFrame, batch: int) -> None:
         entries = materialize(match_answers(calls).drop("message", "price", "availability"))
         recent = state.put(feed_state.since_last_success(entries.unionByName(state.before(batch, entries))), batch)
-        untouched = unmatched(outputs.latest("retry_queue", QUEUE_SCHEMA), recent, OFFER_KEY, nulls_match=True)
-        outputs.write("retry_queue", untouched.unionByName(feed_state.failing_offers(recent)))
+        queue.put(feed_state.failing_offers(recent), batch, touched=queue.before(batch, recent))
 
     drain(Inputs(spark, data_dir).stream("feed_calls", files_per_step), outputs, "retry_queue", update_queue)
-    return outputs.latest("retry_queue", QUEUE_SCHEMA)
+    return queue.current()

@@ -10,9 +10,9 @@ from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from shelfmark.sources.filesystem import TemporaryFolder
+from shelfmark.sources.filesystem import TemporaryFolder, numbered_children
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -63,6 +63,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_in_steps(frame: DataFrame, step: Column) -> dict[int, DataFrame]:
+    """``materialize`` as one table per ``step`` number, ascending, so that no step has to scan the others' rows."""
+    spark = frame.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    frame.withColumn("step", step).write.partitionBy("step").parquet(path)
+    numbers = numbered_children(spark, path, "step=")
+    return {number: spark.read.schema(frame.schema).parquet(f"{path}/step={number}") for number in numbers}
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -10,6 +10,7 @@ from datetime import timedelta
 from itertools import count
 from random import Random
 
+from shelfmark.functions.errors import DAILY_LIMIT_TEXT, RATE_LIMIT_TEXT
 from tests.support import DAY, NOON, money, page_row, product, profile, quote, stock, update, variant
 
 STORES = ["AA", "AA", "BB", "CC", "DD", "ZZ"]
@@ -61,6 +62,21 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "page_log": [_log_row(random, seq) for seq in range(200)],
         "price_log": [_log_row(random, seq) for seq in range(120)],
         "edit_requests": _with_repeats(random, [_edit(random, number, targets) for number in range(1500)]),
+        "storefront_replies": _with_repeats(random, [_reply(random, number, targets) for number in range(900)]),
+    }
+
+
+def _reply(random: Random, reply_id: int, targets: list[tuple]) -> dict:
+    store, _, variant_id = random.choice(targets)
+    error_text = _mostly(random, None, RATE_LIMIT_TEXT, RATE_LIMIT_TEXT, DAILY_LIMIT_TEXT, "")
+    return {
+        "reply_id": reply_id,
+        "store": store,
+        "variant_id": variant_id,
+        "attempt": random.randint(1, 2),
+        "accepted": _mostly(random, True, False, None) if error_text is None else None,
+        "error_text": error_text,
+        "took_ms": _mostly(random, 300, None, -5),
     }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import re
 from collections import Counter
@@ -10,17 +11,24 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from functools import cache
+from itertools import count
 from pathlib import Path
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfmark.operators.feed_calls import INVENTORY_RESPONSE_KIND, PRODUCTS_RESPONSE_KIND
 from shelfmark.schemas import TABLES
+from shelfmark.sources.outputs import Outputs
+from shelfmark.workspace import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 DAY = date(2024, 3, 1)
 NOON = datetime(2024, 3, 1, 12, tzinfo=UTC)
@@ -41,6 +49,18 @@ def fail(*_):
     raise OSError("disk lost")
 
 
+class SkippingClock:
+    """A clock on which sleeping takes no real time."""
+
+    now = 0.0
+
+    def monotonic(self):
+        return self.now
+
+    def sleep(self, seconds):
+        self.now += seconds
+
+
 def money(amount) -> Decimal | None:
     return None if amount is None else Decimal(str(amount)).quantize(Decimal("0.01"))
 
@@ -109,6 +129,32 @@ def page_row(seq: int, page: int, note, run_id: int = 1, **columns) -> dict:
     return run | {"seq": seq, "page": page, "note": note, "logged_at": NOON + timedelta(seconds=seq)} | columns
 
 
+def edit(edit_id: int, kind: str, **columns) -> dict:
+    request = {"edit_id": edit_id, "store": "AA", "edit_kind": kind}
+    return request | {"requested_at": NOON + timedelta(seconds=edit_id)} | columns
+
+
+def offer(feed_id: str, price=None, **columns) -> dict:
+    return {"feed_id": feed_id, "store": "AA", "price": {"amount": money(price), "currency": "USD"}} | columns
+
+
+def call(call_id: int, endpoint: str, response: dict | None, **columns) -> dict:
+    bodies = {"request_body": "{}", "response_body": None if response is None else json.dumps(response)}
+    return {"call_id": call_id, "store": "AA", "endpoint": endpoint, "called_at": NOON} | bodies | columns
+
+
+def batch_call(call_id: int, endpoint: str, ids: list[str], answers: list[dict] | None, price: int = 9) -> dict:
+    """A batch request for the offers with ``ids``, which gets no response if there are no ``answers``."""
+    values = {"availability": "in stock", "price": {"value": price}}
+    entries = [
+        {"product": {"offerId": key} | values} if endpoint == "insert" else {"productId": key, "inventory": values}
+        for key in ids
+    ]
+    request = json.dumps({"entries": [{"batchId": number} | entry for number, entry in enumerate(entries)]})
+    kind = INVENTORY_RESPONSE_KIND if endpoint == "inventory" else PRODUCTS_RESPONSE_KIND
+    return call(call_id, endpoint, answers and {"kind": kind, "entries": answers}, request_body=request)
+
+
 @cache
 def arrow_schema(table: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(TABLES[table]))
@@ -135,6 +181,28 @@ def write_tables(folder, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_lines(path: Path, *lines: list, **dialect) -> None:
+    """Write a tab-separated file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", encoding="utf-8", newline="") as file:
+        csv.writer(file, **{"delimiter": "\t", "lineterminator": "\n", **dialect}).writerows(lines)
+
+
+@contextmanager
+def dying_at_write(table: str, number: int) -> Iterator[None]:
+    """Expect the block to die at its ``number``-th write of a versioned table, after computing the rows."""
+    write, writes = Outputs.write, count(1)
+
+    def write_or_die(outputs, name, rows, *by):
+        if name == table and next(writes) == number:
+            fail(rows.collect())
+        return write(outputs, name, rows, *by)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="disk lost"):
+        patch.setattr(Outputs, "write", write_or_die)
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables."""
     with duckdb.connect() as database:
@@ -153,6 +221,11 @@ def bag(result: DataFrame | pa.Table, *columns: str) -> Counter:
     return Counter(zip(*values, strict=True))
 
 
+def listed(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """A result's rows, repeats included, as sorted tuples."""
+    return sorted(bag(result, *columns).elements())
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal columns and equal rows in any order. A failure shows a few extra and missing rows."""
     actual, expected = _arrow(actual), _arrow(expected)

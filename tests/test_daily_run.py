@@ -5,12 +5,27 @@ from datetime import timedelta
 
 import pytest
 
+from shelfmark.operators import repricing
+from shelfmark.operators.catalog import flat_variants
 from shelfmark.operators.planning import PlanRules
 from shelfmark.plans import daily_run
 from shelfmark.plans.daily_run import daily_repricing_run
 from shelfmark.schemas import TABLES
+from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
-from tests.support import DAY, assert_same_rows, bag, fail, product, profile, quote, stock, variant, write_tables
+from tests.support import (
+    DAY,
+    ISBN13,
+    assert_same_rows,
+    bag,
+    fail,
+    product,
+    profile,
+    quote,
+    stock,
+    variant,
+    write_tables,
+)
 
 
 def test_a_run_that_stops_and_fails_ends_like_an_unbroken_one(spark, awkward_dir, tmp_path, monkeypatch):
@@ -19,18 +34,22 @@ def test_a_run_that_stops_and_fails_ends_like_an_unbroken_one(spark, awkward_dir
 
     partial = daily_repricing_run(spark, awkward_dir, broken, last_tier=1)
     assert max(bag(partial, "last_tier")) == (1,)
-    assert not Outputs(spark, broken).has("catalog")
+    held_back = expected.where("last_tier > 1").select("store")
+    catalogs = snapshot(spark, broken), Inputs(spark, awkward_dir).table("catalog_products")
+    assert_same_rows(*(catalog.join(held_back, "store", "left_semi") for catalog in catalogs))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk lost"):
         patch.setattr(daily_run, "rebuild_offers", fail)
         daily_repricing_run(spark, awkward_dir, broken)
 
-    # Other rules change nothing, as the stored plan is reused.
-    assert_same_rows(daily_repricing_run(spark, awkward_dir, broken, rules=PlanRules(gap_threshold=500)), expected)
+    # Other rules change nothing, as the stored plan and changes are reused.
+    with monkeypatch.context() as patch:
+        patch.setattr(repricing, "apply_updates", fail)
+        assert_same_rows(daily_repricing_run(spark, awkward_dir, broken, rules=PlanRules(gap_threshold=500)), expected)
     for table in ("changes", "feed_requests", "insert_requests"):
         stored = spark.read.parquet(f"{broken}/{table}")
         assert not stored.isEmpty()
         assert_same_rows(stored, spark.read.parquet(f"{unbroken}/{table}"))
-    assert_same_rows(*(Outputs(spark, run).latest("catalog", TABLES["catalog_products"]) for run in (broken, unbroken)))
+    assert_same_rows(snapshot(spark, broken), snapshot(spark, unbroken))
 
     assert_same_rows(daily_repricing_run(spark, awkward_dir, broken), expected)
     logs = [spark.read.parquet(f"{run}/price_log").drop("seq", "logged_at", "version") for run in (broken, unbroken)]
@@ -64,3 +83,43 @@ def test_a_chosen_day_gives_updates_inserts_and_a_report_of_idle_stores(spark, t
     (entry,) = json.loads(spark.read.parquet(f"{out_dir}/insert_requests").first().body)["entries"]
     assert (entry["product"]["offerId"], entry["product"]["price"]["value"]) == ("2", 24)
     assert list(bag(spark.read.parquet(f"{out_dir}/empty_plans"), "store", "run_date")) == [("BB", DAY)]
+
+
+def snapshot(spark, out_dir):
+    return Outputs(spark, out_dir).latest("catalog", TABLES["catalog_products"])
+
+
+def test_runs_store_by_store_leave_the_snapshot_that_their_inserts_link_to(spark, tmp_path):
+    old_style = [variant(number, price, sku="AA-B-U1") for number, price in ((1, 20), (5, 30))]
+    data_dir = write_tables(
+        tmp_path / "data",
+        store_profiles=[profile("AA"), profile("BB")],
+        crawl_quotes=[quote("book1", "10"), quote("book5", "20"), quote("book2", "20", store="BB")],
+        inventory_rows=[stock(1, 20, 3), stock(5, 30, 3, productid=1), stock(2, 20, 3, site="BB")],
+        catalog_products=[product(1, *old_style, handle=f"{ISBN13}-tides"), product(2, variant(2), store="BB")],
+    )
+    together, apart = str(tmp_path / "together"), str(tmp_path / "apart")
+    daily_repricing_run(spark, data_dir, together)
+    for stores in (["AA"], ["BB"], None):
+        daily_repricing_run(spark, data_dir, apart, stores=stores)
+
+    catalog = snapshot(spark, apart)
+    assert_same_rows(catalog, snapshot(spark, together))
+    assert set(bag(flat_variants(catalog, "price"), "variant_id", "price")) == {(1, 24), (5, 34), (2, 34)}
+    (entry,) = json.loads(spark.read.parquet(f"{apart}/insert_requests").first().body)["entries"]
+    assert entry["product"]["link"] == "https://books.example/tides?variant=1"
+    assert catalog.where("id = 1").first().handle == "tides"
+
+
+def test_an_empty_plan_leaves_a_snapshot_and_older_days_are_checked_only_if_needed(spark, tmp_path, out_dir):
+    days = [DAY + timedelta(days=number) for number in range(3)]
+    unreadable = [stock(9, 20, 3, day=day, asin_condition="x") for day in days]
+    data_dir = write_tables(
+        tmp_path / "data",
+        inventory_rows=[stock(1, 20, 3, day=days[0]), stock(1, 20, 0, day=days[1]), *unreadable],
+        catalog_products=[product(1, variant(1))],
+    )
+    assert daily_repricing_run(spark, data_dir, out_dir).isEmpty()
+    assert bag(snapshot(spark, out_dir), "id") == {(1,): 1}
+    assert list(bag(spark.read.parquet(f"{out_dir}/empty_plans"), "run_date")) == [(days[1],)]
+    assert set(bag(spark.read.parquet(f"{out_dir}/rejected_inventory"), "run_date")) == {(days[1],), (days[2],)}

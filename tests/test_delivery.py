@@ -1,30 +1,22 @@
 """Sending requests and saving changes through a caller's client. The clients here are made up for the tests."""
 
 import time
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 from uuid import uuid4
 
+from pyspark.sql import functions as F
+
 from shelfmark.functions.errors import DAILY_LIMIT_TEXT, RATE_LIMIT_TEXT
 from shelfmark.operators.delivery import SaveLimits
-from shelfmark.plans.delivery import as_calls, deliver_requests, save_to_storefronts
+from shelfmark.plans.delivery import CALLS_PER_STEP, as_calls, deliver_requests, save_to_storefronts
 from shelfmark.plans.publishing import insert_batches
 from shelfmark.workspace import ship_with_tasks
-from tests.support import bag
+from tests.support import SkippingClock, bag, dying_at_write
 
 ship_with_tasks(__name__)
 
 
-class SkippingClock:
-    now = 0.0
-
-    def monotonic(self):
-        return self.now
-
-    def sleep(self, seconds):
-        self.now += seconds
-
-
 def changes(spark, count: int, stores=("AA",)):
     return spark.range(1, count + 1).selectExpr(
         f"explode(array({', '.join(map(repr, stores))})) AS store",
@@ -49,7 +41,7 @@ def test_a_restart_sends_only_the_calls_without_an_answer(spark, tmp_path, out_d
 
         return send
 
-    first = deliver_requests(requests(3), transport({1}), out_dir, senders=2, steps=3)
+    first = deliver_requests(requests(3), transport({1}), out_dir, senders=2, calls_per_step=1)
     assert bag(first, "call_id", "entry_count", "delivered", "response_body", "error_text") == {
         (0, 1, True, "answer 0", None): 1,
         (1, 1, False, None, "busy"): 1,
@@ -59,11 +51,54 @@ def test_a_restart_sends_only_the_calls_without_an_answer(spark, tmp_path, out_d
     assert bag(second, "call_id", "delivered") == {(number, True): 1 for number in range(4)}
     assert sorted(file.name[5] for file in tmp_path.glob("sent-*")) == ["0", "1", "1", "2", "3"]
     assert spark.read.parquet(f"{out_dir}/outbox").count() == 4
+    assert bag(spark.read.parquet(f"{out_dir}/responses"), "call_id") == {(number,): 1 for number in range(4)}
+    assert spark.read.parquet(f"{out_dir}/attempts").count() == 5
+
+
+def numbered_calls(spark, count: int):
+    requests = spark.range(count).selectExpr(
+        "explode(array('AA', 'BB')) AS store", "int(id div 12) AS tier", "id % 12 AS request_no", "string(id) AS body"
+    )
+    return as_calls(requests, "inventory")
+
+
+def recording(folder: Path, failing=()):
+    """A transport that writes each store's bodies to a file in the order of their arrival."""
+
+    def send(call):
+        with Path(folder, call["store"]).open("a") as file:
+            print(call["request_body"], file=file)
+        if (call["store"], call["request_body"]) in failing:
+            raise ConnectionError("busy")
+        return "fine"
+
+    return send
+
+
+def received(folder: Path, store: str) -> list[int]:
+    return list(map(int, Path(folder, store).read_text().split()))
+
+
+def test_calls_arrive_in_order_and_a_crash_repeats_one_step(spark, tmp_path, out_dir):
+    count = 2 * CALLS_PER_STEP + 5
+    with dying_at_write("attempts", 2):
+        deliver_requests(numbered_calls(spark, count), recording(tmp_path), out_dir)
+    assert deliver_requests(numbered_calls(spark, count), recording(tmp_path), out_dir).count() == 2 * count
+    for store in ("AA", "BB"):
+        assert received(tmp_path, store) == [*range(2 * CALLS_PER_STEP), *range(CALLS_PER_STEP, count)]
+
+
+def test_a_failure_can_hold_back_the_rest_of_its_store(spark, tmp_path, out_dir):
+    for failing in ({("AA", "1")}, ()):
+        transport = recording(tmp_path, failing)
+        deliver_requests(numbered_calls(spark, 5), transport, out_dir, calls_per_step=3, halt_on_failure=True)
+        assert received(tmp_path, "BB") == [0, 1, 2, 3, 4]
+    assert received(tmp_path, "AA") == [0, 1, 1, 2, 3, 4]
 
 
 def test_stored_insert_requests_can_be_delivered(spark, awkward_dir):
     requests = insert_batches(spark, awkward_dir)
-    results = deliver_requests(as_calls(requests, "insert"), lambda call: call["endpoint"], senders=2)
+    results = deliver_requests(as_calls(requests, "insert"), lambda call: call["endpoint"], senders=2, in_order=False)
     assert bag(results, "store", "entry_count") == bag(requests, "store", "entry_count")
     assert set(bag(results, "response_body")) == {("insert",)}
 
@@ -76,7 +111,7 @@ def test_equal_bodies_of_different_tiers_are_different_calls(spark):
 
 def test_saves_are_paced_and_a_throttled_one_is_retried_once(spark, tmp_path):
     clock, calls = SkippingClock(), tmp_path / "calls"
-    errors = {3: [f"{RATE_LIMIT_TEXT} 'Retry-After': '4.0'"], 4: [RATE_LIMIT_TEXT] * 5, 5: ["no such variant"]}
+    errors = {3: [f"{RATE_LIMIT_TEXT} 'Retry-After': '4.0'"], 4: [RATE_LIMIT_TEXT] * 5, 5: [DAILY_LIMIT_TEXT]}
 
     def save(change):
         with calls.open("a") as file:
@@ -101,10 +136,37 @@ def test_the_deadline_and_the_daily_limit_defer_the_rest_to_the_next_run(spark,
             raise ConnectionError(DAILY_LIMIT_TEXT)
 
     work = changes(spark, 9, ("AA", "BB"))
-    first = save_to_storefronts(work, save, out_dir, limits=SaveLimits(2, timedelta(seconds=2)), clock=SkippingClock())
+    limits = SaveLimits(2, timedelta(seconds=2), stop_at_daily_limit=True)
+    first = save_to_storefronts(work, save, out_dir, limits=limits, clock=SkippingClock())
     saved = [("AA", 1), ("AA", 3), ("AA", 4), ("AA", 5), ("BB", 1)]
     assert sorted(bag(first.where("status = 'saved'"), "store", "work_no")) == saved
     assert bag(first, "status")["deferred",] == 11
 
     second = save_to_storefronts(work, lambda change: None, out_dir, limits=SaveLimits(1_000), clock=time)
     assert bag(second, "status", "attempts") == {("saved", 1): 16}
+
+
+def test_a_crash_repeats_one_step_of_saves_and_gains_no_time(spark, tmp_path, out_dir):
+    def save(change):
+        recording(tmp_path)({"store": change["store"], "request_body": change["work_no"]})
+
+    options = {"limits": SaveLimits(2, timedelta(seconds=2.5)), "saves_per_step": 2, "clock": SkippingClock()}
+    with dying_at_write("saves", 2):
+        save_to_storefronts(changes(spark, 9), save, out_dir, **options)
+    results = save_to_storefronts(changes(spark, 9), save, out_dir, **options)
+    assert bag(results, "status") == {("saved",): 5, ("deferred",): 3}
+    assert received(tmp_path, "AA") == [1, 3, 4, 5, 4, 5, 6]
+
+
+def test_every_list_is_saved_and_days_go_in_order(spark, tmp_path, out_dir):
+    def save(change):
+        recording(tmp_path)({"store": change["store"], "request_body": change["variant_id"]})
+
+    def shifted(by: int):
+        return changes(spark, 3).withColumn("variant_id", F.col("variant_id") + by)
+
+    dated = [shifted(10 * day).withColumn("run_date", F.lit(date(2024, 3, day))) for day in (3, 2)]
+    for work in (shifted(0), shifted(10), shifted(10), dated[0].union(dated[1])):
+        saved = save_to_storefronts(work, save, out_dir, clock=SkippingClock())
+        assert bag(saved, "variant_id") == bag(work.where("outcome = 'repriced'"), "variant_id")
+    assert received(tmp_path, "AA") == [1, 3, 11, 13, 21, 23, 31, 33]

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from fractions import Fraction
 from pathlib import Path
 
 import pytest
@@ -98,6 +99,43 @@ def test_a_rerun_replaces_only_its_own_day_even_with_an_empty_plan(spark, shelf_
     assert stored() == {(DAY,): 10}
 
 
+def test_an_empty_rerun_leaves_only_a_header_in_the_files_of_its_day(spark, tmp_path, out_dir):
+    def rows_in_files(table: str, day) -> int:
+        files = [file.read_text() for file in Path(out_dir, table, "store=AA", f"run_date={day}").glob("*.csv")]
+        assert files and all(text.startswith("product_id\tvariant_id\t") for text in files)
+        return sum(len(text.splitlines()) - 1 for text in files)
+
+    next_day = DAY + timedelta(days=1)
+    full = write_tables(tmp_path / "full", inventory_rows=[stock(1, 20, 3), stock(1, 20, 3, day=next_day)])
+    spoilt = write_tables(tmp_path / "spoilt", inventory_rows=[stock(1, 20, 3, day=next_day, asin_condition="x")])
+    jobs = {"plan": planning.plan_repricing, "price_list": pricing.prepare_prices}
+    for table, job in (jobs | {"unquoted": pricing.unquoted_inventory}).items():
+        job(spark, full, out_dir)
+        job(spark, spoilt, out_dir)
+        assert (rows_in_files(table, DAY), rows_in_files(table, next_day)) == (1, 0)
+    for table, job in jobs.items():
+        job(spark, spoilt, out_dir, day=DAY)
+        assert rows_in_files(table, DAY) == 0
+
+
+def test_variants_without_a_price_fill_the_budget_and_can_match_a_predicate(spark, tmp_path, out_dir):
+    # Five priced rows and two unpriced ones, the zero being both, give a budget of 7 * 6/7 = 6.
+    shelf = {1: ("0", 20, 1), 2: ("10", 20, 1), 3: ("30", None, None), 4: ("20", None, None), 5: ("5", None, 0)}
+    data_dir = write_tables(
+        tmp_path / "data",
+        crawl_quotes=[quote(f"book{number}", cost) for number, (cost, *_) in shelf.items()],
+        inventory_rows=[stock(6, 9, 0), *(stock(number, *held) for number, (_, *held) in shelf.items())],
+    )
+    plan = planning.plan_with_predicate_budget(spark, data_dir, out_dir, budget_share=Fraction(6, 7))
+    assert set(bag(plan, "variant_id", "sort_value", "quantity", "reason")) == {
+        (1, 20, None, "unpriced"),
+        (2, 4, 1, "match"),
+        (4, None, 3, "match"),
+    }
+    summary = spark.read.parquet(f"{out_dir}/plan_summaries")
+    assert list(bag(summary, "null_costs", "zero_costs", "admitted_priced_rows")) == [(1, 1, 4)]
+
+
 def test_the_stored_lists_are_tab_separated_and_give_the_same_plan(spark, shelf_dir, out_dir):
     pricing.prepare_prices(spark, shelf_dir, out_dir)
     (file,) = Path(out_dir, "price_list", "store=AA", f"run_date={DAY}").glob("*.csv")

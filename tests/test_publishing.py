@@ -1,16 +1,32 @@
 """Migration, offers, and publishing page by page."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from shelfmark.operators import run_logs
+from shelfmark.operators.feed_calls import MISSING_OFFER_MESSAGE
 from shelfmark.operators.identifiers import verify_part_numbers
 from shelfmark.operators.migration import OUTCOME_COLUMNS, migrate
 from shelfmark.plans import cleanup, offers, publishing
 from shelfmark.plans.reinsertion import reinsert_missing_offers
+from shelfmark.plans.republishing import SOURCES, republish_with_write_back
 from shelfmark.sources.inputs import Inputs
-from tests.support import ISBN13, assert_same_rows, bag, fail, page_row, product, profile, variant, write_tables
+from tests.support import (
+    ISBN13,
+    assert_same_rows,
+    bag,
+    batch_call,
+    dying_at_write,
+    edit,
+    fail,
+    page_row,
+    product,
+    profile,
+    variant,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -142,6 +158,66 @@ def test_a_publication_that_stops_and_fails_stores_each_offer_once(spark, awkwar
     assert max(bag(log, "seq").values()) == 1
 
 
+def old_product(number: int, store: str = "AA") -> dict:
+    variants = (variant(10 * number + place, 20 + place, sku=f"{store}-B-U1") for place in (0, 1))
+    return product(number, *variants, store=store, handle=f"{ISBN13}-tides-{number}")
+
+
+def test_a_store_and_page_range_migrates_only_its_own_products(spark, tmp_path, out_dir):
+    data_dir = write_tables(
+        tmp_path / "data",
+        store_profiles=[profile("AA"), profile("BB")],
+        catalog_products=[old_product(number, "BB" if number % 2 else "AA") for number in range(12)],
+    )
+    publishing.publish_catalog(spark, data_dir, out_dir, stores=["AA"], start_page=2, end_page=2, page_size=2)
+    catalog = spark.read.parquet(f"{out_dir}/catalog")
+    assert catalog.count() == 12 and set(bag(catalog.where("handle LIKE 'tides%'"), "id")) == {(4,), (6,)}
+
+
+def test_a_crash_under_default_settings_keeps_the_finished_steps(spark, tmp_path, out_dir):
+    catalog = [product(number, variant(number), variant(100 + number)) for number in range(40)]
+    data_dir = write_tables(tmp_path / "data", catalog_products=catalog)
+    with dying_at_write("page_log", 2):
+        publishing.publish_catalog(spark, data_dir, out_dir, page_size=1)
+    assert spark.read.parquet(f"{out_dir}/page_log").count() == publishing.MIN_STEP_PAGES
+    finished = set(Path(out_dir, "insert_requests", "store=AA", "pages_before=0").iterdir())
+    offered = publishing.publish_catalog(spark, data_dir, out_dir, page_size=1)
+    assert bag(offered, "page") == {(page,): 1 for page in range(1, 41)}
+    assert all(file.exists() for file in finished)
+
+
+@pytest.fixture(scope="module")
+def owing_dir(spark, tmp_path_factory):
+    """Product 1 is published, 2 and 3 are requested, 4 and 5 were refused, and 6 is on the page that is left."""
+    unpriced = old_product(5) | {"variants": [variant(number, 0, sku="AA-B-U1") for number in (50, 51)]}
+    wanted = [{"product_id": 2}, {"product_id": 3, "variant_id": 31}, {"product_id": 3, "variant_id": 99}]
+    refusals = [{"batchId": place, "errors": {"message": MISSING_OFFER_MESSAGE}} for place in (0, 1)]
+    return write_tables(
+        tmp_path_factory.mktemp("owing"),
+        catalog_products=[*map(old_product, (1, 2, 3, 4, 6)), unpriced],
+        page_log=[page_row(1, 1, "Done")],
+        edit_requests=[edit(number, "republish", **target) for number, target in enumerate(wanted)],
+        feed_calls=[batch_call(1, "inventory", ["online:en:US:4", "online:en:US:5"], refusals)],
+    )
+
+
+@pytest.mark.parametrize(
+    ("sources", "offered"),
+    [(["pages"], {60}), (["requests"], {20, 31}), (["refusals"], {40}), (SOURCES, {20, 31, 40, 60})],
+)
+def test_each_source_of_offers_saves_the_migrations_behind_them(spark, owing_dir, out_dir, sources, offered):
+    result = republish_with_write_back(spark, owing_dir, out_dir, sources=sources, page_size=5)
+    links = {f"https://books.example/tides-{number // 10}?variant={number}" for number in offered}
+    assert set(bag(result.where("migrated"), "product_id")) == {(number // 10,) for number in offered}
+    assert result.count() == 12 and {row.link for row in result.collect()} == links | {None}
+    requests = spark.read.parquet(f"{out_dir}/insert_requests").collect()
+    assert {entry["product"]["link"] for row in requests for entry in json.loads(row.body)["entries"]} == links
+    if sources == SOURCES:
+        again = republish_with_write_back(spark, owing_dir, out_dir, page_size=5)
+        assert_same_rows(again.drop("migrated"), result.drop("migrated"))
+        assert again.where("migrated").isEmpty()
+
+
 @pytest.mark.parametrize(
     ("log", "pages"),
     [

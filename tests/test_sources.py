@@ -3,6 +3,7 @@
 import csv
 import json
 import sqlite3
+from collections import defaultdict
 from contextlib import closing
 from datetime import timedelta
 from pathlib import Path
@@ -17,13 +18,19 @@ from shelfmark.plans import pricing
 from shelfmark.sources import filesystem, hand_offs, tsv
 from shelfmark.sources.outputs import Outputs
 from tests.awkward_data import NOTES
-from tests.support import DAY, assert_same_rows, bag, frame, money, page_row, settings, stock, write_tables
-
-
-def write_lines(path: Path, *lines: list, **dialect) -> None:
-    path.parent.mkdir(parents=True, exist_ok=True)
-    with path.open("w", encoding="utf-8", newline="") as file:
-        csv.writer(file, **{"delimiter": "\t", "lineterminator": "\n", **dialect}).writerows(lines)
+from tests.support import (
+    DAY,
+    assert_same_rows,
+    bag,
+    frame,
+    money,
+    page_row,
+    run_sql,
+    settings,
+    stock,
+    write_lines,
+    write_tables,
+)
 
 
 def test_landed_files_are_chosen_by_name_and_read_by_header(spark, tmp_path, out_dir):
@@ -42,6 +49,43 @@ def test_landed_files_are_chosen_by_name_and_read_by_header(spark, tmp_path, out
     assert list(bag(spark.read.parquet(f"{out_dir}/rejected_inventory"), "reject_reason")) == [("id",)]
 
 
+def test_no_landed_value_changes_without_a_trace(spark, tmp_path, out_dir):
+    # Deliberately corrupted cells: markup with a line break, a currency sign, a fraction and a letter in numbers.
+    crawl = [["asin", "price", "sku"], ["a", "12\n<b>x</b>", "A-01"], ['b "2"\t', "7", "A-01"], ["c", "8"]]
+    inventory = [["productid", "variantid", "price", "quantity", "asin_condition"], [1, 1, 9, 3, "a_new"]]
+    inventory += [[2, 2, "$20", 3, "a_new"], [3, 3, 9, "3.0", "a_new"], ["x4", 4, 9, 3, "a_new"]]
+    inventory += [[5, 5, 9, 3, 'b "2"\t_new']]
+    write_lines(tmp_path / "landing/aa_price_20240301_1newused.csv", *crawl)
+    write_lines(tmp_path / "landing/aa_reference_20240301_1.txt", *inventory)
+
+    prices = pricing.prepare_prices(spark, write_tables(tmp_path / "data"), out_dir, landing_dir=f"{tmp_path}/landing")
+    assert bag(prices, "variant_id", "basic_price") == {(1, None): 1, (5, 7): 1}
+    assert set(bag(spark.read.parquet(f"{out_dir}/rejected_quotes"), "reject_reason", "line")) == {
+        ("quote", 'a\t"12'),
+        ("cells", '<b>x</b>"\tA-01'),
+        ("cells", "c\t8"),
+    }
+    rejected = spark.read.parquet(f"{out_dir}/rejected_inventory")
+    assert set(bag(rejected, "reject_reason", "productid", "price", "quantity")) == {
+        ("price", "2", "$20", "3"),
+        ("quantity", "3", "9", "3.0"),
+        ("id", "x4", "9", "3"),
+    }
+
+
+def test_the_sample_tables_give_the_same_prices_as_landed_files(spark, sample_dir, tmp_path):
+    for table, fields in (("crawl_quotes", hand_offs.CRAWL_FIELDS), ("inventory_rows", hand_offs.INVENTORY_FIELDS)):
+        names, files = [field.name for field in fields], defaultdict(list)
+        for row in run_sql(f"FROM {table}", sample_dir).to_pylist():
+            # In a folder, only its name tells a file's day, so one with another day's date is that day's file.
+            if f"{row['run_date']:%Y%m%d}" in row["file_name"]:
+                files[row["file_name"]].append([row[name] for name in names])
+        for file_name, lines in files.items():
+            write_lines(tmp_path / file_name, names, *lines)
+    from_files = pricing.prepare_prices(spark, sample_dir, landing_dir=str(tmp_path))
+    assert_same_rows(from_files, pricing.prepare_prices(spark, sample_dir))
+
+
 def test_a_day_without_crawl_files_has_only_unknown_costs(spark, tmp_path):
     landing = tmp_path / "landing"
     header = ["productid", "variantid", "price", "quantity", "asin_condition"]
@@ -57,7 +101,7 @@ def test_update_files_of_different_layouts_read_as_one_table(spark, tmp_path):
     write_lines(tmp_path / "a.tsv", ["variant_id", "store", "product_id", "price", "basic_price", "sort_value"], *many)
     write_lines(tmp_path / "bb_update_price_list_20240301.csv", ["price", "variantid", "productid"], ["", 2, 1])
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        updates = bag(hand_offs.read_update_files(spark, str(tmp_path)))
+        updates = bag(hand_offs.readable(hand_offs.read_update_files(spark, str(tmp_path))))
     expected = [("AA", number, number, money(1.5), -2, None) for number in range(3, 500)]
     assert sorted(updates.elements()) == [*expected, ("BB", 1, 2, None, None, None)]
 
@@ -165,4 +209,4 @@ def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+        workspace.scratch_folder(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/own"}))

@@ -2,6 +2,8 @@
 
 import json
 import os
+from datetime import timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -11,7 +13,18 @@ from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
 from shelfmark.streaming import crawl, micro_batches, publishing, retries, sessions
 from tests.awkward_data import awkward_tables
-from tests.support import add_file, assert_same_rows, bag, page_row, run_sql, write_tables
+from tests.support import (
+    NOON,
+    add_file,
+    assert_same_rows,
+    bag,
+    batch_call,
+    page_row,
+    quote,
+    run_sql,
+    settings,
+    write_tables,
+)
 
 STREAMS = [
     (crawl, "stream_crawl_candidates", "crawl_quotes"),
@@ -55,11 +68,47 @@ def test_keyed_state_needs_no_batches_from_before_its_last_full_one(spark, out_d
     state = micro_batches.KeyedTable(Outputs(spark, out_dir), "state", "key int, value int", ["key"], full_every=2)
     for batch, values in enumerate(["(1, 0), (2, 0), (2, 1)", "(2, 5)", "(3, 6)", "(1, 7), (1, 8)"]):
         state.put(spark.sql(f"VALUES {values} AS rows(key, value)"), batch)
-    assert sorted(bag(spark.read.parquet(f"{out_dir}/state/batch=2")).elements()) == [(1, 0), (2, 5), (3, 6)]
+    assert bag(spark.read.parquet(f"{out_dir}/state/batch=2"), "key", "value") == {(1, 0): 1, (2, 5): 1, (3, 6): 1}
     assert sorted(bag(state.current()).elements()) == [(1, 7), (1, 8), (2, 5), (3, 6)]
     assert list(bag(state.before(3, spark.sql("SELECT 1 AS key")))) == [(1, 0)]
 
 
+def test_a_batch_with_one_offer_touches_only_that_offer_and_its_bucket(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "data", feed_calls=[batch_call(1, "delete", list(map(str, range(99))), None)])
+    assert retries.stream_retry_queue(spark, data_dir, out_dir).count() == 99
+    add_file(data_dir, "feed_calls", [batch_call(2, "delete", ["7"], [{"batchId": 0}])])
+    queue = retries.stream_retry_queue(spark, data_dir, out_dir)
+    assert set(bag(queue, "feed_id")) == {(str(number),) for number in range(99) if number != 7}
+    for table in ("retry_queue", "recent_entries"):
+        assert bag(spark.read.parquet(f"{out_dir}/{table}/batch=1"), "feed_id") == {("7",): 1}
+
+    (bucket,) = (folder.name for folder in Path(out_dir, "retry_queue", "batch=1").iterdir())
+    for file in Path(out_dir, "retry_queue", "batch=0").glob("*/*.parquet"):
+        if file.parent.name != bucket:
+            file.write_text("deliberately corrupted, since no other bucket may be read")
+    touched = spark.sql("SELECT 'AA' AS store, '7' AS feed_id")
+    assert bag(retries.retry_queue_table(Outputs(spark, out_dir)).before(1, touched), "failures") == {(1,): 1}
+
+
+def test_crawl_health_writes_only_changed_hours_and_leaves_the_session_alone(spark, tmp_path, out_dir, monkeypatch):
+    def watch_and_drain(stream, outputs, name, handle, **options):
+        def watch(hours, batch):
+            seen.append(spark.conf.get("spark.sql.shuffle.partitions"))
+            handle(hours, batch)
+
+        micro_batches.drain(stream, outputs, name, watch, **options)
+
+    lines, seen = [quote("a", "5", crawl_time=NOON + timedelta(hours=hours)) for hours in range(5)], []
+    data_dir = write_tables(tmp_path / "data", crawl_quotes=lines)
+    monkeypatch.setattr(crawl, "drain", watch_and_drain)
+    with settings(spark, {"spark.sql.shuffle.partitions": "19"}):
+        crawl.stream_crawl_health(spark, data_dir, out_dir)
+        add_file(data_dir, "crawl_quotes", lines[:1])
+        assert bag(crawl.stream_crawl_health(spark, data_dir, out_dir), "line_count") == {(1,): 4, (2,): 1}
+    assert bag(spark.read.parquet(f"{out_dir}/crawl_health/batch=1"), "hour_start") == {(NOON,): 1}
+    assert seen == ["19", "19"]
+
+
 def test_a_late_row_joins_two_sessions(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path / "data", page_log=[page_row(seq, 1, "Done") for seq in (0, 600, 901)])
     assert sessions.stream_run_sessions(spark, data_dir, out_dir).count() == 3
