@@ -96,7 +96,9 @@ def mix_documents(
     """The rows of ``docs`` with all their columns, each as often as ``schedule_mix`` draws it."""
     draws = schedule_mix(docs, mixture, tokens=tokens, source=source, key=key).select("doc_id", "source")
     rows = docs.select(F.col(key).alias("doc_id"), F.col(source).alias("source"), F.struct("*").alias("row"))
-    return skew_join(rows, materialize(draws), ["doc_id", "source"], nulls_match=True).select("row.*")
+    # A hash join spares the wide rows a sort.
+    drawn = skew_join(rows, materialize(draws).hint("shuffle_hash"), ["doc_id", "source"], nulls_match=True)
+    return drawn.select("row.*")
 
 
 def choose_exponent(sources_by_size: Mapping[int, int], mixture: Mixture) -> float:
