@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.batches import map_rows, rows_of
+from shelfmark.llm.bloom_filter import sift
 from shelfmark.llm.circulant_minhash import (
     CirculantMinHash,
     band_keys,
@@ -92,11 +93,12 @@ def drop_near_duplicates(
     verdicts = find_near_duplicates(docs, likeness, text=text, key=key).dropna().groupBy("doc_id")
     verdicts = verdicts.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     affected = materialize(verdicts.where("NOT kept OR rows > 1"))
+    suspects, others = sift(docs, key, affected.select("doc_id"))
     is_affected = docs[key] == affected["doc_id"]
-    survivors = docs.join(affected, is_affected, "left_anti")
+    survivors = others.union(suspects.join(affected.hint("merge"), is_affected, "left_anti"))
     if (repeated := affected.where("kept")).isEmpty():
         return survivors
-    return survivors.union(docs.join(repeated, is_affected, "left_semi").dropDuplicates([key, text]))
+    return survivors.union(suspects.join(repeated, is_affected, "left_semi").dropDuplicates([key, text]))
 
 
 def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -120,14 +122,17 @@ def _neighbourhoods(distinct: DataFrame) -> DataFrame:
     """A row per ``pivot`` and member. Two members share a bucket if their ``bands`` have a bit in common."""
     entries = distinct.selectExpr("id", "n_shingles", "n_bytes", "posexplode(band_keys) AS (band, bucket)")
     buckets = entries.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
-    members = skew_join(entries, buckets.where("pivot < last"), ["bucket"])
+    shared = materialize(buckets.where("pivot < last").drop("last"))
+    members = skew_join(sift(entries, "bucket", shared.select("bucket"))[0], shared, ["bucket"])
     bands = F.expr("bit_or(shiftleft(1L, band)) AS bands")
     return materialize(members.groupBy("pivot", "id", "n_shingles", "n_bytes").agg(bands))
 
 
 def _connect(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The components, as ``(node, root)``, under all confirmed links between members of one bucket."""
-    texts = materialize(texts.join(members.select("id"), "id", "left_semi").distinct())
+    ids = materialize(members.select("id").distinct())
+    # Texts are never broadcast, however small their compressed files make them look.
+    texts = materialize(sift(texts, "id", ids)[0].hint("merge").join(ids, "id", "left_semi").distinct()).hint("merge")
     sizes = members.groupBy("pivot").agg(_blocks_for(F.lit(True), likeness).alias("blocks"))
     crowded = broadcast_if_small(sizes.where("blocks > 1"))
     tiles = members.join(crowded, "pivot", "left").fillna(1, ["blocks"]).selectExpr(
