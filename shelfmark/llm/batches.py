@@ -38,10 +38,15 @@ def map_rows(frame: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tu
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of Arrow batches as tuples of Python values."""
+    """The rows of Arrow batches as tuples of Python values, except that lists without nulls come as NumPy arrays."""
     for batch in batches:
         for first in range(0, batch.num_rows, _ROWS_UNPACKED_AT_ONCE):
-            yield from zip(*(column.to_pylist() for column in batch.slice(first, _ROWS_UNPACKED_AT_ONCE).columns))
+            yield from zip(*map(_unpack, batch.slice(first, _ROWS_UNPACKED_AT_ONCE).columns))
+
+
+def _unpack(column: pa.Array) -> Iterable:
+    is_dense_list = pa.types.is_list(column.type) and not column.values.null_count
+    return column.to_numpy(zero_copy_only=False) if is_dense_list else column.to_pylist()
 
 
 def _bytes_of(value: object) -> int:

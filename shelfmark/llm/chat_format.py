@@ -17,11 +17,10 @@ from operator import itemgetter
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from shelfmark.llm.batches import map_rows
 from shelfmark.llm.prefix_sums import with_sum_before
-from shelfmark.llm.tokenization import load_tokenizer, share_vocabulary
+from shelfmark.llm.tokenization import Encoder
 from shelfmark.operators.joins import broadcast_if_small, skew_join
 
 PART_BYTES = 1 << 20
@@ -72,14 +71,12 @@ class ChatTemplate:
 
         return F.transform(F.array_remove(F.split(rendered, re.escape(self.turn_start)), ""), turn)
 
-    def tokenizer(self, vocabulary: str) -> Tokenizer:
-        """The vocabulary's tokenizer, with the markers added as special tokens where it lacks them."""
-        tokenizer = load_tokenizer(vocabulary)
-        special = {token.content for token in tokenizer.get_added_tokens_decoder().values() if token.special}
-        if unescaped := special - set(self.controls):
+    def encoder(self, tokenizer_path: str | None = None) -> Encoder:
+        """A vocabulary's encoder, with the markers added as special tokens where it lacks them."""
+        encoder = Encoder(tokenizer_path, self.markers)
+        if unescaped := encoder.special_ids.keys() - self.controls:
             raise ValueError(f"The template must reserve the tokenizer's special tokens {sorted(unescaped)}.")
-        tokenizer.add_special_tokens(self.markers)
-        return tokenizer
+        return encoder
 
 
 def format_conversations(
@@ -101,17 +98,15 @@ def format_conversations(
     of its own. Rows without a ``conv_id`` form one conversation. Other columns are ignored, and an empty table gives no
     rows.
     """
-    vocabulary = share_vocabulary(turns.sparkSession, tokenizer_path)
-    template.tokenizer(vocabulary.value)
+    encoder = template.encoder(tokenizer_path)
     untrained_end = 0 if loss_on_turn_end else len(template.turn_end)
 
     def encode(conversations: Iterator[tuple]) -> Iterator[tuple]:
-        tokenizer = template.tokenizer(vocabulary.value)
         for conv_id, part, heads, bodies, trained in conversations:
             pieces = [piece for turn in zip(heads, bodies) for piece in turn]
             spans = np.cumsum([len(piece) for piece in pieces]).reshape(-1, 2)[trained] - [0, untrained_end]
-            encoding = tokenizer.encode(text := "".join(pieces), add_special_tokens=False)
-            yield conv_id, part, text, encoding.ids, mask_tokens(np.array(encoding.offsets), spans)
+            ids, offsets = encoder.encode_with_offsets(text := "".join(pieces))
+            yield conv_id, part, text, ids.astype(np.int32), mask_tokens(offsets, spans)
 
     rendered = F.struct(
         F.struct(F.isnull("turn"), "turn", "role", "text").alias("order"),
@@ -143,13 +138,11 @@ def decode_conversations(
     formatted: DataFrame, template: ChatTemplate = ChatTemplate(), *, tokenizer_path: str | None = None
 ) -> DataFrame:
     """Each part's ``turns``, ``loss_text`` and ``formatted_chars``, restored from its ids and mask alone."""
-    vocabulary = share_vocabulary(formatted.sparkSession, tokenizer_path)
+    encoder = template.encoder(tokenizer_path)
 
     def decode(parts: Iterator[tuple]) -> Iterator[tuple]:
-        tokenizer = template.tokenizer(vocabulary.value)
         for conv_id, part, ids, mask in parts:
-            trained = [token for token, counts in zip(ids, mask) if counts]
-            yield conv_id, part, *(tokenizer.decode(each, skip_special_tokens=False) for each in (ids, trained))
+            yield conv_id, part, encoder.decode(ids), encoder.decode(ids[mask])
 
     parts = formatted.select("conv_id", "part", "input_ids", "loss_mask")
     return map_rows(parts, decode, f"{_id_field(formatted)}, part long, text string, trained string").select(

@@ -20,10 +20,9 @@ from operator import itemgetter
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from shelfmark.llm.batches import map_rows
-from shelfmark.llm.tokenization import DocumentEncoder, id_type, load_tokenizer, share_vocabulary
+from shelfmark.llm.tokenization import Encoder
 
 MAX_RUNS = 1 << 17
 
@@ -73,25 +72,23 @@ def pack_documents(
     orders come first, and ties go by key and then by content. Repeated rows are each packed. Other columns are
     ignored, and an empty table gives no rows.
     """
-    vocabulary = share_vocabulary(docs.sparkSession, tokenizer_path)
+    encoder = Encoder(tokenizer_path)
+    id_type, ends_sentence = encoder.id_type, _sentence_enders(encoder)
     rows = docs.select(F.col(order or key).alias("place"), F.col(key).alias("doc_id"), F.col(text).alias("text"))
     types = dict(rows.dtypes)
     run_starts = _run_starts(rows, packing.run_docs)
 
     def encode(texts: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = DocumentEncoder(vocabulary.value, packing.end_id)
         for place, doc_id, content in texts:
             run = 0 if place is None else bisect_right(run_starts, place)
-            yield run, place, doc_id, encoder.encode(content).tobytes()
+            yield run, place, doc_id, encoder.encode_document(content, packing.end_id).tobytes()
 
     def pack(encoded: Iterator[tuple]) -> Iterator[tuple]:
         for run, members in groupby(encoded, itemgetter(0)):
-            documents = ((doc_id, np.frombuffer(ids, kind)) for _, doc_id, ids in members)
+            documents = ((doc_id, np.frombuffer(ids, id_type)) for _, doc_id, ids in members)
             for piece in _pack_run(documents, run << _SEQUENCE_BITS, ends_sentence, packing):
                 yield piece if with_ids else piece[:-1]
 
-    tokenizer = load_tokenizer(vocabulary.value)
-    kind, ends_sentence = id_type(tokenizer), _sentence_enders(tokenizer)
     encoded = map_rows(rows, encode, f"run int, place {types['place']}, doc_id {types['doc_id']}, ids binary")
     runs = encoded.repartition("run").sortWithinPartitions("run", "place", "doc_id", "ids").drop("place")
     pieces = (
@@ -142,9 +139,9 @@ def _run_starts(rows: DataFrame, run_docs: int) -> list:
     return drawn.distinct().toArrow().sort_by("place").column(0)[per_run::per_run].to_pylist()
 
 
-def _sentence_enders(tokenizer: Tokenizer) -> np.ndarray:
+def _sentence_enders(encoder: Encoder) -> np.ndarray:
     """For every id, whether its token closes a sentence or a line."""
-    tokens = (tokenizer.decode([token_id]) for token_id in range(tokenizer.get_vocab_size()))
+    tokens = (encoder.decode([token_id]) for token_id in range(encoder.size))
     return np.array([token.rstrip("\"')]”» ").endswith(_SENTENCE_ENDS) for token in tokens])
 
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Sequence
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import tiktoken
-from pyspark import Broadcast
-from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
@@ -21,48 +21,66 @@ _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _UNPRINTABLE = dict(enumerate(sorted({*range(256)} - {*_PRINTABLE}), 256))
 
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
-def share_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast[str]:
-    """Send a vocabulary file to the executors. The default is ``DEFAULT_VOCABULARY`` in ``$TOKENIZER_DIR``."""
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
 
+class Encoder:
+    """Encodes whole texts as ``tokenizers`` does with ``add_special_tokens=False``. It can be sent along with tasks.
 
-def load_tokenizer(vocabulary: str) -> Tokenizer:
-    """The tokenizer that a vocabulary file defines, set to encode texts whole."""
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def id_type(tokenizer: Tokenizer) -> np.dtype:
-    """The narrowest little-endian unsigned type that holds all of a tokenizer's ids."""
-    return np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-
-
-class DocumentEncoder:
-    """Encodes a document as ``tokenizers`` does with ``add_special_tokens=False``, and appends ``end_id``.
-
-    A plain byte-level BPE vocabulary runs on tiktoken, which gives the same ids about eight times as fast.
+    ``path`` defaults to ``DEFAULT_VOCABULARY`` in ``$TOKENIZER_DIR``, and ``markers`` are added as special tokens. A
+    plain byte-level BPE vocabulary runs on tiktoken, which gives the same ids about eight times as fast.
     """
 
-    def __init__(self, vocabulary: str, end_id: int):
-        self._tokenizer = load_tokenizer(vocabulary)
-        self._fast = _as_tiktoken(json.loads(vocabulary))
-        self._end = np.array([end_id], id_type(self._tokenizer))
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """A document's ids, in the tokenizer's ``id_type``. A null text counts as empty."""
-        return np.concatenate((self._ids(text or ""), self._end), dtype=self._end.dtype)
-
-    def _ids(self, text: str) -> np.ndarray:
-        if self._fast:
-            try:
-                return self._fast.encode_to_numpy(text, allowed_special="all")
-            except ValueError:
-                pass  # Its pattern engine gives up on a million spaces in a row.
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    def __init__(self, path: str | None = None, markers: Sequence[str] = ()):
+        tokenizer = Tokenizer.from_file(str(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)))
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.add_special_tokens(list(markers))
+        self._definition = tokenizer.to_str()
+        spec = json.loads(self._definition)
+        self._fast = _as_tiktoken(spec)
+        self.special_ids = {token["content"]: token["id"] for token in spec["added_tokens"] if token["special"]}
+        self.size = tokenizer.get_vocab_size()
+        self.id_type = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
+
+    def encode_document(self, text: str | None, end_id: int) -> np.ndarray:
+        """A text's ids and then ``end_id``, in the narrowest ``id_type`` that holds them. Null counts as empty."""
+        ids = self._fast_ids(text or "")
+        if ids is None:
+            ids = np.array(self._tokenizer.encode(text or "", add_special_tokens=False).ids, np.uint32)
+        return np.concatenate((ids, np.array([end_id], self.id_type)), dtype=self.id_type)
+
+    def encode_with_offsets(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """A text's ids, and for each the start and end of the characters that its token has a part of."""
+        ids = self._fast_ids(text)
+        if ids is None:
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            return np.array(encoding.ids, np.uint32), np.array(encoding.offsets).reshape(-1, 2)
+        begun, touched = self._characters[ids].T
+        ends = np.cumsum(begun)
+        return ids, np.stack([ends - touched, ends], axis=1)
+
+    def decode(self, ids: Sequence[int]) -> str:
+        """The text of some ids, special tokens included."""
+        ids = np.asarray(ids).tolist()
+        return self._fast.decode(ids) if self._fast else self._tokenizer.decode(ids, skip_special_tokens=False)
+
+    def _fast_ids(self, text: str) -> np.ndarray | None:
+        try:
+            return self._fast.encode_to_numpy(text, allowed_special="all") if self._fast else None
+        except ValueError:
+            return None  # Its pattern engine gives up on a million spaces in a row.
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
+    @cached_property
+    def _characters(self) -> np.ndarray:
+        """Per id, how many characters begin within its bytes, and how many it has any bytes of."""
+        tokens = self._fast.decode_tokens_bytes(range(self.size))
+        begun = np.array([len(token.translate(None, _CONTINUATION_BYTES)) for token in tokens])
+        return np.stack([begun, begun + [token[0] in _CONTINUATION_BYTES for token in tokens]], axis=1)
 
 
 def _as_tiktoken(spec: dict) -> tiktoken.Encoding | None:

@@ -25,7 +25,7 @@ from shelfmark.llm.batches import map_rows
 from shelfmark.llm.feistel import permute
 from shelfmark.llm.prefix_sums import with_sum_before
 from shelfmark.llm.shared_files import create_file, open_file
-from shelfmark.llm.tokenization import DocumentEncoder, id_type, load_tokenizer, share_vocabulary
+from shelfmark.llm.tokenization import Encoder
 from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.sources import filesystem
 from shelfmark.workspace import materialize, scratch_scope
@@ -77,17 +77,16 @@ def write_training_shards(
     spark = docs.sparkSession
     if filesystem.exists(spark, folder):
         raise FileExistsError(folder)
-    vocabulary = share_vocabulary(spark, tokenizer_path)
-    tokenizer = load_tokenizer(vocabulary.value)
-    end_id = tokenizer.token_to_id(end_token)
+    encoder = Encoder(tokenizer_path)
+    end_id = encoder.special_ids.get(end_token)
     if end_id is None or min(sequence_length, shard_sequences) < 1:
-        raise ValueError("Expected an end token from the vocabulary, and positive sizes.")
+        raise ValueError("Expected a special token of the vocabulary as end token, and positive sizes.")
     texts = docs.select(key, text)
     origin = f"n_tokens int, doc_ids array<{texts.dtypes[0][1]}>, first_start long"
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder, compressor = DocumentEncoder(vocabulary.value, end_id), zstandard.ZstdCompressor()
-        documents = ((doc_id, encoder.encode(content)) for doc_id, content in rows)
+        compressor = zstandard.ZstdCompressor()
+        documents = ((doc_id, encoder.encode_document(content, end_id)) for doc_id, content in rows)
         for serial, (ids, doc_ids, first_start) in enumerate(_sequences(documents, sequence_length)):
             padded = np.concatenate([ids, np.full(sequence_length - len(ids), end_id, ids.dtype)])
             yield TaskContext.get().partitionId(), serial, len(ids), doc_ids, first_start, compressor.compress(padded)
@@ -103,7 +102,7 @@ def write_training_shards(
     with scratch_scope():
         # The permutation needs the number of sequences, so they are stored first. They stay compressed until written.
         stored = materialize(map_rows(texts, cut, f"task int, serial long, {origin}, packed_ids binary"))
-        layout = Layout(stored.count(), sequence_length, shard_sequences, id_type(tokenizer).str, end_id, shuffle_key)
+        layout = Layout(stored.count(), sequence_length, shard_sequences, encoder.id_type.str, end_id, shuffle_key)
         ranges = _with_slots(stored, layout).repartitionById(max(layout.shards, 1), "shard")
         index_schema = f"slot long, shard int, sequence_no long, {origin}"
         index = map_rows(ranges.sortWithinPartitions("slot"), write, index_schema)

@@ -15,7 +15,7 @@ from shelfmark.llm.chat_format import (
     mask_tokens,
 )
 from shelfmark.llm.queries import audit_chat_format
-from tests.llm.support import ODD_TEXTS, prose, read_rows, table, token_ids, vocabulary_file, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, prose, read_rows, table, token_ids, with_clashing_columns
 from tests.support import bag
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -92,7 +92,7 @@ def test_an_unsafe_template_is_refused():
     with pytest.raises(ValueError, match="Control strings"):
         ChatTemplate(turn_end="###")
     with pytest.raises(ValueError, match="must reserve"):
-        ChatTemplate(reserved=()).tokenizer(vocabulary_file().read_text())
+        ChatTemplate(reserved=()).encoder()
 
 
 def test_an_empty_table_has_no_conversations(spark):
