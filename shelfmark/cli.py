@@ -16,6 +16,7 @@ from shelfmark.functions.tiers import TIERS
 from shelfmark.jobs import all_jobs
 from shelfmark.operators.planning import PlanRules
 from shelfmark.plans.daily_run import daily_repricing_run
+from shelfmark.plans.file_jobs import apply_update_files, resume_from_log_files
 from shelfmark.plans.publishing import publish_catalog
 from shelfmark.session import build_session
 from shelfmark.sources.outputs import Outputs
@@ -60,6 +61,14 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def _apply_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return apply_update_files(spark, options.data, options.files, options.day, options.out, stores=options.stores)
+
+
+def _resume_logs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return resume_from_log_files(spark, options.data, options.page_logs, options.price_logs, options.out)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = all_jobs()[options.job]
     offered = {"out_dir": options.out, "now": datetime.now(UTC)}
@@ -98,6 +107,16 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--pages-per-step", type=int, help="log progress after this many pages")
     publish.set_defaults(start=_publish)
 
+    apply = commands.add_parser("apply-files", parents=[per_store], help="apply a day's update lists from files")
+    apply.add_argument("--files", required=True, help="folder of the tab-separated update lists")
+    apply.add_argument("--day", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
+    apply.set_defaults(start=_apply_files)
+
+    resume = commands.add_parser("resume-logs", parents=[common], help="finish stopped runs from their log files")
+    resume.add_argument("--page-logs", required=True, help="folder of the publishing logs")
+    resume.add_argument("--price-logs", required=True, help="folder of the repricing logs")
+    resume.set_defaults(start=_resume_logs)
+
     run = commands.add_parser("run", parents=[common], help="run any job with its default settings")
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name from 'list'")
     run.set_defaults(start=_run)

@@ -19,7 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder; where it names none, a hidden folder in its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -33,7 +33,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts until its ``scratch_scope`` or the application ends."""
-    folder = TemporaryFolder(spark, _shared_folder(spark))
+    folder = TemporaryFolder(spark, shared_folder(spark))
     _scoped_folders.get([]).append(folder)
     return folder.path
 

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from shelfmark import plain_sql
 from shelfmark.operators.components import connected_components
-from shelfmark.operators.joins import broadcast_if_small, crowded_keys, merge_outer, prefilter, salted_join, skew_join
+from shelfmark.operators.joins import (
+    broadcast_if_small,
+    broadcast_summary,
+    crowded_keys,
+    merge_outer,
+    prefilter,
+    salted_join,
+    skew_join,
+)
 from shelfmark.operators.numbering import close_gaps, number_rows
 from shelfmark.plans import cleanup, offers, pricing, run_logs
 from shelfmark.plans.intake import Intake
@@ -100,6 +108,24 @@ def test_only_a_table_of_checked_size_is_broadcast_and_none_is_cut(spark, max_ro
     assert joined.count() == 10
 
 
+def test_a_table_too_large_to_broadcast_is_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    large = broadcast_if_small(spark.range(50).mapInArrow(count_rows, "id long"), max_rows=9)
+    assert large.join(large, "id").count() == computed.value == 50
+
+
+def test_a_summary_with_a_wide_row_is_stored_rather_than_collected(spark):
+    narrow, wide = (spark.range(3).selectExpr("id", f"repeat('x', int(id) * {size}) AS note") for size in (9, 9_000))
+    assert not broadcast_summary(narrow).inputFiles() and broadcast_summary(wide).inputFiles()
+    assert_same_rows(broadcast_summary(wide), wide)
+
+
 @pytest.mark.parametrize(("max_rows", "kept"), [(10, 10), (9, 100)])
 def test_a_prefilter_is_skipped_when_its_keys_are_many(spark, max_rows, kept):
     assert prefilter(spark.range(100), spark.range(10), max_rows).count() == kept

@@ -210,3 +210,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.scratch_folder(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/own"}))
+
+
+def test_without_a_checkpoint_folder_scratch_space_lies_in_a_shared_warehouse():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///warehouse"})
+    assert workspace.shared_folder(session) == "hdfs:///warehouse/_scratch"
