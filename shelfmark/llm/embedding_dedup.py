@@ -1,8 +1,9 @@
 """Groups of near-duplicate embeddings, found through a product-quantisation index.
 
-Equal vectors collapse into one. Every other is filed in one inverted list and sent as a query to the lists that it
-probes. There, table lookups on the members' codes make a shortlist, and the exact cosine decides. A long list is cut
-into tiles of a bounded size, and a tile returns a count per vector and a spanning forest, never its pairs.
+Equal vectors collapse into one. Every other is filed in one inverted list as a code, and sent as a query, at a byte per
+component, to the lists that it probes. There, table lookups on the codes make a shortlist. Only the shortlisted
+vectors then travel in full, and their exact cosine decides. A long list is cut into tiles of a bounded size, and a
+tile returns a count per vector and a spanning forest, never its pairs.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.batches import map_rows
-from shelfmark.llm.product_quantizer import SUBSPACE_WIDTH, ProductIndex, unit_vectors
+from shelfmark.llm.product_quantizer import SUBSPACE_WIDTH, ProductIndex, as_signed_bytes, unit_vectors
 from shelfmark.operators.components import connected_components
-from shelfmark.operators.joins import skew_join
+from shelfmark.operators.joins import broadcast_if_small, skew_join
 from shelfmark.workspace import materialize
 
 _CAN_LINK = """id IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x != 0)
@@ -71,7 +72,8 @@ def find_similar_embeddings(
     """
     rows = embeddings.select(F.col(key).cast("long"), label or F.lit(0), vector).toDF("id", "label", "vector")
     copies = rows.where(_CAN_LINK).groupBy("label", "vector")
-    distinct = materialize(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    distinct = copies.agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    distinct = materialize(distinct.withColumn("row", F.monotonically_increasing_id()))
     found = materialize(_search(distinct, search))
     roots = connected_components(found.selectExpr("id AS a", "lowest AS b")).toDF("id", "root")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
@@ -92,12 +94,12 @@ def _search(distinct: DataFrame, search: Search) -> DataFrame:
     if not count:
         return distinct.selectExpr("id", "copies AS links", "id AS lowest")
     index = _fit_index(distinct, count, width, search)
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return pa.table(_compare_tile(tile, index, search.cosine), ["id", "links", "lowest"])
-
-    tiles = _tiles(materialize(_encode(distinct, index)), search.tile_rows)
-    return tiles.groupBy(*_LIST, "tile").applyInArrow(compare, "id long, links long, lowest long")
+    tiles = _tiles(materialize(_encode(distinct, index)), search.tile_rows).groupBy(*_LIST, "tile")
+    shortlists = tiles.applyInArrow(
+        lambda tile: _shortlist(tile, index, search.cosine), "tile binary, row long, partners binary"
+    )
+    finalists = skew_join(shortlists, distinct.drop("label").hint("merge"), ["row"]).groupBy("tile")
+    return finalists.applyInArrow(lambda tile: _rerank(tile, search.cosine), "id long, links long, lowest long")
 
 
 def _fit_index(distinct: DataFrame, count: int, width: int, search: Search) -> ProductIndex:
@@ -110,58 +112,76 @@ def _fit_index(distinct: DataFrame, count: int, width: int, search: Search) -> P
 
 
 def _encode(distinct: DataFrame, index: ProductIndex) -> DataFrame:
-    """Add each vector's ``home`` list, ``code``, the code's ``error`` and the lists that it ``probes``."""
+    """Each vector's ``home`` list and those that it ``probes``, and its bytes and their error in either role."""
 
     def encode(rows: Iterator[tuple]) -> Iterator[tuple]:
         for batch in batched(rows, 1024):
-            homes, codes, errors, probes = index.encode(unit_vectors([row[0] for row in batch], index.width))
-            for row, *entry in zip(batch, homes, map(bytes, codes), errors, probes):
-                yield *row, *entry[:-1], entry[-1].tolist()
+            vectors = unit_vectors([vector for *_, vector in batch], index.width)
+            entries = zip(batch, *index.encode(vectors), *as_signed_bytes(vectors))
+            for (row, label, vector), home, code, error, probes, rounded, rounding_error in entries:
+                roles = (bytes(code), error), (bytes(rounded), rounding_error)
+                yield row, label, len(vector), home, probes.tolist(), *roles
 
-    rows = distinct.select("vector", "label", "id", "copies")
-    return map_rows(rows, encode, f"{rows.schema.toDDL()}, home int, code binary, error float, probes array<int>")
+    rows, role = distinct.select("row", "label", "vector"), "struct<bytes binary, error float>"
+    added = f"width int, home int, probes array<int>, as_member {role}, as_query {role}"
+    return map_rows(rows, encode, f"{rows.drop('vector').schema.toDDL()}, {added}")
 
 
 def _tiles(encoded: DataFrame, tile_rows: int) -> DataFrame:
     """The rows of all tiles. A list's members and queries are cut into blocks, and each pair of blocks is a tile."""
-    visits = encoded.selectExpr("*", "size(vector) AS width", "explode(probes) AS list")
+    visits = encoded.selectExpr("*", "explode(probes) AS list")
     grids = visits.groupBy(*_LIST).agg(
         F.expr(f"ceil(count_if(list = home) / {tile_rows}) AS member_blocks"),
         F.expr(f"ceil(count(*) / {tile_rows}) AS query_blocks"),
         F.expr("count(*) > 1 AND count_if(list = home) > 0 AS has_pairs"),
     )
     as_member = """transform(sequence(0, query_blocks - 1), block ->
-                       struct(pmod(xxhash64(id), member_blocks) * query_blocks + block AS tile, true AS is_member))"""
+                       struct(pmod(xxhash64(row), member_blocks) * query_blocks + block AS tile, true AS is_member))"""
     as_query = """transform(sequence(0, member_blocks - 1), block ->
-                      struct(block * query_blocks + pmod(xxhash64(id), query_blocks) AS tile, false AS is_member))"""
-    roles = skew_join(visits, grids.where("has_pairs"), _LIST).selectExpr(
+                      struct(block * query_blocks + pmod(xxhash64(row), query_blocks) AS tile, false AS is_member))"""
+    roles = skew_join(visits, broadcast_if_small(grids.where("has_pairs")), _LIST).selectExpr(
         "*", f"inline(if(list = home, concat({as_member}, {as_query}), {as_query}))"
     )
-    of_members = (f"if(is_member, {column}, NULL) AS {column}" for column in ("code", "error", "probes"))
-    return roles.selectExpr(*_LIST, "tile", "is_member", "id", "copies", "vector", "home", *of_members)
-
+    details = "if(is_member, probes, NULL) AS probes", "inline(array(if(is_member, as_member, as_query)))"
+    return roles.selectExpr(*_LIST, "tile", "is_member", "row", "home", *details)
 
-def _compare_tile(tile: pa.Table, index: ProductIndex, cosine: float) -> list[np.ndarray]:
-    is_member = tile["is_member"].to_numpy()
-    members, queries, entries = np.flatnonzero(is_member), np.flatnonzero(~is_member), tile.filter(tile["is_member"])
-    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-    vectors = unit_vectors(tile["vector"].to_numpy(), index.width)
 
-    codes = np.frombuffer(b"".join(entries["code"].to_pylist()), np.uint8).reshape(len(members), -1)
-    pairs = index.shortlist(vectors[queries], tile["list"][0].as_py(), codes, entries["error"].to_numpy(), cosine)
+def _shortlist(tile: pa.Table, index: ProductIndex, cosine: float) -> pa.Table:
+    """The members and queries that have a possible partner. A query's ``partners`` has a bit for each such member."""
+    members, queries = (tile.filter(pc.field("is_member") == flag).sort_by("row") for flag in (True, False))
+    codes, rounded = (
+        np.frombuffer(b"".join(side["bytes"].to_pylist()), kind).reshape(len(side), -1)
+        for side, kind in ((members, np.uint8), (queries, np.int8))
+    )
+    errors = members["error"].to_numpy() + queries["error"].to_numpy().max()
+    pairs = index.shortlist(unit_vectors(rounded, index.width), tile["list"][0].as_py(), codes, errors, cosine)
 
-    # Two vectors that probe each other's lists meet twice. They count where the query has the lower id.
+    # Two vectors that probe each other's lists meet twice. They count where the query is the earlier row.
+    member_rows, query_rows = members["row"].to_numpy(), queries["row"].to_numpy()
     probed = np.zeros((len(members), len(index.centroids)), bool)
-    probed[pc.list_parent_indices(entries["probes"]), pc.list_flatten(entries["probes"])] = True
-    pairs &= ~probed[:, tile["home"].to_numpy()[queries]] | (ids[members, None] > ids[queries])
+    probed[pc.list_parent_indices(members["probes"]), pc.list_flatten(members["probes"])] = True
+    pairs &= ~probed[:, queries["home"].to_numpy()] | (member_rows[:, None] > query_rows)
+
+    wanted, asking = pairs.any(axis=1), pairs.any(axis=0)
+    rows = np.concatenate([member_rows[wanted], query_rows[asking]])
+    partners = [None] * wanted.sum() + [*map(bytes, np.packbits(pairs[wanted][:, asking].T, axis=1))]
+    name = member_rows[0].tobytes() + query_rows[0].tobytes()
+    return pa.table([pa.repeat(name, len(rows)), rows, pa.array(partners, pa.binary())], ["tile", "row", "partners"])
+
 
-    rows, columns = np.flatnonzero(pairs.any(axis=1)), np.flatnonzero(pairs.any(axis=0))
-    members, queries = members[rows], queries[columns]
-    member, query = np.nonzero(pairs[np.ix_(rows, columns)] & (vectors[members] @ vectors[queries].T >= cosine))
-    return _summarize_links(ids, copies, members[member], queries[query])
+def _rerank(tile: pa.Table, cosine: float) -> pa.Table:
+    """The summary of those shortlisted pairs that reach ``cosine`` exactly."""
+    tile = tile.sort_by("row")
+    is_member = tile["partners"].is_null().to_numpy()
+    members, queries = np.flatnonzero(is_member), np.flatnonzero(~is_member)
+    bits = np.frombuffer(b"".join(tile["partners"].drop_null().to_pylist()), np.uint8).reshape(len(queries), -1)
+    vectors = unit_vectors(tile["vector"].to_numpy(), len(tile["vector"][0]))
+    is_close = vectors[queries] @ vectors[members].T >= cosine
+    query, member = np.nonzero(np.unpackbits(bits, axis=1, count=len(members)) & is_close)
+    return _summarize_links(tile["id"].to_numpy(), tile["copies"].to_numpy(), members[member], queries[query])
 
 
-def _summarize_links(ids: np.ndarray, copies: np.ndarray, ones: np.ndarray, others: np.ndarray) -> list[np.ndarray]:
+def _summarize_links(ids: np.ndarray, copies: np.ndarray, ones: np.ndarray, others: np.ndarray) -> pa.Table:
     """From links between rows: each linked id, the copies that it links with, and the lowest id that it reaches."""
     ids, nodes = np.unique(ids, return_inverse=True)
     sources, targets = np.concatenate([ones, others]), np.concatenate([others, ones])
@@ -170,4 +190,4 @@ def _summarize_links(ids: np.ndarray, copies: np.ndarray, ones: np.ndarray, othe
     while (lowest[sources] != lowest[targets]).any():
         np.minimum.at(lowest, sources, lowest[targets])
         lowest = lowest[lowest]
-    return [ids[links > 0], links[links > 0], ids[lowest][links > 0]]
+    return pa.table([ids, links, ids[lowest]], ["id", "links", "lowest"]).filter(links > 0)

@@ -27,6 +27,12 @@ def unit_vectors(vectors: list, width: int) -> np.ndarray:
     return padded / np.linalg.norm(padded, axis=1, keepdims=True)
 
 
+def as_signed_bytes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors rounded to a byte per component, and how far each then lies from its original at unit length."""
+    rounded = np.rint(127 * vectors / np.abs(vectors).max(axis=1, keepdims=True)).astype(np.int8)
+    return rounded, np.linalg.norm(vectors - unit_vectors(rounded, vectors.shape[1]), axis=1)
+
+
 @dataclass(frozen=True)
 class ProductIndex:
     """A vector lives in the list of its nearest centroid, as one byte per subspace of what is left of it.
