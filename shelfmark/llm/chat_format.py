@@ -91,8 +91,8 @@ def format_conversations(
     """From rows (conv_id, turn, role, text): ``conv_id``, ``part``, ``text``, ``input_ids`` and ``loss_mask``.
 
     The mask covers the texts of ``loss_roles`` and, with ``loss_on_turn_end``, the marker that ends each. A
-    conversation is one row, part 0, unless it exceeds ``part_bytes``; then it is cut between turns into parts of
-    about that size, which joined in order are the whole. No turn is ever cut.
+    conversation is one row with a null ``part``, unless it exceeds ``part_bytes``; then it is cut between turns into
+    parts of about that size, which joined in order are the whole. No turn is ever cut.
 
     A null role or text is empty. Rows go by ``turn``, nulls last, then by role and text, and a repeated row is a turn
     of its own. Rows without a ``conv_id`` form one conversation. Other columns are ignored, and an empty table gives no
@@ -157,26 +157,33 @@ def decode_conversations(
 def digest_conversations(decoded: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests per conversation, with which to audit formatted data against its source.
 
-    ``turns_sha256`` covers each turn's role and text, both followed by a line break, and ``loss_sha256`` the text under
-    the mask. The parts of a long conversation are streamed through the digests one at a time.
+    ``turns_sha256`` covers each turn's role and text, both followed by a line break, and ``loss_sha256`` the text
+    under the mask. Only the parts of long conversations are shuffled as text, and streamed through the digests.
     """
 
     def digest(parts: Iterator[tuple]) -> Iterator[tuple]:
         for conv_id, conversation in groupby(parts, itemgetter(0)):
             turns, loss, counts = hashlib.sha256(), hashlib.sha256(), np.zeros(3, np.int64)
-            for _, _, n_turns, transcript, loss_text, formatted_chars in conversation:
-                turns.update(transcript.encode())
-                loss.update(loss_text.encode())
-                counts += (n_turns, len(loss_text), formatted_chars)
-            yield conv_id, counts[0], turns.hexdigest(), counts[1], loss.hexdigest(), counts[2]
+            for _, part, said, trained, *sizes in conversation:
+                turns.update(said.encode())
+                loss.update(trained.encode())
+                counts += sizes
+            yield conv_id, *((said, trained) if part is None else (turns.hexdigest(), loss.hexdigest())), *counts
 
     transcript = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
     parts = decoded.selectExpr(
-        "conv_id", "part", "size(turns) AS n_turns", f"{transcript} AS transcript", "loss_text", "formatted_chars"
+        "conv_id",
+        "part",
+        f"if(part IS NULL, sha2({transcript}, 256), {transcript}) AS said",
+        "if(part IS NULL, sha2(loss_text, 256), loss_text) AS trained",
+        "size(turns) AS n_turns",
+        "length(loss_text) AS loss_chars",
+        "formatted_chars",
     )
+    schema = "turns_sha256 string, loss_sha256 string, n_turns long, loss_chars long, formatted_chars long"
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    digests = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return map_rows(in_order, digest, f"{_id_field(decoded)}, {digests}")
+    digests = map_rows(in_order, digest, f"{_id_field(decoded)}, {schema}")
+    return digests.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
 
 
 def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
@@ -185,7 +192,8 @@ def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     sized = turns.withColumn("size", F.expr(_TURN_BYTES))
     sizes = sized.groupBy("conv_id").agg(F.sum("size").alias("size"))
     oversized = broadcast_if_small(sizes.where(F.col("size") > part_bytes).select("conv_id"))
-    whole = skew_join(turns, oversized, ["conv_id"], "left_anti", nulls_match=True).selectExpr("*", "0L AS part")
+    whole = skew_join(turns, oversized, ["conv_id"], "left_anti", nulls_match=True)
+    whole = whole.selectExpr("*", "bigint(NULL) AS part")
     if oversized.isEmpty():
         return whole
     long = skew_join(sized, oversized, ["conv_id"], "left_semi", nulls_match=True)
