@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from shelfmark.llm.prefix_sums import sum_before, with_sum_before
+from shelfmark.llm.prefix_sums import with_sum_before
 from shelfmark.workspace import materialize
 
 MAX_SHARDS = 1 << 20
@@ -27,6 +27,11 @@ _CELLS = 1 << 20
 _TIE_BITS = 40
 _SPLITS = "array<struct<shard int, shards int, dimension int, low long, high long, wanted double, cut long>>"
 
+# The first of a node's bins in which the wanted bytes are reached, and the rest of them that lies within it.
+_MEDIAN_BIN = """aggregate(bins, struct(0L AS low, -1L AS high, wanted AS rest, 0L AS size), (found, bin) ->
+    if(found.low <= found.high AND found.rest <= found.size, found,
+       struct(bin.low AS low, bin.high AS high, found.rest - found.size AS rest, bin.size AS size)))"""
+
 
 @dataclass(frozen=True)
 class _Split:
@@ -137,8 +142,8 @@ def _narrow(placed: DataFrame, axes: Sequence[str], splits: list[_Split]) -> lis
     bins = keyed.groupBy("shard", "wanted", F.expr(f"(key - low) div ((high - low) div {_BINS} + 1)").alias("bin")).agg(
         F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("size")
     )
-    reached = bins.withColumn("rest", F.col("wanted") - sum_before("size", ["shard"], ["bin"])).where("rest <= size")
-    medians = dict(reached.groupBy("shard").agg(F.min(F.struct("low", "high", "rest", "size"))).collect())
+    histogram = F.expr("sort_array(collect_list(struct(low, high, size))) AS bins")
+    medians = dict(bins.groupBy("shard", "wanted").agg(histogram).selectExpr("shard", _MEDIAN_BIN).collect())
 
     def narrowed(split: _Split) -> _Split:
         low, high, rest, size = medians[split.shard]
