@@ -50,7 +50,8 @@ def broadcast_summary(summary: DataFrame, max_rows: int = SUMMARY_ROWS) -> DataF
 
 def prefilter(rows: DataFrame, keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Ahead of a join with stored integer ``keys``, leave out the rows that cannot match, if that takes no shuffle."""
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if keys.count() <= max_rows else rows
+    are_few = keys.coalesce(1).limit(max_rows + 1).count() <= max_rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if are_few else rows
 
 
 def skew_join(

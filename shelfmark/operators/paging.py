@@ -29,10 +29,10 @@ def within_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     return rows.join(ranges, "store").where("page BETWEEN first_page AND coalesce(last_page, page)")
 
 
-def store_sizes(catalog: DataFrame, profiles: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Each profiled store's ``product_count`` and ``page_count``. A full last page is followed by an empty one."""
+def store_sizes(pages: DataFrame, profiles: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """From ``product_pages``, each store's ``product_count`` and ``page_count``. An empty page follows a full one."""
     stores = profiles.selectExpr("store", "0L AS products")
-    products = with_settings(catalog, profiles, how="left_semi").selectExpr("store", "1L")
+    products = pages.selectExpr("store", "1L")
     counts = stores.union(products).groupBy("store").agg(F.sum("products").alias("product_count"))
     return broadcast_summary(counts.selectExpr("*", f"CAST(product_count div {page_size} + 1 AS int) AS page_count"))
 

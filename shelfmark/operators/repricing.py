@@ -56,15 +56,16 @@ def apply_updates(
         block_rows: a variant with more updates than this is cut into stretches that are replayed in
             parallel, each from the state that the earlier ones leave.
     """
-    crowded = work.groupBy(*VARIANT_KEY).count().where(F.col("count") > block_rows)
+    crowded = broadcast_summary(work.groupBy(*VARIANT_KEY).count().where(F.col("count") > block_rows))
     steps = (
         _with_asked_price(work, profiles)
-        .join(broadcast_summary(crowded), VARIANT_KEY, "left")
+        .join(crowded, VARIANT_KEY, "left")
         .withColumn("stretch", F.expr(f"if(count IS NULL, {_UNCUT}, work_no div {block_rows})"))
     )
     shelf = _shelf(catalog, profiles)
-    carried = _stretch_openings(steps.where("count IS NOT NULL"), shelf, restock_unchanged)
-    openings = shelf.withColumn("stretch", F.lit(_UNCUT)).unionByName(carried).withColumn("known", F.lit(True))
+    openings = shelf.withColumn("stretch", F.lit(_UNCUT))
+    if not crowded.isEmpty():
+        openings = openings.unionByName(_stretch_openings(steps.where("count IS NOT NULL"), shelf, restock_unchanged))
 
     before = _earlier(_STRETCH, "work_no")
     restocks = F.col("outcome").isin("repriced", *(["unchanged"] if restock_unchanged else []))
@@ -74,7 +75,7 @@ def apply_updates(
     )
     list_price = compare_at_price(F.col("asked"), F.col("variant_id"))
     replayed = (
-        steps.join(openings, _STRETCH, "left")
+        steps.join(openings.withColumn("known", F.lit(True)), _STRETCH, "left")
         .withColumn("old_price", F.coalesce(F.last("asked", ignorenulls=True).over(before), "price"))
         .withColumn("outcome", F.expr(_OUTCOME))
         .withColumns({"old_quantity": stock, "applied": _is_applied(), "restocks": restocks, "list_price": list_price})

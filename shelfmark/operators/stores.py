@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +45,25 @@ def only(rows: DataFrame, stores: Sequence[str] | None = None, day: date | None
     return rows if day is None else rows.where(F.col("run_date") == day)
 
 
+def store_codes(rows: DataFrame) -> list[str]:
+    """The stores that have rows."""
+    return sorted(rows.agg(F.collect_set("store")).first()[0])
+
+
+def is_among(pairs: Iterable[tuple], column: str) -> Column:
+    """Whether a row's store and ``column`` are one of a few ``pairs``, as a condition that lets a scan skip files."""
+    stores_by_value = defaultdict(list)
+    for store, value in pairs:
+        stores_by_value[value].append(store)
+    conditions = ((F.col(column) == value) & F.col("store").isin(stores) for value, stores in stores_by_value.items())
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def day_of_store(days: Mapping[str, date]) -> Column:
+    """The date that ``days`` gives a row's store, if any."""
+    return F.try_element_at(F.create_map(*map(F.lit, chain(*days.items()))).cast("map<string, date>"), "store")
+
+
 def latest_days(rows: DataFrame) -> DataFrame:
     """Each store with the last ``run_date`` on which it has rows."""
     return broadcast_summary(rows.groupBy("store").agg(F.max("run_date").alias("run_date")))

@@ -13,10 +13,10 @@ from shelfmark.operators import repricing, run_logs, work_order
 from shelfmark.operators.delivery import Clock, SaveLimits, Saver, Transport, with_doubts
 from shelfmark.operators.feed_actions import derive_actions
 from shelfmark.operators.flushes import FLUSH_SIZE, checkpoints_of, fill_buffers
-from shelfmark.operators.joins import broadcast_summary, skew_join
+from shelfmark.operators.joins import skew_join
 from shelfmark.operators.numbering import close_gaps
 from shelfmark.operators.requests import pack_actions
-from shelfmark.operators.stores import only
+from shelfmark.operators.stores import only, store_codes
 from shelfmark.plans.delivery import DEFAULT_LIMITS, as_calls, queue_calls, save_to_storefronts, send_outbox
 from shelfmark.plans.snapshots import replace_stores
 from shelfmark.schemas import MONEY, STORE_TIER, TABLES
@@ -57,11 +57,10 @@ def reprice_save_announce(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     updates = only(inputs.table("pending_updates"), stores)
-    queued = outputs.history("queued_stores", "store string")
-    fresh = broadcast_summary(updates.select("store").distinct().join(queued, "store", "left_anti"))
-    if not (fresh.isEmpty() and outputs.has("queued_stores")):
+    fresh = sorted(set(store_codes(updates)) - set(store_codes(outputs.history("queued_stores", "store string"))))
+    if fresh or not outputs.has("queued_stores"):
         with scratch_scope():
-            work = work_order.order_work(updates.join(fresh, "store", "left_semi"))
+            work = work_order.order_work(only(updates, fresh))
             changes = materialize(repricing.apply_updates(work, inputs.table("catalog_products"), inputs.profiles))
             told = changes
             if variant_details is not None:
@@ -69,7 +68,7 @@ def reprice_save_announce(
             saves = save_to_storefronts(told, save, outputs.root, limits=limits, retry_deferred=False, clock=clock)
             judged = materialize(with_doubts(changes, materialize(saves)))
             _queue_confirmed(inputs, outputs, fresh, judged, work_order.rank_products(work), flush_size)
-        outputs.write("queued_stores", fresh.coalesce(1))
+        outputs.write("queued_stores", only(updates, fresh).select("store").distinct())
 
     answered = send_outbox(spark, outputs.root, transport, halt_on_failure=True).where("delivered")
     outbox = outputs.history("outbox", outputs.schema("outbox"))
@@ -80,7 +79,7 @@ def reprice_save_announce(
 
 
 def _queue_confirmed(
-    inputs: Inputs, outputs: Outputs, stores: DataFrame, judged: DataFrame, ranks: DataFrame, flush_size: int
+    inputs: Inputs, outputs: Outputs, stores: Sequence[str], judged: DataFrame, ranks: DataFrame, flush_size: int
 ) -> None:
     """Store all that follows from the ``stores``' saves. Doing so twice changes nothing."""
     catalog, confirmed = inputs.table("catalog_products"), judged.where("doubt IS NULL")
@@ -95,7 +94,7 @@ def _queue_confirmed(
         lambda: outputs.replace("entries", _number_entries(flushed), ["store"]),
         lambda: outputs.replace("flushes", checkpoints_of(buffered), ["store"]),
         lambda: outputs.replace("unconfirmed", judged.where("doubt IS NOT NULL"), ["store"]),
-        lambda: replace_stores(inputs, outputs, stores, repriced),
+        lambda: replace_stores(outputs, stores, repriced),
     )
 
 

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmark.functions.tiers import TIERS
 from shelfmark.operators import repricing
 from shelfmark.operators.catalog_edits import with_products
 from shelfmark.operators.feed_actions import DELETE_TIERS, derive_actions
-from shelfmark.operators.joins import broadcast_summary, unmatched
+from shelfmark.operators.joins import unmatched
 from shelfmark.operators.planning import PlanRules
 from shelfmark.operators.requests import pack_actions
-from shelfmark.operators.stores import on_days, only
+from shelfmark.operators.stores import is_among, only
 from shelfmark.plans.day_work import DayWork
 from shelfmark.plans.intake import Intake
 from shelfmark.plans.planning import DEFAULT_RULES, planned_days, store_plans, stored_plans
@@ -53,45 +54,48 @@ def daily_repricing_run(
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     with scratch_scope():
-        intake, days = Intake.of(inputs, stores, day, landing_dir).latest()
+        intake, days = Intake.of(inputs, stores, day, landing_dir).latest(day)
         concurrently(
             spark, lambda: _plan_missing_days(intake, days, rules, outputs), lambda: intake.quarantine(outputs)
         )
-    summaries = broadcast_summary(on_days(planned_days(outputs), days))
-    work = DayWork(inputs, outputs, days, stored_plans(outputs, summaries), last_tier)
-    concurrently(
-        spark,
-        lambda: work.store_changes(restock_unchanged),
-        lambda: _report_empty_plans(only(inputs.profiles, stores), summaries, outputs),
-    )
-    if not work.due.isEmpty():
+    busy = {store: days[store] for store, plan_rows in _plan_sizes(outputs, days).items() if plan_rows}
+    work = DayWork(inputs, outputs, days, stored_plans(outputs).where(is_among(busy.items(), "run_date")), last_tier)
+    idle = work.dated(only(inputs.profiles, stores).select("store").where(~F.col("store").isin(*busy)))
+    concurrently(spark, lambda: work.store_changes(restock_unchanged), lambda: _report_empty_plans(idle, outputs))
+    if work.due:
         with scratch_scope():
             _store_effects(work, delete_tiers)
     work.finish()
-    return days.join(repricing.net_changes(work.changes()).drop("compare_at_price"), "store")
+    return work.dated(repricing.net_changes(work.changes()).drop("compare_at_price"))
+
+
+def _plan_sizes(outputs: Outputs, days: Mapping[str, date]) -> dict[str, int]:
+    """The number of rows in the stored plan of each store that has one for its day."""
+    return dict(planned_days(outputs).where(is_among(days.items(), "run_date")).drop("run_date").collect())
 
 
-def _plan_missing_days(intake: Intake, days: DataFrame, rules: PlanRules, outputs: Outputs) -> None:
-    unplanned = broadcast_summary(days.join(planned_days(outputs), STORE_DAY, "left_anti"))
-    if not unplanned.isEmpty():
-        store_plans(materialize(intake.on_days(unplanned).prices()), rules, outputs, unplanned)
+def _plan_missing_days(intake: Intake, days: Mapping[str, date], rules: PlanRules, outputs: Outputs) -> None:
+    planned = _plan_sizes(outputs, days)
+    if unplanned := [(store, day) for store, day in days.items() if store not in planned]:
+        prices = materialize(intake.where(is_among(unplanned, "run_date")).prices())
+        store_plans(prices, rules, outputs, prices)
 
 
-def _report_empty_plans(stores: DataFrame, summaries: DataFrame, outputs: Outputs) -> None:
+def _report_empty_plans(idle: DataFrame, outputs: Outputs) -> None:
     """An empty plan usually means that a store's files are missing or carry a wrong site code."""
-    idle = stores.select("store").join(summaries, "store", "left").where("coalesce(plan_rows, 0) = 0")
-    if count := outputs.write("empty_plans", idle.select(*STORE_DAY).coalesce(1)).count():
-        logger.warning("%d store(s) have nothing to update; see %s", count, outputs.path("empty_plans"))
+    outputs.write("empty_plans", idle.coalesce(1))
+    if not idle.isEmpty():
+        logger.warning("Some stores have nothing to update; see %s", outputs.path("empty_plans"))
 
 
 def _store_effects(work: DayWork, delete_tiers: Sequence[int]) -> None:
     """Store the feed requests of the due tiers, and the end state of the stores that finish their day."""
-    inputs, changes = work.inputs, work.changes().join(work.due, "store", "left_semi")
+    inputs, changes = work.inputs, only(work.changes(), [store for store, _ in work.due])
     actions = materialize(derive_actions(changes, inputs.table("catalog_products"), inputs.profiles, delete_tiers))
     concurrently(
         inputs.spark,
         lambda: work.store_due_tiers("feed_requests", pack_actions(actions, inputs.profiles)),
-        lambda: work.finishing.isEmpty() or _store_end_state(work, actions.join(work.finishing, "store")),
+        lambda: _store_end_state(work, only(actions, work.finishing)) if work.finishing else None,
     )
 
 
@@ -102,6 +106,6 @@ def _store_end_state(work: DayWork, actions: DataFrame) -> None:
     requests, migrated = rebuild_offers(missing, repriced, inputs)
     concurrently(
         inputs.spark,
-        lambda: work.outputs.replace("insert_requests", requests.join(work.days, "store"), STORE_DAY),
+        lambda: work.outputs.replace("insert_requests", work.dated(requests), STORE_DAY),
         lambda: work.store_catalog(with_products(repriced, migrated)),
     )

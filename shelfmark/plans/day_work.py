@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.errors import DONE, PROCESSING, is_done
+from shelfmark.functions.errors import DONE, PROCESSING
 from shelfmark.functions.tiers import TIERS
 from shelfmark.operators import repricing, run_logs, work_order
 from shelfmark.operators.joins import broadcast_summary
-from shelfmark.operators.stores import on_days, spanning
+from shelfmark.operators.stores import day_of_store, is_among, only
 from shelfmark.plans.snapshots import replace_stores
 from shelfmark.schemas import MONEY, STORE_DAY, STORE_TIER, TABLES
 from shelfmark.sources.inputs import Inputs
@@ -22,70 +25,73 @@ _CHANGE_SCHEMA = f"{repricing.CHANGE_SCHEMA}, sort_value {MONEY}, quantity int,
 
 
 class DayWork:
-    """The ``updates`` of some stores, each for its one day in ``days``, through ``last_tier``.
+    """The ``updates`` of some stores, each for its day in ``days``, through ``last_tier``.
 
     A tier is logged as 'Processing' once its ``changes`` are stored, and as 'Done' once all that follows from them is.
-    ``due`` lists the tiers that are not done yet, and ``finishing`` the stores whose day ends with those.
+    ``due`` lists the stores and tiers that are not done yet, and ``finishing`` the stores whose day ends with those.
     """
 
     def __init__(
-        self, inputs: Inputs, outputs: Outputs, days: DataFrame, updates: DataFrame, last_tier: int = TIERS[-1]
+        self, inputs: Inputs, outputs: Outputs, days: Mapping[str, date], updates: DataFrame, last_tier: int = TIERS[-1]
     ):
         self.inputs, self.outputs, self.days, self._updates = inputs, outputs, days, updates
-        self._span = spanning(days)
-        listed = work_order.workable(updates).join(days, "store").select(*DAY_TIER)
-        notes = listed.unionByName(on_days(self._log(), days).select(*DAY_TIER, "note"), allowMissingColumns=True)
-        progress = F.count("note").alias("notes"), F.bool_or(is_done(F.col("note"))).alias("done")
-        open_tiers = broadcast_summary(notes.groupBy(*DAY_TIER).agg(*progress).where("NOT done"))
-        self.due = open_tiers.where(F.col("tier") <= last_tier)
-        self._held_back = open_tiers.where(F.col("tier") > last_tier)
-        reach = open_tiers.coalesce(1).groupBy("store").agg(F.max("tier").alias("tier"))
-        self.finishing = broadcast_summary(reach.where(F.col("tier") <= last_tier).select("store"))
+        self._is_on_day = is_among(days.items(), "run_date")
+        logged = self._log().where(self._is_on_day).select(*STORE_TIER, "note")
+        tiers = logged.union(work_order.workable(updates).selectExpr(*STORE_TIER, "NULL")).groupBy(*STORE_TIER)
+        progress = [row for row in tiers.agg(F.collect_set("note").alias("notes")).collect() if DONE not in row.notes]
+        self.due = [(store, tier) for store, tier, _ in progress if tier <= last_tier]
+        self._unstored = [(store, tier) for store, tier, notes in progress if tier <= last_tier and not notes]
+        self._held_back = {store for store, tier, _ in progress if tier > last_tier}
+        self.finishing = list({store for store, _ in self.due} - self._held_back)
 
     def store_changes(self, restock_unchanged: bool = False) -> None:
         """Apply the lists that have due tiers without stored ``changes``, store those, and log that."""
-        unstored = self.due.where("notes = 0")
-        if unstored.isEmpty():
+        if not self._unstored:
             return
         with scratch_scope():
             # All of a store's tiers are replayed, since later ones build on earlier ones.
-            work = work_order.order_work(self._updates.join(unstored, "store", "left_semi"))
+            work = work_order.order_work(only(self._updates, [store for store, _ in self._unstored]))
             catalog, profiles = self.inputs.table("catalog_products"), self.inputs.profiles
             changes = repricing.apply_updates(
                 work, catalog, profiles, restock_unchanged=restock_unchanged, keep=["sort_value", "quantity"]
             )
-            sizes = run_logs.finished_tiers(_of_tiers(work, unstored), ["run_date"], F.count_distinct("product_id"))
+            is_new = is_among(self._unstored, "tier")
+            sizes = run_logs.finished_tiers(work.where(is_new), [], F.count_distinct("product_id"))
             checkpoints, _ = concurrently(
                 self.inputs.spark,
                 lambda: broadcast_summary(sizes),
-                lambda: self.outputs.replace("changes", _of_tiers(changes, unstored), DAY_TIER),
+                lambda: self.outputs.replace("changes", self.dated(changes.where(is_new)), DAY_TIER),
             )
-        self._append_to_log(checkpoints.withColumn("done_count", F.lit(0)), PROCESSING)
+        self._append_to_log(self.dated(checkpoints).withColumn("done_count", F.lit(0)), PROCESSING)
 
     def changes(self) -> DataFrame:
         """The stored changes of the days."""
-        stored = self.outputs.read("changes", _CHANGE_SCHEMA)
-        return on_days(stored.where(self._span), self.days).drop("run_date")
+        return self.outputs.read("changes", _CHANGE_SCHEMA).where(self._is_on_day).drop("run_date")
+
+    def dated(self, rows: DataFrame) -> DataFrame:
+        """The rows with their store's day as ``run_date``."""
+        return rows.select("store", day_of_store(self.days).alias("run_date"), *rows.drop("store").columns)
 
     def store_due_tiers(self, name: str, rows: DataFrame) -> None:
         """Replace the due tiers of a table that is kept per store, day and tier."""
-        self.outputs.replace(name, _of_tiers(rows, self.due), DAY_TIER)
+        self.outputs.replace(name, self.dated(rows.where(is_among(self.due, "tier"))), DAY_TIER)
 
     def repriced_catalog(self) -> DataFrame:
-        """The input catalog after the stored changes."""
-        return repricing.next_catalog(self.inputs.table("catalog_products"), repricing.net_changes(self.changes()))
+        """The input catalog after the changes of the finishing stores."""
+        net = repricing.net_changes(only(self.changes(), self.finishing))
+        return repricing.next_catalog(self.inputs.table("catalog_products"), net)
 
     def store_catalog(self, catalog: DataFrame) -> None:
         """Make ``catalog`` the snapshot of the finishing stores. Other stores keep what earlier runs stored."""
-        if not self.finishing.isEmpty():
-            replace_stores(self.inputs, self.outputs, self.finishing, catalog)
+        if self.finishing:
+            replace_stores(self.outputs, self.finishing, catalog)
 
     def finish(self) -> None:
         """Log the due tiers as done. A run with nothing to do leaves the input catalog as the first snapshot."""
-        if not self.outputs.has("catalog") and self._held_back.isEmpty():
+        if not self._held_back and not self.outputs.has("catalog"):
             self.outputs.write("catalog", self.inputs.table("catalog_products"))
-        if not self.due.isEmpty():
-            begun = self._log().join(self.due, DAY_TIER, "left_semi")
+        if self.due:
+            begun = self._log().where(self._is_on_day & is_among(self.due, "tier"))
             self._append_to_log(begun.withColumn("done_count", F.col("tier_size")), DONE)
 
     def _log(self) -> DataFrame:
@@ -94,8 +100,3 @@ class DayWork:
     def _append_to_log(self, tiers: DataFrame, note: str) -> None:
         rows = tiers.withColumns({"note": F.lit(note), "run_id": F.date_format("run_date", "yyyyMMdd").cast("bigint")})
         self.outputs.write("price_log", run_logs.as_log_rows(rows, self._log(), DAY_TIER, few=True))
-
-
-def _of_tiers(rows: DataFrame, tiers: DataFrame) -> DataFrame:
-    """The rows of the listed tiers, with their ``run_date``."""
-    return rows.join(tiers.select(*DAY_TIER), STORE_TIER)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators import delivery
 from shelfmark.operators.delivery import SAVE_SCHEMA, Clock, SaveLimits, Saver, Transport
 from shelfmark.operators.feed_calls import request_entries
-from shelfmark.operators.joins import broadcast_summary
+from shelfmark.operators.joins import broadcast_summary, skew_join, unmatched
 from shelfmark.operators.numbering import number_rows
 from shelfmark.sources.outputs import Outputs
 from shelfmark.workspace import materialize_in_steps, scratch_scope
@@ -23,7 +23,7 @@ CALLS_PER_STEP = 200
 SAVES_PER_STEP = 1_000
 
 _REQUEST_ORDER = ["run_date", "batch", "tier", "flush_no", "page", "request_no"]
-_SAVE_KEY = ["work_no", "run_id", "store"]
+_SAVE_KEY = ["store", "run_id", "work_no", "variant_id", "new_price", "new_quantity"]
 
 
 def as_calls(requests: DataFrame, endpoint: str | None = None) -> DataFrame:
@@ -124,10 +124,11 @@ def save_to_storefronts(
     is_final = F.expr("status != 'deferred'") if retry_deferred else F.lit(True)
 
     def saves() -> DataFrame:
-        return outputs.history("saves", f"{SAVE_SCHEMA}, version int").join(due, _SAVE_KEY, "left_semi")
+        stored = outputs.history("saves", f"{SAVE_SCHEMA}, version int")
+        return skew_join(stored, due.select(_SAVE_KEY), _SAVE_KEY, "left_semi", nulls_match=True)
 
     def unsettled() -> DataFrame:
-        return due.join(outputs.history("saves", SAVE_SCHEMA).where(is_final), _SAVE_KEY, "left_anti")
+        return unmatched(due, outputs.history("saves", SAVE_SCHEMA).where(is_final), _SAVE_KEY, nulls_match=True)
 
     with scratch_scope():
         queued = number_rows(unsettled(), ["store"], ["run_id", "work_no"], "turn")

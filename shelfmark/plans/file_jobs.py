@@ -12,7 +12,7 @@ from shelfmark.functions.errors import DONE
 from shelfmark.operators import run_logs
 from shelfmark.operators.joins import broadcast_summary
 from shelfmark.operators.paging import PAGE_SIZE, STORE_PAGE
-from shelfmark.operators.stores import only
+from shelfmark.operators.stores import only, store_codes
 from shelfmark.operators.work_order import account_for_lines
 from shelfmark.plans.day_work import DayWork
 from shelfmark.plans.publishing import publish_ranges, remaining_ranges
@@ -49,8 +49,7 @@ def apply_update_files(
     lines = only(hand_offs.read_update_files(spark, paths), stores)
     lines = materialize(lines.withColumn("raw", F.expr("if(fault IS NULL, NULL, raw)")))
     updates = hand_offs.readable(lines)
-    days = broadcast_summary(updates.select("store", F.lit(day).alias("run_date")).distinct())
-    work = DayWork(inputs, outputs, days, updates)
+    work = DayWork(inputs, outputs, dict.fromkeys(store_codes(updates), day), updates)
     concurrently(spark, work.store_changes, lambda: outputs.write("unreadable_lines", hand_offs.unreadable(lines)))
     work.store_catalog(work.repriced_catalog())
     work.finish()

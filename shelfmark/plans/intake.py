@@ -71,22 +71,25 @@ class Intake:
             return only(self.profiles, stores).select("store", F.lit(day).alias("run_date"))
         return broadcast_summary(self.checked_inventory.select(*STORE_DAY).dropna().distinct())
 
-    def latest(self) -> tuple[Intake, DataFrame]:
+    def latest(self, day: date | None = None) -> tuple[Intake, dict[str, date]]:
         """The ``validated`` lines of the dates that are some store's last with accepted inventory, and those days.
 
-        Each store's newest date is tried first. An older one is read only if all of the store's newer lines are
-        rejected.
+        Each store's newest date, or the ``day`` to which the lines are limited, is tried first. An older one is read
+        only if all of the store's newer lines are rejected.
         """
-        untried, span = self.covered_days(), F.lit(False)
+        untried, tried = self.covered_days(day=day).collect(), set()
         while True:
-            span |= spanning(untried.coalesce(1).groupBy("store").agg(F.max("run_date").alias("run_date")))
-            lines = self._where(span).validated()
-            days = latest_days(lines.inventory)
-            newer = untried.where(~span).coalesce(1).join(days.toDF("store", "found"), "store", "left")
-            untried = broadcast_summary(newer.where("found IS NULL OR run_date > found").drop("found"))
-            if untried.isEmpty():
+            tried.update(dict(sorted(untried)).values())
+            lines = self.where(F.col("run_date").isin(tried)).validated()
+            days = dict(latest_days(lines.inventory).collect())
+            newer = [(store, each) for store, each in untried if each > days.get(store, date.min)]
+            if not (untried := [(store, each) for store, each in newer if each not in tried]):
                 return lines, days
 
+    def where(self, condition: Column) -> Intake:
+        """Only the lines that meet a condition on their store and day."""
+        return Intake(self.profiles, *(lines.where(condition) for lines in self._lines))
+
     def crowded_books(self) -> DataFrame:
         """The books that a store crawled so often in one day that their quotes must be spread over tasks."""
         return crowded_keys(self.checked_quotes, pricing.QUOTE_KEY, intake.accepted)
@@ -101,7 +104,7 @@ class Intake:
 
     def on_days(self, days: DataFrame) -> Intake:
         """Only the lines of the listed stores and days."""
-        return Intake(self.profiles, *(on_days(lines, days) for lines in self._where(spanning(days))._lines))
+        return Intake(self.profiles, *(on_days(lines, days) for lines in self.where(spanning(days))._lines))
 
     def quarantine(self, outputs: Outputs) -> None:
         """Store the rejected lines as ``rejected_quotes`` and ``rejected_inventory``."""
@@ -115,9 +118,6 @@ class Intake:
     def _lines(self) -> tuple[DataFrame, DataFrame]:
         return self.checked_quotes, self.checked_inventory
 
-    def _where(self, condition: Column) -> Intake:
-        return Intake(self.profiles, *(lines.where(condition) for lines in self._lines))
-
 
 def accepted_quotes(inputs: Inputs) -> DataFrame:
     """The accepted quotes, for jobs that need no inventory."""

@@ -14,7 +14,7 @@ from shelfmark.operators import planning
 from shelfmark.operators.budget import Budget
 from shelfmark.operators.joins import broadcast_summary
 from shelfmark.operators.planning import PlanRules
-from shelfmark.operators.stores import on_days, only, spanning
+from shelfmark.operators.stores import only
 from shelfmark.plans.intake import Intake
 from shelfmark.plans.pricing import stored_prices
 from shelfmark.schemas import MONEY, STORE_DAY
@@ -53,10 +53,9 @@ def planned_days(outputs: Outputs) -> DataFrame:
     return summaries.groupBy(*STORE_DAY).agg(F.max_by("plan_rows", "version").alias("plan_rows"))
 
 
-def stored_plans(outputs: Outputs, summaries: DataFrame) -> DataFrame:
-    """The stored plan rows of the summarized stores and days."""
-    plans = outputs.read("plan", PLAN_SCHEMA, as_tsv=True).where(spanning(summaries))
-    return on_days(plans, summaries.where("plan_rows > 0"))
+def stored_plans(outputs: Outputs) -> DataFrame:
+    """The stored plan rows of all stores and days."""
+    return outputs.read("plan", PLAN_SCHEMA, as_tsv=True)
 
 
 def plan_repricing(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.errors import DONE, is_done
 from shelfmark.operators import offers, paging, run_logs
 from shelfmark.operators.documents import Taxes
-from shelfmark.operators.joins import broadcast_if_small, broadcast_summary
+from shelfmark.operators.joins import broadcast_summary
 from shelfmark.operators.paging import PAGE_SIZE, STORE_PAGE
 from shelfmark.operators.requests import INSERT_REQUEST_SCHEMA, pack_pages, packed_offers
 from shelfmark.operators.stores import only
@@ -21,7 +21,7 @@ from shelfmark.plans.snapshots import current_catalog
 from shelfmark.schemas import TABLES
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
-from shelfmark.workspace import concurrently, materialize_in_steps
+from shelfmark.workspace import concurrently, materialize, materialize_in_steps
 
 # By default a publication is stored in at most this many steps, each long enough to be worth a job of its own.
 MAX_STEPS = 16
@@ -50,17 +50,19 @@ class Publication:
 
         def paginate() -> tuple[DataFrame, DataFrame]:
             pages = paging.product_pages(catalog, profiles, page_size)
-            layout = paging.lay_out_pages(pages, paging.store_sizes(pages, profiles, page_size))
-            return pages, layout if ranges is None else paging.within_ranges(layout, ranges)
+            return pages, paging.store_sizes(pages, profiles, page_size)
 
-        screened, (self._pages, self.layout), self._taxes = concurrently(
+        screened, (self._pages, self._sizes), self._taxes = concurrently(
             inputs.spark,
             lambda: screen() if ranges is None else None,
             paginate,
             lambda: Taxes.of(inputs.table("tax_rates")),
         )
-        on_pages = F.lit(True) if ranges is None else _has_id_on(self.layout)
-        screened = screened if ranges is None else screen(on_pages)
+        self.layout, on_pages = paging.lay_out_pages(self._pages, self._sizes), F.lit(True)
+        if ranges is not None:
+            self.layout = paging.within_ranges(self.layout, ranges)
+            on_pages = _has_id_on(self.layout)
+            screened = screen(on_pages)
         self.catalog, self.screened = screened.select(catalog.columns), screened.where(on_pages)
 
     def requests(self, products: DataFrame | None = None) -> DataFrame:
@@ -82,20 +84,20 @@ class Publication:
         store's first ``page`` of the step. That number must move on only when stored pages are logged. If a run dies
         before logging, the next one then writes to that same folder, so no offer is stored twice.
         """
-        first, last = due.agg(F.min("page"), F.max("page")).first()
-        if first is None:
+        if due.isEmpty():
             return
         concurrently(
             outputs.spark,
             lambda: outputs.write("catalog", self.catalog),
             lambda: outputs.write("rejected_products", only(offers.rejected_products(self.screened), stores)),
         )
-        size = pages_per_step or max(MIN_STEP_PAGES, math.ceil((last - first + 1) / MAX_STEPS))
-        step = F.expr(f"(page - {first}) div {size}")
+        longest = max(row.page_count for row in self._sizes.collect())
+        size = pages_per_step or max(MIN_STEP_PAGES, math.ceil(longest / MAX_STEPS))
+        step = F.expr(f"(page - 1) div {size}")
         pages = self._pages.join(due, STORE_PAGE, "left_semi").drop("store")
         products = only(self.screened, stores).join(pages, "id")
-        steps = {0: products} if last - first < size else materialize_in_steps(products, step)
-        for number in range((last - first) // size + 1):
+        steps = {0: products} if longest <= size else materialize_in_steps(products, step)
+        for number in range(math.ceil(longest / size)):
             self._publish_step(due.where(step == number), steps.get(number, products.limit(0)), progress, outputs)
 
     def _publish_step(
@@ -146,9 +148,10 @@ def publish_catalog(
 ) -> DataFrame:
     """Publish the stores' catalogs from ``start_page`` through ``end_page`` and return their offers.
 
-    ``out_dir`` holds one publication. Calling again with it continues from its ``catalog`` snapshot and
-    skips the pages that its ``page_log`` has as done. A failure undoes at most one step of ``pages_per_step``, by
-    default a ``MAX_STEPS``-th of the work. Also stores the ``insert_requests`` per store and the ``rejected_products``.
+    ``out_dir`` holds one publication. Calling again with it continues from its ``catalog`` snapshot and skips the
+    pages that its ``page_log`` has as done. A failure undoes at most one step of ``pages_per_step``, by default a
+    ``MAX_STEPS``-th of the largest catalog. Also stores the ``insert_requests`` per store and the
+    ``rejected_products``.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     profiles, last_page = only(inputs.profiles, stores), F.lit(end_page).cast("int")
@@ -156,7 +159,7 @@ def publish_catalog(
     ranges = ranges if start_page > 1 or end_page is not None else None
     publication = Publication(inputs, current_catalog(inputs, outputs), profiles, page_size, ranges)
     due = publication.layout.join(_done_pages(outputs), STORE_PAGE, "left_anti")
-    due = broadcast_if_small(due.withColumns({"end_page": F.least("page_count", last_page), "run_id": F.lit(1)}))
+    due = materialize(due.withColumns({"end_page": F.least("page_count", last_page), "run_id": F.lit(1)}))
 
     def with_settled_pages(firsts: DataFrame) -> DataFrame:
         settled = _done_pages(outputs).join(_stored_requests(outputs), STORE_PAGE, "left_semi")
@@ -195,7 +198,7 @@ def publish_ranges(inputs: Inputs, outputs: Outputs, ranges: DataFrame, page_siz
     """Publish ``remaining_ranges``, and return their pages and their offers."""
     profiles = inputs.profiles.join(ranges, "store", "left_semi")
     publication = Publication(inputs, current_catalog(inputs, outputs), broadcast_summary(profiles), page_size, ranges)
-    due = broadcast_if_small(publication.layout.withColumn("end_page", F.least("page_count", "last_page")))
+    due = materialize(publication.layout.withColumn("end_page", F.least("page_count", "last_page")))
     publication.publish(due, lambda firsts: firsts.selectExpr("*", "page - 1 AS pages_before"), outputs)
     return due, packed_offers(_stored_requests(outputs).join(due, STORE_PAGE, "left_semi"))
 

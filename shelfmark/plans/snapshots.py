@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfmark.schemas import TABLES
 from shelfmark.sources.inputs import Inputs
@@ -16,8 +19,9 @@ def current_catalog(inputs: Inputs, outputs: Outputs) -> DataFrame:
     return inputs.table("catalog_products")
 
 
-def replace_stores(inputs: Inputs, outputs: Outputs, stores: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Store the next ``catalog``, in which the listed ``stores`` are as in ``catalog`` and all others stay."""
-    others = current_catalog(inputs, outputs).join(stores, "store", "left_anti")
-    merged = others.unionByName(catalog.join(stores, "store", "left_semi"))
-    return outputs.write("catalog", merged.select(catalog.columns))
+def replace_stores(outputs: Outputs, stores: Sequence[str], catalog: DataFrame) -> None:
+    """Store a ``catalog`` in which only ``stores`` have changed. The others stay as the latest snapshot has them."""
+    if outputs.has("catalog"):
+        has_changed = F.col("store").isin(*stores)
+        catalog = catalog.where(has_changed).union(outputs.latest("catalog", catalog.schema).where(~has_changed))
+    outputs.write("catalog", catalog)

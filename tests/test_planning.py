@@ -84,8 +84,7 @@ def test_a_predicate_over_other_columns_is_refused(spark, shelf_dir, predicate):
 
 def test_a_rerun_replaces_only_its_own_day_even_with_an_empty_plan(spark, shelf_dir, tmp_path, out_dir):
     def stored():
-        outputs = Outputs(spark, out_dir)
-        return bag(planning.stored_plans(outputs, planning.planned_days(outputs)), "run_date")
+        return bag(planning.stored_plans(Outputs(spark, out_dir)), "run_date")
 
     next_day = DAY + timedelta(days=1)
     planning.plan_repricing(spark, shelf_dir, out_dir)
