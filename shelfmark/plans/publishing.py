@@ -45,16 +45,18 @@ class Publication:
         page_size: int = PAGE_SIZE,
         ranges: DataFrame | None = None,
     ):
-        def screen(among: Column | bool = True) -> DataFrame:
+        in_stores = F.col("store").isin([profile.store for profile in profiles.select("store").collect()])
+
+        def screen(among: Column) -> DataFrame:
             return offers.screen_products(catalog, inputs.table("product_metafields"), profiles, among)
 
         def paginate() -> tuple[DataFrame, DataFrame]:
-            pages = paging.product_pages(catalog, profiles, page_size)
+            pages = paging.product_pages(catalog.where(in_stores), profiles, page_size)
             return pages, paging.store_sizes(pages, profiles, page_size)
 
         screened, (self._pages, self._sizes), self._taxes = concurrently(
             inputs.spark,
-            lambda: screen() if ranges is None else None,
+            lambda: screen(in_stores) if ranges is None else None,
             paginate,
             lambda: Taxes.of(inputs.table("tax_rates")),
         )
