@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: quality rules, near-deduplication, mixing and packing.
 
 Each stage takes ``(spark, docs, sf_dir)``. Its result is stored as Parquet and read again as the next stage's ``docs``.
-All but the last return the columns of the documents.
+All but the last return the columns of the documents, extra ones included. Every stage reads texts of any length whole,
+and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -18,22 +19,35 @@ from shelfmark.workspace import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the standard quality rules."""
+    """The documents that pass the standard quality rules.
+
+    Null and empty texts go, as too short. Other nulls do not count, and repeated rows are judged alike.
+    """
     return filter_documents(docs, STANDARD_RULES)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the lowest id."""
+    """Of each group of near duplicates, the document with the lowest id.
+
+    Of repeated rows one stays. A document without an id or without words is in no group, and stays.
+    """
     return drop_near_duplicates(docs, Likeness(shingle_words=5, threshold=0.8))
 
 
 def even_out_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Four fifths of the tokens, thinned out most in the largest sources. No document is drawn twice."""
+    """Four fifths of the tokens, thinned out most in the largest sources. No document is drawn twice.
+
+    Null is a source like any other, and ties go by a hash of the id. Documents without words go. Rows that repeat an id
+    within a source stay or go together.
+    """
     return mix_documents(docs, Mixture(entropy=0.95, max_epochs=1, budget=0.8))
 
 
 def pack_into_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of the documents, with their token ids, in sequences of at most 1,024."""
+    """The pieces of the documents, with their token ids, in sequences of at most 1,024.
+
+    Documents go by id, nulls first and ties by content. Repeated rows are each packed, and a null text is empty.
+    """
     return pack_documents(docs, Packing(window=1024))
 
 
