@@ -123,8 +123,8 @@ def store_training_order(
     return index.join(stored.selectExpr("slot", "crc32(ids) AS ids_crc32"), "slot")
 
 
-def mix_sources(spark: SparkSession, data_dir: str, mixture: Mixture = Mixture()) -> DataFrame:
-    """The draws of a mix as large as the corpus, in which the sources are much more even."""
+def mix_sources(spark: SparkSession, data_dir: str, mixture: Mixture = Mixture(entropy=0.999)) -> DataFrame:
+    """The draws of a mix as large as the corpus, whose sources are as nearly equal as four epochs allow."""
     return schedule_mix(read_table(spark, data_dir, "documents"), mixture)
 
 

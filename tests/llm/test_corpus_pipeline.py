@@ -1,8 +1,12 @@
 """The stages of the corpus pipeline, one after another."""
 
+from collections import Counter
+
+import pytest
+
 import corpus_pipeline
 from shelfmark.workspace import materialize
-from tests.llm.support import edited, prose, table, token_ids, write_table
+from tests.llm.support import edited, prose, table, token_ids, with_clashing_columns, write_table
 from tests.support import bag
 
 
@@ -26,5 +30,25 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert bag(packed) == {(doc_id, len(token_ids(clean[doc_id][1])) + 1): 1 for doc_id in mixed}
 
 
+@pytest.mark.parametrize(
+    ("name", "possible"),
+    [
+        ("quality_rules", [[None, 1, 1, 2]]),
+        ("minhash_near_dedup", [[None, 1, 2, 3, 4]]),
+        ("temperature_mixing", [[2], [None, 2], [1, 1, 2], [None, 1, 1, 2]]),
+        ("packing", [[None, 1, 1, 2, 3, 4]]),
+    ],
+)
+def test_each_stage_copes_with_odd_rows_and_clashing_columns(spark, name, possible):
+    rows = [(None, prose(0, 30)), (1, prose(1, 30)), (1, prose(1, 30)), (2, prose(2, 30_000)), (3, None), (4, "")]
+    docs = with_clashing_columns(table(spark, rows))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    if name == "packing":
+        result = result.where("start = 0")
+    else:
+        assert result.columns == docs.columns
+    assert bag(result, "doc_id") in [Counter((doc_id,) for doc_id in kept) for kept in possible]
+
+
 def test_a_corpus_of_nothing_but_junk_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_table(tmp_path, "documents", [(1, None), (2, "")])).collect() == []
