@@ -91,7 +91,7 @@ def assign_shards(
     while splits := _open_splits(placed, axes, nodes, total / shards):
         while any(split.cut is None for split in splits):
             splits = _narrow(placed, axes, splits)
-        child = F.expr("CAST(if(key >= cut, shard + shards div 2, shard) AS int)")
+        child = F.expr("int(if(key >= split.cut, shard + split.shards div 2, shard))")
         placed = _keyed(placed, axes, splits).withColumn("shard", child).select(placed.columns)
         nodes = {split.shard: split.shards // 2 for split in splits}
         nodes |= {split.shard + split.shards // 2: split.shards - split.shards // 2 for split in splits}
@@ -138,11 +138,14 @@ def _open_splits(placed: DataFrame, axes: Sequence[str], nodes: dict[int, int],
 
 def _narrow(placed: DataFrame, axes: Sequence[str], splits: list[_Split]) -> list[_Split]:
     """Shrink each open search to the bin that holds its median. A single key goes to the side that it fits best."""
-    keyed = _keyed(placed, axes, [split for split in splits if split.cut is None]).where("key BETWEEN low AND high")
-    bins = keyed.groupBy("shard", "wanted", F.expr(f"(key - low) div ((high - low) div {_BINS} + 1)").alias("bin")).agg(
+    keyed = _keyed(placed, axes, [split for split in splits if split.cut is None])
+    # Rows outside the search go to a null bin. A filter would be pushed down, copying the levels above it many times.
+    in_range = keyed.withColumn("key", F.expr("if(key >= split.low AND key <= split.high, key, NULL)"))
+    number = F.expr(f"(key - split.low) div ((split.high - split.low) div {_BINS} + 1)")
+    bins = in_range.groupBy("shard", "split.wanted", number).agg(
         F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("size")
     )
-    histogram = F.expr("sort_array(collect_list(struct(low, high, size))) AS bins")
+    histogram = F.expr("sort_array(collect_list(if(low IS NULL, NULL, struct(low, high, size)))) AS bins")
     medians = dict(bins.groupBy("shard", "wanted").agg(histogram).selectExpr("shard", _MEDIAN_BIN).collect())
 
     def narrowed(split: _Split) -> _Split:
@@ -153,8 +156,8 @@ def _narrow(placed: DataFrame, axes: Sequence[str], splits: list[_Split]) -> lis
 
 
 def _keyed(placed: DataFrame, axes: Sequence[str], splits: list[_Split]) -> DataFrame:
-    """Join each row to its node's split, of which there are under ``MAX_SHARDS``, and add its ``key`` there."""
-    listed = F.from_json(F.lit(json.dumps([asdict(split) for split in splits])), _SPLITS)
-    table = placed.sparkSession.range(0, 1, 1, 1).select(F.inline(listed))
-    key = F.shiftleft(F.get(F.array(*axes), "dimension"), _TIE_BITS) + F.col("tie")
-    return placed.join(F.broadcast(table), "shard", "left").withColumn("key", key)
+    """Add the ``split`` of each row's node, from a constant of under ``MAX_SHARDS`` entries, and its ``key`` there."""
+    by_shard = {split.shard: asdict(split) for split in splits}
+    table = F.from_json(F.lit(json.dumps([by_shard.get(shard) for shard in range(max(by_shard) + 1)])), _SPLITS)
+    key = F.shiftleft(F.get(F.array(*axes), "split.dimension"), _TIE_BITS) + F.col("tie")
+    return placed.withColumn("split", F.get(table, "shard")).withColumn("key", key)
