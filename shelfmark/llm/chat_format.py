@@ -108,16 +108,17 @@ def format_conversations(
             ids, offsets = encoder.encode_with_offsets(text := "".join(pieces))
             yield conv_id, part, text, ids.astype(np.int32), mask_tokens(offsets, spans)
 
-    rendered = F.struct(
-        F.struct(F.isnull("turn"), "turn", "role", "text").alias("order"),
-        F.concat(F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.text_start)).alias("head"),
-        F.concat(template.escape(F.col("text")), F.lit(template.turn_end)).alias("body"),
-        F.col("role").isin(*loss_roles).alias("trained"),
-    )
-    parts = _with_parts(turns, part_bytes).repartition("conv_id", "part").groupBy("conv_id", "part")
-    conversations = parts.agg(F.sort_array(F.collect_list(rendered)).alias("turns"))
+    def render(turn: Column) -> Column:
+        return F.struct(
+            F.concat(F.lit(template.turn_start), template.escape(turn.role), F.lit(template.text_start)).alias("head"),
+            F.concat(template.escape(turn.text), F.lit(template.turn_end)).alias("body"),
+            turn.role.isin(*loss_roles).alias("trained"),
+        )
+
+    in_order = F.sort_array(F.collect_list(F.struct(*_turn_order())))
+    parts = _with_parts(turns, part_bytes).groupBy("conv_id", "part").agg(F.transform(in_order, render).alias("turns"))
     return map_rows(
-        conversations.select("conv_id", "part", "turns.head", "turns.body", "turns.trained"),
+        parts.select("conv_id", "part", "turns.head", "turns.body", "turns.trained"),
         encode,
         f"{_id_field(turns)}, part long, text string, input_ids array<int>, loss_mask array<boolean>",
     )
@@ -197,9 +198,13 @@ def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     if oversized.isEmpty():
         return whole
     long = skew_join(sized, oversized, ["conv_id"], "left_semi", nulls_match=True)
-    placed = with_sum_before(long, ["conv_id"], [F.isnull("turn"), "turn", "role", "text"], "size", "before")
+    placed = with_sum_before(long, ["conv_id"], _turn_order(), "size", "before")
     return whole.union(placed.selectExpr(*turns.columns, f"before div {part_bytes} AS part"))
 
 
+def _turn_order() -> list[Column | str]:
+    return [F.isnull("turn"), "turn", "role", "text"]
+
+
 def _id_field(rows: DataFrame) -> str:
     return f"conv_id {dict(rows.dtypes)['conv_id']}"
