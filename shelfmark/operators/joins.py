@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.workspace import materialize
@@ -26,7 +25,7 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     the small one.
     """
     stored = materialize(table)
-    sizes = stored.select(_row_bytes(stored).alias("bytes")).coalesce(1).limit(max_rows + 1)
+    sizes = stored.selectExpr(f"{_row_bytes(stored)} AS bytes").coalesce(1).limit(max_rows + 1)
     rows, size = sizes.agg(F.count("*"), F.sum("bytes")).first()
     if rows == 0:
         return stored.where(F.lit(False))
@@ -36,16 +35,17 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
 def broadcast_summary(summary: DataFrame, max_rows: int = SUMMARY_ROWS) -> DataFrame:
     """``broadcast_if_small`` without the write, for a table of a few short rows per store, day or task.
 
-    At most ``BROADCAST_BYTES`` are collected, since a row wider than its share of them comes as a mere null.
+    At most ``BROADCAST_BYTES`` are collected, since a row wider than its share of them comes as mere nulls.
     A table that turns out to be no such summary is handed to ``broadcast_if_small``.
     """
-    fitting_row = F.when(_row_bytes(summary) <= BROADCAST_BYTES // (max_rows + 1), F.struct("*"))
-    rows = summary.select(fitting_row).limit(max_rows + 1).toArrow().column(0)
-    if len(rows) > max_rows or rows.null_count:
+    fits = f"{_row_bytes(summary)} <= {BROADCAST_BYTES // (max_rows + 1)}"
+    values = (f"if({fits}, `{name}`, NULL) AS `{name}`" for name in summary.columns)
+    rows = summary.selectExpr(f"nullif({fits}, false) AS _fits", *values).limit(max_rows + 1).toArrow()
+    if len(rows) > max_rows or rows["_fits"].null_count:
         return broadcast_if_small(summary)
     if len(rows) == 0:
         return summary.where(F.lit(False))
-    return F.broadcast(summary.sparkSession.createDataFrame(pa.Table.from_struct_array(rows), summary.schema))
+    return F.broadcast(summary.sparkSession.createDataFrame(rows.drop_columns("_fits"), summary.schema))
 
 
 def prefilter(rows: DataFrame, keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -127,10 +127,10 @@ def merge_outer(left: DataFrame, right: DataFrame, names: tuple[str, str] = ("le
     return merged
 
 
-def _row_bytes(table: DataFrame) -> Column:
-    """About what a row takes in memory: a word per column, plus its text and nested values."""
+def _row_bytes(table: DataFrame) -> str:
+    """SQL for about what a row takes in memory: a word per column, plus its text and nested values."""
     sizes = [f"{8 * len(table.columns)}L"]
     for name, kind in table.dtypes:
         if kind.startswith(("string", "binary", "array", "map", "struct")):
             sizes.append(f"coalesce(octet_length(CAST(`{name}` AS string)), 0)")
-    return F.expr(" + ".join(sizes))
+    return " + ".join(sizes)

@@ -44,7 +44,7 @@ AS_IF_LARGE = {
 }
 
 
-def fail(*_):
+def fail(*_, **__):
     """Stands in for a step at which a job dies."""
     raise OSError("disk lost")
 
