@@ -93,7 +93,8 @@ class Outputs:
     def filed_days(self, name: str) -> DataFrame:
         """The stores and days that ``replace_days`` has written for a table, once per file."""
         paths = [self.path(name)] if filesystem.exists(self.spark, self.path(name)) else []
-        return self._load(paths, "path string, store string, run_date date", "binaryFile").select(*STORE_DAY)
+        schema = "path string, modificationTime timestamp, length bigint, content binary, store string, run_date date"
+        return self._load(paths, schema, "binaryFile").select(*STORE_DAY)
 
     def new_version(self, name: str) -> str:
         """The folder for a table's next version."""
