@@ -3,7 +3,7 @@
 Each node is split at the byte-weighted median of its widest dimension, so a reader that wants one language or
 only long documents can skip most shards. All nodes of a level are split together. Their exact medians are
 found by narrowing weighted histograms, which are summed within each task: no document is shuffled to build
-the tree, and one row per node is collected. Everything here is built from Spark's own functions.
+the tree, and only a bounded number of bins is collected. Everything here is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -20,18 +20,14 @@ from pyspark.sql.types import NumericType
 from shelfmark.llm.prefix_sums import with_sum_before
 from shelfmark.workspace import materialize
 
-MAX_SHARDS = 1 << 20
+MAX_SHARDS = 1 << 18
 
-_BINS = 4096
+_BINS_PER_PASS = 1 << 15
+_MIN_BINS = 16
 _CELLS = 1 << 20
 _TIE_BITS = 40
 _SPLITS = "array<struct<shard int, shards int, dimension int, low long, high long, wanted double, cut long>>"
 
-# The first of a node's bins in which the wanted bytes are reached, and the rest of them that lies within it.
-_MEDIAN_BIN = """aggregate(bins, struct(0L AS low, -1L AS high, wanted AS rest, 0L AS size), (found, bin) ->
-    if(found.low <= found.high AND found.rest <= found.size, found,
-       struct(bin.low AS low, bin.high AS high, found.rest - found.size AS rest, bin.size AS size)))"""
-
 
 @dataclass(frozen=True)
 class _Split:
@@ -138,15 +134,18 @@ def _open_splits(placed: DataFrame, axes: Sequence[str], nodes: dict[int, int],
 
 def _narrow(placed: DataFrame, axes: Sequence[str], splits: list[_Split]) -> list[_Split]:
     """Shrink each open search to the bin that holds its median. A single key goes to the side that it fits best."""
-    keyed = _keyed(placed, axes, [split for split in splits if split.cut is None])
+    searching = [split for split in splits if split.cut is None]
+    bins = max(_BINS_PER_PASS // len(searching), _MIN_BINS)
     # Rows outside the search go to a null bin. A filter would be pushed down, copying the levels above it many times.
-    in_range = keyed.withColumn("key", F.expr("if(key >= split.low AND key <= split.high, key, NULL)"))
-    number = F.expr(f"(key - split.low) div ((split.high - split.low) div {_BINS} + 1)")
-    bins = in_range.groupBy("shard", "split.wanted", number).agg(
-        F.min("key").alias("low"), F.max("key").alias("high"), F.sum("size").alias("size")
-    )
-    histogram = F.expr("sort_array(collect_list(if(low IS NULL, NULL, struct(low, high, size)))) AS bins")
-    medians = dict(bins.groupBy("shard", "wanted").agg(histogram).selectExpr("shard", _MEDIAN_BIN).collect())
+    key = F.expr("if(key >= split.low AND key <= split.high, key, NULL)")
+    number = F.expr(f"(key - split.low) div ((split.high - split.low) div {bins} + 1)")
+    binned = _keyed(placed, axes, searching).withColumn("key", key).groupBy("shard", number.alias("bin"))
+    medians, rests = {}, {split.shard: split.wanted for split in searching}
+    counted = binned.agg(F.min("key"), F.max("key"), F.sum("size")).collect()
+    for shard, _, low, high, size in sorted(row for row in counted if row.bin is not None):
+        if rests[shard] <= size:
+            medians.setdefault(shard, (low, high, rests[shard], size))
+        rests[shard] -= size
 
     def narrowed(split: _Split) -> _Split:
         low, high, rest, size = medians[split.shard]
