@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from shelfmark.llm.prefix_sums import with_sum_before
+from shelfmark.operators.joins import broadcast_if_small, skew_join
 from shelfmark.workspace import materialize
 
 MAX_SHARDS = 1 << 18
@@ -56,25 +57,24 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``shard`` and ``slot``, the gapless position from 0 within the shard in the order of ``key``.
 
-    Give either the number of ``shards`` or the ``target_bytes`` of one. With unique keys, every shard differs
-    from the mean by at most the largest ``size``. All columns are stored on the way, so leave the texts out.
+    Give either the number of ``shards`` or the ``target_bytes`` of one. Every shard differs from the mean by at most
+    the largest ``size``. All columns are stored on the way, so leave the texts out.
 
     Numeric dimensions are scaled to their range over all rows. Others are categories, laid out by hash. Null and
     non-finite values come before all others. Ties are spread by a hash of ``key``, so a large group of copies is
-    split like any other rows, while rows that also repeat the key share a shard and get slots of their own. A null
-    or negative size counts as 0. Columns named ``shard`` or ``slot`` are replaced; an empty table stays empty.
+    split like any other rows. Rows that repeat a key, null included, are spread by their position in the input and get
+    slots of their own. A null or negative size counts as 0. Columns named ``shard`` or ``slot`` are replaced; an empty
+    table stays empty.
     """
     if (shards is None) == (target_bytes is None) or not dimensions:
         raise ValueError("Give at least one dimension, and either shards or target_bytes.")
-    points = materialize(
-        docs.select(
-            F.struct(*(f"`{name}`" for name in docs.drop("shard", "slot").columns)).alias("row"),
-            F.col(key).alias("id"),
-            F.greatest(size, F.lit(0)).cast("long").alias("size"),
-            F.shiftrightunsigned(F.xxhash64(key), 64 - _TIE_BITS).alias("tie"),
-            *(_coordinate(docs, dimension).alias(f"x{axis}") for axis, dimension in enumerate(dimensions)),
-        )
+    points = docs.select(
+        F.struct(*(f"`{name}`" for name in docs.drop("shard", "slot").columns)).alias("row"),
+        F.col(key).alias("id"),
+        F.greatest(size, F.lit(0)).cast("long").alias("size"),
+        *(_coordinate(docs, dimension).alias(f"x{axis}") for axis, dimension in enumerate(dimensions)),
     )
+    points = materialize(_with_ties(points))
     axes = [f"x{axis}" for axis in range(len(dimensions))]
     total, lows, highs = points.agg(F.coalesce(F.sum("size"), F.lit(0)), *_extents(axes)).first()
     shards = max(1, math.ceil(total / target_bytes)) if shards is None else shards
@@ -92,8 +92,16 @@ def assign_shards(
         nodes = {split.shard: split.shards // 2 for split in splits}
         nodes |= {split.shard + split.shards // 2: split.shards - split.shards // 2 for split in splits}
 
-    counted = placed.selectExpr("row", "id", "shard", "1L AS one")
-    return with_sum_before(counted, ["shard"], ["id"], "one", "slot").select("row.*", "shard", "slot")
+    counted = placed.selectExpr("row", "id", "tie", "shard", "1L AS one")
+    return with_sum_before(counted, ["shard"], ["id", "tie"], "one", "slot").select("row.*", "shard", "slot")
+
+
+def _with_ties(points: DataFrame) -> DataFrame:
+    """Add ``tie``, a hash that tells rows apart. For a row whose id is unique, it depends on nothing else."""
+    repeated = broadcast_if_small(points.groupBy("id").count().where("count > 1"))
+    numbered = points.withColumn("position", F.monotonically_increasing_id())
+    tie = F.shiftrightunsigned(F.expr("xxhash64(id, if(count > 1, position, NULL))"), 64 - _TIE_BITS)
+    return skew_join(numbered, repeated, ["id"], "left", nulls_match=True).select(*points.columns, tie.alias("tie"))
 
 
 def _coordinate(docs: DataFrame, dimension: Column | str) -> Column:

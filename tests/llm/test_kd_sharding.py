@@ -66,6 +66,13 @@ def test_categories_stay_together_and_a_crowd_of_ties_is_split(spark):
     ]
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_a_key_that_half_of_the_rows_repeat_leaves_the_shards_equal(spark, hot_key):
+    docs = spark.range(4_000).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS doc_id", "'en' AS lang", "5 AS bytes")
+    shards = by_shard(assign_shards(docs, ["lang"], "bytes", shards=4))
+    assert [len(shards[shard]) for shard in range(4)] == [1_000] * 4
+
+
 def test_odd_rows_and_clashing_columns_all_get_a_place(spark):
     nan, huge = float("nan"), 1.7e308
     points = [(None, None, None, None), (1, nan, None, -5), (2, huge, None, 10**9), (3, -huge, None, 1)]
