@@ -3,21 +3,23 @@
 The documents' ids form one stream, which dynamic programming cuts into windows. A cut is free between two
 documents, costs ``sentence_penalty`` between two sentences and ``forced_penalty`` anywhere else, and every token
 of padding costs 1. The stream is divided into runs of consecutive documents that are packed side by side, so the
-result is the best there is but for one window per run. It depends only on the rows.
+result is the best there is but for one window per run. It depends only on the rows, unless one of them is repeated
+often enough to fill several runs.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from bisect import bisect_right
-from collections import deque
+from bisect import bisect_left, bisect_right
+from collections import Counter, deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,8 +71,9 @@ def pack_documents(
     (within the sequence), ``ends_at`` ('document', 'sentence' or 'token') and, if ``with_ids``, the ``ids``.
 
     A null or empty text is the end id alone. A long text spans as many windows as it needs; no id is dropped. Null
-    orders come first, and ties go by key and then by content. Repeated rows are each packed. Other columns are
-    ignored, and an empty table gives no rows.
+    orders and keys come first, and ties go by key and then by content. Rows that share both order and key, and are too
+    many for one run, are dealt out to several. Repeated rows are each packed. Other columns are ignored, and an empty
+    table gives no rows.
     """
     encoder = Encoder(tokenizer_path)
     id_type, ends_sentence = encoder.id_type, _sentence_enders(encoder)
@@ -79,9 +82,16 @@ def pack_documents(
     run_starts = _run_starts(rows, packing.run_docs)
 
     def encode(texts: Iterator[tuple]) -> Iterator[tuple]:
+        copies = Counter()
         for place, doc_id, content in texts:
-            run = 0 if place is None else bisect_right(run_starts, place)
-            yield run, place, doc_id, encoder.encode_document(content, packing.end_id).tobytes()
+            ids, rank = encoder.encode_document(content, packing.end_id).tobytes(), _rank(place, doc_id)
+            run = bisect_right(run_starts, rank)
+            if (choices := run - bisect_left(run_starts, rank, hi=run)) > 1:
+                # Dealing by content gives a retried task the same result in whatever order it reads its rows.
+                digest = xxhash.xxh3_64_intdigest(ids, seed=run)
+                copies[digest] += 1
+                run -= (digest + copies[digest]) % choices
+            yield run, place, doc_id, ids
 
     def pack(encoded: Iterator[tuple]) -> Iterator[tuple]:
         for run, members in groupby(encoded, itemgetter(0)):
@@ -131,12 +141,24 @@ def best_cuts(places: Sequence[int], penalties: Sequence[int], window: int) -> l
     return chosen[::-1]
 
 
-def _run_starts(rows: DataFrame, run_docs: int) -> list:
-    """The places at which runs start. They are drawn by hash, so they are the same however the rows are stored."""
+def _run_starts(rows: DataFrame, run_docs: int) -> list[tuple]:
+    """The ascending ranks at which runs start. They are drawn by hash, so they do not depend on how rows are stored.
+
+    A rank is drawn with a chance in proportion to its rows, which collects about one per ``stride`` rows at most. One
+    that fills several runs is listed once for each.
+    """
     run_docs = max(run_docs, math.ceil(rows.count() / MAX_RUNS))
-    per_run = min(run_docs, _KEYS_SAMPLED_PER_RUN)
-    drawn = rows.select("place").dropna().where(F.pmod(F.xxhash64("place"), F.lit(run_docs // per_run)) == 0)
-    return drawn.distinct().toArrow().sort_by("place").column(0)[per_run::per_run].to_pylist()
+    stride = max(run_docs // _KEYS_SAMPLED_PER_RUN, 1)
+    drawn = rows.groupBy("place", "doc_id").count().where(f"pmod(xxhash64(place, doc_id), {stride}) < count")
+    keys = drawn.toArrow().sort_by([("place", "ascending"), ("doc_id", "ascending")])
+    runs_filled = np.cumsum(np.maximum(keys["count"].to_numpy(), stride)) // run_docs
+    starts = keys.take(np.repeat(np.arange(len(keys)), np.diff(runs_filled, prepend=0)))
+    return sorted(map(_rank, starts["place"].to_pylist(), starts["doc_id"].to_pylist()))
+
+
+def _rank(*values: object) -> tuple:
+    """A tuple that Python sorts as Spark sorts the values: null first and NaN last."""
+    return tuple((0,) if value is None else (1, value) if value == value else (2,) for value in values)
 
 
 def _sentence_enders(encoder: Encoder) -> np.ndarray:

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 from itertools import accumulate, combinations, pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -79,5 +80,29 @@ def test_another_column_can_give_the_order(spark):
     assert_covers_in_order(pieces, [rows[1], rows[3], rows[2], rows[0]], 1024)
 
 
+def largest_run(pieces: list) -> int:
+    """The most documents that were packed together. A run's number is the top of its sequences' ids."""
+    return max(Counter(piece.sequence_id >> 40 for piece in pieces if piece.start == 0).values())
+
+
+def test_an_order_that_most_rows_share_is_cut_into_many_runs(spark):
+    rows = [(number, f"text {number}", "en", "big" if number < 900 else "small") for number in range(1_000)]
+    pieces = pack_documents(table(spark, rows), Packing(run_docs=64), order="source").collect()
+    assert_covers_in_order(pieces, rows, 1024)
+    assert largest_run(pieces) <= 128
+
+
+@pytest.mark.parametrize(("hot_key", "texts"), [(None, 900), (50, 900), (50, 1)])
+def test_a_key_that_most_rows_repeat_is_dealt_out_to_many_runs(spark, hot_key, texts):
+    rows = [(number, "alone") for number in range(100)] + [(hot_key, f"text {number % texts}") for number in range(900)]
+    pieces = pack_documents(table(spark, rows), Packing(run_docs=64)).collect()
+    assert Counter((piece.doc_id, *piece.ids) for piece in pieces) == Counter(
+        (doc_id, *token_ids(text), 0) for doc_id, text in rows
+    )
+    in_order = [piece.doc_id for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))]
+    assert in_order == sorted(in_order, key=lambda doc_id: -1 if doc_id is None else doc_id)
+    assert largest_run(pieces) <= 192
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack_documents(table(spark, [])).collect() == []
