@@ -50,8 +50,9 @@ class DayWork:
             return
         with scratch_scope():
             # All of a store's tiers are replayed, since later ones build on earlier ones.
-            work = work_order.order_work(only(self._updates, [store for store, _ in self._unstored]))
-            catalog, profiles = self.inputs.table("catalog_products"), self.inputs.profiles
+            stores = [store for store, _ in self._unstored]
+            work = work_order.order_work(only(self._updates, stores))
+            catalog, profiles = only(self.inputs.table("catalog_products"), stores), self.inputs.profiles
             changes = repricing.apply_updates(
                 work, catalog, profiles, restock_unchanged=restock_unchanged, keep=["sort_value", "quantity"]
             )
