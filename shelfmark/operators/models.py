@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.operators.joins import broadcast_if_small, skew_join
@@ -92,28 +92,85 @@ def offer_measures() -> Column:
 def suggest_types(products: DataFrame) -> DataFrame:
     """Add ``suggested_type``, from a naive Bayes model of ``product_type`` on the words of title and tags.
 
-    Each of a product's words proposes the type that it was seen with most, and the proposals are scored on all its
-    words. So a word that occurs with every type costs no more than a rare one. A product without a known word gets
-    the most common type, or null with nothing to learn from. The rows need a unique ``product_id``.
+    The suggestion has the best score of all types, and of equals the last name. A type is left unscored only where a
+    bound proves that it cannot win. A product without a known word gets the most common type, or null with nothing to
+    learn from. The rows need a unique ``product_id``.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws(" ", "title", "tags")), F.lit(r"[\p{L}\d]+"), 0))
     learnable = F.expr("if(subset = 'train', product_type, NULL) AS kind")
     texts = materialize(products.select("product_id", learnable, words.alias("words")))
-    training = texts.where("kind IS NOT NULL")
-    pairs = materialize(training.selectExpr("kind", "explode(words) AS word").groupBy("word", "kind").count())
-    favourites = broadcast_if_small(pairs.groupBy("word").agg(F.expr("max_by(kind, struct(count, kind)) AS kind")))
-    sizes = F.count("*").alias("products"), F.sum(F.size("words")).alias("length")
-    kinds = broadcast_if_small(training.groupBy("kind").agg(*sizes))
-
-    mentions = texts.selectExpr("product_id", "words", "explode(words) AS word")
-    proposals = skew_join(mentions, favourites, ["word"]).drop("word").distinct()
-    trials = proposals.selectExpr("product_id", "kind", "explode(words) AS word")
-    evidence = skew_join(trials, pairs, ["word", "kind"], "left")
-    likelihood = F.expr(f"(nvl(count, 0) + {WORD_SMOOTHING}D) / (length + {WORD_SMOOTHING * favourites.count()}D)")
-    scores = skew_join(evidence, kinds, ["kind"]).groupBy("product_id", "kind", "products")
-    scores = scores.agg((F.log("products") + F.sum(F.log(likelihood).cast("decimal(18,9)"))).alias("score"))
-    best = scores.groupBy("product_id").agg(F.expr("max_by(kind, struct(score, kind)) AS best"))
+    kinds, pairs = _learn_types(texts.where("kind IS NOT NULL"))
+    best = _best_types(texts.selectExpr("product_id", "words", "size(words) AS n_words"), kinds, pairs)
 
     most_common = F.lit(kinds.agg(F.expr("max_by(kind, struct(products, kind))")).first()[0])
     suggested = products.join(best, "product_id", "left")
     return suggested.select(*products.columns, F.coalesce("best", most_common).alias("suggested_type"))
+
+
+def _learn_types(training: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The model, as a table of types and a table of the pairs of word and type that were seen.
+
+    A type's score is its ``prior``, plus ``unseen`` for every word, plus the ``gain`` of each word seen with it.
+    Types of about one size share a ``band``.
+    """
+    counts = materialize(training.selectExpr("kind", "explode(words) AS word").groupBy("word", "kind").count())
+    smoothing = WORD_SMOOTHING * max(counts.select("word").distinct().count(), 1)
+    kinds = broadcast_if_small(
+        training.groupBy("kind").agg(
+            F.count("*").alias("products"),
+            F.floor(F.log2(F.count("*"))).alias("band"),
+            _fixed_log(F.count("*")).alias("prior"),
+            _fixed_log(WORD_SMOOTHING / (F.sum(F.size("words")) + smoothing)).alias("unseen"),
+        )
+    )
+    gain = _fixed_log(F.col("count") / WORD_SMOOTHING + 1)
+    return kinds, skew_join(counts, kinds, ["kind"]).select("word", "kind", "band", gain.alias("gain"))
+
+
+def _best_types(texts: DataFrame, kinds: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``best`` type of every product that has a known word.
+
+    A few guesses set the score to beat. In each band, the words seen with the most types are spared for as long as
+    their highest gains together leave the band's best baseline below that score. Every type of the other words is
+    scored. Bounds are per band so that a large type's gains do not loosen those of the small ones.
+    """
+    peaks = pairs.groupBy("word", "band").agg(F.count("*").alias("spread"), F.expr("max(struct(gain, kind)) AS peak"))
+    mentions = texts.selectExpr("product_id", "n_words", "explode(words) AS word")
+    known = materialize(skew_join(mentions, broadcast_if_small(peaks), ["word"]))
+    known = skew_join(known, _baselines(texts, kinds), ["n_words", "band"])
+
+    # The type with the best baseline stands for all those that share no word with the product.
+    hunches = F.expr("min_by(array(peak.kind, baseline.kind), struct(spread, -peak.gain, word)) AS hunches")
+    guesses = known.groupBy("product_id", "band").agg(hunches)
+    guesses = guesses.selectExpr("product_id", "explode(array_distinct(hunches)) AS kind")
+    guessed = materialize(_score_types(guesses, texts, kinds, pairs))
+    to_beat = guessed.groupBy("product_id").agg(F.max("score").alias("to_beat"))
+
+    commonest_first = Window.partitionBy("product_id", "band").orderBy(F.desc("spread"), "word")
+    bound = F.col("baseline.score") + F.sum("peak.gain").over(commonest_first)
+    deciding = known.join(to_beat, "product_id").withColumn("bound", bound).where("bound >= to_beat")
+    rivals = skew_join(deciding, pairs, ["word", "band"]).select("product_id", "kind").distinct()
+    scores = guessed.union(_score_types(rivals.join(guessed, rivals.columns, "left_anti"), texts, kinds, pairs))
+    return scores.groupBy("product_id").agg(F.expr("max_by(kind, struct(score, kind)) AS best"))
+
+
+def _baselines(texts: DataFrame, kinds: DataFrame) -> DataFrame:
+    """For each number of words and each band, the ``baseline``: the best score without any gain, and its type."""
+    leaders = kinds.groupBy("band", "prior").agg(F.expr("max(struct(unseen, kind)) AS leader"))
+    baseline = F.expr("max(struct(prior + n_words * leader.unseen AS score, leader.kind AS kind)) AS baseline")
+    lengths = texts.select("n_words").distinct()
+    return broadcast_if_small(lengths.crossJoin(F.broadcast(leaders)).groupBy("n_words", "band").agg(baseline))
+
+
+def _score_types(candidates: DataFrame, texts: DataFrame, kinds: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``score`` of each distinct ``product_id`` and ``kind``, on all the product's words."""
+    trials = candidates.join(texts, "product_id").selectExpr("product_id", "kind", "explode(words) AS word")
+    evidence = skew_join(trials, pairs, ["word", "kind"], "left").groupBy("product_id", "kind")
+    totals = evidence.agg(F.count("*").alias("n_words"), F.expr("nvl(sum(gain), 0) AS gains"))
+    score = "prior + n_words * unseen + gains AS score"
+    return skew_join(totals, kinds, ["kind"]).selectExpr("product_id", "kind", score)
+
+
+def _fixed_log(value: Column) -> Column:
+    """A logarithm in whole billionths, so that sums of it do not depend on their order."""
+    return F.rint(F.log(value) * 1e9).cast("long")

@@ -1,6 +1,8 @@
 """Sketches against exact answers, and models against rows that they have not seen."""
 
+from collections import Counter
 from math import isfinite, log
+from random import Random
 from statistics import median
 
 import pytest
@@ -96,6 +98,39 @@ def test_thousands_of_types_are_all_learned(spark):
     assert models.suggest_types(products).where("subset = 'test' AND suggested_type = product_type").count() >= 4_990
 
 
+def suggestions(spark, training: list[tuple[str, str]], titles: list[str]) -> dict[str, str]:
+    rows = [(*row, "train") for row in training] + [(None, title, "unlabelled") for title in titles]
+    schema = "product_id long, tags string, product_type string, title string, subset string"
+    products = spark.createDataFrame([(number, None, *row) for number, row in enumerate(rows)], schema)
+    return dict(bag(models.suggest_types(products).where("subset != 'train'"), "title", "suggested_type").elements())
+
+
+def test_a_type_that_shares_no_word_can_have_the_best_score(spark):
+    training = [("Law", "torts " + " ".join(f"w{number}" for number in range(50))), ("Art", "oils")]
+    assert suggestions(spark, training, ["torts", "torts x y z"]) == {"torts": "Law", "torts x y z": "Art"}
+
+
+def test_suggestions_have_the_best_score_where_a_hot_type_shares_its_words(spark):
+    random, words = Random(0), [f"w{number}" for number in range(30)]
+    training = [("hot", " ".join(random.sample(words, 4))) for _ in range(600)]
+    for number in range(40):
+        own = random.sample(words, 5)
+        training += [(f"small {number}", " ".join(random.sample(own, 4))) for _ in range(random.randint(1, 20))]
+    sizes = Counter(kind for kind, _ in training)
+    counts = Counter((kind, word) for kind, title in training for word in title.split())
+
+    def score(kind: str, title: str) -> float:
+        length = 4 * sizes[kind] + models.WORD_SMOOTHING * len(words)
+        chances = ((counts[kind, word] + models.WORD_SMOOTHING) / length for word in title.split())
+        return log(sizes[kind]) + sum(map(log, chances))
+
+    titles = [" ".join(random.sample([*words, "unheard"], random.randint(2, 6))) for _ in range(400)]
+    suggested = suggestions(spark, training, titles)
+    best = [max(score(kind, title) for kind in sizes) for title in titles]
+    assert [score(suggested[title], title) for title in titles] == pytest.approx(best, abs=1e-7)
+    assert len(set(suggested.values())) > 10
+
+
 def test_the_costs_of_thousands_of_types_are_all_learned(spark):
     variants = spark.range(12_000).selectExpr(
         "id AS variant_id",
