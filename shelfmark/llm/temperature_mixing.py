@@ -27,7 +27,8 @@ class Mixture:
 
     ``entropy`` is the least entropy of the weights, as a share of that of equal weights. ``max_epochs`` limits how
     often any source is gone through, and wins over ``entropy``. ``budget`` is the size of the mix as a multiple of
-    the corpus. A block holds about ``block_docs`` documents of one source.
+    the corpus. With ``fill_epochs`` it is only the least size: the mix is the largest that the weights allow within
+    ``max_epochs``. A block holds about ``block_docs`` documents of one source.
     """
 
     entropy: float = 0.95
@@ -35,6 +36,7 @@ class Mixture:
     budget: float = 1.0
     block_docs: int = 128
     seed: int = 0
+    fill_epochs: bool = False
 
     def __post_init__(self):
         if not (0 <= self.entropy <= 1 and 0 < self.budget <= self.max_epochs and self.block_docs > 0):
@@ -146,7 +148,12 @@ def _weigh_sources(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     sources_by_size = dict(totals.groupBy("size").count().collect())
     exponent = choose_exponent(sources_by_size, mixture)
     weight = F.pow("size", F.lit(exponent)) / _mass(sources_by_size, exponent)
-    budget = weight * (mixture.budget * _mass(sources_by_size, 1))
+    if mixture.fill_epochs:
+        # The smallest source runs out first. In this form its budget is exact, as are all at an exponent of 1.
+        share = F.pow(min(sources_by_size, default=1) / F.col("size"), F.lit(1 - exponent))
+        budget = share * F.col("size") * mixture.max_epochs
+    else:
+        budget = weight * (mixture.budget * _mass(sources_by_size, 1))
     return broadcast_if_small(
         totals.select(
             "source",

@@ -30,6 +30,22 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     assert bag(packed) == {(doc_id, len(token_ids(clean[doc_id][1])) + 1): 1 for doc_id in mixed}
 
 
+@pytest.mark.parametrize(
+    ("sizes", "kept"),
+    [
+        ({"web": 102, "books": 100}, {"web": 102, "books": 100}),
+        # Weights of 0.5186 and 0.4814 have the entropy 0.999.
+        ({"web": 130, "books": 100}, {"web": 108, "books": 100}),
+        ({"web": 199, None: 1}, {"web": 159, None: 1}),
+    ],
+)
+def test_mixing_drops_only_what_the_weights_require(spark, sizes, kept):
+    rows = [(number, prose(number, 10), "en", source) for number, source in enumerate(Counter(sizes).elements())]
+    mixed = corpus_pipeline.even_out_sources(spark, table(spark, rows), "").collect()
+    assert Counter(row.source for row in mixed) == kept
+    assert len({row.doc_id for row in mixed}) == len(mixed)
+
+
 @pytest.mark.parametrize(
     ("name", "possible"),
     [
