@@ -1,8 +1,8 @@
 """Templates in SPDX-style markup, compiled to automata over words.
 
 ``<<beginOptional>>`` and ``<<endOptional>>`` enclose wording that may be left out as a whole, and may nest.
-``<<var;name="holder">>`` stands for one to ``REPLACEABLE_WORDS`` words of any kind; ``;words=N`` sets another limit,
-and other attributes are ignored. All other words are mandatory. Case from A to Z and punctuation do not count.
+``<<var;name="holder">>`` stands for one or more words of any kind, however many; ``;words=N`` allows at most N, and
+other attributes are ignored. All other words are mandatory. Case from A to Z and punctuation do not count.
 """
 
 from __future__ import annotations
@@ -11,11 +11,10 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
-REPLACEABLE_WORDS = 12
-
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _WORD_BYTES = re.compile(WORD.encode())
+_WORDS_PER_MARK = 32
 
 
 def split_words(text: str) -> list[bytes]:
@@ -27,13 +26,14 @@ class TokenAutomaton:
     """A non-deterministic automaton that is run on all its states at once, as the bits of one number.
 
     State ``i`` has passed ``i`` steps of the template, each of which takes one word. Skips lead over optional regions
-    and into replaceable ones without taking any. So a match costs a few operations per word and never backtracks.
+    and into replaceable ones without taking any, and a replaceable region without a limit is one step that repeats.
+    So a match costs a few operations per word and never backtracks.
     """
 
     def __init__(self, markup: str):
         self.mandatory_words: set[bytes] = set()
         self._steps_taking: dict[bytes, int] = defaultdict(int)
-        self._steps_taking_any = 0
+        self._steps_taking_any = self._repeating_steps = 0
         skips, open_regions, state = [], [], 0
         for piece in re.split(r"(?s)(<<.*?>>)", markup):
             if piece.startswith("<<beginOptional"):
@@ -41,10 +41,11 @@ class TokenAutomaton:
             elif piece == "<<endOptional>>" and open_regions:
                 skips.append((open_regions.pop(), 1 << state))
             elif piece.startswith("<<var"):
-                most = int(limit[1]) if (limit := re.search(r";words=(\d+)", piece)) else REPLACEABLE_WORDS
+                most = int(limit[1]) if (limit := re.search(r";words=(\d+)", piece)) else 1
                 steps = ((1 << most) - 1) << state
                 skips.append((state, steps))
                 self._steps_taking_any |= steps
+                self._repeating_steps |= 0 if limit else steps
                 state += most
             elif piece.startswith("<<"):
                 raise ValueError(f"Unexpected {piece} in a template.")
@@ -59,13 +60,24 @@ class TokenAutomaton:
         self._initial = self._with_skips(1)
 
     def matches(self, words: Sequence[bytes]) -> Iterator[tuple[int, int]]:
-        """The first word and the length of the longest match at every place, unless it lies within an earlier one."""
-        reached = 0
+        """The first word and the length of the longest match at every place, unless it lies within an earlier one.
+
+        A region without a limit stops growing once the template is complete, so that two texts in a row stay two
+        matches. A run that meets the mark of an earlier one would end as that did, and stops: the work is linear.
+        """
+        reached, marks = 0, set()
         for first in range(len(words)):
-            states, place, end = self._initial, first, 0
-            while place < len(words) and (states := states & self._taking(words[place])):
-                states, place = self._with_skips(states << 1), place + 1
-                end = place if states & self._accepting else end
+            states, growing, place, end = self._initial, 0, first, 0
+            while place < len(words) and ((taken := states & self._taking(words[place])) or growing):
+                states, place = self._with_skips((taken | growing) << 1), place + 1
+                if states & self._accepting:
+                    states, growing, end = self._with_skips(taken << 1), 0, place
+                else:
+                    growing |= taken & self._repeating_steps
+                if place % _WORDS_PER_MARK == 0:
+                    if (place, states, growing) in marks:
+                        break
+                    marks.add((place, states, growing))
             if end > reached:
                 reached = end
                 yield first, end - first

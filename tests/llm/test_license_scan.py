@@ -68,6 +68,37 @@ def test_every_template_matches_its_wording_and_not_after_one_change(spark):
         assert [match.first_word for match in row.matches if match.template == number] == [20] * matches
 
 
+@pytest.mark.parametrize("length", [13, 2_000])
+def test_a_holder_of_any_length_is_matched_and_texts_in_a_row_stay_apart(spark, length):
+    holder = " ".join(["Exampleton"] * length)
+    texts = {
+        number: re.sub("<<.*?>>", " ", re.sub("<<var.*?>>", "work", re.sub('<<var;name="holders?">>', holder, markup)))
+        for number, (_, _, markup) in enumerate(STANDARD_TEMPLATES)
+        if "holder" in markup
+    }
+    rows = scan_licenses(table(spark, [(number, f"{text} {text}") for number, text in texts.items()])).collect()
+    assert sorted(label for row in rows for label in row.labels) == ["bsd-2-clause", "bsd-3-clause", "isc", "mit"]
+    for row in rows:
+        size = len(split_words(texts[row.doc_id]))
+        assert [(match.first_word, match.n_words) for match in row.matches] == [(0, size), (size, size)]
+
+
+@given(st.text("abcd", min_size=30, max_size=120))
+def test_a_region_without_a_limit_reaches_to_the_wording_after_it(letters):
+    expected, reached = [], 0
+    for first in range(len(letters)):
+        if (found := re.match("ab.+?c.+?da", letters[first:])) and first + found.end() > reached:
+            reached = first + found.end()
+            expected.append((first, found.end()))
+    assert list(TokenAutomaton("a b <<var>> c <<var>> d a").matches(split_words(" ".join(letters)))) == expected
+
+
+def test_many_openings_do_not_each_search_the_whole_text():
+    automaton, openings = TokenAutomaton("a b <<var>> c"), [b"a", b"b"] * 20_000
+    assert list(automaton.matches(openings)) == []
+    assert list(automaton.matches([*openings, b"c"])) == [(0, 40_001)]
+
+
 def test_names_in_the_sample_are_found_where_a_plain_search_finds_them(spark, sample_dir):
     docs = read_rows(sample_dir, "documents", "doc_id", "text")
     assert bag(label_licenses(spark, sample_dir), *BASE_COLUMNS) == plain_mentions(docs)
