@@ -2,7 +2,7 @@
 
 A task that is lost runs again, so delivery is at least once; every call carries a stable key by which
 the receiver can tell a repeat. Evaluating a result makes the calls: store it, and read the stored copy.
-Each operator here takes one step of the work, with a bounded number of rows per sender.
+Each operator that calls a client takes one step of the work, with a bounded number of rows per sender.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from datetime import timedelta
 from typing import Any, Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,10 +27,11 @@ from shelfmark.functions.errors import (
     RETRY_AFTER_PATTERN,
     RETRY_MARGIN,
 )
-from shelfmark.operators.joins import broadcast_summary
+from shelfmark.operators.joins import broadcast_summary, skew_join
+from shelfmark.operators.numbering import running_total
 from shelfmark.operators.repricing import applied
 from shelfmark.schemas import MONEY, VARIANT_KEY
-from shelfmark.workspace import ship_with_tasks
+from shelfmark.workspace import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -108,6 +109,41 @@ def save_changes(changes: DataFrame, save: Saver, limits: SaveLimits, clock: Clo
     return changes.repartitionById(lanes, "lane").sortWithinPartitions("turn").mapInArrow(save_store, SAVE_SCHEMA)
 
 
+def replay_saves(changes: DataFrame, replies: DataFrame, limits: SaveLimits) -> DataFrame:
+    """What ``save_changes`` returns over a whole run if the storefronts answer as the table of ``replies`` recorded.
+
+    A call gets the last reply for its variant and attempt, and is accepted at once if there is none. No call depends
+    on another, so the run's end follows from a running total of their times, and a store is spread over many tasks.
+    """
+    reply = "max(if(attempt = {0}, struct(reply_id, accepted, error_text, took_ms), NULL)) AS reply_{0}"
+    latest = replies.groupBy("store", "variant_id").agg(*(F.expr(reply.format(attempt)) for attempt in (1, 2)))
+    (first_error, first_took), (second_error, second_took) = _recorded("reply_1"), _recorded("reply_2")
+    is_retried = F.coalesce(first_error.contains(RATE_LIMIT_TEXT), F.lit(False))
+    error = F.when(is_retried, second_error).otherwise(first_error)
+    ends_run = F.lit(limits.stop_at_daily_limit) & error.contains(DAILY_LIMIT_TEXT)
+
+    gap, deadline = _micros(F.lit(1 / limits.calls_per_second)), _micros(F.lit(limits.deadline.total_seconds()))
+    asked = F.regexp_extract(first_error, RETRY_AFTER_PATTERN, 1).try_cast("double")
+    pause = _micros(F.coalesce(asked, F.lit(DEFAULT_RETRY_AFTER)) + RETRY_MARGIN)
+    wait = F.when(ends_run, deadline).when(is_retried, F.greatest(first_took + pause, gap)).otherwise(0)
+    last_call = F.greatest(F.when(is_retried, second_took).otherwise(first_took), gap)
+
+    names = StructType.fromDDL(SAVE_SCHEMA).names
+    answered = skew_join(changes, latest, ["store", "variant_id"], "left").withColumns(
+        {
+            "status": F.when(error.isNull(), "saved").otherwise("failed"),
+            "attempts": is_retried.cast("int") + 1,
+            "error_text": error,
+            "last_call": last_call,
+            "took": wait + last_call,
+        }
+    )
+    stored = materialize(answered.select(*names, "turn", "last_call", "took"))
+    timed = running_total(stored, ["store"], "turn", "took", "spent")
+    ended = _micros(F.col("seconds_used")) + F.col("spent")
+    return timed.where(ended - F.col("last_call") < deadline).withColumn("seconds_used", ended / 1e6).select(names)
+
+
 def with_doubts(changes: DataFrame, saves: DataFrame) -> DataFrame:
     """One list's applied changes, with a ``doubt`` about each that the storefront cannot be trusted to show.
 
@@ -126,6 +162,18 @@ def with_doubts(changes: DataFrame, saves: DataFrame) -> DataFrame:
     return reached.select(*changes.columns, doubt.alias("doubt")).union(unreached)
 
 
+def _recorded(reply: str) -> tuple[Column, Column]:
+    """A recorded reply's error, null if it has none, and the microseconds that it took."""
+    is_refused = F.expr(f"{reply} IS NOT NULL AND {reply}.accepted IS NOT TRUE")
+    error = F.when(is_refused, F.expr(f"coalesce(nullif({reply}.error_text, ''), 'refused')"))
+    return error, F.expr(f"greatest({reply}.took_ms, 0) * 1000L")
+
+
+def _micros(seconds: Column) -> Column:
+    """Whole microseconds, so that sums of them do not depend on their order."""
+    return F.rint(seconds * 1e6).cast("long")
+
+
 def _call(transport: Transport, request: dict) -> dict:
     try:
         return {"delivered": True, "response_body": transport(request), "error_text": None}

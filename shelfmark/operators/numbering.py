@@ -1,6 +1,6 @@
-"""Gapless row numbers within groups of any size.
+"""Gapless row numbers and running totals within groups of any size.
 
-A window partitioned by store would send the largest store to a single task. Both operators here cut a
+A window partitioned by store would send the largest store to a single task. The operators here cut a
 group into ordered pieces, number the pieces in parallel and add the sizes of the pieces before.
 """
 
@@ -48,5 +48,17 @@ def close_gaps(
     return cut.join(shifts, piece).select(*rows.columns, number.alias(name))
 
 
+def running_total(
+    rows: DataFrame, within: Sequence[str], position: str, amount: str, name: str, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Add ``name``, the sum of ``amount`` in each group up to and including the row's unique ``position``."""
+    piece = [*within, "_piece"]
+    cut = rows.withColumn("_piece", F.expr(f"{position} div {block_rows}"))
+    sizes = cut.groupBy(*piece).agg(F.sum(amount).alias("_size"))
+    shifts = sizes.select(*piece, _rows_before(within).alias("_shift"))
+    total = F.sum(amount).over(Window.partitionBy(*piece).orderBy(position)) + F.col("_shift")
+    return cut.join(shifts, piece).select(*rows.columns, total.alias(name))
+
+
 def _rows_before(within: Sequence[str]) -> Column:
     return F.sum("_size").over(Window.partitionBy(*within).orderBy("_piece")) - F.col("_size")

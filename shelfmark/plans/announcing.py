@@ -35,7 +35,7 @@ _FLUSH_SCHEMA = """store string, tier int, flush_no bigint, action_count bigint,
 def reprice_save_announce(
     spark: SparkSession,
     data_dir: str,
-    save: Saver,
+    save: Saver | DataFrame,
     transport: Transport,
     out_dir: str | None = None,
     *,
@@ -47,8 +47,8 @@ def reprice_save_announce(
 ) -> DataFrame:
     """Save the pending list's changes, tell the feed of those that the storefronts took, and return the entries sent.
 
-    ``save`` and ``transport`` are the clients that ``plans.delivery`` describes. ``variant_details``, with one row per
-    ``store`` and ``variant_id``, has further columns for ``save`` to see.
+    ``save`` and ``transport`` are the clients that ``plans.delivery`` describes; ``save`` may be recorded replies too.
+    ``variant_details``, with one row per ``store`` and ``variant_id``, has further columns for ``save`` to see.
 
     ``out_dir`` holds the run over one list; call again with it to finish a stopped run, or to add stores. The run
     stores its ``saves``, the ``unconfirmed`` changes with their ``doubt``, the next ``catalog`` with the saved

@@ -101,7 +101,7 @@ def send_outbox(
 
 def save_to_storefronts(
     changes: DataFrame,
-    save: Saver,
+    save: Saver | DataFrame,
     out_dir: str | None = None,
     *,
     limits: SaveLimits = DEFAULT_LIMITS,
@@ -115,6 +115,9 @@ def save_to_storefronts(
     'saved', 'failed', or 'deferred' if the store's run ended first. Results are appended to ``saves``, under a
     ``run_id`` that tells lists apart: the ``run_date`` if the changes have one, and else a hash of the store's list.
 
+    In place of a live client, ``save`` may be a table of recorded replies like ``storefront_replies``. It is replayed
+    within the same limits, in one step and without the ``clock``.
+
     After a crash, calling again goes on with the time that was left. After a finished run, it starts a new one over
     the deferred changes if ``retry_deferred``. Failed ones are not repeated, since a later change to the variant may
     have been saved since.
@@ -130,10 +133,8 @@ def save_to_storefronts(
     def unsettled() -> DataFrame:
         return unmatched(due, outputs.history("saves", SAVE_SCHEMA).where(is_final), _SAVE_KEY, nulls_match=True)
 
-    with scratch_scope():
-        queued = number_rows(unsettled(), ["store"], ["run_id", "work_no"], "turn")
+    def save_in_steps(queued: DataFrame, used: DataFrame) -> None:
         lanes = _lanes(queued)
-        used = saves().groupBy("store").agg(F.expr("max(struct(version, seconds_used)).seconds_used AS used"))
         running, lane_count = broadcast_summary(lanes.join(used, "store", "left")), lanes.count()
         for step in _in_steps(queued.where(F.col("turn") <= limits.max_calls), saves_per_step):
             seconds_used = F.greatest("used", F.lit(clock.monotonic() - started))
@@ -144,6 +145,16 @@ def save_to_storefronts(
             if running.isEmpty():
                 break
 
+    with scratch_scope():
+        queued = number_rows(unsettled(), ["store"], ["run_id", "work_no"], "turn")
+        used = saves().groupBy("store").agg(F.expr("max(struct(version, seconds_used)).seconds_used AS used"))
+        if isinstance(save, DataFrame):
+            resumed = queued.join(broadcast_summary(used), "store", "left")
+            resumed = resumed.withColumn("seconds_used", F.expr("nvl(used, 0D)"))
+            outputs.write("saves", delivery.replay_saves(resumed, save, limits))
+        else:
+            save_in_steps(queued, used)
+
     names = outputs.history("saves", SAVE_SCHEMA).columns
     settled = saves().where(is_final).select(names)
     deferred = unsettled().selectExpr(

@@ -3,14 +3,17 @@
 import time
 from datetime import date, timedelta
 from pathlib import Path
+from random import Random
 from uuid import uuid4
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.functions.errors import DAILY_LIMIT_TEXT, RATE_LIMIT_TEXT
 from shelfmark.operators.delivery import SaveLimits
 from shelfmark.plans.delivery import CALLS_PER_STEP, as_calls, deliver_requests, save_to_storefronts
 from shelfmark.plans.publishing import insert_batches
+from shelfmark.schemas import TABLES
 from shelfmark.workspace import ship_with_tasks
 from tests.support import SkippingClock, bag, dying_at_write
 
@@ -170,3 +173,33 @@ def test_every_list_is_saved_and_days_go_in_order(spark, tmp_path, out_dir):
         saved = save_to_storefronts(work, save, out_dir, clock=SkippingClock())
         assert bag(saved, "variant_id") == bag(work.where("outcome = 'repriced'"), "variant_id")
     assert received(tmp_path, "AA") == [1, 3, 11, 13, 21, 23, 31, 33]
+
+
+@pytest.mark.parametrize("stop_at_daily_limit", [False, True])
+def test_recorded_replies_give_what_a_client_with_those_answers_does(spark, stop_at_daily_limit):
+    random, stores = Random(0), [f"S{number}" for number in range(8)]
+    errors = [None, "", RATE_LIMIT_TEXT, RATE_LIMIT_TEXT, f"{RATE_LIMIT_TEXT} 'Retry-After': '0.5'", DAILY_LIMIT_TEXT]
+    verdicts = [(True, None)] * 5 + [(False, None)] + [(None, error) for error in errors]
+    calls = [(random.choice(stores), random.randint(1, 40), random.randint(1, 2)) for _ in range(1_200)]
+    answers = [(*random.choice(verdicts), random.choice([None, -5, 250, 750, 2_000])) for _ in calls]
+    latest, clock = dict(zip(calls, answers)), SkippingClock()
+
+    def save(change):
+        accepted, error, took = latest.get((change["store"], change["variant_id"], change["attempt"]), (True, None, 0))
+        clock.sleep(max(took or 0, 0) / 1000)
+        if not accepted:
+            raise ConnectionError(error or "refused")
+
+    rows = [(number, *call, *answer) for number, (call, answer) in enumerate(zip(calls, answers))]
+    work, limits = changes(spark, 40, stores), SaveLimits(2, timedelta(seconds=30), stop_at_daily_limit)
+    replayed = save_to_storefronts(work, spark.createDataFrame(rows, TABLES["storefront_replies"]), limits=limits)
+    assert bag(replayed) == bag(save_to_storefronts(work, save, limits=limits, clock=clock))
+    assert set(bag(replayed, "status")) == {("saved",), ("failed",), ("deferred",)}
+
+
+def test_a_large_store_is_replayed_in_one_step_up_to_its_deadline(spark, out_dir):
+    replies = spark.createDataFrame([(1, "AA", 1, 1, True, None, 15 * 3_600_000)], TABLES["storefront_replies"])
+    results = save_to_storefronts(changes(spark, 40_000), replies, out_dir)
+    totals = results.groupBy("status").agg(F.count("*"), F.max("work_no"), F.max("seconds_used"))
+    assert bag(totals) == {("saved", 36_001, 36_002, 72_000): 1, ("deferred", 3_998, 40_000, 0): 1}
+    assert spark.read.parquet(f"{out_dir}/saves").select("status", "version").distinct().count() == 2
