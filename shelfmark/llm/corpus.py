@@ -9,6 +9,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One whole table.
 
     These are ``documents`` (doc_id, text, lang, source, n_chars), ``embeddings`` (vec_id, embedding, label),
-    ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role, text).
+    ``pages`` (page_id, url, html), ``conversations`` (conv_id, turn, role, text) and ``labels`` (doc_id, quality).
     """
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

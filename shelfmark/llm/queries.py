@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm import quality_rules, training_shards, warc_bundles
 from shelfmark.llm.chat_format import decode_conversations, digest_conversations, format_conversations
+from shelfmark.llm.collocations import Ranking, mine_collocations
+from shelfmark.llm.compression_classifier import Training, train_classifier
 from shelfmark.llm.corpus import read_table
 from shelfmark.llm.embedding_dedup import Search, find_similar_embeddings
+from shelfmark.llm.frequent_phrases import Counting
 from shelfmark.llm.kd_sharding import assign_shards
 from shelfmark.llm.license_scan import scan_licenses
 from shelfmark.llm.license_templates import LICENSE_NAMES, STANDARD_TEMPLATES
+from shelfmark.llm.merkle_manifest import build_manifest, leaf_digest
+from shelfmark.llm.merkle_proofs import fold_proof, proof_digest, prove
 from shelfmark.llm.minhash_dedup import Likeness, find_near_duplicates
 from shelfmark.llm.packing import Packing, pack_documents
 from shelfmark.llm.quality_cascade import judge_documents
@@ -54,6 +59,41 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
 FROM measured
 """
 
+# What ``rank_collocations`` returns, as DuckDB SQL that counts every phrase.
+COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_split_to_array(
+                     translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+                 )) AS piece
+          FROM documents)
+), counts AS (
+    SELECT lang, array_to_string(words[first:first + size - 1], ' ') AS phrase, size, count(*) AS f
+    FROM (SELECT *, unnest(range(1, len(words) + 1)) AS first FROM pieces), range(1, 4) AS sizes(size)
+    WHERE first + size - 1 <= len(words)
+    GROUP BY ALL
+), cuts AS (
+    SELECT lang, phrase, f AS a, k, array_to_string(words[:k], ' ') AS head, array_to_string(words[k + 1:], ' ') AS rest
+    FROM (SELECT *, string_split(phrase, ' ') AS words, unnest(range(1, size)) AS k FROM counts WHERE f >= 10)
+), scored AS (
+    SELECT lang, phrase, a, l, r, (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts
+    JOIN (SELECT lang, phrase AS head, f AS l FROM counts) USING (lang, head)
+    JOIN (SELECT lang, phrase AS rest, f AS r FROM counts) USING (lang, rest)
+    QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, k) = 1
+), enclosed AS (
+    SELECT lang, part AS phrase, max(a) AS longer FROM (SELECT lang, a, unnest([head, rest]) AS part FROM cuts)
+    GROUP BY ALL
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+FROM scored
+LEFT JOIN enclosed USING (lang, phrase)
+JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+WHERE longer IS NULL OR 100 * longer < 50 * a
+QUALIFY rank <= 2000
+"""
+
 
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
     """Every document's shard and slot. Shards have nearly equal bytes, and go by language, source and length."""
@@ -147,3 +187,40 @@ def label_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_corpus(spark: SparkSession, data_dir: str, packing: Packing = Packing(window=1024, end_id=0)) -> DataFrame:
     """Where each piece of every document lies in the packed sequences."""
     return pack_documents(read_table(spark, data_dir, "documents"), packing, with_ids=False)
+
+
+def rank_collocations(
+    spark: SparkSession, data_dir: str, counting: Counting = Counting(), ranking: Ranking = Ranking()
+) -> DataFrame:
+    """Each language's best collocations, with the counts of the phrase (``a``), its parts and all words (``n``)."""
+    names = {"occurrences": "a", "left_occurrences": "l", "right_occurrences": "r", "corpus_words": "n"}
+    return mine_collocations(read_table(spark, data_dir, "documents"), counting, ranking).withColumnsRenamed(names)
+
+
+def score_quality(spark: SparkSession, data_dir: str, training: Training = Training()) -> DataFrame:
+    """Every document's probability of being good. A third are ``held_out``: their labels are never learned from."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), F.expr("crc32(string(doc_id)) % 3 = 1")
+    classifier = train_classifier(docs, read_table(spark, data_dir, "labels").where(~is_held_out), training)
+    return classifier.score(docs).select(
+        "doc_id", is_held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
+    )
+
+
+def audit_manifest(spark: SparkSession, data_dir: str, arity: int = 3) -> DataFrame:
+    """Every document's place in the manifest, and whether its proof vouches for it as it is presented.
+
+    To show that a change is caught, the half of the documents whose id has an even CRC-32 are presented without their
+    line feeds.
+    """
+    metadata, text = ["doc_id", "source", "lang", "n_chars"], F.col("text")
+    altered = F.when(F.expr("crc32(string(doc_id)) % 2 = 0"), leaf_digest(*metadata, F.replace(text, F.lit("\n"))))
+    docs = read_table(spark, data_dir, "documents")
+    proved = prove(build_manifest(docs, [*metadata, text], arity=arity, keep=[altered.alias("altered_leaf")]))
+    return proved.select(
+        "row.doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        fold_proof(F.coalesce("row.altered_leaf", "leaf"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.expr("folded_root = root"))

@@ -22,7 +22,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = """id label row size shard slot key tie x0 one kept rows block blocks epoch draw budget weight part run
     place ids n_tokens n_words matches score fingerprint pivot copies vector payload content original rejected_by
-    _digest _range _serial""".split()
+    advantage phrase occurrences partition leaf tree level position serial copy first _digest _range _serial""".split()
 
 ODD_TEXTS = [
     None,
