@@ -1,4 +1,4 @@
-"""Table constraints, checked as a report rather than enforced row by row."""
+"""Table constraints, and the report of the rows that break them. ``inserts`` enforces them on a load."""
 
 from __future__ import annotations
 
@@ -11,12 +11,28 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Constraints:
-    """The columns of the primary key, the columns that are each unique, and those that must be filled."""
+    """The columns of the primary key, the columns or groups of them that are each unique, and those never null."""
 
     primary_key: Sequence[str] = ()
-    unique: Sequence[str] = ()
+    unique: Sequence[str | Sequence[str]] = ()
     not_null: Sequence[str] = ()
 
+    @property
+    def unique_keys(self) -> list[tuple[str, ...]]:
+        """The columns of each unique constraint."""
+        return [(key,) if isinstance(key, str) else tuple(key) for key in self.unique]
+
+    @property
+    def keys(self) -> dict[tuple[str, ...], str]:
+        """The rule of each different key, the primary one first."""
+        primary = {tuple(self.primary_key): "primary_key"} if self.primary_key else {}
+        return primary | {key: "unique" for key in self.unique_keys if key not in primary}
+
+    @property
+    def required(self) -> list[str]:
+        """The columns that an inserted row must fill."""
+        return list(dict.fromkeys([*self.primary_key, *self.not_null]))
+
 
 def find_violations(rows: DataFrame, constraints: Constraints, within: Sequence[str] = ()) -> DataFrame:
     """One row per repeated key and per column with nulls in each ``within`` group, from one aggregation.
@@ -32,7 +48,7 @@ def find_violations(rows: DataFrame, constraints: Constraints, within: Sequence[
         return F.when(F.concat(*parts).isNotNull(), F.array(*parts))
 
     no_value = F.array().cast("array<string>")
-    checks = [check("unique", [column], key([column])) for column in constraints.unique]
+    checks = [check("unique", columns, key(columns)) for columns in constraints.unique_keys]
     checks += [check("not_null", [column], F.when(F.isnull(column), no_value)) for column in constraints.not_null]
     if constraints.primary_key:
         checks.append(check("primary_key", constraints.primary_key, key(constraints.primary_key)))

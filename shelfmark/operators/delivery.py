@@ -1,8 +1,9 @@
 """Handing requests and variant changes to a caller's client, from the executors.
 
-A task that is lost runs again, so delivery is at least once; every call carries a stable key by which
-the receiver can tell a repeat. Evaluating a result makes the calls: store it, and read the stored copy.
-Each operator that calls a client takes one step of the work, with a bounded number of rows per sender.
+The rows of one *lane* go out in turn. Its sender commits their results itself, as one Parquet file per *segment* of
+turns, so a whole delivery is one Spark job and no lane waits for another. A task that is lost runs again, skips the
+segments that are there, and repeats at most the one that it was in. Delivery is therefore at least once; every call
+carries a stable key by which the receiver can tell a repeat.
 """
 
 from __future__ import annotations
@@ -12,9 +13,12 @@ import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import groupby
+from operator import itemgetter
 from typing import Any, Protocol
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -31,6 +35,7 @@ from shelfmark.operators.joins import broadcast_summary, skew_join
 from shelfmark.operators.numbering import running_total
 from shelfmark.operators.repricing import applied
 from shelfmark.schemas import MONEY, VARIANT_KEY
+from shelfmark.sources.shared_files import create_file, file_exists, open_file
 from shelfmark.workspace import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -64,53 +69,94 @@ class SaveLimits:
         return math.ceil(self.calls_per_second * self.deadline.total_seconds())
 
 
+@dataclass(frozen=True)
+class Segments:
+    """Where the senders of one run commit their results, and after how many calls. PyArrow must reach the folder."""
+
+    folder: str
+    size: int
+
+    def work_off(
+        self,
+        rows: DataFrame,
+        senders: int,
+        schema: StructType,
+        handle: Callable[[Iterator[dict], dict | None], Iterator[dict]],
+    ) -> None:
+        """Have ``handle`` turn each segment that is not committed yet, and its lane's last result, into results.
+
+        ``rows`` have a ``lane``, and a gapless ``turn`` from 1 that is the same on every evaluation. A segment with
+        fewer results than turns ends its lane.
+        """
+        arrow_schema = to_arrow_schema(schema)
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            waiting = (batch.slice(place, 1).to_pylist()[0] for batch in batches for place in range(len(batch)))
+            last_results, ended = {}, set()
+            for (lane, segment), members in groupby(waiting, itemgetter("lane", "segment")):
+                if lane in ended:
+                    continue
+                path = f"{self.folder}/lane-{lane:05}-segment-{segment:08}.parquet"
+                results = _committed(path, handle(members, last_results.get(lane)), arrow_schema)
+                if len(results) < self.size:
+                    ended.add(lane)
+                else:
+                    last_results[lane] = results[-1]
+            yield from ()
+
+        dealt = rows.withColumn("segment", F.expr(f"(turn - 1) div {self.size}")).repartitionById(senders, "lane")
+        sending = dealt.sortWithinPartitions("segment", "lane", "turn").mapInArrow(send, "lane int")
+        sending.write.format("noop").mode("append").save()
+
+
 def result_schema(requests: DataFrame) -> StructType:
-    """The columns of ``send_requests``. A ``call_id`` may be a number or a text."""
+    """The columns of the results of ``send_requests``. A ``call_id`` may be a number or a text."""
     call = requests.select("call_id", "store", "endpoint", "entry_count").schema.toNullable()
     return call.add("delivered", "boolean").add("response_body", "string").add("error_text", "string")
 
 
-def send_requests(requests: DataFrame, transport: Transport, senders: int, halt_on_failure: bool) -> DataFrame:
-    """Give each request row to ``transport``, those of one ``lane`` by their ``turn``, and return the results.
+def send_requests(
+    requests: DataFrame, transport: Transport, segments: Segments, senders: int, halt_on_failure: bool
+) -> None:
+    """Give each request row to ``transport``, those of one ``lane`` by their ``turn``, and commit the results.
 
     The transport returns the response text or raises. A failure is recorded and stops no other call, unless
     ``halt_on_failure`` leaves the rest of its lane unsent.
     """
     schema = result_schema(requests)
-    arrow_schema = to_arrow_schema(schema)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        halted = set()
-        for batch in batches:
-            results = []
-            for request in batch.to_pylist():
-                if request["lane"] not in halted:
-                    results.append(request | _call(transport, request))
-                    halted.update([request["lane"]] if halt_on_failure and not results[-1]["delivered"] else [])
-            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+    def send(members: Iterator[dict], result: dict | None) -> Iterator[dict]:
+        for request in members:
+            if halt_on_failure and result and not result["delivered"]:
+                return
+            result = {name: request.get(name) for name in schema.names} | _call(transport, request)
+            yield result
 
-    return requests.repartitionById(senders, "lane").sortWithinPartitions("turn", "lane").mapInArrow(send, schema)
+    segments.work_off(requests, senders, schema, send)
 
 
-def save_changes(changes: DataFrame, save: Saver, limits: SaveLimits, clock: Clock, lanes: int) -> DataFrame:
-    """Give each change to ``save``, within its store's limits, and return a ``status`` of 'saved' or 'failed'.
+def save_changes(
+    changes: DataFrame, save: Saver, segments: Segments, lanes: int, limits: SaveLimits, clock: Clock
+) -> None:
+    """Give each change to ``save``, within its store's limits, and commit a ``status`` of 'saved' or 'failed'.
 
-    Each store has a ``lane`` below ``lanes`` to itself, and has had ``seconds_used`` of its run. Its changes go by
-    their ``turn``, and a throttled one is retried once. Those that the run's end leaves over get no row.
+    Each store has a ``lane`` below ``lanes``, and so a task, to itself, and has had ``seconds_used`` of its run. Its
+    changes go by their ``turn``, and a throttled one is retried once. Those that the run's end leaves over get no row.
     """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(SAVE_SCHEMA))
 
-    def save_store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if waiting := [change for batch in batches for change in batch.to_pylist()]:
-            storefront = _PacedStorefront(save, limits, clock, waiting[0]["seconds_used"])
-            results = [change | result for change in waiting if (result := storefront.save(change))]
-            yield pa.RecordBatch.from_pylist(results, arrow_schema)
+    def save_all(members: Iterator[dict], previous: dict | None) -> Iterator[dict]:
+        storefront = None
+        for change in members:
+            storefront = storefront or _PacedStorefront(save, limits, clock, (previous or change)["seconds_used"])
+            if not (result := storefront.save(change)):
+                return
+            yield change | result
 
-    return changes.repartitionById(lanes, "lane").sortWithinPartitions("turn").mapInArrow(save_store, SAVE_SCHEMA)
+    segments.work_off(changes, lanes, StructType.fromDDL(SAVE_SCHEMA), save_all)
 
 
 def replay_saves(changes: DataFrame, replies: DataFrame, limits: SaveLimits) -> DataFrame:
-    """What ``save_changes`` returns over a whole run if the storefronts answer as the table of ``replies`` recorded.
+    """What ``save_changes`` commits if the storefronts answer as the table of ``replies`` recorded.
 
     A call gets the last reply for its variant and attempt, and is accepted at once if there is none. No call depends
     on another, so the run's end follows from a running total of their times, and a store is spread over many tasks.
@@ -174,6 +220,17 @@ def _micros(seconds: Column) -> Column:
     return F.rint(seconds * 1e6).cast("long")
 
 
+def _committed(path: str, calls: Iterator[dict], schema: pa.Schema) -> list[dict]:
+    """The results in a segment's file. Only if there is none yet are the lazy ``calls`` made, and written to it."""
+    if file_exists(path):
+        with open_file(path) as file:
+            return pq.ParquetFile(file).read().to_pylist()
+    if results := list(calls):
+        with create_file(path) as file:
+            pq.write_table(pa.Table.from_pylist(results, schema), file, compression="zstd")
+    return results
+
+
 def _call(transport: Transport, request: dict) -> dict:
     try:
         return {"delivered": True, "response_body": transport(request), "error_text": None}

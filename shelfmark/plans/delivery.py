@@ -1,6 +1,7 @@
 """Jobs that talk to the feed and the storefronts through a client that the caller supplies.
 
-The calls go out in steps whose results are stored one by one, so a lost task or application repeats at most one step.
+The senders commit their results in segments as they go. So a run takes the same few Spark jobs however many calls it
+makes, and a lost task or application repeats at most one segment per sender. Keep speculative execution off for it.
 """
 
 from __future__ import annotations
@@ -11,16 +12,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.operators import delivery
-from shelfmark.operators.delivery import SAVE_SCHEMA, Clock, SaveLimits, Saver, Transport
+from shelfmark.operators.delivery import SAVE_SCHEMA, Clock, SaveLimits, Saver, Segments, Transport
 from shelfmark.operators.feed_calls import request_entries
 from shelfmark.operators.joins import broadcast_summary, skew_join, unmatched
 from shelfmark.operators.numbering import number_rows
+from shelfmark.sources.filesystem import qualified
 from shelfmark.sources.outputs import Outputs
-from shelfmark.workspace import materialize_in_steps, scratch_scope
+from shelfmark.workspace import scratch_scope
 
 DEFAULT_LIMITS = SaveLimits()
-CALLS_PER_STEP = 200
-SAVES_PER_STEP = 1_000
+CALLS_PER_SEGMENT = 200
+SAVES_PER_SEGMENT = 200
 
 _REQUEST_ORDER = ["run_date", "batch", "tier", "flush_no", "page", "request_no"]
 _SAVE_KEY = ["store", "run_id", "work_no", "variant_id", "new_price", "new_quantity"]
@@ -69,15 +71,15 @@ def send_outbox(
     transport: Transport,
     *,
     senders: int | None = None,
-    calls_per_step: int = CALLS_PER_STEP,
+    calls_per_segment: int = CALLS_PER_SEGMENT,
     in_order: bool = True,
     halt_on_failure: bool = False,
 ) -> DataFrame:
     """Send the calls in ``outbox`` that have no stored answer, and return the current result of every call.
 
-    Each step's results are appended to ``attempts``; ``responses`` keeps the latest one per call. A store's calls go
-    out one after another by ``position``, or else by id. Without ``in_order`` they are spread over all ``senders``,
-    which suits inserts. A step has at most ``calls_per_step`` calls per store or sender.
+    Every run adds a version to ``attempts``; ``responses`` keeps the latest result per call. A store's calls go out
+    one after another by ``position``, or else by id. Without ``in_order`` they are spread over all ``senders``, which
+    suits inserts. Results are committed every ``calls_per_segment`` calls of a store or sender.
 
     A failed call is sent again by the next run, and so after calls that came later. Where that could let an older price
     land last, ``halt_on_failure`` holds back the rest of the store's calls as well.
@@ -85,15 +87,11 @@ def send_outbox(
     outputs, senders = Outputs(spark, out_dir), senders or spark.sparkContext.defaultParallelism
     outbox = outputs.history("outbox", outputs.schema("outbox"))
     results = delivery.result_schema(outbox)
-    waiting = outbox.join(outputs.history("attempts", results).where("delivered"), "call_id", "left_anti")
+    waiting = outbox.join(outputs.read("attempts", results).where("delivered"), "call_id", "left_anti")
     with scratch_scope():
-        halted = F.lit(False)
-        for calls in _in_steps(_with_turns(waiting, senders, in_order), calls_per_step):
-            sending = delivery.send_requests(calls.where(~halted), transport, senders, halt_on_failure)
-            failures = outputs.write("attempts", sending).where("NOT delivered")
-            if halt_on_failure:
-                halted |= F.col("store").isin(failures.agg(F.collect_set("store")).first()[0])
-    attempts = outputs.history("attempts", f"{results.toDDL()}, version int")
+        segments = _new_segments(outputs, "attempts", calls_per_segment)
+        delivery.send_requests(_with_turns(waiting, senders, in_order), transport, segments, senders, halt_on_failure)
+    attempts = outputs.read("attempts", f"{results.toDDL()}, version int")
     latest = attempts.groupBy("call_id").agg(F.max_by(F.struct(*results.names), "version").alias("result"))
     outputs.replace("responses", latest.select("result.*"), ["store"])
     return outputs.read("responses", results)
@@ -105,7 +103,7 @@ def save_to_storefronts(
     out_dir: str | None = None,
     *,
     limits: SaveLimits = DEFAULT_LIMITS,
-    saves_per_step: int = SAVES_PER_STEP,
+    saves_per_segment: int = SAVES_PER_SEGMENT,
     retry_deferred: bool = True,
     clock: Clock = time,
 ) -> DataFrame:
@@ -114,9 +112,10 @@ def save_to_storefronts(
     ``save`` gets the change's whole row and the ``attempt``, and raises unless the storefront took it. A status is
     'saved', 'failed', or 'deferred' if the store's run ended first. Results are appended to ``saves``, under a
     ``run_id`` that tells lists apart: the ``run_date`` if the changes have one, and else a hash of the store's list.
+    Each store takes one core for as long as its run lasts.
 
     In place of a live client, ``save`` may be a table of recorded replies like ``storefront_replies``. It is replayed
-    within the same limits, in one step and without the ``clock``.
+    within the same limits, in parallel and without the ``clock``.
 
     After a crash, calling again goes on with the time that was left. After a finished run, it starts a new one over
     the deferred changes if ``retry_deferred``. Failed ones are not repeated, since a later change to the variant may
@@ -127,35 +126,26 @@ def save_to_storefronts(
     is_final = F.expr("status != 'deferred'") if retry_deferred else F.lit(True)
 
     def saves() -> DataFrame:
-        stored = outputs.history("saves", f"{SAVE_SCHEMA}, version int")
+        stored = outputs.read("saves", f"{SAVE_SCHEMA}, version int")
         return skew_join(stored, due.select(_SAVE_KEY), _SAVE_KEY, "left_semi", nulls_match=True)
 
     def unsettled() -> DataFrame:
-        return unmatched(due, outputs.history("saves", SAVE_SCHEMA).where(is_final), _SAVE_KEY, nulls_match=True)
-
-    def save_in_steps(queued: DataFrame, used: DataFrame) -> None:
-        lanes = _lanes(queued)
-        running, lane_count = broadcast_summary(lanes.join(used, "store", "left")), lanes.count()
-        for step in _in_steps(queued.where(F.col("turn") <= limits.max_calls), saves_per_step):
-            seconds_used = F.greatest("used", F.lit(clock.monotonic() - started))
-            batch = step.join(running, "store").withColumn("seconds_used", seconds_used)
-            stored = outputs.write("saves", delivery.save_changes(batch, save, limits, clock, lane_count))
-            progress = stored.groupBy("store").agg(F.count("*").alias("saves"), F.max("seconds_used").alias("used"))
-            running = broadcast_summary(lanes.join(progress.where(f"saves = {saves_per_step}").drop("saves"), "store"))
-            if running.isEmpty():
-                break
+        return unmatched(due, outputs.read("saves", SAVE_SCHEMA).where(is_final), _SAVE_KEY, nulls_match=True)
 
     with scratch_scope():
         queued = number_rows(unsettled(), ["store"], ["run_id", "work_no"], "turn")
         used = saves().groupBy("store").agg(F.expr("max(struct(version, seconds_used)).seconds_used AS used"))
+        resumed = queued.join(broadcast_summary(used), "store", "left")
         if isinstance(save, DataFrame):
-            resumed = queued.join(broadcast_summary(used), "store", "left")
             resumed = resumed.withColumn("seconds_used", F.expr("nvl(used, 0D)"))
             outputs.write("saves", delivery.replay_saves(resumed, save, limits))
         else:
-            save_in_steps(queued, used)
+            lanes, segments = _lanes(queued), _new_segments(outputs, "saves", saves_per_segment)
+            resumed = resumed.withColumn("seconds_used", F.greatest("used", F.lit(clock.monotonic() - started)))
+            in_time = resumed.where(F.col("turn") <= limits.max_calls).join(lanes, "store")
+            delivery.save_changes(in_time, save, segments, max(lanes.count(), 1), limits, clock)
 
-    names = outputs.history("saves", SAVE_SCHEMA).columns
+    names = outputs.read("saves", SAVE_SCHEMA).columns
     settled = saves().where(is_final).select(names)
     deferred = unsettled().selectExpr(
         "*", "'deferred' AS status", "0 AS attempts", "string(NULL) AS error_text", "0D AS seconds_used"
@@ -186,5 +176,9 @@ def _with_turns(calls: DataFrame, senders: int, in_order: bool) -> DataFrame:
     return number_rows(dealt, ["lane"], ["call_id"], "turn")
 
 
-def _in_steps(rows: DataFrame, turns_per_step: int) -> list[DataFrame]:
-    return list(materialize_in_steps(rows, F.expr(f"(turn - 1) div {turns_per_step}")).values())
+def _new_segments(outputs: Outputs, table: str, size: int) -> Segments:
+    """A version of its own for a run's results, since the next run numbers the calls that are left anew."""
+    if size < 1:
+        raise ValueError("A segment must hold at least one call.")
+    version = outputs.seal(table, {"segment_size": size})
+    return Segments(qualified(outputs.spark, outputs.version_path(table, version)), size)

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -30,8 +35,33 @@ def numbered_children(spark: SparkSession, path: str, prefix: str) -> list[int]:
     system, location = _resolve(spark, path)
     if not system.exists(location):
         return []
-    names = [status.getPath().getName() for status in system.listStatus(location)]
-    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+    # The listing leaves the JVM as one text, since asking for each entry's name would take two calls.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(map(int, re.findall(rf"/{re.escape(prefix)}(-?[0-9]+)(?:,|}}\Z)", listing)))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system and from its root, so that it means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears under its name, which must be free, only when it is whole."""
+    system, location = _resolve(spark, path)
+    draft = location.suffix(f".{uuid4().hex}")
+    with closing(system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(path)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

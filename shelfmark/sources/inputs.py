@@ -6,12 +6,20 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfmark.operators.joins import broadcast_summary
 from shelfmark.schemas import TABLES
 from shelfmark.sources.filesystem import glob_literal, is_file
 
 
+def file_stream(spark: SparkSession, files_per_step: int | None = None) -> DataStreamReader:
+    """A reader that takes every file once, however old it is, and at most ``files_per_step`` to a micro-batch."""
+    # By default the file source ignores a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_step) if files_per_step else reader
+
+
 @dataclass
 class Inputs:
     """Reads the tables under ``data_dir`` with their declared schemas."""
@@ -25,10 +33,7 @@ class Inputs:
 
     def stream(self, name: str, files_per_step: int | None = None) -> DataFrame:
         """One table as a stream of its files, at most ``files_per_step`` to a micro-batch."""
-        # By default the file source ignores a file that is a week older than the newest one it has seen.
-        reader = self.spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
-        if files_per_step:
-            reader = reader.option("maxFilesPerTrigger", files_per_step)
+        reader = file_stream(self.spark, files_per_step).schema(TABLES[name])
         if is_file(self.spark, self._path(name)):
             # The file source wants a folder, unless it is given a glob.
             return reader.parquet(f"{glob_literal(str(self.data_dir))}/{{{name}.parquet}}")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,13 @@ def table_names(spark: SparkSession) -> list[str]:
     return sorted(row.tableName for row in spark.sql("SHOW TABLES").collect() if not row.isTemporary)
 
 
+class Buckets(NamedTuple):
+    """A layout in ``number`` buckets by the hash of a ``column``, by which each file is sorted as well."""
+
+    column: str
+    number: int
+
+
 @dataclass(frozen=True)
 class NamedTable:
     """An external table: dropping it forgets the name and leaves the files."""
@@ -24,11 +33,21 @@ class NamedTable:
     spark: SparkSession
     name: str
 
-    def create(self, schema: StructType | str, location: str) -> None:
-        """Register the table, unless it is already there."""
+    def create(
+        self, schema: StructType | str, location: str, *, partition: str | None = None, buckets: Buckets | None = None
+    ) -> None:
+        """Register the table, unless it is already there. It has a folder per value of a ``partition`` column."""
         columns = schema if isinstance(schema, str) else schema.toNullable().toDDL()
-        statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet LOCATION :location"
-        self.spark.sql(statement, {"name": self.name, "location": location})
+        layout = f"PARTITIONED BY (`{partition}`)" if partition else ""
+        if buckets:
+            layout += f" CLUSTERED BY (`{buckets.column}`) SORTED BY (`{buckets.column}`) INTO {buckets.number} BUCKETS"
+        statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet {layout}"
+        self.spark.sql(f"{statement} LOCATION :location", {"name": self.name, "location": location})
+
+    def add_partitions(self, column: str, values: Sequence[str]) -> None:
+        """Register the folders that another session wrote for some plain values of the partition column."""
+        if partitions := " ".join(f"PARTITION (`{column}` = '{value}')" for value in values):
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {partitions}", {"name": self.name})
 
     def drop(self) -> None:
         """Forget the table, if it is there."""

@@ -3,11 +3,15 @@
 Most tables are *versioned*: each write goes to a new ``version=N`` folder and nothing is overwritten.
 A snapshot is then its latest version and a log is all its versions together. Tables that are kept per
 store and day are *replaced* partition by partition instead, so that a rerun touches only its own.
+
+A version can be *sealed* with a small JSON state, written last and in one step. Tables that consist of many
+folders commit by that: a reader takes the folders that the newest state lists, and looks for no others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from itertools import islice
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -20,22 +24,27 @@ from shelfmark.sources import filesystem, tsv
 from shelfmark.workspace import concurrently, scratch_folder
 
 _VERSION = "version="
+_STATE = "_state.json"
 
 
 class Outputs:
-    """The tables under one folder; under scratch space if ``out_dir`` is None."""
+    """The tables under one folder; under scratch space if ``out_dir`` is None.
+
+    A ``job`` that is named gets a subfolder of the ``shared_root``, so that its tables clash with no other job's.
+    """
 
-    def __init__(self, spark: SparkSession, out_dir: str | None = None):
-        self.spark = spark
-        self.root = str(out_dir).rstrip("/") if out_dir else scratch_folder(spark)
+    def __init__(self, spark: SparkSession, out_dir: str | None = None, job: str | None = None):
+        self.spark, self.job = spark, job
+        self.shared_root = str(out_dir).rstrip("/") if out_dir else scratch_folder(spark)
+        self.root = f"{self.shared_root}/{job}" if job else self.shared_root
 
     def path(self, name: str) -> str:
         """The folder of a table."""
         return f"{self.root}/{name}"
 
-    def write(self, name: str, frame: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """Store ``frame`` as the table's next version, in subfolders ``by`` columns, and read it back."""
-        folder = self.new_version(name)
+    def write(self, name: str, frame: DataFrame, by: Sequence[str] = (), *, version: int | None = None) -> DataFrame:
+        """Store ``frame`` as a new ``version``, by default the next, in subfolders ``by`` columns, and read it back."""
+        folder = self.version_path(name, version or self.next_version(name))
         writer = _parquet_writer(frame).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*by).save(folder)
         return self._load([folder], frame.schema)
@@ -48,15 +57,22 @@ class Outputs:
         """The rows of all complete versions. A ``version int`` column in ``schema`` tells them apart."""
         return self._load(self._complete_versions(name), schema, basePath=self.path(name))
 
-    def continue_log(self, name: str, original: DataFrame) -> DataFrame:
-        """The ``history`` of a log that starts as a copy of ``original``."""
-        if not self.has(name):
-            self.write(name, original)
-        return self.history(name, original.schema)
+    def parts(self, name: str, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+        """The rows in some ``folders`` within a table."""
+        return self._load([f"{self.path(name)}/{folder}" for folder in folders], schema)
+
+    def seal(self, name: str, state: Mapping, version: int | None = None) -> int:
+        """Give a ``version``, by default a new one, its state, and return its number."""
+        version = version or self.next_version(name)
+        filesystem.create_text(self.spark, f"{self.version_path(name, version)}/{_STATE}", json.dumps(state))
+        return version
 
-    def has(self, name: str) -> bool:
-        """Whether a versioned table has a complete version."""
-        return bool(self._complete_versions(name, most=1))
+    def state(self, name: str, version: int | None = None) -> dict:
+        """The state of a sealed ``version``, by default the newest; empty if there is none."""
+        for each in reversed(self._versions(name)) if version is None else [version]:
+            if filesystem.exists(self.spark, path := f"{self.version_path(name, each)}/{_STATE}"):
+                return json.loads(filesystem.read_text(self.spark, path))
+        return {}
 
     def schema(self, name: str) -> StructType:
         """The columns of a versioned table, as its newest complete version has them."""
@@ -96,22 +112,23 @@ class Outputs:
         schema = "path string, modificationTime timestamp, length bigint, content binary, store string, run_date date"
         return self._load(paths, schema, "binaryFile").select(*STORE_DAY)
 
-    def new_version(self, name: str) -> str:
-        """The folder for a table's next version."""
-        return self._version_path(name, max(self._versions(name), default=0) + 1)
+    def next_version(self, name: str) -> int:
+        """A number above those of all of a table's versions, unfinished ones included."""
+        return max(self._versions(name), default=0) + 1
+
+    def version_path(self, name: str, version: int) -> str:
+        """The folder of a version."""
+        return f"{self.path(name)}/{_VERSION}{version}"
 
     def _overwrite_partitions(self, name: str, writer: DataFrameWriter, by: Sequence[str]) -> None:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).save(self.path(name))
 
-    def _version_path(self, name: str, version: int) -> str:
-        return f"{self.path(name)}/{_VERSION}{version}"
-
     def _versions(self, name: str) -> list[int]:
         return filesystem.numbered_children(self.spark, self.path(name), _VERSION)
 
     def _complete_versions(self, name: str, most: int | None = None) -> list[str]:
         """The folders of the versions whose write was committed, newest first."""
-        folders = (self._version_path(name, version) for version in reversed(self._versions(name)))
+        folders = (self.version_path(name, version) for version in reversed(self._versions(name)))
         return list(islice((path for path in folders if filesystem.exists(self.spark, f"{path}/_SUCCESS")), most))
 
     def _load(self, paths: list[str], schema: StructType | str, kind: str = "parquet", **options) -> DataFrame:

@@ -193,16 +193,29 @@ def dying_at_write(table: str, number: int) -> Iterator[None]:
     """Expect the block to die at its ``number``-th write of a versioned table, after computing the rows."""
     write, writes = Outputs.write, count(1)
 
-    def write_or_die(outputs, name, rows, *by):
+    def write_or_die(outputs, name, rows, *by, **options):
         if name == table and next(writes) == number:
             fail(rows.collect())
-        return write(outputs, name, rows, *by)
+        return write(outputs, name, rows, *by, **options)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="disk lost"):
         patch.setattr(Outputs, "write", write_or_die)
         yield
 
 
+@contextmanager
+def dying_at_seal(table: str, number: int) -> Iterator[None]:
+    """Expect the block to die just before its ``number``-th commit of a table's state."""
+    seal, seals = Outputs.seal, count(1)
+
+    def seal_or_die(outputs, name, *details):
+        return fail() if name == table and next(seals) == number else seal(outputs, name, *details)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="disk lost"):
+        patch.setattr(Outputs, "seal", seal_or_die)
+        yield
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables."""
     with duckdb.connect() as database:

@@ -1,5 +1,6 @@
 """Sending requests and saving changes through a caller's client. The clients here are made up for the tests."""
 
+import os
 import time
 from datetime import date, timedelta
 from pathlib import Path
@@ -10,12 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.functions.errors import DAILY_LIMIT_TEXT, RATE_LIMIT_TEXT
-from shelfmark.operators.delivery import SaveLimits
-from shelfmark.plans.delivery import CALLS_PER_STEP, as_calls, deliver_requests, save_to_storefronts
+from shelfmark.operators.delivery import SaveLimits, Segments, send_requests
+from shelfmark.plans.delivery import CALLS_PER_SEGMENT, as_calls, deliver_requests, save_to_storefronts
 from shelfmark.plans.publishing import insert_batches
 from shelfmark.schemas import TABLES
 from shelfmark.workspace import ship_with_tasks
-from tests.support import SkippingClock, bag, dying_at_write
+from tests.support import SkippingClock, bag
 
 ship_with_tasks(__name__)
 
@@ -44,7 +45,7 @@ def test_a_restart_sends_only_the_calls_without_an_answer(spark, tmp_path, out_d
 
         return send
 
-    first = deliver_requests(requests(3), transport({1}), out_dir, senders=2, calls_per_step=1)
+    first = deliver_requests(requests(3), transport({1}), out_dir, senders=2, calls_per_segment=1)
     assert bag(first, "call_id", "entry_count", "delivered", "response_body", "error_text") == {
         (0, 1, True, "answer 0", None): 1,
         (1, 1, False, None, "busy"): 1,
@@ -82,19 +83,59 @@ def received(folder: Path, store: str) -> list[int]:
     return list(map(int, Path(folder, store).read_text().split()))
 
 
-def test_calls_arrive_in_order_and_a_crash_repeats_one_step(spark, tmp_path, out_dir):
-    count = 2 * CALLS_PER_STEP + 5
-    with dying_at_write("attempts", 2):
-        deliver_requests(numbered_calls(spark, count), recording(tmp_path), out_dir)
-    assert deliver_requests(numbered_calls(spark, count), recording(tmp_path), out_dir).count() == 2 * count
-    for store in ("AA", "BB"):
-        assert received(tmp_path, store) == [*range(2 * CALLS_PER_STEP), *range(CALLS_PER_STEP, count)]
+def dying_once(transport, folder: Path, body):
+    """A transport whose process is killed after it has sent ``body`` for the first time."""
+
+    def send(call):
+        answer = transport(call)
+        if call["request_body"] == body and not Path(folder, "died").exists():
+            Path(folder, "died").touch()
+            os._exit(1)
+        return answer
+
+    return send
+
+
+def test_calls_arrive_in_order_and_a_crash_repeats_one_segment(spark, tmp_path, out_dir):
+    count, fatal = 2 * CALLS_PER_SEGMENT + 5, 2 * CALLS_PER_SEGMENT - 1
+    transport = dying_once(recording(tmp_path), tmp_path, str(fatal))
+    with pytest.raises(Exception, match="crashed"):
+        deliver_requests(numbered_calls(spark, count).where("store = 'AA'"), transport, out_dir)
+    assert deliver_requests(numbered_calls(spark, count), transport, out_dir).count() == 2 * count
+    assert received(tmp_path, "AA") == [*range(2 * CALLS_PER_SEGMENT), *range(CALLS_PER_SEGMENT, count)]
+    assert received(tmp_path, "BB") == [*range(count)]
+
+
+def test_a_task_that_runs_again_skips_the_segments_that_it_committed(spark, tmp_path, out_dir):
+    columns = "*", "0 AS lane", "int(request_body) + 1 AS turn", "1 AS entry_count"
+    calls = numbered_calls(spark, 10).where("store = 'AA'").selectExpr(*columns)
+    sending = calls, dying_once(recording(tmp_path), tmp_path, "7"), Segments(out_dir, 3), 1, False
+    with pytest.raises(Exception, match="crashed"):
+        send_requests(*sending)
+    for _ in range(2):
+        send_requests(*sending)
+    assert received(tmp_path, "AA") == [*range(8), 6, 7, 8, 9]
+    assert bag(spark.read.parquet(out_dir), "call_id") == bag(calls, "call_id")
+
+
+def test_the_number_of_spark_jobs_does_not_grow_with_the_calls(spark):
+    def jobs(count: int) -> int:
+        context, group = spark.sparkContext, uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        answered = deliver_requests(numbered_calls(spark, count), lambda call: "fine", calls_per_segment=2)
+        saved = save_to_storefronts(changes(spark, count), lambda _: None, saves_per_segment=2, clock=SkippingClock())
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert bag(answered, "delivered") == {(True,): 2 * count} and bag(saved, "status") == {("saved",): count - 1}
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    # Adaptive execution may replan a join or two.
+    assert 0 < jobs(400) <= jobs(4) + 4
 
 
 def test_a_failure_can_hold_back_the_rest_of_its_store(spark, tmp_path, out_dir):
     for failing in ({("AA", "1")}, ()):
         transport = recording(tmp_path, failing)
-        deliver_requests(numbered_calls(spark, 5), transport, out_dir, calls_per_step=3, halt_on_failure=True)
+        deliver_requests(numbered_calls(spark, 5), transport, out_dir, calls_per_segment=3, halt_on_failure=True)
         assert received(tmp_path, "BB") == [0, 1, 2, 3, 4]
     assert received(tmp_path, "AA") == [0, 1, 1, 2, 3, 4]
 
@@ -149,12 +190,12 @@ def test_the_deadline_and_the_daily_limit_defer_the_rest_to_the_next_run(spark,
     assert bag(second, "status", "attempts") == {("saved", 1): 16}
 
 
-def test_a_crash_repeats_one_step_of_saves_and_gains_no_time(spark, tmp_path, out_dir):
+def test_a_crash_repeats_one_segment_of_saves_and_gains_no_time(spark, tmp_path, out_dir):
     def save(change):
-        recording(tmp_path)({"store": change["store"], "request_body": change["work_no"]})
+        dying_once(recording(tmp_path), tmp_path, 5)({"store": change["store"], "request_body": change["work_no"]})
 
-    options = {"limits": SaveLimits(2, timedelta(seconds=2.5)), "saves_per_step": 2, "clock": SkippingClock()}
-    with dying_at_write("saves", 2):
+    options = {"limits": SaveLimits(2, timedelta(seconds=2.5)), "saves_per_segment": 2, "clock": SkippingClock()}
+    with pytest.raises(Exception, match="crashed"):
         save_to_storefronts(changes(spark, 9), save, out_dir, **options)
     results = save_to_storefronts(changes(spark, 9), save, out_dir, **options)
     assert bag(results, "status") == {("saved",): 5, ("deferred",): 3}
