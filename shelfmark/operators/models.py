@@ -144,11 +144,16 @@ def _best_types(texts: DataFrame, kinds: DataFrame, pairs: DataFrame) -> DataFra
     guesses = known.groupBy("product_id", "band").agg(hunches)
     guesses = guesses.selectExpr("product_id", "explode(array_distinct(hunches)) AS kind")
     guessed = materialize(_score_types(guesses, texts, kinds, pairs))
-    to_beat = guessed.groupBy("product_id").agg(F.max("score").alias("to_beat"))
+    to_beat = guessed.groupBy("product_id").agg(F.max(F.struct("score", "kind")).alias("to_beat"))
 
     commonest_first = Window.partitionBy("product_id", "band").orderBy(F.desc("spread"), "word")
-    bound = F.col("baseline.score") + F.sum("peak.gain").over(commonest_first)
-    deciding = known.join(to_beat, "product_id").withColumn("bound", bound).where("bound >= to_beat")
+    # Only a type that ties with the baseline and with every peak reaches the bound, and each of those has the last name
+    # among its equals. So types that can at best tie, and would lose the tie, are spared too.
+    bound = F.struct(
+        (F.col("baseline.score") + F.sum("peak.gain").over(commonest_first)).alias("score"),
+        F.least("baseline.kind", F.min("peak.kind").over(commonest_first)).alias("kind"),
+    )
+    deciding = known.join(to_beat, "product_id").withColumn("bound", bound).where("bound > to_beat")
     rivals = skew_join(deciding, pairs, ["word", "band"]).select("product_id", "kind").distinct()
     scores = guessed.union(_score_types(rivals.join(guessed, rivals.columns, "left_anti"), texts, kinds, pairs))
     return scores.groupBy("product_id").agg(F.expr("max_by(kind, struct(score, kind)) AS best"))
@@ -158,8 +163,10 @@ def _baselines(texts: DataFrame, kinds: DataFrame) -> DataFrame:
     """For each number of words and each band, the ``baseline``: the best score without any gain, and its type."""
     leaders = kinds.groupBy("band", "prior").agg(F.expr("max(struct(unseen, kind)) AS leader"))
     baseline = F.expr("max(struct(prior + n_words * leader.unseen AS score, leader.kind AS kind)) AS baseline")
-    lengths = texts.select("n_words").distinct()
-    return broadcast_if_small(lengths.crossJoin(F.broadcast(leaders)).groupBy("n_words", "band").agg(baseline))
+    # A text of w words is needed for each length w, so all texts together have few different lengths.
+    lengths = F.lit(texts.agg(F.collect_set("n_words")).first()[0]).cast("array<int>")
+    by_length = leaders.withColumn("n_words", F.explode(lengths)).groupBy("n_words", "band")
+    return broadcast_if_small(by_length.agg(baseline))
 
 
 def _score_types(candidates: DataFrame, texts: DataFrame, kinds: DataFrame, pairs: DataFrame) -> DataFrame:

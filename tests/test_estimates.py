@@ -110,6 +110,14 @@ def test_a_type_that_shares_no_word_can_have_the_best_score(spark):
     assert suggestions(spark, training, ["torts", "torts x y z"]) == {"torts": "Law", "torts x y z": "Art"}
 
 
+def test_types_that_can_only_tie_are_not_all_scored(spark, monkeypatch):
+    scored, score = [], models._score_types
+    monkeypatch.setattr(models, "_score_types", lambda *tables: scored.append(tables[0].count()) or score(*tables))
+    training, titles = [(f"type {n:03}", f"book w{n}") for n in range(500)], [f"book x{n}" for n in range(1_000)]
+    assert set(suggestions(spark, training, titles).values()) == {"type 499"}
+    assert sum(scored) <= 2 * (len(training) + len(titles))
+
+
 def test_suggestions_have_the_best_score_where_a_hot_type_shares_its_words(spark):
     random, words = Random(0), [f"w{number}" for number in range(30)]
     training = [("hot", " ".join(random.sample(words, 4))) for _ in range(600)]
