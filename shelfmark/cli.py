@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.functions.tiers import TIERS
 from shelfmark.jobs import all_jobs
 from shelfmark.operators.planning import PlanRules
-from shelfmark.plans.daily_run import daily_repricing_run
+from shelfmark.plans.catalog_cycle import maintain_shared_catalog
+from shelfmark.plans.daily_run import daily_repricing_run, reprice_day_by_day
 from shelfmark.plans.file_jobs import apply_update_files, resume_from_log_files
 from shelfmark.plans.publishing import publish_catalog
+from shelfmark.plans.snapshots import import_catalog
 from shelfmark.session import build_session
 from shelfmark.sources.outputs import Outputs
+from shelfmark.streaming.landed_files import stream_landed_files
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -36,6 +39,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     print(f"{result.count()} rows in {outputs.path(table)}")
 
 
+def _rules(options: argparse.Namespace) -> PlanRules:
+    return PlanRules(**{field.name: getattr(options, field.name) for field in fields(PlanRules)})
+
+
 def _reprice(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return daily_repricing_run(
         spark,
@@ -43,12 +50,38 @@ def _reprice(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         options.out,
         stores=options.stores,
         day=options.day,
-        rules=PlanRules(**{field.name: getattr(options, field.name) for field in fields(PlanRules)}),
+        rules=_rules(options),
         landing_dir=options.landing,
         last_tier=options.last_tier,
     )
 
 
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return reprice_day_by_day(
+        spark,
+        options.data,
+        options.out,
+        stores=options.stores,
+        first_day=options.first_day,
+        last_day=options.last_day,
+        rules=_rules(options),
+        landing_dir=options.landing,
+    )
+
+
+def _maintain(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return maintain_shared_catalog(spark, options.data, options.out, stores=options.stores, cycle=options.name)
+
+
+def _import_catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    products = import_catalog(spark, options.data, options.out, stores=options.stores, range_rows=options.range_rows)
+    return products.groupBy("store").count()
+
+
+def _take_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return stream_landed_files(spark, options.data, options.landing, options.out).groupBy("store", "run_date").count()
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return publish_catalog(
         spark,
@@ -58,11 +91,14 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         start_page=options.start_page,
         end_page=options.end_page,
         pages_per_step=options.pages_per_step,
+        publication=options.name,
     )
 
 
 def _apply_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return apply_update_files(spark, options.data, options.files, options.day, options.out, stores=options.stores)
+    return apply_update_files(
+        spark, options.data, options.files, options.day, options.out, stores=options.stores, revise=options.revise
+    )
 
 
 def _resume_logs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -71,9 +107,11 @@ def _resume_logs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = all_jobs()[options.job]
-    offered = {"out_dir": options.out, "now": datetime.now(UTC)}
-    taken = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    return job(spark, options.data, **taken)
+    parameters = inspect.signature(job).parameters
+    if options.stores and "stores" not in parameters:
+        raise SystemExit(f"{options.job} always covers all stores.")
+    offered = {"out_dir": options.out, "now": datetime.now(UTC), "stores": options.stores}
+    return job(spark, options.data, **{name: value for name, value in offered.items() if name in parameters})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -87,29 +125,49 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfmark", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    rules = PlanRules()
-    reprice = commands.add_parser("reprice", parents=[per_store], help="run the daily price update")
+    rules, planner = PlanRules(), argparse.ArgumentParser(add_help=False, parents=[per_store])
+    planner.add_argument("--landing", help="folder of tab-separated crawl and inventory files to read instead")
+    planner.add_argument("--gap-threshold", type=Decimal, default=rules.gap_threshold, help="gap worth a change")
+    planner.add_argument("--comparison", default=rules.comparison, help="how gaps are compared: >, < or ==")
+    planner.add_argument("--cost-ceiling", type=Decimal, help="leave dearer books alone")
+    planner.add_argument("--drop-limit", type=Decimal, default=rules.drop_limit, help="gap worth a price drop")
+    planner.add_argument("--predicate", help="Spark SQL condition that replaces the gap rules")
+    planner.add_argument("--budget", type=int, default=rules.budget, help="updates per store and day")
+    planner.add_argument("--budget-share", type=Fraction, help="lower the budget to this share of a day's rows")
+
+    reprice = commands.add_parser("reprice", parents=[planner], help="run the daily price update")
     reprice.add_argument("--day", type=date.fromisoformat, help="YYYY-MM-DD (default: each store's latest)")
-    reprice.add_argument("--landing", help="folder of tab-separated crawl and inventory files to read instead")
-    reprice.add_argument("--gap-threshold", type=Decimal, default=rules.gap_threshold, help="gap worth a change")
-    reprice.add_argument("--comparison", default=rules.comparison, help="how gaps are compared: >, < or ==")
-    reprice.add_argument("--cost-ceiling", type=Decimal, help="leave dearer books alone")
-    reprice.add_argument("--drop-limit", type=Decimal, default=rules.drop_limit, help="gap worth a price drop")
-    reprice.add_argument("--predicate", help="Spark SQL condition that replaces the gap rules")
-    reprice.add_argument("--budget", type=int, default=rules.budget, help="updates per store and day")
-    reprice.add_argument("--budget-share", type=Fraction, help="lower the budget to this share of a day's rows")
     reprice.add_argument("--last-tier", type=int, default=TIERS[-1], help="stop after this tier")
     reprice.set_defaults(start=_reprice)
 
+    catch_up = commands.add_parser("catch-up", parents=[planner], help="run the price update of every open day in turn")
+    catch_up.add_argument("--first-day", type=date.fromisoformat, help="read no earlier day")
+    catch_up.add_argument("--last-day", type=date.fromisoformat, help="stop after this day")
+    catch_up.set_defaults(start=_catch_up)
+
     publish = commands.add_parser("publish", parents=[per_store], help="publish whole catalogs")
     publish.add_argument("--start-page", type=int, default=1, help="first page (default: 1)")
     publish.add_argument("--end-page", type=int, help="last page (default: the end of the catalog)")
     publish.add_argument("--pages-per-step", type=int, help="log progress after this many pages")
+    publish.add_argument("--name", default="publication", help="the publication to continue, or a new name")
     publish.set_defaults(start=_publish)
 
+    maintain = commands.add_parser("maintain", parents=[per_store], help="publish, reprice, edit and publish again")
+    maintain.add_argument("--name", default="cycle", help="the cycle to continue, or a new name")
+    maintain.set_defaults(start=_maintain)
+
+    load = commands.add_parser("import-catalog", parents=[per_store], help="refresh the stored catalog from the export")
+    load.add_argument("--range-rows", type=int, help="products per range; a change rewrites whole ranges")
+    load.set_defaults(start=_import_catalog)
+
+    take = commands.add_parser("take-files", parents=[common], help="update the price lists from newly landed files")
+    take.add_argument("--landing", required=True, help="folder in which crawl and inventory files land")
+    take.set_defaults(start=_take_files)
+
     apply = commands.add_parser("apply-files", parents=[per_store], help="apply a day's update lists from files")
     apply.add_argument("--files", required=True, help="folder of the tab-separated update lists")
     apply.add_argument("--day", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
+    apply.add_argument("--refuse-changes", dest="revise", action="store_false", help="fail if a list has changed")
     apply.set_defaults(start=_apply_files)
 
     resume = commands.add_parser("resume-logs", parents=[common], help="finish stopped runs from their log files")
@@ -117,7 +175,7 @@ def _parser() -> argparse.ArgumentParser:
     resume.add_argument("--price-logs", required=True, help="folder of the repricing logs")
     resume.set_defaults(start=_resume_logs)
 
-    run = commands.add_parser("run", parents=[common], help="run any job with its default settings")
+    run = commands.add_parser("run", parents=[per_store], help="run any job with its default settings")
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name from 'list'")
     run.set_defaults(start=_run)
 

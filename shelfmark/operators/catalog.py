@@ -35,11 +35,11 @@ def list_variants(catalog: DataFrame) -> DataFrame:
     )
 
 
-def merge_variants(catalog: DataFrame, edits: DataFrame) -> DataFrame:
+def merge_variants(catalog: DataFrame, edits: DataFrame, *, set_nulls: bool = False) -> DataFrame:
     """The catalog with new values in some variants.
 
     ``edits`` has one row per existing variant: ``VARIANT_KEY`` and the variant fields to set. A null
-    leaves its field alone. The order of variants and everything else stay as they were.
+    leaves its field alone, unless ``set_nulls``. The order of variants and everything else stay as they were.
     """
     fields = [column for column in edits.columns if column not in VARIANT_KEY]
     by_variant = F.map_from_entries(F.collect_list(F.struct("variant_id", F.struct(*fields))))
@@ -48,8 +48,8 @@ def merge_variants(catalog: DataFrame, edits: DataFrame) -> DataFrame:
     def edited(variant: Column) -> Column:
         edit, result = F.try_element_at("edits", variant.id), variant
         for field in fields:
-            result = result.withField(field, F.coalesce(edit[field], variant[field]))
-        return result
+            result = result.withField(field, edit[field] if set_nulls else F.coalesce(edit[field], variant[field]))
+        return F.when(edit.isNull(), variant).otherwise(result)
 
     variants = F.when(F.col("edits").isNull(), F.col("variants")).otherwise(F.transform("variants", edited))
     merged = catalog.join(per_product, ["id", "store"], "left").withColumn("variants", variants)

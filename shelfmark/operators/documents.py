@@ -6,8 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfmark.functions import feed
+from shelfmark.schemas import TABLES
 
 MAX_TAX_ENTRIES = 10_000
 
@@ -66,6 +68,18 @@ def with_documents(offers: DataFrame) -> DataFrame:
     return offers.withColumn("document", document)
 
 
+def as_published() -> Column:
+    """An offer of ``with_documents`` as the feed's snapshot would hold it."""
+    converted = {
+        "price": F.expr(f"named_struct('amount', price, 'currency', '{feed.CURRENCY}')"),
+        "shipping_weight": F.expr("named_struct('amount', grams, 'unit', 'grams')"),
+        "gtin": F.lit(None).cast("string"),
+        "expiration_date": F.lit(None).cast("string"),
+    }
+    names = StructType.fromDDL(TABLES["feed_offers"]).names
+    return F.struct(*(converted.get(name, F.col(name)).alias(name) for name in names))
+
+
 def published_document() -> Column:
     """The document, still without taxes, of an offer as the feed's snapshot has it."""
     return feed.json_object(

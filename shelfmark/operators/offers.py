@@ -77,6 +77,11 @@ def build_variant_offers(catalog: DataFrame, profiles: DataFrame) -> DataFrame:
     return _describe_all(with_settings(catalog, profiles.where("variant_grain"), *_SETTINGS), F.col("variants"))
 
 
+def pinned_offers(products: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The offer that each row's store makes of its product and ``variant``, whether or not the product is eligible."""
+    return _describe(with_settings(products, profiles, *_SETTINGS), name_variant=F.col("variant_grain"))
+
+
 def summarize_products(screened: DataFrame) -> DataFrame:
     """One row per screened product: its ``outcome``, the feed ids of its offers and their lowest price."""
     variants = F.col("variants")

@@ -104,18 +104,19 @@ def applied(changes: DataFrame) -> DataFrame:
     return changes.where(_is_applied())
 
 
-def net_changes(changes: DataFrame) -> DataFrame:
-    """One row per variant that changes reached: its state before the first and after the last."""
+def net_changes(changes: DataFrame, *within: str) -> DataFrame:
+    """One row per variant that changes reached, and group ``within``: its state before the first and after the last."""
     figures = [
         "min_by(old_price, work_no) AS old_price",
         "min_by(old_quantity, work_no) AS old_quantity",
         "max_by(new_price, work_no) AS new_price",
         "max_by(new_quantity, work_no) AS new_quantity",
         "count(*) AS applied_rows",
+        "count_if(outcome = 'repriced') AS repriced_rows",
         "max(tier) AS last_tier",
         "max_by(compare_at_price, if(outcome = 'repriced', work_no, NULL)) AS compare_at_price",
     ]
-    return applied(changes).groupBy(*VARIANT_KEY).agg(*map(F.expr, figures))
+    return applied(changes).groupBy("store", *within, "product_id", "variant_id").agg(*map(F.expr, figures))
 
 
 def apply_costs(costs: DataFrame, catalog: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -152,6 +153,34 @@ def next_catalog(catalog: DataFrame, net: DataFrame) -> DataFrame:
     return merge_variants(catalog, edits)
 
 
+def revised_states(changes: DataFrame, is_latest: Column, start: DataFrame, current: DataFrame) -> DataFrame:
+    """The variants whose state in ``current`` is not the one that the latest revision of their list leaves them in.
+
+    ``changes`` are those of all revisions, told apart by ``run_id`` and each applied to the catalog ``start``. A
+    variant that the latest one does not reach belongs back in its state there. It is ``superseded`` if its current
+    state is neither that nor any revision's, and so the work of some other job.
+    """
+    fields = ["price", "inventory_quantity", "compare_at_price"]
+
+    def states(catalog: DataFrame, name: str) -> DataFrame:
+        return flat_variants(catalog, *fields).select(*VARIANT_KEY, F.struct(*fields).alias(name))
+
+    values = F.col("new_price"), F.col("new_quantity"), F.coalesce("compare_at_price", "original.compare_at_price")
+    left = F.struct(*(value.alias(field) for field, value in zip(fields, values)))
+    revisions = net_changes(changes, "run_id").join(states(start, "original"), VARIANT_KEY)
+    reached = revisions.groupBy(*VARIANT_KEY, "original").agg(
+        F.coalesce(F.max(F.when(is_latest, left)), "original").alias("wanted"), F.collect_set(left).alias("revised")
+    )
+    differing = reached.join(states(current, "found"), VARIANT_KEY).where("found != wanted")
+    superseded = "found != original AND NOT array_contains(revised, found) AS superseded"
+    return differing.selectExpr(*VARIANT_KEY, "wanted.*", superseded)
+
+
+def with_markup(updates: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the ``rate`` and ``margin`` of each row's store, null if it has no profile."""
+    return with_settings(updates, profiles, "rate", "margin", how="left")
+
+
 def _is_applied() -> Column:
     return F.expr("outcome IN ('repriced', 'unchanged', 'sold_out')")
 
@@ -160,7 +189,7 @@ def _with_asked_price(updates: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add ``asked``, the price that an update wants; null if it wants none."""
     cost = F.col("basic_price")
     asked = F.when(cost != 0, sale_price(cost, F.col("rate"), F.col("margin")))
-    return with_settings(updates, profiles, "rate", "margin", how="left").withColumn("asked", asked)
+    return with_markup(updates, profiles).withColumn("asked", asked)
 
 
 def _shelf(catalog: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -91,16 +91,20 @@ def pack_pages(offers: DataFrame, taxes: Taxes, size: int = feed.REQUEST_SIZE) -
     )
 
 
-def pack_documents(entries: DataFrame, taxes: Taxes) -> DataFrame:
-    """Insert requests from entries with ``store``, ``request_no``, ``batch_id``, ``merchant_id`` and ``document``."""
-    requests = entries.groupBy("store", "request_no").agg(
-        F.expr("sort_array(collect_list(struct(batch_id, merchant_id, document))) AS entries")
+def pack_documents(entries: DataFrame, taxes: Taxes, within: Sequence[str] = ()) -> DataFrame:
+    """Insert requests from entries with ``store``, ``request_no``, ``batch_id``, ``merchant_id`` and ``document``.
+
+    Request numbers start anew for each value of the columns ``within``.
+    """
+    requests = entries.groupBy("store", *within, "request_no").agg(
+        F.expr("int(count(*)) AS entry_count"),
+        F.expr("sort_array(collect_list(struct(batch_id, merchant_id, document))) AS entries"),
     )
 
     def entry(packed: Column) -> Column:
         return feed.insert_entry(packed.batch_id, packed.merchant_id, taxes.added_to(packed.document))
 
-    return requests.select("store", "request_no", feed.request_body(F.transform("entries", entry)).alias("body"))
+    return requests.withColumn("body", feed.request_body(F.transform("entries", entry))).drop("entries")
 
 
 def packed_offers(requests: DataFrame) -> DataFrame:

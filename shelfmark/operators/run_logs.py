@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfmark.functions.errors import DONE, PROCESSING, error_class, is_done, retry_seconds
 from shelfmark.operators.joins import broadcast_summary
@@ -132,23 +133,24 @@ def finished_tiers(work: DataFrame, run: Sequence[str], tier_size: Column) -> Da
     return tiers.selectExpr("*", "tier_size AS done_count", f"'{DONE}' AS note")
 
 
-def as_log_rows(rows: DataFrame, log: DataFrame, order: Sequence[str], *, few: bool = False) -> DataFrame:
-    """Stamp rows for appending to ``log``: its columns and types, the time, and a ``seq`` after all of its own.
+def as_log_rows(
+    rows: DataFrame, schema: StructType, order: Sequence[str], last_seq: int, last_run: int = 0, *, few: bool = False
+) -> DataFrame:
+    """Stamp rows for appending to a log: its columns and types, the time, and a ``seq`` after ``last_seq``.
 
     Rows without a ``run_id`` and ``run_date`` open a new run today. If they are a ``few`` per store, they are
     sorted without a shuffle.
     """
-    last_seq, last_run = log.agg(F.max("seq"), F.max("run_id")).first()
     stamps = {
-        "seq": F.monotonically_increasing_id() + (last_seq or 0) + 1,
-        "run_id": F.coalesce("run_id", F.lit((last_run or 0) + 1)),
+        "seq": F.monotonically_increasing_id() + last_seq + 1,
+        "run_id": F.coalesce("run_id", F.lit(last_run + 1)),
         "run_date": F.coalesce("run_date", F.current_date()),
         "logged_at": F.current_timestamp(),
     }
     rows = rows.withColumns({column: F.lit(None) for column in ("run_id", "run_date") if column not in rows.columns})
     ranges = rows.coalesce(1) if few else rows.repartitionByRange(*order)
     stamped = ranges.sortWithinPartitions(*order).withColumns(stamps)
-    return stamped.select(*(F.col(field.name).cast(field.dataType) for field in log.schema))
+    return stamped.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
 def _last_two(log: DataFrame, *within: str) -> DataFrame:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import operator
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import reduce
 from itertools import chain
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.identities import fingerprint
 from shelfmark.operators.joins import broadcast_summary
 from shelfmark.schemas import STORE_DAY
 
@@ -38,7 +40,7 @@ def with_fallback(profiles: DataFrame, rows: DataFrame, fallback_store: str | No
     return broadcast_summary(profiles.unionByName(copies))
 
 
-def only(rows: DataFrame, stores: Sequence[str] | None = None, day: date | None = None) -> DataFrame:
+def only(rows: DataFrame, stores: Iterable[str] | None = None, day: date | None = None) -> DataFrame:
     """The rows of the given stores and day. None means all."""
     if stores is not None:
         rows = rows.where(F.col("store").isin(*stores))
@@ -50,6 +52,11 @@ def store_codes(rows: DataFrame) -> list[str]:
     return sorted(rows.agg(F.collect_set("store")).first()[0])
 
 
+def store_fingerprints(rows: DataFrame) -> dict[str, str]:
+    """The fingerprint of each store's rows."""
+    return dict(rows.groupBy("store").agg(fingerprint(*sorted(rows.columns)).cast("string")).collect())
+
+
 def is_among(pairs: Iterable[tuple], column: str) -> Column:
     """Whether a row's store and ``column`` are one of a few ``pairs``, as a condition that lets a scan skip files."""
     stores_by_value = defaultdict(list)
@@ -59,9 +66,10 @@ def is_among(pairs: Iterable[tuple], column: str) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def day_of_store(days: Mapping[str, date]) -> Column:
-    """The date that ``days`` gives a row's store, if any."""
-    return F.try_element_at(F.create_map(*map(F.lit, chain(*days.items()))).cast("map<string, date>"), "store")
+def of_store(values: Mapping[str, Any], data_type: str) -> Column:
+    """The entry of ``values`` for a row's store, if any."""
+    table = F.create_map(*map(F.lit, chain(*values.items()))).cast(f"map<string, {data_type}>")
+    return F.try_element_at(table, "store")
 
 
 def latest_days(rows: DataFrame) -> DataFrame:

@@ -16,15 +16,15 @@ TIER_PRODUCT = [*STORE_TIER, "product_id"]
 _WORKABLE = "product_id IS NOT NULL AND variant_id IS NOT NULL AND tier IS NOT NULL"
 
 
-def with_tiers(updates: DataFrame) -> DataFrame:
-    """The update list with the ``tier`` of each row."""
+def with_tiers(updates: DataFrame, *keep: str) -> DataFrame:
+    """The update list, and its further columns to ``keep``, with the ``tier`` of each row."""
     tier = update_tier(F.col("basic_price"), F.col("sort_value"), F.col("quantity"))
-    return updates.selectExpr("store", *UPDATE_COLUMNS).withColumn("tier", tier)
+    return updates.selectExpr("store", *keep, *UPDATE_COLUMNS).withColumn("tier", tier)
 
 
-def workable(updates: DataFrame) -> DataFrame:
+def workable(updates: DataFrame, *keep: str) -> DataFrame:
     """The updates that have both ids and a ``tier``."""
-    return with_tiers(updates).where(_WORKABLE)
+    return with_tiers(updates, *keep).where(_WORKABLE)
 
 
 def unworkable(updates: DataFrame) -> DataFrame:
@@ -71,9 +71,10 @@ def account_for_lines(updates: DataFrame, changes: DataFrame) -> DataFrame:
     """
     line = ["store", *UPDATE_COLUMNS]
     effects = changes.select(*line, "work_no", "tier", "outcome", "old_price", "new_price", "new_quantity")
-    counted = updates.groupBy(*line).agg(F.count("*").alias("line_count"))
-    outcome = F.expr("coalesce(outcome, if(product_id IS NULL OR variant_id IS NULL, 'no_id', 'no_tier'))")
-    return skew_join(counted, effects, line, "left", nulls_match=True).withColumn("outcome", outcome)
+    excuse = F.when(F.expr("product_id IS NULL OR variant_id IS NULL"), "no_id").when(F.isnull("tier"), "no_tier")
+    counted = with_tiers(updates).groupBy(*line, excuse.alias("excuse")).agg(F.count("*").alias("line_count"))
+    accounted = skew_join(counted, effects, line, "left", nulls_match=True)
+    return accounted.withColumn("outcome", F.coalesce("excuse", "outcome")).drop("excuse")
 
 
 def gather_variants(work: DataFrame, part_size: int) -> DataFrame:

@@ -3,26 +3,29 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.feed import REQUEST_SIZE
-from shelfmark.operators import repricing, run_logs, work_order
+from shelfmark.operators import repricing, work_order
 from shelfmark.operators.delivery import Clock, SaveLimits, Saver, Transport, with_doubts
 from shelfmark.operators.feed_actions import derive_actions
 from shelfmark.operators.flushes import FLUSH_SIZE, checkpoints_of, fill_buffers
 from shelfmark.operators.joins import skew_join
 from shelfmark.operators.numbering import close_gaps
 from shelfmark.operators.requests import pack_actions
-from shelfmark.operators.stores import only, store_codes
+from shelfmark.operators.stores import only, store_fingerprints
+from shelfmark.plans.consumed_lists import ChangedListError
 from shelfmark.plans.delivery import DEFAULT_LIMITS, as_calls, queue_calls, save_to_storefronts, send_outbox
-from shelfmark.plans.snapshots import replace_stores
-from shelfmark.schemas import MONEY, STORE_TIER, TABLES
+from shelfmark.plans.snapshots import shared_catalog
+from shelfmark.schemas import MONEY, PRODUCT_KEY, STORE_TIER
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
-from shelfmark.workspace import concurrently, materialize, scratch_scope
+from shelfmark.sources.ranged_table import RangedTable
+from shelfmark.sources.run_log import RunLog
+from shelfmark.workspace import materialize, scratch_scope
 
 _FLUSH = [*STORE_TIER, "flush_no"]
 _ENTRY_SCHEMA = f"""store string, call_no bigint, batch_id int, work_no bigint, tier int, product_id bigint,
@@ -44,31 +47,35 @@ def reprice_save_announce(
     limits: SaveLimits = DEFAULT_LIMITS,
     flush_size: int = FLUSH_SIZE,
     clock: Clock = time,
+    run: str = "announcing",
 ) -> DataFrame:
     """Save the pending list's changes, tell the feed of those that the storefronts took, and return the entries sent.
 
     ``save`` and ``transport`` are the clients that ``plans.delivery`` describes; ``save`` may be recorded replies too.
     ``variant_details``, with one row per ``store`` and ``variant_id``, has further columns for ``save`` to see.
 
-    ``out_dir`` holds the run over one list; call again with it to finish a stopped run, or to add stores. The run
-    stores its ``saves``, the ``unconfirmed`` changes with their ``doubt``, the next ``catalog`` with the saved
-    changes only, and its calls in ``outbox``. A store's calls go out in order and stop at one that fails. Every flush
-    that has been sent whole gets a checkpoint in ``price_log``.
+    The subfolder ``run`` holds the run over one list per store; call again under that name to finish a stopped run, or
+    to add stores. It has the ``saves``, the ``unconfirmed`` changes with their ``doubt``, and the calls in ``outbox``.
+    The shared catalog takes the saved changes only. A store's calls go out in order and stop at one that fails. Every
+    flush that has been sent whole gets a checkpoint in ``price_log``.
+
+    Raises:
+        ChangedListError: the run has taken up another list of one of the stores. Give the new list a new ``run``.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    updates = only(inputs.table("pending_updates"), stores)
-    fresh = sorted(set(store_codes(updates)) - set(store_codes(outputs.history("queued_stores", "store string"))))
-    if fresh or not outputs.has("queued_stores"):
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir, run)
+    catalog, updates = shared_catalog(inputs, outputs), only(inputs.table("pending_updates"), stores)
+    lists = _take_up(store_fingerprints(updates), outputs)
+    fresh = {store: each for store, each in lists.items() if store not in catalog.marks.get(run, {})}
+    if fresh or run not in catalog.marks:
         with scratch_scope():
             work = work_order.order_work(only(updates, fresh))
-            changes = materialize(repricing.apply_updates(work, inputs.table("catalog_products"), inputs.profiles))
+            changes = materialize(repricing.apply_updates(work, catalog.read(fresh), inputs.profiles))
             told = changes
             if variant_details is not None:
                 told = materialize(skew_join(changes, variant_details, ["store", "variant_id"], "left"))
             saves = save_to_storefronts(told, save, outputs.root, limits=limits, retry_deferred=False, clock=clock)
             judged = materialize(with_doubts(changes, materialize(saves)))
-            _queue_confirmed(inputs, outputs, fresh, judged, work_order.rank_products(work), flush_size)
-        outputs.write("queued_stores", only(updates, fresh).select("store").distinct())
+            _queue_confirmed(inputs, outputs, catalog, fresh, judged, work_order.rank_products(work), flush_size)
 
     answered = send_outbox(spark, outputs.root, transport, halt_on_failure=True).where("delivered")
     outbox = outputs.history("outbox", outputs.schema("outbox"))
@@ -78,23 +85,39 @@ def reprice_save_announce(
     return entries.join(sent, [*_FLUSH, "request_no"], "left_semi").select(entries.columns[:-2])
 
 
+def _take_up(lists: dict[str, str], outputs: Outputs) -> dict[str, str]:
+    """Tie the run to the fingerprints of the stores' lists, before anything is saved for them."""
+    known = outputs.state("lists")
+    if changed := sorted(store for store in lists.keys() & known.keys() if lists[store] != known[store]):
+        raise ChangedListError(f"{outputs.root} holds the run over another list of {', '.join(changed)}.")
+    if lists.keys() - known.keys():
+        outputs.seal("lists", known | lists)
+    return lists
+
+
 def _queue_confirmed(
-    inputs: Inputs, outputs: Outputs, stores: Sequence[str], judged: DataFrame, ranks: DataFrame, flush_size: int
+    inputs: Inputs,
+    outputs: Outputs,
+    catalog: RangedTable,
+    lists: Mapping[str, str],
+    judged: DataFrame,
+    ranks: DataFrame,
+    flush_size: int,
 ) -> None:
-    """Store all that follows from the ``stores``' saves. Doing so twice changes nothing."""
-    catalog, confirmed = inputs.table("catalog_products"), judged.where("doubt IS NULL")
-    actions = materialize(derive_actions(confirmed, catalog, inputs.profiles))
+    """Store all that follows from the saves of the stores' ``lists``. The catalog comes last, and marks them queued."""
+    confirmed = judged.where("doubt IS NULL")
+    actions = materialize(derive_actions(confirmed, catalog.read(lists), inputs.profiles))
     buffered = materialize(fill_buffers(actions, ranks, flush_size))
     flushed = materialize(skew_join(actions, buffered.select(*_FLUSH, "product_id"), work_order.TIER_PRODUCT))
     calls = as_calls(pack_actions(flushed, inputs.profiles, within=["flush_no"]))
-    repriced = repricing.next_catalog(catalog, repricing.net_changes(confirmed))
-    concurrently(
-        inputs.spark,
+    catalog.rewrite(
+        confirmed.select(*PRODUCT_KEY),
+        lambda products: repricing.next_catalog(products, repricing.net_changes(confirmed)),
         lambda: queue_calls(calls, outputs),
         lambda: outputs.replace("entries", _number_entries(flushed), ["store"]),
         lambda: outputs.replace("flushes", checkpoints_of(buffered), ["store"]),
         lambda: outputs.replace("unconfirmed", judged.where("doubt IS NOT NULL"), ["store"]),
-        lambda: replace_stores(outputs, stores, repriced),
+        marks={outputs.job: lists},
     )
 
 
@@ -109,9 +132,9 @@ def _number_entries(flushed: DataFrame) -> DataFrame:
 
 
 def _log_sent_flushes(outputs: Outputs, sent: DataFrame) -> None:
-    log = outputs.history("price_log", TABLES["price_log"])
+    log = RunLog(outputs, "price_log")
     counts = sent.groupBy(*_FLUSH).agg(F.sum("entry_count").alias("action_count"))
     whole = outputs.read("flushes", _FLUSH_SCHEMA).join(counts, counts.columns, "left_semi")
-    unlogged = whole.join(log, [*STORE_TIER, "done_count"], "left_anti")
+    unlogged = whole.join(log.read(), [*STORE_TIER, "done_count"], "left_anti")
     checkpoints = unlogged.selectExpr("*", "last_product_id AS last_id", "1 AS run_id")
-    outputs.write("price_log", run_logs.as_log_rows(checkpoints, log, _FLUSH))
+    log.append(checkpoints, _FLUSH)

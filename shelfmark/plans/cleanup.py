@@ -10,9 +10,9 @@ from shelfmark.operators import identifiers, listings, migration
 from shelfmark.operators.catalog import flat_variants
 from shelfmark.operators.stores import with_settings
 from shelfmark.schemas import VARIANT_KEY
+from shelfmark.plans.snapshots import save_products, shared_catalog
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
-from shelfmark.workspace import concurrently
 
 _PRODUCT = ["store", "id AS product_id"]
 
@@ -79,14 +79,11 @@ def enrich_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite handle, title and SKUs of every product with an old-style SKU, and list their variants.
 
-    Stores the next ``catalog`` and the ``failed_migrations`` with their reason.
+    Saves them in the shared catalog, and the ``failed_migrations`` with their reason in the subfolder ``migration``.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    products = migration.migrate(inputs.table("catalog_products"), inputs.table("product_metafields"), inputs.profiles)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir, "migration")
+    catalog = shared_catalog(inputs, outputs)
+    products = migration.migrate(catalog.read(), inputs.table("product_metafields"), inputs.profiles)
     failed = products.where("migration_error IS NOT NULL").selectExpr(*_PRODUCT, "migration_error")
-    concurrently(
-        spark,
-        lambda: outputs.write("catalog", products.drop(*migration.OUTCOME_COLUMNS)),
-        lambda: outputs.write("failed_migrations", failed),
-    )
+    save_products(catalog, products.where("migrated"), lambda: outputs.write("failed_migrations", failed))
     return migration.migration_report(products)

@@ -1,33 +1,44 @@
-"""The whole daily price update, from landed lines to the next catalog and the requests for the feed."""
+"""The whole daily price update, from landed lines to the next catalog and the requests for the feed.
+
+Both jobs keep their tables in the subfolder ``daily_run``, so neither applies a day that the other has finished.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.errors import is_done
+from shelfmark.functions.identities import fingerprint
 from shelfmark.functions.tiers import TIERS
-from shelfmark.operators import repricing
 from shelfmark.operators.catalog_edits import with_products
 from shelfmark.operators.feed_actions import DELETE_TIERS, derive_actions
 from shelfmark.operators.joins import unmatched
 from shelfmark.operators.planning import PlanRules
+from shelfmark.operators.repricing import net_changes, next_catalog
 from shelfmark.operators.requests import pack_actions
 from shelfmark.operators.stores import is_among, only
-from shelfmark.plans.day_work import DayWork
+from shelfmark.operators.work_order import workable
+from shelfmark.plans.day_work import DAY_TIER, DayWork, stored_changes
 from shelfmark.plans.intake import Intake
 from shelfmark.plans.planning import DEFAULT_RULES, planned_days, store_plans, stored_plans
 from shelfmark.plans.reinsertion import rebuild_offers
-from shelfmark.schemas import OFFER_KEY, STORE_DAY
+from shelfmark.plans.snapshots import shared_catalog
+from shelfmark.schemas import OFFER_KEY, PRODUCT_KEY, STORE_DAY
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
+from shelfmark.sources.ranged_table import Draft
+from shelfmark.sources.run_log import RunLog
 from shelfmark.workspace import concurrently, materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
+StoreDay = tuple[str, date]
+
 
 def daily_repricing_run(
     spark: SparkSession,
@@ -50,35 +61,112 @@ def daily_repricing_run(
 
     Stores the rejected lines, the ``plan``, the stores with ``empty_plans``, and ``changes`` and ``feed_requests`` per
     store, day and tier. For each store that has no tier left, it stores ``insert_requests`` for updated offers that the
-    feed lacks, and replaces that store's products in the ``catalog`` snapshot, with the migrations behind the inserts.
+    feed lacks, and puts the changes, and the migrations behind the inserts, into the shared catalog.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir, "daily_run")
     with scratch_scope():
         intake, days = Intake.of(inputs, stores, day, landing_dir).latest(day)
-        concurrently(
-            spark, lambda: _plan_missing_days(intake, days, rules, outputs), lambda: intake.quarantine(outputs)
-        )
-    busy = {store: days[store] for store, plan_rows in _plan_sizes(outputs, days).items() if plan_rows}
+        _plan_days(intake, days.items() - _plan_sizes(outputs, days.items()).keys(), rules, outputs)
+    busy = dict(store_day for store_day, plan_rows in _plan_sizes(outputs, days.items()).items() if plan_rows)
     work = DayWork(inputs, outputs, days, stored_plans(outputs).where(is_among(busy.items(), "run_date")), last_tier)
     idle = work.dated(only(inputs.profiles, stores).select("store").where(~F.col("store").isin(*busy)))
-    concurrently(spark, lambda: work.store_changes(restock_unchanged), lambda: _report_empty_plans(idle, outputs))
-    if work.due:
-        with scratch_scope():
-            _store_effects(work, delete_tiers)
+    with scratch_scope():
+        concurrently(spark, lambda: work.store_changes(restock_unchanged), lambda: _report_empty_plans(idle, outputs))
+        _store_effects(work, delete_tiers, reinsert=True)
     work.finish()
-    return work.dated(repricing.net_changes(work.changes()).drop("compare_at_price"))
+    return work.dated(net_changes(work.changes()).drop("repriced_rows", "compare_at_price"))
+
+
+def reprice_day_by_day(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    stores: Sequence[str] | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    rules: PlanRules = DEFAULT_RULES,
+    landing_dir: str | None = None,
+    delete_tiers: Sequence[int] = DELETE_TIERS,
+) -> DataFrame:
+    """Run the price update of every day with inventory, oldest first, each on the catalog that the one before left.
+
+    Returns one row per day and variant that was reached, with its state before and after that day. Calling again with
+    the same ``out_dir`` goes on from the shared catalog with the days, and tiers, that ``price_log`` lacks.
 
+    A day that has been applied, or overtaken by a later one, is never applied again. If its accepted lines have
+    'changed' since it was planned, or it comes too 'late', it is reported in ``missed_input``. Days before
+    ``first_day`` are not read at all. The other tables are those of ``daily_repricing_run``, less the inserts.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir, "daily_run")
+    in_period = F.col("run_date").between(*(F.coalesce(F.lit(day), "run_date") for day in (first_day, last_day)))
+    log = only(RunLog(outputs, "price_log").read(), stores)
+    begun = set(map(tuple, log.select(*STORE_DAY).distinct().collect()))
+    newest = dict(sorted(begun))
 
-def _plan_sizes(outputs: Outputs, days: Mapping[str, date]) -> dict[str, int]:
-    """The number of rows in the stored plan of each store that has one for its day."""
-    return dict(planned_days(outputs).where(is_among(days.items(), "run_date")).drop("run_date").collect())
+    with scratch_scope():
+        intake = Intake.of(inputs, stores, None, landing_dir).where(in_period).validated()
+        found, planned = (_by_store_day(table) for table in (_fingerprints(intake), _planned_input(outputs)))
+        differing = {store_day for store_day, each in found.items() if planned.get(store_day) != each}
+        closed = {(store, day) for store, day in found if store in newest and day <= newest[store]}
+        _plan_days(intake, differing - closed, rules, outputs)
+
+    plans = stored_plans(outputs).where(is_among(found, "run_date"))
+    tiers = workable(plans, "run_date").select(*DAY_TIER).distinct()
+    open_tiers = tiers.join(log.where(is_done(F.col("note"))), DAY_TIER, "left_anti")
+    unfinished = set(map(tuple, open_tiers.select(*STORE_DAY).collect()))
+    overtaken = {(store, day) for store, day in unfinished & closed if day < newest[store]}
+    missed = {store_day: "changed" if store_day in planned else "late" for store_day in differing & closed}
+    _report_missed_input(missed | dict.fromkeys(overtaken, "late"), outputs)
+
+    for day in sorted({day for _, day in unfinished - overtaken}):
+        days = {store: day for store, each in unfinished - overtaken if each == day}
+        work = DayWork(inputs, outputs, days, only(plans, list(days), day))
+        with scratch_scope():
+            work.store_changes()
+            _store_effects(work, delete_tiers, reinsert=False)
+        work.finish()
+    shared_catalog(inputs, outputs).store_origin()
+    changes = only(stored_changes(outputs), stores).where(in_period & ~is_among(overtaken, "run_date"))
+    return net_changes(changes, "run_date").drop("last_tier", "compare_at_price")
 
 
-def _plan_missing_days(intake: Intake, days: Mapping[str, date], rules: PlanRules, outputs: Outputs) -> None:
-    planned = _plan_sizes(outputs, days)
-    if unplanned := [(store, day) for store, day in days.items() if store not in planned]:
-        prices = materialize(intake.where(is_among(unplanned, "run_date")).prices())
+def _by_store_day(summary: DataFrame) -> dict:
+    return {(store, day): value for store, day, value in summary.collect()}
+
+
+def _plan_sizes(outputs: Outputs, days: Collection[StoreDay]) -> dict[StoreDay, int]:
+    """The number of rows in each of the days' stored plans."""
+    return _by_store_day(planned_days(outputs).where(is_among(days, "run_date")))
+
+
+def _fingerprints(intake: Intake) -> DataFrame:
+    """The ``fingerprint`` of the accepted lines of each store and day with inventory."""
+    lines = intake.inventory.unionByName(intake.quotes.drop("crawl_time"), allowMissingColumns=True)
+    days = lines.groupBy(*STORE_DAY).agg(
+        fingerprint(*lines.columns).alias("fingerprint"), F.count("variant_id").alias("stocked")
+    )
+    return days.where("stocked > 0").drop("stocked")
+
+
+def _planned_input(outputs: Outputs) -> DataFrame:
+    """The fingerprint of the lines that each stored plan was made from."""
+    rows = outputs.history("planned_input", "store string, run_date date, fingerprint decimal(38), version int")
+    return rows.groupBy(*STORE_DAY).agg(F.max_by("fingerprint", "version"))
+
+
+def _plan_days(intake: Intake, days: Collection[StoreDay], rules: PlanRules, outputs: Outputs) -> None:
+    """Set the rejected lines aside, and store the plans of ``days`` and then what they were made from."""
+
+    def plan() -> None:
+        lines = intake.where(is_among(days, "run_date"))
+        prices, fingerprints = concurrently(
+            outputs.spark, lambda: materialize(lines.prices()), lambda: materialize(_fingerprints(lines))
+        )
         store_plans(prices, rules, outputs, prices)
+        outputs.write("planned_input", fingerprints)
+
+    concurrently(outputs.spark, lambda: plan() if days else None, lambda: intake.quarantine(outputs))
 
 
 def _report_empty_plans(idle: DataFrame, outputs: Outputs) -> None:
@@ -88,24 +176,48 @@ def _report_empty_plans(idle: DataFrame, outputs: Outputs) -> None:
         logger.warning("Some stores have nothing to update; see %s", outputs.path("empty_plans"))
 
 
-def _store_effects(work: DayWork, delete_tiers: Sequence[int]) -> None:
-    """Store the feed requests of the due tiers, and the end state of the stores that finish their day."""
-    inputs, changes = work.inputs, only(work.changes(), [store for store, _ in work.due])
-    actions = materialize(derive_actions(changes, inputs.table("catalog_products"), inputs.profiles, delete_tiers))
-    concurrently(
+def _report_missed_input(reasons: dict[StoreDay, str], outputs: Outputs) -> None:
+    rows = [(store, day, reason) for (store, day), reason in sorted(reasons.items())]
+    entries = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    report = F.inline(entries.cast("array<struct<store: string, run_date: date, reason: string>>"))
+    outputs.write("missed_input", outputs.spark.range(0, 1, numPartitions=1).select(report))
+    for row in rows:
+        logger.warning("The input of %s for %s is not applied: %s", *row)
+
+
+def _store_effects(work: DayWork, delete_tiers: Sequence[int], reinsert: bool) -> None:
+    """Store the feed requests of the due tiers, and then the end state of the stores that finish their day."""
+    if not work.due:
+        return
+    inputs, changes = work.inputs, work.changes(work.due_stores)
+    actions, net = concurrently(
         inputs.spark,
+        lambda: materialize(derive_actions(changes, work.products, inputs.profiles, delete_tiers)),
+        lambda: materialize(net_changes(work.changes(work.finishing))),
+    )
+
+    def draft_catalog() -> Draft:
+        if reinsert:
+            return _reinsert_and_draft(work, only(actions, work.finishing), net)
+        return work.catalog.draft(net.select(*PRODUCT_KEY), lambda products: next_catalog(products, net))
+
+    draft, _ = concurrently(
+        inputs.spark,
+        lambda: draft_catalog() if work.finishing else None,
         lambda: work.store_due_tiers("feed_requests", pack_actions(actions, inputs.profiles)),
-        lambda: _store_end_state(work, only(actions, work.finishing)) if work.finishing else None,
     )
+    if work.finishing:
+        work.catalog.commit(draft, work.marks(work.finishing))
 
 
-def _store_end_state(work: DayWork, actions: DataFrame) -> None:
-    inputs, repriced = work.inputs, work.repriced_catalog()
-    updated = actions.where("action = 'update'").select(*OFFER_KEY).distinct()
+def _reinsert_and_draft(work: DayWork, actions: DataFrame, net: DataFrame) -> Draft:
+    """Store inserts for the updated offers that the feed lacks, and draft the catalog that they agree with."""
+    inputs, updated = work.inputs, actions.where("action = 'update'").select(*OFFER_KEY).distinct()
     missing = materialize(unmatched(updated, inputs.table("feed_offers"), OFFER_KEY))
-    requests, migrated = rebuild_offers(missing, repriced, inputs)
-    concurrently(
+    requests, migrated = rebuild_offers(missing, next_catalog(work.products, net), inputs)
+    keys = net.select(*PRODUCT_KEY)
+    return concurrently(
         inputs.spark,
+        lambda: work.catalog.draft(keys, lambda products: with_products(next_catalog(products, net), migrated)),
         lambda: work.outputs.replace("insert_requests", work.dated(requests), STORE_DAY),
-        lambda: work.store_catalog(with_products(repriced, migrated)),
-    )
+    )[0]

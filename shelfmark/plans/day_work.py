@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,93 +12,113 @@ from pyspark.sql import functions as F
 from shelfmark.functions.errors import DONE, PROCESSING
 from shelfmark.functions.tiers import TIERS
 from shelfmark.operators import repricing, run_logs, work_order
+from shelfmark.operators.catalog_edits import listed_products
 from shelfmark.operators.joins import broadcast_summary
-from shelfmark.operators.stores import day_of_store, is_among, only
-from shelfmark.plans.snapshots import replace_stores
-from shelfmark.schemas import MONEY, STORE_DAY, STORE_TIER, TABLES
+from shelfmark.operators.stores import is_among, of_store, only
+from shelfmark.plans.snapshots import shared_catalog
+from shelfmark.schemas import MONEY, PRODUCT_KEY, STORE_DAY, STORE_TIER
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
-from shelfmark.workspace import concurrently, scratch_scope
+from shelfmark.sources.run_log import RunLog
+from shelfmark.workspace import concurrently, materialize
 
 DAY_TIER = [*STORE_DAY, "tier"]
 
-_CHANGE_SCHEMA = f"{repricing.CHANGE_SCHEMA}, sort_value {MONEY}, quantity int, run_date date"
+_CHANGE_SCHEMA = f"{repricing.CHANGE_SCHEMA}, sort_value {MONEY}, quantity int, run_date date, run_id bigint"
+
+
+def stored_changes(outputs: Outputs) -> DataFrame:
+    """The ``changes`` of all days and runs."""
+    return outputs.read("changes", _CHANGE_SCHEMA)
 
 
 class DayWork:
     """The ``updates`` of some stores, each for its day in ``days``, through ``last_tier``.
 
+    They are applied to the shared ``catalog``, or else to ``start``. A list's ``revisions`` are runs of their own.
+
     A tier is logged as 'Processing' once its ``changes`` are stored, and as 'Done' once all that follows from them is.
-    ``due`` lists the stores and tiers that are not done yet, and ``finishing`` the stores whose day ends with those.
+    The catalog is changed last, so a store is ``settled`` if the catalog has its run's mark. ``due`` lists the stores
+    and tiers that are neither done nor settled, and ``finishing`` the stores whose day ends with those.
     """
 
     def __init__(
-        self, inputs: Inputs, outputs: Outputs, days: Mapping[str, date], updates: DataFrame, last_tier: int = TIERS[-1]
+        self,
+        inputs: Inputs,
+        outputs: Outputs,
+        days: Mapping[str, date],
+        updates: DataFrame,
+        last_tier: int = TIERS[-1],
+        *,
+        revisions: Mapping[str, int] | None = None,
+        start: DataFrame | None = None,
     ):
-        self.inputs, self.outputs, self.days, self._updates = inputs, outputs, days, updates
-        self._is_on_day = is_among(days.items(), "run_date")
-        logged = self._log().where(self._is_on_day).select(*STORE_TIER, "note")
+        self.inputs, self.outputs, self.days, self._updates, self._start = inputs, outputs, days, updates, start
+        self.catalog, self._log = shared_catalog(inputs, outputs), RunLog(outputs, "price_log")
+        self._run_ids = {store: int(f"{day:%Y%m%d}{(revisions or {}).get(store, 0):04}") for store, day in days.items()}
+        self.is_own = is_among(self._run_ids.items(), "run_id")
+        self.settled = {store for store, _ in self._run_ids.items() & self.catalog.marks.get(outputs.job, {}).items()}
+
+        logged = self._log.read().where(self.is_own).select(*STORE_TIER, "note")
         tiers = logged.union(work_order.workable(updates).selectExpr(*STORE_TIER, "NULL")).groupBy(*STORE_TIER)
         progress = [row for row in tiers.agg(F.collect_set("note").alias("notes")).collect() if DONE not in row.notes]
-        self.due = [(store, tier) for store, tier, _ in progress if tier <= last_tier]
+        self._open = [(store, tier) for store, tier, _ in progress if tier <= last_tier]
         self._unstored = [(store, tier) for store, tier, notes in progress if tier <= last_tier and not notes]
-        self._held_back = {store for store, tier, _ in progress if tier > last_tier}
-        self.finishing = list({store for store, _ in self.due} - self._held_back)
+        self.due = [(store, tier) for store, tier in self._open if store not in self.settled]
+        self.due_stores = sorted({store for store, _ in self.due})
+        self.finishing = sorted({*self.due_stores} - {store for store, tier, _ in progress if tier > last_tier})
+
+    @cached_property
+    def products(self) -> DataFrame:
+        """The products that the due stores' lists name, before the changes. They are selected once for all steps."""
+        named = only(self._updates, self.due_stores).select(*PRODUCT_KEY)
+        catalog = self.catalog.around(named) if self._start is None else self._start
+        return materialize(listed_products(only(catalog, self.due_stores), named))
 
     def store_changes(self, restock_unchanged: bool = False) -> None:
         """Apply the lists that have due tiers without stored ``changes``, store those, and log that."""
         if not self._unstored:
             return
-        with scratch_scope():
-            # All of a store's tiers are replayed, since later ones build on earlier ones.
-            stores = [store for store, _ in self._unstored]
-            work = work_order.order_work(only(self._updates, stores))
-            catalog, profiles = only(self.inputs.table("catalog_products"), stores), self.inputs.profiles
-            changes = repricing.apply_updates(
-                work, catalog, profiles, restock_unchanged=restock_unchanged, keep=["sort_value", "quantity"]
-            )
-            is_new = is_among(self._unstored, "tier")
-            sizes = run_logs.finished_tiers(work.where(is_new), [], F.count_distinct("product_id"))
-            checkpoints, _ = concurrently(
-                self.inputs.spark,
-                lambda: broadcast_summary(sizes),
-                lambda: self.outputs.replace("changes", self.dated(changes.where(is_new)), DAY_TIER),
-            )
-        self._append_to_log(self.dated(checkpoints).withColumn("done_count", F.lit(0)), PROCESSING)
-
-    def changes(self) -> DataFrame:
-        """The stored changes of the days."""
-        return self.outputs.read("changes", _CHANGE_SCHEMA).where(self._is_on_day).drop("run_date")
+        # All of a store's tiers are replayed, since later ones build on earlier ones.
+        updates = only(self._updates, [store for store, _ in self._unstored])
+        work, products = concurrently(self.inputs.spark, lambda: work_order.order_work(updates), lambda: self.products)
+        changes = repricing.apply_updates(
+            work, products, self.inputs.profiles, restock_unchanged=restock_unchanged, keep=["sort_value", "quantity"]
+        )
+        is_new, folders = is_among(self._unstored, "tier"), [*STORE_DAY, "run_id", "tier"]
+        sizes = run_logs.finished_tiers(work.where(is_new), [], F.count_distinct("product_id"))
+        checkpoints, _ = concurrently(
+            self.inputs.spark,
+            lambda: broadcast_summary(sizes),
+            lambda: self.outputs.replace("changes", self._of_run(changes.where(is_new)), folders),
+        )
+        self._append_to_log(self._of_run(checkpoints).withColumn("done_count", F.lit(0)), PROCESSING)
+
+    def changes(self, stores: Iterable[str] | None = None) -> DataFrame:
+        """The stored changes of the runs of some stores, or of all."""
+        return only(stored_changes(self.outputs).where(self.is_own), stores).drop("run_date", "run_id")
 
     def dated(self, rows: DataFrame) -> DataFrame:
         """The rows with their store's day as ``run_date``."""
-        return rows.select("store", day_of_store(self.days).alias("run_date"), *rows.drop("store").columns)
+        return rows.select("store", of_store(self.days, "date").alias("run_date"), *rows.drop("store").columns)
 
     def store_due_tiers(self, name: str, rows: DataFrame) -> None:
         """Replace the due tiers of a table that is kept per store, day and tier."""
         self.outputs.replace(name, self.dated(rows.where(is_among(self.due, "tier"))), DAY_TIER)
 
-    def repriced_catalog(self) -> DataFrame:
-        """The input catalog after the changes of the finishing stores."""
-        net = repricing.net_changes(only(self.changes(), self.finishing))
-        return repricing.next_catalog(self.inputs.table("catalog_products"), net)
-
-    def store_catalog(self, catalog: DataFrame) -> None:
-        """Make ``catalog`` the snapshot of the finishing stores. Other stores keep what earlier runs stored."""
-        if self.finishing:
-            replace_stores(self.outputs, self.finishing, catalog)
+    def marks(self, stores: Iterable[str]) -> dict[str, dict]:
+        """The marks with which a change to the catalog settles the runs of ``stores``."""
+        return {self.outputs.job: {store: self._run_ids[store] for store in stores}}
 
     def finish(self) -> None:
-        """Log the due tiers as done. A run with nothing to do leaves the input catalog as the first snapshot."""
-        if not self._held_back and not self.outputs.has("catalog"):
-            self.outputs.write("catalog", self.inputs.table("catalog_products"))
-        if self.due:
-            begun = self._log().where(self._is_on_day & is_among(self.due, "tier"))
+        """Log the tiers as done. A first run with nothing to do leaves the input catalog as the stored one."""
+        self.catalog.store_origin()
+        if self._open:
+            begun = self._log.read().where(self.is_own & is_among(self._open, "tier"))
             self._append_to_log(begun.withColumn("done_count", F.col("tier_size")), DONE)
 
-    def _log(self) -> DataFrame:
-        return self.outputs.history("price_log", TABLES["price_log"])
+    def _of_run(self, rows: DataFrame) -> DataFrame:
+        return self.dated(rows).withColumn("run_id", of_store(self._run_ids, "bigint"))
 
     def _append_to_log(self, tiers: DataFrame, note: str) -> None:
-        rows = tiers.withColumns({"note": F.lit(note), "run_id": F.date_format("run_date", "yyyyMMdd").cast("bigint")})
-        self.outputs.write("price_log", run_logs.as_log_rows(rows, self._log(), DAY_TIER, few=True))
+        self._log.append(tiers.withColumn("note", F.lit(note)), DAY_TIER, few=True)

@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.errors import DONE
+from shelfmark.functions.errors import DONE, PROCESSING
 from shelfmark.operators import run_logs
+from shelfmark.operators.catalog import merge_variants
 from shelfmark.operators.joins import broadcast_summary
 from shelfmark.operators.paging import PAGE_SIZE, STORE_PAGE
-from shelfmark.operators.stores import only, store_codes
+from shelfmark.operators.repricing import applied, revised_states
+from shelfmark.operators.stores import only
 from shelfmark.operators.work_order import account_for_lines
-from shelfmark.plans.day_work import DayWork
+from shelfmark.plans.consumed_lists import ConsumedLists, Receipt
+from shelfmark.plans.day_work import DayWork, stored_changes
 from shelfmark.plans.publishing import publish_ranges, remaining_ranges
 from shelfmark.plans.repricing import finish_work
-from shelfmark.schemas import RUN_KEY, STORE_TIER
+from shelfmark.plans.snapshots import shared_catalog
+from shelfmark.schemas import PRODUCT_KEY, RUN_KEY, STORE_TIER
 from shelfmark.sources import hand_offs
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
-from shelfmark.workspace import concurrently, materialize
+from shelfmark.sources.ranged_table import RangedTable
+from shelfmark.workspace import concurrently, materialize, scratch_scope
+
+logger = logging.getLogger(__name__)
 
 
 def apply_update_files(
@@ -32,30 +42,72 @@ def apply_update_files(
     out_dir: str | None = None,
     *,
     stores: Sequence[str] | None = None,
+    revise: bool = True,
 ) -> DataFrame:
     """Reprice the catalog from the day's update lists in ``files_dir``, and say what became of every distinct line.
 
-    ``hand_offs.find_update_files`` tells which files count; a stored ``plan`` is such a folder. Stores the
-    ``unreadable_lines`` with their raw text, the ``changes`` per store, day and tier, and the next ``catalog``. A
-    stopped run is finished by calling again with the same ``out_dir``, which reuses the changes that ``price_log``
-    has.
+    ``hand_offs.find_update_files`` tells which files count; a stored ``plan`` is such a folder. Those of other
+    ``stores`` are not opened. A stopped run is finished by calling again with the same ``out_dir``.
+
+    If a file has come late or was corrected since, the store's whole list is applied again as a new revision, to the
+    catalog as the first one found it. Rows and catalog end as if the files had been so all along, except that a variant
+    which another job has changed meanwhile keeps that change. A store that has no file left is not touched.
+
+    The subfolder ``update_files`` holds the ``consumed_files``, the ``changes`` of every revision, the ``price_log``,
+    the ``unreadable_lines`` with their raw text, and the ``superseded_variants`` with the state they did not get.
 
     Raises:
         FileNotFoundError: there is no list for the day.
+        ChangedListError: a list has changed and ``revise`` is off. It names the files.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    if not (paths := hand_offs.find_update_files(spark, files_dir, day)):
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir, "update_files")
+    filed = hand_offs.find_update_files(spark, files_dir, day)
+    if not (filed := {path: store for path, store in filed.items() if stores is None or store in stores}):
         raise FileNotFoundError(f"{files_dir} has no update list for {day}.")
-    lines = only(hand_offs.read_update_files(spark, paths), stores)
-    lines = materialize(lines.withColumn("raw", F.expr("if(fault IS NULL, NULL, raw)")))
-    updates = hand_offs.readable(lines)
-    work = DayWork(inputs, outputs, dict.fromkeys(store_codes(updates), day), updates)
-    concurrently(spark, work.store_changes, lambda: outputs.write("unreadable_lines", hand_offs.unreadable(lines)))
-    work.store_catalog(work.repriced_catalog())
+    lines = materialize(hand_offs.with_raw_of_faults(only(hand_offs.read_update_files(spark, list(filed)), stores)))
+    catalog, consumed = shared_catalog(inputs, outputs), ConsumedLists(outputs, day)
+    # A revision must find the catalog again that its list started from, whatever becomes of the export.
+    concurrently(spark, catalog.store_origin, lambda: outputs.write("unreadable_lines", hand_offs.unreadable(lines)))
+    receipts = consumed.take_up(lines.where("fault IS NULL"), filed.values(), catalog.version, revise)
+
+    updates, start = hand_offs.readable(lines), _starting_catalog(catalog, receipts)
+    revisions = {store: receipt.revision for store, receipt in receipts.items()}
+    days = dict.fromkeys(receipts, day)
+    work = DayWork(inputs, outputs, days, only(updates, days), revisions=revisions, start=start)
+    unapplied = {store for store, receipt in receipts.items() if not receipt.applied}
+    with scratch_scope():
+        work.store_changes()
+        if unsettled := unapplied - work.settled:
+            _settle(work, unsettled, day, start)
     work.finish()
+    consumed.mark_applied(unapplied)
     return account_for_lines(updates, work.changes())
 
 
+def _starting_catalog(catalog: RangedTable, receipts: Mapping[str, Receipt]) -> DataFrame:
+    """Each store's products as the first revision of its list found them."""
+    stores_by_version = defaultdict(list)
+    for store, receipt in receipts.items():
+        stores_by_version[receipt.catalog_version].append(store)
+    return reduce(DataFrame.union, (catalog.at(version).read(stores) for version, stores in stores_by_version.items()))
+
+
+def _settle(work: DayWork, stores: Collection[str], day: date, start: DataFrame) -> None:
+    """Give the catalog the effects of the stores' latest revisions in place of those of their earlier ones."""
+    changes = applied(only(stored_changes(work.outputs), stores, day))
+    current = work.catalog.around(changes.select(*PRODUCT_KEY))
+    states = materialize(revised_states(changes, work.is_own, start, current))
+    edits, superseded = (states.where(F.col("superseded") == flag).drop("superseded") for flag in (False, True))
+    work.catalog.rewrite(
+        edits.select(*PRODUCT_KEY),
+        lambda products: merge_variants(products, edits, set_nulls=True),
+        lambda: work.outputs.write("superseded_variants", work.dated(superseded)),
+        marks=work.marks(stores),
+    )
+    if not superseded.isEmpty():
+        logger.warning("Some variants keep a newer change; see %s", work.outputs.path("superseded_variants"))
+
+
 def resume_from_log_files(
     spark: SparkSession,
     data_dir: str,
@@ -68,27 +120,32 @@ def resume_from_log_files(
     """Finish each store's stopped publication and price update from its latest log file of either kind.
 
     Returns a row per file, with the point at which its run would go on and, for a latest file, the ``resumed_rows``.
-    Stores what ``resume_publishing`` and ``resume_repricing`` do. Copies of the resumed files, with 'Done' records
-    added, go to a new version of ``page_log_files`` and ``price_log_files``; starting from those finds nothing left.
+    The subfolder ``log_files`` gets what ``resume_publishing`` and ``resume_repricing`` store. Copies of the resumed
+    files, with 'Done' records added, go to a new version of its ``page_log_files`` and ``price_log_files``; starting
+    from those finds nothing left.
+
+    A record that cannot be read is counted and copied, and set aside with its raw text in ``unreadable_page_records``
+    or ``unreadable_price_records``. The run goes on from the records that can be read. If none of those tells how far
+    it got, the file is refused rather than taken for a fresh start: its point and its ``resumed_rows`` are null.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir, "log_files")
 
     def resume_pages() -> DataFrame:
-        logs = _LogFiles(spark, page_logs_dir, "page")
+        logs = _LogFiles(outputs, page_logs_dir, "page", tells_progress=F.lit(True))
         ranges = remaining_ranges(logs.latest_records, logs.latest).drop("run_id", "run_date")
         ranges = broadcast_summary(ranges.join(logs.latest, "store"))
         pages, published = publish_ranges(inputs, outputs, ranges, page_size)
-        logs.copy_latest(outputs, pages.withColumn("note", F.lit(DONE)), STORE_PAGE)
+        logs.copy_latest(pages.withColumn("note", F.lit(DONE)), STORE_PAGE)
         points = run_logs.page_restarts(logs.records).select(*RUN_KEY, "next_page")
-        return logs.report(points, published).fillna(1, ["next_page"])
+        return logs.report(points, 1, published)
 
     def resume_prices() -> DataFrame:
-        logs = _LogFiles(spark, price_logs_dir, "price")
+        logs = _LogFiles(outputs, price_logs_dir, "price", tells_progress=F.col("note").isin(DONE, PROCESSING))
         points = run_logs.work_restarts(logs.records).select(*RUN_KEY, "next_tier", "next_index")
         updates = inputs.table("pending_updates").join(logs.latest, "store", "left_semi")
         tiers, changes = finish_work(inputs, outputs, updates, logs.latest.join(points, RUN_KEY, "left"))
-        logs.copy_latest(outputs, tiers, STORE_TIER)
-        return logs.report(points, changes).fillna(0, ["next_tier", "next_index"])
+        logs.copy_latest(tiers, STORE_TIER)
+        return logs.report(points, 0, changes)
 
     pages, prices = concurrently(spark, resume_pages, resume_prices)
     return pages.unionByName(prices, allowMissingColumns=True).select(
@@ -97,25 +154,40 @@ def resume_from_log_files(
 
 
 class _LogFiles:
-    """The log files of one ``kind`` in a folder: all ``records``, and each store's ``latest`` file and its records."""
+    """The log files of one ``kind`` in a folder: the readable ``records``, and each store's ``latest`` file.
 
-    def __init__(self, spark: SparkSession, folder: str, kind: str):
-        self._kind, self._table = kind, f"{kind}_log"
-        self._files = broadcast_summary(hand_offs.list_store_logs(spark, folder))
-        self.records = materialize(hand_offs.read_store_logs(spark, folder, self._table))
-        self.latest = broadcast_summary(run_logs.latest_runs(self._files))
+    A file is refused, and its store has no ``latest``, if it has an unreadable record and none that ``tells_progress``.
+    """
+
+    def __init__(self, outputs: Outputs, folder: str, kind: str, tells_progress: Column):
+        spark, self._outputs, self._kind, self._table = outputs.spark, outputs, kind, f"{kind}_log"
+        self._all = materialize(hand_offs.with_raw_of_faults(hand_offs.read_store_logs(spark, folder, self._table)))
+        if not outputs.write(f"unreadable_{kind}_records", hand_offs.unreadable(self._all)).isEmpty():
+            logger.warning("Some log records are unreadable; see %s", outputs.path(f"unreadable_{kind}_records"))
+        is_refused = (F.count("fault") > 0) & (F.count_if(F.isnull("fault") & tells_progress) == 0)
+        sizes = self._all.groupBy(*RUN_KEY).agg(F.count("*").alias("record_count"), is_refused.alias("refused"))
+        files = hand_offs.list_store_logs(spark, folder).join(sizes, RUN_KEY, "left")
+        self._files = broadcast_summary(files.fillna({"record_count": 0, "refused": False}))
+
+        self.records = hand_offs.readable(self._all)
+        latest = run_logs.latest_runs(self._files).where("NOT refused")
+        self.latest = broadcast_summary(latest.select(*RUN_KEY, "run_date"))
         self.latest_records = self.records.join(self.latest, RUN_KEY, "left_semi")
 
-    def copy_latest(self, outputs: Outputs, finished: DataFrame, order: Sequence[str]) -> None:
+    def copy_latest(self, finished: DataFrame, order: Sequence[str]) -> None:
         """Write the latest files again, with a record for each row of ``finished`` at their end."""
-        continued = self.latest_records.unionByName(run_logs.as_log_rows(finished, self.records, order))
-        hand_offs.write_store_logs(continued, outputs.new_version(f"{self._table}_files"), self._table)
-
-    def report(self, points: DataFrame, resumed: DataFrame) -> DataFrame:
-        """A row per file, with its number of records, its resume point and the number of ``resumed`` rows."""
-        sizes = self.records.groupBy(*RUN_KEY).agg(F.count("*").alias("record_count"))
+        last_seq = self._all.agg(F.max("seq")).first()[0] or 0
+        added = run_logs.as_log_rows(finished, self.records.schema, order, last_seq)
+        continued = self._all.join(self.latest, RUN_KEY, "left_semi").unionByName(added, allowMissingColumns=True)
+        name = f"{self._table}_files"
+        folder = self._outputs.version_path(name, self._outputs.next_version(name))
+        hand_offs.write_store_logs(continued, folder, self._table)
+
+    def report(self, points: DataFrame, beginning: int, resumed: DataFrame) -> DataFrame:
+        """A row per file: its record count, its resume point or else the ``beginning``, and the ``resumed`` rows."""
         counts = self.latest.join(resumed.groupBy("store").count(), "store", "left")
         files = self._files.withColumn("log_kind", F.lit(self._kind))
-        for details in (sizes, points, counts.selectExpr(*RUN_KEY, "coalesce(count, 0) AS resumed_rows")):
+        for details in (points, counts.selectExpr(*RUN_KEY, "coalesce(count, 0) AS resumed_rows")):
             files = files.join(details, RUN_KEY, "left")
-        return files.fillna(0, ["record_count"])
+        point = points.drop(*RUN_KEY).columns
+        return files.withColumns({part: F.expr(f"if(refused, NULL, nvl({part}, {beginning}))") for part in point})

@@ -1,60 +1,77 @@
-"""Jobs that edit the catalog in bulk from maintenance requests."""
+"""Jobs that edit the shared catalog in bulk from maintenance requests.
+
+Each rewrites only the ranges that hold a product it changes, and keeps its ``rejected_requests`` in a subfolder.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import catalog_edits
 from shelfmark.operators.catalog import flat_variants, merge_variants
-from shelfmark.schemas import VARIANT_KEY
+from shelfmark.operators.stores import only
+from shelfmark.plans.snapshots import shared_catalog
+from shelfmark.schemas import PRODUCT_KEY, VARIANT_KEY
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
-from shelfmark.workspace import concurrently, materialize
+from shelfmark.sources.ranged_table import Edit
+from shelfmark.workspace import materialize
 
 
-def placeholder_images(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace all images of the products of 'placeholder' requests by their store's placeholder.
-
-    Stores the next ``catalog`` and the ``rejected_requests``.
-    """
+def placeholder_images(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, stores: Sequence[str] | None = None
+) -> DataFrame:
+    """Replace all images of the products of 'placeholder' requests by their store's placeholder."""
     inputs = Inputs(spark, data_dir)
-    catalog, requests = _catalog_and_requests(inputs, "placeholder")
-    edited = catalog_edits.with_placeholders(catalog, requests, inputs.profiles)
-    rejected = catalog_edits.unusable_placeholder_requests(requests, catalog, inputs.profiles)
-    _store_edit(Outputs(spark, out_dir), edited.selectExpr(*catalog.columns), rejected)
-    return edited.selectExpr("store", "id AS product_id", "images.src AS images", "old_image_count", "replaced")
+    job = _EditJob(inputs, Outputs(spark, out_dir, "placeholder_images"), "placeholder", stores)
 
+    def edit(products: DataFrame) -> DataFrame:
+        return catalog_edits.with_placeholders(products, job.requests, inputs.profiles)
 
-def delete_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Delete the products of 'delete_product' requests and list those that remain.
-
-    Stores the next ``catalog`` and the ``rejected_requests``.
-    """
-    catalog, requests = _catalog_and_requests(Inputs(spark, data_dir), "delete_product")
-    remaining = catalog_edits.without_products(catalog, requests).selectExpr(*catalog.columns)
-    stored = _store_edit(Outputs(spark, out_dir), remaining, catalog_edits.unknown_products(requests, catalog))
-    return stored.selectExpr("store", "id AS product_id", "title", "handle", "size(variants.id) AS variant_count")
-
+    edited = edit(job.catalog.read(stores))
+    rejected = catalog_edits.unusable_placeholder_requests(job.requests, job.nearby, inputs.profiles)
+    job.store(edit(job.nearby).where("replaced").select("store", "id"), edit, rejected)
+    return edited.selectExpr("store", "id AS product_id", "images.src AS images", "old_image_count", "replaced")
 
-def update_variants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the prices and quantities of 'set_variant' requests into the catalog and list all variants.
 
-    Stores the next ``catalog`` and the ``rejected_requests``.
-    """
-    catalog, requests = _catalog_and_requests(Inputs(spark, data_dir), "set_variant")
-    shelved = flat_variants(catalog, "price", quantity="inventory_quantity")
-    variants = materialize(catalog_edits.set_prices_and_stock(shelved, requests))
-    edits = variants.where("updated_at IS NOT NULL").selectExpr(*VARIANT_KEY, "price", "quantity AS inventory_quantity")
-    rejected = catalog_edits.unknown_variants(requests, catalog)
-    _store_edit(Outputs(spark, out_dir), merge_variants(catalog, edits), rejected)
+def delete_products(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, stores: Sequence[str] | None = None
+) -> DataFrame:
+    """Delete the products of 'delete_product' requests and list those that remain."""
+    job = _EditJob(Inputs(spark, data_dir), Outputs(spark, out_dir, "delete_products"), "delete_product", stores)
+    doomed = catalog_edits.listed_products(job.nearby, job.requests).select("store", "id")
+    rejected = catalog_edits.unknown_products(job.requests, job.nearby)
+    job.store(doomed, lambda products: catalog_edits.without_products(products, job.requests), rejected)
+    remaining = job.catalog.read(stores)
+    return remaining.selectExpr("store", "id AS product_id", "title", "handle", "size(variants.id) AS variant_count")
+
+
+def update_variants(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, stores: Sequence[str] | None = None
+) -> DataFrame:
+    """Merge the prices and quantities of 'set_variant' requests into the catalog and list all variants."""
+    job = _EditJob(Inputs(spark, data_dir), Outputs(spark, out_dir, "update_variants"), "set_variant", stores)
+
+    def updated(products: DataFrame) -> DataFrame:
+        shelved = flat_variants(products, "price", quantity="inventory_quantity")
+        return catalog_edits.set_prices_and_stock(shelved, job.requests)
+
+    variants, edits = updated(job.catalog.read(stores)), updated(job.nearby).where("updated_at IS NOT NULL")
+    edits = materialize(edits.selectExpr(*VARIANT_KEY, "price", "quantity AS inventory_quantity"))
+    rejected = catalog_edits.unknown_variants(job.requests, job.nearby)
+    job.store(edits.select(*PRODUCT_KEY), lambda products: merge_variants(products, edits), rejected)
     return variants
 
 
-def _catalog_and_requests(inputs: Inputs, kind: str) -> tuple[DataFrame, DataFrame]:
-    return inputs.table("catalog_products"), catalog_edits.of_kind(inputs.table("edit_requests"), kind)
+class _EditJob:
+    """The stores' ``requests`` of one kind, and the products ``nearby``: those in the ranges that these reach."""
 
+    def __init__(self, inputs: Inputs, outputs: Outputs, kind: str, stores: Sequence[str] | None):
+        self.catalog, self._outputs = shared_catalog(inputs, outputs), outputs
+        self.requests = only(catalog_edits.of_kind(inputs.table("edit_requests"), kind), stores)
+        self.nearby = self.catalog.around(self.requests.select(*PRODUCT_KEY))
 
-def _store_edit(outputs: Outputs, catalog: DataFrame, rejected: DataFrame) -> DataFrame:
-    return concurrently(
-        outputs.spark, lambda: outputs.write("catalog", catalog), lambda: outputs.write("rejected_requests", rejected)
-    )[0]
+    def store(self, keys: DataFrame, edit: Edit, rejected: DataFrame) -> None:
+        self.catalog.rewrite(keys, edit, lambda: self._outputs.write("rejected_requests", rejected))

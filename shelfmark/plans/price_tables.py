@@ -9,16 +9,21 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.identities import fingerprint
 from shelfmark.operators import history
+from shelfmark.operators.catalog import flat_variants
 from shelfmark.operators.catalog_edits import of_kind, set_prices_and_stock
-from shelfmark.operators.constraints import require_columns
+from shelfmark.operators.constraints import Constraints, require_columns
 from shelfmark.operators.stores import on_latest_days
 from shelfmark.operators.table_edits import delete_rows
 from shelfmark.plans.intake import accepted_inventory, accepted_quotes
-from shelfmark.schemas import MONEY, PRODUCT_KEY
+from shelfmark.plans.snapshots import shared_catalog
+from shelfmark.schemas import BOOK, MONEY, PRODUCT_KEY, STORE_DAY, VARIANT_KEY
 from shelfmark.sources.inputs import Inputs
+from shelfmark.sources.keyed_tables import BucketedTable, ConstrainedTable
 from shelfmark.sources.named_tables import NamedTable, table_names
 from shelfmark.sources.outputs import Outputs
+from shelfmark.workspace import concurrently
 
 PRICE_HISTORY_TABLE = "shelfmark_price_history"
 
@@ -27,6 +32,9 @@ REGISTRY_SCHEMA = f"""store string, variant_id bigint, product_id bigint, isbn10
 LATEST_QUOTE_SCHEMA = f"""store string, isbn10 string, item_condition string, basic_price {MONEY}, run_date date,
     crawl_time timestamp, first_date date"""
 
+STOCK_CONSTRAINTS = Constraints(primary_key=["store", "variant_id"], unique=[["store", *BOOK]], not_null=["old_price"])
+STOCK_ORDER = ["run_date", "variant_id", "product_id", *BOOK, "old_price", "quantity"]
+
 CRAWLED_STOCK_STATEMENT = """
     WITH stock AS (
         SELECT *, substring_index(asin_condition, '_', 1) AS asin FROM inventory_rows WHERE quantity = :quantity
@@ -128,6 +136,56 @@ def upsert_latest_quotes(spark: SparkSession, data_dir: str, out_dir: str | None
     return stored
 
 
+def insert_under_constraints(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, constraints: Constraints = STOCK_CONSTRAINTS
+) -> DataFrame:
+    """Offer the inventory, oldest day first, to the table ``stock``, which refuses what breaks its constraints.
+
+    Returns each row with its ``outcome``, and the variant, price and day of the stored row that ``held`` its key.
+    Loads that a stopped run has finished are not offered again. ``ConstrainedTable`` opens the table for lookups, and
+    for the rows that it has set aside.
+    """
+    inventory = accepted_inventory(Inputs(spark, data_dir))
+    inventory = inventory.select(*STORE_DAY, "product_id", "variant_id", *BOOK, "old_price", "quantity")
+    table = ConstrainedTable.create(Outputs(spark, out_dir), "stock", inventory.schema, constraints)
+    order = [*map(F.asc_nulls_last, STOCK_ORDER), "store"]
+    backlog, newest = (
+        table.insert(load, order, str(load.agg(fingerprint(*load.columns)).first()[0]))
+        for load in _backlog_and_newest_day(inventory)
+    )
+    held = "held.variant_id AS held_variant_id", "held.old_price AS held_price", "held.run_date AS held_since"
+    return backlog.union(newest).selectExpr(*inventory.columns, "outcome", *held)
+
+
+def review_stock_by_key(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, refresh: bool = True
+) -> DataFrame:
+    """Set each store's latest inventory beside its books' latest costs and its storefront's prices and stock.
+
+    Those lie in the bucketed tables ``costs_by_book`` and ``variants_by_id``, which neither join shuffles. Without
+    ``refresh`` they are used as stored, so a new inventory file is reviewed without reading crawl or catalog.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+
+    def keep(name: str, rows: DataFrame, key: Sequence[str]) -> BucketedTable:
+        if not refresh:
+            return BucketedTable(outputs, name)
+        table = BucketedTable.create(outputs, name, rows.schema, [key])
+        table.replace(rows)
+        return table
+
+    book = ["store", *BOOK]
+    quotes = history.merge_latest_quotes(outputs.latest("latest_quotes", LATEST_QUOTE_SCHEMA), accepted_quotes(inputs))
+    shelf = flat_variants(shared_catalog(inputs, outputs).read(), shown_price="price", shown_stock="inventory_quantity")
+    costs, variants, inventory = concurrently(
+        spark,
+        lambda: keep("costs_by_book", quotes.selectExpr(*book, "basic_price", "run_date AS quoted_on"), book),
+        lambda: keep("variants_by_id", shelf, VARIANT_KEY),
+        lambda: on_latest_days(accepted_inventory(inputs)),
+    )
+    return variants.attach(costs.attach(inventory, book), VARIANT_KEY)
+
+
 def _backlog_and_newest_day(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Two loads, however many days there are, so that the table as of the day before is kept as well."""
     newest = F.lit(rows.agg(F.max("run_date")).first()[0])

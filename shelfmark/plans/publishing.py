@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import operator
 from collections.abc import Callable, Sequence
@@ -17,12 +18,15 @@ from shelfmark.operators.joins import broadcast_summary
 from shelfmark.operators.paging import PAGE_SIZE, STORE_PAGE
 from shelfmark.operators.requests import INSERT_REQUEST_SCHEMA, pack_pages, packed_offers
 from shelfmark.operators.stores import only
-from shelfmark.plans.snapshots import current_catalog
-from shelfmark.schemas import TABLES
+from shelfmark.plans.snapshots import save_products, shared_catalog
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
+from shelfmark.sources.ranged_table import RangedTable
+from shelfmark.sources.run_log import RunLog
 from shelfmark.workspace import concurrently, materialize, materialize_in_steps
 
+logger = logging.getLogger(__name__)
+
 # By default a publication is stored in at most this many steps, each long enough to be worth a job of its own.
 MAX_STEPS = 16
 MIN_STEP_PAGES = 32
@@ -65,7 +69,7 @@ class Publication:
             self.layout = paging.within_ranges(self.layout, ranges)
             on_pages = _has_id_on(self.layout)
             screened = screen(on_pages)
-        self.catalog, self.screened = screened.select(catalog.columns), screened.where(on_pages)
+        self.screened = screened.where(on_pages)
 
     def requests(self, products: DataFrame | None = None) -> DataFrame:
         """The insert requests of some screened products with their ``page``, or of all."""
@@ -76,21 +80,25 @@ class Publication:
         self,
         due: DataFrame,
         progress: Callable[[DataFrame], DataFrame],
+        catalog: RangedTable,
         outputs: Outputs,
         stores: Sequence[str] | None = None,
         pages_per_step: int | None = None,
     ) -> None:
-        """Store the migrated ``catalog``, the ``stores``' ``rejected_products``, and step by step the ``due`` pages.
+        """Save the migrations in ``catalog``, store the ``stores``' rejects, and then step by step the ``due`` pages.
 
         A step's requests go to a folder per store, named after the ``pages_before`` that ``progress`` adds to the
         store's first ``page`` of the step. That number must move on only when stored pages are logged. If a run dies
         before logging, the next one then writes to that same folder, so no offer is stored twice.
         """
         if due.isEmpty():
+            logger.warning("The publication in %s has no page left to do.", outputs.root)
             return
-        concurrently(
-            outputs.spark,
-            lambda: outputs.write("catalog", self.catalog),
+        migrated = self.screened.where("migrated")
+        save_products(
+            catalog,
+            migrated,
+            lambda: outputs.write("migrated_products", migrated.selectExpr("store", "id AS product_id")),
             lambda: outputs.write("rejected_products", only(offers.rejected_products(self.screened), stores)),
         )
         longest = max(row.page_count for row in self._sizes.collect())
@@ -111,8 +119,7 @@ class Publication:
             return
 
         def append_to_log(rows: DataFrame, note: str) -> None:
-            noted = rows.withColumn("note", F.lit(note))
-            outputs.write("page_log", run_logs.as_log_rows(noted, _page_log(outputs), STORE_PAGE))
+            RunLog(outputs, "page_log").append(rows.withColumn("note", F.lit(note)), STORE_PAGE)
 
         folders = firsts.drop("page")
         try:
@@ -147,20 +154,23 @@ def publish_catalog(
     end_page: int | None = None,
     pages_per_step: int | None = None,
     page_size: int = PAGE_SIZE,
+    publication: str = "publication",
 ) -> DataFrame:
     """Publish the stores' catalogs from ``start_page`` through ``end_page`` and return their offers.
 
-    ``out_dir`` holds one publication. Calling again with it continues from its ``catalog`` snapshot and skips the
-    pages that its ``page_log`` has as done. A failure undoes at most one step of ``pages_per_step``, by default a
-    ``MAX_STEPS``-th of the largest catalog. Also stores the ``insert_requests`` per store and the
-    ``rejected_products``.
+    The offers are built from the shared catalog, which gets their migrations first. The subfolder ``publication`` holds
+    the ``insert_requests`` per store, the ``migrated_products``, the ``rejected_products`` and the ``page_log``.
+
+    Calling again under the same name skips the pages that are logged as done; to publish anew, give a new name. A
+    failure undoes at most one step of ``pages_per_step``, by default a ``MAX_STEPS``-th of the largest catalog.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir, publication)
+    catalog = shared_catalog(inputs, outputs)
     profiles, last_page = only(inputs.profiles, stores), F.lit(end_page).cast("int")
     ranges = profiles.select("store", F.lit(start_page).alias("first_page"), last_page.alias("last_page"))
     ranges = ranges if start_page > 1 or end_page is not None else None
-    publication = Publication(inputs, current_catalog(inputs, outputs), profiles, page_size, ranges)
-    due = publication.layout.join(_done_pages(outputs), STORE_PAGE, "left_anti")
+    paged = Publication(inputs, catalog.read(stores), profiles, page_size, ranges)
+    due = paged.layout.join(_done_pages(outputs), STORE_PAGE, "left_anti")
     due = materialize(due.withColumns({"end_page": F.least("page_count", last_page), "run_id": F.lit(1)}))
 
     def with_settled_pages(firsts: DataFrame) -> DataFrame:
@@ -168,9 +178,19 @@ def publish_catalog(
         counts = settled.groupBy("store").agg(F.count("*").alias("pages_before"))
         return firsts.join(counts, "store", "left").fillna(0, ["pages_before"])
 
-    publication.publish(due, with_settled_pages, outputs, stores, pages_per_step)
+    paged.publish(due, with_settled_pages, catalog, outputs, stores, pages_per_step)
     in_range = F.col("page").between(start_page, F.coalesce(last_page, "page"))
-    return packed_offers(only(_stored_requests(outputs), stores).where(in_range)).drop("product_id")
+    return only(published_offers(outputs), stores).where(in_range).drop("product_id")
+
+
+def published_offers(outputs: Outputs) -> DataFrame:
+    """The offers in a publication's stored requests."""
+    return packed_offers(_stored_requests(outputs))
+
+
+def migrated_products(outputs: Outputs) -> DataFrame:
+    """The ``store`` and ``product_id`` of each product that a publication has migrated."""
+    return outputs.history("migrated_products", "store string, product_id bigint").distinct()
 
 
 def resume_publishing(
@@ -180,10 +200,10 @@ def resume_publishing(
 
     A run that was asked to stop short of its catalog's end still does. The input log is copied to
     ``page_log`` on the first call and continued there, so another call publishes nothing. The other tables are those
-    of ``publish_catalog``.
+    of ``publish_catalog``, in the subfolder ``resumed_publication``.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    ranges = remaining_ranges(outputs.continue_log("page_log", inputs.table("page_log")), inputs.profiles)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir, "resumed_publication")
+    ranges = remaining_ranges(RunLog(outputs, "page_log").continuing(inputs.table("page_log")), inputs.profiles)
     _, published = publish_ranges(inputs, outputs, ranges, page_size)
     return published.selectExpr("store", "feed_id", "page", "request_no", "batch_id", "price", "availability", "link")
 
@@ -198,10 +218,10 @@ def remaining_ranges(page_log: DataFrame, stores: DataFrame) -> DataFrame:
 
 def publish_ranges(inputs: Inputs, outputs: Outputs, ranges: DataFrame, page_size: int) -> tuple[DataFrame, DataFrame]:
     """Publish ``remaining_ranges``, and return their pages and their offers."""
-    profiles = inputs.profiles.join(ranges, "store", "left_semi")
-    publication = Publication(inputs, current_catalog(inputs, outputs), broadcast_summary(profiles), page_size, ranges)
+    catalog, profiles = shared_catalog(inputs, outputs), inputs.profiles.join(ranges, "store", "left_semi")
+    publication = Publication(inputs, catalog.read(), broadcast_summary(profiles), page_size, ranges)
     due = materialize(publication.layout.withColumn("end_page", F.least("page_count", "last_page")))
-    publication.publish(due, lambda firsts: firsts.selectExpr("*", "page - 1 AS pages_before"), outputs)
+    publication.publish(due, lambda firsts: firsts.selectExpr("*", "page - 1 AS pages_before"), catalog, outputs)
     return due, packed_offers(_stored_requests(outputs).join(due, STORE_PAGE, "left_semi"))
 
 
@@ -212,12 +232,8 @@ def _has_id_on(layout: DataFrame) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def _page_log(outputs: Outputs) -> DataFrame:
-    return outputs.history("page_log", TABLES["page_log"])
-
-
 def _done_pages(outputs: Outputs) -> DataFrame:
-    return _page_log(outputs).where(is_done(F.col("note")))
+    return RunLog(outputs, "page_log").read().where(is_done(F.col("note")))
 
 
 def _stored_requests(outputs: Outputs) -> DataFrame:

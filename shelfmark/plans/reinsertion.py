@@ -12,6 +12,7 @@ from shelfmark.operators.documents import Taxes
 from shelfmark.operators.paging import paginate
 from shelfmark.operators.requests import pack_pages, packed_offers
 from shelfmark.operators.stores import with_settings
+from shelfmark.plans.snapshots import shared_catalog
 from shelfmark.schemas import OFFER_KEY
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
@@ -53,12 +54,12 @@ def rebuild_offers(missing: DataFrame, catalog: DataFrame, inputs: Inputs) -> tu
 def reinsert_missing_offers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the offers for which the feed refused an update because it does not hold them.
 
-    Stores ``insert_requests`` per store, the ``migrated_products`` behind them, and as ``lost_offers`` the refusals
-    that the catalog cannot answer.
+    The subfolder ``reinsertion`` gets the ``insert_requests`` per store, the ``migrated_products`` behind them, and as
+    ``lost_offers`` the refusals that the shared catalog cannot answer.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir, "reinsertion")
     refused = refused_offers(inputs)
-    requests, migrated = rebuild_offers(refused, inputs.table("catalog_products"), inputs)
+    requests, migrated = rebuild_offers(refused, shared_catalog(inputs, outputs).read(), inputs)
     outputs.write("migrated_products", migrated)
     rebuilt = packed_offers(outputs.write("insert_requests", requests, ["store"]))
     outputs.write("lost_offers", refused.join(rebuilt, OFFER_KEY, "left_anti"))

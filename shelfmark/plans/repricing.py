@@ -13,10 +13,12 @@ from shelfmark.operators.feed_actions import DELETE_TIERS, derive_actions
 from shelfmark.operators.flushes import FLUSH_SIZE, plan_flushes
 from shelfmark.operators.joins import broadcast_summary
 from shelfmark.operators.requests import pack_actions
-from shelfmark.operators.stores import with_fallback
-from shelfmark.schemas import STORE_TIER, TABLES
+from shelfmark.operators.stores import only, with_fallback
+from shelfmark.plans.snapshots import ListRun, shared_catalog
+from shelfmark.schemas import PRODUCT_KEY, STORE_TIER
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
+from shelfmark.sources.run_log import RunLog
 from shelfmark.workspace import concurrently, materialize
 
 
@@ -47,39 +49,50 @@ def apply_repricing(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    stores: Sequence[str] | None = None,
     fallback_store: str | None = None,
     restock_unchanged: bool = False,
 ) -> DataFrame:
     """Apply the pending updates to the catalog in work order and return what each one did.
 
-    Stores ``changes``, the next ``catalog`` and the ``rejected_updates`` that have no tier or no variant.
-    A store without a profile is left alone, unless it may borrow the markup of ``fallback_store``.
+    The shared catalog takes each store's list once; another call with the same list only returns its changes. The
+    subfolder ``repricing`` holds the ``changes``, and the ``rejected_updates`` that have no tier or no variant. A store
+    without a profile is left alone, unless it may borrow the markup of ``fallback_store``.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    updates, catalog = inputs.table("pending_updates"), inputs.table("catalog_products")
+    inputs = Inputs(spark, data_dir)
+    updates = only(inputs.table("pending_updates"), stores)
     profiles = with_fallback(inputs.profiles, updates, fallback_store)
-    work = work_order.order_work(updates)
-    changes = repricing.apply_updates(work, catalog, profiles, restock_unchanged=restock_unchanged)
-    changes = outputs.write("changes", changes)
-    unknown = changes.where("outcome = 'unknown'").selectExpr(
-        "store", "product_id", "variant_id", "basic_price", "tier", "'variant' AS reject_reason"
-    )
-    rejected = work_order.unworkable(updates).unionByName(unknown, allowMissingColumns=True)
-    concurrently(
-        spark,
-        lambda: outputs.write("catalog", repricing.next_catalog(catalog, repricing.net_changes(changes))),
-        lambda: outputs.write("rejected_updates", rejected),
-    )
-    return changes.drop("old_quantity")
+    run = ListRun(inputs, Outputs(spark, out_dir, "repricing"), repricing.with_markup(updates, profiles))
+    if run.is_due:
+        updates, catalog = only(updates, run.fresh), run.catalog.read(run.fresh)
+        work = work_order.order_work(updates)
+        changes = repricing.apply_updates(work, catalog, profiles, restock_unchanged=restock_unchanged)
+        changes = run.store("changes", changes)
+        unknown = changes.where("outcome = 'unknown'").selectExpr(
+            "store", "product_id", "variant_id", "basic_price", "tier", "'variant' AS reject_reason"
+        )
+        rejected = work_order.unworkable(updates).unionByName(unknown, allowMissingColumns=True)
+        run.commit(
+            repricing.applied(changes).select(*PRODUCT_KEY),
+            lambda products: repricing.next_catalog(products, repricing.net_changes(changes)),
+            lambda: run.store("rejected_updates", rejected),
+        )
+    return run.results("changes").drop("old_quantity")
 
 
 def apply_cost_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reprice from the bare costs of the pending list, ignoring its urgencies. Stores the next ``catalog``."""
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    catalog = inputs.table("catalog_products")
-    net = outputs.write("net_changes", repricing.apply_costs(inputs.table("pending_updates"), catalog, inputs.profiles))
-    outputs.write("catalog", repricing.next_catalog(catalog, net))
-    return net.drop("compare_at_price")
+    """Reprice from the bare costs of the pending list, ignoring its urgencies.
+
+    The shared catalog takes each store's list once. The subfolder ``cost_list`` holds the ``net_changes``.
+    """
+    inputs = Inputs(spark, data_dir)
+    costs = inputs.table("pending_updates").drop("sort_value", "quantity")
+    run = ListRun(inputs, Outputs(spark, out_dir, "cost_list"), repricing.with_markup(costs, inputs.profiles))
+    if run.is_due:
+        net = repricing.apply_costs(only(costs, run.fresh), run.catalog.read(run.fresh), inputs.profiles)
+        net = run.store("net_changes", net)
+        run.commit(net.select(*PRODUCT_KEY), lambda products: repricing.next_catalog(products, net))
+    return run.results("net_changes").drop("compare_at_price")
 
 
 def repricing_feed_actions(
@@ -109,9 +122,8 @@ def flush_checkpoints(
     outputs = Outputs(spark, out_dir)
     work, actions = _work_and_actions(Inputs(spark, data_dir))
     flushes = materialize(plan_flushes(actions, work_order.rank_products(work), size))
-    log = outputs.history("price_log", TABLES["price_log"])
     checkpoints = flushes.withColumnRenamed("last_product_id", "last_id")
-    outputs.write("price_log", run_logs.as_log_rows(checkpoints, log, [*STORE_TIER, "flush_no"]))
+    RunLog(outputs, "price_log").append(checkpoints, [*STORE_TIER, "flush_no"])
     return flushes
 
 
@@ -119,10 +131,11 @@ def resume_repricing(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Finish each store's stopped run over the pending list from where its log says it stopped.
 
     The input log is copied to ``price_log`` on the first call. Stores the remaining ``changes`` per store
-    and then appends a 'Done' checkpoint per tier to that copy, so another call finds nothing left.
+    and then appends a 'Done' checkpoint per tier to that copy, so another call finds nothing left. Both lie
+    in the subfolder ``resumed_repricing``.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    log = outputs.continue_log("price_log", inputs.table("price_log"))
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir, "resumed_repricing")
+    log = RunLog(outputs, "price_log").continuing(inputs.table("price_log"))
     restarts = run_logs.work_restarts(run_logs.latest_runs(log))
     _, changes = finish_work(inputs, outputs, inputs.table("pending_updates"), restarts)
     return changes.selectExpr(
@@ -146,13 +159,13 @@ def finish_work(
         .fillna(0, ["next_tier", "next_index"])
         .where("tier > next_tier OR (tier = next_tier AND product_rank >= next_index)")
     )
-    changes = repricing.apply_updates(left, inputs.table("catalog_products"), inputs.profiles, keep=["product_rank"])
+    catalog = shared_catalog(inputs, outputs).read()
+    changes = repricing.apply_updates(left, catalog, inputs.profiles, keep=["product_rank"])
     tiers = run_logs.finished_tiers(left, ["run_id", "run_date"], tier_size=F.max("product_rank") + 1)
     finished, _ = concurrently(
         inputs.spark, lambda: broadcast_summary(tiers), lambda: outputs.replace("changes", changes, ["store"])
     )
-    log = outputs.history("price_log", TABLES["price_log"])
-    outputs.write("price_log", run_logs.as_log_rows(finished, log, STORE_TIER, few=True))
+    RunLog(outputs, "price_log").append(finished, STORE_TIER, few=True)
     return finished, outputs.read("changes", changes.schema).join(finished, "store", "left_semi")
 
 

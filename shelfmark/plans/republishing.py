@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators import offers, paging
-from shelfmark.operators.catalog_edits import of_kind, with_products
+from shelfmark.operators.catalog_edits import of_kind
 from shelfmark.operators.documents import Taxes
 from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.operators.migration import migrate
@@ -16,7 +16,7 @@ from shelfmark.operators.paging import PAGE_SIZE
 from shelfmark.operators.requests import pack_pages, packed_offers
 from shelfmark.plans.publishing import remaining_ranges
 from shelfmark.plans.reinsertion import refused_offers, with_product_ids
-from shelfmark.plans.snapshots import current_catalog
+from shelfmark.plans.snapshots import save_products, shared_catalog
 from shelfmark.schemas import OFFER_KEY, PRODUCT_KEY, VARIANT_KEY
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
@@ -40,13 +40,14 @@ def republish_with_write_back(
     are built from the outcome, so their links, titles and part numbers agree with the catalog. A variant's ``link``
     is the one sent, or null.
 
-    Stores the next ``catalog``, which a second call starts from, the ``insert_requests``, the ``failed_migrations`` and
-    the ``rejected_requests``.
+    The migrations go into the shared catalog. The subfolder ``republishing`` gets the ``insert_requests``, the
+    ``failed_migrations`` and the ``rejected_requests``.
     """
     if unknown := set(sources) - set(SOURCES):
         raise ValueError(f"Unknown sources {sorted(unknown)}; choose from {SOURCES}.")
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
-    catalog, profiles = current_catalog(inputs, outputs), inputs.profiles
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir, "republishing")
+    shared = shared_catalog(inputs, outputs)
+    catalog, profiles = shared.read(), inputs.profiles
     requests = of_kind(inputs.table("edit_requests"), "republish").where(F.lit("requests" in sources))
     paged, refused, taxes = concurrently(
         spark,
@@ -63,20 +64,18 @@ def republish_with_write_back(
     offered = owed.selectExpr("id", "true AS offered").distinct()
     saved = products.where("migrated").join(offered, "id", "left").where("on_page OR requested OR offered")
 
-    def store_requests() -> DataFrame:
-        pages = paging.paginate(owed.select("store", "id").distinct(), "id", page_size)
-        return outputs.write("insert_requests", pack_pages(owed.join(pages, ["id", "store"]), taxes), ["store"])
-
     failed = products.where("migration_error IS NOT NULL").selectExpr("store", "id AS product_id", "migration_error")
-    stored, sent, *_ = concurrently(
-        spark,
-        lambda: outputs.write("catalog", with_products(catalog, saved)),
-        store_requests,
+    save_products(
+        shared,
+        saved,
         lambda: outputs.write("failed_migrations", failed),
         lambda: outputs.write("rejected_requests", offers.rejected_requests(resolved)),
     )
-    flagged = stored.join(saved.select("id", "migrated"), "id", "left").selectExpr("*", "explode(variants) AS variant")
-    variants = flagged.selectExpr(
+    pages = paging.paginate(owed.select("store", "id").distinct(), "id", page_size)
+    sent = outputs.write("insert_requests", pack_pages(owed.join(pages, ["id", "store"]), taxes), ["store"])
+
+    flagged = shared.read().join(saved.select("id", "migrated"), "id", "left")
+    variants = flagged.selectExpr("*", "explode(variants) AS variant").selectExpr(
         "store",
         "id AS product_id",
         "variant.id AS variant_id",

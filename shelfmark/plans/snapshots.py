@@ -1,27 +1,97 @@
-"""The catalog snapshot that jobs with the same output folder hand on to each other."""
+"""The one stored catalog that all jobs with the same output folder start from and hand on."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.operators.catalog_edits import with_products
+from shelfmark.operators.stores import is_among, only, store_fingerprints
 from shelfmark.schemas import TABLES
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
+from shelfmark.sources.ranged_table import Edit, RangedTable
 
 
-def current_catalog(inputs: Inputs, outputs: Outputs) -> DataFrame:
-    """The latest stored ``catalog``, or the input's before there is one."""
-    if outputs.has("catalog"):
-        return outputs.latest("catalog", TABLES["catalog_products"])
-    return inputs.table("catalog_products")
+def shared_catalog(inputs: Inputs, outputs: Outputs, range_rows: int | None = None) -> RangedTable:
+    """The current ``catalog``. Until a job has stored one, it is the input's ``catalog_products``."""
+    folder = Outputs(outputs.spark, outputs.shared_root)
+    return RangedTable(folder, "catalog", inputs.table("catalog_products"), range_rows=range_rows)
 
 
-def replace_stores(outputs: Outputs, stores: Sequence[str], catalog: DataFrame) -> None:
-    """Store a ``catalog`` in which only ``stores`` have changed. The others stay as the latest snapshot has them."""
-    if outputs.has("catalog"):
-        has_changed = F.col("store").isin(*stores)
-        catalog = catalog.where(has_changed).union(outputs.latest("catalog", catalog.schema).where(~has_changed))
-    outputs.write("catalog", catalog)
+def save_products(catalog: RangedTable, products: DataFrame, *alongside: Callable[[], Any]) -> None:
+    """Put whole products in place of those with their ids, once the actions ``alongside`` have succeeded too."""
+    catalog.rewrite(products.select("store", "id"), lambda rows: with_products(rows, products), *alongside)
+
+
+def stored_catalog(
+    spark: SparkSession, out_dir: str, *, stores: Sequence[str] | None = None, version: int | None = None
+) -> DataFrame:
+    """The products of the catalog in ``out_dir``, now or at an earlier ``version``; none if no job has stored one."""
+    outputs = Outputs(spark, out_dir)
+    nothing = outputs.parts("catalog", [], TABLES["catalog_products"])
+    return RangedTable(outputs, "catalog", nothing, version).read(stores)
+
+
+def import_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    *,
+    stores: Sequence[str] | None = None,
+    range_rows: int | None = None,
+) -> DataFrame:
+    """Replace the stored products of some stores, or of all, by those of a fresh export, and return them.
+
+    This is how changes made in the storefronts themselves come in. ``range_rows`` sets the size of the ranges that
+    later changes rewrite.
+    """
+    inputs = Inputs(spark, data_dir)
+    catalog = shared_catalog(inputs, Outputs(spark, out_dir), range_rows)
+    # A first snapshot has to hold all stores.
+    replaced = stores if catalog.version else None
+    export = only(inputs.table("catalog_products"), replaced)
+    catalog.rewrite(export.unionByName(catalog.read(replaced)).select("store", "id"), lambda _: export)
+    return catalog.read(stores)
+
+
+class ListRun:
+    """A run of a job that must apply each store's list, its rows in ``lists``, to the ``catalog`` exactly once.
+
+    The catalog's change is marked with each list's fingerprint and the version of the job's tables. So the ``fresh``
+    stores are those whose list is not the one that was applied last, and the others' results are simply read.
+    """
+
+    def __init__(self, inputs: Inputs, outputs: Outputs, lists: DataFrame):
+        self.catalog, self._outputs = shared_catalog(inputs, outputs), outputs
+        self._fingerprints = store_fingerprints(lists)
+        applied = {store: mark["fingerprint"] for store, mark in self._marks.items()}
+        self.fresh = sorted(store for store, each in self._fingerprints.items() if applied.get(store) != each)
+        self.is_due = bool(self.fresh) or outputs.job not in self.catalog.marks
+        self._version = outputs.seal("runs", {"stores": self.fresh}) if self.is_due else None
+
+    @property
+    def applied_before(self) -> list[str]:
+        """The run's stores that have ``results`` already."""
+        return sorted(self._fingerprints.keys() & self._marks.keys())
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write the fresh stores' rows of a table. They count once the run is committed."""
+        return self._outputs.write(name, rows, version=self._version)
+
+    def commit(self, keys: DataFrame, edit: Edit, *alongside: Callable[[], Any]) -> None:
+        """Finish the run with its change to the catalog, as ``RangedTable.rewrite`` takes it."""
+        marks = {store: {"fingerprint": self._fingerprints[store], "version": self._version} for store in self.fresh}
+        self.catalog.rewrite(keys, edit, *alongside, marks={self._outputs.job: marks})
+
+    def results(self, name: str) -> DataFrame:
+        """A table's rows for the list that each of the run's stores had applied last."""
+        versions = [(store, self._marks[store]["version"]) for store in self.applied_before]
+        rows = self._outputs.history(name, self._outputs.schema(name).add("version", "integer"))
+        return rows.where(is_among(versions, "version")).drop("version")
+
+    @property
+    def _marks(self) -> Mapping[str, dict]:
+        return self.catalog.marks.get(self._outputs.job, {})

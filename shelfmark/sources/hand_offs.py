@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import ArrayType, StructType
 from shelfmark.functions.file_names import CRAWL, ENDINGS, INVENTORY
 from shelfmark.schemas import MONEY, TABLES
 from shelfmark.sources.filesystem import TemporaryFolder, glob_literal, matching
-from shelfmark.sources.tsv import WRITE_OPTIONS, Field, read_by_header, read_tsv
+from shelfmark.sources.tsv import WRITE_OPTIONS, Field, read_by_header, read_records, read_tsv
 
 CRAWL_FIELDS = [
     Field("asin", "string"),
@@ -44,6 +45,9 @@ STORE_LOG_HEADERS = {
     "price_log": dict(group="tier", id="last_id", index="done_count", size="tier_size", note="note", time="logged_at"),
 }
 
+# The cells without which a log record cannot tell where its run stood.
+_RESUME_CELLS = {"page_log": {"page", "end", "size"}, "price_log": {"group", "index"}}
+
 _ANY_DAY = "[0-9]" * 8
 _LOG_FILES = f"*_log_{_ANY_DAY}.txt"
 _UPDATE_LIST = "_update_price_list_"
@@ -62,27 +66,35 @@ def read_inventory_files(spark: SparkSession, folder: str, day: date | None = No
 def read_update_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Update lists in any of their header spellings, as one typed table with each line's ``fault`` and ``raw`` text.
 
-    A file in a ``store=<store>`` folder, or named ``<store>_update_price_list_*``, needs no store column.
+    A file in a ``store=<store>`` folder, or named ``<store>_update_price_list_*``, needs no store column. ``file_path``
+    tells where a line is from.
     """
-    folder = F.regexp_extract("file_path", r".*/store=([^/]*)/", 1)
-    # The path is a URI, and within it Spark has escaped the folder's value in the same way.
-    for _ in range(2):
-        folder = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
-    named = F.upper(F.regexp_extract("file_name", rf"\A(.*?){_UPDATE_LIST}", 1))
-    store = F.coalesce("store", F.nullif(folder, F.lit("")), F.nullif(named, F.lit("")))
-    return read_by_header(spark, paths, UPDATE_FIELDS).withColumn("store", store).drop("file_path", "file_name")
+    named = F.upper(F.regexp_extract(_unescaped(F.col("file_name")), rf"\A(.*?){_UPDATE_LIST}", 1))
+    store = F.coalesce("store", _folder_value("store"), F.nullif(named, F.lit("")))
+    return read_by_header(spark, paths, UPDATE_FIELDS).withColumn("store", store).drop("file_name")
+
 
+def find_update_files(spark: SparkSession, folder: str, day: date) -> dict[str, str]:
+    """A day's update lists, each with the store that it is filed under.
 
-def find_update_files(spark: SparkSession, folder: str, day: date) -> list[str]:
-    """A day's update lists: ``store=<store>/run_date=<day>`` folders, and files with the day in their names."""
-    patterns = [f"store=*/run_date={day}", f"*{_UPDATE_LIST}{day:%Y%m%d}.csv", f"*/*{_UPDATE_LIST}{day:%Y%m%d}.csv"]
-    found = (path for pattern in patterns for path in matching(spark, f"{glob_literal(str(folder))}/{pattern}"))
-    return [glob_literal(path) for path in found]
+    These are the folders ``store=<store>/run_date=<day>``, and the files that have store and day in their names.
+    """
+    root, ending, stores = glob_literal(str(folder)), f"{_UPDATE_LIST}{day:%Y%m%d}.csv", {}
+    for path in matching(spark, f"{root}/store=*/run_date={day}"):
+        stores[glob_literal(path)] = unquote(path.split("/")[-2].removeprefix("store="))
+    for path in (*matching(spark, f"{root}/*{ending}"), *matching(spark, f"{root}/*/*{ending}")):
+        stores[glob_literal(path)] = path.split("/")[-1].removesuffix(ending).upper()
+    return stores
 
 
 def readable(lines: DataFrame) -> DataFrame:
-    """The lines of update files that have no fault."""
-    return lines.where("fault IS NULL").drop("fault", "raw")
+    """The lines of update files, or the records of store logs, that have no fault."""
+    return lines.where("fault IS NULL").drop("fault", "raw", "file_path")
+
+
+def with_raw_of_faults(lines: DataFrame) -> DataFrame:
+    """Such lines in a form worth storing: only those with a fault keep their ``raw`` text."""
+    return lines.withColumn("raw", F.expr("if(fault IS NULL, NULL, raw)"))
 
 
 def unreadable(lines: DataFrame) -> DataFrame:
@@ -99,27 +111,46 @@ def read_log_files(spark: SparkSession, folder: str, table: str = "page_log") ->
 def read_store_logs(spark: SparkSession, folder: str, table: str = "page_log") -> DataFrame:
     """A run log from files named ``<store>_log_<YYYYMMDD>.txt`` that hold one run each, in line order.
 
-    The day is the run's id, and ``seq`` follows the lines, as each file is read by one task.
+    The day is the run's id, and ``seq`` follows the lines, as each file is read by one task. A file with another header
+    is an error. Go by the ``readable`` records only: any other keeps its ``raw`` text and has a ``fault``. That is
+    'cells' if it has too many or too few, or else the header of the first cell that is of the wrong type, or is empty
+    and needed to resume.
     """
     schema, headers = StructType.fromDDL(TABLES[table]), STORE_LOG_HEADERS[table]
-    layout = ", ".join(f"`{header}` {schema[column].dataType.simpleString()}" for header, column in headers.items())
-    lines = read_tsv(spark, folder, layout, line_breaks=True, pattern=_LOG_FILES)
-    rows = lines.withColumns({**_run_of_log_file(), "seq": F.monotonically_increasing_id()})
-    return rows.withColumnsRenamed(headers).selectExpr(*schema.names)
+    records = read_records(
+        spark, folder, list(headers), pathGlobFilter=_LOG_FILES, recursiveFileLookup=True, enforceSchema=False
+    )
+    values = {header: F.col(header).try_cast(schema[column].dataType) for header, column in headers.items()}
+    fault = F.when(F.col("malformed"), "cells")
+    for header, value in values.items():
+        fault = fault.when(value.isNull() & (F.isnotnull(header) | (header in _RESUME_CELLS[table])), header)
+    typed = {headers[header]: value for header, value in values.items()} | _run_of_log_file(F.col("file_name"))
+    rows = records.select(
+        *(value.alias(column) for column, value in typed.items()),
+        F.monotonically_increasing_id().alias("seq"),
+        fault.alias("fault"),
+        F.struct("file_name", *headers, F.col("value").alias("line")).alias("raw"),
+    )
+    return rows.select(*schema.names, "fault", "raw")
 
 
 def list_store_logs(spark: SparkSession, folder: str) -> DataFrame:
     """The ``store``, ``run_date`` and ``run_id`` of each file of ``read_store_logs``, also of one without records."""
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=_LOG_FILES, recursiveFileLookup=True)
-    return files.select(*(value.alias(name) for name, value in _run_of_log_file().items())).dropna().distinct()
+    run = _run_of_log_file(F.col("_metadata.file_name"))
+    return files.select(*(value.alias(name) for name, value in run.items())).dropna().distinct()
 
 
 def write_store_logs(log: DataFrame, folder: str, table: str = "page_log") -> None:
-    """Write a run log as the files of ``read_store_logs``, in a subfolder per day. No file may be there yet."""
+    """Write a run log as the files of ``read_store_logs``, in a subfolder per day. No file may be there yet.
+
+    A record with a ``fault`` keeps its cells as they were. If they do not fit the header, its whole text becomes the
+    note, so that it can swallow no later record.
+    """
     spark, day = log.sparkSession, F.date_format("run_date", "yyyyMMdd")
     filed = log.withColumn("file", F.hex(F.format_string("%s/%s_log_%s.txt", day, F.lower("store"), day)))
     records = filed.repartition("file").sortWithinPartitions("file", "run_id", "seq")
-    columns = (F.col(column).alias(header) for header, column in STORE_LOG_HEADERS[table].items())
+    columns = (_log_cell(log, header, column).alias(header) for header, column in STORE_LOG_HEADERS[table].items())
     drafts = TemporaryFolder(spark, folder)
     records.select("file", *columns).write.options(**WRITE_OPTIONS).partitionBy("file").csv(f"{drafts.path}/logs")
     for draft in matching(spark, f"{glob_literal(drafts.path)}/logs/file=*/part-*"):
@@ -137,16 +168,53 @@ def read_catalog_export(spark: SparkSession, folder: str, *, page_per_file: bool
     return pages.selectExpr("inline(products)")
 
 
-def _read_landed(spark: SparkSession, folder: str, kind: str, fields: Sequence[Field], day: date | None) -> DataFrame:
-    """Read the files of one kind. Those of other kinds, endings and days are never opened."""
+def landed_pattern(kind: str, day: date | None = None) -> str:
+    """The names of the crawl or inventory files of a day, or of any. Other files are never opened."""
     stamp = f"{day:%Y%m%d}" if day else _ANY_DAY
-    lines = read_by_header(spark, folder, fields, f"*_{kind}_{stamp}?*{ENDINGS[kind]}")
+    return f"*_{kind}_{stamp}?*{ENDINGS[kind]}"
+
+
+def with_landing_place(lines: DataFrame, kind: str) -> DataFrame:
+    """Add the store or site ``code`` and the ``run_date`` that each line's file was landed for.
+
+    Folders named ``store=<code>`` or ``site=<code>``, and ``run_date=<day>``, tell these; else the file's name does.
+    """
+    name = _unescaped(F.col("file_name"))
+    code, day = _code_and_day(name, kind)
+    place = {
+        "code": F.coalesce(_folder_value("(?:store|site)"), code),
+        "run_date": F.coalesce(_folder_value("run_date").try_cast("date"), day),
+    }
+    named = {"file_name": name, "raw": F.col("raw").withField("file_name", name)}
+    return lines.withColumns(place | named).where("run_date IS NOT NULL")
+
+
+def _read_landed(spark: SparkSession, folder: str, kind: str, fields: Sequence[Field], day: date | None) -> DataFrame:
+    lines = read_by_header(spark, folder, fields, landed_pattern(kind, day))
     code, run_date = _code_and_day(F.col("file_name"), kind)
     return lines.withColumns({"code": code, "run_date": run_date}).where("run_date IS NOT NULL")
 
 
-def _run_of_log_file() -> dict[str, Column]:
-    store, day = _code_and_day(F.col("_metadata.file_name"), "log")
+def _folder_value(key: str) -> Column:
+    # The path is a URI, and within it Spark has escaped the folder's value in the same way.
+    value = _unescaped(_unescaped(F.regexp_extract("file_path", f".*/{key}=([^/]*)/", 1)))
+    return F.nullif(value, F.lit(""))
+
+
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def _log_cell(log: DataFrame, header: str, column: str) -> Column:
+    if "fault" not in log.columns:
+        return F.col(column)
+    value = F.date_format(column, WRITE_OPTIONS["timestampFormat"]) if header == "time" else F.col(column)
+    kept = F.expr(f"if(fault = 'cells', {'raw.line' if header == 'note' else 'NULL'}, raw.`{header}`)")
+    return F.when(F.isnull("fault"), value.cast("string")).otherwise(kept)
+
+
+def _run_of_log_file(file_name: Column) -> dict[str, Column]:
+    store, day = _code_and_day(file_name, "log")
     return {"store": store, "run_date": day, "run_id": F.date_format(day, "yyyyMMdd").cast("bigint")}
 
 

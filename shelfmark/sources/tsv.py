@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.joins import broadcast_summary
+from shelfmark.sources.filesystem import glob_literal
 
 # Fields with tabs, quotes or line breaks are quoted, inner quotes are doubled and nothing is trimmed.
 DIALECT = {
@@ -21,6 +23,7 @@ DIALECT = {
 WRITE_OPTIONS = {**DIALECT, "emptyValue": "", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 _CELL = r'"(?:[^"]++|"")*+"|[^"\t][^\t]*+|'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_CELL})\t)*+"(?:[^"]++|"")*+\z'
 
 
 @dataclass(frozen=True)
@@ -37,16 +40,29 @@ class Field:
         return (self.name, *self.aliases)
 
 
-def read_tsv(
-    spark: SparkSession, path: str, schema: str, *, line_breaks: bool = False, pattern: str | None = None
-) -> DataFrame:
+def read_tsv(spark: SparkSession, path: str, schema: str, *, line_breaks: bool = False) -> DataFrame:
     """Read files of one layout, whatever their ending. A header that contradicts ``schema`` is an error.
 
-    With ``line_breaks`` a quoted field may span lines; each file is then read by a single task. With a
-    ``pattern``, files of that name are looked for in all subfolders.
+    With ``line_breaks`` a quoted field may span lines; each file is then read by a single task.
+    """
+    return spark.read.schema(schema).options(**DIALECT, multiLine=line_breaks, enforceSchema=False).csv(path)
+
+
+def read_records(spark: SparkSession, paths: str | Sequence[str], names: Sequence[str], **options) -> DataFrame:
+    """The records of files whose quoted fields may span lines, with every cell as text. No record is dropped.
+
+    Beside the columns ``names`` come ``file_path``, ``file_name`` and the record's text as ``value``. A ``malformed``
+    record has too many or too few cells, as one with an unclosed quote has. Each file is read by a single task.
     """
-    reader = spark.read.schema(schema).options(**DIALECT, multiLine=line_breaks, enforceSchema=False)
-    return reader.csv(path, pathGlobFilter=pattern, recursiveFileLookup=pattern is not None)
+    schema = ", ".join(f"`{name}` string" for name in (*names, "_corrupt"))
+    reader = spark.read.schema(schema).options(**DIALECT, multiLine=True, columnNameOfCorruptRecord="_corrupt")
+    return reader.options(columnPruning=False, **options).csv(paths).select(
+        *names,
+        "_metadata.file_path",
+        "_metadata.file_name",
+        F.coalesce("_corrupt", F.to_csv(F.struct(*names), WRITE_OPTIONS)).alias("value"),
+        F.isnotnull("_corrupt").alias("malformed"),
+    )
 
 
 def read_by_header(
@@ -64,12 +80,50 @@ def read_by_header(
     Raises:
         ValueError: a file has no spelling of a required field.
     """
-    text = spark.read.text(paths, pathGlobFilter=pattern, recursiveFileLookup=True).where("trim(value) != ''")
-    headers = broadcast_summary(_headers(text))
+    lines = with_origin(spark.read.text(paths, pathGlobFilter=pattern, recursiveFileLookup=True))
+    headers = broadcast_summary(survey_files(lines.where("in_first_split")).select("file_path", "header", "names"))
     _check_headers(headers, fields)
+    return by_header(lines, headers, fields)
+
+
+def with_origin(text: DataFrame) -> DataFrame:
+    """The lines of a text source or stream that are not blank, with the file that each comes from."""
+    origin = "_metadata.file_path", "_metadata.file_name", "_metadata.file_block_start = 0 AS in_first_split"
+    return text.where("trim(value) != ''").selectExpr("value", *origin)
+
+
+def survey_files(lines: DataFrame) -> DataFrame:
+    """Per file: its ``header``, the ``names`` in it, its ``line_count``, and if it ``has_breaks`` inside quotes."""
+    numbered = lines.withColumn("number", F.monotonically_increasing_id())
+    files = numbered.groupBy("file_path").agg(
+        F.expr("min_by(value, if(in_first_split, number, NULL)) AS header"),
+        (F.count("*") - 1).alias("line_count"),
+        F.bool_or(F.col("value").contains('"') & F.col("value").rlike(_ENDS_INSIDE_QUOTES)).alias("has_breaks"),
+    )
+    return files.withColumn("names", F.split(F.translate("header", '"\N{BYTE ORDER MARK}', ""), "\t"))
+
+
+def missing_columns(fields: Sequence[Field]) -> Column:
+    """The required fields that a surveyed file has no spelling of."""
+    lacking = (F.when(_position(field).isNull(), field.name) for field in fields if field.required)
+    return F.array_compact(F.array(*lacking))
+
+
+def whole_records(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines, except that the surveyed ``files`` with a line break inside quotes are read again as records."""
+    broken = files.where("has_breaks")
+    records = lines.join(broken, "file_path", "left_anti").select("value", "file_path", "file_name")
+    for width, uris in broken.groupBy(F.size("names")).agg(F.collect_list("file_path")).collect():
+        paths, names = [glob_literal(unquote(uri)) for uri in uris], [f"cell_{place}" for place in range(width)]
+        records = records.union(read_records(lines.sparkSession, paths, names).select(records.columns))
+    return records
+
+
+def by_header(lines: DataFrame, headers: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The table of ``read_by_header`` from the lines of the surveyed files in ``headers``."""
     positions = (_position(field).alias(field.name) for field in fields)
     layouts = headers.select("file_path", "header", F.size("names").alias("width"), *positions)
-    lines = text.select("value", "_metadata.file_path", "_metadata.file_name").join(layouts, "file_path")
+    lines = lines.select("value", "file_path", "file_name").join(layouts, "file_path")
     lines = lines.where("value != header").withColumn("cells", _cells(F.col("value")))
 
     raw = {field.name: F.nullif(F.get("cells", field.name), F.lit("")) for field in fields}
@@ -98,15 +152,6 @@ def _cells(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, "\t")).when(is_well_formed, F.transform(quoted, unquoted))
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """The first line of each file, and the column names in it."""
-    numbered = lines.where("_metadata.file_block_start = 0").select(
-        "value", "_metadata.file_path", F.monotonically_increasing_id().alias("line")
-    )
-    headers = numbered.groupBy("file_path").agg(F.min_by("value", "line").alias("header"))
-    return headers.withColumn("names", F.split(F.translate("header", '"\N{BYTE ORDER MARK}', ""), "\t"))
-
-
 def _position(field: Field) -> Column:
     found = [F.nullif(F.array_position("names", spelling), F.lit(0)) for spelling in field.spellings]
     return (F.coalesce(*found) - 1).cast("int")

@@ -42,6 +42,9 @@ def publish_stream(products: DataFrame, inputs: Inputs, outputs: Outputs) -> Dat
 def publish_arriving_products(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_step: int | None = None
 ) -> DataFrame:
-    """Publish the catalog files that have arrived since the last call. See ``publish_stream``."""
-    inputs = Inputs(spark, data_dir)
-    return publish_stream(inputs.stream("catalog_products", files_per_step), inputs, Outputs(spark, out_dir))
+    """Publish the catalog files that have arrived since the last call.
+
+    The tables of ``publish_stream`` lie in the subfolder ``stream_publish``.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir, "stream_publish")
+    return publish_stream(inputs.stream("catalog_products", files_per_step), inputs, outputs)

@@ -3,6 +3,7 @@
 import json
 from datetime import timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -10,8 +11,8 @@ from shelfmark.operators.catalog import flat_variants
 from shelfmark.operators.delivery import SaveLimits
 from shelfmark.plans import repricing
 from shelfmark.plans.announcing import reprice_save_announce
-from shelfmark.schemas import TABLES
-from shelfmark.sources.outputs import Outputs
+from shelfmark.plans.consumed_lists import ChangedListError
+from shelfmark.plans.snapshots import stored_catalog
 from tests.support import (
     SkippingClock,
     assert_same_rows,
@@ -34,7 +35,7 @@ def test_if_every_save_works_all_actions_go_out_flush_by_flush(spark, awkward_di
     batch_ids = [row[-1] for row in listed(sent, "store", "work_no", "batch_id")]
     assert batch_ids == [number for size in sizes for number in range(size)]
     checkpoint = ["store", "tier", "done_count", "note"]
-    assert listed(spark.read.parquet(f"{out_dir}/price_log"), *checkpoint) == listed(flushes, *checkpoint)
+    assert listed(spark.read.parquet(f"{out_dir}/announcing/price_log"), *checkpoint) == listed(flushes, *checkpoint)
 
 
 def test_a_large_flush_is_cut_into_calls(spark, tmp_path):
@@ -83,11 +84,24 @@ def test_only_what_the_storefront_took_is_announced_and_nothing_is_done_twice(sp
     assert listed(run("AA"), "call_no", "batch_id", "variant_id", "price") == [(0, 0, 1, 24), (0, 1, 3, 24)]
     assert listed(run("BB"), "call_no", "batch_id", "variant_id") == [(0, 0, 6)]
     assert journal.read_text().splitlines() == ["1", "2", "1_1 3_3", "6", "6_6"]
-    assert listed(spark.read.parquet(f"{out_dir}/unconfirmed"), "work_no", "doubt") == [
+    assert listed(spark.read.parquet(f"{out_dir}/announcing/unconfirmed"), "work_no", "doubt") == [
         (2, "failed"),
         (3, "after_failed"),
         (5, "deferred"),
         (6, "after_deferred"),
     ]
-    stored = flat_variants(Outputs(spark, out_dir).latest("catalog", TABLES["catalog_products"]), "price")
+    stored = flat_variants(stored_catalog(spark, out_dir), "price")
     assert dict(listed(stored, "variant_id", "price")) == prices | {1: 24, 6: 24}
+
+
+def test_a_second_list_is_refused_until_it_gets_a_run_of_its_own(spark, tmp_path, out_dir):
+    def run(cost: int, **options):
+        shop = {"store_profiles": [profile(variant_grain=True)], "catalog_products": [product(1, variant(1))]}
+        data_dir = write_tables(tmp_path / uuid4().hex, pending_updates=[update(1, 1, cost)], **shop)
+        clients = lambda change: None, lambda call: "{}"
+        return reprice_save_announce(spark, data_dir, *clients, out_dir, clock=SkippingClock(), **options)
+
+    assert listed(run(10), "price") == [(24,)]
+    with pytest.raises(ChangedListError, match="another list of AA"):
+        run(0)
+    assert listed(run(0, run="evening"), "action", "price") == [("delete", 24)]

@@ -10,9 +10,8 @@ from shelfmark.operators.catalog import flat_variants
 from shelfmark.operators.planning import PlanRules
 from shelfmark.plans import daily_run
 from shelfmark.plans.daily_run import daily_repricing_run
-from shelfmark.schemas import TABLES
+from shelfmark.plans.snapshots import stored_catalog
 from shelfmark.sources.inputs import Inputs
-from shelfmark.sources.outputs import Outputs
 from tests.support import (
     DAY,
     ISBN13,
@@ -35,7 +34,7 @@ def test_a_run_that_stops_and_fails_ends_like_an_unbroken_one(spark, awkward_dir
     partial = daily_repricing_run(spark, awkward_dir, broken, last_tier=1)
     assert max(bag(partial, "last_tier")) == (1,)
     held_back = expected.where("last_tier > 1").select("store")
-    catalogs = snapshot(spark, broken), Inputs(spark, awkward_dir).table("catalog_products")
+    catalogs = stored_catalog(spark, broken), Inputs(spark, awkward_dir).table("catalog_products")
     assert_same_rows(*(catalog.join(held_back, "store", "left_semi") for catalog in catalogs))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk lost"):
         patch.setattr(daily_run, "rebuild_offers", fail)
@@ -46,14 +45,14 @@ def test_a_run_that_stops_and_fails_ends_like_an_unbroken_one(spark, awkward_dir
         patch.setattr(repricing, "apply_updates", fail)
         assert_same_rows(daily_repricing_run(spark, awkward_dir, broken, rules=PlanRules(gap_threshold=500)), expected)
     for table in ("changes", "feed_requests", "insert_requests"):
-        stored = spark.read.parquet(f"{broken}/{table}")
+        stored = spark.read.parquet(f"{broken}/daily_run/{table}")
         assert not stored.isEmpty()
-        assert_same_rows(stored, spark.read.parquet(f"{unbroken}/{table}"))
-    assert_same_rows(snapshot(spark, broken), snapshot(spark, unbroken))
+        assert_same_rows(stored, spark.read.parquet(f"{unbroken}/daily_run/{table}"))
+    assert_same_rows(stored_catalog(spark, broken), stored_catalog(spark, unbroken))
 
     assert_same_rows(daily_repricing_run(spark, awkward_dir, broken), expected)
-    logs = [spark.read.parquet(f"{run}/price_log").drop("seq", "logged_at", "version") for run in (broken, unbroken)]
-    assert_same_rows(*logs)
+    logs = [spark.read.parquet(f"{run}/daily_run/price_log") for run in (broken, unbroken)]
+    assert_same_rows(*(log.drop("seq", "logged_at", "version") for log in logs))
 
 
 def test_a_chosen_day_gives_updates_inserts_and_a_report_of_idle_stores(spark, tmp_path, out_dir):
@@ -78,15 +77,11 @@ def test_a_chosen_day_gives_updates_inserts_and_a_report_of_idle_stores(spark, t
     result = daily_repricing_run(spark, data_dir, out_dir, stores=["AA", "BB"], day=DAY)
 
     assert set(bag(result, "variant_id", "old_price", "new_price")) == {(1, 20, 24), (2, 20, 24)}
-    updates = spark.read.parquet(f"{out_dir}/feed_requests")
+    updates = spark.read.parquet(f"{out_dir}/daily_run/feed_requests")
     assert list(bag(updates, "action", "feed_ids")) == [("update", ("online:en:US:1", "online:en:US:2"))]
-    (entry,) = json.loads(spark.read.parquet(f"{out_dir}/insert_requests").first().body)["entries"]
+    (entry,) = json.loads(spark.read.parquet(f"{out_dir}/daily_run/insert_requests").first().body)["entries"]
     assert (entry["product"]["offerId"], entry["product"]["price"]["value"]) == ("2", 24)
-    assert list(bag(spark.read.parquet(f"{out_dir}/empty_plans"), "store", "run_date")) == [("BB", DAY)]
-
-
-def snapshot(spark, out_dir):
-    return Outputs(spark, out_dir).latest("catalog", TABLES["catalog_products"])
+    assert list(bag(spark.read.parquet(f"{out_dir}/daily_run/empty_plans"), "store", "run_date")) == [("BB", DAY)]
 
 
 def test_runs_store_by_store_leave_the_snapshot_that_their_inserts_link_to(spark, tmp_path):
@@ -103,10 +98,10 @@ def test_runs_store_by_store_leave_the_snapshot_that_their_inserts_link_to(spark
     for stores in (["AA"], ["BB"], None):
         daily_repricing_run(spark, data_dir, apart, stores=stores)
 
-    catalog = snapshot(spark, apart)
-    assert_same_rows(catalog, snapshot(spark, together))
+    catalog = stored_catalog(spark, apart)
+    assert_same_rows(catalog, stored_catalog(spark, together))
     assert set(bag(flat_variants(catalog, "price"), "variant_id", "price")) == {(1, 24), (5, 34), (2, 34)}
-    (entry,) = json.loads(spark.read.parquet(f"{apart}/insert_requests").first().body)["entries"]
+    (entry,) = json.loads(spark.read.parquet(f"{apart}/daily_run/insert_requests").first().body)["entries"]
     assert entry["product"]["link"] == "https://books.example/tides?variant=1"
     assert catalog.where("id = 1").first().handle == "tides"
 
@@ -120,6 +115,7 @@ def test_an_empty_plan_leaves_a_snapshot_and_older_days_are_checked_only_if_need
         catalog_products=[product(1, variant(1))],
     )
     assert daily_repricing_run(spark, data_dir, out_dir).isEmpty()
-    assert bag(snapshot(spark, out_dir), "id") == {(1,): 1}
-    assert list(bag(spark.read.parquet(f"{out_dir}/empty_plans"), "run_date")) == [(days[1],)]
-    assert set(bag(spark.read.parquet(f"{out_dir}/rejected_inventory"), "run_date")) == {(days[1],), (days[2],)}
+    assert bag(stored_catalog(spark, out_dir), "id") == {(1,): 1}
+    assert list(bag(spark.read.parquet(f"{out_dir}/daily_run/empty_plans"), "run_date")) == [(days[1],)]
+    rejected = spark.read.parquet(f"{out_dir}/daily_run/rejected_inventory")
+    assert set(bag(rejected, "run_date")) == {(days[1],), (days[2],)}

@@ -7,10 +7,14 @@ import pytest
 
 from shelfmark.operators import repricing
 from shelfmark.operators.catalog import flat_variants
+from shelfmark.plans.consumed_lists import ChangedListError
 from shelfmark.plans.file_jobs import apply_update_files, resume_from_log_files
 from shelfmark.plans.planning import plan_repricing
+from shelfmark.plans.snapshots import stored_catalog
+from shelfmark.sources import hand_offs
 from tests.support import (
     DAY,
+    assert_same_rows,
     dying_at_write,
     fail,
     listed,
@@ -37,7 +41,7 @@ def test_both_layouts_form_one_list_and_every_line_is_accounted_for(spark, tmp_p
         write_lines(files / other_day, ["never opened"])
     data_dir = write_tables(tmp_path / "data", catalog_products=[product(1, variant(1, 20, 7), variant(2))])
 
-    with dying_at_write("catalog", 1):
+    with dying_at_write("catalog", 2):
         apply_update_files(spark, data_dir, str(files), DAY, out_dir)
     monkeypatch.setattr(repricing, "apply_updates", fail)
     lines = apply_update_files(spark, data_dir, str(files), DAY, out_dir)
@@ -48,14 +52,57 @@ def test_both_layouts_form_one_list_and_every_line_is_accounted_for(spark, tmp_p
         ("sold_out", 1, 1, 1, 1, 20, 0),
         ("unknown", 9, 1, 3, 2, None, None),
     ]
-    assert listed(spark.read.parquet(f"{out_dir}/unreadable_lines/version=1"), "fault", "line") == [
+    assert listed(spark.read.parquet(f"{out_dir}/update_files/unreadable_lines/version=1"), "fault", "line") == [
         ("basic_price", "1\t2\t$10\t4")
     ]
-    assert listed(flat_variants(spark.read.parquet(f"{out_dir}/catalog"), "price"), "price") == [(20,), (24,)]
+    assert listed(flat_variants(stored_catalog(spark, out_dir), "price"), "price") == [(20,), (24,)]
     with pytest.raises(FileNotFoundError, match="no update list"):
         apply_update_files(spark, data_dir, str(files), DAY + timedelta(days=1))
 
 
+def test_a_late_and_a_corrected_file_end_as_if_they_had_been_there_all_along(spark, tmp_path, out_dir, monkeypatch):
+    files, at_once = tmp_path / "lists", str(tmp_path / "at_once")
+    first, late = files / "aa_update_price_list_20240301.csv", files / f"store=AA/run_date={DAY}/late.csv"
+    shelf = [variant(1, 20, 7), variant(2, None, None), variant(3, 20, 7), variant(4, 20, 7)]
+    data_dir = write_tables(tmp_path / "data", catalog_products=[product(1, *shelf)])
+    write_lines(first, SHORT_HEADER, [1, 1, 10, 4], [1, 2, 10, 4], [1, 4, 10, 4])
+    apply_update_files(spark, data_dir, str(files), DAY, out_dir)
+
+    # Variant 1 gets another cost, 2 is withdrawn, 3 is new, and 4 now sells out before it is repriced.
+    corrected, added = [[1, 1, 20, 4], [1, 4, 10, 4]], [[1, 3, 10, 4], [1, 4, 0, 9]]
+    write_lines(first, SHORT_HEADER, *corrected)
+    write_lines(late, SHORT_HEADER, *added)
+    with pytest.raises(ChangedListError, match=r"AA for 2024-03-01 .*20240301\.csv, .*late\.csv"):
+        apply_update_files(spark, data_dir, str(files), DAY, out_dir, revise=False)
+    revised = apply_update_files(spark, data_dir, str(files), DAY, out_dir)
+    assert_same_rows(revised, apply_update_files(spark, data_dir, str(files), DAY, at_once))
+    assert_same_rows(stored_catalog(spark, out_dir), stored_catalog(spark, at_once))
+    states = flat_variants(stored_catalog(spark, out_dir), "price", stock="inventory_quantity")
+    assert listed(states, "variant_id", "price", "stock") == [(1, 34, 7), (2, None, None), (3, 24, 7), (4, 24, 3)]
+
+    write_lines(first, SHORT_HEADER, *added)
+    write_lines(late, SHORT_HEADER, *corrected)
+    monkeypatch.setattr(repricing, "apply_updates", fail)
+    assert_same_rows(apply_update_files(spark, data_dir, str(files), DAY, out_dir, revise=False), revised)
+    manifest = spark.read.parquet(f"{out_dir}/update_files/consumed_files")
+    assert listed(manifest, "revision", "line_count") == [(0, 3), (1, 2), (1, 2)]
+
+
+def test_an_emptied_list_is_undone_except_where_a_later_day_has_built_on_it(spark, tmp_path, out_dir):
+    def apply(day, *lines):
+        write_lines(tmp_path / f"lists/aa_update_price_list_{day:%Y%m%d}.csv", SHORT_HEADER, *lines)
+        return apply_update_files(spark, data_dir, f"{tmp_path}/lists", day, out_dir, stores=["AA"])
+
+    data_dir = write_tables(tmp_path / "data", catalog_products=[product(1, variant(1), variant(2))])
+    write_lines(tmp_path / "lists/bb_update_price_list_20240301.csv", ["a broken header"], ["never opened"])
+    apply(DAY, [1, 1, 10, 4], [1, 2, 10, 4])
+    assert listed(apply(DAY + timedelta(days=1), [1, 2, 20, 4]), "old_price", "new_price") == [(24, 34)]
+    assert apply(DAY).isEmpty()
+    assert listed(flat_variants(stored_catalog(spark, out_dir), "price"), "variant_id", "price") == [(1, 20), (2, 34)]
+    superseded = spark.read.parquet(f"{out_dir}/update_files/superseded_variants")
+    assert listed(superseded, "run_date", "variant_id", "price") == [(DAY, 2, 20)]
+
+
 def test_a_stored_plan_is_such_a_list_whatever_its_store_is_called(spark, tmp_path, out_dir):
     store = "A+B: 5%"
     data_dir = write_tables(
@@ -94,7 +141,7 @@ def test_runs_are_finished_from_their_latest_log_files_and_only_once(spark, tmp_
         ("price", "AA", DAY, 1, None, 2, 1, 2),
         ("price", "BB", DAY, 0, None, 0, 0, 1),
     ]
-    copies = [f"{out_dir}/{kind}_log_files/version=1" for kind in ("page", "price")]
+    copies = [f"{out_dir}/log_files/{kind}_log_files/version=1" for kind in ("page", "price")]
     copied = Path(copies[0], "20240301/aa_log_20240301.txt").read_text()
     assert copied.startswith("\t".join(pages)) and '"said ""no""\nand left"' in copied
     second = resume_from_log_files(spark, data_dir, *copies, out_dir, page_size=1)
@@ -102,3 +149,41 @@ def test_runs_are_finished_from_their_latest_log_files_and_only_once(spark, tmp_
         *[(6, 0), (2, 0)],
         *[(2, 0), (1, 0)],
     ]
+
+
+def test_an_unreadable_log_record_is_set_aside_and_never_restarts_a_store(spark, tmp_path, out_dir):
+    # Deliberately corrupted records: a fraction as page, an empty page, a cell too many, and a cut-off quoted note.
+    time, cut_off = "2024-03-01 12:00:00", '3\t3\t4\t4\t"the write\nstopped he'
+    pages, prices = "num page end size note time".split(), "group id index size note time".split()
+    records = [[3, 1, 4, 4, "Done", time], [3, "2.0", 4, 4, "Done", time], [3, "", 4, 4, "a\tb", time], [*"1234567"]]
+    write_lines(tmp_path / "pages/aa_log_20240301.txt", pages, *records)
+    with (tmp_path / "pages/aa_log_20240301.txt").open("a") as file:
+        file.write(cut_off)
+    write_lines(tmp_path / "pages/bb_log_20240301.txt", pages, [3, "x", 4, 4, "Done", time])
+    checkpoints = [[2, 1, 1, 3, "lost", time], [2, 2, "?", 3, "Done", time]]
+    write_lines(tmp_path / "prices/aa_log_20240301.txt", prices, *checkpoints)
+    stores = {1: "AA", 2: "AA", 3: "AA", 4: "BB"}
+    data_dir = write_tables(
+        tmp_path / "data",
+        store_profiles=[profile(store, sku_check=False) for store in ("AA", "BB")],
+        catalog_products=[product(n, variant(n), variant(10 + n), store=store) for n, store in stores.items()],
+        pending_updates=[update(1, 1, 10)],
+    )
+
+    first = resume_from_log_files(spark, data_dir, f"{tmp_path}/pages", f"{tmp_path}/prices", out_dir, page_size=1)
+    assert listed(first) == [
+        ("page", "AA", DAY, 5, 2, None, None, 2),
+        ("page", "BB", DAY, 1, None, None, None, None),
+        ("price", "AA", DAY, 2, None, None, None, None),
+    ]
+    assert listed(spark.read.parquet(f"{out_dir}/log_files/insert_requests"), "store", "page") == [("AA", 2), ("AA", 3)]
+    assert listed(spark.read.parquet(f"{out_dir}/log_files/unreadable_page_records"), "store", "fault", "line") == [
+        ("AA", "cells", "\t".join("1234567")),
+        ("AA", "cells", cut_off),
+        ("AA", "page", f'3\t\t4\t4\t"a\tb"\t{time}'),
+        ("AA", "page", f"3\t2.0\t4\t4\tDone\t{time}"),
+        ("BB", "page", f"3\tx\t4\t4\tDone\t{time}"),
+    ]
+    copied = hand_offs.read_store_logs(spark, f"{out_dir}/log_files/page_log_files/version=1").orderBy("seq").collect()
+    assert [record.page for record in copied if not record.fault] == [1, 2, 3, 4]
+    assert (copied[1].raw.page, copied[4].raw.note) == ("2.0", cut_off)

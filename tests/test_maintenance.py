@@ -9,6 +9,7 @@ from shelfmark.operators.constraints import Constraints, find_violations
 from shelfmark.operators.run_logs import page_restarts
 from shelfmark.operators.table_edits import update_rows
 from shelfmark.plans import feed, maintenance, price_tables
+from shelfmark.plans.snapshots import stored_catalog
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.named_tables import NamedTable, table_names
 from shelfmark.sources.outputs import Outputs
@@ -27,16 +28,19 @@ from tests.support import DAY, NOON, assert_same_rows, bag, frame, page_row, pro
 def test_an_edit_changes_one_column_of_the_snapshot(spark, awkward_dir, out_dir, job, table, snapshot, column):
     job(spark, awkward_dir, out_dir)
     before = Inputs(spark, awkward_dir).table(table).distinct()
-    after = spark.read.parquet(f"{out_dir}/{snapshot}/version=1")
+    if snapshot == "catalog":
+        after, folder = stored_catalog(spark, out_dir), f"{out_dir}/{job.__name__}"
+    else:
+        after, folder = spark.read.parquet(f"{out_dir}/{snapshot}/version=1"), out_dir
     assert after.dtypes == before.dtypes
     assert_same_rows(after.drop(column), before.drop(column))
     assert bag(after, column) != bag(before, column)
-    assert not spark.read.parquet(f"{out_dir}/rejected_requests").isEmpty()
+    assert not spark.read.parquet(f"{folder}/rejected_requests").isEmpty()
 
 
 def test_edited_variants_keep_their_order_and_other_fields(spark, awkward_dir, out_dir):
     listed = maintenance.update_variants(spark, awkward_dir, out_dir)
-    after = spark.read.parquet(f"{out_dir}/catalog")
+    after = stored_catalog(spark, out_dir)
     assert_same_rows(flat_variants(after, "price", quantity="inventory_quantity"), listed.drop("updated_at"))
     kept = ["variants.id", "variants.sku", "variants.compare_at_price"]
     assert_same_rows(after.select(*kept), Inputs(spark, awkward_dir).table("catalog_products").select(*kept))
@@ -61,7 +65,7 @@ def test_every_listed_product_is_deleted_and_misses_are_reported(spark, tmp_path
     catalog = [product(n, variant(n)) for n in (1, 2, 3)]
     data_dir = write_tables(tmp_path / "data", catalog_products=catalog, edit_requests=requests * 2)
     assert list(bag(maintenance.delete_products(spark, data_dir, out_dir), "product_id")) == [(3,)]
-    assert bag(spark.read.parquet(f"{out_dir}/rejected_requests"), "edit_id") == {(2,): 1, (3,): 1}
+    assert bag(spark.read.parquet(f"{out_dir}/delete_products/rejected_requests"), "edit_id") == {(2,): 1, (3,): 1}
 
 
 def test_expiration_is_sixty_days_after_now_in_utc(spark, awkward_dir):

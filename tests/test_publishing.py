@@ -12,6 +12,7 @@ from shelfmark.operators.migration import OUTCOME_COLUMNS, migrate
 from shelfmark.plans import cleanup, offers, publishing
 from shelfmark.plans.reinsertion import reinsert_missing_offers
 from shelfmark.plans.republishing import SOURCES, republish_with_write_back
+from shelfmark.plans.snapshots import stored_catalog
 from shelfmark.sources.inputs import Inputs
 from tests.support import (
     ISBN13,
@@ -60,11 +61,11 @@ def old_style_dir(spark, tmp_path_factory):
 
 def test_a_product_migrates_wholly_or_not_at_all(spark, old_style_dir, out_dir):
     cleanup.migrate_catalog(spark, old_style_dir, out_dir)
-    failures = bag(spark.read.parquet(f"{out_dir}/failed_migrations"), "product_id", "migration_error")
+    failures = bag(spark.read.parquet(f"{out_dir}/migration/failed_migrations"), "product_id", "migration_error")
     assert set(failures) == {(2, "variant_count"), (3, "barcode"), (4, "title"), (5, "sku")}
 
     inputs = Inputs(spark, old_style_dir)
-    snapshot = spark.read.parquet(f"{out_dir}/catalog/version=1")
+    snapshot = stored_catalog(spark, out_dir)
     assert_same_rows(snapshot.where("id != 1"), inputs.table("catalog_products").where("id != 1"))
     assert bag(verify_part_numbers(snapshot.where("id = 1")), "verdict") == {("match",): 2}
     again = migrate(snapshot, inputs.table("product_metafields"), inputs.profiles)
@@ -113,11 +114,11 @@ def test_every_refusal_is_reinserted_or_set_aside(spark, awkward_dir, out_dir):
     refusals = reinsert_missing_offers(spark, awkward_dir, out_dir)
     inserted = [
         (request.store, f"online:en:US:{entry['product']['offerId']}")
-        for request in spark.read.parquet(f"{out_dir}/insert_requests").collect()
+        for request in spark.read.parquet(f"{out_dir}/reinsertion/insert_requests").collect()
         for entry in json.loads(request.body)["entries"]
     ]
     assert inserted and sorted(inserted) == sorted(bag(refusals.where("rebuilt"), "store", "feed_id"))
-    lost = spark.read.parquet(f"{out_dir}/lost_offers")
+    lost = spark.read.parquet(f"{out_dir}/reinsertion/lost_offers")
     assert bag(lost, "store", "feed_id") == bag(refusals.where("NOT rebuilt"), "store", "feed_id")
 
 
@@ -151,7 +152,7 @@ def test_a_publication_that_stops_and_fails_stores_each_offer_once(spark, awkwar
             publish(start_page=2)
 
     assert_same_rows(publish(pages_per_step=6), expected)
-    log = spark.read.parquet(f"{out_dir}/page_log")
+    log = spark.read.parquet(f"{out_dir}/publication/page_log")
     all_pages = publishing.catalog_pages(spark, awkward_dir, page_size=10)
     assert bag(log.where("note = 'Done'"), "store", "page") == bag(all_pages, "store", "page")
     assert set(bag(log.where("note != 'Done'"), "page", "note")) == {(2, "Write failed: disk lost")}
@@ -170,7 +171,7 @@ def test_a_store_and_page_range_migrates_only_its_own_products(spark, tmp_path,
         catalog_products=[old_product(number, "BB" if number % 2 else "AA") for number in range(12)],
     )
     publishing.publish_catalog(spark, data_dir, out_dir, stores=["AA"], start_page=2, end_page=2, page_size=2)
-    catalog = spark.read.parquet(f"{out_dir}/catalog")
+    catalog = stored_catalog(spark, out_dir)
     assert catalog.count() == 12 and set(bag(catalog.where("handle LIKE 'tides%'"), "id")) == {(4,), (6,)}
 
 
@@ -179,8 +180,8 @@ def test_a_crash_under_default_settings_keeps_the_finished_steps(spark, tmp_path
     data_dir = write_tables(tmp_path / "data", catalog_products=catalog)
     with dying_at_write("page_log", 2):
         publishing.publish_catalog(spark, data_dir, out_dir, page_size=1)
-    assert spark.read.parquet(f"{out_dir}/page_log").count() == publishing.MIN_STEP_PAGES
-    finished = set(Path(out_dir, "insert_requests", "store=AA", "pages_before=0").iterdir())
+    assert spark.read.parquet(f"{out_dir}/publication/page_log").count() == publishing.MIN_STEP_PAGES
+    finished = set(Path(out_dir, "publication", "insert_requests", "store=AA", "pages_before=0").iterdir())
     offered = publishing.publish_catalog(spark, data_dir, out_dir, page_size=1)
     assert bag(offered, "page") == {(page,): 1 for page in range(1, 41)}
     assert all(file.exists() for file in finished)
@@ -210,7 +211,7 @@ def test_each_source_of_offers_saves_the_migrations_behind_them(spark, owing_dir
     links = {f"https://books.example/tides-{number // 10}?variant={number}" for number in offered}
     assert set(bag(result.where("migrated"), "product_id")) == {(number // 10,) for number in offered}
     assert result.count() == 12 and {row.link for row in result.collect()} == links | {None}
-    requests = spark.read.parquet(f"{out_dir}/insert_requests").collect()
+    requests = spark.read.parquet(f"{out_dir}/republishing/insert_requests").collect()
     assert {entry["product"]["link"] for row in requests for entry in json.loads(row.body)["entries"]} == links
     if sources == SOURCES:
         again = republish_with_write_back(spark, owing_dir, out_dir, page_size=5)
@@ -231,7 +232,8 @@ def test_resuming_publishes_the_pages_left_and_then_nothing(spark, tmp_path, out
     data_dir = write_tables(tmp_path / "data", catalog_products=catalog, page_log=log)
     assert bag(publishing.resume_publishing(spark, data_dir, out_dir, page_size=2), "page") == {(n,): 2 for n in pages}
     assert publishing.resume_publishing(spark, data_dir, out_dir, page_size=2).isEmpty()
-    assert bag(spark.read.parquet(f"{out_dir}/insert_requests"), "page") == {(n,): 1 for n in pages}
+    requests = spark.read.parquet(f"{out_dir}/resumed_publication/insert_requests")
+    assert bag(requests, "page") == {(n,): 1 for n in pages}
 
 
 def test_repeated_write_failures_cost_no_page(spark, tmp_path, out_dir, monkeypatch):
@@ -260,4 +262,4 @@ def test_a_resumed_run_that_dies_before_logging_stores_each_page_once(spark, tmp
         patch.setattr(run_logs, "as_log_rows", fail)
         publishing.resume_publishing(spark, data_dir, out_dir, page_size=1)
     publishing.resume_publishing(spark, data_dir, out_dir, page_size=1)
-    assert bag(spark.read.parquet(f"{out_dir}/insert_requests"), "page") == {(2,): 1, (3,): 1}
+    assert bag(spark.read.parquet(f"{out_dir}/resumed_publication/insert_requests"), "page") == {(2,): 1, (3,): 1}

@@ -7,6 +7,7 @@ from itertools import groupby
 import pytest
 
 from shelfmark.plans import repricing
+from shelfmark.plans.snapshots import stored_catalog
 from tests.awkward_data import awkward_tables
 from tests.support import bag, money, write_tables
 
@@ -72,6 +73,6 @@ def test_feed_actions_and_the_next_catalog(spark, tmp_path, out_dir, seed):
     assert bag(actions.selectExpr("store", "work_no", "variant_id", "price", "availability = 'in stock'")) == expected
 
     repricing.apply_repricing(spark, data_dir, out_dir)
-    stored = spark.read.parquet(f"{out_dir}/catalog").selectExpr("inline(variants)")
+    stored = stored_catalog(spark, out_dir).selectExpr("inline(variants)")
     state = ["id", "price", "inventory_quantity"]
     assert bag(stored, *state) == Counter(tuple(map(it.get, state)) for variants in shop.values() for it in variants)

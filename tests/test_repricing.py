@@ -13,6 +13,7 @@ from shelfmark.operators.flushes import plan_flushes
 from shelfmark.operators.repricing import apply_updates
 from shelfmark.operators.work_order import order_work
 from shelfmark.plans import repricing
+from shelfmark.plans.snapshots import stored_catalog
 from shelfmark.sources.inputs import Inputs
 from tests.support import assert_same_rows, bag, fail, money, product, run_sql, update, variant, write_tables
 
@@ -50,11 +51,11 @@ def test_later_updates_see_earlier_effects(spark, shop_dir, out_dir):
         (5, 21, "unchanged", 24, 24, 0),
         (6, 99, "unknown", None, None, None),
     ]
-    rejected = spark.read.parquet(f"{out_dir}/rejected_updates")
+    rejected = spark.read.parquet(f"{out_dir}/repricing/rejected_updates")
     assert set(bag(rejected, "variant_id", "reject_reason")) == {(31, "tier"), (99, "variant"), (41, "variant")}
 
     before = Inputs(spark, shop_dir).table("catalog_products")
-    after = spark.read.parquet(f"{out_dir}/catalog/version=1")
+    after = stored_catalog(spark, out_dir)
     assert_same_rows(after.where("id != 1"), before.where("id != 1"))
     first, second = after.where("id = 1").first().variants
     assert (first.id, first.price, first.inventory_quantity, first.sku, second.price) == (11, 34, 3, "AA-B-01", 33)
@@ -110,7 +111,7 @@ def test_long_stretches_of_one_variant_end_the_same(spark, tmp_path):
 
 def test_a_bare_cost_list_reaches_the_snapshot(spark, shop_dir, out_dir):
     repricing.apply_cost_list(spark, shop_dir, out_dir)
-    variants = flat_variants(spark.read.parquet(f"{out_dir}/catalog"), "price", "inventory_quantity")
+    variants = flat_variants(stored_catalog(spark, out_dir), "price", "inventory_quantity")
     states = set(bag(variants, "variant_id", "price", "inventory_quantity"))
     assert states == {(11, 34, 3), (12, 33, 3), (21, 24, 0), (22, 40, 1), (31, 24, 1), (32, 50, 1), (41, 10, 1)}
 
@@ -184,8 +185,8 @@ def test_a_restart_stores_its_changes_once_and_the_next_finds_nothing_left(spark
         patch.setattr(run_logs, "as_log_rows", fail)
         repricing.resume_repricing(spark, awkward_dir, out_dir)
     left = repricing.resume_repricing(spark, awkward_dir, out_dir)
-    assert_same_rows(spark.read.parquet(f"{out_dir}/changes").select(*left.columns), left)
+    assert_same_rows(spark.read.parquet(f"{out_dir}/resumed_repricing/changes").select(*left.columns), left)
     original = Inputs(spark, awkward_dir).table("price_log")
-    appended = spark.read.parquet(f"{out_dir}/price_log").join(original, "seq", "left_anti")
+    appended = spark.read.parquet(f"{out_dir}/resumed_repricing/price_log").join(original, "seq", "left_anti")
     assert bag(appended, "store", "tier", "note") == {(*tier, "Done"): 1 for tier in bag(left, "store", "tier")}
     assert repricing.resume_repricing(spark, awkward_dir, out_dir).isEmpty()

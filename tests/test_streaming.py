@@ -128,9 +128,9 @@ def test_streamed_products_end_in_a_request_or_among_the_rejected(spark, awkward
     outcomes = publishing.publish_arriving_products(spark, awkward_dir, out_dir)
     sent = [
         f"online:en:US:{entry['product']['offerId']}"
-        for request in spark.read.parquet(f"{out_dir}/insert_requests").collect()
+        for request in spark.read.parquet(f"{out_dir}/stream_publish/insert_requests").collect()
         for entry in json.loads(request.body)["entries"]
     ]
     assert sorted(sent) == sorted(feed_id for row in outcomes.collect() for feed_id in row.feed_ids)
-    rejected = bag(spark.read.parquet(f"{out_dir}/rejected_products"), "product_id", "reject_reason")
+    rejected = bag(spark.read.parquet(f"{out_dir}/stream_publish/rejected_products"), "product_id", "reject_reason")
     assert rejected == bag(outcomes.where("offer_count = 0"), "product_id", "outcome")
