@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.llm.batches import map_rows
 from shelfmark.llm.feistel import permute
 from shelfmark.llm.prefix_sums import with_sum_before
-from shelfmark.llm.shared_files import create_file, open_file
 from shelfmark.llm.tokenization import Encoder
 from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.sources import filesystem
+from shelfmark.sources.shared_files import create_file, open_file
 from shelfmark.workspace import materialize, scratch_scope
 
 
@@ -145,7 +145,9 @@ def read_training_shards(spark: SparkSession, folder: str, first_slot: int = 0)
             for slot, ids in enumerate(read_sequences(folder, first, end), first):
                 yield slot, ids.tobytes()
 
-    return map_rows(spark.range(first_slot // layout.shard_sequences, layout.shards), read, "slot long, ids binary")
+    shards = spark.range(first_slot // layout.shard_sequences, layout.shards)
+    # Spark takes these rows to be as few as the shard numbers, and would broadcast them in a join.
+    return map_rows(shards, read, "slot long, ids binary").hint("merge")
 
 
 def _sequences(documents: Iterator[tuple], length: int) -> Iterator[tuple[np.ndarray, list, int]]:

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.batches import map_rows
 from shelfmark.llm.seekable_zstd import SeekableReader, SeekableWriter
-from shelfmark.llm.shared_files import create_file, open_file
 from shelfmark.llm.warc_records import format_record, parse_record
 from shelfmark.operators.joins import broadcast_if_small, skew_join
+from shelfmark.sources.shared_files import create_file, open_file
 from shelfmark.workspace import scratch_scope
 
 INDEX_SCHEMA = "record_id string, page_id long, bundle string, frame int, frame_offset long, record_bytes long"

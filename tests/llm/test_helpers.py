@@ -9,8 +9,8 @@ from tokenizers import Tokenizer
 
 from shelfmark.llm import bloom_filter
 from shelfmark.llm.prefix_sums import with_sum_before
-from shelfmark.llm.shared_files import create_file, open_file
 from shelfmark.llm.tokenization import Encoder
+from shelfmark.sources.shared_files import create_file, open_file
 from tests.llm.support import ODD_TEXTS, plain_tokenizer, read_rows, token_ids, vocabulary_file
 from tests.support import AS_IF_LARGE, bag
 from tests.support import settings as spark_settings

@@ -1,5 +1,7 @@
 """The Feistel permutation, and shards that give back every document's ids."""
 
+import hashlib
+import struct
 import zlib
 from pathlib import Path
 
@@ -10,7 +12,7 @@ from shelfmark.llm.feistel import permute
 from shelfmark.llm.queries import store_training_order
 from shelfmark.llm.training_shards import read_layout, read_sequences, read_training_shards, write_training_shards
 from tests.llm.support import odd_documents, read_rows, table, token_ids, with_clashing_columns
-from tests.support import bag
+from tests.support import bag, executed_plan
 
 END = 50_256
 SMALL = {"shuffle_key": "test", "sequence_length": 128, "shard_sequences": 100}
@@ -21,6 +23,21 @@ def test_every_number_gets_a_slot_of_its_own(bound):
     assert sorted(permute(np.arange(bound), bound, "key")) == list(range(bound))
 
 
+def test_slots_are_those_of_a_plain_feistel_walk():
+    def mixed(value: int) -> int:
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value ^ value >> 31
+
+    def slot(number: int) -> int:
+        left, right = divmod(number, 32)
+        for step_key in struct.unpack("<8Q", hashlib.shake_128(b"key").digest(64)):
+            left, right = right, left ^ mixed((right + step_key) % 2**64) % 32
+        return 32 * left + right if 32 * left + right < 300 else slot(32 * left + right)
+
+    assert permute(np.arange(300), 300, "key").tolist() == [*map(slot, range(300))]
+
+
 def test_the_order_depends_on_the_key_alone_and_shows_no_trend():
     numbers = np.arange(20_000)
     slots = permute(numbers, 20_000, "one")
@@ -64,7 +81,9 @@ def test_shards_have_a_fixed_stride_and_reading_resumes_anywhere(spark, odd_shar
 
 
 def test_the_sample_documents_are_listed_as_they_are_stored(spark, sample_dir, out_dir):
-    slots = store_training_order(spark, sample_dir, out_dir).collect()
+    listing = store_training_order(spark, sample_dir, out_dir)
+    assert "Broadcast" not in executed_plan(listing)
+    slots = listing.collect()
     stored = [zlib.crc32(ids) for ids in read_sequences(f"{out_dir}/training_shards")]
     assert sorted((row.slot, row.ids_crc32) for row in slots) == list(enumerate(stored))
     texts = read_rows(sample_dir, "documents", "text")
