@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,10 @@ class Mixture:
     often any source is gone through, and wins over ``entropy``. ``budget`` is the size of the mix as a multiple of
     the corpus. With ``fill_epochs`` it is only the least size: the mix is the largest that the weights allow within
     ``max_epochs``. A block holds about ``block_docs`` documents of one source.
+
+    The smallest sources, as many as hold at most ``stray_share`` of all tokens together, are *strays*. They are neither
+    thinned nor boosted, and the others are mixed as if they were not there. Otherwise a handful of documents would set
+    the exponent, and shrink the whole mix to make room for themselves.
     """
 
     entropy: float = 0.95
@@ -37,10 +42,13 @@ class Mixture:
     block_docs: int = 128
     seed: int = 0
     fill_epochs: bool = False
+    stray_share: float = 0.0
 
     def __post_init__(self):
         if not (0 <= self.entropy <= 1 and 0 < self.budget <= self.max_epochs and self.block_docs > 0):
             raise ValueError("Expected entropy in [0, 1], 0 < budget <= max_epochs and block_docs > 0.")
+        if not 0 <= self.stray_share < 1:
+            raise ValueError("Expected stray_share in [0, 1).")
 
 
 def schedule_mix(
@@ -58,9 +66,10 @@ def schedule_mix(
     the sources by their weights), the source's ``weight`` and the ``exponent``. Each source meets its budget to
     within half a document. ``tokens`` counts a document's tokens, by default the words of ``text``.
 
-    Null is a source and a key like any other. A document without tokens is never drawn. Rows that repeat a key
-    within a source count as one document with all their tokens. Other columns are ignored, and an empty table
-    gives no rows.
+    Null is a source and a key like any other. A document without tokens is never drawn, and a long one is counted and
+    drawn whole. Sources of equal size get equal weights, and documents that tie in their hash go by key. Rows that
+    repeat a key within a source count as one document with all their tokens. Other columns are ignored, and an empty
+    table gives no rows.
     """
     tokens = count_words(F.col("text")) if tokens is None else tokens.cast("long")
     sizes = docs.select(F.col(key).alias("doc_id"), F.col(source).alias("source"), tokens.alias("n_tokens"))
@@ -129,6 +138,12 @@ def _mass(sources_by_size: Mapping[int, int], exponent: float) -> float:
     return math.fsum(count * size**exponent for size, count in sources_by_size.items())
 
 
+def _without_strays(sources_by_size: Mapping[int, int], stray_share: float) -> dict[int, int]:
+    sizes, allowance = sorted(sources_by_size), stray_share * _mass(sources_by_size, 1)
+    reached = accumulate(size * sources_by_size[size] for size in sizes)
+    return {size: sources_by_size[size] for size, tokens in zip(sizes, reached) if tokens > allowance}
+
+
 def _lowest_exponent(holds: Callable[[float], bool]) -> float:
     """Bisect for the lowest exponent from which ``holds`` is true; 1 if it never is."""
     low, high = 0.0, 1.0
@@ -146,14 +161,20 @@ def _weigh_sources(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     """
     totals = materialize(sizes.groupBy("source").agg(F.sum("n_tokens").alias("size"), F.count("*").alias("docs")))
     sources_by_size = dict(totals.groupBy("size").count().collect())
-    exponent = choose_exponent(sources_by_size, mixture)
-    weight = F.pow("size", F.lit(exponent)) / _mass(sources_by_size, exponent)
-    if mixture.fill_epochs:
-        # The smallest source runs out first. In this form its budget is exact, as are all at an exponent of 1.
-        share = F.pow(min(sources_by_size, default=1) / F.col("size"), F.lit(1 - exponent))
-        budget = share * F.col("size") * mixture.max_epochs
-    else:
-        budget = weight * (mixture.budget * _mass(sources_by_size, 1))
+    mixed = _without_strays(sources_by_size, mixture.stray_share)
+    exponent, smallest = choose_exponent(mixed, mixture), min(mixed, default=1)
+    scale = mixture.budget * _mass(mixed, 1) / (_mass(mixed, exponent) or 1)
+    stray_epochs = mixture.max_epochs if mixture.fill_epochs else mixture.budget
+
+    def budget_of(size: Column | int) -> Column | float:
+        if mixture.fill_epochs:
+            # The smallest source runs out first. In this form its budget is exact, as are all at an exponent of 1.
+            return (smallest / size) ** (1 - exponent) * size * mixture.max_epochs
+        return size**exponent * scale
+
+    budget = F.when(F.col("size") < smallest, F.col("size") * stray_epochs).otherwise(budget_of(F.col("size")))
+    stray_tokens = _mass(sources_by_size, 1) - _mass(mixed, 1)
+    weight = budget / (stray_tokens * stray_epochs + math.fsum(budget_of(size) * mixed[size] for size in mixed))
     return broadcast_if_small(
         totals.select(
             "source",

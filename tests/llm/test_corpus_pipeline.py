@@ -36,7 +36,9 @@ def test_every_stage_works_on_what_the_one_before_kept(spark, tmp_path):
         ({"web": 102, "books": 100}, {"web": 102, "books": 100}),
         # Weights of 0.5186 and 0.4814 have the entropy 0.999.
         ({"web": 130, "books": 100}, {"web": 108, "books": 100}),
-        ({"web": 199, None: 1}, {"web": 159, None: 1}),
+        ({"web": 199, None: 1}, {"web": 199, None: 1}),
+        (dict.fromkeys("abcd", 1_000) | {None: 1}, dict.fromkeys("abcd", 1_000) | {None: 1}),
+        ({"web": 130, "books": 100, "typo": 2, None: 1}, {"web": 108, "books": 100, "typo": 2, None: 1}),
     ],
 )
 def test_mixing_drops_only_what_the_weights_require(spark, sizes, kept):

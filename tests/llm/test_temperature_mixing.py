@@ -2,9 +2,12 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import reduce
 from itertools import accumulate, groupby
+from struct import pack, unpack
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from shelfmark.llm.queries import mix_sources
@@ -55,6 +58,28 @@ def test_every_source_fills_its_budget_with_permuted_blocks(spark, lopsided):
     assert first != second and sorted(first) == sorted(second)
 
 
+def test_the_draws_are_those_of_a_plain_loop(spark):
+    def hashed(*values: bytes) -> int:
+        digest = reduce(lambda seed, value: xxhash.xxh64_intdigest(value, seed), [*values, pack("<i", 0)], 42)
+        return unpack("<q", pack("<Q", digest))[0]
+
+    # The exponent 1/2 gives 900 and 100 tokens the weights 3/4 and 1/4. The stray source keeps its 2 tokens.
+    sources, budgets = {"web": range(450), "books": range(450, 500), "stray": [500]}, [750, 250, 2]
+    entropy, expected = -(math.log2(0.25) / 4 + 3 * math.log2(0.75) / 4), Counter()
+    for (source, keys), budget in zip(sources.items(), budgets):
+        blocks = {key: hashed(pack("<q", key)) % math.ceil(len(keys) / 8) for key in keys}
+        turns = sorted(
+            (epoch, hashed(source.encode(), pack("<q", blocks[key]), pack("<i", epoch)), hashed(pack("<q", key)), key)
+            for epoch in range(4)
+            for key in keys
+        )
+        expected.update((key, epoch, 2 * place) for place, (epoch, *_, key) in enumerate(turns[: budget // 2]))
+    docs = table(spark, [(key, "two words", "en", source) for source, keys in sources.items() for key in keys])
+    draws = schedule_mix(docs, Mixture(entropy=entropy, block_docs=8, stray_share=0.01))
+    assert bag(draws, "doc_id", "epoch", "source_offset") == expected
+    assert sorted(weight * 1_002 for (weight,) in bag(draws, "weight")) == pytest.approx(budgets[::-1])
+
+
 def test_the_mix_depends_on_the_seed_and_not_on_the_partitions(spark, lopsided):
     def mix(docs, seed):
         return bag(schedule_mix(docs, Mixture(seed=seed), tokens=F.col("length")))
