@@ -37,13 +37,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def even_out_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The largest mix of nearly even sources in which no document is drawn twice.
 
-    Sources that are even enough stay whole, as does the smallest. The evening out stops where it would cost more than a
-    fifth of the tokens, so that one stray source cannot shrink all others to its size.
+    Sources that are even enough stay whole. So do the smallest, up to a twentieth of the tokens together, and no other
+    is thinned for their sake. The evening out stops where it would cost more than a fifth of the tokens.
 
     Null is a source like any other, and ties go by a hash of the id. Documents without words go. Rows that repeat an id
     within a source stay or go together.
     """
-    return mix_documents(docs, Mixture(entropy=0.999, max_epochs=1, budget=0.8, fill_epochs=True))
+    return mix_documents(docs, Mixture(entropy=0.999, max_epochs=1, budget=0.8, fill_epochs=True, stray_share=0.05))
 
 
 def pack_into_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
