@@ -3,6 +3,9 @@
 ``<<beginOptional>>`` and ``<<endOptional>>`` enclose wording that may be left out as a whole, and may nest.
 ``<<var;name="holder">>`` stands for one or more words of any kind, however many; ``;words=N`` allows at most N, and
 other attributes are ignored. All other words are mandatory. Case from A to Z and punctuation do not count.
+
+A replaceable region ends where the template's own wording resumes. Otherwise it could swallow an altered clause, and
+all that follows up to the next copy of the license, and splice two texts that both differ into one match.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 _WORD_BYTES = re.compile(WORD.encode())
 _WORDS_PER_MARK = 32
+_OWN_WORDING = 6
 
 
 def split_words(text: str) -> list[bytes]:
@@ -34,6 +38,7 @@ class TokenAutomaton:
         self.mandatory_words: set[bytes] = set()
         self._steps_taking: dict[bytes, int] = defaultdict(int)
         self._steps_taking_any = self._repeating_steps = 0
+        self._own_wording: set[tuple[bytes, ...]] = set()
         skips, open_regions, state = [], [], 0
         for piece in re.split(r"(?s)(<<.*?>>)", markup):
             if piece.startswith("<<beginOptional"):
@@ -50,7 +55,9 @@ class TokenAutomaton:
             elif piece.startswith("<<"):
                 raise ValueError(f"Unexpected {piece} in a template.")
             else:
-                for word in split_words(piece):
+                wording = split_words(piece)
+                self._own_wording.update(zip(*(wording[first:] for first in range(_OWN_WORDING))))
+                for word in wording:
                     self._steps_taking[word] |= 1 << state
                     self.mandatory_words.update([] if open_regions else [word])
                     state += 1
@@ -69,6 +76,8 @@ class TokenAutomaton:
         for first in range(len(words)):
             states, growing, place, end = self._initial, 0, first, 0
             while place < len(words) and ((taken := states & self._taking(words[place])) or growing):
+                if tuple(words[place : place + _OWN_WORDING]) in self._own_wording:
+                    taken, growing = taken & ~self._repeating_steps, 0
                 states, place = self._with_skips((taken | growing) << 1), place + 1
                 if states & self._accepting:
                     states, growing, end = self._with_skips(taken << 1), 0, place

@@ -93,6 +93,16 @@ def test_a_region_without_a_limit_reaches_to_the_wording_after_it(letters):
     assert list(TokenAutomaton("a b <<var>> c <<var>> d a").matches(split_words(" ".join(letters)))) == expected
 
 
+def test_two_altered_texts_are_not_spliced_into_one_match():
+    (markup,) = (markup for label, _, markup in STANDARD_TEMPLATES if label == "mit" and "holder" in markup)
+    work = 'this software and associated documentation files (the "Software")'
+    text = re.sub("<<.*?>>", " ", re.sub("<<var.*?>>", "Software", markup.replace('<<var;name="work">>', work)))
+    altered = text.replace("WITHOUT WARRANTY", "WITH WARRANTY"), text.replace("and/or sell", "but never sell")
+    words, automaton = split_words(f" {prose(1, 5_000)} ".join(altered)), TokenAutomaton(markup)
+    assert list(automaton.matches(words)) == []
+    assert list(automaton.matches(words + split_words(text))) == [(len(words), len(split_words(text)))]
+
+
 def test_many_openings_do_not_each_search_the_whole_text():
     automaton, openings = TokenAutomaton("a b <<var>> c"), [b"a", b"b"] * 20_000
     assert list(automaton.matches(openings)) == []
