@@ -4,6 +4,8 @@ Each node is split at the byte-weighted median of its widest dimension, so a rea
 only long documents can skip most shards. All nodes of a level are split together. Their exact medians are
 found by narrowing weighted histograms, which are summed within each task: no document is shuffled to build
 the tree, and only a bounded number of bins is collected. Everything here is built from Spark's own functions.
+
+A tree with more leaves than one level's search can hold is grown half by half, so any number of them can be reached.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +22,9 @@ from pyspark.sql.types import NumericType
 
 from shelfmark.llm.prefix_sums import with_sum_before
 from shelfmark.operators.joins import broadcast_if_small, skew_join
-from shelfmark.workspace import materialize
+from shelfmark.workspace import materialize, materialize_in_steps
 
-MAX_SHARDS = 1 << 18
+SHARDS_AT_ONCE = 1 << 16
 
 _BINS_PER_PASS = 1 << 15
 _MIN_BINS = 16
@@ -54,11 +57,13 @@ def assign_shards(
     shards: int | None = None,
     target_bytes: int | None = None,
     key: str = "doc_id",
+    shards_at_once: int = SHARDS_AT_ONCE,
 ) -> DataFrame:
     """Add ``shard`` and ``slot``, the gapless position from 0 within the shard in the order of ``key``.
 
     Give either the number of ``shards`` or the ``target_bytes`` of one. Every shard differs from the mean by at most
-    the largest ``size``. All columns are stored on the way, so leave the texts out.
+    the largest ``size``. All columns are stored on the way, so leave the texts out. ``shards_at_once`` bounds the
+    subtrees that are grown level by level, and does not change the result.
 
     Numeric dimensions are scaled to their range over all rows. Others are categories, laid out by hash. Null and
     non-finite values come before all others. Ties are spread by a hash of ``key``, so a large group of copies is
@@ -78,22 +83,36 @@ def assign_shards(
     axes = [f"x{axis}" for axis in range(len(dimensions))]
     total, lows, highs = points.agg(F.coalesce(F.sum("size"), F.lit(0)), *_extents(axes)).first()
     shards = max(1, math.ceil(total / target_bytes)) if shards is None else shards
-    if not 1 <= shards <= MAX_SHARDS:
-        raise ValueError(f"The number of shards must be between 1 and {MAX_SHARDS}, not {shards}.")
+    if min(shards, shards_at_once) < 1:
+        raise ValueError("The numbers of shards must be positive.")
+
+    placed = points.withColumns(dict(zip(axes, map(_cell, axes, lows, highs))))
+    placed = _grow(placed, axes, shards, total / shards, 0.0, shards_at_once)
+    counted = placed.selectExpr("row", "id", "tie", "shard", "1L AS one")
+    return with_sum_before(counted, ["shard"], ["id", "tie"], "one", "slot").select("row.*", "shard", "slot")
+
 
+def _grow(
+    points: DataFrame, axes: Sequence[str], shards: int, shard_bytes: float, surplus: float, at_once: int
+) -> DataFrame:
+    """Add each point's ``shard`` from 0 within a subtree. The shards before that hold ``surplus`` bytes too many."""
     # A node goes by the first of its shards.
-    placed = points.withColumns({"shard": F.lit(0)} | dict(zip(axes, map(_cell, axes, lows, highs))))
-    nodes = {0: shards}
-    while splits := _open_splits(placed, axes, nodes, total / shards):
+    placed, nodes = points.withColumn("shard", F.lit(0)), {0: shards}
+    while splits := _open_splits(placed, axes, nodes, shard_bytes, surplus):
         while any(split.cut is None for split in splits):
             splits = _narrow(placed, axes, splits)
         child = F.expr("int(if(key >= split.cut, shard + split.shards div 2, shard))")
         placed = _keyed(placed, axes, splits).withColumn("shard", child).select(placed.columns)
         nodes = {split.shard: split.shards // 2 for split in splits}
         nodes |= {split.shard + split.shards // 2: split.shards - split.shards // 2 for split in splits}
-
-    counted = placed.selectExpr("row", "id", "tie", "shard", "1L AS one")
-    return with_sum_before(counted, ["shard"], ["id", "tie"], "one", "slot").select("row.*", "shard", "slot")
+        if shards > at_once:
+            grown, left_bytes = [], placed.agg(F.expr("sum(if(shard = 0, size, 0))")).first()[0]
+            for first, half in materialize_in_steps(placed, F.col("shard")).items():
+                before = surplus + (left_bytes - first * shard_bytes if first else 0)
+                half = _grow(half, axes, nodes[first], shard_bytes, before, at_once)
+                grown.append(half.withColumn("shard", F.col("shard") + first))
+            return reduce(DataFrame.union, grown)
+    return placed
 
 
 def _with_ties(points: DataFrame) -> DataFrame:
@@ -122,14 +141,16 @@ def _extents(axes: Sequence[str]) -> list[Column]:
     return [F.array(*map(F.min, axes)).alias("lows"), F.array(*map(F.max, axes)).alias("highs")]
 
 
-def _open_splits(placed: DataFrame, axes: Sequence[str], nodes: dict[int, int], shard_bytes: float) -> list[_Split]:
+def _open_splits(
+    placed: DataFrame, axes: Sequence[str], nodes: dict[int, int], shard_bytes: float, surplus: float
+) -> list[_Split]:
     """Choose the widest dimension of every node that is no leaf.
 
     Each cut aims at a multiple of ``shard_bytes`` over all rows, so errors do not add up from level to level.
     """
     if max(nodes.values()) == 1:
         return []
-    splits, bytes_before = [], 0
+    splits, bytes_before = [], surplus
     for shard, size, lows, highs in sorted(placed.groupBy("shard").agg(F.sum("size"), *_extents(axes)).collect()):
         if (shards := nodes.get(shard, 1)) > 1:
             widest = max(range(len(axes)), key=lambda axis: highs[axis] - lows[axis])
@@ -163,7 +184,7 @@ def _narrow(placed: DataFrame, axes: Sequence[str], splits: list[_Split]) -> lis
 
 
 def _keyed(placed: DataFrame, axes: Sequence[str], splits: list[_Split]) -> DataFrame:
-    """Add the ``split`` of each row's node, from a constant of under ``MAX_SHARDS`` entries, and its ``key`` there."""
+    """Add each row's ``split``, from a constant of under ``shards_at_once`` entries, and its ``key`` there."""
     by_shard = {split.shard: asdict(split) for split in splits}
     table = F.from_json(F.lit(json.dumps([by_shard.get(shard) for shard in range(max(by_shard) + 1)])), _SPLITS)
     key = F.shiftleft(F.get(F.array(*axes), "split.dimension"), _TIE_BITS) + F.col("tie")

@@ -34,7 +34,14 @@ def test_all_documents_land_in_shards_of_nearly_equal_bytes(spark, sample_dir):
     assert not any(node in executed_plan(result) for node in ("Python", "Arrow", "Pandas"))
 
 
-def test_the_leaves_are_those_of_a_tree_built_by_sorting(spark):
+def test_null_empty_and_very_long_texts_each_get_a_slot(spark, odd_dir):
+    texts = [(doc_id, (text or "").encode()) for doc_id, text in read_rows(odd_dir, "documents", "doc_id", "text")]
+    rows = [row for shard in by_shard(shard_documents(spark, odd_dir, shards=3)).values() for row in shard]
+    assert sorted(row[:3] for row in rows) == [(doc_id, len(text) + 16, zlib.crc32(text)) for doc_id, text in texts]
+
+
+@pytest.mark.parametrize("shards_at_once", [100, 3])
+def test_the_leaves_are_those_of_a_tree_built_by_sorting(spark, shards_at_once):
     random = Random(1)
     points = [(number, random.random(), random.random() ** 3, random.randint(1, 99)) for number in range(400)]
     points += [(400, 0.0, 0.0, 1), (401, 1.0, 1.0, 1)]
@@ -53,7 +60,8 @@ def test_the_leaves_are_those_of_a_tree_built_by_sorting(spark):
         split(right, first + shards // 2, shards - shards // 2, reached)
 
     split(points, 0, 7, 0)
-    result = assign_shards(table(spark, points, POINTS), ["x", "y"], "bytes", target_bytes=total // 7 + 1)
+    sizes = {"target_bytes": total // 7 + 1, "shards_at_once": shards_at_once}
+    result = assign_shards(table(spark, points, POINTS), ["x", "y"], "bytes", **sizes)
     assert dict(bag(result, "doc_id", "shard").elements()) == expected
 
 
