@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
 
 import numpy as np
@@ -30,16 +31,18 @@ _CAN_LINK = """id IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x !=
 _FINGERPRINT = "struct(label, xxhash64(0, vector) AS high, xxhash64(1, vector) AS low)"
 _LIST = ["label", "width", "list"]
 _SAMPLE_ROWS_PER_LIST = 8
+_SAMPLE_WIDTH = 2_048
 
 
 @dataclass(frozen=True)
 class Search:
     """When two vectors are near duplicates, and how to search for them.
 
-    They are if their ``cosine`` is at least that. The index is trained on at most ``sample_rows`` vectors. It has the
-    square root of the number of vectors as lists, but no more than an eighth of the sample, so raise ``sample_rows``
-    for billions of vectors. Probing is tuned to find the share ``recall`` of the pairs that lie right at the threshold;
-    closer pairs are found more surely. A tile has about ``tile_rows`` members and as many queries at most.
+    They are if their ``cosine`` is at least that. An index is trained on at most ``sample_rows`` vectors, fewer in
+    proportion if they have over 2,048 components, and its codebooks on the first 8,192 of those. It has the square root
+    of the number of vectors as lists, but no more than an eighth of the sample, so raise ``sample_rows`` for billions
+    of vectors. Probing is tuned to find the share ``recall`` of the pairs that lie right at the threshold; closer pairs
+    are found more surely. A tile has about ``tile_rows`` members and as many queries at most.
     """
 
     cosine: float = 0.93
@@ -67,8 +70,8 @@ def find_similar_embeddings(
     names a column, with equal labels are compared, in double precision. ``key`` is an integer column.
 
     A row links with nothing and is kept if its key or label is null, or if its vector is null, empty or zero or has a
-    null or non-finite component. Repeated rows are copies of each other. Other columns are ignored, and an empty
-    table gives no rows.
+    null or non-finite component. Very long vectors get an index of their own. Repeated rows are copies of each other.
+    Other columns are ignored, and an empty table gives no rows.
     """
     rows = embeddings.select(F.col(key).cast("long"), label or F.lit(0), vector).toDF("id", "label", "vector")
     copies = rows.where(_CAN_LINK).groupBy("label", "vector")
@@ -90,9 +93,18 @@ def find_similar_embeddings(
 
 def _search(distinct: DataFrame, search: Search) -> DataFrame:
     """Per tile and linked vector: its ``id``, the rows that it ``links`` with, and the ``lowest`` id it reaches."""
-    count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if not count:
-        return distinct.selectExpr("id", "copies AS links", "id AS lowest")
+    # Widths between two powers of two share an index. So there are few, and a very long vector pads no short one.
+    magnitude = F.ceil(F.log2("width"))
+    sized = distinct.withColumn("width", F.size("vector"))
+    comparable = sized.groupBy("width").count().where("count > 1").groupBy(magnitude)
+    searches = (
+        _search_one_index(sized.where(F.col("width").between(least, most)).drop("width"), count, most, search)
+        for _, count, least, most in comparable.agg(F.sum("count"), F.min("width"), F.max("width")).collect()
+    )
+    return reduce(DataFrame.union, searches, distinct.selectExpr("id", "copies AS links", "id AS lowest").limit(0))
+
+
+def _search_one_index(distinct: DataFrame, count: int, width: int, search: Search) -> DataFrame:
     index = _fit_index(distinct, count, width, search)
     tiles = _tiles(materialize(_encode(distinct, index)), search.tile_rows).groupBy(*_LIST, "tile")
     shortlists = tiles.applyInArrow(
@@ -104,7 +116,8 @@ def _search(distinct: DataFrame, search: Search) -> DataFrame:
 
 def _fit_index(distinct: DataFrame, count: int, width: int, search: Search) -> ProductIndex:
     draw = F.pmod(F.xxhash64("id", F.lit(search.seed)), F.lit(count))
-    drawn = distinct.where(draw < 2 * search.sample_rows + 64).orderBy(draw, "id").limit(search.sample_rows)
+    rows = math.ceil(search.sample_rows * min(1, _SAMPLE_WIDTH / width))
+    drawn = distinct.where(draw < 2 * rows + 64).orderBy(draw, "id").limit(rows)
     vectors = drawn.select("vector").toArrow().column(0).to_numpy()
     sample = unit_vectors(vectors, SUBSPACE_WIDTH * math.ceil(width / SUBSPACE_WIDTH))
     lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST))

@@ -88,6 +88,16 @@ def test_odd_rows_link_with_nothing_and_repeated_rows_are_copies(spark):
     }
 
 
+def test_very_long_vectors_lengthen_no_other_code(spark, monkeypatch):
+    random, widths, fit = np.random.default_rng(4), [], ProductIndex.fit
+    monkeypatch.setattr(ProductIndex, "fit", lambda sample, *rest: widths.append(sample.shape) or fit(sample, *rest))
+    short, long = (unit_vectors(random.normal(size=shape), shape[1]) for shape in ((20, 64), (1, 2_048)))
+    vectors = [*short, *turned(short, 0.99, random), *long, *turned(long, 0.99, random), np.ones(100_000)]
+    result = found(find_similar_embeddings(table(spark, enumerate(vectors), EMBEDDINGS), Search(recall=1)))
+    assert result == {number: (1, number % 20) for number in range(40)} | {40: (1, 40), 41: (1, 40), 42: (0, 42)}
+    assert sorted(widths) == [(2, 2_048), (40, 64)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, 1)], [(1, [2.0], 1)]])
 def test_tables_without_a_pair(spark, rows):
     assert bag(find_similar_embeddings(table(spark, rows, EMBEDDINGS))) == {(1, 0, 1, True): 1 for _ in rows}
