@@ -53,8 +53,9 @@ def filter_documents(
 ) -> DataFrame:
     """The rows of ``docs`` that no rule rejects, with all their columns.
 
-    A null text is judged as an empty one, and repeated rows are judged one by one. The cascade adds no
-    column, so none of ``docs`` can clash with it. An empty table gives an empty table.
+    A null text is judged as an empty one, a very long one is measured whole, and repeated rows are judged one by one.
+    The order of the rules, ties included, never changes what is kept. The cascade adds no column, so none of ``docs``
+    can clash with it. An empty table gives an empty table.
     """
     ordered = order_rules(rules, profile_rules(docs, rules, text=text, sample_rows=sample_rows))
     return docs.where(_first_rejection(ordered, _Scope(text)).isNull())
