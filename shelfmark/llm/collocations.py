@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.frequent_phrases import Counting, count_frequent_phrases
-from shelfmark.operators.joins import skew_join
 from shelfmark.workspace import materialize
 
 SCORE_SCALE = 1_000_000
@@ -58,20 +57,21 @@ def mine_collocations(
     counts = materialize(count_frequent_phrases(docs, counting, text=text, lang=lang))
     candidates = counts.where(F.col("n_words") >= ranking.min_words)
     parts = counts.where(F.col("n_words").between(1, counting.max_words - 1))
-    best = _best_per_language(_weakest_cuts(_without_fragments(candidates, ranking), parts), ranking.top)
+    scored = _weakest_cuts(candidates, parts).join(_enclosures(candidates, ranking), ["lang", "phrase"], "left")
+    is_whole = f"enclosed IS NULL OR 100 * enclosed < {ranking.fragment_percent} * occurrences"
+    best = _best_per_language(scored.where(is_whole), ranking.top)
     sizes = counts.where("n_words = 0").selectExpr("lang", "occurrences AS corpus_words")
     return best.join(sizes, "lang").select(
         "lang", "rank", "phrase", "occurrences", "left_occurrences", "right_occurrences", "corpus_words", "score"
     )
 
 
-def _without_fragments(candidates: DataFrame, ranking: Ranking) -> DataFrame:
-    """It is enough to look one word further, since a still longer phrase is no more frequent than that one."""
+def _enclosures(candidates: DataFrame, ranking: Ranking) -> DataFrame:
+    """How often each phrase is ``enclosed`` by one longer candidate. None is more frequent than the next longer."""
     inner = "explode(array(substring_index(phrase, ' ', n_words - 1), substring_index(phrase, ' ', 1 - n_words)))"
     longer = candidates.where(F.col("n_words") > ranking.min_words)
     around = longer.selectExpr("lang", f"{inner} AS phrase", "occurrences").groupBy("lang", "phrase")
-    enclosed = candidates.join(around.agg(F.max("occurrences").alias("enclosed")), ["lang", "phrase"], "left")
-    return enclosed.where(f"enclosed IS NULL OR 100 * enclosed < {ranking.fragment_percent} * occurrences")
+    return around.agg(F.max("occurrences").alias("enclosed"))
 
 
 def _weakest_cuts(candidates: DataFrame, parts: DataFrame) -> DataFrame:
@@ -79,12 +79,11 @@ def _weakest_cuts(candidates: DataFrame, parts: DataFrame) -> DataFrame:
     cuts = candidates.withColumn("cut", F.expr("explode(sequence(1, n_words - 1))"))
     for side, words in (("left", "cut"), ("right", "cut - n_words")):
         counted = parts.selectExpr("lang", "phrase AS part", f"occurrences AS {side}_occurrences")
-        cuts = cuts.withColumn("part", F.expr(f"substring_index(phrase, ' ', {words})"))
-        cuts = skew_join(cuts, counted, ["lang", "part"])
+        cuts = cuts.withColumn("part", F.expr(f"substring_index(phrase, ' ', {words})")).join(counted, ["lang", "part"])
     whole, left, right = (f"CAST({side}occurrences AS decimal(19))" for side in ("", "left_", "right_"))
     scored = cuts.withColumn("score", F.expr(f"({whole} * {whole} * {SCORE_SCALE}) div ({left} * {right})"))
-    weakest = F.min(F.struct("score", "cut", "left_occurrences", "right_occurrences")).alias("weakest")
-    return scored.groupBy("lang", "phrase", "occurrences").agg(weakest).select("*", "weakest.*").drop("weakest", "cut")
+    weakest = F.min(F.struct("score", "cut", "occurrences", "left_occurrences", "right_occurrences")).alias("weakest")
+    return scored.groupBy("lang", "phrase").agg(weakest).select("lang", "phrase", "weakest.*")
 
 
 def _best_per_language(phrases: DataFrame, top: int) -> DataFrame:

@@ -4,7 +4,7 @@
 2. Each block tallies the hashes of its n-grams and deals them out to *hash partitions*. So a phrase leaves a block
    once, however common it is.
 3. Each partition merges its tallies into a Misra-Gries summary with more counters than its mass divided by the
-   threshold, which no frequent n-gram can drop out of. It tells each block which of its n-grams survived.
+   threshold, which no frequent n-gram can drop out of. It answers each tally with one bit per n-gram.
 4. A second pass over the blocks counts the survivors by their words. Hashes that collide only cost work.
 
 The survivors grow with the corpus, so they are never broadcast or collected: each goes only to the blocks that have it.
@@ -17,7 +17,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -56,11 +56,11 @@ class Counting:
     min_count: int = 10
     max_words: int = 3
     block_bytes: int = 8 << 20
-    fingerprint_bits: int = 31
+    fingerprint_bits: int = 32
 
     def __post_init__(self):
-        if min(self.min_count, self.max_words, self.block_bytes) < 1 or not 1 <= self.fingerprint_bits <= 31:
-            raise ValueError("Expected positive settings, and at most 31 fingerprint bits.")
+        if min(self.min_count, self.max_words, self.block_bytes) < 1 or not 1 <= self.fingerprint_bits <= 32:
+            raise ValueError("Expected positive settings, and at most 32 fingerprint bits.")
 
 
 def count_frequent_phrases(
@@ -81,10 +81,10 @@ def count_frequent_phrases(
 
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = tasks * math.ceil((blocks.agg(F.sum("size")).first()[0] or 1) / counting.block_bytes / tasks)
-    survivors = _survivors(_tallies(blocks, partitions, counting), tasks, counting.min_count)
-    counted = _count_survivors(blocks.join(survivors.hint("shuffle_hash"), "block", "left"), counting)
-    totals = counted.groupBy("lang", "phrase", "n_words").agg(F.sum("occurrences").alias("occurrences"))
-    return totals.where(f"occurrences >= if(n_words = 0, 1, {counting.min_count})")
+    answers = _survivors(_tallies(blocks, partitions, counting), tasks, counting.min_count)
+    counted = _count_survivors(blocks.join(answers.hint("shuffle_hash"), "block", "left"), partitions, counting)
+    totals = _add_up(counted, tasks, counting.min_count).selectExpr("lang", "string(phrase) AS phrase", "occurrences")
+    return totals.selectExpr("lang", "phrase", "if(phrase = '', 0, size(split(phrase, ' '))) AS n_words", "occurrences")
 
 
 class _Block:
@@ -99,21 +99,25 @@ class _Block:
         self._hashes = np.array([xxhash.xxh3_64_intdigest(word, seed) for word in spellings], np.uint64)[self._words]
         self.is_word = self._words != spellings.index(_BREAK)
 
-    def grams(self, max_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length from 1, the starts and the hashes of the n-grams that lie within a piece."""
+    def grams(self, max_words: int, key_count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length from 1, whether an n-gram starts at each word, and those n-grams' hash keys."""
         hashes, is_whole = self._hashes, self.is_word
         for length in range(1, max_words + 1):
             if length > 1:
                 hashes = scramble(hashes[:-1]) + self._hashes[length - 1 :]
                 is_whole = is_whole[:-1] & self.is_word[length - 1 :]
-            yield np.flatnonzero(is_whole), hashes[is_whole]
+            yield is_whole, (hashes[is_whole] % key_count).view(np.int64)
 
-    def count(self, starts: np.ndarray, length: int) -> tuple[pa.ChunkedArray, pa.ChunkedArray]:
-        """The different phrases of ``length`` words at ``starts``, and how often each is there."""
+    def count(self, starts: np.ndarray, length: int, partitions: np.ndarray) -> pa.Table:
+        """For each different phrase at ``starts``, its ``partition`` and an ``entry`` of two lines: words and count."""
         words = {f"word_{place}": self._words[starts + place] for place in range(length)}
-        counted = pa.table(words).group_by(list(words), use_threads=False).aggregate([([], "count_all")])
-        spelled = (self._vocabulary.take(counted[place]) for place in words)
-        return pc.binary_join_element_wise(*spelled, b" "), counted["count_all"]
+        grams = pa.table(words | {"partition": partitions})
+        counted = grams.group_by(grams.column_names, use_threads=False).aggregate([([], "count_all")])
+        # Phrases that begin alike compress better side by side.
+        counted = counted.sort_by("word_0")
+        phrases = pc.binary_join_element_wise(*(self._vocabulary.take(counted[place]) for place in words), b" ")
+        entries = pc.binary_join_element_wise(phrases, counted["count_all"].cast(pa.string()).cast(pa.binary()), _BREAK)
+        return pa.table({"partition": counted["partition"], "entry": entries})
 
 
 def _blocks(rows: Iterator[tuple], block_bytes: int) -> Iterator[tuple]:
@@ -135,104 +139,132 @@ def _blocks(rows: Iterator[tuple], block_bytes: int) -> Iterator[tuple]:
 
 
 def _tallies(blocks: DataFrame, partitions: int, counting: Counting) -> DataFrame:
-    """For each block and hash partition, the ``fingerprints`` of its n-grams and their ``counts``.
+    """For each block and hash partition, the ascending ``fingerprints`` of its n-grams and their ``counts``.
 
     A count stops at the threshold. That makes no n-gram less frequent, and keeps a common one from swelling the mass.
     """
-    bits = counting.fingerprint_bits
-    count_type, count_dtype = ("byte", np.int8) if counting.min_count < 128 else ("long", np.int64)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, lang, packed in rows_of(batches):
-            hashes = np.concatenate([hashes for _, hashes in _Block(lang, packed).grams(counting.max_words)])
-            keys, counts = np.unique(hashes % (partitions << bits), return_counts=True)
-            reached, firsts = np.unique(keys >> bits, return_index=True)
-            offsets = np.append(firsts, len(keys))
-            columns = {
-                "block": np.full(len(reached), block),
-                "partition": reached.astype(np.int32),
-                "fingerprints": pa.ListArray.from_arrays(offsets, _fingerprints(keys, bits)),
-                "counts": pa.ListArray.from_arrays(offsets, np.minimum(counts, counting.min_count).astype(count_dtype)),
-            }
-            yield pa.record_batch(columns)
+    bits, threshold = counting.fingerprint_bits, counting.min_count
 
-    schema = f"block long, partition int, fingerprints array<int>, counts array<{count_type}>"
-    return blocks.select("block", "lang", "packed").mapInArrow(tally, schema)
+    def tally(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for block, lang, packed in rows:
+            grams = _Block(lang, packed).grams(counting.max_words, partitions << bits)
+            keys, counts = np.unique(np.concatenate([keys for _, keys in grams]), return_counts=True)
+            fingerprints = (keys & ((1 << bits) - 1)).astype(np.uint32)
+            counts = np.minimum(counts, threshold).astype(np.min_scalar_type(threshold))
+            for partition, run in _runs(keys >> bits):
+                yield block, partition, fingerprints[run].tobytes(), counts[run].tobytes()
+
+    schema = "block long, partition int, fingerprints binary, counts binary"
+    return map_rows(blocks.select("block", "lang", "packed"), tally, schema)
 
 
 def _survivors(tallies: DataFrame, tasks: int, threshold: int) -> DataFrame:
-    """For each block, those of its ``fingerprints`` that survive in their partition's summary.
+    """For each block, the ``answers`` to its tallies: a ``mask`` of the n-grams that survive in their ``partition``.
 
     A partition's tallies stream past three times, so that only its summary is ever held: to weigh the mass that sets
     the capacity, to be merged, and to be answered.
     """
 
+    def as_summary(part: pa.RecordBatch) -> Summary:
+        return Summary(_joined(part["fingerprints"], np.uint32), _joined(part["counts"], np.min_scalar_type(threshold)))
+
+    def answer(part: pa.RecordBatch, alive: pa.Array) -> pa.RecordBatch:
+        ends = np.cumsum(pc.binary_length(part["fingerprints"])) // np.dtype(np.uint32).itemsize
+        masks = np.split(_is_in(as_summary(part).keys, alive), ends[:-1])
+        packed = pa.array(np.packbits(mask).tobytes().rstrip(b"\0") for mask in masks)
+        return part.select(["block", "partition"]).append_column("mask", packed)
+
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, runs in groupby(_runs(batches, "turn"), itemgetter(0)):
-            parts = (part for _, part in runs)
+        for turn, parts in _groups(batches, "turn"):
             if turn % len(_SWEEPS) == _WEIGH:
-                capacity = capacity_for(sum(int(_flat(part["counts"]).sum()) for part in parts), threshold)
+                capacity = capacity_for(sum(int(as_summary(part).counts.sum()) for part in parts), threshold)
             elif turn % len(_SWEEPS) == _MERGE:
-                exact = (Summary(_flat(part["fingerprints"]), _flat(part["counts"])) for part in parts)
-                alive = pa.array(merge_stream(exact, capacity).may_reach(threshold))
+                alive = pa.array(merge_stream(map(as_summary, parts), capacity).may_reach(threshold))
             else:
-                for part in parts:
-                    yield pa.record_batch({"block": part["block"], "fingerprints": _among(part["fingerprints"], alive)})
+                yield from (answer(part, alive) for part in parts)
 
     dealt = tallies.repartitionById(tasks, "partition").withColumn("sweep", F.explode(F.lit(list(_SWEEPS))))
     swept = dealt.selectExpr(
         f"partition * {len(_SWEEPS)}L + sweep AS turn",
         "block",
-        f"if(sweep = {_WEIGH}, NULL, fingerprints) AS fingerprints",
-        f"if(sweep = {_ANSWER}, NULL, counts) AS counts",
-    )
-    answers = swept.sortWithinPartitions("turn").mapInArrow(summarize, "block long, fingerprints array<int>")
-    by_block = answers.where("size(fingerprints) > 0").groupBy("block")
-    return by_block.agg(F.flatten(F.collect_list("fingerprints")).alias("fingerprints"))
-
-
-def _count_survivors(blocks: DataFrame, counting: Counting) -> DataFrame:
-    """Each block's number of words, and its counts of the phrases that have one of its surviving ``fingerprints``."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, packed, fingerprints in rows_of(batches):
-            block, alive = _Block(lang, packed), pa.array(fingerprints, pa.int32())
-            by_length = [([b""], [block.is_word.sum()])]
-            for starts, hashes in block.grams(counting.max_words):
-                survives = _is_in(_fingerprints(hashes, counting.fingerprint_bits), alive)
-                by_length.append(block.count(starts[survives], len(by_length)))
-            for length, (phrases, occurrences) in enumerate(by_length):
-                labels = {"lang": pa.repeat(lang, len(phrases)), "n_words": np.full(len(phrases), length, np.int32)}
-                yield from pa.table(labels | {"phrase": phrases, "occurrences": occurrences}).to_batches()
-
-    counted = blocks.selectExpr("lang", "packed", "nvl(fingerprints, array()) AS fingerprints").mapInArrow(
-        count, "lang string, n_words int, phrase binary, occurrences long"
+        "partition",
+        f"if(sweep = {_WEIGH}, X'', fingerprints) AS fingerprints",
+        "counts",
     )
-    return counted.withColumn("phrase", F.col("phrase").cast("string"))
+    answers = swept.sortWithinPartitions("turn").mapInArrow(summarize, "block long, partition int, mask binary")
+    return answers.where("mask != X''").groupBy("block").agg(F.expr("collect_list(struct(partition, mask)) AS answers"))
 
 
-def _fingerprints(hashes: np.ndarray, bits: int) -> np.ndarray:
-    return (hashes & ((1 << bits) - 1)).astype(np.int32)
+def _count_survivors(blocks: DataFrame, partitions: int, counting: Counting) -> DataFrame:
+    """For each block and hash partition, the compressed ``entries`` of its survivors, and of the empty phrase."""
+    bits = counting.fingerprint_bits
 
+    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
+        compressor = zstandard.ZstdCompressor()
+        for lang, packed, answering, masks in rows:
+            block = _Block(lang, packed)
+            yield lang, 0, compressor.compress(b"%b%d" % (_BREAK, block.is_word.sum()))
+            if masks is None:
+                continue
+            grams = list(block.grams(counting.max_words, partitions << bits))
+            tallied, _ = np.unique(np.concatenate([keys for _, keys in grams]), return_counts=True)
+            firsts = np.searchsorted(tallied, answering.astype(np.int64) << bits)
+            places = (np.flatnonzero(np.unpackbits(np.frombuffer(mask, np.uint8))) for mask in masks)
+            alive, counted = pa.array(tallied[np.concatenate(list(map(np.add, firsts, places)))]), []
+            for length, (is_start, keys) in enumerate(grams, 1):
+                survives = _is_in(keys, alive)
+                counted.append(block.count(np.flatnonzero(is_start)[survives], length, keys[survives] >> bits))
+            dealt, entries = pa.concat_tables(counted).sort_by("partition").columns
+            for partition, run in _runs(dealt.to_numpy()):
+                yield lang, partition, compressor.compress(_BREAK.join(entries[run].to_numpy()))
+
+    answered = blocks.select("lang", "packed", "answers.partition", "answers.mask")
+    return map_rows(answered, count, "lang string, partition int, entries binary")
+
+
+def _add_up(counted: DataFrame, tasks: int, threshold: int) -> DataFrame:
+    """Sum the entries by their words, one partition at a time. Only that partition's survivors are held."""
+
+    def unpacked(part: pa.RecordBatch) -> pa.Table:
+        texts = pa.array(map(zstandard.ZstdDecompressor().decompress, part["entries"].to_pylist()), pa.large_binary())
+        lines = pc.split_pattern(texts, _BREAK)
+        firsts = np.arange(0, len(lines.values), 2)
+        return pa.table(
+            {
+                "lang": part["lang"].take(lines.value_parent_indices().take(firsts)),
+                "phrase": lines.values.take(firsts).cast(pa.binary()),
+                "occurrences": lines.values.take(firsts + 1).cast(pa.string()).cast(pa.int64()),
+            }
+        )
 
-def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The batches, cut wherever ``column`` changes, each with its value."""
-    for batch in batches:
-        values, firsts = np.unique(batch[column].to_numpy(), return_index=True)
-        for value, (first, end) in zip(values, pairwise([*firsts, len(batch)])):
-            yield value, batch[first:end]
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, parts in _groups(batches, "partition"):
+            totals = []
+            for part in parts:
+                grouped = pa.concat_tables([*totals, unpacked(part)]).group_by(["lang", "phrase"], use_threads=False)
+                totals = [grouped.aggregate([("occurrences", "sum")]).rename_columns(["lang", "phrase", "occurrences"])]
+            needed = pc.if_else(pc.equal(totals[0]["phrase"], b""), 1, threshold)
+            yield from totals[0].filter(pc.greater_equal(totals[0]["occurrences"], needed)).to_batches()
 
+    dealt = counted.repartitionById(tasks, "partition").sortWithinPartitions("partition")
+    return dealt.mapInArrow(add_up, "lang string, phrase binary, occurrences long")
 
-def _flat(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy()
 
+def _runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each run of equal numbers, none of which is negative, and where it lies."""
+    firsts = np.flatnonzero(np.diff(values, prepend=-1)).tolist()
+    return zip(values[firsts].tolist(), map(slice, firsts, [*firsts[1:], len(values)]))
+
+
+def _groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of the sorted ``column`` with a stream of the batches, or parts of them, that have it."""
+    parts = ((value, batch[run]) for batch in batches for value, run in _runs(batch[column].to_numpy()))
+    return ((value, map(itemgetter(1), group)) for value, group in groupby(parts, itemgetter(0)))
 
-def _is_in(values: np.ndarray, wanted: pa.Array) -> np.ndarray:
-    return pc.is_in(values, wanted).to_numpy(zero_copy_only=False)
 
+def _joined(arrays: pa.BinaryArray, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(arrays.to_numpy(zero_copy_only=False)), dtype)
 
-def _among(lists: pa.ListArray, wanted: pa.Array) -> pa.ListArray:
-    """The lists with only their ``wanted`` elements."""
-    values, offsets = _flat(lists), lists.offsets.to_numpy()
-    kept = np.flatnonzero(_is_in(values, wanted))
-    return pa.ListArray.from_arrays(np.searchsorted(kept, offsets - offsets[0]), values[kept])
+
+def _is_in(values: np.ndarray, wanted: pa.Array) -> np.ndarray:
+    return pc.is_in(values, wanted).to_numpy(zero_copy_only=False)

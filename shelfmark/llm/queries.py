@@ -86,7 +86,8 @@ WITH pieces AS (
     SELECT lang, part AS phrase, max(a) AS longer FROM (SELECT lang, a, unnest([head, rest]) AS part FROM cuts)
     GROUP BY ALL
 )
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
 FROM scored
 LEFT JOIN enclosed USING (lang, phrase)
 JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
