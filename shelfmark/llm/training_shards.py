@@ -18,8 +18,8 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmark.llm.batches import map_rows
 from shelfmark.llm.feistel import permute
@@ -60,16 +60,20 @@ def write_training_shards(
     sequence_length: int = 4096,
     shard_sequences: int = 4096,
     end_token: str = "<|endoftext|>",
+    run_docs: int | None = None,
     tokenizer_path: str | None = None,
     text: str = "text",
     key: str = "doc_id",
 ) -> DataFrame:
     """Write the documents' ids into the new ``folder``, in the order that ``shuffle_key`` names; return the index.
 
-    Each task joins its documents, each followed by ``end_token``, and cuts them into sequences; its last one is padded
-    with that token. So the shards depend on the rows, on how they are split into tasks, and on the key. The index has
-    ``slot``, ``shard``, ``sequence_no`` (the position before shuffling), ``n_tokens`` (without padding), ``doc_ids``
-    and ``first_start`` (the ids of the first of those documents that lie in earlier sequences).
+    The documents of a *run* are joined, each followed by ``end_token``, and cut into sequences; the last one is padded
+    with that token. By default a run is an input partition, so the shards depend on how the rows are split. With
+    ``run_docs``, runs of about that many documents are drawn by hash instead. That costs a shuffle of the texts, and
+    makes the shards depend on nothing but the rows and the key: use it if they may ever be rebuilt during a training.
+
+    The index has ``slot``, ``shard``, ``sequence_no`` (the position before shuffling), ``n_tokens`` (without padding),
+    ``doc_ids`` and ``first_start`` (the ids of the first of those documents that lie in earlier sequences).
 
     A null or empty text is the end token alone, and a long one spans as many sequences as it needs. Null keys and
     repeated rows are written like any others. Other columns are ignored. An empty table gives a layout and no shards.
@@ -81,15 +85,16 @@ def write_training_shards(
     end_id = encoder.special_ids.get(end_token)
     if end_id is None or min(sequence_length, shard_sequences) < 1:
         raise ValueError("Expected a special token of the vocabulary as end token, and positive sizes.")
-    texts = docs.select(key, text)
+    texts = _in_runs(docs.select(key, text).toDF("doc_id", "text"), run_docs)
     origin = f"n_tokens int, doc_ids array<{texts.dtypes[0][1]}>, first_start long"
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         compressor = zstandard.ZstdCompressor()
-        documents = ((doc_id, encoder.encode_document(content, end_id)) for doc_id, content in rows)
-        for serial, (ids, doc_ids, first_start) in enumerate(_sequences(documents, sequence_length)):
-            padded = np.concatenate([ids, np.full(sequence_length - len(ids), end_id, ids.dtype)])
-            yield TaskContext.get().partitionId(), serial, len(ids), doc_ids, first_start, compressor.compress(padded)
+        for run, members in groupby(rows, itemgetter(2)):
+            documents = ((doc_id, encoder.encode_document(content, end_id)) for doc_id, content, _ in members)
+            for serial, (ids, doc_ids, first_start) in enumerate(_sequences(documents, sequence_length)):
+                padded = np.concatenate([ids, np.full(sequence_length - len(ids), end_id, ids.dtype)])
+                yield run, serial, len(ids), doc_ids, first_start, compressor.compress(padded)
 
     def write(rows: Iterator[tuple]) -> Iterator[tuple]:
         decompressor = zstandard.ZstdDecompressor()
@@ -101,7 +106,7 @@ def write_training_shards(
 
     with scratch_scope():
         # The permutation needs the number of sequences, so they are stored first. They stay compressed until written.
-        stored = materialize(map_rows(texts, cut, f"task int, serial long, {origin}, packed_ids binary"))
+        stored = materialize(map_rows(texts, cut, f"run long, serial long, {origin}, packed_ids binary"))
         layout = Layout(stored.count(), sequence_length, shard_sequences, encoder.id_type.str, end_id, shuffle_key)
         ranges = _with_slots(stored, layout).repartitionById(max(layout.shards, 1), "shard")
         index_schema = f"slot long, shard int, sequence_no long, {origin}"
@@ -150,6 +155,14 @@ def read_training_shards(spark: SparkSession, folder: str, first_slot: int = 0)
     return map_rows(shards, read, "slot long, ids binary").hint("merge")
 
 
+def _in_runs(texts: DataFrame, run_docs: int | None) -> DataFrame:
+    """Add each document's ``run``. A run's documents follow each other within one partition."""
+    if run_docs is None:
+        return texts.withColumn("run", F.spark_partition_id())
+    run = F.pmod(F.xxhash64("doc_id", "text"), math.ceil(texts.count() / run_docs) or 1)
+    return texts.withColumn("run", run).repartition("run").sortWithinPartitions("run", "doc_id", "text")
+
+
 def _sequences(documents: Iterator[tuple], length: int) -> Iterator[tuple[np.ndarray, list, int]]:
     """Cut ``(doc_id, ids)`` into ``(ids, doc_ids, first_start)``. Only the last may be shorter than ``length``."""
     parts, doc_ids, first_start, room = [], [], 0, length
@@ -168,8 +181,8 @@ def _sequences(documents: Iterator[tuple], length: int) -> Iterator[tuple[np.nda
 
 def _with_slots(stored: DataFrame, layout: Layout) -> DataFrame:
     """Number the stored sequences without gaps, and give each the ``slot`` and ``shard`` of its number."""
-    firsts = with_sum_before(stored.groupBy("task").count(), [], ["task"], "count", "first")
-    numbered = stored.join(broadcast_if_small(firsts), "task").selectExpr(
+    firsts = with_sum_before(stored.groupBy("run").count(), [], ["run"], "count", "first")
+    numbered = stored.join(broadcast_if_small(firsts), "run").selectExpr(
         "first + serial AS sequence_no", "n_tokens", "doc_ids", "first_start", "packed_ids"
     )
 

@@ -80,6 +80,18 @@ def test_shards_have_a_fixed_stride_and_reading_resumes_anywhere(spark, odd_shar
     assert sorted(bag(read_training_shards(spark, folder, 250)).elements()) == list(enumerate(sequences))[250:]
 
 
+def test_runs_drawn_by_hash_give_the_same_shards_however_the_rows_are_split(spark, tmp_path):
+    def shards(name: str, docs) -> list[bytes]:
+        write_training_shards(docs, str(tmp_path / name), run_docs=10, **SMALL)
+        return [ids.tobytes() for ids in read_sequences(str(tmp_path / name))]
+
+    rows = odd_documents()
+    whole = shards("one", table(spark, rows).coalesce(1))
+    assert whole == shards("three", table(spark, rows[::-1]))
+    stored, given = np.frombuffer(b"".join(whole), "<u2"), [token for row in rows for token in token_ids(row[1])]
+    assert sorted(stored[stored != END]) == sorted(token for token in given if token != END)
+
+
 def test_the_sample_documents_are_listed_as_they_are_stored(spark, sample_dir, out_dir):
     listing = store_training_order(spark, sample_dir, out_dir)
     assert "Broadcast" not in executed_plan(listing)
