@@ -38,15 +38,20 @@ class Outputs:
         self.shared_root = str(out_dir).rstrip("/") if out_dir else scratch_folder(spark)
         self.root = f"{self.shared_root}/{job}" if job else self.shared_root
 
+    @property
+    def shared(self) -> Outputs:
+        """The tables that belong to no single job."""
+        return Outputs(self.spark, self.shared_root)
+
     def path(self, name: str) -> str:
         """The folder of a table."""
         return f"{self.root}/{name}"
 
     def write(self, name: str, frame: DataFrame, by: Sequence[str] = (), *, version: int | None = None) -> DataFrame:
-        """Store ``frame`` as a new ``version``, by default the next, in subfolders ``by`` columns, and read it back."""
+        """Store ``frame`` as the next version, or a claimed one, in subfolders ``by`` columns, and read it back."""
         folder = self.version_path(name, version or self.next_version(name))
         writer = _parquet_writer(frame).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*by).save(folder)
+        writer.mode("append" if version else "error").partitionBy(*by).save(folder)
         return self._load([folder], frame.schema)
 
     def latest(self, name: str, schema: StructType | str) -> DataFrame:
@@ -57,9 +62,9 @@ class Outputs:
         """The rows of all complete versions. A ``version int`` column in ``schema`` tells them apart."""
         return self._load(self._complete_versions(name), schema, basePath=self.path(name))
 
-    def parts(self, name: str, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+    def parts(self, name: str, folders: Sequence[str], schema: StructType | str, **options) -> DataFrame:
         """The rows in some ``folders`` within a table."""
-        return self._load([f"{self.path(name)}/{folder}" for folder in folders], schema)
+        return self._load([f"{self.path(name)}/{folder}" for folder in folders], schema, **options)
 
     def seal(self, name: str, state: Mapping, version: int | None = None) -> int:
         """Give a ``version``, by default a new one, its state, and return its number."""
@@ -116,6 +121,12 @@ class Outputs:
         """A number above those of all of a table's versions, unfinished ones included."""
         return max(self._versions(name), default=0) + 1
 
+    def claim_version(self, name: str) -> int:
+        """Take the next version at once, so that no other job can write into its folder. Fails if one just has."""
+        version = self.next_version(name)
+        filesystem.create_text(self.spark, f"{self.version_path(name, version)}/_claimed", "")
+        return version
+
     def version_path(self, name: str, version: int) -> str:
         """The folder of a version."""
         return f"{self.path(name)}/{_VERSION}{version}"

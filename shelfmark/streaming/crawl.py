@@ -66,7 +66,7 @@ def hourly_health(lines: DataFrame) -> DataFrame:
 
 def crawl_health_table(outputs: Outputs) -> KeyedTable:
     """The stored hourly figures; ``current`` reads them."""
-    return KeyedTable(outputs, "crawl_health", HEALTH_SCHEMA, ["store", "hour_start"], buckets=1)
+    return KeyedTable(outputs, "crawl_health", HEALTH_SCHEMA, ["store", "hour_start"])
 
 
 def stream_crawl_health(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfmark.operators.joins import broadcast_if_small, skew_join, unmatched
 from shelfmark.sources import filesystem
 from shelfmark.sources.outputs import Outputs
-from shelfmark.workspace import scratch_scope
+from shelfmark.workspace import materialize, scratch_scope
 
 SMALL_STATE_PARTITIONS = 8
 
@@ -46,16 +46,17 @@ def append_batch(outputs: Outputs, name: str, rows: DataFrame, batch: int, by: S
 class KeyedTable:
     """A table that a stream updates key by key, and whose keys may have any number of rows.
 
-    A batch writes all rows of just the keys that it touches, and those supersede the keys' earlier rows. Keys are filed
-    in ``buckets`` by hash, so looking some up reads only their buckets. Every ``full_every`` batches all keys are
-    written, so that no read has to go back further than that.
+    A batch writes all rows of just the keys that it touches, and those supersede the keys' earlier rows. It files them
+    by hash in as many buckets as keep each within about ``bucket_rows``. So a lookup reads a bounded number of rows per
+    key and batch, however large the state grows. Every ``full_every`` batches all keys are written, so that no read has
+    to go back further than that.
     """
 
     outputs: Outputs
     name: str
     schema: str
     key: Sequence[str]
-    buckets: int = 16
+    bucket_rows: int = 50_000
     full_every: int = 32
 
     def put(self, rows: DataFrame, batch: int, touched: DataFrame | None = None) -> DataFrame:
@@ -65,32 +66,52 @@ class KeyedTable:
             removed = unmatched(touched.select(*self.key).distinct(), rows, self.key, nulls_match=True)
             rows = rows.unionByName(removed.withColumn("change", F.lit("remove")), allowMissingColumns=True)
         if batch > 0 and batch % self.full_every == 0:
-            others = unmatched(self._newest(self._through(batch - 1)), rows, self.key, nulls_match=True)
+            others = unmatched(self._newest(self._read(self._filed(batch - 1))), rows, self.key, nulls_match=True)
             rows = rows.unionByName(others.withColumn("change", F.lit("carry")))
-        filed = rows.withColumns({"batch": F.lit(batch), "bucket": self._bucket}).hint("rebalance", "bucket")
+        rows = materialize(rows)
+        bucket = self._bucket(1 << (rows.count() // self.bucket_rows).bit_length())
+        filed = rows.withColumns({"batch": F.lit(batch), "bucket": bucket}).hint("rebalance", "bucket")
         self.outputs.replace(self.name, filed, ["batch", "bucket"])
-        return self._through(batch).where(f"batch = {batch} AND change = 'put'").drop("change", "batch", "bucket")
+        written = self._read([each for each in self._filed(batch) if each[0] == batch])
+        return written.where("change = 'put'").drop("change", "batch", "bucket")
 
     def before(self, batch: int, touched: DataFrame) -> DataFrame:
         """The state of the keys in ``touched`` as ``batch`` finds it, also when it is replayed."""
-        if batch == 0:
-            return self._newest(self._through(batch).limit(0))
+        if not (filed := self._filed(batch - 1)):
+            return self._newest(self._read([]))
         keys = broadcast_if_small(touched.select(*self.key).distinct())
-        earlier = self._through(batch - 1).where(F.col("bucket").isin(keys.agg(F.collect_set(self._bucket)).first()[0]))
+        sizes = {1 << (bucket.bit_length() - 1) for _, bucket in filed}
+        buckets = keys.select(F.explode(F.array(*map(self._bucket, sizes))).alias("bucket"))
+        wanted = set(buckets.agg(F.collect_set("bucket")).first()[0])
+        earlier = self._read([(each, bucket) for each, bucket in filed if bucket in wanted])
         return self._newest(skew_join(earlier, keys, self.key, "left_semi", nulls_match=True))
 
     def current(self) -> DataFrame:
         """The state of all keys."""
-        batches = filesystem.numbered_children(self.outputs.spark, self.outputs.path(self.name), "batch=")
-        return self._newest(self._through(max(batches, default=0)))
+        batches = filesystem.numbered_children(self.outputs.spark, self._path, "batch=")
+        return self._newest(self._read(self._filed(max(batches, default=0))))
+
+    def _bucket(self, buckets: int) -> Column:
+        """A key's bucket among a power of two. They are numbered from that power on, so a number tells how many."""
+        return buckets + F.pmod(F.hash(*self.key), buckets)
+
+    def _filed(self, last_batch: int) -> list[tuple[int, int]]:
+        """The batches and buckets that hold the state after a batch."""
+        batches = range(last_batch - last_batch % self.full_every, last_batch + 1) if last_batch >= 0 else []
+        return [
+            (batch, bucket)
+            for batch in batches
+            for bucket in filesystem.numbered_children(self.outputs.spark, f"{self._path}/batch={batch}", "bucket=")
+        ]
+
+    def _read(self, filed: Sequence[tuple[int, int]]) -> DataFrame:
+        folders = [f"batch={batch}/bucket={bucket}" for batch, bucket in filed]
+        schema = f"{self.schema}, change string, batch bigint, bucket int"
+        return self.outputs.parts(self.name, folders, schema, basePath=self._path)
 
     @property
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(*self.key), self.buckets)
-
-    def _through(self, batch: int) -> DataFrame:
-        rows = self.outputs.read(self.name, f"{self.schema}, change string, batch bigint, bucket int")
-        return rows.where(F.col("batch").between(batch - batch % self.full_every, batch))
+    def _path(self) -> str:
+        return self.outputs.path(self.name)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = rows.groupBy(*self.key).agg(F.max("batch").alias("batch"))

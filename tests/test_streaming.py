@@ -3,6 +3,7 @@
 import json
 import os
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -73,7 +74,8 @@ def test_keyed_state_needs_no_batches_from_before_its_last_full_one(spark, out_d
     assert list(bag(state.before(3, spark.sql("SELECT 1 AS key")))) == [(1, 0)]
 
 
-def test_a_batch_with_one_offer_touches_only_that_offer_and_its_bucket(spark, tmp_path, out_dir):
+def test_a_batch_with_one_offer_touches_only_that_offer_and_its_bucket(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(retries, "KeyedTable", partial(micro_batches.KeyedTable, bucket_rows=10))
     data_dir = write_tables(tmp_path / "data", feed_calls=[batch_call(1, "delete", list(map(str, range(99))), None)])
     assert retries.stream_retry_queue(spark, data_dir, out_dir).count() == 99
     add_file(data_dir, "feed_calls", [batch_call(2, "delete", ["7"], [{"batchId": 0}])])
@@ -82,9 +84,10 @@ def test_a_batch_with_one_offer_touches_only_that_offer_and_its_bucket(spark, tm
     for table in ("retry_queue", "recent_entries"):
         assert bag(spark.read.parquet(f"{out_dir}/{table}/batch=1"), "feed_id") == {("7",): 1}
 
-    (bucket,) = (folder.name for folder in Path(out_dir, "retry_queue", "batch=1").iterdir())
+    buckets = dict(bag(spark.read.parquet(f"{out_dir}/retry_queue/batch=0"), "feed_id", "bucket").keys())
+    assert len(set(buckets.values())) > 8
     for file in Path(out_dir, "retry_queue", "batch=0").glob("*/*.parquet"):
-        if file.parent.name != bucket:
+        if file.parent.name != f"bucket={buckets['7']}":
             file.write_text("deliberately corrupted, since no other bucket may be read")
     touched = spark.sql("SELECT 'AA' AS store, '7' AS feed_id")
     assert bag(retries.retry_queue_table(Outputs(spark, out_dir)).before(1, touched), "failures") == {(1,): 1}
@@ -134,3 +137,12 @@ def test_streamed_products_end_in_a_request_or_among_the_rejected(spark, awkward
     assert sorted(sent) == sorted(feed_id for row in outcomes.collect() for feed_id in row.feed_ids)
     rejected = bag(spark.read.parquet(f"{out_dir}/stream_publish/rejected_products"), "product_id", "reject_reason")
     assert rejected == bag(outcomes.where("offer_count = 0"), "product_id", "outcome")
+
+
+def test_the_state_that_a_batch_reads_does_not_grow_with_the_state(spark, out_dir):
+    state = micro_batches.KeyedTable(Outputs(spark, out_dir), "state", "id bigint, value int", ["id"], bucket_rows=100)
+    state.put(spark.range(3_000).selectExpr("id", "0 AS value"), 0)
+    state.put(spark.range(2).selectExpr("id", "1 AS value"), 1)
+    found = state.before(2, spark.range(3))
+    assert bag(found) == {(0, 1): 1, (1, 1): 1, (2, 0): 1}
+    assert spark.read.parquet(*(file for file in found.inputFiles() if "/state/" in file)).count() < 4 * 100
