@@ -57,12 +57,20 @@ def store_fingerprints(rows: DataFrame) -> dict[str, str]:
     return dict(rows.groupBy("store").agg(fingerprint(*sorted(rows.columns)).cast("string")).collect())
 
 
+def stores_by_value(pairs: Iterable[tuple]) -> dict[Any, list[str]]:
+    """From pairs of a store and a value, each value's sorted stores."""
+    stores = defaultdict(list)
+    for store, value in sorted(pairs):
+        stores[value].append(store)
+    return dict(stores)
+
+
 def is_among(pairs: Iterable[tuple], column: str) -> Column:
     """Whether a row's store and ``column`` are one of a few ``pairs``, as a condition that lets a scan skip files."""
-    stores_by_value = defaultdict(list)
-    for store, value in pairs:
-        stores_by_value[value].append(store)
-    conditions = ((F.col(column) == value) & F.col("store").isin(stores) for value, stores in stores_by_value.items())
+    values = defaultdict(list)
+    for value, stores in stores_by_value(pairs).items():
+        values[tuple(stores)].append(value)
+    conditions = (F.col(column).isin(values[stores]) & F.col("store").isin(*stores) for stores in values)
     return reduce(operator.or_, conditions, F.lit(False))
 
 

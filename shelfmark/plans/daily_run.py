@@ -1,6 +1,7 @@
 """The whole daily price update, from landed lines to the next catalog and the requests for the feed.
 
-Both jobs keep their tables in the subfolder ``daily_run``, so neither applies a day that the other has finished.
+Both jobs keep their tables in the subfolder ``daily_run``, so neither applies a day that the other has finished. Only
+the ``plan`` lies beside it, where ``plan_repricing`` stores its own.
 """
 
 from __future__ import annotations
@@ -68,7 +69,8 @@ def daily_repricing_run(
         intake, days = Intake.of(inputs, stores, day, landing_dir).latest(day)
         _plan_days(intake, days.items() - _plan_sizes(outputs, days.items()).keys(), rules, outputs)
     busy = dict(store_day for store_day, plan_rows in _plan_sizes(outputs, days.items()).items() if plan_rows)
-    work = DayWork(inputs, outputs, days, stored_plans(outputs).where(is_among(busy.items(), "run_date")), last_tier)
+    plans = stored_plans(outputs.shared).where(is_among(busy.items(), "run_date"))
+    work = DayWork(inputs, outputs, days, plans, last_tier)
     idle = work.dated(only(inputs.profiles, stores).select("store").where(~F.col("store").isin(*busy)))
     with scratch_scope():
         concurrently(spark, lambda: work.store_changes(restock_unchanged), lambda: _report_empty_plans(idle, outputs))
@@ -111,13 +113,13 @@ def reprice_day_by_day(
         closed = {(store, day) for store, day in found if store in newest and day <= newest[store]}
         _plan_days(intake, differing - closed, rules, outputs)
 
-    plans = stored_plans(outputs).where(is_among(found, "run_date"))
+    plans = stored_plans(outputs.shared).where(is_among(found, "run_date"))
     tiers = workable(plans, "run_date").select(*DAY_TIER).distinct()
     open_tiers = tiers.join(log.where(is_done(F.col("note"))), DAY_TIER, "left_anti")
     unfinished = set(map(tuple, open_tiers.select(*STORE_DAY).collect()))
     overtaken = {(store, day) for store, day in unfinished & closed if day < newest[store]}
-    missed = {store_day: "changed" if store_day in planned else "late" for store_day in differing & closed}
-    _report_missed_input(missed | dict.fromkeys(overtaken, "late"), outputs)
+    changed, late = differing & closed & planned.keys(), overtaken | (closed - begun - planned.keys())
+    _report_missed_input(dict.fromkeys(changed, "changed") | dict.fromkeys(late, "late"), outputs)
 
     for day in sorted({day for _, day in unfinished - overtaken}):
         days = {store: day for store, each in unfinished - overtaken if each == day}
@@ -137,7 +139,7 @@ def _by_store_day(summary: DataFrame) -> dict:
 
 def _plan_sizes(outputs: Outputs, days: Collection[StoreDay]) -> dict[StoreDay, int]:
     """The number of rows in each of the days' stored plans."""
-    return _by_store_day(planned_days(outputs).where(is_among(days, "run_date")))
+    return _by_store_day(planned_days(outputs.shared).where(is_among(days, "run_date")))
 
 
 def _fingerprints(intake: Intake) -> DataFrame:
@@ -163,7 +165,7 @@ def _plan_days(intake: Intake, days: Collection[StoreDay], rules: PlanRules, out
         prices, fingerprints = concurrently(
             outputs.spark, lambda: materialize(lines.prices()), lambda: materialize(_fingerprints(lines))
         )
-        store_plans(prices, rules, outputs, prices)
+        store_plans(prices, rules, outputs.shared, prices)
         outputs.write("planned_input", fingerprints)
 
     concurrently(outputs.spark, lambda: plan() if days else None, lambda: intake.quarantine(outputs))

@@ -62,6 +62,7 @@ class DayWork:
         logged = self._log.read().where(self.is_own).select(*STORE_TIER, "note")
         tiers = logged.union(work_order.workable(updates).selectExpr(*STORE_TIER, "NULL")).groupBy(*STORE_TIER)
         progress = [row for row in tiers.agg(F.collect_set("note").alias("notes")).collect() if DONE not in row.notes]
+        progress = [row for row in progress if row.notes or row.store not in self.settled]
         self._open = [(store, tier) for store, tier, _ in progress if tier <= last_tier]
         self._unstored = [(store, tier) for store, tier, notes in progress if tier <= last_tier and not notes]
         self.due = [(store, tier) for store, tier in self._open if store not in self.settled]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import reduce
@@ -17,7 +16,7 @@ from shelfmark.operators.catalog import merge_variants
 from shelfmark.operators.joins import broadcast_summary
 from shelfmark.operators.paging import PAGE_SIZE, STORE_PAGE
 from shelfmark.operators.repricing import applied, revised_states
-from shelfmark.operators.stores import only
+from shelfmark.operators.stores import only, stores_by_value
 from shelfmark.operators.work_order import account_for_lines
 from shelfmark.plans.consumed_lists import ConsumedLists, Receipt
 from shelfmark.plans.day_work import DayWork, stored_changes
@@ -86,10 +85,8 @@ def apply_update_files(
 
 def _starting_catalog(catalog: RangedTable, receipts: Mapping[str, Receipt]) -> DataFrame:
     """Each store's products as the first revision of its list found them."""
-    stores_by_version = defaultdict(list)
-    for store, receipt in receipts.items():
-        stores_by_version[receipt.catalog_version].append(store)
-    return reduce(DataFrame.union, (catalog.at(version).read(stores) for version, stores in stores_by_version.items()))
+    versions = stores_by_value((store, receipt.catalog_version) for store, receipt in receipts.items())
+    return reduce(DataFrame.union, (catalog.at(version).read(stores) for version, stores in versions.items()))
 
 
 def _settle(work: DayWork, stores: Collection[str], day: date, start: DataFrame) -> None:

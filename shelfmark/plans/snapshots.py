@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators.catalog_edits import with_products
-from shelfmark.operators.stores import is_among, only, store_fingerprints
+from shelfmark.operators.stores import only, store_fingerprints, stores_by_value
 from shelfmark.schemas import TABLES
 from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.outputs import Outputs
@@ -17,8 +18,7 @@ from shelfmark.sources.ranged_table import Edit, RangedTable
 
 def shared_catalog(inputs: Inputs, outputs: Outputs, range_rows: int | None = None) -> RangedTable:
     """The current ``catalog``. Until a job has stored one, it is the input's ``catalog_products``."""
-    folder = Outputs(outputs.spark, outputs.shared_root)
-    return RangedTable(folder, "catalog", inputs.table("catalog_products"), range_rows=range_rows)
+    return RangedTable(outputs.shared, "catalog", inputs.table("catalog_products"), range_rows=range_rows)
 
 
 def save_products(catalog: RangedTable, products: DataFrame, *alongside: Callable[[], Any]) -> None:
@@ -88,9 +88,10 @@ class ListRun:
 
     def results(self, name: str) -> DataFrame:
         """A table's rows for the list that each of the run's stores had applied last."""
-        versions = [(store, self._marks[store]["version"]) for store in self.applied_before]
-        rows = self._outputs.history(name, self._outputs.schema(name).add("version", "integer"))
-        return rows.where(is_among(versions, "version")).drop("version")
+        schema = self._outputs.schema(name)
+        versions = stores_by_value((store, self._marks[store]["version"]) for store in self.applied_before)
+        parts = (only(self._outputs.parts(name, [f"version={each}"], schema), versions[each]) for each in versions)
+        return reduce(DataFrame.union, parts, self._outputs.parts(name, [], schema))
 
     @property
     def _marks(self) -> Mapping[str, dict]:

@@ -22,6 +22,6 @@ WITH RECURSIVE offered AS MATERIALIZED (
     LEFT JOIN kept p ON p.store = o.store AND p.variant_id = o.variant_id
     LEFT JOIN kept u ON u.store = o.store AND u.isbn10 = o.isbn10 AND u.item_condition = o.item_condition
 )
-SELECT j.* EXCLUDE (turn, held_turn), h.variant_id AS held_variant_id, h.old_price AS held_price,
-       h.run_date AS held_since
+SELECT j.store, j.run_date, j.product_id, j.variant_id, j.isbn10, j.item_condition, j.old_price, j.quantity, outcome,
+       h.variant_id AS held_variant_id, h.old_price AS held_price, h.run_date AS held_since
 FROM judged j LEFT JOIN kept h ON h.turn = j.held_turn

@@ -18,6 +18,7 @@ from shelfmark.functions.identities import key_text
 from shelfmark.operators.constraints import Constraints, require_columns
 from shelfmark.operators.inserts import INSERTED, judge_inserts
 from shelfmark.operators.joins import crowded_keys, skew_join
+from shelfmark.sources.filesystem import qualified
 from shelfmark.sources.named_tables import Buckets, NamedTable
 from shelfmark.sources.outputs import Outputs
 from shelfmark.sources.ranged_table import ConcurrentChangeError
@@ -138,7 +139,7 @@ class BucketedTable:
 
     def _register(self, key: Sequence[str]) -> NamedTable:
         """Spark knows buckets only of the tables in its catalog."""
-        location = self._outputs.path(f"{self._name}/by-{'-'.join(key)}")
+        location = qualified(self._outputs.spark, self._outputs.path(f"{self._name}/by-{'-'.join(key)}"))
         table = NamedTable(self._outputs.spark, f"shelfmark_{sha256(location.encode()).hexdigest()[:24]}")
         columns = f"{self._state['schema']}, {_KEY} string, segment string"
         table.create(columns, location, partition="segment", buckets=Buckets(_KEY, self._state["buckets"]))
@@ -195,7 +196,7 @@ class ConstrainedTable:
         """
         load = load or uuid4().hex
         if load not in self._table.marks:
-            rows, version = require_columns(rows, self.read()), self._outputs.next_version(self._log)
+            rows, version = require_columns(rows, self.read()), self._outputs.claim_version(self._log)
             with scratch_scope():
                 judged = judge_inserts(rows, self.constraints, order, self.look_up)
                 judged = self._outputs.write(self._log, judged, version=version)

@@ -43,9 +43,9 @@ class Range(NamedTuple):
 
 
 class Draft(NamedTuple):
-    """A snapshot whose folders are written, and whose manifest is not."""
+    """A snapshot whose folders are written, and whose manifest is not. Without new folders it has no version yet."""
 
-    version: int
+    version: int | None
     ranges: list[Range]
 
 
@@ -102,13 +102,13 @@ class RangedTable:
             ValueError: ``edit`` returns a row that belongs to some other range.
         """
         reached = self._reached_by(keys if self.version else self._origin.select("store", "id"))
-        version = self._outputs.next_version(self._name)
         if not reached:
-            return Draft(version, self.ranges)
+            return Draft(None, self.ranges)
         rows = edit(self._load(reached) if self.version else self._origin).select(self._origin.columns)
         opened = {Range(each.store, each.first_id) for each in reached} | self._splits(rows, reached)
         ranges = sorted({*self.ranges} - reached.keys() | opened)
 
+        version = self._outputs.claim_version(self._name)
         filed = rows.withColumn("range", _place_in(ranges)).hint("rebalance", "range")
         stored = self._outputs.write(self._name, filed.sortWithinPartitions("range", "id"), ["range"], version=version)
         for place, store, count in stored.groupBy("range", "store").count().collect():
@@ -128,9 +128,10 @@ class RangedTable:
         if self._outputs.state(self._name).get("version", 0) != self.version:
             raise ConcurrentChangeError(f"{self._outputs.path(self._name)} has moved on from version {self.version}.")
         marks = self.marks | {job: self.marks.get(job, {}) | dict(notes) for job, notes in (marks or {}).items()}
-        manifest = draft._asdict() | {"marks": marks, "range_rows": self._range_rows}
-        self._outputs.seal(self._name, manifest, draft.version)
-        self.version, self.ranges, self.marks = draft.version, draft.ranges, marks
+        version = draft.version or self._outputs.claim_version(self._name)
+        manifest = {"version": version, "ranges": draft.ranges, "marks": marks, "range_rows": self._range_rows}
+        self._outputs.seal(self._name, manifest, version)
+        self.version, self.ranges, self.marks = version, draft.ranges, marks
 
     def _load(self, ranges: Iterable[Range]) -> DataFrame:
         return self._outputs.parts(self._name, [each.folder for each in ranges if each.rows], self._origin.schema)

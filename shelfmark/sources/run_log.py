@@ -55,7 +55,7 @@ class RunLog:
         return self._outputs.state(self._name) or {"appends": 0, "segments": [], "seq": 0, "run_id": 0}
 
     def _add(self, rows: DataFrame, state: Mapping) -> None:
-        version, appends = self._outputs.next_version(self._name), state["appends"] + 1
+        version, appends = self._outputs.claim_version(self._name), state["appends"] + 1
         stored = self._outputs.write(self._name, rows, version=version)
         highest = stored.agg(*(F.greatest(F.max(key), F.lit(state[key])).alias(key) for key in ("seq", "run_id")))
         segments = [*state["segments"], f"version={version}"]

@@ -1,7 +1,8 @@
 """The command line."""
 
 from shelfmark.cli import main
-from tests.support import bag, product, quote, stock, variant, write_tables
+from shelfmark.plans.snapshots import stored_catalog
+from tests.support import bag, edit, product, quote, stock, variant, write_tables
 
 
 def test_list_describes_the_jobs(capsys):
@@ -26,3 +27,12 @@ def test_reprice_publish_and_run(spark, tmp_path, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["1", "2", "4"]
     repriced = spark.read.parquet(str(tmp_path / "reprice/results/reprice"))
     assert list(bag(repriced, "variant_id", "new_price")) == [(2, 24)]
+
+
+def test_the_catalog_is_imported_and_one_store_of_it_edited(spark, tmp_path, capsys, out_dir):
+    requests = [edit(1, "delete_product", product_id=1), edit(2, "delete_product", product_id=2, store="BB")]
+    data_dir = write_tables(tmp_path, catalog_products=[product(1), product(2, store="BB")], edit_requests=requests)
+    for command in (["import-catalog"], ["run", "delete_products", "--stores", "BB"]):
+        main([*command, "--data", data_dir, "--out", out_dir])
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["2", "0"]
+    assert bag(stored_catalog(spark, out_dir), "id") == {(1,): 1}

@@ -52,6 +52,12 @@ class TestOnAwkwardRowsSpreadOutInAnotherTimeZone(ComparedWithSql):
     "name",
     [
         "daily_repricing_run",
+        "reprice_day_by_day",
+        "apply_repricing",
+        "reprice_and_repair_feed",
+        "maintain_shared_catalog",
+        "insert_under_constraints",
+        "review_stock_by_key",
         "publish_catalog",
         "flush_checkpoints",
         "edition_groups",
