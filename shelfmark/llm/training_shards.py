@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -30,6 +31,8 @@ from shelfmark.sources import filesystem
 from shelfmark.sources.shared_files import create_file, open_file
 from shelfmark.workspace import materialize, scratch_scope
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -60,7 +63,8 @@ def write_training_shards(
     sequence_length: int = 4096,
     shard_sequences: int = 4096,
     end_token: str = "<|endoftext|>",
-    run_docs: int | None = None,
+    run_docs: int | None = 2048,
+    waves: int = 3,
     tokenizer_path: str | None = None,
     text: str = "text",
     key: str = "doc_id",
@@ -68,9 +72,10 @@ def write_training_shards(
     """Write the documents' ids into the new ``folder``, in the order that ``shuffle_key`` names; return the index.
 
     The documents of a *run* are joined, each followed by ``end_token``, and cut into sequences; the last one is padded
-    with that token. By default a run is an input partition, so the shards depend on how the rows are split. With
-    ``run_docs``, runs of about that many documents are drawn by hash instead. That costs a shuffle of the texts, and
-    makes the shards depend on nothing but the rows and the key: use it if they may ever be rebuilt during a training.
+    with that token. Runs of about ``run_docs`` documents are drawn by hash, so the same rows and key give the same
+    shards on any cluster. With None, a run is an input partition: that saves a shuffle of the texts and keeps their
+    order, but ties the shards to how the rows are split. The shards are written in ``waves``, and only one wave's
+    shuffle lies on disk at a time. Their number changes no byte.
 
     The index has ``slot``, ``shard``, ``sequence_no`` (the position before shuffling), ``n_tokens`` (without padding),
     ``doc_ids`` and ``first_start`` (the ids of the first of those documents that lie in earlier sequences).
@@ -83,7 +88,7 @@ def write_training_shards(
         raise FileExistsError(folder)
     encoder = Encoder(tokenizer_path)
     end_id = encoder.special_ids.get(end_token)
-    if end_id is None or min(sequence_length, shard_sequences) < 1:
+    if end_id is None or min(sequence_length, shard_sequences, waves, 1 if run_docs is None else run_docs) < 1:
         raise ValueError("Expected a special token of the vocabulary as end token, and positive sizes.")
     texts = _in_runs(docs.select(key, text).toDF("doc_id", "text"), run_docs)
     origin = f"n_tokens int, doc_ids array<{texts.dtypes[0][1]}>, first_start long"
@@ -104,17 +109,19 @@ def write_training_shards(
                     file.write(decompressor.decompress(packed_ids))
                     yield entry
 
-    with scratch_scope():
+    with scratch_scope(), _short_lived_shuffles(spark):
         # The permutation needs the number of sequences, so they are stored first. They stay compressed until written.
         stored = materialize(map_rows(texts, cut, f"run long, serial long, {origin}, packed_ids binary"))
         layout = Layout(stored.count(), sequence_length, shard_sequences, encoder.id_type.str, end_id, shuffle_key)
-        ranges = _with_slots(stored, layout).repartitionById(max(layout.shards, 1), "shard")
+        slotted, wave_shards = _with_slots(stored, layout), math.ceil(layout.shards / waves) or 1
         index_schema = f"slot long, shard int, sequence_no long, {origin}"
-        index = map_rows(ranges.sortWithinPartitions("slot"), write, index_schema)
-        index.write.parquet(f"{folder}/index")
+        for first in range(0, layout.shards or 1, wave_shards):
+            wave = slotted.where(F.col("shard").between(first, first + wave_shards - 1))
+            ranges = wave.repartitionById(wave_shards, "shard").sortWithinPartitions("slot")
+            map_rows(ranges, write, index_schema).write.mode("append").parquet(f"{folder}/index")
     with create_file(f"{folder}/layout.json") as file:
         file.write(json.dumps(asdict(layout)).encode())
-    return spark.read.schema(index.schema).parquet(f"{folder}/index")
+    return spark.read.schema(index_schema).parquet(f"{folder}/index")
 
 
 def shard_path(folder: str, shard: int) -> str:
@@ -155,6 +162,17 @@ def read_training_shards(spark: SparkSession, folder: str, first_slot: int = 0)
     return map_rows(shards, read, "slot long, ids binary").hint("merge")
 
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees an action's shuffle when the action ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _in_runs(texts: DataFrame, run_docs: int | None) -> DataFrame:
     """Add each document's ``run``. A run's documents follow each other within one partition."""
     if run_docs is None:

@@ -53,7 +53,7 @@ def test_the_order_depends_on_the_key_alone_and_shows_no_trend():
 def odd_shards(spark, tmp_path_factory):
     rows = [*odd_documents(), (None, "no key"), (None, "no key")]
     folder = str(tmp_path_factory.mktemp("shards") / "new")
-    index = write_training_shards(with_clashing_columns(table(spark, rows)), folder, **SMALL)
+    index = write_training_shards(with_clashing_columns(table(spark, rows)), folder, run_docs=None, **SMALL)
     return rows, folder, sorted(index.collect(), key=lambda entry: entry.sequence_no)
 
 
@@ -80,14 +80,16 @@ def test_shards_have_a_fixed_stride_and_reading_resumes_anywhere(spark, odd_shar
     assert sorted(bag(read_training_shards(spark, folder, 250)).elements()) == list(enumerate(sequences))[250:]
 
 
-def test_runs_drawn_by_hash_give_the_same_shards_however_the_rows_are_split(spark, tmp_path):
-    def shards(name: str, docs) -> list[bytes]:
-        write_training_shards(docs, str(tmp_path / name), run_docs=10, **SMALL)
+@pytest.mark.parametrize("runs", [{}, {"run_docs": 10}])
+def test_the_shards_are_the_same_however_the_rows_are_split_and_in_any_number_of_waves(spark, tmp_path, runs):
+    def shards(name: str, docs, waves: int) -> list[bytes]:
+        index = write_training_shards(docs, str(tmp_path / name), waves=waves, **runs, **SMALL)
+        assert sorted(entry.slot for entry in index.collect()) == [*range(read_layout(str(tmp_path / name)).sequences)]
         return [ids.tobytes() for ids in read_sequences(str(tmp_path / name))]
 
     rows = odd_documents()
-    whole = shards("one", table(spark, rows).coalesce(1))
-    assert whole == shards("three", table(spark, rows[::-1]))
+    whole = shards("one", table(spark, rows).coalesce(1), waves=1)
+    assert whole == shards("three", table(spark, rows[::-1]), waves=4)
     stored, given = np.frombuffer(b"".join(whole), "<u2"), [token for row in rows for token in token_ids(row[1])]
     assert sorted(stored[stored != END]) == sorted(token for token in given if token != END)
 
