@@ -61,7 +61,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     with closing(system.create(draft, False)) as stream:
         stream.write(text.encode())
     if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+        raise FileExistsError(path) if system.exists(location) else OSError(f"Could not create {path}.")
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:

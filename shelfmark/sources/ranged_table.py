@@ -3,12 +3,16 @@
 A snapshot is a manifest: the list of the Parquet folders that hold its ranges. A change writes new folders for just the
 ranges that it reaches, and then the next manifest, which lists the old folders for all the others. So a job that stops
 leaves the last snapshot whole, a reader never sees half a change, and every earlier snapshot can still be read.
+
+A manifest takes the number after the one that it builds on, and a name can be taken only once. So of two jobs that
+commit at the same moment one loses and looks again, wherever a rename refuses an existing name, as it does on HDFS.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import suppress
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,9 +47,8 @@ class Range(NamedTuple):
 
 
 class Draft(NamedTuple):
-    """A snapshot whose folders are written, and whose manifest is not. Without new folders it has no version yet."""
+    """A snapshot whose folders are written, and whose manifest is not."""
 
-    version: int | None
     ranges: list[Range]
 
 
@@ -66,6 +69,7 @@ class RangedTable:
         self.ranges = [Range(*each) for each in manifest.get("ranges", [])]
         self.marks: dict[str, dict[str, Any]] = manifest.get("marks", {})
         self._range_rows: int = range_rows or manifest.get("range_rows", RANGE_ROWS)
+        self._overtaken: set[str] = set()
 
     def at(self, version: int) -> RangedTable:
         """An earlier stored snapshot."""
@@ -81,6 +85,16 @@ class RangedTable:
         """The rows of the ranges that ``keys``, a table of stores and ids, fall into."""
         return self._load(self._reached_by(keys)) if self.version else self._origin
 
+    def differences(self, since: Mapping[str, int]) -> tuple[DataFrame, DataFrame]:
+        """For some stores, the rows then and now of the ranges that were rewritten ``since`` each one's version.
+
+        Version 0 stands for a time without rows.
+        """
+        versions = {*since.values()}
+        then = {each for version in versions for each in self.at(version).ranges if since.get(each.store) == version}
+        now = {each for each in self.ranges if each.store in since}
+        return self._load(sorted(then - now)), self._load(sorted(now - then))
+
     def rewrite(
         self, keys: DataFrame, edit: Edit, *alongside: Callable[[], Any], marks: Mapping[str, Mapping] | None = None
     ) -> None:
@@ -103,7 +117,7 @@ class RangedTable:
         """
         reached = self._reached_by(keys if self.version else self._origin.select("store", "id"))
         if not reached:
-            return Draft(None, self.ranges)
+            return Draft(self.ranges)
         rows = edit(self._load(reached) if self.version else self._origin).select(self._origin.columns)
         opened = {Range(each.store, each.first_id) for each in reached} | self._splits(rows, reached)
         ranges = sorted({*self.ranges} - reached.keys() | opened)
@@ -115,23 +129,39 @@ class RangedTable:
             if ranges[place] not in opened or ranges[place].store != store:
                 raise ValueError(f"The edit of {self._name} gives rows of {store} that its keys do not announce.")
             ranges[place] = ranges[place]._replace(rows=count, folder=f"version={version}/range={place}")
-        return Draft(version, _without_empty(ranges))
+        return Draft(_without_empty(ranges))
 
     def commit(self, draft: Draft, marks: Mapping[str, Mapping] | None = None) -> None:
         """Make a draft the current snapshot, with further ``marks``, in one step.
 
+        What other jobs have committed for other stores meanwhile is kept.
+
         Raises:
-            ConcurrentChangeError: that would undo another job's change. Run this job again.
+            ConcurrentChangeError: another job has changed one of the same stores. Run this job again.
         """
         if self.version and draft.ranges == self.ranges and not marks:
             return
-        if self._outputs.state(self._name).get("version", 0) != self.version:
-            raise ConcurrentChangeError(f"{self._outputs.path(self._name)} has moved on from version {self.version}.")
-        marks = self.marks | {job: self.marks.get(job, {}) | dict(notes) for job, notes in (marks or {}).items()}
-        version = draft.version or self._outputs.claim_version(self._name)
-        manifest = {"version": version, "ranges": draft.ranges, "marks": marks, "range_rows": self._range_rows}
-        self._outputs.seal(self._name, manifest, version)
-        self.version, self.ranges, self.marks = version, draft.ranges, marks
+        while True:
+            with suppress(FileExistsError):
+                return self._commit_onto(RangedTable(self._outputs, self._name, self._origin), draft, marks or {})
+
+    def _commit_onto(self, latest: RangedTable, draft: Draft, marks: Mapping[str, Mapping]) -> None:
+        own = self._stores_unlike(draft.ranges).union(*marks.values())
+        self._overtaken |= self._stores_unlike(latest.ranges)
+        for job, notes in latest.marks.items():
+            self._overtaken.update(store for store in notes if notes[store] != self.marks.get(job, {}).get(store))
+        if clashes := sorted(own & self._overtaken):
+            raise ConcurrentChangeError(f"Another job has changed {clashes} in {self._outputs.path(self._name)}.")
+
+        others = (each for each in latest.ranges if each.store not in own)
+        ranges = sorted([*others, *(each for each in draft.ranges if each.store in own)])
+        marks = latest.marks | {job: latest.marks.get(job, {}) | dict(notes) for job, notes in marks.items()}
+        manifest = {"version": latest.version + 1, "ranges": ranges, "marks": marks, "range_rows": self._range_rows}
+        self.version = self._outputs.seal(self._name, manifest, manifest["version"])
+        self.ranges, self.marks = ranges, json.loads(json.dumps(marks))
+
+    def _stores_unlike(self, ranges: Iterable[Range]) -> set[str]:
+        return {each.store for each in {*ranges} ^ {*self.ranges}}
 
     def _load(self, ranges: Iterable[Range]) -> DataFrame:
         return self._outputs.parts(self._name, [each.folder for each in ranges if each.rows], self._origin.schema)

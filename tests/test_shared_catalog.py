@@ -99,6 +99,30 @@ def test_a_change_that_dies_strays_or_comes_second_leaves_the_table_whole(spark,
     assert listed(open_table().read()) == before[1:] and open_table().marks == {"job": {"AA": 1}}
 
 
+def test_jobs_on_different_stores_keep_each_others_changes_even_in_a_race(spark, open_table, monkeypatch):
+    def remove(table: RangedTable, store: str, number: int) -> None:
+        key = spark.sql(f"SELECT '{store}', {number}L")
+        table.rewrite(key, lambda rows: rows.where(F.col("id") != number), marks={"job": {store: number}})
+
+    def seal_too_late(outputs, *details):
+        monkeypatch.undo()
+        remove(quick, "é/", 150)
+        return outputs.seal(*details)
+
+    open_table().store_origin()
+    slow, quick = open_table(), open_table()
+    monkeypatch.setattr(Outputs, "seal", seal_too_late)
+    remove(slow, "AA", 0)
+    table = open_table()
+    assert (table.version, table.marks) == (3, {"job": {"AA": 0, "é/": 150}})
+    assert listed(table.read(), "id") == [(number,) for number in range(10, 200, 10) if number != 150]
+    with pytest.raises(ConcurrentChangeError, match="é/"):
+        remove(slow, "é/", 160)
+
+    then, now = table.differences({"AA": 1, "é/": 2})
+    assert listed(then, "id") == [(0,), *listed(now, "id")] == [(0,), (10,), (20,), (30,)]
+
+
 def test_one_page_or_one_product_rewrites_one_range(spark, tmp_path, out_dir):
     data_dir = write_tables(
         tmp_path / "data",
