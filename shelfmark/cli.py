@@ -16,7 +16,9 @@ from shelfmark.functions.tiers import TIERS
 from shelfmark.jobs import all_jobs
 from shelfmark.operators.planning import PlanRules
 from shelfmark.plans.catalog_cycle import maintain_shared_catalog
+from shelfmark.plans.catalog_history import catalog_changes, undo_catalog_change
 from shelfmark.plans.daily_run import daily_repricing_run, reprice_day_by_day
+from shelfmark.plans.feed_sync import assume_synced, sync_feed
 from shelfmark.plans.file_jobs import apply_update_files, resume_from_log_files
 from shelfmark.plans.publishing import publish_catalog
 from shelfmark.plans.snapshots import import_catalog
@@ -78,6 +80,20 @@ def _import_catalog(spark: SparkSession, options: argparse.Namespace) -> DataFra
     return products.groupBy("store").count()
 
 
+def _sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.published:
+        assume_synced(spark, options.data, options.out, stores=options.stores)
+    return sync_feed(spark, options.data, options.out, stores=options.stores)
+
+
+def _changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return catalog_changes(spark, options.out, options.since, options.until, stores=options.stores)
+
+
+def _undo(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return undo_catalog_change(spark, options.out, options.since, options.until, stores=options.stores)
+
+
 def _take_files(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return stream_landed_files(spark, options.data, options.landing, options.out).groupBy("store", "run_date").count()
 
@@ -115,10 +131,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--out", required=True, help="folder for the outputs; give it again to restart")
+    stored.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    common = argparse.ArgumentParser(add_help=False, parents=[stored])
     common.add_argument("--data", required=True, help="folder of the input tables")
-    common.add_argument("--out", required=True, help="folder for the outputs; give it again to restart")
-    common.add_argument("--master", help="Spark master, unless spark-submit sets it")
     per_store = argparse.ArgumentParser(add_help=False, parents=[common])
     per_store.add_argument("--stores", nargs="+", help="store codes (default: all)")
 
@@ -160,6 +177,20 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--range-rows", type=int, help="products per range; a change rewrites whole ranges")
     load.set_defaults(start=_import_catalog)
 
+    sync = commands.add_parser("sync", parents=[per_store], help="pack the feed requests for the catalog's changes")
+    sync.add_argument("--published", action="store_true", help="stores that were never synced are in the feed already")
+    sync.set_defaults(start=_sync)
+
+    history = argparse.ArgumentParser(add_help=False, parents=[stored])
+    history.add_argument("--stores", nargs="+", help="store codes (default: all)")
+    history.add_argument("--since", type=int, required=True, help="the catalog's version before the change")
+    changes = commands.add_parser("changes", parents=[history], help="list the fields that changed in the catalog")
+    changes.add_argument("--until", type=int, help="its version after the change (default: the current one)")
+    changes.set_defaults(start=_changes)
+    undo = commands.add_parser("undo", parents=[history], help="take a change back and keep the later ones")
+    undo.add_argument("--until", type=int, required=True, help="its version after the change")
+    undo.set_defaults(start=_undo)
+
     take = commands.add_parser("take-files", parents=[common], help="update the price lists from newly landed files")
     take.add_argument("--landing", required=True, help="folder in which crawl and inventory files land")
     take.set_defaults(start=_take_files)

@@ -26,13 +26,17 @@ def save_products(catalog: RangedTable, products: DataFrame, *alongside: Callabl
     catalog.rewrite(products.select("store", "id"), lambda rows: with_products(rows, products), *alongside)
 
 
+def open_catalog(spark: SparkSession, out_dir: str, version: int | None = None) -> RangedTable:
+    """The catalog in ``out_dir``, now or at an earlier ``version``, without an export to fall back on."""
+    outputs = Outputs(spark, out_dir)
+    return RangedTable(outputs, "catalog", outputs.parts("catalog", [], TABLES["catalog_products"]), version)
+
+
 def stored_catalog(
     spark: SparkSession, out_dir: str, *, stores: Sequence[str] | None = None, version: int | None = None
 ) -> DataFrame:
     """The products of the catalog in ``out_dir``, now or at an earlier ``version``; none if no job has stored one."""
-    outputs = Outputs(spark, out_dir)
-    nothing = outputs.parts("catalog", [], TABLES["catalog_products"])
-    return RangedTable(outputs, "catalog", nothing, version).read(stores)
+    return open_catalog(spark, out_dir, version).read(stores)
 
 
 def import_catalog(

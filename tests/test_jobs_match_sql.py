@@ -56,6 +56,7 @@ class TestOnAwkwardRowsSpreadOutInAnotherTimeZone(ComparedWithSql):
         "apply_repricing",
         "reprice_and_repair_feed",
         "maintain_shared_catalog",
+        "edit_and_sync_feed",
         "insert_under_constraints",
         "review_stock_by_key",
         "publish_catalog",
