@@ -30,7 +30,6 @@ _CAN_LINK = """id IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x !=
                AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 _FINGERPRINT = "struct(label, xxhash64(0, vector) AS high, xxhash64(1, vector) AS low)"
 _LIST = ["label", "width", "list"]
-_SAMPLE_ROWS_PER_LIST = 8
 _SAMPLE_WIDTH = 2_048
 
 
@@ -39,10 +38,10 @@ class Search:
     """When two vectors are near duplicates, and how to search for them.
 
     They are if their ``cosine`` is at least that. An index is trained on at most ``sample_rows`` vectors, fewer in
-    proportion if they have over 2,048 components, and its codebooks on the first 8,192 of those. It has the square root
-    of the number of vectors as lists, but no more than an eighth of the sample, so raise ``sample_rows`` for billions
-    of vectors. Probing is tuned to find the share ``recall`` of the pairs that lie right at the threshold; closer pairs
-    are found more surely. A tile has about ``tile_rows`` members and as many queries at most.
+    proportion if they have over 2,048 components, and its codebooks on the first 8,192 of those. It has about the
+    square root of the number of vectors as lists; the default sample can train 16 million of them, in two levels.
+    Probing is tuned to find the share ``recall`` of the pairs that lie right at the threshold; closer pairs are found
+    more surely. A tile has about ``tile_rows`` members and as many queries at most.
     """
 
     cosine: float = 0.93
@@ -120,8 +119,7 @@ def _fit_index(distinct: DataFrame, count: int, width: int, search: Search) -> P
     drawn = distinct.where(draw < 2 * rows + 64).orderBy(draw, "id").limit(rows)
     vectors = drawn.select("vector").toArrow().column(0).to_numpy()
     sample = unit_vectors(vectors, SUBSPACE_WIDTH * math.ceil(width / SUBSPACE_WIDTH))
-    lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST))
-    return ProductIndex.fit(sample, lists, search.cosine, search.recall, search.seed)
+    return ProductIndex.fit(sample, math.isqrt(count), search.cosine, search.recall, search.seed)
 
 
 def _encode(distinct: DataFrame, index: ProductIndex) -> DataFrame:
@@ -171,9 +169,7 @@ def _shortlist(tile: pa.Table, index: ProductIndex, cosine: float) -> pa.Table:
 
     # Two vectors that probe each other's lists meet twice. They count where the query is the earlier row.
     member_rows, query_rows = members["row"].to_numpy(), queries["row"].to_numpy()
-    probed = np.zeros((len(members), len(index.centroids)), bool)
-    probed[pc.list_parent_indices(members["probes"]), pc.list_flatten(members["probes"])] = True
-    pairs &= ~probed[:, queries["home"].to_numpy()] | (member_rows[:, None] > query_rows)
+    pairs &= ~_are_probed(members["probes"], queries["home"].to_numpy()) | (member_rows[:, None] > query_rows)
 
     wanted, asking = pairs.any(axis=1), pairs.any(axis=0)
     rows = np.concatenate([member_rows[wanted], query_rows[asking]])
@@ -182,6 +178,15 @@ def _shortlist(tile: pa.Table, index: ProductIndex, cosine: float) -> pa.Table:
     return pa.table([pa.repeat(name, len(rows)), rows, pa.array(partners, pa.binary())], ["tile", "row", "partners"])
 
 
+def _are_probed(probes: pa.ChunkedArray, lists: np.ndarray) -> np.ndarray:
+    """Which vectors (rows) have which ``lists`` (columns) among their ``probes``."""
+    different, columns = np.unique(lists, return_inverse=True)
+    places = pc.index_in(pc.list_flatten(probes), pa.array(different)).fill_null(len(different))
+    probed = np.zeros((len(probes), len(different) + 1), bool)
+    probed[pc.list_parent_indices(probes), places] = True
+    return probed[:, columns]
+
+
 def _rerank(tile: pa.Table, cosine: float) -> pa.Table:
     """The summary of those shortlisted pairs that reach ``cosine`` exactly."""
     tile = tile.sort_by("row")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,8 +13,10 @@ CODEWORDS = 256
 
 _LLOYD_STEPS = 8
 _TRAINING_ROWS_PER_CODEWORD = 32
+_TRAINING_ROWS_PER_CENTROID = 8
 _TRIAL_PAIRS = 16_384
 _ROWS_AT_ONCE = 1024
+_DISTANCES_AT_ONCE = 1 << 22
 _FLOAT_SLACK = 1e-3
 
 
@@ -33,6 +36,43 @@ def as_signed_bytes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rounded, np.linalg.norm(vectors - unit_vectors(rounded, vectors.shape[1]), axis=1)
 
 
+@dataclass(frozen=True)
+class CoarseQuantizer:
+    """The lists' centroids, in two levels: each is one of the ``cells`` plus one of the ``offsets`` that all share.
+
+    So a bounded sample yields up to the square of the lists that it could train one by one, and a distance to a list
+    costs two additions instead of a dot product (Babenko and Lempitsky, 2016).
+    """
+
+    cells: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, lists: int, random: np.random.Generator) -> CoarseQuantizer:
+        """Train about that many lists. While the sample is large enough for it, each cell is a single list."""
+        most = max(1, len(sample) // _TRAINING_ROWS_PER_CENTROID)
+        cells = _k_means(sample, min(lists, most), random)
+        if (per_cell := min(round(lists / len(cells)), most)) == 1:
+            return cls(cells, np.zeros_like(cells[:1]))
+        return cls(cells, _k_means(sample - cells[_nearest(sample, cells)], per_cell, random))
+
+    def __len__(self) -> int:
+        return len(self.cells) * len(self.offsets)
+
+    def centroids(self, lists: np.ndarray | int) -> np.ndarray:
+        cells, offsets = np.divmod(lists, len(self.offsets))
+        return self.cells[cells] + self.offsets[offsets]
+
+    def excesses(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """For each vector, by how much its squared distance to each list exceeds that to the nearest."""
+        couplings = 2 * self.cells @ self.offsets.T + (self.offsets**2).sum(axis=1)
+        for part in np.array_split(vectors, min(len(vectors), len(vectors) * len(self) // _DISTANCES_AT_ONCE + 1)):
+            distances = _squared_distances(part, self.cells)[:, :, None] + couplings
+            distances -= 2 * (part @ self.offsets.T)[:, None, :]
+            distances = distances.reshape(len(part), -1)
+            yield from distances - distances.min(axis=1, keepdims=True)
+
+
 @dataclass(frozen=True)
 class ProductIndex:
     """A vector lives in the list of its nearest centroid, as one byte per subspace of what is left of it.
@@ -40,7 +80,7 @@ class ProductIndex:
     It probes every list whose centroid's squared distance exceeds that of its own by at most ``reach``.
     """
 
-    centroids: np.ndarray
+    lists: CoarseQuantizer
     codebooks: np.ndarray
     reach: float
 
@@ -48,27 +88,27 @@ class ProductIndex:
     def fit(cls, sample: np.ndarray, lists: int, cosine: float, recall: float, seed: int) -> ProductIndex:
         """Train on a sample, with enough reach to find the share ``recall`` of the pairs right at ``cosine``."""
         random, sample = np.random.default_rng(seed), sample.astype(np.float32)
-        centroids = _k_means(sample, lists, random)
+        coarse = CoarseQuantizer.fit(sample, lists, random)
         training = sample[: CODEWORDS * _TRAINING_ROWS_PER_CODEWORD]
-        residuals = _subspaces(training - centroids[_nearest(training, centroids)])
+        residuals = _subspaces(training - coarse.centroids([excess.argmin() for excess in coarse.excesses(training)]))
         codebooks = np.stack([_k_means(part, CODEWORDS, random) for part in residuals])
-        trials = [_reach_needed(sample, centroids, cosine, random) for _ in range(_TRIAL_PAIRS // _ROWS_AT_ONCE)]
-        return cls(centroids, codebooks, float(np.quantile(trials, recall)))
+        trials = [_reach_needed(sample, coarse, cosine, random) for _ in range(_TRIAL_PAIRS // _ROWS_AT_ONCE)]
+        return cls(coarse, codebooks, float(np.quantile(trials, recall)))
 
     @property
     def width(self) -> int:
-        return self.centroids.shape[1]
+        return self.lists.cells.shape[1]
 
     def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
         """Each vector's list, its code, its distance from what the code stands for, and the lists that it probes."""
         vectors = vectors.astype(np.float32)
-        excess = _excess(vectors, self.centroids)
-        homes = excess.argmin(axis=1)
-        residuals = vectors - self.centroids[homes]
+        placed = [(excess.argmin(), np.flatnonzero(excess <= self.reach)) for excess in self.lists.excesses(vectors)]
+        homes = np.array([home for home, _ in placed])
+        residuals = vectors - self.lists.centroids(homes)
         codes = [_nearest(part, book) for part, book in zip(_subspaces(residuals), self.codebooks)]
         decoded = np.hstack([book[code] for book, code in zip(self.codebooks, codes)])
         errors = np.linalg.norm(residuals - decoded, axis=1)
-        return homes, np.stack(codes, axis=1).astype(np.uint8), errors, [*map(np.flatnonzero, excess <= self.reach)]
+        return homes, np.stack(codes, axis=1).astype(np.uint8), errors, [probes for _, probes in placed]
 
     def shortlist(
         self, queries: np.ndarray, home: int, codes: np.ndarray, errors: np.ndarray, cosine: float
@@ -78,7 +118,7 @@ class ProductIndex:
         A query's distance to a code is a sum of lookups in the query's tables. It is off by at most the member's error,
         and that much is allowed for, so no true neighbour is lost here.
         """
-        residuals = _subspaces(queries.astype(np.float32) - self.centroids[home])
+        residuals = _subspaces(queries.astype(np.float32) - self.lists.centroids(home))
         tables = (_squared_distances(book, part) for book, part in zip(self.codebooks, residuals))
         distances = sum(table[code] for table, code in zip(tables, codes.T))
         return distances <= (math.sqrt(2 - 2 * cosine) + errors[:, None]) ** 2 + _FLOAT_SLACK
@@ -95,11 +135,6 @@ def _squared_distances(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
     return distances
 
 
-def _excess(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    distances = _squared_distances(vectors, centroids)
-    return distances - distances.min(axis=1, keepdims=True)
-
-
 def _nearest(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     parts = np.array_split(vectors, len(vectors) // _ROWS_AT_ONCE + 1)
     return np.concatenate([_squared_distances(part, centroids).argmin(axis=1) for part in parts])
@@ -115,7 +150,7 @@ def _k_means(vectors: np.ndarray, k: int, random: np.random.Generator) -> np.nda
     return centroids
 
 
-def _reach_needed(sample: np.ndarray, centroids: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
+def _reach_needed(sample: np.ndarray, lists: CoarseQuantizer, cosine: float, random: np.random.Generator) -> list:
     """For trial pairs at exactly ``cosine``, the least reach with which one of the two probes the other's list.
 
     The pairs are made by turning sampled vectors towards others, so they differ in the directions that the data does.
@@ -127,5 +162,5 @@ def _reach_needed(sample: np.ndarray, centroids: np.ndarray, cosine: float, rand
         return cosine * vectors + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
 
     ones = turned(random.choice(sample, _ROWS_AT_ONCE))
-    one, other, pairs = _excess(ones, centroids), _excess(turned(ones), centroids), np.arange(_ROWS_AT_ONCE)
-    return np.minimum(one[pairs, other.argmin(axis=1)], other[pairs, one.argmin(axis=1)])
+    pairs = zip(lists.excesses(ones), lists.excesses(turned(ones)))
+    return [min(one[other.argmin()], other[one.argmin()]) for one, other in pairs]

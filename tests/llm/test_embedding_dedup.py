@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from shelfmark.llm.embedding_dedup import Search, find_similar_embeddings
-from shelfmark.llm.product_quantizer import ProductIndex, unit_vectors
+from shelfmark.llm.product_quantizer import CoarseQuantizer, ProductIndex, unit_vectors
 from shelfmark.llm.queries import group_similar_embeddings
 from tests.llm.support import lowest_reachable, read_rows, table, with_clashing_columns
 from tests.support import bag
@@ -42,12 +42,13 @@ def test_the_sample_table_matches_brute_force(spark, sample_dir):
     assert found(group_similar_embeddings(spark, sample_dir)) == brute_force(rows)
 
 
-def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it(spark):
+@pytest.mark.parametrize("sample_rows", [1_000, 160], ids=["one level", "two levels"])
+def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it(spark, sample_rows):
     random = np.random.default_rng(1)
     bases = unit_vectors(random.normal(size=(2_500, 64)), 64)
     vectors = np.vstack([bases, turned(bases[:2_000], 0.9301, random), turned(bases[2_000:], 0.9299, random)])
     rows = [(number, vector * (1 + number % 5), 0) for number, vector in enumerate(vectors)]
-    result = found(find_similar_embeddings(table(spark, rows, EMBEDDINGS), Search(sample_rows=1_000)))
+    result = found(find_similar_embeddings(table(spark, rows, EMBEDDINGS), Search(sample_rows=sample_rows)))
     expected = brute_force(rows)
     assert all(result[vec_id][0] <= links for vec_id, (links, _) in expected.items())
     assert sum(links for links, _ in result.values()) >= 0.98 * sum(links for links, _ in expected.values()) > 3_900
@@ -75,6 +76,17 @@ def test_table_lookups_lose_no_neighbour_and_drop_most_strangers():
     assert shortlist.diagonal().all() and shortlist.mean() < 0.01
 
 
+def test_a_small_sample_gives_more_lists_than_it_has_rows_and_exact_distances_to_all():
+    random = np.random.default_rng(5)
+    sample, vectors = np.split(unit_vectors(random.normal(size=(2_000, 16)), 16), 2)
+    lists = CoarseQuantizer.fit(sample, 5_000, random)
+    centroids = lists.centroids(np.arange(len(lists)))
+    assert len(np.unique(centroids, axis=0)) == 5_000
+    for vector, excess in zip(vectors, lists.excesses(vectors), strict=True):
+        distances = ((centroids - vector) ** 2).sum(axis=1)
+        assert np.allclose(excess, distances - distances.min())
+
+
 def test_odd_rows_link_with_nothing_and_repeated_rows_are_copies(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]
