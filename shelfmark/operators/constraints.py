@@ -33,6 +33,11 @@ class Constraints:
         """The columns that an inserted row must fill."""
         return list(dict.fromkeys([*self.primary_key, *self.not_null]))
 
+    def keys_among(self, columns: set[str]) -> Constraints:
+        """Just the keys that have one of some ``columns``."""
+        unique = [key for key in self.unique_keys if columns.intersection(key)]
+        return Constraints(self.primary_key if columns.intersection(self.primary_key) else (), unique)
+
 
 def find_violations(rows: DataFrame, constraints: Constraints, within: Sequence[str] = ()) -> DataFrame:
     """One row per repeated key and per column with nulls in each ``within`` group, from one aggregation.

@@ -24,12 +24,19 @@ INSERTED = "inserted"
 WALK_ROWS = 200_000
 
 
+def claim_to(key: Sequence[str], replacing: str | None = None) -> Column:
+    """A row's value of a key; null if a part is null, or if the row that it is ``replacing`` has that value."""
+    value = key_text(*map(F.col, key))
+    return F.nullif(value, key_text(*(F.col(replacing)[column] for column in key))) if replacing else value
+
+
 def judge_inserts(
     rows: DataFrame,
     constraints: Constraints,
     order: Sequence[Column | str],
     look_up: Callable[[DataFrame], DataFrame],
     walk_rows: int = WALK_ROWS,
+    replacing: str | None = None,
 ) -> DataFrame:
     """Each row with the ``outcome`` of offering the rows one at a time in ``order``.
 
@@ -38,9 +45,10 @@ def judge_inserts(
     null either; a null in a unique key collides with nothing.
 
     ``look_up`` takes a table of one key's columns and returns the rows with those values that are stored already.
+    ``replacing`` names a column with the stored row whose place each row takes, and whose values it may keep.
     """
     keys = {f"_claim_{number}": key for number, key in enumerate(constraints.keys)}
-    claims = {claim: key_text(*map(F.col, key)) for claim, key in keys.items()}
+    claims = {claim: claim_to(key, replacing) for claim, key in keys.items()}
     nulls = F.array_compact(F.array(*(F.when(F.isnull(column), column) for column in constraints.required)))
     # The position only lets the sort split a crowd of equal rows. It is stable, since it comes from stored files.
     positioned = materialize(rows.withColumn("_position", F.monotonically_increasing_id()))

@@ -14,6 +14,8 @@ from shelfmark.operators import history
 from shelfmark.operators.catalog import flat_variants
 from shelfmark.operators.catalog_edits import of_kind, set_prices_and_stock
 from shelfmark.operators.constraints import Constraints, require_columns
+from shelfmark.operators.inserts import INSERTED
+from shelfmark.operators.joins import unmatched
 from shelfmark.operators.stores import on_latest_days
 from shelfmark.operators.table_edits import delete_rows
 from shelfmark.plans.intake import accepted_inventory, accepted_quotes
@@ -23,7 +25,7 @@ from shelfmark.sources.inputs import Inputs
 from shelfmark.sources.keyed_tables import BucketedTable, ConstrainedTable
 from shelfmark.sources.named_tables import NamedTable, table_names
 from shelfmark.sources.outputs import Outputs
-from shelfmark.workspace import concurrently
+from shelfmark.workspace import concurrently, materialize
 
 PRICE_HISTORY_TABLE = "shelfmark_price_history"
 
@@ -33,6 +35,7 @@ LATEST_QUOTE_SCHEMA = f"""store string, isbn10 string, item_condition string, ba
     crawl_time timestamp, first_date date"""
 
 STOCK_CONSTRAINTS = Constraints(primary_key=["store", "variant_id"], unique=[["store", *BOOK]], not_null=["old_price"])
+STOCK_COLUMNS = [*STORE_DAY, "product_id", "variant_id", *BOOK, "old_price", "quantity"]
 STOCK_ORDER = ["run_date", "variant_id", "product_id", *BOOK, "old_price", "quantity"]
 
 CRAWLED_STOCK_STATEMENT = """
@@ -145,18 +148,43 @@ def insert_under_constraints(
     Loads that a stopped run has finished are not offered again. ``ConstrainedTable`` opens the table for lookups, and
     for the rows that it has set aside.
     """
-    inventory = accepted_inventory(Inputs(spark, data_dir))
-    inventory = inventory.select(*STORE_DAY, "product_id", "variant_id", *BOOK, "old_price", "quantity")
+    inventory = accepted_inventory(Inputs(spark, data_dir)).select(STOCK_COLUMNS)
     table = ConstrainedTable.create(Outputs(spark, out_dir), "stock", inventory.schema, constraints)
     order = [*map(F.asc_nulls_last, STOCK_ORDER), "store"]
-    backlog, newest = (
-        table.insert(load, order, str(load.agg(fingerprint(*load.columns)).first()[0]))
-        for load in _backlog_and_newest_day(inventory)
-    )
+    backlog, newest = (table.insert(load, order, _name_of(load)) for load in _backlog_and_newest_day(inventory))
     held = "held.variant_id AS held_variant_id", "held.old_price AS held_price", "held.run_date AS held_since"
     return backlog.union(newest).selectExpr(*inventory.columns, "outcome", *held)
 
 
+def maintain_stock_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring ``current_stock``, which has one variant per store and book, up to the newest day's inventory.
+
+    The first run fills it from the earlier days. Each run then deletes the products of the 'delete_product' requests,
+    updates the variants that the table has, and inserts the others, writing only what changes. Of a variant's lines
+    the dearest counts, and of two variants that ask for the same book the lower id gets it.
+
+    Returns the table. ``run_date`` is the day on which a variant came in, and ``outcome`` is 'inserted', 'updated',
+    'unchanged', 'unlisted' if it has no line that day, or 'unique' if its line named the book of ``held_variant_id``.
+    """
+    inputs, key = Inputs(spark, data_dir), list(STOCK_CONSTRAINTS.primary_key)
+    backlog, newest = _backlog_and_newest_day(accepted_inventory(inputs).select(STOCK_COLUMNS))
+    outputs, order = Outputs(spark, out_dir), [*map(F.asc_nulls_last, STOCK_ORDER), "store"]
+    table = ConstrainedTable.create(outputs, "current_stock", backlog.schema, STOCK_CONSTRAINTS, indexes=[PRODUCT_KEY])
+
+    withdrawn = of_kind(inputs.table("edit_requests"), "delete_product").select(*PRODUCT_KEY)
+    dearest = F.max(F.struct("old_price", "quantity", "product_id", *BOOK, "run_date")).alias("line")
+    per_variant = delete_rows(newest, withdrawn).groupBy(key).agg(dearest).select(*key, "line.*").select(STOCK_COLUMNS)
+    lines, _ = concurrently(spark, lambda: materialize(per_variant), lambda: table.insert(backlog, order, "backlog"))
+
+    run = _run_for(f"{_name_of(lines)} {_name_of(withdrawn)}", table.loads)
+    table.delete(withdrawn, f"{run}/delete")
+    known = table.update(lines.drop("run_date"), key, ["variant_id"], f"{run}/update")
+    new = table.insert(unmatched(lines, known, key), order, f"{run}/insert").where(F.col("outcome") == INSERTED)
+    outcomes = known.drop("previous").union(new).selectExpr(*key, "outcome", "held.variant_id AS held_variant_id")
+    stock = table.read().join(outcomes, key, "left")
+    return stock.selectExpr(*STOCK_COLUMNS, "coalesce(outcome, 'unlisted') AS outcome", "held_variant_id")
+
+
 def review_stock_by_key(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, refresh: bool = True
 ) -> DataFrame:
@@ -186,6 +214,16 @@ def review_stock_by_key(
     return variants.attach(costs.attach(inventory, book), VARIANT_KEY)
 
 
+def _name_of(rows: DataFrame) -> str:
+    return str(rows.agg(fingerprint(*rows.columns)).first()[0])
+
+
+def _run_for(content: str, loads: Sequence[str]) -> str:
+    """The run of the last load if that had the same input; else a new one, so that input which comes back is taken."""
+    last, _, _ = loads[-1].partition("/")
+    return last if last.endswith(f": {content}") else f"{len(loads)}: {content}"
+
+
 def _backlog_and_newest_day(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Two loads, however many days there are, so that the table as of the day before is kept as well."""
     newest = F.lit(rows.agg(F.max("run_date")).first()[0])

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
 from hashlib import sha256
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,7 @@ from shelfmark.functions.identities import key_text
 from shelfmark.operators.constraints import Constraints, require_columns
 from shelfmark.operators.inserts import INSERTED, judge_inserts
 from shelfmark.operators.joins import crowded_keys, skew_join
+from shelfmark.operators.updates import DELETED, UPDATED, judge_updates
 from shelfmark.sources.filesystem import qualified
 from shelfmark.sources.named_tables import Buckets, NamedTable
 from shelfmark.sources.outputs import Outputs
@@ -29,6 +30,7 @@ from shelfmark.workspace import concurrently, scratch_scope
 FEW_KEYS = 1_000
 
 _KEY = "_key"
+_TOMBSTONES = "-removed"
 
 
 class BucketedTable:
@@ -36,6 +38,10 @@ class BucketedTable:
 
     So a lookup opens one bucket, and a join shuffles only its other side. A load becomes a *segment* of every copy,
     and counts once the table's state lists it. Small segments are merged as those of a ``RunLog`` are.
+
+    Taking a row out rewrites no file. The segment gets a *tombstone*: the same values, in a folder apart, which hide
+    all earlier rows that equal them. Both lie in the same bucket, so that needs no shuffle; a merge drops what is
+    hidden. Rows with a map cannot be compared, and so cannot be taken out.
     """
 
     def __init__(self, outputs: Outputs, name: str):
@@ -89,7 +95,7 @@ class BucketedTable:
         """The rows that have the given values in the columns of one key."""
         key = self._key_of(values)
         wanted = key_text(*(F.lit(values[column]).cast(self.schema[column].dataType) for column in key))
-        return self._copy(key).where(F.col(_KEY) == wanted).drop(_KEY)
+        return self._standing(self._stored(key).where(F.col(_KEY) == wanted)).drop(_KEY)
 
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of ``keys``, whose columns are those of one key. Null matches nothing."""
@@ -111,29 +117,45 @@ class BucketedTable:
             joined = joined.unionByName(skew_join(keyed.join(crowded, is_crowded, "left_semi"), stored, [_KEY], how))
         return joined.drop(_KEY)
 
-    def append(self, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> None:
-        """Add rows, which are evaluated once per key, to all copies or to none. Rows with other columns are refused."""
+    def append(self, rows: DataFrame, marks: Mapping[str, Any] | None = None, removed: DataFrame | None = None) -> None:
+        """Add rows, after taking out the stored ones that equal a row of ``removed``, in all copies or in none.
+
+        Both tables are evaluated once per key. Rows with other columns are refused.
+        """
         segments, appends = self._state["segments"], self._state["appends"] + 1
-        kept = len(segments) - segments_to_merge(appends)
-        self._load(rows, segments[:kept], segments[kept:], {"appends": appends, "marks": self.marks | (marks or {})})
+        kept, changes = len(segments) - segments_to_merge(appends), {"marks": self.marks | (marks or {})}
+        self._load(rows, removed, segments[:kept], segments[kept:], changes | {"appends": appends})
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's only rows."""
-        self._load(rows, [], [], {"appends": 1, "marks": {}})
+        self._load(rows, None, [], [], {"appends": 1, "marks": {}})
+
+    def compact(self) -> None:
+        """Merge all segments into one without tombstones, which spares later scans the sort that those take."""
+        self._load(self.read().limit(0), None, [], self._state["segments"], {"appends": 0})
 
-    def _load(self, rows: DataFrame, kept: list[str], merged: list[str], changes: dict) -> None:
-        rows, segment = require_columns(rows, self.read()), uuid4().hex
+    def _load(self, rows: DataFrame, removed: DataFrame | None, kept: list, merged: list, changes: dict) -> None:
+        segment, fresh = uuid4().hex, require_columns(rows, self.read())
+        fresh, folders = fresh.withColumn("segment", F.lit(segment)), [*self._folders(merged), segment]
+        if removed is not None:
+            tombstones = require_columns(removed, self.read()).withColumn("segment", F.lit(segment + _TOMBSTONES))
+            fresh = fresh.union(tombstones.distinct())
+            folders.insert(-1, segment + _TOMBSTONES)
 
         def write(key: tuple[str, ...]) -> None:
-            keyed = rows.select("*", self._text_of(key)).union(self._copy(key, merged))
+            keyed = fresh.select("*", self._text_of(key)).unionByName(self._stored(key, merged))
             # The same hash makes the tasks and the buckets, so each bucket gets one file.
-            dealt = keyed.repartition(self._state["buckets"], _KEY)
-            self._copies[key].append(dealt.withColumn("segment", F.lit(segment)))
+            dealt = _not_hidden(keyed.repartition(self._state["buckets"], _KEY), folders, keep_tombstones=bool(kept))
+            folder = F.when(F.col("segment").endswith(_TOMBSTONES), segment + _TOMBSTONES).otherwise(segment)
+            self._copies[key].append(dealt.withColumn("segment", folder))
 
         concurrently(self._outputs.spark, *(partial(write, key) for key in self._copies))
         if self._outputs.state(self._name) != self._state:
             raise ConcurrentChangeError(f"{self._outputs.path(self._name)} was loaded by another job meanwhile.")
-        state = self._state | changes | {"segments": [*kept, segment]}
+        removing = [each for each in kept if each in self._state.get("removing", ())]
+        if kept and _has_tombstones(folders):
+            removing.append(segment)
+        state = self._state | changes | {"segments": [*kept, segment], "removing": removing}
         self._outputs.seal(self._name, state)
         self._state = state
 
@@ -143,21 +165,32 @@ class BucketedTable:
         table = NamedTable(self._outputs.spark, f"shelfmark_{sha256(location.encode()).hexdigest()[:24]}")
         columns = f"{self._state['schema']}, {_KEY} string, segment string"
         table.create(columns, location, partition="segment", buckets=Buckets(_KEY, self._state["buckets"]))
-        table.add_partitions("segment", self._state["segments"])
+        table.add_partitions("segment", self._folders(self._state["segments"]))
         return table
 
-    def _copy(self, key: tuple[str, ...], segments: list[str] | None = None) -> DataFrame:
-        is_live = F.col("segment").isin(self._state["segments"] if segments is None else segments)
-        return self._copies[key].read().where(is_live).drop("segment")
+    def _folders(self, segments: Sequence[str]) -> list[str]:
+        """The folders of some segments in the order of their effect. A segment's tombstones come before its rows."""
+        removing = self._state.get("removing", ())
+        return [each + ending for each in segments for ending in ((_TOMBSTONES, "") if each in removing else ("",))]
+
+    def _stored(self, key: tuple[str, ...], segments: list[str] | None = None) -> DataFrame:
+        folders = self._folders(self._state["segments"] if segments is None else segments)
+        return self._copies[key].read().where(F.col("segment").isin(folders))
+
+    def _standing(self, stored: DataFrame) -> DataFrame:
+        return _not_hidden(stored, self._folders(self._state["segments"])).drop("segment")
+
+    def _copy(self, key: tuple[str, ...]) -> DataFrame:
+        return self._standing(self._stored(key))
 
     def _matching(self, key: tuple[str, ...], texts: DataFrame) -> DataFrame:
         if not self._state["segments"]:
             return self._copy(key)
-        wanted = texts.dropna().distinct()
+        wanted, stored = texts.dropna().distinct(), self._stored(key)
         if len(few := wanted.take(FEW_KEYS + 1)) <= FEW_KEYS:
-            return self._copy(key).where(F.col(_KEY).isin([text for (text,) in few]))
+            return self._standing(stored.where(F.col(_KEY).isin([text for (text,) in few])))
         # Left in the partitions of their aggregation, the keys would make Spark shuffle the table to match them.
-        return self._copy(key).join(wanted.repartition(self._state["buckets"], _KEY), _KEY, "left_semi")
+        return self._standing(stored.join(wanted.repartition(self._state["buckets"], _KEY), _KEY, "left_semi"))
 
     def _key_of(self, columns: Collection[str]) -> tuple[str, ...]:
         for key in self._copies:
@@ -173,41 +206,92 @@ class ConstrainedTable:
     """A ``BucketedTable`` that refuses the rows which would break the constraints that it was created with.
 
     It has a copy for the primary key and for each unique one, so a load is checked without a scan of the table.
-    ``read``, ``get`` and ``look_up`` are those of that table.
+    ``read``, ``get``, ``look_up``, ``attach`` and ``compact`` are those of that table.
+
+    A ``load`` of inserts, updates or deletes takes effect in one step. One that has a name is taken only once: offering
+    it again returns the outcomes that it had.
     """
 
     def __init__(self, outputs: Outputs, name: str):
         self._table, self._outputs, self._log = BucketedTable(outputs, name), outputs, f"{name}/loads"
         self.constraints = Constraints(**self._table.settings)
         self.read, self.get, self.look_up = self._table.read, self._table.get, self._table.look_up
+        self.attach, self.compact = self._table.attach, self._table.compact
 
     @classmethod
     def create(
-        cls, outputs: Outputs, name: str, schema: StructType | str, constraints: Constraints, buckets: int | None = None
+        cls,
+        outputs: Outputs,
+        name: str,
+        schema: StructType | str,
+        constraints: Constraints,
+        buckets: int | None = None,
+        indexes: Sequence[Sequence[str]] = (),
     ) -> ConstrainedTable:
-        """Open the table, after defining it if it is absent. Its constraints cannot be changed afterwards."""
-        BucketedTable.create(outputs, name, schema, list(constraints.keys), buckets, asdict(constraints))
+        """Open the table, after defining it if it is absent. Its constraints cannot be changed afterwards.
+
+        ``indexes`` are further keys to find rows by, whose values may repeat.
+        """
+        BucketedTable.create(outputs, name, schema, [*constraints.keys, *indexes], buckets, asdict(constraints))
         return cls(outputs, name)
 
+    @property
+    def loads(self) -> list[str]:
+        """The names of the loads taken so far, oldest first."""
+        return list(self._table.marks)
+
     def insert(self, rows: DataFrame, order: Sequence[Column | str], load: str | None = None) -> DataFrame:
-        """Offer rows as if one at a time in ``order``, and return each with its outcome as ``judge_inserts`` does.
+        """Offer rows as if one at a time in ``order``, and return each with its outcome as ``judge_inserts`` does."""
+        rows = require_columns(rows, self.read())
+        return self._take(load, lambda: judge_inserts(rows, self.constraints, order, self.look_up)).drop("previous")
+
+    def update(self, changes: DataFrame, on: Sequence[str], order: Sequence[str], load: str | None = None) -> DataFrame:
+        """Set the other columns of ``changes`` in the rows that they find ``on`` one key, as ``judge_updates`` allows.
+
+        Returns those rows with their outcomes. Only the rows that really change are written to the copies.
+        """
+        return self._take(load, lambda: judge_updates(changes, on, order, self.constraints, self.look_up))
+
+    def delete(self, keys: DataFrame, load: str | None = None) -> DataFrame:
+        """Take out the rows that ``look_up(keys)`` finds, which frees their key values, and return them."""
+        verdict = {"outcome": F.lit(DELETED), "previous": F.struct(*self._table.schema.names)}
+        return self._take(load, lambda: self.look_up(keys).withColumns(verdict)).select(self._table.schema.names)
+
+    def refused(self) -> DataFrame:
+        """The rows that all loads so far have set aside, each with the constraint that it breaks.
 
-        A ``load`` that has a name is taken only once: offering it again returns the outcomes that it had.
+        A refused update also has the ``previous`` row, which stayed.
         """
+        return self._outcomes(self._table.marks.values()).where(F.isnotnull("broken_columns"))
+
+    def _take(self, load: str | None, judge: Callable[[], DataFrame]) -> DataFrame:
         load = load or uuid4().hex
         if load not in self._table.marks:
-            rows, version = require_columns(rows, self.read()), self._outputs.claim_version(self._log)
+            version = self._outputs.claim_version(self._log)
             with scratch_scope():
-                judged = judge_inserts(rows, self.constraints, order, self.look_up)
-                judged = self._outputs.write(self._log, judged, version=version)
-            self._table.append(judged.where(F.col("outcome") == INSERTED).select(rows.columns), {load: version})
+                judged = self._outputs.write(self._log, judge(), version=version)
+            added = judged.where(F.col("outcome").isin(INSERTED, UPDATED)).select(self._table.schema.names)
+            replaced = judged.where(F.col("outcome").isin(UPDATED, DELETED))
+            removed = replaced.select("previous.*") if "previous" in judged.columns and not replaced.isEmpty() else None
+            self._table.append(added, {load: version}, removed)
         return self._outcomes([self._table.marks[load]])
 
-    def refused(self) -> DataFrame:
-        """The rows that all loads so far have set aside, each with the constraint that it breaks."""
-        return self._outcomes(self._table.marks.values()).where(F.col("outcome") != INSERTED)
-
     def _outcomes(self, versions: Collection[int]) -> DataFrame:
-        columns = self._table.schema
-        schema = f"{columns.toDDL()}, outcome string, broken_columns array<string>, held {columns.simpleString()}"
+        columns, row = self._table.schema.toDDL(), self._table.schema.simpleString()
+        schema = f"{columns}, outcome string, broken_columns array<string>, held {row}, previous {row}"
         return self._outputs.parts(self._log, [f"version={version}" for version in versions], schema)
+
+
+def _has_tombstones(folders: Sequence[str]) -> bool:
+    return any(folder.endswith(_TOMBSTONES) for folder in folders)
+
+
+def _not_hidden(stored: DataFrame, folders: list[str], *, keep_tombstones: bool = False) -> DataFrame:
+    """The rows that have no tombstone in a later one of the ``folders``."""
+    if not _has_tombstones(folders):
+        return stored
+    turn, is_tombstone = F.array_position(F.lit(folders), F.col("segment")), F.col("segment").endswith(_TOMBSTONES)
+    equal_rows = Window.partitionBy(_KEY, *stored.drop(_KEY, "segment").columns)
+    stands = turn >= F.max(F.when(is_tombstone, turn).otherwise(0)).over(equal_rows)
+    standing = stored.withColumn("_stands", stands).where("_stands").drop("_stands")
+    return standing if keep_tombstones else standing.where(~is_tombstone)

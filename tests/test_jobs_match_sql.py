@@ -59,6 +59,7 @@ class TestOnAwkwardRowsSpreadOutInAnotherTimeZone(ComparedWithSql):
         "edit_and_sync_feed",
         "insert_under_constraints",
         "review_stock_by_key",
+        "maintain_stock_table",
         "publish_catalog",
         "flush_checkpoints",
         "edition_groups",
