@@ -13,6 +13,7 @@ The survivors grow with the corpus, so they are never broadcast or collected: ea
 from __future__ import annotations
 
 import math
+import re
 import string
 from collections import defaultdict
 from collections.abc import Iterator
@@ -39,6 +40,8 @@ UNKNOWN_LANGUAGE = "und"
 PIECE_ENDS = ".,;:!?\n\v\f\r"
 
 _BREAK = b"\n"
+# Stands where a long piece was cut. No text in normal form has it, since it is one of the piece ends.
+_CUT = b"."
 _NORMAL_FORM = bytes.maketrans(
     f"{string.ascii_uppercase}\t{PIECE_ENDS}".encode(), f"{string.ascii_lowercase} ".encode() + _BREAK * len(PIECE_ENDS)
 )
@@ -72,11 +75,12 @@ def count_frequent_phrases(
     consecutive words of one piece, joined by spaces; overlapping occurrences all count. Each language that has words
     also gets the empty phrase, whose occurrences are all its words.
 
-    A null language is ``UNKNOWN_LANGUAGE``. Null and empty texts add nothing, a long one is read whole and spread over
-    blocks between its pieces, and repeated rows each count. Other columns are ignored. An empty table gives no rows.
+    A null language is ``UNKNOWN_LANGUAGE``. Null and empty texts add nothing, and repeated rows each count. A long text
+    is read whole and spread over blocks, even if it is one piece. Other columns are ignored. An empty table gives no
+    rows.
     """
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN_LANGUAGE)), F.col(text).cast("binary"))
-    blocks = map_rows(texts, lambda rows: _blocks(rows, counting.block_bytes), "lang string, size long, packed binary")
+    blocks = map_rows(texts, lambda rows: _blocks(rows, counting), "lang string, size long, packed binary")
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
 
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -88,7 +92,10 @@ def count_frequent_phrases(
 
 
 class _Block:
-    """The words of a stored block, as numbers into its own vocabulary."""
+    """The words of a stored block, as numbers into its own vocabulary.
+
+    Those between a cut and the next break are not its ``own``. They only complete the phrases that start before it.
+    """
 
     def __init__(self, lang: str, packed: bytes):
         content = zstandard.decompress(packed).replace(_BREAK, b" %b " % _BREAK)
@@ -96,16 +103,21 @@ class _Block:
         coded = tokens.filter(pc.greater(pc.binary_length(tokens), 0)).dictionary_encode()
         self._vocabulary, self._words = coded.dictionary.cast(pa.binary()), coded.indices.to_numpy()
         spellings, seed = self._vocabulary.to_pylist(), xxhash.xxh3_64_intdigest(lang.encode())
+        self.own = self._is_word = self._words != spellings.index(_BREAK)
+        if _CUT in spellings:
+            is_cut = self._words == spellings.index(_CUT)
+            cuts = np.cumsum(is_cut)
+            own = self._is_word & (cuts == np.maximum.accumulate(np.where(self._is_word, 0, cuts)))
+            self._words, self._is_word, self.own = self._words[~is_cut], self._is_word[~is_cut], own[~is_cut]
         self._hashes = np.array([xxhash.xxh3_64_intdigest(word, seed) for word in spellings], np.uint64)[self._words]
-        self.is_word = self._words != spellings.index(_BREAK)
 
     def grams(self, max_words: int, key_count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length from 1, whether an n-gram starts at each word, and those n-grams' hash keys."""
-        hashes, is_whole = self._hashes, self.is_word
+        hashes, is_whole = self._hashes, self.own
         for length in range(1, max_words + 1):
             if length > 1:
                 hashes = scramble(hashes[:-1]) + self._hashes[length - 1 :]
-                is_whole = is_whole[:-1] & self.is_word[length - 1 :]
+                is_whole = is_whole[:-1] & self._is_word[length - 1 :]
             yield is_whole, (hashes[is_whole] % key_count).view(np.int64)
 
     def count(self, starts: np.ndarray, length: int, partitions: np.ndarray) -> pa.Table:
@@ -120,16 +132,16 @@ class _Block:
         return pa.table({"partition": counted["partition"], "entry": entries})
 
 
-def _blocks(rows: Iterator[tuple], block_bytes: int) -> Iterator[tuple]:
+def _blocks(rows: Iterator[tuple], counting: Counting) -> Iterator[tuple]:
     """Gather ``(lang, text)`` into ``(lang, size, packed)``. When memory is full, the largest language is sent off."""
     compressor, open_blocks, held = zstandard.ZstdCompressor(), defaultdict(bytearray), 0
     for lang, text in rows:
         pieces, start = (text or b"").translate(_NORMAL_FORM) + _BREAK, 0
         while start < len(pieces):
-            end = pieces.find(_BREAK, start + block_bytes - held) + 1 or len(pieces)
-            open_blocks[lang] += pieces[start:end]
-            held, start = held + end - start, end
-            while held >= block_bytes:
+            portion, start = _portion(pieces, start, counting.block_bytes - held, counting)
+            open_blocks[lang] += portion
+            held += len(portion)
+            while held >= counting.block_bytes:
                 largest = max(open_blocks, key=lambda each: len(open_blocks[each]))
                 content = open_blocks.pop(largest)
                 held -= len(content)
@@ -138,6 +150,18 @@ def _blocks(rows: Iterator[tuple], block_bytes: int) -> Iterator[tuple]:
         yield lang, len(content), compressor.compress(content)
 
 
+def _portion(pieces: bytes, start: int, room: int, counting: Counting) -> tuple[bytes, int]:
+    """The text from ``start`` that fills ``room``, up to the end of that piece, and where the rest begins.
+
+    A piece that goes on for over a block is cut between two words instead, and the next few are repeated after the cut.
+    """
+    full = min(start + room, len(pieces) - 1)
+    if end := pieces.find(_BREAK, full, full + counting.block_bytes) + 1:
+        return pieces[start:end], end
+    ahead = re.compile(rb"[^ \n]*+((?: ++[^ \n]++){0,%d})" % (counting.max_words - 1)).match(pieces, full)
+    return b"%b %b%b%b" % (pieces[start : ahead.start(1)], _CUT, ahead[1], _BREAK), ahead.start(1)
+
+
 def _tallies(blocks: DataFrame, partitions: int, counting: Counting) -> DataFrame:
     """For each block and hash partition, the ascending ``fingerprints`` of its n-grams and their ``counts``.
 
@@ -203,7 +227,7 @@ def _count_survivors(blocks: DataFrame, partitions: int, counting: Counting) ->
         compressor = zstandard.ZstdCompressor()
         for lang, packed, answering, masks in rows:
             block = _Block(lang, packed)
-            yield lang, 0, compressor.compress(b"%b%d" % (_BREAK, block.is_word.sum()))
+            yield lang, 0, compressor.compress(b"%b%d" % (_BREAK, block.own.sum()))
             if masks is None:
                 continue
             grams = list(block.grams(counting.max_words, partitions << bits))

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from shelfmark.llm import collocations
 from shelfmark.llm.collocations import Ranking, mine_collocations
-from shelfmark.llm.frequent_phrases import Counting, count_frequent_phrases
+from shelfmark.llm.frequent_phrases import Counting, _blocks, count_frequent_phrases
 from shelfmark.llm.misra_gries import Summary, capacity_for, merge, merge_stream
 from shelfmark.llm.queries import COLLOCATIONS_SQL, rank_collocations
 from tests.llm.support import ODD_TEXTS, lower_ascii, odd_documents, table, with_clashing_columns
@@ -95,6 +95,19 @@ def test_every_frequent_phrase_is_counted_exactly(spark, rows, counting):
         }
 
 
+@pytest.mark.parametrize("max_words", [1, 4])
+def test_a_text_of_one_long_piece_is_spread_over_small_blocks_and_counted_exactly(spark, max_words):
+    random, counting = Random(1), Counting(2, max_words, block_bytes=200)
+    texts = ["".join(random.choices(["a", "é", " ", " ", "\t"], k=size)) for size in (6_000, 450, 3_000, 399)]
+    rows = [(number, text, "en" if number % 3 else "de") for number, text in enumerate(texts)]
+    assert max(size for _, size, _ in _blocks(((lang, text.encode()) for _, text, lang in rows), counting)) < 450
+    assert bag(count_frequent_phrases(table(spark, rows).coalesce(1), counting)) == {
+        (lang, " ".join(words), len(words), count): 1
+        for (lang, *words), count in all_counts(rows, max_words).items()
+        if count >= counting.min_count
+    }
+
+
 @pytest.mark.parametrize(
     ("counting", "ranking"), [(Counting(3), Ranking(top=25)), (Counting(2, 5), Ranking(900, 3, fragment_percent=80))]
 )
