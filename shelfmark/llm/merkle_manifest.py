@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.batches import map_rows
 from shelfmark.llm.prefix_sums import with_sum_before
-from shelfmark.operators.joins import broadcast_if_small, skew_join
+from shelfmark.operators.joins import broadcast_if_small, skew_join, unmatched
 from shelfmark.workspace import materialize
 
 TOP = -1
@@ -47,6 +47,11 @@ class Manifest:
         """The ``digest`` at every coordinate."""
         return self.inner_nodes.union(self.leaves.selectExpr("tree", "0", "position", "leaf"))
 
+    @property
+    def subroots(self) -> DataFrame:
+        """Each source's ``tree`` and ``subroot``."""
+        return self.inner_nodes.where(f"tree = {TOP} AND level = 0").selectExpr("position AS tree", "digest AS subroot")
+
     def save(self, folder: str) -> None:
         """Store the manifest in a new folder. Its ``head`` is written last, and marks it as whole."""
         self.leaves.write.parquet(f"{folder}/leaves")
@@ -119,6 +124,31 @@ def build_manifest(
     return Manifest(root, trees, arity, leaves, inner.drop("width"))
 
 
+def manifest_changes(old: Manifest, new: Manifest, *, source: str = "source", key: str = "doc_id") -> DataFrame:
+    """Each ``source`` and ``key`` that lost or gained rows between two versions of a dataset, without reading either.
+
+    ``removed`` and ``added`` count those rows; an altered one counts as both. Sources with the same subroot in both
+    versions are left out before their leaves are compared. The manifests must commit to the same fields.
+
+    Null sources and keys match each other, and repeated rows are compared by their number. Equal or empty datasets give
+    no rows.
+    """
+    names = F.col("row")[source].alias("source"), F.col("row")[key].alias("key")
+
+    def tops(manifest: Manifest) -> DataFrame:
+        return manifest.leaves.where("position = 0").select("tree", names[0]).join(manifest.subroots, "tree")
+
+    def suspects(manifest: Manifest, other: Manifest, sign: int) -> DataFrame:
+        trees = unmatched(tops(manifest), tops(other), ["source", "subroot"], nulls_match=True).select("tree")
+        leaves = skew_join(manifest.leaves, broadcast_if_small(trees), ["tree"], "left_semi")
+        return leaves.select(*names, "leaf", F.lit(sign).alias("sign"))
+
+    both = suspects(old, new, -1).union(suspects(new, old, 1))
+    unequal = both.groupBy("source", "key", "leaf").agg(F.sum("sign").alias("gain")).where("gain != 0")
+    counts = F.expr("sum(greatest(-gain, 0))"), F.expr("sum(greatest(gain, 0))")
+    return unequal.groupBy("source", "key").agg(*counts).toDF(source, key, "removed", "added")
+
+
 def _numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return with_sum_before(rows.withColumn("one", F.lit(1)), [], order, "one", name).drop("one")
 

@@ -8,7 +8,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.llm.merkle_manifest import TOP, Manifest, build_manifest, leaf_digest
+from shelfmark.llm.merkle_manifest import TOP, Manifest, build_manifest, leaf_digest, manifest_changes
 from shelfmark.llm.merkle_proofs import fold_proof, multiproofs, prove
 from shelfmark.llm.queries import audit_manifest
 from tests.llm.support import read_rows, table, with_clashing_columns
@@ -106,6 +106,17 @@ def test_a_multiproof_holds_only_what_cannot_be_derived(spark, out_dir):
     assert listed(vouched, "doc_id") == [(0,), (1,), (2,)]
 
 
+def test_two_manifests_tell_which_rows_changed(spark):
+    steady, web, odd = numbered(9, "books"), numbered(6), (None, None, None, None, None)
+    before = [*steady, *web, odd, odd, *numbered(1, "gone")]
+    after = [*steady, *web[1:5], web[2], (5, "", "en", "web", 6), odd, *numbered(1, "added")]
+    old, new, empty = (build_manifest(table(spark, rows), FIELDS) for rows in (before, after, []))
+    changes = [(None, None, 1, 0), ("added", 0, 0, 1), ("gone", 0, 1, 0), ("web", 0, 1, 0), ("web", 2, 0, 1)]
+    assert bag(manifest_changes(old, new)) == Counter([*changes, ("web", 5, 1, 1)])
+    gained = Counter((source, doc_id) for doc_id, _, _, source, _ in before)
+    assert bag(manifest_changes(empty, old)) == Counter((*name, 0, count) for name, count in gained.items())
+
+
 def test_a_lone_leaf_is_the_root_and_no_rows_have_none(spark):
     (row,) = numbered(1)
     lone = build_manifest(table(spark, [row]), FIELDS)
