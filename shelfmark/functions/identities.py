@@ -11,7 +11,10 @@ def fingerprint(*columns: str) -> Column:
 
     It is a sum of hashes, so the fingerprints of a table's parts add up to that of the table.
     """
-    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28)"))
+    digest, mask = F.xxhash64(*columns, *map(F.isnull, columns)), (1 << 22) - 1
+    # Wide decimals are slow to add up. Thirds of a hash add up as integers, with room for 2 ** 41 rows.
+    thirds = {0: digest.bitwiseAND(mask), 22: F.shiftright(digest, 22).bitwiseAND(mask), 44: F.shiftright(digest, 44)}
+    return sum(F.sum(third).cast("decimal(19)") * (1 << shift) for shift, third in thirds.items()).cast("decimal(38)")
 
 
 def key_text(*parts: Column) -> Column:

@@ -33,14 +33,14 @@ def unworkable(updates: DataFrame) -> DataFrame:
     return with_tiers(updates).where(f"NOT ({_WORKABLE})").withColumn("reject_reason", reason)
 
 
-def order_work(updates: DataFrame) -> DataFrame:
-    """The distinct workable updates, numbered per store from 1 (``work_no``).
+def order_work(updates: DataFrame, *within: str) -> DataFrame:
+    """The distinct workable updates, numbered per store, and group ``within``, from 1 (``work_no``).
 
     Tiers come in order. Within one, products come by their most urgent update, and a product's rows stay
     together so that its feed offer is decided once.
     """
-    work = workable(updates)
-    urgency = work.groupBy(*TIER_PRODUCT).agg(F.max("sort_value").alias("urgency"))
+    work, product = workable(updates, *within), [*within, *TIER_PRODUCT]
+    urgency = work.groupBy(*product).agg(F.max("sort_value").alias("urgency"))
     order = [
         "tier",
         F.desc("urgency"),
@@ -48,8 +48,8 @@ def order_work(updates: DataFrame) -> DataFrame:
         F.desc("sort_value"),
         *map(F.asc_nulls_last, ["variant_id", "basic_price", "quantity"]),
     ]
-    numbered = number_rows(skew_join(work.distinct(), urgency, TIER_PRODUCT), ["store"], order, "work_no")
-    return numbered.selectExpr("store", "work_no", "tier", *UPDATE_COLUMNS)
+    numbered = number_rows(skew_join(work.distinct(), urgency, product), ["store", *within], order, "work_no")
+    return numbered.selectExpr("store", *within, "work_no", "tier", *UPDATE_COLUMNS)
 
 
 def rank_products(work: DataFrame) -> DataFrame:

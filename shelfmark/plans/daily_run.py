@@ -23,7 +23,7 @@ from shelfmark.operators.planning import PlanRules
 from shelfmark.operators.repricing import net_changes, next_catalog
 from shelfmark.operators.requests import pack_actions
 from shelfmark.operators.stores import is_among, only
-from shelfmark.operators.work_order import workable
+from shelfmark.operators.work_order import order_work, workable
 from shelfmark.plans.day_work import DAY_TIER, DayWork, stored_changes
 from shelfmark.plans.intake import Intake
 from shelfmark.plans.planning import DEFAULT_RULES, planned_days, store_plans, stored_plans
@@ -121,18 +121,28 @@ def reprice_day_by_day(
     changed, late = differing & closed & planned.keys(), overtaken | (closed - begun - planned.keys())
     _report_missed_input(dict.fromkeys(changed, "changed") | dict.fromkeys(late, "late"), outputs)
 
-    for day in sorted({day for _, day in unfinished - overtaken}):
-        days = {store: day for store, each in unfinished - overtaken if each == day}
-        work = DayWork(inputs, outputs, days, only(plans, list(days), day))
+    if due := unfinished - overtaken:
         with scratch_scope():
-            work.store_changes()
-            _store_effects(work, delete_tiers, reinsert=False)
-        work.finish()
+            _apply_in_turn(inputs, outputs, plans, due, delete_tiers)
     shared_catalog(inputs, outputs).store_origin()
     changes = only(stored_changes(outputs), stores).where(in_period & ~is_among(overtaken, "run_date"))
     return net_changes(changes, "run_date").drop("last_tier", "compare_at_price")
 
 
+def _apply_in_turn(
+    inputs: Inputs, outputs: Outputs, plans: DataFrame, due: Collection[StoreDay], delete_tiers: Sequence[int]
+) -> None:
+    """Work off the ``due`` days' plans, oldest first. Their order ignores the catalog, so one sort serves all days."""
+    ordered = order_work(plans.where(is_among(due, "run_date")), "run_date")
+    for day in sorted({day for _, day in due}):
+        days = {store: day for store, each in due if each == day}
+        work = DayWork(inputs, outputs, days, only(ordered, day=day).drop("run_date"), ordered=True)
+        with scratch_scope():
+            work.store_changes()
+            _store_effects(work, delete_tiers, reinsert=False)
+        work.finish()
+
+
 def _by_store_day(summary: DataFrame) -> dict:
     return {(store, day): value for store, day, value in summary.collect()}
 
@@ -192,24 +202,34 @@ def _store_effects(work: DayWork, delete_tiers: Sequence[int], reinsert: bool) -
     if not work.due:
         return
     inputs, changes = work.inputs, work.changes(work.due_stores)
-    actions, net = concurrently(
-        inputs.spark,
-        lambda: materialize(derive_actions(changes, work.products, inputs.profiles, delete_tiers)),
-        lambda: materialize(net_changes(work.changes(work.finishing))),
-    )
 
-    def draft_catalog() -> Draft:
-        if reinsert:
-            return _reinsert_and_draft(work, only(actions, work.finishing), net)
+    def feed_actions() -> DataFrame:
+        return materialize(derive_actions(changes, work.nearby, inputs.profiles, delete_tiers))
+
+    def store_requests(actions: DataFrame) -> None:
+        work.store_due_tiers("feed_requests", pack_actions(actions, inputs.profiles))
+
+    def end_states() -> DataFrame:
+        return materialize(net_changes(only(changes, work.finishing)))
+
+    def draft_catalog(net: DataFrame) -> Draft:
         return work.catalog.draft(net.select(*PRODUCT_KEY), lambda products: next_catalog(products, net))
 
-    draft, _ = concurrently(
-        inputs.spark,
-        lambda: draft_catalog() if work.finishing else None,
-        lambda: work.store_due_tiers("feed_requests", pack_actions(actions, inputs.profiles)),
-    )
-    if work.finishing:
-        work.catalog.commit(draft, work.marks(work.finishing))
+    if not work.finishing:
+        store_requests(feed_actions())
+        return
+    if reinsert:
+        actions, net, _ = concurrently(inputs.spark, feed_actions, end_states, lambda: work.products)
+        draft, _ = concurrently(
+            inputs.spark,
+            lambda: _reinsert_and_draft(work, only(actions, work.finishing), net),
+            lambda: store_requests(actions),
+        )
+    else:
+        draft, _ = concurrently(
+            inputs.spark, lambda: draft_catalog(end_states()), lambda: store_requests(feed_actions())
+        )
+    work.catalog.commit(draft, work.marks(work.finishing))
 
 
 def _reinsert_and_draft(work: DayWork, actions: DataFrame, net: DataFrame) -> Draft:

@@ -36,6 +36,7 @@ class DayWork:
     """The ``updates`` of some stores, each for its day in ``days``, through ``last_tier``.
 
     They are applied to the shared ``catalog``, or else to ``start``. A list's ``revisions`` are runs of their own.
+    Updates that are ``ordered`` come from ``order_work``, and are not sorted again.
 
     A tier is logged as 'Processing' once its ``changes`` are stored, and as 'Done' once all that follows from them is.
     The catalog is changed last, so a store is ``settled`` if the catalog has its run's mark. ``due`` lists the stores
@@ -52,8 +53,10 @@ class DayWork:
         *,
         revisions: Mapping[str, int] | None = None,
         start: DataFrame | None = None,
+        ordered: bool = False,
     ):
         self.inputs, self.outputs, self.days, self._updates, self._start = inputs, outputs, days, updates, start
+        self._ordered = ordered
         self.catalog, self._log = shared_catalog(inputs, outputs), RunLog(outputs, "price_log")
         self._run_ids = {store: int(f"{day:%Y%m%d}{(revisions or {}).get(store, 0):04}") for store, day in days.items()}
         self.is_own = is_among(self._run_ids.items(), "run_id")
@@ -69,12 +72,18 @@ class DayWork:
         self.due_stores = sorted({store for store, _ in self.due})
         self.finishing = sorted({*self.due_stores} - {store for store, tier, _ in progress if tier > last_tier})
 
+    @cached_property
+    def nearby(self) -> DataFrame:
+        """The products in the ranges that the due stores' lists reach, before the changes.
+
+        They are read in place, so a step that needs a few fields of the variants touches no others.
+        """
+        return only(self.catalog.around(self._named) if self._start is None else self._start, self.due_stores)
+
     @cached_property
     def products(self) -> DataFrame:
-        """The products that the due stores' lists name, before the changes. They are selected once for all steps."""
-        named = only(self._updates, self.due_stores).select(*PRODUCT_KEY)
-        catalog = self.catalog.around(named) if self._start is None else self._start
-        return materialize(listed_products(only(catalog, self.due_stores), named))
+        """A copy of the ``nearby`` products that the lists name, for steps that read them whole and more than once."""
+        return materialize(listed_products(self.nearby, self._named))
 
     def store_changes(self, restock_unchanged: bool = False) -> None:
         """Apply the lists that have due tiers without stored ``changes``, store those, and log that."""
@@ -82,7 +91,9 @@ class DayWork:
             return
         # All of a store's tiers are replayed, since later ones build on earlier ones.
         updates = only(self._updates, [store for store, _ in self._unstored])
-        work, products = concurrently(self.inputs.spark, lambda: work_order.order_work(updates), lambda: self.products)
+        work, products = concurrently(
+            self.inputs.spark, lambda: updates if self._ordered else work_order.order_work(updates), lambda: self.nearby
+        )
         changes = repricing.apply_updates(
             work, products, self.inputs.profiles, restock_unchanged=restock_unchanged, keep=["sort_value", "quantity"]
         )
@@ -118,6 +129,10 @@ class DayWork:
             begun = self._log.read().where(self.is_own & is_among(self._open, "tier"))
             self._append_to_log(begun.withColumn("done_count", F.col("tier_size")), DONE)
 
+    @property
+    def _named(self) -> DataFrame:
+        return only(self._updates, self.due_stores).select(*PRODUCT_KEY)
+
     def _of_run(self, rows: DataFrame) -> DataFrame:
         return self.dated(rows).withColumn("run_id", of_store(self._run_ids, "bigint"))
 

@@ -3,13 +3,15 @@
 import json
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.operators import repricing
+from shelfmark.functions.identities import fingerprint
+from shelfmark.operators import repricing, work_order
 from shelfmark.operators.catalog import flat_variants
-from shelfmark.plans import catalog_cycle, maintenance
+from shelfmark.plans import catalog_cycle, day_work, maintenance
 from shelfmark.plans.daily_run import daily_repricing_run, reprice_day_by_day
 from shelfmark.plans.publishing import publish_catalog
 from shelfmark.plans.repricing import apply_repricing
@@ -210,6 +212,34 @@ def test_each_day_starts_from_the_one_before_and_is_applied_once(spark, tmp_path
     assert set(listed(log.where("note = 'Done'"), "run_date")) == {(day,) for day in costs}
 
 
+def test_all_days_are_sorted_at_once_and_no_day_copies_its_products(spark, tmp_path, out_dir, monkeypatch):
+    costs = [(DAYS[0], 1, "10"), (DAYS[0], 2, "20"), (DAYS[1], 1, "20"), (DAYS[1], 2, "10")]
+    data_dir = write_tables(
+        tmp_path / "data",
+        crawl_quotes=[quote(f"book{number}", cost, day=day) for day, number, cost in costs],
+        inventory_rows=[stock(number, 5, 7, day=day) for day, number, _ in costs],
+        catalog_products=[product(number, variant(number, 5, 7)) for number in (1, 2)],
+    )
+    monkeypatch.setattr(work_order, "number_rows", sort := Mock(wraps=work_order.number_rows))
+    monkeypatch.setattr(day_work, "listed_products", fail)
+    reprice_day_by_day(spark, data_dir, out_dir)
+    assert sort.call_count == 1
+    changes = day_work.stored_changes(Outputs(spark, out_dir, "daily_run"))
+    assert listed(changes, "run_date", "work_no", "variant_id", "old_price", "new_price") == [
+        (DAYS[0], 1, 2, 5, 34),
+        (DAYS[0], 2, 1, 5, 24),
+        (DAYS[1], 1, 1, 24, 34),
+        (DAYS[1], 2, 2, 34, 24),
+    ]
+
+
+@pytest.mark.parametrize("rows", [0, 1, 5_000])
+def test_a_fingerprint_is_the_exact_sum_of_the_hashes_that_stored_runs_hold(spark, rows):
+    exact = F.expr("sum(CAST(xxhash64(id, id IS NULL) AS decimal(28)))")
+    sums = spark.range(rows).agg(fingerprint("id"), exact)
+    assert len({*sums.first()}) == 1 and {kind for _, kind in sums.dtypes} == {"decimal(38,0)"}
+
+
 def test_a_restarted_cycle_repeats_no_job_and_publishes_what_is_stored(spark, tmp_path, out_dir, monkeypatch):
     data_dir = write_tables(
         tmp_path / "data",
