@@ -59,13 +59,23 @@ def pack_actions(
 
 
 def pack_pages(offers: DataFrame, taxes: Taxes, size: int = feed.REQUEST_SIZE) -> DataFrame:
-    """Cut each ``page`` of built offers into insert requests of at most ``size``, in catalog order.
+    """``pack_entries`` for built offers with their ``page``."""
+    return pack_entries(offer_entries(offers, "page"), taxes, size)
+
+
+def offer_entries(offers: DataFrame, *keep: str) -> DataFrame:
+    """Built offers cut down to the flat columns that insert requests are made of, and further ones to ``keep``."""
+    return with_documents(offers).selectExpr("store", *keep, "variant_no", *_LISTED, "document")
+
+
+def pack_entries(entries: DataFrame, taxes: Taxes, size: int = feed.REQUEST_SIZE) -> DataFrame:
+    """Cut each ``page`` of ``offer_entries`` into insert requests of at most ``size``, in catalog order.
 
     Beside its ``body``, a request lists its ``offers``, so that what was sent can be queried without
     parsing JSON.
     """
     place = F.row_number().over(Window.partitionBy(*STORE_PAGE).orderBy("product_id", "variant_no")) - 1
-    placed = with_documents(offers).withColumn("place", place).selectExpr(
+    placed = entries.withColumn("place", place).selectExpr(
         *STORE_PAGE,
         f"CAST(place div {size} AS int) AS request_no",
         f"struct(place % {size} AS batch_id, {', '.join(_LISTED)}) AS offer",

@@ -16,7 +16,7 @@ from shelfmark.operators import offers, paging, run_logs
 from shelfmark.operators.documents import Taxes
 from shelfmark.operators.joins import broadcast_summary
 from shelfmark.operators.paging import PAGE_SIZE, STORE_PAGE
-from shelfmark.operators.requests import INSERT_REQUEST_SCHEMA, pack_pages, packed_offers
+from shelfmark.operators.requests import INSERT_REQUEST_SCHEMA, offer_entries, pack_entries, packed_offers
 from shelfmark.operators.stores import only
 from shelfmark.plans.snapshots import save_products, shared_catalog
 from shelfmark.sources.inputs import Inputs
@@ -71,10 +71,10 @@ class Publication:
             screened = screen(on_pages)
         self.screened = screened.where(on_pages)
 
-    def requests(self, products: DataFrame | None = None) -> DataFrame:
-        """The insert requests of some screened products with their ``page``, or of all."""
-        products = self.screened.join(self._pages.drop("store"), "id") if products is None else products
-        return pack_pages(offers.build_offers(products), self._taxes)
+    def requests(self, entries: DataFrame | None = None) -> DataFrame:
+        """The insert requests of some ``offer_entries`` with their ``page``, or of all."""
+        entries = self._entries(self.screened, self._pages) if entries is None else entries
+        return pack_entries(entries, self._taxes)
 
     def publish(
         self,
@@ -94,24 +94,35 @@ class Publication:
         if due.isEmpty():
             logger.warning("The publication in %s has no page left to do.", outputs.root)
             return
-        migrated = self.screened.where("migrated")
-        save_products(
-            catalog,
-            migrated,
-            lambda: outputs.write("migrated_products", migrated.selectExpr("store", "id AS product_id")),
-            lambda: outputs.write("rejected_products", only(offers.rejected_products(self.screened), stores)),
-        )
         longest = max(row.page_count for row in self._sizes.collect())
         size = pages_per_step or max(MIN_STEP_PAGES, math.ceil(longest / MAX_STEPS))
         step = F.expr(f"(page - 1) div {size}")
-        pages = self._pages.join(due, STORE_PAGE, "left_semi").drop("store")
-        products = only(self.screened, stores).join(pages, "id")
-        steps = {0: products} if longest <= size else materialize_in_steps(products, step)
+
+        def save_migrations() -> None:
+            migrated = self.screened.where("migrated")
+            save_products(
+                catalog,
+                migrated,
+                lambda: outputs.write("migrated_products", migrated.selectExpr("store", "id AS product_id")),
+                lambda: outputs.write("rejected_products", only(offers.rejected_products(self.screened), stores)),
+            )
+
+        entries = self._entries(only(self.screened, stores), self._pages.join(due, STORE_PAGE, "left_semi"))
+        _, steps = concurrently(
+            outputs.spark,
+            save_migrations,
+            lambda: {0: entries} if longest <= size else materialize_in_steps(entries, step),
+        )
         for number in range(math.ceil(longest / size)):
-            self._publish_step(due.where(step == number), steps.get(number, products.limit(0)), progress, outputs)
+            self._publish_step(due.where(step == number), steps.get(number, entries.limit(0)), progress, outputs)
+
+    def _entries(self, products: DataFrame, pages: DataFrame) -> DataFrame:
+        """The entries of the screened products on ``pages``. They are built first, so no nested product is shuffled."""
+        entries = offer_entries(offers.build_offers(products))
+        return entries.join(pages.selectExpr("id AS product_id", "page"), "product_id")
 
     def _publish_step(
-        self, pages: DataFrame, products: DataFrame, progress: Callable[[DataFrame], DataFrame], outputs: Outputs
+        self, pages: DataFrame, entries: DataFrame, progress: Callable[[DataFrame], DataFrame], outputs: Outputs
     ) -> None:
         """Store one step's requests and log its pages. A failure is logged against each store's first page."""
         firsts = broadcast_summary(progress(pages.groupBy("store").agg(F.min("page").alias("page"))))
@@ -123,7 +134,7 @@ class Publication:
 
         folders = firsts.drop("page")
         try:
-            outputs.replace("insert_requests", self.requests(products).join(folders, "store"), folders.columns)
+            outputs.replace("insert_requests", self.requests(entries).join(folders, "store"), folders.columns)
         except Exception as error:
             append_to_log(pages.join(firsts, STORE_PAGE, "left_semi"), f"{WRITE_FAILED}{error}")
             raise

@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -187,6 +188,17 @@ def test_a_crash_under_default_settings_keeps_the_finished_steps(spark, tmp_path
     assert all(file.exists() for file in finished)
 
 
+def test_offers_are_built_once_for_all_steps(spark, tmp_path, out_dir, monkeypatch):
+    catalog = [product(number, variant(100 + number), variant(number)) for number in range(3)]
+    data_dir = write_tables(tmp_path / "data", store_profiles=[profile(variant_grain=True)], catalog_products=catalog)
+    monkeypatch.setattr(publishing.offers, "build_offers", build := Mock(wraps=publishing.offers.build_offers))
+    offered = publishing.publish_catalog(spark, data_dir, out_dir, page_size=2, pages_per_step=1)
+    places = [(1, 0, 100), (1, 1, 0), (1, 2, 101), (1, 3, 1), (2, 0, 102), (2, 1, 2)]
+    assert bag(offered, "page", "batch_id", "variant_id") == dict.fromkeys(places, 1)
+    assert len(list(Path(out_dir, "publication", "insert_requests", "store=AA").iterdir())) == 2
+    assert build.call_count == 1
+
+
 @pytest.fixture(scope="module")
 def owing_dir(spark, tmp_path_factory):
     """Product 1 is published, 2 and 3 are requested, 4 and 5 were refused, and 6 is on the page that is left."""
