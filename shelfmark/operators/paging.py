@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +27,22 @@ def product_pages(catalog: DataFrame, profiles: DataFrame, page_size: int = PAGE
     return paginate(with_settings(catalog.select("store", "id"), profiles, how="left_semi"), "id", page_size)
 
 
+def count_pages(rows: DataFrame) -> int:
+    """The number of pages, of all stores, that paginated rows are on."""
+    return rows.select(*STORE_PAGE).distinct().count()
+
+
+def deal_pages(rows: DataFrame, keys: Sequence[str], page_count: int, task_pages: int) -> DataFrame:
+    """Deal out the rows of ``page_count`` pages by ``keys``, so that a task gets about those of ``task_pages``.
+
+    With the session's fixed number of partitions, a task's share would grow with the catalog. Rows that are too few
+    to keep all cores busy that way are left to Spark.
+    """
+    spark, tasks = rows.sparkSession, math.ceil(page_count / task_pages)
+    usual = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys) if tasks > usual else rows
+
+
 def within_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     """The rows from their store's ``first_page`` through its ``last_page``, if it has one, joined to those ranges."""
     return rows.join(ranges, "store").where("page BETWEEN first_page AND coalesce(last_page, page)")

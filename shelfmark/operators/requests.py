@@ -11,7 +11,7 @@ from shelfmark.functions import feed
 from shelfmark.functions.money import money_total
 from shelfmark.operators.documents import Taxes, with_documents
 from shelfmark.operators.numbering import close_gaps
-from shelfmark.operators.paging import STORE_PAGE
+from shelfmark.operators.paging import STORE_PAGE, deal_pages
 from shelfmark.operators.stores import with_settings
 from shelfmark.schemas import MONEY, MONEY_TOTAL, STORE_TIER
 
@@ -21,6 +21,9 @@ INSERT_REQUEST_SCHEMA = f"""store string, page int, request_no int, entry_count
         variant_id: bigint, price: {MONEY}, availability: string, item_condition: string, link: string,
         image_link: string, shipping_label: string>>"""
 
+# A task holds its offers several times over while it sorts, numbers and groups them.
+PACKED_PAGES_PER_TASK = 64
+
 _LISTED = """feed_id merchant_id product_id variant_id price availability item_condition link image_link
     shipping_label""".split()
 
@@ -58,9 +61,9 @@ def pack_actions(
     )
 
 
-def pack_pages(offers: DataFrame, taxes: Taxes, size: int = feed.REQUEST_SIZE) -> DataFrame:
+def pack_pages(offers: DataFrame, taxes: Taxes, page_count: int, size: int = feed.REQUEST_SIZE) -> DataFrame:
     """``pack_entries`` for built offers with their ``page``."""
-    return pack_entries(offer_entries(offers, "page"), taxes, size)
+    return pack_entries(offer_entries(offers, "page"), taxes, page_count, size)
 
 
 def offer_entries(offers: DataFrame, *keep: str) -> DataFrame:
@@ -68,12 +71,13 @@ def offer_entries(offers: DataFrame, *keep: str) -> DataFrame:
     return with_documents(offers).selectExpr("store", *keep, "variant_no", *_LISTED, "document")
 
 
-def pack_entries(entries: DataFrame, taxes: Taxes, size: int = feed.REQUEST_SIZE) -> DataFrame:
+def pack_entries(entries: DataFrame, taxes: Taxes, page_count: int, size: int = feed.REQUEST_SIZE) -> DataFrame:
     """Cut each ``page`` of ``offer_entries`` into insert requests of at most ``size``, in catalog order.
 
     Beside its ``body``, a request lists its ``offers``, so that what was sent can be queried without
-    parsing JSON.
+    parsing JSON. ``page_count``, about how many pages there are, only sets the number of tasks.
     """
+    entries = deal_pages(entries, STORE_PAGE, page_count, PACKED_PAGES_PER_TASK)
     place = F.row_number().over(Window.partitionBy(*STORE_PAGE).orderBy("product_id", "variant_no")) - 1
     placed = entries.withColumn("place", place).selectExpr(
         *STORE_PAGE,

@@ -6,7 +6,7 @@ import logging
 import math
 import operator
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,9 @@ logger = logging.getLogger(__name__)
 MAX_STEPS = 16
 MIN_STEP_PAGES = 32
 
+# One task matches the offers of about this many pages with their page numbers.
+JOINED_PAGES_PER_TASK = 256
+
 # Starts the note of a failed write. No page is to blame for that, so it never makes a restart give one up.
 WRITE_FAILED = "Write failed: "
 
@@ -64,6 +67,7 @@ class Publication:
             paginate,
             lambda: Taxes.of(inputs.table("tax_rates")),
         )
+        self._page_counts = [row.page_count for row in self._sizes.collect()]
         self.layout, on_pages = paging.lay_out_pages(self._pages, self._sizes), F.lit(True)
         if ranges is not None:
             self.layout = paging.within_ranges(self.layout, ranges)
@@ -71,10 +75,10 @@ class Publication:
             screened = screen(on_pages)
         self.screened = screened.where(on_pages)
 
-    def requests(self, entries: DataFrame | None = None) -> DataFrame:
-        """The insert requests of some ``offer_entries`` with their ``page``, or of all."""
+    def requests(self, entries: DataFrame | None = None, page_count: int | None = None) -> DataFrame:
+        """The insert requests of the ``offer_entries`` on ``page_count`` pages, each with its ``page``, or of all."""
         entries = self._entries(self.screened, self._pages) if entries is None else entries
-        return pack_entries(entries, self._taxes)
+        return pack_entries(entries, self._taxes, page_count or sum(self._page_counts))
 
     def publish(
         self,
@@ -94,7 +98,7 @@ class Publication:
         if due.isEmpty():
             logger.warning("The publication in %s has no page left to do.", outputs.root)
             return
-        longest = max(row.page_count for row in self._sizes.collect())
+        longest = max(self._page_counts)
         size = pages_per_step or max(MIN_STEP_PAGES, math.ceil(longest / MAX_STEPS))
         step = F.expr(f"(page - 1) div {size}")
 
@@ -114,15 +118,24 @@ class Publication:
             lambda: {0: entries} if longest <= size else materialize_in_steps(entries, step),
         )
         for number in range(math.ceil(longest / size)):
-            self._publish_step(due.where(step == number), steps.get(number, entries.limit(0)), progress, outputs)
+            page_count = sum(min(size, max(0, pages - number * size)) for pages in self._page_counts)
+            requests = partial(self.requests, steps.get(number, entries.limit(0)), page_count)
+            self._publish_step(due.where(step == number), requests, progress, outputs)
 
     def _entries(self, products: DataFrame, pages: DataFrame) -> DataFrame:
         """The entries of the screened products on ``pages``. They are built first, so no nested product is shuffled."""
-        entries = offer_entries(offers.build_offers(products))
-        return entries.join(pages.selectExpr("id AS product_id", "page"), "product_id")
+        entries, pages = (
+            paging.deal_pages(side, ["product_id"], sum(self._page_counts), JOINED_PAGES_PER_TASK)
+            for side in (offer_entries(offers.build_offers(products)), pages.selectExpr("id AS product_id", "page"))
+        )
+        return entries.join(pages, "product_id")
 
     def _publish_step(
-        self, pages: DataFrame, entries: DataFrame, progress: Callable[[DataFrame], DataFrame], outputs: Outputs
+        self,
+        pages: DataFrame,
+        requests: Callable[[], DataFrame],
+        progress: Callable[[DataFrame], DataFrame],
+        outputs: Outputs,
     ) -> None:
         """Store one step's requests and log its pages. A failure is logged against each store's first page."""
         firsts = broadcast_summary(progress(pages.groupBy("store").agg(F.min("page").alias("page"))))
@@ -134,7 +147,7 @@ class Publication:
 
         folders = firsts.drop("page")
         try:
-            outputs.replace("insert_requests", self.requests(entries).join(folders, "store"), folders.columns)
+            outputs.replace("insert_requests", requests().join(folders, "store"), folders.columns)
         except Exception as error:
             append_to_log(pages.join(firsts, STORE_PAGE, "left_semi"), f"{WRITE_FAILED}{error}")
             raise

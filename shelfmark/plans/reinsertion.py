@@ -9,7 +9,7 @@ from shelfmark.functions.feed import product_id_in
 from shelfmark.operators import feed_calls, offers
 from shelfmark.operators.catalog_edits import listed_products
 from shelfmark.operators.documents import Taxes
-from shelfmark.operators.paging import paginate
+from shelfmark.operators.paging import count_pages, paginate
 from shelfmark.operators.requests import pack_pages, packed_offers
 from shelfmark.operators.stores import with_settings
 from shelfmark.plans.snapshots import shared_catalog
@@ -48,7 +48,7 @@ def rebuild_offers(missing: DataFrame, catalog: DataFrame, inputs: Inputs) -> tu
         lambda: Taxes.of(inputs.table("tax_rates")),
     )
     migrated = screened.where("migrated AND reject_reason IS NULL").select(*catalog.columns)
-    return pack_pages(offers.build_offers(screened).join(pages, OFFER_KEY), taxes), migrated
+    return pack_pages(offers.build_offers(screened).join(pages, OFFER_KEY), taxes, count_pages(pages)), migrated
 
 
 def reinsert_missing_offers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from shelfmark.operators.catalog_edits import of_kind
 from shelfmark.operators.documents import Taxes
 from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.operators.migration import migrate
-from shelfmark.operators.paging import PAGE_SIZE
+from shelfmark.operators.paging import PAGE_SIZE, count_pages
 from shelfmark.operators.requests import pack_pages, packed_offers
 from shelfmark.plans.publishing import remaining_ranges
 from shelfmark.plans.reinsertion import refused_offers, with_product_ids
@@ -72,7 +72,8 @@ def republish_with_write_back(
         lambda: outputs.write("rejected_requests", offers.rejected_requests(resolved)),
     )
     pages = paging.paginate(owed.select("store", "id").distinct(), "id", page_size)
-    sent = outputs.write("insert_requests", pack_pages(owed.join(pages, ["id", "store"]), taxes), ["store"])
+    packed = pack_pages(owed.join(pages, ["id", "store"]), taxes, count_pages(pages))
+    sent = outputs.write("insert_requests", packed, ["store"])
 
     flagged = shared.read().join(saved.select("id", "migrated"), "id", "left")
     variants = flagged.selectExpr("*", "explode(variants) AS variant").selectExpr(

@@ -19,7 +19,7 @@ from shelfmark.operators.joins import (
     skew_join,
 )
 from shelfmark.operators.numbering import close_gaps, number_rows
-from shelfmark.plans import cleanup, offers, pricing, run_logs
+from shelfmark.plans import cleanup, offers, pricing, publishing, run_logs
 from shelfmark.plans.intake import Intake
 from shelfmark.sources.inputs import Inputs
 from tests.support import (
@@ -27,10 +27,12 @@ from tests.support import (
     assert_same_rows,
     bag,
     executed_plan,
+    product,
     quote,
     run_sql,
     settings,
     stock,
+    variant,
     write_tables,
 )
 
@@ -155,3 +157,14 @@ def test_scans_read_only_the_fields_that_they_need(spark, sample_dir):
 @pytest.mark.parametrize("job", [run_logs.page_resume_points, run_logs.plan_resume_points])
 def test_a_long_run_is_pruned_before_the_shuffle(spark, sample_dir, job):
     assert "row_number(), 2, Partial" in executed_plan(job(spark, sample_dir))
+
+
+@pytest.mark.parametrize("page_count", [300, 1_200])
+def test_a_task_packs_no_more_pages_of_a_larger_catalog(spark, tmp_path, page_count):
+    catalog = [product(number, variant(2 * number), variant(2 * number + 1)) for number in range(page_count)]
+    inputs = Inputs(spark, write_tables(tmp_path, catalog_products=catalog))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        publication = publishing.Publication(inputs, inputs.table("catalog_products"), inputs.profiles, page_size=1)
+        packed = publication.requests().select("page", "first_feed_id", F.spark_partition_id().alias("task")).toArrow()
+    assert bag(packed, "page", "first_feed_id") == {(n + 1, f"online:en:US:{n}"): 1 for n in range(page_count)}
+    assert max(bag(packed, "task").values()) < 100
