@@ -5,9 +5,11 @@ import sqlite3
 from contextlib import closing
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
+from shelfmark.operators import inserts
 from shelfmark.operators.constraints import Constraints
 from shelfmark.operators.inserts import judge_inserts
 from shelfmark.sources.keyed_tables import FEW_KEYS, BucketedTable, ConstrainedTable
@@ -127,3 +129,21 @@ def test_a_long_chain_of_refusals_and_a_crowd_of_copies_are_settled(spark):
     with settings(spark, AS_IF_LARGE):
         judged = judge_inserts(offered, CONSTRAINTS, ["turn"], lambda keys: offered.limit(0), walk_rows=70)
         assert listed(judged.selectExpr("turn", "outcome", "held.turn AS holder")) == one_by_one(rows)
+
+
+def test_repeated_keys_contend_once_and_settled_rows_skip_the_next_key(spark, monkeypatch):
+    # Ten ids ask for eight books, over and over. Their first rows have no price.
+    rows = [(turn, turn % 10, "s", f"b{turn % 10 % 8}", 1 if turn >= 10 else None) for turn in range(100)]
+    offered = rows_of(spark, rows)
+    monkeypatch.setattr(inserts, "_winners", contest := Mock(wraps=inserts._winners))
+    monkeypatch.setattr(inserts, "skew_join", join := Mock(wraps=inserts.skew_join))
+    judged = judge_inserts(offered, CONSTRAINTS, ["turn"], lambda keys: offered.limit(0))
+    assert listed(judged.selectExpr("turn", "outcome", "held.turn AS holder")) == one_by_one(rows)
+    assert contest.call_args.args[0].count() == 10
+    assert join.call_args.args[0].count() == judged.where("outcome = 'unique'").count() == 18
+
+
+def test_equal_rows_that_claim_no_key_all_go_in(spark):
+    offered = rows_of(spark, [(turn, 1, "s", None if turn < 3 else "b", 1) for turn in range(5)])
+    judged = judge_inserts(offered, Constraints(unique=[["shelf", "book"]]), ["turn"], lambda keys: offered.limit(0))
+    assert listed(judged, "turn", "outcome") == [*((turn, "inserted") for turn in range(4)), (4, "unique")]
